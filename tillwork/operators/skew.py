@@ -1,0 +1,83 @@
+"""Many-to-one joins that stay balanced when one key holds a large part of the rows.
+
+Adaptive execution splits a skewed join only when both sides come straight out of a shuffle. Most
+dimensions here are aggregates on the join key (latest cost per product, first row per order), which
+it leaves alone, so :func:`lookup` salts the hot keys itself.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Hot keys are recognised from a small share of the key column. This decides only how rows are
+# spread over tasks: every row is joined either way.
+_PROFILED_SHARE = 0.01
+_MIN_PROFILED_ROWS = 20
+_MAX_HOT_KEYS = 1000
+_SLICES_PER_PARTITION = 4
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a frame's size, which it takes from file sizes without running a job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame is within the size up to which the session broadcasts."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit
+
+
+def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key, null included, that alone fills half a shuffle partition."""
+    if is_small(frame):
+        return []
+    hashes = frame.select(F.xxhash64(*keys).alias("key")).sample(_PROFILED_SHARE, seed=0)
+    counts = hashes.rollup("key").agg(F.count("*").alias("rows"))
+    heaviest = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key")).take(1 + _MAX_HOT_KEYS)
+    if not heaviest:
+        return []
+    overall, *candidates = heaviest
+    limit = max(_MIN_PROFILED_ROWS, overall.rows / (2 * _shuffle_partitions(frame)))
+    return [candidate.key for candidate in candidates if candidate.rows >= limit]
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    spread: str,
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts to a dimension that has one row per key.
+
+    A small dimension is left for Spark to broadcast. With a large one, the facts of each hot key
+    are dealt into slices by the ``spread`` column, which should vary within a key, and that key's
+    dimension row is repeated for every slice. ``profile`` is where to look for hot keys when the
+    facts are costly to compute; pass the table they come from.
+    """
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join does")
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = [] if is_small(dimension) else hot_key_hashes(facts if profile is None else profile, keys)
+    if not hot:
+        return facts.join(dimension, keys, how)
+
+    slices = _SLICES_PER_PARTITION * _shuffle_partitions(facts)
+    is_hot = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys)).isin(hot)
+    own_slice = F.when(is_hot, F.pmod(F.hash(spread), slices)).otherwise(0)
+    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
+    return (
+        facts.withColumn("_slice", own_slice)
+        .join(dimension.withColumn("_slice", every_slice), [*keys, "_slice"], how)
+        .drop("_slice")
+    )
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

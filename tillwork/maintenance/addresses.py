@@ -13,8 +13,8 @@ from tillwork.functions.text import match_key
 from tillwork.maintenance.signups import pending_signups
 from tillwork.model.code_lists import as_dimension, entries, latest_entries
 from tillwork.operators.checkpoints import materialize
+from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import running_counts
-from tillwork.operators.skew import lookup
 from tillwork.scope import DEFAULT_AS_OF
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.schemas import as_rows_of

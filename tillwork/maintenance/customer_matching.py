@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.text import match_key
 from tillwork.operators.checkpoints import materialize, materialize_counting
+from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import running_counts
-from tillwork.operators.skew import lookup
 
 # What identifies a customer, in order of precedence.
 MATCH_KEYS = ("tax_id", "name")
 
 # A pass settles two more links of every chain of sign-ups that share tax ids and names in turn.
 # Chains that outlast this many passes are also worked off in order, this many rows at a time.
-_PASSES_BEFORE_SWEEPING = 3
-_SWEEP_ROWS = 100_000
+PASSES_BEFORE_SWEEPING = 3
+SWEEP_ROWS = 100_000
 
 _ID = "subscription_id"
 
@@ -76,7 +76,7 @@ def _creators(undecided: DataFrame) -> DataFrame:
     while True:
         comes_first = F.col(_ID) == F.least(_ID, *(f"first_{key}" for key in MATCH_KEYS))
         judged = _with_lowest(undecided, undecided, _ID, "first")
-        if len(found) >= _PASSES_BEFORE_SWEEPING:
+        if len(found) >= PASSES_BEFORE_SWEEPING:
             judged = judged.join(_sweep_earliest(undecided), _ID, "left")
             comes_first |= is_true("swept")
         judged = judged.select(_ID, *MATCH_KEYS, comes_first.alias("creates"))
@@ -104,5 +104,5 @@ def _sweep_earliest(undecided: DataFrame) -> DataFrame:
                     taken |= keys
             yield batch.iloc[:, :1].assign(swept=creates)
 
-    earliest = undecided.orderBy(_ID).limit(_SWEEP_ROWS).repartition(1).sortWithinPartitions(_ID)
+    earliest = undecided.orderBy(_ID).limit(SWEEP_ROWS).repartition(1).sortWithinPartitions(_ID)
     return earliest.mapInPandas(sweep, f"{_ID} bigint, swept boolean")

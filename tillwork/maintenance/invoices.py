@@ -14,6 +14,7 @@ from tillwork.functions.text import folded
 from tillwork.model.documents import is_approved, live_documents, net_value
 from tillwork.model.products import is_kit
 from tillwork.operators.checkpoints import materialize
+from tillwork.operators.joins import join_selection
 from tillwork.operators.updates import update_rows
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.schemas import STORED_AMOUNT
@@ -44,7 +45,7 @@ def repair_invoices_without_freight(
     invoices = materialize(invoices.select("doc_id"))
 
     line_repairs = _line_repairs()
-    totals = _header_totals(lines.join(invoices, "doc_id").withColumns(line_repairs))
+    totals = _header_totals(join_selection(lines, invoices, "doc_id", spread="line_no").withColumns(line_repairs))
     repaired = invoices.join(totals, "doc_id", "left").withColumn("tax_rows", or_zero("tax_rows"))
     header_repairs = {name: F.col(f"change.{name}") for name in ("total", "icms_base", "icms")}
     header_repairs |= {name: F.lit(0) for name in ("freight", "freight_icms_base", "freight_icms")}

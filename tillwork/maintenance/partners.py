@@ -10,7 +10,7 @@ from tillwork.functions.text import digits_key, match_key
 from tillwork.model.documents import documents, is_live, live_documents
 from tillwork.model.order_flow import PLACED, main_flow
 from tillwork.operators.graphs import connected_components, trace_to_roots
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.operators.updates import update_rows
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -70,9 +70,10 @@ def order_customer_candidates(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     orphaned = _orphans(tables).select("order_number").distinct()
     live = lookup(live_documents(tables), orphaned, "order_number", "inner", spread="doc_id")
-    placed = lookup(main_flow(tables, PLACED), orphaned, "order_number", "inner", spread="event_at")
-    archived = documents(tables).where(~is_live()).drop("order_number")
-    cancelled = placed.select("order_number", "doc_id").distinct().join(archived, "doc_id")
+    events = main_flow(tables, PLACED).select("order_number", "doc_id")
+    placed = lookup(events.distinct(), orphaned, "order_number", "inner", spread="doc_id", profile=events)
+    archived = documents(tables).where(~is_live()).select("doc_id", "partner_id", "cancelled_at")
+    cancelled = lookup(placed, archived, "doc_id", "inner", spread="order_number", profile=events)
 
     evidence = ("order_number", "partner_id", "cancelled_at")
     candidates = (

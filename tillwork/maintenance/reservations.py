@@ -12,7 +12,7 @@ from tillwork.functions.money import sum_quantity
 from tillwork.model.documents import lines_of, sales_orders
 from tillwork.model.order_flow import INVOICED, REVERSED, orders_with_event
 from tillwork.model.stock import reservations, with_containing_kits
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.operators.updates import update_rows
 from tillwork.scope import DEFAULT_AS_OF
 from tillwork.sources.releases import OutDir, next_snapshot

@@ -19,7 +19,7 @@ def carry_forward_statistics(spark: SparkSession, source: Source, out_dir: OutDi
     Only the missing days are appended. Returns all days, each with the ``source_day`` of its amount.
     """
     tables = open_tables(spark, source)
-    snapshots = daily_values(tables, "STATISTIC").withColumnRenamed("day", "source_day")
+    snapshots = daily_values(tables.stored("code_lists"), "STATISTIC").withColumnRenamed("day", "source_day")
     last_day = snapshots.agg(F.max("source_day")).scalar()
     next_snapshot_day = F.lead("source_day").over(Window.partitionBy("code").orderBy("source_day"))
     days = (

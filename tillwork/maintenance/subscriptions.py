@@ -99,7 +99,7 @@ def _decide(tables: Tables, pending: DataFrame) -> DataFrame:
     accepted = F.col("refusal").isNull()
     numbered = running_counts(screened, ["subscription_id"], number=accepted)
 
-    customers = match_customers(screened.where(accepted), tables["partners"])
+    customers = match_customers(numbered.where(accepted), tables["partners"])
     highest_doc_id = or_zero(tables["doc_headers"].agg(F.max("doc_id")).scalar())
     return numbered.join(customers, "subscription_id", "left").withColumns(
         {

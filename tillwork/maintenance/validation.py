@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.columns import all_labels, is_true
 from tillwork.functions.text import folded
 from tillwork.model.code_lists import latest_entries
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.sources.releases import OutDir, publish_table
 from tillwork.sources.schemas import check_schema
 from tillwork.sources.tables import Source, Tables, open_tables

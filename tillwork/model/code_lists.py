@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.columns import ColumnOrName, as_column
 from tillwork.functions.dates import day_of
-from tillwork.operators.skew import estimated_bytes
+from tillwork.operators.sizing import estimated_bytes
 from tillwork.sources.tables import Tables
 
 # Code lists do not grow with trade, and documents crowd on a few codes (one seller is the whole web
@@ -27,9 +27,9 @@ def latest_entries(tables: Tables, *kinds: str) -> DataFrame:
     return entries(tables, *kinds).groupBy("kind", "code").agg(*_latest_version())
 
 
-def daily_values(tables: Tables, kind: str) -> DataFrame:
+def daily_values(code_lists: DataFrame, kind: str) -> DataFrame:
     """For a kind that holds a figure per day: each code's last version of every ``day``."""
-    return entries(tables, kind).groupBy("kind", "code", day_of("version")).agg(*_latest_version())
+    return code_lists.where(F.col("kind") == kind).groupBy("kind", "code", day_of("version")).agg(*_latest_version())
 
 
 def current_codes(tables: Tables, kind: str, key: str | None = None, /, **columns: ColumnOrName) -> DataFrame:

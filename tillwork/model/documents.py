@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwork import ops
 from tillwork.functions.columns import ColumnOrName
+from tillwork.operators.joins import join_selection
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.tables import Tables
 
@@ -66,7 +67,7 @@ def sales_orders(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
 
 def lines_of(tables: Tables, headers: DataFrame, *header_columns: ColumnOrName) -> DataFrame:
     """The lines of some documents, each with the chosen columns of its header."""
-    return tables["doc_lines"].join(headers.select("doc_id", *header_columns), "doc_id")
+    return join_selection(tables["doc_lines"], headers.select("doc_id", *header_columns), "doc_id", spread="line_no")
 
 
 def is_sold_line() -> Column:

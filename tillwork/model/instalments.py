@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.functions.columns import ColumnOrName
 from tillwork.model.code_lists import current_codes
+from tillwork.operators.joins import join_selection
 from tillwork.scope import ALL_TIME, Period
 from tillwork.sources.tables import Tables
 
@@ -38,6 +40,12 @@ def open_entries(tables: Tables, due: Period) -> DataFrame:
     return tables["instalments"].where(F.col("settled_at").isNull() & due.holds("due_date"))
 
 
+def entries_of(entries: DataFrame, headers: DataFrame, *header_columns: ColumnOrName) -> DataFrame:
+    """The instalments of some documents. The chosen header columns replace their own of the same name."""
+    chosen = headers.select("doc_id", *header_columns)
+    return join_selection(entries.drop(*chosen.columns[1:]), chosen, "doc_id", spread="entry_id")
+
+
 def instrument_groups_used(tables: Tables) -> DataFrame:
     """Each ``doc_id`` once with every ``instrument_group`` among its instalments, settled or not."""
     return (

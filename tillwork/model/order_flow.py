@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.model.documents import live_documents
 from tillwork.sources.tables import Tables
 
 # Event codes.
@@ -47,15 +46,6 @@ def orders_with_event(tables: Tables, any_of: Sequence[str], none_of: Sequence[s
     return verdicts.where("qualifies").select("order_number")
 
 
-def warehouse_events(tables: Tables, events: DataFrame, *codes: str) -> DataFrame:
-    """The timed events that count as warehouse work: on live orders and on free reshipments."""
-    return (
-        events.where(is_event(*codes) & F.col("event_at").isNotNull())
-        .join(live_documents(tables).select("doc_id", "is_free"), "doc_id")
-        .where(is_main_flow() | F.col("is_free"))
-    )
-
-
 def first_control_rows(tables: Tables, *columns: str) -> DataFrame:
     """One control row per ``order_number``: of several, the one with the lowest ``order_ref``."""
     numbered = tables["order_control"].where(F.col("order_number").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.sources.tables import Tables
 
 # History rows of these kinds are measurements. Every other kind is a change to the catalog.

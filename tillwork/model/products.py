@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,12 @@ PLANNED, AIRED, RECORDED, SHOWN, CANCELLED = "P", "R", "G", "E", "C"
 _SLOT_LETTER_CODES = ("channel", "phone_number", "campaign_type", "status")
 
 
-def active_products(tables: Tables) -> DataFrame:
-    return tables["products"].where("is_active")
+def active_products(tables: Tables, brands: Sequence[str] | None = None, search: str | None = None) -> DataFrame:
+    """The active products, optionally only of some brands or with a text in their name."""
+    products = tables["products"].where("is_active")
+    if brands is not None:
+        products = products.where(F.col("brand").isin([folded(F.lit(brand)) for brand in brands]))
+    return products.where(name_contains(search)) if search else products
 
 
 def is_kit(unit: ColumnOrName = "unit") -> Column:

@@ -12,7 +12,7 @@ from tillwork.functions.money import floor_ratio, sum_quantity, to_quantity
 from tillwork.model.code_lists import code_versions
 from tillwork.model.documents import lines_of, live_documents
 from tillwork.model.products import is_kit
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import Period, Scope
 from tillwork.sources.tables import Tables
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.checkpoints import materialize, materialize_counting
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 
 
 def trace_to_roots(links: DataFrame) -> DataFrame:

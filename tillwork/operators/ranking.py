@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.columns import ColumnOrName, or_zero
 from tillwork.operators.checkpoints import materialize
-from tillwork.operators.skew import hot_key_hashes
+from tillwork.operators.sizing import hot_key_hashes
 
 
 def top_rows(frame: DataFrame, order_by: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 
 
 def update_rows(

@@ -13,6 +13,7 @@ from tillwork.plans.options import option_types, read_options
 from tillwork.plans.runner import run_named_report
 from tillwork.scope import Period, Scope
 from tillwork.session import build_session
+from tillwork.sources.databases import database_tables
 from tillwork.sources.tables import Tables
 
 PAYMENT_STATUSES = {"paid": "E", "pending": "P", "unknown": None}
@@ -42,6 +43,8 @@ def _describe(arguments: argparse.Namespace) -> None:
         print("  --from, --to, --ops, --payment, --sellers, --partners")
     elif "period" in parameters:
         print("  --from, --to")
+    if "as_of" in parameters:
+        print("  --as-of")
     for name in option_types(job):
         option = parameters[name]
         default = "required" if option.default is option.empty else f"default {option.default}"
@@ -54,7 +57,10 @@ def _run(arguments: argparse.Namespace) -> None:
     scope = Scope(Period(arguments.start, arguments.end), arguments.ops, payment, arguments.sellers, arguments.partners)
     spark = build_session(arguments.master)
     options = read_options(spark, job, dict(arguments.set))
-    rows = run_named_report(spark, arguments.data, arguments.job, scope, arguments.where, arguments.out, **options)
+    if "as_of" in inspect.signature(job).parameters:
+        options["as_of"] = arguments.as_of
+    source = arguments.data or database_tables(spark, arguments.database)
+    rows = run_named_report(spark, source, arguments.job, scope, arguments.where, arguments.out, **options)
     rows.show(arguments.rows)
 
 
@@ -92,8 +98,11 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job and publish its rows")
     run.set_defaults(command=_run)
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="folder that holds the tables")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder that holds the tables")
+    source.add_argument("--database", help="catalog database that holds the tables")
     run.add_argument("--out", required=True, help="folder to publish to")
+    run.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="business date; default today")
     run.add_argument("--from", dest="start", type=date.fromisoformat, help="first day of the period")
     run.add_argument("--to", dest="end", type=date.fromisoformat, help="last day of the period")
     run.add_argument("--ops", nargs="+", type=int, help="operation codes")

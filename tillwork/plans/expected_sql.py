@@ -11,11 +11,13 @@ from importlib.resources import files
 from tillwork.plans.catalog import Job
 
 
-def expected_sql(job: Job, table: str | None = None) -> str | None:
-    """A complete statement for a job's result, or for a table it publishes; ``None`` if there is none."""
-    package = job.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{table or job.__name__}.sql"
-    if not statement.is_file():
-        return None
+def expected_sql(job: Job) -> str | None:
+    """A complete statement for a job's result; ``None`` if SQL cannot state it."""
+    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return over_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def over_shared_views(statement: str) -> str:
+    """A statement with the definitions of the shared views put before it."""
     views = files("tillwork.model") / "sql" / "shared_views.sql"
-    return f"{views.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{views.read_text('utf-8')}SELECT * FROM (\n{statement}\n)"

@@ -14,7 +14,7 @@ from tillwork.plans.catalog import Job
 from tillwork.scope import Period
 
 # Parameters that have command-line flags of their own.
-COMMON_PARAMETERS = ("spark", "source", "scope", "period", "out_dir")
+COMMON_PARAMETERS = ("spark", "source", "scope", "period", "as_of", "out_dir")
 
 _FLAGS = {"true": True, "false": False}
 

@@ -15,7 +15,7 @@ from tillwork.model.code_lists import current_codes, daily_values
 from tillwork.model.documents import has_op
 from tillwork.model.instalments import is_expense, is_income, settled_entries
 from tillwork.scope import ALL_TIME, Period
-from tillwork.sources.releases import OutDir, publish
+from tillwork.sources.releases import OutDir, publish_tables
 from tillwork.sources.tables import Source, Tables, open_tables
 
 PETTY_CASH_ACCOUNT = 8
@@ -59,13 +59,11 @@ def cash_movements(
     Publishes ``cash_movement_detail`` and ``petty_cash``.
     """
     tables = open_tables(spark, source)
-    with publish(spark, out_dir) as release:
-        detail = release.write_all(
-            {
-                "cash_movement_detail": cash_movement_detail(spark, tables, period, accounts),
-                "petty_cash": petty_cash(spark, tables, period),
-            }
-        )["cash_movement_detail"]
+    details = {
+        "cash_movement_detail": cash_movement_detail(spark, tables, period, accounts),
+        "petty_cash": petty_cash(spark, tables, period),
+    }
+    detail = publish_tables(spark, details, out_dir)["cash_movement_detail"]
     return detail.groupBy(*by).agg(F.sum("entries").alias("entries"), *amount_sums("income", "expense", "settled"))
 
 
@@ -93,7 +91,7 @@ def declared_balances(
     spark: SparkSession, source: Source, period: Period = ALL_TIME, accounts: Sequence[int] = BANK_ACCOUNTS
 ) -> DataFrame:
     """The bank balances that the treasury enters by hand: the last one per account and day."""
-    balances = daily_values(open_tables(spark, source), "BALANCE")
+    balances = daily_values(open_tables(spark, source)["code_lists"], "BALANCE")
     chosen = balances.where(F.col("code").isin(*accounts) & period.holds("day"))
     return chosen.select(F.col("code").alias("account_code"), "day", F.col("amount").alias("balance"))
 

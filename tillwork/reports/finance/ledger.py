@@ -17,9 +17,9 @@ from tillwork.model.documents import has_op, is_paid, lines_of, live_documents
 from tillwork.model.instalments import is_expense, is_income, settled_entries, signed
 from tillwork.model.pricing import unit_costs
 from tillwork.model.products import is_kit
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import ALL_TIME, Period, Scope
-from tillwork.sources.releases import OutDir, publish
+from tillwork.sources.releases import OutDir, publish_tables
 from tillwork.sources.tables import Source, Tables, open_tables
 
 MAIN_COMPANY = 1
@@ -116,13 +116,11 @@ def allocated_ledger(
     A centre's first digit names its root. Publishes ``allocated_entries`` and ``result_by_nature``.
     """
     tables = open_tables(spark, source)
-    with publish(spark, out_dir) as release:
-        pieces = release.write_all(
-            {
-                "allocated_entries": allocated_entries(spark, tables, period, accounts, company),
-                "result_by_nature": result_by_nature(spark, tables, period, accounts, company),
-            }
-        )["allocated_entries"]
+    details = {
+        "allocated_entries": allocated_entries(spark, tables, period, accounts, company),
+        "result_by_nature": result_by_nature(spark, tables, period, accounts, company),
+    }
+    pieces = publish_tables(spark, details, out_dir)["allocated_entries"]
     first_digit = F.substring(F.abs(F.col("center_code").cast("bigint")).cast("string"), 1, 1).cast("int")
     return (
         pieces.groupBy(month_of("settled_at"), "nature_code", "center_code", "direction")

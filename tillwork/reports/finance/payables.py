@@ -12,7 +12,7 @@ from tillwork.functions.columns import first_label
 from tillwork.functions.dates import payment_week
 from tillwork.functions.money import amount_sums, sum_amount, to_amount
 from tillwork.model.documents import has_op, is_confirmed, live_documents
-from tillwork.model.instalments import open_entries
+from tillwork.model.instalments import entries_of, open_entries
 from tillwork.scope import ALL_TIME, DEFAULT_AS_OF, Period
 from tillwork.sources.releases import OutDir, publish, publish_table
 from tillwork.sources.tables import Source, open_tables
@@ -32,11 +32,9 @@ def payables_by_document(
     tables = open_tables(spark, source)
     purchases = live_documents(tables, ops.PAYABLE_PURCHASE_ORDERS + PAYABLE_PURCHASES).where(is_confirmed())
     is_forecast = F.col("is_forecast")
+    due = open_entries(tables, Period(as_of, until)).where(F.col("account_code").isin(*PAYING_ACCOUNTS))
     return (
-        open_entries(tables, Period(as_of, until))
-        .where(F.col("account_code").isin(*PAYING_ACCOUNTS) & is_forecast.isNotNull())
-        .drop("partner_id")
-        .join(purchases.select("doc_id", "partner_id"), "doc_id")
+        entries_of(due.where(is_forecast.isNotNull()), purchases, "partner_id")
         .groupBy(payment_week("due_date"), "due_date", "doc_id", "partner_id")
         .agg(
             F.count("*").alias("entries"),
@@ -73,18 +71,14 @@ def barter_entries(spark: SparkSession, source: Source, period: Period = ALL_TIM
     """
     tables = open_tables(spark, source)
     is_credit = has_op(ops.BARTER_SALE)
-    instalments = tables["instalments"].select("doc_id", "entry_id", "due_date", "amount_due")
-    ordered = (
-        live_documents(tables, (ops.BARTER_SALE, ops.BARTER_PURCHASE))
-        .join(instalments, "doc_id")
-        .select(
-            "partner_id",
-            "doc_id",
-            "entry_id",
-            first_label({"credit": is_credit}, "debit").alias("kind"),
-            F.col("due_date").alias("day"),
-            F.when(is_credit, F.col("amount_due")).otherwise(-F.col("amount_due")).alias("amount"),
-        )
+    orders = live_documents(tables, (ops.BARTER_SALE, ops.BARTER_PURCHASE))
+    ordered = entries_of(tables["instalments"], orders, "partner_id", "op").select(
+        "partner_id",
+        "doc_id",
+        "entry_id",
+        first_label({"credit": is_credit}, "debit").alias("kind"),
+        F.col("due_date").alias("day"),
+        F.when(is_credit, F.col("amount_due")).otherwise(-F.col("amount_due")).alias("amount"),
     )
     is_invoice = has_op(BARTER_INVOICES)
     delivered = (

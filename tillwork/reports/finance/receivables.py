@@ -29,9 +29,10 @@ from tillwork.model.documents import (
     net_value,
     sales_orders,
 )
-from tillwork.model.instalments import open_entries, settled_entries
+from tillwork.model.instalments import entries_of, open_entries, settled_entries
 from tillwork.model.order_flow import first_control_rows
-from tillwork.operators.skew import lookup
+from tillwork.operators.checkpoints import materialize
+from tillwork.operators.joins import lookup
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Period, Scope
 from tillwork.sources.tables import Source, open_tables
 
@@ -50,8 +51,8 @@ def unpaid_slips(
     customers = tables["partners"].select("partner_id", F.rtrim("name").alias("customer"), *trimmed("phone", "email"))
     stores = first_control_rows(tables, "store_code")
 
-    slips = open_entries(tables, Period(due_since, as_of)).select("entry_id", "doc_id", "due_date", "amount_due")
-    slips = lookup(slips.join(orders, "doc_id"), customers, "partner_id", "inner", spread="entry_id", profile=orders)
+    slips = entries_of(open_entries(tables, Period(due_since, as_of)), orders, "order_number", "partner_id")
+    slips = lookup(slips, customers, "partner_id", "inner", spread="entry_id", profile=orders)
     slips = lookup(slips, stores, "order_number", "inner", spread="entry_id", profile=orders)
     return slips.select("entry_id", "order_number", "due_date", "amount_due", "store_code", "customer", "phone", "email")
 
@@ -92,11 +93,9 @@ def underpayments(spark: SparkSession, source: Source, scope: Scope = EVERYTHING
         .join(current_codes(tables, "SELLER", "supervisor_code"), "supervisor_code")
     )
     shortfall = to_amount(F.col("amount_due") - F.col("amount_settled"))
-    return (
-        settled_entries(tables, scope.period)
-        .where(F.col("amount_settled") < F.col("amount_due"))
-        .join(orders, "doc_id")
-        .select("entry_id", "doc_id", "settled_at", shortfall.alias("shortfall"), "seller_code", "supervisor_code")
+    underpaid = settled_entries(tables, scope.period).where(F.col("amount_settled") < F.col("amount_due"))
+    return entries_of(underpaid, orders, "seller_code", "supervisor_code").select(
+        "entry_id", "doc_id", "settled_at", shortfall.alias("shortfall"), "seller_code", "supervisor_code"
     )
 
 
@@ -104,7 +103,7 @@ def orders_by_bank_reference(spark: SparkSession, source: Source, search: str =
     """The live or cancelled documents behind a fragment of a bank reference, to place a stray payment."""
     tables = open_tables(spark, source)
     matching = tables["instalments"].where(contains_text("bank_reference", search))
-    found = matching.groupBy("doc_id").agg(F.count("*").alias("matches"))
+    found = materialize(matching.groupBy("doc_id").agg(F.count("*").alias("matches")))
     sold = (
         lines_of(tables, found)
         .where(is_sold_line())
@@ -121,12 +120,12 @@ def service_instalments(spark: SparkSession, source: Source, scope: Scope = EVER
     The scope's period picks instalments by due date and does not change the shares.
     """
     tables = open_tables(spark, source)
-    services = live_documents(tables, ops.SERVICE, scope.at_any_date()).where(is_confirmed()).select("doc_id")
-    instalments = tables["instalments"].select("entry_id", "doc_id", "due_date", "amount_due").join(services, "doc_id")
-    lines = lines_of(tables, instalments.groupBy("doc_id").agg(F.count("*").alias("instalments")), "instalments")
+    services = live_documents(tables, ops.SERVICE, scope.at_any_date()).where(is_confirmed())
+    instalments = entries_of(tables["instalments"], services)
+    counts = instalments.groupBy("doc_id").agg(F.count("*").alias("instalments"))
+    lines = lookup(lines_of(tables, services), counts, "doc_id", "inner", spread="line_no", profile=tables["doc_lines"])
     shares = lines.select("doc_id", "line_no", "product_id", ratio("amount", "instalments").alias("line_share"))
-    return (
-        instalments.where(scope.period.holds("due_date"))
-        .join(shares, "doc_id")
-        .select("entry_id", "line_no", "doc_id", "product_id", "due_date", "amount_due", "line_share")
+    due = instalments.where(scope.period.holds("due_date"))
+    return lookup(due, shares, "doc_id", "inner", spread="entry_id", profile=tables["instalments"]).select(
+        "entry_id", "line_no", "doc_id", "product_id", "due_date", "amount_due", "line_share"
     )

@@ -15,7 +15,7 @@ from tillwork import ops
 from tillwork.functions.columns import is_true
 from tillwork.model.documents import SLIP_TERMS, documents, is_live, is_paid
 from tillwork.operators.checkpoints import materialize_counting
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import Period, Scope
 from tillwork.sources.locations import output_folder
 from tillwork.sources.releases import OutDir, publish

@@ -23,11 +23,12 @@ from tillwork.model.documents import (
 )
 from tillwork.model.pricing import unit_costs
 from tillwork.model.products import is_magazine
+from tillwork.operators.checkpoints import materialize
 from tillwork.operators.graphs import trace_to_roots
+from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import number_within
-from tillwork.operators.skew import lookup
 from tillwork.scope import ALL_TIME, EVERYTHING, Period, Scope
-from tillwork.sources.releases import OutDir, publish_table
+from tillwork.sources.releases import OutDir, publish_tables
 from tillwork.sources.tables import Source, Tables, open_tables
 
 # The orders that a customer can ask about, and the stage that each operation stands for.
@@ -48,8 +49,18 @@ RETURN_NOTE_LENGTH = 200
 _SHIPMENT_KEY = ("order_ref", "reshipment_no", "doc_id")
 
 
-def order_details(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Each order's sold lines with its terms, shipping mode and label. An order without any has one row.
+def order_lines(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """What the customer asked for on each order: its sold lines, without the components of kits."""
+    tables = open_tables(spark, source)
+    return (
+        lines_of(tables, live_documents(tables, CUSTOMER_ORDERS, scope))
+        .where(is_sold_line())
+        .select("doc_id", "line_no", "product_id", "quantity", "unit_price", to_amount(net_value()).alias("net"))
+    )
+
+
+def order_shipping(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """How each order is paid and shipped: total, freight, terms, shipping mode and label.
 
     The label is that of the last pick list made from the order, or else the order's own.
     """
@@ -61,25 +72,25 @@ def order_details(spark: SparkSession, source: Source, scope: Scope = EVERYTHING
         .agg(F.max_by("ship_label", "doc_id"))
         .toDF("doc_id", "picked_label")
     )
-    orders = (
+    return (
         live_documents(tables, CUSTOMER_ORDERS, scope)
         .join(code_versions(tables, "TERMS", "terms", terms_name=F.rtrim("name")), ["terms", "terms_version"], "left")
         .join(current_codes(tables, "MODE", mode_name=F.rtrim("name")), "mode_code", "left")
         .join(labels, "doc_id", "left")
-        .select("doc_id", "terms_name", "mode_name", F.coalesce("picked_label", "ship_label").alias("ship_label"))
+        .withColumn("ship_label", F.coalesce("picked_label", "ship_label"))
+        .select("doc_id", "total", "freight", "auth_code", "terms_name", "mode_name", "ship_label")
     )
-    sold = tables["doc_lines"].where(is_sold_line())
-    sold = sold.select("doc_id", "line_no", "product_id", "quantity", "unit_price", to_amount(net_value()).alias("net"))
-    return orders.join(sold, "doc_id", "left")
 
 
 def order_status(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None) -> DataFrame:
     """Every order's stage, read from the last document billed under its number, and its payment.
 
-    Free goods sent under the same number have their own stage. Publishes ``order_details``.
+    Free goods sent under the same number have their own stage. Publishes ``order_lines`` and
+    ``order_shipping``.
     """
     tables = open_tables(spark, source)
-    publish_table("order_details", order_details(spark, tables, scope), out_dir)
+    details = {"order_lines": order_lines(spark, tables, scope), "order_shipping": order_shipping(spark, tables, scope)}
+    publish_tables(spark, details, out_dir)
 
     # As a join key, an unset flag must equal another unset flag and differ from false.
     free_state = F.coalesce(F.col("is_free").cast("int"), F.lit(-1))
@@ -146,13 +157,15 @@ def reshipment_costs(spark: SparkSession, source: Source, period: Period = ALL_T
     events = tables["order_events"].where(F.col("order_ref").isNotNull() & ~flow.is_main_flow())
     cancelled = events.where(flow.is_event(flow.CANCELLED)).select("order_ref", "reshipment_no").distinct()
     placed = _first_events(events, flow.PLACED, "placed_at", period)
+    placed = lookup(placed, cancelled, ["order_ref", "reshipment_no"], "left_anti", spread="doc_id", profile=events)
+    placed = materialize(placed)
+
     contents = _reshipped_contents(tables, placed.select("doc_id").distinct())
-    headers = live_documents(tables).select("doc_id", "free_reason").join(contents, "doc_id", "left")
+    headers = live_documents(tables).select("doc_id", "free_reason")
     charges = tables["order_control"].select("order_ref", "reshipments").where(F.size("reshipments") > 0)
-
-    shipped = lookup(placed, cancelled, ["order_ref", "reshipment_no"], "left_anti", spread="doc_id", profile=events)
-    shipped = lookup(shipped, headers, "doc_id", "inner", spread="order_ref", profile=events)
-    shipped = lookup(shipped, charges, "order_ref", spread="doc_id", profile=events)
+    shipped = lookup(placed, headers, "doc_id", "inner", spread="order_ref")
+    shipped = lookup(shipped, contents, "doc_id", spread="order_ref", profile=placed)
+    shipped = lookup(shipped, charges, "order_ref", spread="doc_id", profile=placed)
     is_goods = ~is_true("has_magazine")
     return shipped.select(
         *_SHIPMENT_KEY,

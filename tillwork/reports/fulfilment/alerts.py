@@ -12,8 +12,8 @@ from tillwork.functions.money import sum_quantity
 from tillwork.model.code_lists import current_codes, latest_entries
 from tillwork.model.documents import is_undelivered, lines_of, live_documents, undelivered_quantity
 from tillwork.model.products import is_magazine
+from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import first_per_key
-from tillwork.operators.skew import lookup
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, Release, publish
 from tillwork.sources.tables import Source, open_tables

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillwork import ops
 from tillwork.functions.columns import first_label, is_true, or_zero
 from tillwork.functions.dates import month_of
-from tillwork.functions.money import ratio, sum_amount, sum_quantity, to_amount
+from tillwork.functions.money import extended, ratio, sum_amount, sum_quantity, to_amount
 from tillwork.model.documents import is_paid, is_sold_line, lines_of, live_documents, sales_orders
 from tillwork.model.instalments import settled_entries
 from tillwork.model.order_flow import POSTED, orders_with_event
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import ALL_TIME, EVERYTHING, Period, Scope
 from tillwork.sources.releases import OutDir, publish
 from tillwork.sources.tables import Source, Tables, open_tables

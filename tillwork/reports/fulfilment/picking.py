@@ -16,8 +16,8 @@ from tillwork.model.documents import has_op, is_component_line, is_sold_line, li
 from tillwork.model.products import is_kit
 from tillwork.model.stock import with_stock
 from tillwork.operators.checkpoints import materialize
+from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import top_rows
-from tillwork.operators.skew import lookup
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Period, Scope
 from tillwork.sources.releases import OutDir, publish_table
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -163,6 +163,7 @@ def stalled_pick_lists(
 def _queued_orders(tables: Tables) -> DataFrame:
     """Unfinished orders that were sent to the warehouse on a document that has not been withdrawn."""
     withdrawn = flow.main_flow(tables, flow.CANCELLED, flow.REVERSED).select("doc_id").distinct()
-    sent = lookup(flow.main_flow(tables, flow.SENT_TO_WAREHOUSE), withdrawn, "doc_id", "left_anti", spread="event_at")
+    events = flow.main_flow(tables, flow.SENT_TO_WAREHOUSE).select("order_number", "doc_id")
+    sent = lookup(events.distinct(), withdrawn, "doc_id", "left_anti", spread="order_number", profile=events)
     finished = flow.orders_with_event(tables, any_of=(flow.INVOICED, flow.FINISHED))
     return sent.select("order_number").distinct().join(finished, "order_number", "left_anti")

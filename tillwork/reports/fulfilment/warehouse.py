@@ -10,17 +10,7 @@ from tillwork.functions.columns import first_label, or_zero
 from tillwork.functions.dates import day_of, month_of, seconds_between
 from tillwork.functions.money import floor_ratio, ratio
 from tillwork.model.documents import has_op, is_paid, live_documents
-from tillwork.model.order_flow import (
-    CLOSING,
-    INVOICED,
-    PLACED,
-    POSTED,
-    PRINTED,
-    is_event,
-    is_main_flow,
-    main_flow,
-    warehouse_events,
-)
+from tillwork.model.order_flow import CLOSING, INVOICED, PLACED, POSTED, PRINTED, is_event, is_main_flow, main_flow
 from tillwork.sources.tables import Source, Tables, open_tables
 
 # Operations whose goods come in through the warehouse's dock.
@@ -54,8 +44,9 @@ def warehouse_dashboard(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(day_of("doc_date"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
-    invoicing = warehouse_events(tables, tables["order_events"], INVOICED)
-    event_counts = invoicing.groupBy(day_of("event_at")).agg(F.count("*").alias("invoice_events"))
+    invoicing = _dated_events(tables["order_events"], INVOICED)
+    invoicing = _warehouse_work(tables, invoicing.groupBy(*invoicing.columns).count())
+    event_counts = invoicing.groupBy("day").agg(F.sum("count").alias("invoice_events"))
 
     # This window sees one row per calendar day, however large the tables are.
     week_before = Window.orderBy(F.unix_date("day")).rangeBetween(-TRAILING_DAYS, -1)
@@ -77,10 +68,12 @@ def warehouse_throughput(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_throughput(tables: Tables, events: DataFrame) -> DataFrame:
     """The throughput of a table or a stream of order events."""
+    dated = _dated_events(events, PRINTED, INVOICED)
     lead = F.col("invoiced") - F.col("printed")
     return (
-        warehouse_events(tables, events, PRINTED, INVOICED)
-        .select("doc_id", "code", day_of("event_at"))
+        # A table sheds its repeats before the join. In a stream that would take a second state store.
+        _warehouse_work(tables, dated if events.isStreaming else dated.distinct())
+        .select("doc_id", "code", "day")
         .dropDuplicates()
         .groupBy("day")
         .agg(F.count_if(is_event(PRINTED)).alias("printed"), F.count_if(is_event(INVOICED)).alias("invoiced"))
@@ -132,5 +125,16 @@ def approx_fulfilment_lead_times(spark: SparkSession, source: Source, accuracy:
     )
 
 
+def _dated_events(events: DataFrame, *codes: str) -> DataFrame:
+    dated = events.where(is_event(*codes) & F.col("event_at").isNotNull())
+    return dated.select("doc_id", "code", day_of("event_at"), is_main_flow().alias("is_main_flow"))
+
+
+def _warehouse_work(tables: Tables, dated_events: DataFrame) -> DataFrame:
+    """The events that count as work done: those on live orders and on free reshipments."""
+    on_live_documents = dated_events.join(live_documents(tables).select("doc_id", "is_free"), "doc_id")
+    return on_live_documents.where(F.col("is_main_flow") | F.col("is_free"))
+
+
 def _first_time(code: str) -> Column:
     return F.min(F.when(is_event(code), F.col("event_at")))

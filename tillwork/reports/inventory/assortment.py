@@ -22,7 +22,7 @@ from tillwork.model.products import (
     stores_marked,
 )
 from tillwork.model.stock import reservations, with_availability, with_stock
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import DEFAULT_AS_OF, Period
 from tillwork.sources.releases import OutDir, publish_table
 from tillwork.sources.tables import Source, open_tables
@@ -33,14 +33,20 @@ MAIN_STORES = (0, 1, 2, 3)
 INTERNAL_CATEGORIES = (200000, 499999)
 
 
-def assortment_matrix(spark: SparkSession, source: Source, stores: Sequence[int] = MAIN_STORES) -> DataFrame:
+def assortment_matrix(
+    spark: SparkSession,
+    source: Source,
+    stores: Sequence[int] = MAIN_STORES,
+    brands: Sequence[str] | None = None,
+    search: str | None = None,
+) -> DataFrame:
     """The sellable range with its availability and one listing flag per store.
 
     ``is_thin`` marks products with fewer units left than stores that offer them.
     """
     tables = open_tables(spark, source)
     is_sellable_item = ~is_kit() & is_for_resale() & ~F.col("category_code").between(*INTERNAL_CATEGORIES)
-    sellable = active_products(tables).where(is_kit() | is_sellable_item)
+    sellable = active_products(tables, brands, search).where(is_kit() | is_sellable_item)
     listed_in, balance = F.col("listed_in"), F.col("balance")
     return with_availability(tables, sellable.withColumn("listed_in", stores_marked(*LISTED))).select(
         "product_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.dates import day_of
 from tillwork.functions.money import rounded_ratio
 from tillwork.model.products import active_products, is_kit, product_label
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import ALL_TIME, DEFAULT_AS_OF, Period
 from tillwork.sources.releases import OutDir, publish
 from tillwork.sources.schemas import STORED_AMOUNT

@@ -93,9 +93,7 @@ def replenishment_list(
         .groupBy("product_id")
         .agg(sum_quantity(undelivered_quantity()).alias("inbound"), F.min("expected_date").alias("next_receipt"))
     )
-    items = active_products(tables).where(~is_kit())
-    if brands is not None:
-        items = items.where(F.col("brand").isin([brand.upper().rstrip(" ") for brand in brands]))
+    items = active_products(tables, brands).where(~is_kit())
     balance = F.col("balance")
     at_minimum = (balance <= F.col("min_stock")) & F.col("stock_minimum").isNotNull()
     return (

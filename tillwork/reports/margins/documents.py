@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from tillwork import ops
 from tillwork.functions.money import CENT, extended, ratio, sum_amount, to_amount
-from tillwork.model.documents import goods_value, has_op, is_component_line, live_documents, net_value, sales_orders
+from tillwork.model.documents import (
+    goods_value,
+    has_op,
+    is_component_line,
+    lines_of,
+    live_documents,
+    net_value,
+    sales_orders,
+)
 from tillwork.model.order_flow import first_control_rows
 from tillwork.model.pricing import with_unit_cost
 from tillwork.model.products import is_kit
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, publish, publish_table
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -97,9 +105,9 @@ def _invoice_bases(tables: Tables, scope: Scope) -> DataFrame:
 
 def _costed_lines(tables: Tables, headers: DataFrame) -> DataFrame:
     """The lines of some documents at today's cost. A kit is costed through its component lines."""
-    goods = tables["doc_lines"].where(~is_kit() | (is_kit() & is_component_line()))
+    goods = lines_of(tables, headers).where(~is_kit() | (is_kit() & is_component_line()))
     cost = extended("quantity", "unit_cost")
-    return with_unit_cost(tables, goods.join(headers.select("doc_id"), "doc_id")).select(
+    return with_unit_cost(tables, goods).select(
         "doc_id",
         "line_no",
         "product_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tillwork.model.documents import has_op, is_confirmed, is_paid, lines_of, li
 from tillwork.model.pricing import current_rates, unit_costs
 from tillwork.model.products import active_products, is_kit
 from tillwork.model.stock import with_stock
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, publish_table
 from tillwork.sources.tables import Source, open_tables
@@ -43,14 +44,14 @@ EXEMPT = "ISENTO"
 _KIT_DEDUCTIONS = ("icms", "pis", "cofins", "overhead", "cost")
 
 
-def listing_margin(spark: SparkSession, source: Source) -> DataFrame:
+def listing_margin(spark: SparkSession, source: Source, brands: Sequence[str] | None = None) -> DataFrame:
     """Margin and markup of each listing of an active item, at the list price and at the store's own.
 
     ``store_share`` is the part of the balance set aside for the store. ``warning`` says why the item
     cannot be sold as it stands.
     """
     tables = open_tables(spark, source)
-    items = active_products(tables).where(~is_kit())
+    items = active_products(tables, brands).where(~is_kit())
     items = items.select("product_id", only_fields("listings", "store_code", "price", "stock_percent").alias("listings"))
     listings = (
         with_stock(tables, items)

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from tillwork import ops
 from tillwork.functions.columns import or_zero
 from tillwork.functions.money import amount_sums, ratio, sum_amount, sum_quantity
-from tillwork.model.documents import goods_value, is_paid, is_sold_line, lines_of, live_documents, net_value, sales_orders
+from tillwork.model.documents import (
+    goods_value,
+    is_paid,
+    is_sold_line,
+    lines_of,
+    live_documents,
+    net_value,
+    sales_orders,
+)
 from tillwork.model.order_flow import PLACED, first_control_rows, main_flow
 from tillwork.model.products import tv_slots
+from tillwork.operators.joins import lookup
 from tillwork.operators.levels import drill_levels
-from tillwork.operators.skew import lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, publish
 from tillwork.sources.tables import Source, open_tables
@@ -65,8 +73,9 @@ def call_conversion(spark: SparkSession, source: Source, scope: Scope = EVERYTHI
         .agg(F.min("channel").alias("channel"), or_zero(F.sum("calls")).alias("calls"))
     )
     dialled = tables["order_control"].select("order_ref", F.col("source").alias("phone_number")).dropna()
+    placed = main_flow(tables, PLACED).select("order_ref", "doc_id")
     orders = (
-        lookup(main_flow(tables, PLACED), dialled, "order_ref", "inner", spread="event_at")
+        lookup(placed.distinct(), dialled, "order_ref", "inner", spread="doc_id", profile=placed)
         .select("doc_id", "phone_number")
         .distinct()
         .join(sales_orders(tables, scope), "doc_id")

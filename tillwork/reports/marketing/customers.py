@@ -12,10 +12,14 @@ from tillwork.functions.text import contains_text, trimmed
 from tillwork.model.code_lists import current_codes
 from tillwork.model.documents import documents, is_paid, lines_of, live_documents, sales_orders
 from tillwork.model.products import name_contains
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import join_selection, lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.tables import Source, Tables, open_tables
 
+# The fragments of name, tax id and phone, and the product text and category, used when none are given.
+SAVED_SEARCH = ("ção", "432", "123")
+SAVED_AUDIENCE = ("crochê", 510000)
+
 # What clerks enter when a customer has no e-mail address.
 PLACEHOLDER_EMAIL = "none@shop.example"
 
@@ -25,17 +29,15 @@ CANCELLED_STATE = 6
 
 
 def find_customers(
-    spark: SparkSession,
-    source: Source,
-    name: str | None = "ção",
-    tax_id: str | None = "432",
-    phone: str | None = "123",
+    spark: SparkSession, source: Source, name: str | None = None, tax_id: str | None = None, phone: str | None = None
 ) -> DataFrame:
     """Customers whose name, tax id or either phone contains a fragment, with their city and orders.
 
-    Pass ``None`` for a fragment that should not be searched.
+    Only the fragments given are searched for. Without any, the saved search runs.
     """
     tables = open_tables(spark, source)
+    if name is None and tax_id is None and phone is None:
+        name, tax_id, phone = SAVED_SEARCH
 
     def has(column: str, fragment: str | None) -> Column:
         return contains_text(column, fragment) if fragment else F.lit(False)
@@ -70,14 +72,19 @@ def product_audience(
     spark: SparkSession,
     source: Source,
     scope: Scope = EVERYTHING,
-    search: str | None = "crochê",
-    category_code: int | None = 510000,
+    search: str | None = None,
+    category_code: int | None = None,
 ) -> DataFrame:
-    """Opted-in customers with a real e-mail address who paid for a product matching the text or category."""
+    """Opted-in customers with a real e-mail address who paid for a product matching the text or category.
+
+    Without either, the saved audience is drawn.
+    """
     tables = open_tables(spark, source)
+    if search is None and category_code is None:
+        search, category_code = SAVED_AUDIENCE
     matches = (name_contains(search) if search else F.lit(False)) | (F.col("category_code") == category_code)
     products = tables["products"].where(matches).select("product_id")
-    purchases = lookup(tables["doc_lines"], products, "product_id", "inner", spread="doc_id").select("doc_id").distinct()
+    purchases = join_selection(tables["doc_lines"], products, "product_id", spread="doc_id").select("doc_id").distinct()
     orders = live_documents(tables, ops.RETAIL_SALES, scope).where(is_paid())
     email = F.lower(F.rtrim("email"))
     return (
@@ -94,8 +101,8 @@ def product_mailing_list(spark: SparkSession, source: Source, scope: Scope = EVE
     addresses = _with_address(tables, "inner")
     invoices = live_documents(tables, ops.INVOICE, scope).where(is_paid())
     addressed = lookup(invoices, addresses, "partner_id", "inner", spread="doc_id")
-    lines = lines_of(tables, addressed, *addresses.columns).where(F.col("product_id").isNotNull())
-    return lines.select("doc_id", "line_no", "product_id", *addresses.columns)
+    lines = tables["doc_lines"].select("doc_id", "line_no", "product_id").dropna()
+    return lookup(lines, addressed.select("doc_id", *addresses.columns), "doc_id", "inner", spread="line_no")
 
 
 def approx_distinct_buyers(

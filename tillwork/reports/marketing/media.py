@@ -22,7 +22,7 @@ from tillwork.model.products import (
     tv_slots,
 )
 from tillwork.model.stock import with_availability
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import ALL_TIME, DEFAULT_AS_OF, Period
 from tillwork.sources.releases import OutDir, publish_table
 from tillwork.sources.tables import Source, open_tables
@@ -108,9 +108,9 @@ def media_frequency(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
         .agg(F.count("*").alias("slots"))
     )
     components = tables["kit_components"].where(F.col("kit_id") != F.col("component_id"))
-    through_kits = (
-        components.join(own.withColumnRenamed("product_id", "kit_id"), "kit_id")
-        .select(F.col("component_id").alias("product_id"), "kind", "days", "slots")
+    kits = own.withColumnRenamed("product_id", "kit_id")
+    through_kits = lookup(components, kits, "kit_id", "inner", spread="component_id").select(
+        F.col("component_id").alias("product_id"), "kind", "days", "slots"
     )
     return (
         own.unionByName(through_kits)

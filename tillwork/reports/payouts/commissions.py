@@ -13,7 +13,7 @@ from tillwork.functions.columns import first_label
 from tillwork.functions.dates import month_of
 from tillwork.functions.money import amount_sums, percent_of, rounded_ratio, sum_amount, to_amount
 from tillwork.model.documents import goods_value, has_op, is_paid, live_documents
-from tillwork.model.instalments import settled_entries
+from tillwork.model.instalments import entries_of, settled_entries
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, publish_table
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -87,7 +87,7 @@ def receipt_commission_statement(
         "doc_id", "entry_id", "settled_at", "instrument_code", "amount_due"
     )
     commission = rounded_ratio(F.col("amount_due") * goods_value() * percent, F.col("total") * 100)
-    return receipts.join(orders, "doc_id").select(
+    return entries_of(receipts, orders, "desk", "seller_code", "partner_id", "total", "freight").select(
         month_of("settled_at"),
         "desk",
         "seller_code",

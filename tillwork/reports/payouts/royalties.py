@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillwork import ops
 from tillwork.functions.columns import first_label, is_true
 from tillwork.functions.money import amount_sums, extended, percent_of, sum_quantity, to_amount, to_quantity
-from tillwork.model.documents import has_op, is_component_line, is_paid, lines_of, live_documents
+from tillwork.model.documents import has_op, is_component_line, is_paid, live_documents
 from tillwork.model.pricing import current_rates
 from tillwork.model.products import name_contains, product_label
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import join_selection, lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, publish, publish_table
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -69,7 +69,7 @@ def instructor_sales(
     """Paid retail quantity and current price of the products whose name contains the search text."""
     tables = open_tables(spark, source)
     courses = tables["products"].where(name_contains(search)).select("product_id")
-    lines = lookup(tables["doc_lines"].where(~is_component_line()), courses, "product_id", "inner", spread="doc_id")
+    lines = join_selection(tables["doc_lines"].where(~is_component_line()), courses, "product_id", spread="doc_id")
     return (
         lines.join(live_documents(tables, ops.RETAIL_SALES, scope).where(is_paid()).select("doc_id"), "doc_id")
         .groupBy("product_id")
@@ -81,7 +81,7 @@ def instructor_sales(
 def _royalties_by_product(tables: Tables, scope: Scope) -> DataFrame:
     works = tables["products"].where("pays_royalty").select("product_id", "author_id", "royalty_type", "royalty_rate")
     sold = (
-        lookup(tables["doc_lines"], works, "product_id", "inner", spread="doc_id")
+        join_selection(tables["doc_lines"], works, "product_id", spread="doc_id")
         .join(_earning_documents(tables, scope), "doc_id")
         .where((F.col("basis") == "order") | (F.col("partner_id") != F.col("author_id")))
         .groupBy("basis", *works.columns)

@@ -23,8 +23,8 @@ from tillwork.model.documents import (
 from tillwork.model.pricing import current_rates
 from tillwork.model.products import AIRED, is_kit
 from tillwork.model.stock import component_cover, with_stock
+from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import first_per_key
-from tillwork.operators.skew import lookup
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Period, Scope
 from tillwork.sources.tables import Source, Tables, open_tables
 

@@ -9,9 +9,9 @@ from tillwork import ops
 from tillwork.functions.dates import month_of
 from tillwork.functions.money import sum_amount, sum_quantity
 from tillwork.model.documents import has_op, lines_of, live_documents
+from tillwork.operators.joins import lookup
 from tillwork.operators.levels import drill_levels
 from tillwork.operators.ranking import top_rows_per_key
-from tillwork.operators.skew import lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.tables import Source, open_tables
 

@@ -15,7 +15,7 @@ from tillwork.functions.text import folded
 from tillwork.model.code_lists import code_versions, current_codes
 from tillwork.model.documents import documents, goods_value, is_live, is_paid, sales_orders
 from tillwork.model.order_flow import PLACED, main_flow
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Period, Scope
 from tillwork.sources.tables import Source, open_tables
 
@@ -44,14 +44,20 @@ def sales_summary(
 
 
 def sales_by_seller(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, exclude: Sequence[int] = UNRANKED_SELLERS
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    supervisor: int | None = None,
+    exclude: Sequence[int] = UNRANKED_SELLERS,
 ) -> DataFrame:
-    """The monthly league table of sellers. Equal totals share a place.
+    """The monthly league table of all sellers, or of one supervisor's. Equal totals share a place.
 
     Sellers are known by nickname and sector, so codes that share both count as one.
     """
     tables = open_tables(spark, source)
-    sellers = current_codes(tables, "SELLER", nickname=folded("name"), sector="code_group")
+    sellers = current_codes(tables, "SELLER", nickname=folded("name"), sector="code_group", supervisor="parent_code")
+    if supervisor is not None:
+        sellers = sellers.where(F.col("supervisor") == supervisor)
     return (
         sales_orders(tables, scope)
         .where(~F.col("seller_code").isin(*exclude))

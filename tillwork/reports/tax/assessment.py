@@ -12,7 +12,7 @@ from tillwork.functions.money import amount_sums, sum_amount, to_amount
 from tillwork.model.code_lists import code_versions, current_codes
 from tillwork.model.documents import has_op, is_approved, is_confirmed, lines_of, live_documents
 from tillwork.model.products import is_kit
-from tillwork.operators.skew import lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, publish
 from tillwork.sources.tables import Source, open_tables

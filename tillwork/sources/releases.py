@@ -119,3 +119,9 @@ def publish_table(name: str, rows: DataFrame, out_dir: OutDir) -> DataFrame:
     """Publish one table and return it as read back."""
     with publish(rows.sparkSession, out_dir) as release:
         return release.write(name, rows)
+
+
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: OutDir) -> dict[str, DataFrame]:
+    """Publish independent tables together and return them as read back."""
+    with publish(spark, out_dir) as release:
+        return release.write_all(tables)

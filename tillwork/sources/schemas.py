@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 STORED_AMOUNT = "decimal(18,2)"
@@ -114,11 +115,16 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+@cache
+def declared_schema(table: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[table])
+
+
 def check_schema(table: str, actual: StructType) -> None:
     """Raise one error that names every missing or mistyped column. Extra columns are allowed."""
     found = {field.name: field.dataType.simpleString() for field in actual}
     problems = []
-    for field in StructType.fromDDL(SCHEMAS[table]):
+    for field in declared_schema(table):
         expected = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"column {field.name} ({expected}) is missing")
@@ -135,6 +141,6 @@ def as_rows_of(table: str, rows: DataFrame) -> DataFrame:
         *(
             f"CAST({field.name if field.name in given else 'NULL'} "
             f"AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(SCHEMAS[table])
+            for field in declared_schema(table)
         )
     )

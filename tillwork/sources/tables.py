@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwork.functions.text import folded
 from tillwork.sources.locations import Location
 from tillwork.sources.manifests import read_manifest
-from tillwork.sources.schemas import LETTER_CODES, SCHEMAS, check_schema
+from tillwork.sources.schemas import LETTER_CODES, SCHEMAS, check_schema, declared_schema
 
 
 class Tables:
@@ -28,9 +28,13 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table as reports read it: with its declared schema and its letter codes folded."""
+        """A table as reports read it: just its declared columns, with the letter codes folded."""
+        if name not in SCHEMAS:
+            return self._read(name, schema=None)
         if name not in self._opened:
-            self._opened[name] = fold_letter_codes(name, self._read(name, SCHEMAS.get(name)))
+            frame = self._read(name, SCHEMAS[name])
+            undeclared = set(frame.columns) - set(declared_schema(name).names)
+            self._opened[name] = fold_letter_codes(name, frame.drop(*undeclared) if undeclared else frame)
         return self._opened[name]
 
     def stored(self, name: str) -> DataFrame:

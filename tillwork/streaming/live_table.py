@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwork.operators.ranking import first_per_key
 from tillwork.sources.locations import Location, output_folder
@@ -93,7 +94,7 @@ class LiveTable:
 
     def _read_parts(self, spark: SparkSession, parts: list[str]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
-        return read_paths(spark, parts, schema) if parts else spark.read.schema(schema).parquet()
+        return read_paths(spark, parts, schema) if parts else spark.range(0).to(StructType.fromDDL(schema))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("batch_id")])

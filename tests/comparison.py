@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
@@ -11,21 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for every table in the folder."""
-    return connect_paths({path.stem: [str(path)] for path in Path(folder).glob("*.parquet")})
-
-
-def connect_paths(paths: Mapping[str, list[str]]) -> duckdb.DuckDBPyConnection:
+def connect(folder: str | Path, kind: str = "VIEW") -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with a ``VIEW``, or a changeable ``TABLE``, for every table in the folder."""
     connection = duckdb.connect()
-    for name, parts in paths.items():
-        local = [Path(part.removeprefix("file:")) for part in parts]
-        files = [str(file) for path in local for file in ([path] if path.is_file() else path.rglob("*.parquet"))]
-        if files:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet({files}, union_by_name = true)")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE {kind} {path.stem} AS {read_statement([str(path)])}")
     return connection
 
 
+def read_statement(paths: list[str]) -> str:
+    """The FROM clause that reads a table from its local files and folders."""
+    local = [Path(path.removeprefix("file:")) for path in paths]
+    files = [str(file) for path in local for file in ([path] if path.is_file() else path.rglob("*.parquet"))]
+    return f"FROM read_parquet({files}, union_by_name = true, hive_partitioning = false)"
+
+
 def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Assert equal columns, kinds of type and rows, in any row order. Returns the number of rows."""
     actual, expected = frame.toArrow(), pa.table(connection.sql(sql))

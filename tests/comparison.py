@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 
 def connect(folder: str | Path, kind: str = "VIEW") -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a ``VIEW``, or a changeable ``TABLE``, for every table in the folder."""
+    """An in-memory DuckDB with a ``VIEW``, or a changeable ``TABLE``, for each table there."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         connection.execute(f"CREATE {kind} {path.stem} AS {read_statement([str(path)])}")
@@ -21,17 +21,23 @@ def connect(folder: str | Path, kind: str = "VIEW") -> duckdb.DuckDBPyConnection
 def read_statement(paths: list[str]) -> str:
     """The FROM clause that reads a table from its local files and folders."""
     local = [Path(path.removeprefix("file:")) for path in paths]
-    files = [str(file) for path in local for file in ([path] if path.is_file() else path.rglob("*.parquet"))]
+    files = [
+        str(file)
+        for path in local
+        for file in ([path] if path.is_file() else path.rglob("*.parquet"))
+    ]
     return f"FROM read_parquet({files}, union_by_name = true, hive_partitioning = false)"
 
 
 def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Assert equal columns, kinds of type and rows, in any row order. Returns the number of rows."""
+    """Assert equal columns, kinds of type and rows, in any row order. Returns the row count."""
     actual, expected = frame.toArrow(), pa.table(connection.sql(sql))
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
-        assert all(map(_agree, got, wanted)), f"{actual.column_names}\n  Spark  {got}\n  DuckDB {wanted}"
+        assert all(
+            map(_agree, got, wanted)
+        ), f"{actual.column_names}\n  Spark  {got}\n  DuckDB {wanted}"
     assert len(actual_rows) == len(expected_rows)
     return len(actual_rows)
 
@@ -39,14 +45,22 @@ def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection,
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     """The engines choose different precisions for a decimal, so only its scale is compared."""
     return [
-        (field.name, f"decimal scale {field.type.scale}" if pa.types.is_decimal(field.type) else str(field.type))
+        (
+            field.name,
+            f"decimal scale {field.type.scale}"
+            if pa.types.is_decimal(field.type)
+            else str(field.type),
+        )
         for field in table.schema
     ]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row if not isinstance(value, list)])
+    return sorted(
+        rows,
+        key=lambda row: [(value is None, value) for value in row if not isinstance(value, list)],
+    )
 
 
 def _agree(got: object, wanted: object) -> bool:

@@ -10,10 +10,17 @@ from tests.shops import write_shop
 from tillwork.operators import sizing
 from tillwork.session import build_session
 
+SMALL_TABLE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    session = build_session("local[*]", SMALL_TABLE_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -31,7 +38,7 @@ def sample(data_root) -> str:
 
 @pytest.fixture
 def shop(spark, tmp_path):
-    """Write tables from rows given as dictionaries, and return their folder. Other tables are empty."""
+    """Write tables from rows given as dictionaries and return their folder. The rest are empty."""
     numbers = count()
     return lambda **rows: write_shop(tmp_path / f"shop-{next(numbers)}", rows)
 
@@ -57,7 +64,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Make small tables take the paths of large ones: nothing is broadcast, and frequent keys are salted."""
+    """Send small tables down the paths of large ones: no broadcasts, and frequent keys salted."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(sizing, "PROFILED_SHARE", 1.0)
     monkeypatch.setattr(sizing, "MIN_PROFILED_ROWS", 2)

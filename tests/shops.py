@@ -35,17 +35,26 @@ def write_shop(folder: Path, tables: Mapping[str, Rows]) -> str:
 
 
 def add_file(folder: str | Path, table: str, rows: Rows) -> None:
-    """Let one more file of a table arrive. Dates and times may be ISO text, and decimals any number."""
+    """Let one more file of a table arrive. Times may be ISO text, and decimals any number."""
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     schema = arrow_schema(table)
     typed = [_typed(row, pa.struct(schema)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(typed, schema), directory / f"part-{len(list(directory.iterdir()))}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(typed, schema),
+        directory / f"part-{len(list(directory.iterdir()))}.parquet",
+    )
 
 
 def order(doc_id: int, **columns: object) -> dict[str, object]:
     """A paid outbound phone order, unless the columns say otherwise."""
-    usual = {"op": 500, "order_number": doc_id, "doc_date": "2017-03-10", "payment_status": "E", "seller_code": 7}
+    usual = {
+        "op": 500,
+        "order_number": doc_id,
+        "doc_date": "2017-03-10",
+        "payment_status": "E",
+        "seller_code": 7,
+    }
     return {"doc_id": doc_id, **usual, **columns}
 
 
@@ -55,27 +64,43 @@ def line(doc_id: int, line_no: int, product_id: int | None, **columns: object) -
     return {"doc_id": doc_id, "line_no": line_no, "product_id": product_id, **usual, **columns}
 
 
-def event(order_number: int | None, letter: str, event_at: str | None = "2017-12-01", **columns: object) -> dict[str, object]:
+def event(
+    order_number: int | None, letter: str, event_at: str | None = "2017-12-01", **columns: object
+) -> dict[str, object]:
     return {"order_number": order_number, "code": letter, "event_at": event_at, **columns}
 
 
-def code(kind: str, number: int, version: str = FIRST_VERSION, **columns: object) -> dict[str, object]:
+def code(
+    kind: str, number: int, version: str = FIRST_VERSION, **columns: object
+) -> dict[str, object]:
     return {"kind": kind, "code": number, "version": version, **columns}
 
 
-def stock(product_id: int, on_hand: float | None, reserved: float | None = 0, **columns: object) -> dict[str, object]:
-    return {"product_id": product_id, "company": 1, "location_code": 1, "on_hand": on_hand, "reserved": reserved, **columns}
+def stock(
+    product_id: int, on_hand: float | None, reserved: float | None = 0, **columns: object
+) -> dict[str, object]:
+    return {
+        "product_id": product_id,
+        "company": 1,
+        "location_code": 1,
+        "on_hand": on_hand,
+        "reserved": reserved,
+        **columns,
+    }
 
 
 def values(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows, sorted with nulls first. Decimals come as floats, and dates and times as ISO text."""
+    """The rows, sorted with nulls first, with decimals as floats and times as ISO text."""
     rows = (frame.select(*columns) if columns else frame).collect()
     plain = [tuple(map(_plain, row)) for row in rows]
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    return one.dtypes == other.dtypes and sorted(map(repr, one.collect())) == sorted(map(repr, other.collect()))
+    return (
+        one.dtypes == other.dtypes
+        and sorted(map(repr, one.collect())) == sorted(map(repr, other.collect()))
+    )
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -12,27 +12,14 @@ from tests.comparison import connect
 from tests.shops import order, values
 from tests.unruly_shop import write_unruly_shop
 from tillwork import Tables
-from tillwork.plans.expected_sql import over_shared_views
+from tillwork.plans.expected_sql import expected_sql
 from tillwork.reports.finance.slip_risk import score_slip_orders, slip_payment_risk
 from tillwork.reports.fulfilment.warehouse import approx_fulfilment_lead_times
 from tillwork.reports.marketing.customers import approx_distinct_buyers
 
-EXACT_BUYERS = """
-    SELECT p.brand, h.doc_month, count(*), count(DISTINCT h.partner_id)
-    FROM sales h JOIN lines USING (doc_id) JOIN articles p USING (product_id)
-    WHERE h.payment_status = 'E' AND h.partner_id IS NOT NULL AND h.doc_date IS NOT NULL
-    GROUP BY p.brand, ROLLUP (h.doc_month)"""
-
-ALL_LEAD_TIMES = """
-    WITH firsts AS (SELECT order_number, code, min(event_at) AS moment FROM main_flow GROUP BY ALL)
-    SELECT date_trunc('month', p.moment)::DATE, s.code, list_sort(list((epoch_us(s.moment) - epoch_us(p.moment)) // 1000000))
-    FROM firsts p JOIN firsts s USING (order_number)
-    WHERE p.code = 'P' AND s.code IN ('I', 'V', 'T') AND s.moment >= p.moment
-    GROUP BY 1, 2"""
-
-SLIP_OUTCOMES = """
-    SELECT doc_id, cancelled_at IS NULL AND payment_status IS NOT DISTINCT FROM 'E', doc_date >= DATE '2017-09-01'
-    FROM all_sales WHERE terms IN (4, 5, 33, 34) AND doc_date IS NOT NULL ORDER BY doc_id"""
+EXACT_BUYERS = expected_sql(approx_distinct_buyers, "exact_distinct_buyers")
+ALL_LEAD_TIMES = expected_sql(approx_fulfilment_lead_times, "all_lead_times")
+SLIP_OUTCOMES = expected_sql(slip_payment_risk, "slip_outcomes")
 
 
 @pytest.fixture(scope="module", params=["sample", "unruly"])
@@ -43,7 +30,7 @@ def source(request, spark, data_root, tmp_path_factory):
 
 
 def exactly(source: str, statement: str) -> list[tuple]:
-    return connect(source).sql(over_shared_views(statement)).fetchall()
+    return connect(source).sql(statement).fetchall()
 
 
 def test_buyers_are_within_five_percent(spark, source):
@@ -71,7 +58,9 @@ def test_lead_time_percentiles_are_observed_values_of_nearly_the_right_rank(spar
 
 def test_every_later_slip_order_is_scored(spark, source):
     scores = values(slip_payment_risk(spark, source))
-    assert [score[:2] for score in scores] == [(doc_id, paid) for doc_id, paid, later in exactly(source, SLIP_OUTCOMES) if later]
+    assert [score[:2] for score in scores] == [
+        (doc_id, paid) for doc_id, paid, later in exactly(source, SLIP_OUTCOMES) if later
+    ]
     assert all(0 < probability < 1 for _, _, probability in scores)
 
 
@@ -82,7 +71,10 @@ def test_the_slip_model_beats_the_base_rate_on_held_out_orders(spark, data_root)
     scores = slip_payment_risk(spark, source).collect()
 
     def log_loss(probabilities) -> float:
-        return -sum(math.log(p if row.paid else 1 - p) for row, p in zip(scores, probabilities)) / len(scores)
+        return (
+            -sum(math.log(p if row.paid else 1 - p) for row, p in zip(scores, probabilities))
+            / len(scores)
+        )
 
     assert log_loss(row.probability for row in scores) < 0.95 * log_loss([base_rate] * len(scores))
 
@@ -91,15 +83,21 @@ def test_scores_ignore_the_outcomes_of_scored_orders_and_need_no_training(spark,
     scores = dict(values(slip_payment_risk(spark, sample, out_dir=out), "doc_id", "probability"))
     tables = Tables(spark, sample)
     is_later = F.col("doc_date") >= "2017-09-01"
-    unpaid = tables["doc_headers"].withColumn("payment_status", F.when(~is_later, F.col("payment_status")))
+    unpaid = tables["doc_headers"].withColumn(
+        "payment_status", F.when(~is_later, F.col("payment_status"))
+    )
 
     retrained = slip_payment_risk(spark, {"doc_headers": unpaid, "partners": tables["partners"]})
-    rescored = score_slip_orders(spark, {"doc_headers": unpaid.where(is_later), "partners": tables["partners"]}, out)
+    rescored = score_slip_orders(
+        spark, {"doc_headers": unpaid.where(is_later), "partners": tables["partners"]}, out
+    )
     assert dict(values(retrained, "doc_id", "probability")) == pytest.approx(scores)
     assert dict(values(rescored, "doc_id", "probability")) == scores
 
 
 @pytest.mark.parametrize("earlier_orders", [0, 3])
 def test_without_both_outcomes_to_learn_from_the_odds_are_even(spark, shop, earlier_orders):
-    headers = [order(n, terms=4, total=n) for n in range(earlier_orders)] + [order(9, terms=4, doc_date="2017-09-01")]
+    headers = [order(n, terms=4, total=n) for n in range(earlier_orders)] + [
+        order(9, terms=4, doc_date="2017-09-01")
+    ]
     assert values(slip_payment_risk(spark, shop(doc_headers=headers))) == [(9, True, 0.5)]

@@ -13,7 +13,9 @@ from tests.unruly_shop import write_unruly_shop
 from tillwork.plans.catalog import jobs
 from tillwork.plans.expected_sql import expected_sql
 
-UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list|collect_set")
+UNSCALABLE_STEPS = re.compile(
+    "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
+)
 
 STATED = [pytest.param(job, id=name) for name, job in jobs().items() if expected_sql(job)]
 
@@ -47,7 +49,9 @@ def written_plans(monkeypatch):
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_tables_by_a_plan_that_scales(spark, sample, sample_database, written_plans, job):
+def test_on_the_sample_tables_by_a_plan_that_scales(
+    spark, sample, sample_database, written_plans, job
+):
     result = job(spark, sample)
     assert UNSCALABLE_STEPS.findall("".join([plan_of(result), *written_plans])) == []
     assert assert_matches_sql(result, sample_database, expected_sql(job)) > 0

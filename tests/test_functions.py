@@ -28,8 +28,17 @@ def half_away(value: Fraction, places: int) -> Fraction:
 def operands(spark):
     """Random sums and rates, and pairs that come out a cent wrong when rounded twice."""
     draw = Random(0).randint
-    pairs = [(Decimal(draw(-(10**13), 10**13)) / 100, Decimal(draw(-(10**7), 10**7)) / 10**4) for _ in range(500)]
-    edges = [("4999.99", "999998.0001"), ("0.01", "49.9999"), ("-0.05", "10"), ("1", "0"), ("-0.01", "9000000000")]
+    pairs = [
+        (Decimal(draw(-(10**13), 10**13)) / 100, Decimal(draw(-(10**7), 10**7)) / 10**4)
+        for _ in range(500)
+    ]
+    edges = [
+        ("4999.99", "999998.0001"),
+        ("0.01", "49.9999"),
+        ("-0.05", "10"),
+        ("1", "0"),
+        ("-0.01", "9000000000"),
+    ]
     pairs += [(Decimal(one), Decimal(other)) for one, other in edges]
     return spark.createDataFrame(pairs, "a decimal(28,2), b decimal(18,4)")
 
@@ -45,19 +54,30 @@ def test_percent_of_is_exact(operands):
 
 
 def test_floor_ratio_rounds_toward_minus_infinity(operands):
-    for a, b, result in operands.where("b >= 0").withColumn("result", floor_ratio("a", "b")).collect():
+    results = operands.where("b >= 0").withColumn("result", floor_ratio("a", "b"))
+    for a, b, result in results.collect():
         assert result == (math.floor(Fraction(a) / Fraction(b)) if b else None)
 
 
 def test_a_summed_quantity_is_extended_with_all_eight_decimals(spark):
-    summed = spark.sql("SELECT CAST(0.0001 AS decimal(28,4)) AS quantity, CAST(49.9999 AS decimal(18,4)) AS cost")
+    summed = spark.sql(
+        "SELECT CAST(0.0001 AS decimal(28,4)) AS quantity, CAST(49.9999 AS decimal(18,4)) AS cost"
+    )
     assert summed.select(extended("quantity", "cost")).first()[0] == Decimal("0.00499999")
 
 
 def test_keys_ignore_case_and_padding_but_not_accents_tabs_or_leading_zeros(spark):
-    texts = spark.createDataFrame([("são  ",), (" a\t",), ("  ",), ("0.12-x",), (None,)], "text string")
+    texts = spark.createDataFrame(
+        [("são  ",), (" a\t",), ("  ",), ("0.12-x",), (None,)], "text string"
+    )
     keys = texts.select(match_key("text"), digits_key("text"))
-    assert values(keys) == [(None, None), (None, None), (" A\t", None), ("0.12-X", "012"), ("SÃO", None)]
+    assert values(keys) == [
+        (None, None),
+        (None, None),
+        (" A\t", None),
+        ("0.12-X", "012"),
+        ("SÃO", None),
+    ]
 
 
 def test_search_fragments_are_literal(spark):
@@ -66,14 +86,25 @@ def test_search_fragments_are_literal(spark):
 
 
 def test_payment_weeks_run_from_saturday_to_friday_across_a_year_end(spark):
-    days = spark.sql("SELECT explode(array(DATE '2017-12-29', DATE '2017-12-30', DATE '2018-01-01')) AS day")
-    assert values(days.select(payment_week("day"))) == [("2017-12-25",), ("2018-01-01",), ("2018-01-01",)]
+    days = spark.sql(
+        "SELECT explode(array(DATE '2017-12-29', DATE '2017-12-30', DATE '2018-01-01')) AS day"
+    )
+    assert values(days.select(payment_week("day"))) == [
+        ("2017-12-25",),
+        ("2018-01-01",),
+        ("2018-01-01",),
+    ]
 
 
 def test_times_do_not_depend_on_the_session_zone(spark, configure):
     # Clocks in this zone jumped from midnight to one o'clock on that day.
     configure("spark.sql.session.timeZone", "America/Sao_Paulo")
-    times = spark.sql("SELECT TIMESTAMP_NTZ '2017-10-14 23:30:00.5' AS one, TIMESTAMP_NTZ '2017-10-15 00:30:00' AS other")
+    times = (
+        spark.sql(
+            "SELECT TIMESTAMP_NTZ '2017-10-14 23:30:00.5' AS one, "
+        "TIMESTAMP_NTZ '2017-10-15 00:30:00' AS other"
+        )
+    )
     that_day = Period(date(2017, 10, 15), date(2017, 10, 15))
     results = [seconds_between("one", "other"), seconds_between("other", "one"), month_of("one")]
     results += [that_day.holds("one"), that_day.holds("other")]
@@ -83,7 +114,12 @@ def test_times_do_not_depend_on_the_session_zone(spark, configure):
 def test_latest_element_skips_incomplete_elements_and_breaks_ties_by_position(spark):
     lists = [([(2, "a"), (None, "b"), (2, "c"), (1, "d")],), ([(None, "e")],), ([],), (None,)]
     frame = spark.createDataFrame(lists, "items array<struct<at: int, text: string>>")
-    assert values(frame.select(latest_element("items", "at")["text"])) == [(None,), (None,), (None,), ("c",)]
+    assert values(frame.select(latest_element("items", "at")["text"])) == [
+        (None,),
+        (None,),
+        (None,),
+        ("c",),
+    ]
 
 
 def test_a_period_cannot_end_before_it_starts():

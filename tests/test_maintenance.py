@@ -1,4 +1,4 @@
-"""What the maintenance jobs publish, against the same change made by UPDATE statements in DuckDB."""
+"""What the maintenance jobs publish, against the same change made by SQL updates in DuckDB."""
 
 from __future__ import annotations
 
@@ -9,86 +9,21 @@ from tests.comparison import connect, read_statement
 from tests.shops import code, line, order, values
 from tests.unruly_shop import write_unruly_shop
 from tillwork import Tables
-from tillwork.maintenance import addresses, datasets, invoices, partners, reservations, signups, statistics, storefronts
+from tillwork.maintenance import datasets, invoices, partners, reservations, signups
 from tillwork.maintenance.validation import (
     RuleViolation,
     require_valid_products,
     require_valid_stores,
     validate_product_variants,
 )
-from tillwork.plans.expected_sql import expected_sql
+from tillwork.plans.catalog import jobs
+from tillwork.plans.expected_sql import expected_sql, statement_beside
 from tillwork.sources.schemas import BACK_OFFICE_SCHEMAS, SchemaError
 
-# Each job's effect on the tables. The table ``result`` holds what the job is expected to return.
-EFFECTS = {
-    signups.requeue_lost_imports: """
-        UPDATE signups SET is_pending = true WHERE subscription_id IN (SELECT subscription_id FROM result WHERE requeued)""",
-    addresses.conform_signup_addresses: """
-        INSERT INTO code_lists (kind, code, version, name, tag)
-        SELECT DISTINCT kind, code, TIMESTAMP '2017-12-15', rtrim(upper(name), ' '), rtrim(upper(tag), ' ')
-        FROM (SELECT unnest(['CITY', 'DISTRICT', 'STREET']) AS kind, unnest([city_code, district_code, street_code]) AS code,
-                     unnest([left(city, 19), left(district, 19), left(street, 59)]) AS name, unnest([state]) AS tag
-              FROM result JOIN signups USING (subscription_id)) wanted
-        WHERE code > (SELECT max(code) FROM code_lists WHERE kind = wanted.kind)""",
-    invoices.repair_invoices_without_freight: """
-        UPDATE doc_lines SET icms_base = 0, icms_rate = 0, icms = 0
-        WHERE upper(rtrim(unit)) = 'KT' AND doc_id IN (SELECT doc_id FROM result);
-        UPDATE doc_lines SET taxes = [
-            {tax: t.tax, incidence: t.incidence, base: icms_base, reduced_base: icms_base, rate: t.rate,
-             amount: round(icms_base * t.rate * 0.01, 2)}
-            FOR t IN taxes IF (t.incidence = 3 OR t.tax = 1 AND t.incidence = 0) IS NOT TRUE]
-        WHERE doc_id IN (SELECT doc_id FROM result);
-        UPDATE doc_headers SET total = r.total, icms_base = r.icms_base, icms = r.icms,
-                               freight = 0, freight_icms_base = 0, freight_icms = 0
-        FROM result r WHERE r.doc_id = doc_headers.doc_id""",
-    reservations.recompute_reserved_stock: """
-        UPDATE stock_levels SET reserved = (SELECT max(reserved) FROM result WHERE product_id = stock_levels.product_id);
-        UPDATE products SET sync = struct_update(sync, stock_dirty := true)
-        WHERE sync IS NOT NULL AND product_id IN (
-            SELECT product_id FROM result UNION SELECT kit_id FROM kit_components JOIN result ON component_id = product_id)""",
-    reservations.reopen_orders: """
-        CREATE TABLE reopened AS
-        SELECT doc_id FROM doc_headers
-        WHERE cancelled_at IS NULL AND op IN (500, 501, 502, 503, 515) AND NOT is_open AND order_number IN (
-            SELECT order_number FROM order_events WHERE reshipment_no IS NULL AND code = 'R'
-            EXCEPT SELECT order_number FROM order_events WHERE reshipment_no IS NULL AND code = 'V');
-        UPDATE doc_headers SET is_open = true, payment_status = 'P' WHERE doc_id IN (FROM reopened);
-        UPDATE doc_headers SET source_doc_id = NULL WHERE source_doc_id IN (FROM reopened);
-        UPDATE doc_lines SET is_open = true, delivered = 0 WHERE doc_id IN (FROM reopened);
-        UPDATE products SET is_active = true WHERE product_id IN (SELECT product_id FROM result WHERE reactivated);
-        UPDATE stock_levels SET on_hand = on_hand + added, reserved = reserved + added
-        FROM (SELECT DISTINCT product_id, added FROM result) r WHERE r.product_id = stock_levels.product_id;
-        INSERT INTO stock_levels SELECT product_id, 1, 0, added, added, NULL, NULL FROM result WHERE action = 'insert'""",
-    storefronts.propagate_stock_changes: """
-        UPDATE products SET sync = struct_update(sync, available := r.available, stock_dirty := true, modified_at := touched_at)
-        FROM result r WHERE r.product_id = products.product_id""",
-    storefronts.flag_catalog_changes: """
-        UPDATE products SET sync = struct_update(sync, product_dirty := true)
-        WHERE product_id IN (SELECT product_id FROM result)""",
-    partners.merge_duplicate_partners: """
-        UPDATE doc_headers SET partner_id = survivor_id FROM result r WHERE r.partner_id = doc_headers.partner_id;
-        UPDATE instalments SET partner_id = survivor_id FROM result r WHERE r.partner_id = instalments.partner_id;
-        DELETE FROM partners WHERE partner_id IN (SELECT partner_id FROM result)""",
-    partners.backfill_order_customers: """
-        UPDATE order_control SET partner_id = r.partner_id FROM result r WHERE r.order_ref = order_control.order_ref""",
-    statistics.carry_forward_statistics: """
-        INSERT INTO code_lists
-        SELECT c.* REPLACE (day AS version)
-        FROM result JOIN code_lists c ON kind = 'STATISTIC' AND code = counter AND c.version::DATE = source_day
-        WHERE day > source_day QUALIFY c.version = max(c.version) OVER (PARTITION BY counter, day)""",
-    statistics.refresh_slot_conversion: """
-        UPDATE products SET tv_slots = [struct_update(slot, conversion := fresh[n]) FOR slot, n IN tv_slots]
-        FROM (SELECT product_id, list(conversion ORDER BY slot_no) AS fresh FROM result GROUP BY ALL) r
-        WHERE r.product_id = products.product_id""",
-    datasets.load_document_tables: """
-        UPDATE doc_headers SET payment_status = upper(rtrim(payment_status)), status = upper(rtrim(status)),
-                               einvoice_status = upper(rtrim(einvoice_status));
-        UPDATE doc_lines SET unit = upper(rtrim(unit)), usage = upper(rtrim(usage))""",
-    datasets.sanitized_staging_copy: """
-        DELETE FROM order_events;
-        DELETE FROM product_history WHERE kind NOT IN ('COST', 'PRICE', 'COUNT');
-        DELETE FROM code_lists WHERE kind IN ('STORE', 'LABEL_RANGE');
-        INSERT INTO code_lists (kind, code, version, name) VALUES ('STORE', 1, '2017-12-15', 'staging')""",
+CHANGES = {
+    job: statement
+    for name, job in jobs().items()
+    if (statement := statement_beside(job, f"{name}_changes"))
 }
 
 
@@ -101,18 +36,23 @@ def differences(database, tables: Tables) -> dict[str, list]:
     """Per table, some rows that only the snapshot or only the database has."""
     found = {}
     for name in BACK_OFFICE_SCHEMAS:
-        published = f"SELECT {', '.join(database.table(name).columns)} {read_statement(tables.paths()[name])}"
-        both_ways = f"({published} EXCEPT ALL FROM {name}) UNION ALL (FROM {name} EXCEPT ALL {published})"
+        columns = ", ".join(database.table(name).columns)
+        published = f"SELECT {columns} {read_statement(tables.paths()[name])}"
+        both_ways = (
+            f"({published} EXCEPT ALL FROM {name}) UNION ALL (FROM {name} EXCEPT ALL {published})"
+        )
         if rows := database.sql(f"{both_ways} ORDER BY 1, 2 LIMIT 2").fetchall():
             found[name] = rows
     return found
 
 
-@pytest.mark.parametrize("job", EFFECTS, ids=lambda job: job.__name__)
-def test_a_job_changes_what_it_should_and_a_second_run_changes_nothing(spark, unruly, tmp_path, job):
+@pytest.mark.parametrize("job", CHANGES, ids=lambda job: job.__name__)
+def test_a_job_changes_what_it_should_and_a_second_run_changes_nothing(
+    spark, unruly, tmp_path, job
+):
     database = connect(unruly, "TABLE")
     database.execute(f"CREATE TABLE result AS {expected_sql(job)}")
-    database.execute(EFFECTS[job])
+    database.execute(CHANGES[job])
 
     job(spark, unruly, out_dir=tmp_path / "first")
     job(spark, tmp_path / "first", out_dir=tmp_path / "second")
@@ -124,15 +64,26 @@ def test_a_job_changes_what_it_should_and_a_second_run_changes_nothing(spark, un
 
 
 def test_the_caller_can_choose_which_signups_to_requeue(spark, shop):
-    source = shop(signups=[{"subscription_id": n, "is_pending": False} for n in (1, 2)], doc_headers=[order(9, subscription_id=1)])
+    source = shop(
+        signups=[{"subscription_id": n, "is_pending": False} for n in (1, 2)],
+        doc_headers=[order(9, subscription_id=1)],
+    )
     chosen = spark.sql("VALUES 1, 1, 7 AS chosen(subscription_id)")
-    assert values(signups.requeue_lost_imports(spark, source, chosen)) == [(1, True, True), (2, False, False)]
+    assert values(signups.requeue_lost_imports(spark, source, chosen)) == [
+        (1, True, True),
+        (2, False, False),
+    ]
 
 
 def test_reopening_a_chosen_order_twice_adds_its_goods_once(spark, shop):
-    source = shop(doc_headers=[order(1, is_open=False)], doc_lines=[line(1, 1, 9, quantity=2), line(1, 2, 9, quantity=3)])
+    source = shop(
+        doc_headers=[order(1, is_open=False)],
+        doc_lines=[line(1, 1, 9, quantity=2), line(1, 2, 9, quantity=3)],
+    )
     chosen = spark.sql("VALUES 1, 1 AS chosen(doc_id)")
-    assert values(reservations.reopen_orders(spark, source, chosen, source)) == [(9, 1, 0, 5, 5, 5, "insert", False)]
+    assert values(reservations.reopen_orders(spark, source, chosen, source)) == [
+        (9, 1, 0, 5, 5, 5, "insert", False)
+    ]
     assert reservations.reopen_orders(spark, source, chosen, source).isEmpty()
     assert values(Tables(spark, source)["stock_levels"], "on_hand", "reserved") == [(5, 5)]
 
@@ -141,28 +92,48 @@ def test_the_caller_can_choose_which_invoices_to_repair(spark, shop):
     taxes = [{"tax": 1, "incidence": incidence, "base": 999, "rate": 12} for incidence in (0, 1, 3)]
     source = shop(
         doc_headers=[order(1, op=550), order(2)],
-        doc_lines=[line(1, n, 9, unit=unit, amount=100, icms_base=100, taxes=taxes) for n, unit in enumerate(("KT", "UN"))],
+        doc_lines=[
+            line(1, n, 9, unit=unit, amount=100, icms_base=100, taxes=taxes)
+            for n, unit in enumerate(("KT", "UN"))
+        ],
+    )
+    repaired = invoices.repair_invoices_without_freight(
+        spark, source, spark.sql("VALUES 1, 2 AS chosen(doc_id)")
     )
-    repaired = invoices.repair_invoices_without_freight(spark, source, spark.sql("VALUES 1, 2 AS chosen(doc_id)"))
     assert values(repaired) == [(1, 100, 100, 18, 2, 12)]
 
 
 def test_the_callers_merge_pairs_are_followed_to_the_last_survivor(spark, shop, out):
-    source = shop(partners=[{"partner_id": n} for n in (1, 2, 3)], doc_headers=[order(7, partner_id=1)])
+    source = shop(
+        partners=[{"partner_id": n} for n in (1, 2, 3)], doc_headers=[order(7, partner_id=1)]
+    )
     pairs = spark.sql("VALUES (1, 2), (2, 3), (3, 3) AS pairs(partner_id, survivor_id)")
-    assert values(partners.merge_duplicate_partners(spark, source, pairs, out)) == [(1, 3, 1, 0), (2, 3, 0, 0)]
+    assert values(partners.merge_duplicate_partners(spark, source, pairs, out)) == [
+        (1, 3, 1, 0),
+        (2, 3, 0, 0),
+    ]
     merged = Tables(spark, out)
-    assert values(merged["partners"], "partner_id") == values(merged["doc_headers"], "partner_id") == [(3,)]
+    assert (
+        values(merged["partners"], "partner_id")
+        == values(merged["doc_headers"], "partner_id")
+        == [(3,)]
+    )
 
 
 @pytest.mark.parametrize(
     ("pairs", "complaint"),
-    [("(1, 2), (1, 3)", "more than one survivor"), ("(1, 2), (2, 1)", "in a circle"), ("(1, 9)", "does not exist")],
+    [
+        ("(1, 2), (1, 3)", "more than one survivor"),
+        ("(1, 2), (2, 1)", "in a circle"),
+        ("(1, 9)", "does not exist"),
+    ],
 )
 def test_senseless_merge_pairs_are_refused(spark, shop, pairs, complaint):
     source = shop(partners=[{"partner_id": n} for n in (1, 2, 3)])
     with pytest.raises(ValueError, match=complaint):
-        partners.merge_duplicate_partners(spark, source, spark.sql(f"VALUES {pairs} AS pairs(partner_id, survivor_id)"))
+        partners.merge_duplicate_partners(
+            spark, source, spark.sql(f"VALUES {pairs} AS pairs(partner_id, survivor_id)")
+        )
 
 
 def test_documents_land_by_state_and_month_also_on_a_second_run(spark, shop, out):
@@ -170,7 +141,10 @@ def test_documents_land_by_state_and_month_also_on_a_second_run(spark, shop, out
     source = shop(doc_headers=headers, doc_lines=[line(n, 1, 9) for n in (1, 2, 3)])
     for _ in range(2):
         datasets.load_document_tables(spark, source, out)
-        partitions = sorted("/".join(path.split("/")[-3:-1]) for path in Tables(spark, out)["doc_lines"].inputFiles())
+        partitions = sorted(
+            "/".join(path.split("/")[-3:-1])
+            for path in Tables(spark, out)["doc_lines"].inputFiles()
+        )
         assert partitions == [
             "destination=archive/month=__HIVE_DEFAULT_PARTITION__",
             "destination=live/month=2017-03-01",
@@ -180,7 +154,10 @@ def test_documents_land_by_state_and_month_also_on_a_second_run(spark, shop, out
 
 def test_mistyped_documents_are_not_landed(spark, shop, out):
     tables = Tables(spark, shop(doc_headers=[order(1)]))
-    mistyped = {"doc_headers": tables["doc_headers"], "doc_lines": tables["doc_lines"].withColumn("amount", F.lit("1"))}
+    mistyped = {
+        "doc_headers": tables["doc_headers"],
+        "doc_lines": tables["doc_lines"].withColumn("amount", F.lit("1")),
+    }
     with pytest.raises(SchemaError, match="doc_lines: column amount is string"):
         datasets.load_document_tables(spark, mistyped, out)
     assert Tables(spark, out).paths() == {}
@@ -193,31 +170,52 @@ def test_a_staging_copy_never_replaces_its_source(spark, shop):
 
 
 def variant(product_id: int, parent_id: int, name: str = "Linha") -> dict[str, object]:
-    return {"product_id": product_id, "parent_id": parent_id, "name": name, "is_variant": True, "is_active": True}
+    return {
+        "product_id": product_id,
+        "parent_id": parent_id,
+        "name": name,
+        "is_variant": True,
+        "is_active": True,
+    }
 
 
 def test_a_family_may_have_fifty_active_variants(spark, shop):
-    source = shop(products=[variant(n, 0) for n in range(50)] + [variant(n, 100) for n in range(100, 151)])
-    assert values(validate_product_variants(spark, source)) == [(n, "too_many_variants") for n in range(100, 151)]
+    source = shop(
+        products=[variant(n, 0) for n in range(50)] + [variant(n, 100) for n in range(100, 151)]
+    )
+    assert values(validate_product_variants(spark, source)) == [
+        (n, "too_many_variants") for n in range(100, 151)
+    ]
 
 
 def test_a_product_change_is_refused_for_what_it_breaks_and_not_for_old_faults(spark, shop):
     tables = Tables(spark, shop(products=[variant(1, 1), variant(2, 1), variant(8, 7)]))
     require_valid_products(tables, Tables(spark, shop(products=[variant(3, 1)]))["products"])
     with pytest.raises(RuleViolation, match="2 breaks name_differs") as refusal:
-        require_valid_products(tables, Tables(spark, shop(products=[variant(1, 1, "Fio")]))["products"])
+        require_valid_products(
+            tables, Tables(spark, shop(products=[variant(1, 1, "Fio")]))["products"]
+        )
     assert values(refusal.value.violations) == [(2, "name_differs")]
 
 
 @pytest.mark.parametrize(
     ("change", "complaint"),
-    [({"tag": "ab "}, "prefix_shared"), ({"tag": "X"}, "prefix_length"), ({"code_group": "DELETED"}, "deleted")],
+    [
+        ({"tag": "ab "}, "prefix_shared"),
+        ({"tag": "X"}, "prefix_length"),
+        ({"code_group": "DELETED"}, "deleted"),
+    ],
 )
 def test_a_store_change_that_breaks_a_rule_is_refused(spark, shop, change, complaint):
     def new_version(**columns):
-        return Tables(spark, shop(code_lists=[code("STORE", 2, "2017-01-01", **columns)])).stored("code_lists")
+        return (
+            Tables(spark, shop(code_lists=[code("STORE", 2, "2017-01-01", **columns)]))
+            .stored("code_lists")
+        )
 
-    tables = Tables(spark, shop(code_lists=[code("STORE", 1, tag="AB"), code("STORE", 2, tag="CD")]))
+    tables = Tables(
+        spark, shop(code_lists=[code("STORE", 1, tag="AB"), code("STORE", 2, tag="CD")])
+    )
     require_valid_stores(tables, new_version(tag="EF"))
     with pytest.raises(RuleViolation, match=f"2 breaks {complaint}"):
         require_valid_stores(tables, new_version(**change))

@@ -1,4 +1,4 @@
-"""The distributed operators against plain joins and brute force, and how evenly they spread a hot key."""
+"""The distributed operators against plain joins and brute force, and how they spread a hot key."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.shops import plan_of, same_rows, values
 from tillwork.operators import graphs
-from tillwork.operators.joins import join_selection, lookup
+from tillwork.operators.joins import join_many, join_selection, lookup
 from tillwork.operators.levels import drill_levels
 from tillwork.operators.ranking import number_within, running_counts
 from tillwork.operators.sizing import hot_key_hashes
@@ -27,11 +27,20 @@ def facts(spark):
 @pytest.fixture
 def dimension(spark):
     """An aggregate with narrower keys than the facts have, covering only some of them."""
-    return spark.range(8000).groupBy((F.col("id") % 4000).cast("int").alias("key")).agg(F.max("id").alias("value"))
+    return (
+        spark.range(8000)
+        .groupBy((F.col("id") % 4000).cast("int").alias("key"))
+        .agg(F.max("id").alias("value"))
+    )
 
 
 def largest_share(frame) -> float:
-    sizes = [row[1] for row in frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+    sizes = [
+        row[1]
+        for row in frame.groupBy(F.spark_partition_id())
+        .agg(F.count("*"), F.max(F.hash("*")))
+        .collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -39,7 +48,9 @@ def largest_share(frame) -> float:
 def test_a_salted_lookup_equals_the_plain_join(facts, dimension, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert len(hot_key_hashes(facts, ["key"])) == 2
-    assert same_rows(lookup(facts, dimension, "key", how, spread="id"), facts.join(dimension, "key", how))
+    assert same_rows(
+        lookup(facts, dimension, "key", how, spread="id"), facts.join(dimension, "key", how)
+    )
 
 
 def test_a_salted_lookup_spreads_the_hot_key(facts, dimension, configure):
@@ -49,15 +60,38 @@ def test_a_salted_lookup_spreads_the_hot_key(facts, dimension, configure):
     assert largest_share(lookup(facts, dimension, "key", spread="id")) < 1 / 5
 
 
+def test_keys_that_are_hot_on_either_side_or_on_both_keep_all_their_matches(spark, as_if_large):
+    def side(name: str, hot_key: int):
+        key = (
+            F.when(F.col("id") % 3 == 0, hot_key)
+            .when(F.col("id") % 5 == 0, 0)
+            .otherwise(F.col("id") % 100)
+        )
+        return spark.range(300).select(
+            F.col("id").alias(name), F.nullif(key, F.lit(50)).alias("key")
+        )
+
+    left, right = side("left_id", 1), side("right_id", 2)
+    joined = join_many(left, right, "key", spread=("left_id", "right_id"))
+    assert plan_of(joined).count("explode(sequence(") == 2
+    assert same_rows(joined, left.join(right, "key"))
+
+
 def test_a_lookup_refuses_joins_that_salting_would_break(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, "key", "full", spread="id")
 
 
 @pytest.mark.parametrize(("wanted", "is_broadcast"), [(0, True), (50, True), (4000, False)])
-def test_a_selection_is_broadcast_only_if_it_proves_small(spark, facts, configure, wanted, is_broadcast):
+def test_a_selection_is_broadcast_only_if_it_proves_small(
+    spark, facts, configure, wanted, is_broadcast
+):
     configure("spark.sql.autoBroadcastJoinThreshold", 2000)
-    selection = spark.range(5000).select(F.col("id").alias("key"), F.lit("text").alias("label")).where(f"key < {wanted}")
+    selection = (
+        spark.range(5000)
+        .select(F.col("id").alias("key"), F.lit("text").alias("label"))
+        .where(f"key < {wanted}")
+    )
     joined = join_selection(facts, selection, "key", spread="id")
     assert ("SortMergeJoin" not in plan_of(joined)) == is_broadcast
     assert same_rows(joined, facts.join(selection, "key"))
@@ -87,9 +121,12 @@ def test_a_hot_group_is_numbered_in_many_tasks(facts, configure):
 
 
 def random_parents(seed: int) -> dict[int, int | None]:
-    """Trees with one crowded parent, self-links, dangling links, cycles with tails, and one long chain."""
+    """Trees with a crowded parent, self-links, dangling links, cycles with tails, a long chain."""
     draw = Random(seed)
-    parents = {node: draw.choice([None, node, 5, 5, -1, *draw.sample(range(200), 10)]) for node in range(200)}
+    parents = {
+        node: draw.choice([None, node, 5, 5, -1, *draw.sample(range(200), 10)])
+        for node in range(200)
+    }
     parents |= {node: node + 1 for node in range(1000, 1070)}
     return parents | {300: 301, 301: 302, 302: 300, 303: 302, 304: 305, 305: 304}
 
@@ -105,7 +142,11 @@ def path_from(node: int, parents: dict[int, int | None]) -> list[int]:
 def passes(monkeypatch):
     """The frames that a graph operator has written, one per pass."""
     written, write = [], graphs.materialize_counting
-    monkeypatch.setattr(graphs, "materialize_counting", lambda rows, **tests: written.append(rows) or write(rows, **tests))
+    monkeypatch.setattr(
+        graphs,
+        "materialize_counting",
+        lambda rows, **tests: written.append(rows) or write(rows, **tests),
+    )
     return written
 
 
@@ -115,14 +156,22 @@ def test_trace_to_roots_equals_walking_link_by_link(spark, passes):
     for node in sorted(parents):
         *below, last = path_from(node, parents)
         expected.append((node, None, None) if parents[last] in below else (node, last, len(below)))
-    assert values(graphs.trace_to_roots(spark.createDataFrame(parents.items(), "node int, parent int"))) == expected
+    assert (
+        values(
+            graphs.trace_to_roots(spark.createDataFrame(parents.items(), "node int, parent int"))
+        )
+        == expected
+    )
     assert len(passes) <= 9
 
 
 def test_ancestors_equal_walking_link_by_link(spark, passes):
     parents = random_parents(3)
     expected = sorted((node, ancestor) for node in parents for ancestor in path_from(node, parents))
-    assert values(graphs.ancestors(spark.createDataFrame(parents.items(), "node int, parent int"))) == expected
+    assert (
+        values(graphs.ancestors(spark.createDataFrame(parents.items(), "node int, parent int")))
+        == expected
+    )
     assert len(passes) <= 7
 
 
@@ -137,12 +186,17 @@ def test_connected_components_equal_flooding(spark, passes):
             lowest[one] = lowest[other] = min(lowest[one], lowest[other])
 
     edges = spark.createDataFrame([(max(link), min(link)) for link in links], "high int, low int")
-    assert values(graphs.connected_components(edges)) == sorted(item for item in lowest.items() if item[0] != item[1])
+    assert (
+        values(graphs.connected_components(edges))
+        == sorted(item for item in lowest.items() if item[0] != item[1])
+    )
     assert len(passes) <= 10
 
 
 def test_drill_levels_tell_a_null_key_from_a_subtotal(spark):
-    frame = spark.createDataFrame([("a", None, 1), ("a", 1, 2), (None, 1, 4)], "outer string, inner int, n int")
+    frame = spark.createDataFrame(
+        [("a", None, 1), ("a", 1, 2), (None, 1, 4)], "outer string, inner int, n int"
+    )
     levels = {"both": ["outer", "inner"], "outer": ["outer"], "all": []}
     assert values(drill_levels(frame, levels, [F.sum("n").alias("n")])) == [
         ("all", None, None, 7),
@@ -152,7 +206,9 @@ def test_drill_levels_tell_a_null_key_from_a_subtotal(spark):
         ("outer", None, None, 4),
         ("outer", "a", None, 3),
     ]
-    assert values(drill_levels(frame.limit(0), levels, [F.count("*").alias("n")])) == [("all", None, None, 0)]
+    assert values(drill_levels(frame.limit(0), levels, [F.count("*").alias("n")])) == [
+        ("all", None, None, 0)
+    ]
 
 
 def test_update_rows_touches_only_matches_and_keeps_the_schema(spark):

@@ -10,7 +10,7 @@ from tests.comparison import assert_matches_sql, connect
 from tests.shops import code, line, order, values
 from tillwork import Tables
 from tillwork.plans.catalog import jobs
-from tillwork.plans.expected_sql import expected_sql, over_shared_views
+from tillwork.plans.expected_sql import expected_sql
 from tillwork.reports.fulfilment.alerts import due_mailouts_alert, low_label_ranges_alert
 
 # Published tables that are reports in their own right and have a statement of their own.
@@ -38,74 +38,41 @@ DRILL_LEVELS = {
     "stock_availability": ["stock_availability"],
 }
 
-# Other published tables. A name in braces stands for that job's expected result.
+# Other published tables, after the job from whose expected result their statements start.
 SUMMARIES = {
-    "royalty_statement": {
-        "royalties_by_author": """
-            SELECT basis, author_id, sum(quantity) AS quantity, sum(amount) AS amount, sum(royalty) AS royalty
-            FROM {royalty_statement} GROUP BY ALL""",
-    },
-    "invoice_margin": {
-        "invoice_margin_lines": """
-            SELECT doc_id, line_no, product_id, unit, quantity, unit_price, c.cost AS unit_cost, net,
-                   round(quantity * c.cost, 2) AS cost, net - round(quantity * c.cost, 2) AS margin
-            FROM lines LEFT JOIN costs c USING (product_id)
-            WHERE doc_id IN (SELECT basis_doc_id FROM {invoice_margin}) AND (unit <> 'KT' OR unit = 'KT' AND usage = 'D')""",
-    },
-    "stock_valuation": {
-        "stock_value_total": "SELECT sum(stock_value) AS stock_value FROM {stock_valuation} WHERE stock_value > 0",
-    },
-    "stock_ledger": {
-        "stock_flow": """
-            SELECT product_id, unit, coalesce(sum(net_flow) FILTER (effect = 'E'), 0) AS inflow,
-                   -coalesce(sum(net_flow) FILTER (effect = 'B'), 0) AS outflow, inflow - outflow AS difference,
-                   coalesce(max(on_hand), 0) AS on_hand
-            FROM {stock_ledger} LEFT JOIN stock USING (product_id) GROUP BY product_id, unit""",
-    },
-    "stock_count_coverage": {
-        "uncounted_products": "SELECT * EXCLUDE (last_count) FROM {countable_products} WHERE last_count IS NULL",
-        "stock_counts_by_day": """
-            SELECT last_count::DATE AS day, count(*) AS products FROM {countable_products}
-            WHERE last_count IS NOT NULL GROUP BY ALL""",
-    },
-    "freight_audit": {
-        "freight_totals": "SELECT sum(freight) AS billed, sum(carrier_charge) AS charged FROM {freight_audit}",
-        "freight_problems": "SELECT problem, count(*) AS orders FROM {freight_audit} GROUP BY ALL",
-        "free_shipping": """
-            SELECT count(*) AS free_orders, sum(carrier_charge) AS carrier_charge, avg(carrier_charge) AS mean_carrier_charge,
-                   (SELECT count(*) FROM {freight_audit} WHERE freight > 0) AS charged_orders
-            FROM {freight_audit} WHERE freight = 0""",
-    },
-    "payables_calendar": {
-        "payables_by_day": """
-            SELECT week, due_date, sum(entries)::BIGINT AS entries, sum(actual) AS actual, sum(forecast) AS forecast,
-                   sum(total) AS total
-            FROM {payables_by_document} GROUP BY ALL""",
-    },
-    "invoice_tax_reconciliation": {
-        "invoice_tax_by_month": """
-            SELECT date_trunc('month', doc_date)::DATE AS month, count(*) AS invoices, sum(total) AS total,
-                   sum(icms_base) AS icms_base, sum(icms) AS icms, sum(line_icms_base) AS line_icms_base,
-                   sum(line_icms) AS line_icms
-            FROM {invoice_tax_reconciliation} GROUP BY ALL""",
-    },
-    "web_attribution": {
-        "campaign_products": """
-            SELECT source, medium, campaign, product_id, sum(net) AS net, sum(quantity) AS quantity
-            FROM {attributed_orders} JOIN lines USING (doc_id) WHERE usage = 'R' GROUP BY ALL""",
-    },
-    "validate_product_variants": {"variant_violations": "SELECT * FROM {validate_product_variants}"},
+    "freight_audit": ("freight_audit", ["freight_totals", "freight_problems", "free_shipping"]),
+    "invoice_margin": ("invoice_margin", ["invoice_margin_lines"]),
+    "invoice_tax_reconciliation": ("invoice_tax_reconciliation", ["invoice_tax_by_month"]),
+    "payables_calendar": ("payables_by_document", ["payables_by_day"]),
+    "royalty_statement": ("royalty_statement", ["royalties_by_author"]),
+    "stock_count_coverage": ("countable_products", ["uncounted_products", "stock_counts_by_day"]),
+    "stock_ledger": ("stock_ledger", ["stock_flow"]),
+    "stock_valuation": ("stock_valuation", ["stock_value_total"]),
+    "validate_product_variants": ("validate_product_variants", ["variant_violations"]),
+    "web_attribution": ("attributed_orders", ["campaign_products"]),
 }
 
 
-@pytest.mark.parametrize("report", sorted(DRILL_LEVELS | SUMMARIES))
-def test_published_tables(spark, sample, out, report):
-    results = {name: f"({expected_sql(job)})" for name, job in jobs().items()}
-    statements = {name: f"SELECT * FROM {{{name}}}" for name in DRILL_LEVELS.get(report, [])} | SUMMARIES.get(report, {})
-    jobs()[report](spark, sample, out_dir=out)
-    published, database = Tables(spark, out), connect(sample)
-    for name, statement in statements.items():
-        assert assert_matches_sql(published[name], database, over_shared_views(statement.format(**results))) > 0
+def assert_published(spark, out, database, job, names):
+    published = Tables(spark, out)
+    for name in names:
+        assert assert_matches_sql(published[name], database, expected_sql(job, name)) > 0
+
+
+@pytest.mark.parametrize("report", DRILL_LEVELS)
+def test_drill_levels(spark, sample, out, report):
+    job = jobs()[report]
+    job(spark, sample, out_dir=out)
+    assert_published(spark, out, connect(sample), job, DRILL_LEVELS[report])
+
+
+@pytest.mark.parametrize("report", SUMMARIES)
+def test_summaries(spark, sample, out, report):
+    job, (basis, names) = jobs()[report], SUMMARIES[report]
+    database = connect(sample)
+    database.execute(f"CREATE TABLE result AS {expected_sql(jobs()[basis])}")
+    job(spark, sample, out_dir=out)
+    assert_published(spark, out, database, job, names)
 
 
 def test_alerts_are_raised_once_a_day_and_only_when_something_is_due(spark, shop, out):
@@ -113,7 +80,10 @@ def test_alerts_are_raised_once_a_day_and_only_when_something_is_due(spark, shop
         doc_headers=[order(1, op=508)],
         doc_lines=[line(1, n, 9, delivered=0) for n in (1, 2)],
         products=[{"product_id": 9, "category_code": 500000, "issue_date": "2017-12-16"}],
-        code_lists=[code("MODE", 3, name="Express "), code("LABEL_RANGE", 1, parent_code=3, tag="s", amount=40)],
+        code_lists=[
+            code("MODE", 3, name="Express "),
+            code("LABEL_RANGE", 1, parent_code=3, tag="s", amount=40),
+        ],
     )
     assert values(due_mailouts_alert(spark, source, out_dir=out), "due_now") == [(False,)]
     assert Tables(spark, out)["alerts"].isEmpty()

@@ -19,27 +19,51 @@ from tillwork.plans.runner import run_named_report
 
 @pytest.fixture
 def source(shop):
-    return shop(doc_headers=[order(1, total=10), order(2, total=20, payment_status=None), order(3, total=40, seller_code=8)])
+    return shop(
+        doc_headers=[
+            order(1, total=10),
+            order(2, total=20, payment_status=None),
+            order(3, total=40, seller_code=8),
+        ]
+    )
 
 
 def test_every_job_explains_itself():
     assert [name for name, job in jobs().items() if not inspect.getdoc(job)] == []
 
 
+def test_every_job_is_in_the_documentation():
+    documentation = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in jobs() if f"| `{name}` |" not in documentation] == []
+
+
 def test_a_report_and_its_detail_are_published_side_by_side(spark, source, out):
-    rows = run_named_report(spark, source, "commission_on_orders", where="seller_code = 8", out_dir=out)
+    rows = run_named_report(
+        spark, source, "commission_on_orders", where="seller_code = 8", out_dir=out
+    )
     published = Tables(spark, out)
     assert published.paths().keys() == {"commission_on_orders", "order_commission_statement"}
-    assert values(rows, "seller_code") == values(published["commission_on_orders"], "seller_code") == [(8,)]
+    assert (
+        values(rows, "seller_code")
+        == values(published["commission_on_orders"], "seller_code")
+        == [(8,)]
+    )
 
 
 def test_a_seller_can_be_restricted_to_their_own_book(spark, source):
-    assert values(run_named_report(spark, source, "seller_order_book", Scope(sellers=[8])), "doc_id") == [(3,)]
+    assert values(
+        run_named_report(spark, source, "seller_order_book", Scope(sellers=[8])), "doc_id"
+    ) == [(3,)]
 
 
 def test_the_period_reaches_a_report_that_takes_no_other_scope(spark, shop):
-    entries = [{"entry_id": n, "settled_at": f"2017-0{n}-01", "account_code": 8, "direction": 1} for n in (1, 2)]
-    rows = run_named_report(spark, shop(instalments=entries), "petty_cash", Scope(Period(date(2017, 2, 1))))
+    entries = [
+        {"entry_id": n, "settled_at": f"2017-0{n}-01", "account_code": 8, "direction": 1}
+        for n in (1, 2)
+    ]
+    rows = run_named_report(
+        spark, shop(instalments=entries), "petty_cash", Scope(Period(date(2017, 2, 1)))
+    )
     assert values(rows, "entry_id") == [(2,)]
 
 
@@ -48,7 +72,11 @@ def test_the_period_reaches_a_report_that_takes_no_other_scope(spark, shop):
     [
         ("sales_sumary", {}, "try sales_summary"),
         ("petty_cash", {"scope": Scope(sellers=[1])}, "cannot be narrowed"),
-        ("kit_profitability", {"scope": Scope(Period(date(2017, 1, 1)))}, "unexpected keyword argument 'period'"),
+        (
+            "kit_profitability",
+            {"scope": Scope(Period(date(2017, 1, 1)))},
+            "unexpected keyword argument 'period'",
+        ),
         ("sales_summary", {"colour": "red"}, "unexpected keyword argument 'colour'"),
     ],
 )
@@ -75,14 +103,29 @@ def test_options_are_read_by_their_declared_type(spark, job, option, text, expec
 
 def test_the_command_line_runs_shows_and_exports(source, out, tmp_path, capsys):
     narrowing = ["--from", "2017-03-10", "--payment", "paid", "unknown", "--sellers", "7"]
-    main(["run", "sales_summary", "--data", source, "--out", out, *narrowing, "--set", "by=seller_code"])
+    main(
+        [
+            "run",
+            "sales_summary",
+            "--data",
+            source,
+            "--out",
+            out,
+            *narrowing,
+            "--set",
+            "by=seller_code",
+        ]
+    )
     capsys.readouterr()
     main(["show", out])
     assert capsys.readouterr().out == "sales_summary\n"
 
     main(["export", out, "sales_summary", str(tmp_path / "csv")])
     (exported,) = Path(tmp_path / "csv").glob("*.csv")
-    assert [row.split(",")[:3] for row in exported.read_text().split()] == [["seller_code", "orders", "total"], ["7", "2", "30.00"]]
+    assert [row.split(",")[:3] for row in exported.read_text().split()] == [
+        ["seller_code", "orders", "total"],
+        ["7", "2", "30.00"],
+    ]
 
 
 def test_the_command_line_lists_and_describes_jobs(capsys):
@@ -95,5 +138,7 @@ def test_the_command_line_lists_and_describes_jobs(capsys):
 
 def test_the_command_line_reports_a_bad_option_in_one_line(source, out, capsys):
     with pytest.raises(SystemExit):
-        main(["run", "payables_calendar", "--data", source, "--out", out, "--set", "until=tomorrow"])
+        main(
+            ["run", "payables_calendar", "--data", source, "--out", out, "--set", "until=tomorrow"]
+        )
     assert capsys.readouterr().err == "tillwork: 'tomorrow' is not a valid value for until\n"

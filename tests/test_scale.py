@@ -1,4 +1,4 @@
-"""What keeps reports cheap on large tables: narrow scans, pushed filters and shuffles that are spared."""
+"""What keeps reports cheap on large tables: narrow scans, pushed filters, fewer shuffles."""
 
 from __future__ import annotations
 
@@ -36,7 +36,12 @@ def scan_of(table: str, frame) -> str:
 def test_a_scope_reaches_the_header_scan_and_unused_columns_are_not_read(spark, sample):
     report = sales_by_product(spark, sample, MARCH)
     headers, lines = scan_of("doc_headers", report), scan_of("doc_lines", report)
-    pushed = ("GreaterThanOrEqual(doc_date,2017-03-01)", "LessThan(doc_date,2017-04-01)", "In(op,", "IsNull(cancelled_at)")
+    pushed = (
+        "GreaterThanOrEqual(doc_date,2017-03-01)",
+        "LessThan(doc_date,2017-04-01)",
+        "In(op,",
+        "IsNull(cancelled_at)",
+    )
     assert all(condition in headers for condition in pushed)
     assert "Output [5]" in headers
     assert "Output [6]" in lines
@@ -46,7 +51,10 @@ def test_on_large_tables_a_period_also_narrows_the_scan_of_lines(spark, sample,
     expected = sales_by_product(spark, sample, MARCH)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     report = sales_by_product(spark, sample, MARCH)
-    assert re.search(r"GreaterThanOrEqual\(doc_id,\d+\), LessThanOrEqual\(doc_id,\d+\)", scan_of("doc_lines", report))
+    assert re.search(
+        r"GreaterThanOrEqual\(doc_id,\d+\), LessThanOrEqual\(doc_id,\d+\)",
+        scan_of("doc_lines", report),
+    )
     assert same_rows(report, expected)
 
 
@@ -83,4 +91,9 @@ def test_an_import_appends_to_landed_tables_and_reports_read_both(spark, sample,
     lines = Tables(spark, out)["doc_lines"]
     assert landed_files < set(lines.inputFiles())
     assert lines.count() == Tables(spark, sample)["doc_lines"].count() + imported
-    assert assert_matches_sql(income_statement(spark, out), connect(sample), expected_sql(income_statement)) > 0
+    assert (
+        assert_matches_sql(
+            income_statement(spark, out), connect(sample), expected_sql(income_statement)
+        )
+        > 0
+    )

@@ -26,8 +26,13 @@ def test_reports_see_folded_codes_and_rewrites_see_stored_ones(spark, shop):
 
 
 def test_a_schema_error_names_every_problem(spark, shop):
-    components = Tables(spark, shop())["kit_components"].drop("price").withColumn("quantity", F.lit(1.0))
-    with pytest.raises(SchemaError, match=r"quantity is double, expected decimal\(18,4\); column price .* is missing"):
+    components = (
+        Tables(spark, shop())["kit_components"].drop("price").withColumn("quantity", F.lit(1.0))
+    )
+    with pytest.raises(
+        SchemaError,
+        match=r"quantity is double, expected decimal\(18,4\); column price .* is missing",
+    ):
         Tables(spark, {"kit_components": components}).check("kit_components")
 
 
@@ -46,7 +51,9 @@ def test_a_failed_write_publishes_nothing_and_leaves_no_files(spark, out):
     publish_table("good", spark.range(1), out)
     before = set(Path(out).rglob("*"))
     with pytest.raises(PySparkException, match="boom"), publish(spark, out) as release:
-        release.write_all({"good": spark.range(2), "bad": spark.range(2).where(F.raise_error("boom").isNull())})
+        release.write_all(
+            {"good": spark.range(2), "bad": spark.range(2).where(F.raise_error("boom").isNull())}
+        )
     assert Tables(spark, out)["good"].count() == 1
     assert set(Path(out).rglob("*")) == before
 
@@ -106,6 +113,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -1,4 +1,4 @@
-"""Live tables equal the result over all rows, whatever the order of arrival, the batches and the restarts."""
+"""Live tables equal the result over all rows, whatever the arrival order, batches or restarts."""
 
 from __future__ import annotations
 
@@ -34,12 +34,19 @@ STREAMED_TABLES = {
 @pytest.fixture(scope="module")
 def unruly_rows(spark, tmp_path_factory):
     folder = Path(write_unruly_shop(tmp_path_factory.mktemp("unruly"), seed=4))
-    return {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in BACK_OFFICE_SCHEMAS}
+    return {
+        name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in BACK_OFFICE_SCHEMAS
+    }
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_files_with_a_crash_between_publishing_and_committing(spark, shop, out, unruly_rows, monkeypatch, job):
-    shuffled = {name: Random(5).sample(unruly_rows[name], len(unruly_rows[name])) for name in STREAMED_TABLES[job]}
+def test_shuffled_files_with_a_crash_between_publishing_and_committing(
+    spark, shop, out, unruly_rows, monkeypatch, job
+):
+    shuffled = {
+        name: Random(5).sample(unruly_rows[name], len(unruly_rows[name]))
+        for name in STREAMED_TABLES[job]
+    }
     source = shop(**unruly_rows | {name: rows[0::3] for name, rows in shuffled.items()})
     assert assert_matches_sql(job(spark, source, out), connect(source), expected_sql(job)) > 0
 
@@ -55,14 +62,21 @@ def test_shuffled_files_with_a_crash_between_publishing_and_committing(spark, sh
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
         patch.setattr(LiveTable, "upsert", upsert_and_crash)
         job(spark, source, out, files_per_batch=1)
-    assert assert_matches_sql(job(spark, source, out, files_per_batch=1), connect(source), expected_sql(job)) > 0
+    assert (
+        assert_matches_sql(
+            job(spark, source, out, files_per_batch=1), connect(source), expected_sql(job)
+        )
+        > 0
+    )
 
 
 def test_an_event_delivered_in_two_batches_counts_once(spark, shop):
     printed = [event(1, "I", doc_id=1)]
     source = shop(doc_headers=[order(1)], order_events=printed)
     add_file(source, "order_events", printed)
-    assert values(stream_warehouse_throughput(spark, source, files_per_batch=1)) == [("2017-12-01", 1, 0, "behind")]
+    assert values(stream_warehouse_throughput(spark, source, files_per_batch=1)) == [
+        ("2017-12-01", 1, 0, "behind")
+    ]
 
 
 def test_orders_enter_and_leave_the_backlog_and_never_return(spark, shop, out):
@@ -82,16 +96,30 @@ def test_only_a_stock_change_renews_the_stored_availability(spark, shop, out):
         product_history=[{"product_id": 2, "kind": "IMAGE", "logged_at": "2017-12-01"}],
     )
     stream_catalog_sync(spark, source, out)
-    stored = values(CATALOG_SYNC.read(spark, out), "product_id", "available", "stock_dirty", "product_dirty")
+    stored = values(
+        CATALOG_SYNC.read(spark, out), "product_id", "available", "stock_dirty", "product_dirty"
+    )
     assert stored == [(1, 3, True, None), (2, 99, None, True)]
 
 
 def test_merging_the_parts_of_a_live_table_keeps_its_rows(spark, out):
-    table = LiveTable("scores", ("key",), "key int, score int, listed boolean", present="listed", max_parts=2)
+    table = LiveTable(
+        "scores", ("key",), "key int, score int, listed boolean", present="listed", max_parts=2
+    )
     assert table.read(spark, out).isEmpty()
     expected = {}
-    for batch_id, (key, listed) in enumerate([(1, True), (2, True), (1, False), (3, True), (2, True), (1, True)]):
-        table.upsert(spark, out, spark.sql(f"SELECT {key} AS key, {batch_id} AS score, {listed} AS listed"), batch_id)
+    for batch_id, (key, listed) in enumerate(
+        [(1, True), (2, True), (1, False), (3, True), (2, True), (1, True)]
+    ):
+        table.upsert(
+            spark,
+            out,
+            spark.sql(f"SELECT {key} AS key, {batch_id} AS score, {listed} AS listed"),
+            batch_id,
+        )
         expected[key] = batch_id if listed else None
-        assert values(table.read(spark, out)) == sorted(item for item in expected.items() if item[1] is not None)
+        assert (
+            values(table.read(spark, out))
+            == sorted(item for item in expected.items() if item[1] is not None)
+        )
         assert len(table.read(spark, out).inputFiles()) <= 2

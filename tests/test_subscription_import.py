@@ -1,4 +1,4 @@
-"""The subscription import against taking the sign-ups one at a time. All people here are made up."""
+"""The subscription import against taking sign-ups one at a time. All people here are made up."""
 
 from __future__ import annotations
 
@@ -17,12 +17,22 @@ from tillwork.maintenance.subscriptions import import_subscriptions
 CHANGED_TABLES = ("signups", "partners", "doc_headers", "doc_lines", "code_lists")
 
 
-def signup(subscription_id: int, name: str | None, tax_id: str | None, **columns: object) -> dict[str, object]:
-    return {"subscription_id": subscription_id, "name": name, "tax_id": tax_id, "quantity": 1, **columns}
+def signup(
+    subscription_id: int, name: str | None, tax_id: str | None, **columns: object
+) -> dict[str, object]:
+    return {
+        "subscription_id": subscription_id,
+        "name": name,
+        "tax_id": tax_id,
+        "quantity": 1,
+        **columns,
+    }
 
 
 def one_at_a_time(tables: Tables) -> list[tuple]:
-    partners = tables["partners"].select("partner_id", "tax_id", "name").orderBy("partner_id").collect()
+    partners = (
+        tables["partners"].select("partner_id", "tax_id", "name").orderBy("partner_id").collect()
+    )
     headers = tables["doc_headers"].select("doc_id", "subscription_id", "cancelled_at").collect()
     imported = {header.subscription_id for header in headers if header.cancelled_at is None}
     doc_id = max((header.doc_id for header in headers), default=0)
@@ -32,16 +42,29 @@ def one_at_a_time(tables: Tables) -> list[tuple]:
         return one == other != ""
 
     outcomes = []
-    for row in tables["signups"].where("is_pending IS NOT FALSE").orderBy("subscription_id").collect():
+    pending = tables["signups"].where("is_pending IS NOT FALSE")
+    for row in pending.orderBy("subscription_id").collect():
         if row.subscription_id in imported or row.quantity is None:
-            outcomes.append((row.subscription_id, "skipped" if row.subscription_id in imported else "rejected", *[None] * 3))
+            outcomes.append(
+                (
+                    row.subscription_id,
+                    "skipped" if row.subscription_id in imported else "rejected",
+                    *[None] * 3,
+                )
+            )
             continue
         tax_id, name = re.sub("[./-]", "", row.tax_id or ""), (row.name or "").upper()[:39]
-        matches = [p for p in partners if same(p[1], tax_id)] or [p for p in partners if same(p[2], name)]
+        matches = [p for p in partners if same(p[1], tax_id)] or [
+            p for p in partners if same(p[2], name)
+        ]
         if not matches:
             partners.append((partners[-1][0] + 1 if partners else 1, tax_id, name))
         doc_id += 1
-        amount = None if row.unit_price is None else (row.unit_price * row.quantity).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        amount = (
+            None
+            if row.unit_price is None
+            else (row.unit_price * row.quantity).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        )
         outcome, partner = ("matched", matches[0]) if matches else ("created", partners[-1])
         outcomes.append((row.subscription_id, outcome, partner[0], doc_id, amount))
     return outcomes
@@ -70,14 +93,32 @@ def test_a_long_chain_of_shared_tax_ids_and_names(spark, shop, monkeypatch):
 
 
 def test_a_row_matched_by_name_does_not_pass_on_its_tax_id(spark, shop):
-    signups = [signup(1, "Ana", "1"), signup(2, "Bia", "1"), signup(3, "Ana", "1"), signup(4, "Caio", "9")]
+    signups = [
+        signup(1, "Ana", "1"),
+        signup(2, "Bia", "1"),
+        signup(3, "Ana", "1"),
+        signup(4, "Caio", "9"),
+    ]
     source = shop(signups=signups, partners=[{"partner_id": 50, "name": "ANA ", "tax_id": "9"}])
-    outcomes = values(import_subscriptions(spark, source), "subscription_id", "outcome", "partner_id")
-    assert outcomes == [(1, "matched", 50), (2, "created", 51), (3, "matched", 51), (4, "matched", 50)]
+    outcomes = values(
+        import_subscriptions(spark, source), "subscription_id", "outcome", "partner_id"
+    )
+    assert outcomes == [
+        (1, "matched", 50),
+        (2, "created", 51),
+        (3, "matched", 51),
+        (4, "matched", 50),
+    ]
 
 
 def test_what_is_published_and_that_a_second_run_adds_nothing(spark, shop):
-    address = {"street": "Rua Nova", "district": "centro", "city": "Vila Sã", "state": "xa", "phone": "(11)32345678"}
+    address = {
+        "street": "Rua Nova",
+        "district": "centro",
+        "city": "Vila Sã",
+        "state": "xa",
+        "phone": "(11)32345678",
+    }
     source = shop(
         signups=[
             signup(1, "Ana", "123.4-5", quantity=3, unit_price=0.335, total=1.5, **address),
@@ -98,24 +139,61 @@ def test_what_is_published_and_that_a_second_run_adds_nothing(spark, shop):
     import_subscriptions(spark, source, out_dir=source)
     after = Tables(spark, source)
 
-    partner = ("name", "tax_id", "person_type", "opted_in", "phone", "house_number", "city_code", "district_code", "street_code")
-    assert values(after["partners"].where("partner_id = 51"), *partner) == [("ANA", "12345", "F", True, "11  32345678", "S/N", 1, 4, 9)]
+    partner = (
+        "name",
+        "tax_id",
+        "person_type",
+        "opted_in",
+        "phone",
+        "house_number",
+        "city_code",
+        "district_code",
+        "street_code",
+    )
+    assert values(after["partners"].where("partner_id = 51"), *partner) == [
+        ("ANA", "12345", "F", True, "11  32345678", "S/N", 1, 4, 9)
+    ]
     new_codes = after["code_lists"].where("version = '2017-12-15'")
-    assert values(new_codes, "kind", "code", "name", "tag") == [("CITY", 1, "VILA SÃ", "XA"), ("STREET", 9, "RUA NOVA", None)]
+    assert values(new_codes, "kind", "code", "name", "tag") == [
+        ("CITY", 1, "VILA SÃ", "XA"),
+        ("STREET", 9, "RUA NOVA", None),
+    ]
     new_headers = after["doc_headers"].where("op = 574")
-    assert values(new_headers, "doc_id", "subscription_id", "partner_id", "total") == [(11, 1, 51, 1.5), (12, 2, 51, 10)]
-    common = new_headers.select("doc_date", "payment_status", "terms", "seller_code", "op_version", "terms_version").distinct()
-    assert values(common) == [("2017-12-15", "E", 80, 371, "2016-01-01 00:00:00", "2014-01-01 00:00:00")]
-    assert values(after["doc_lines"], "doc_id", "product_id", "quantity", "amount") == [(11, 19192, 3, 1.01), (12, 19192, 1, 10)]
-    assert values(after["signups"], "subscription_id", "is_pending") == [(1, False), (2, False), (3, False), (4, True)]
+    assert values(new_headers, "doc_id", "subscription_id", "partner_id", "total") == [
+        (11, 1, 51, 1.5),
+        (12, 2, 51, 10),
+    ]
+    common = (
+        new_headers.select(
+            "doc_date", "payment_status", "terms", "seller_code", "op_version", "terms_version"
+        )
+        .distinct()
+    )
+    assert values(common) == [
+        ("2017-12-15", "E", 80, 371, "2016-01-01 00:00:00", "2014-01-01 00:00:00")
+    ]
+    assert values(after["doc_lines"], "doc_id", "product_id", "quantity", "amount") == [
+        (11, 19192, 3, 1.01),
+        (12, 19192, 1, 10),
+    ]
+    assert values(after["signups"], "subscription_id", "is_pending") == [
+        (1, False),
+        (2, False),
+        (3, False),
+        (4, True),
+    ]
     assert values(after["rejected_signups"], "name", "reason") == [("Caio", "quantity is missing")]
 
-    assert values(import_subscriptions(spark, source, out_dir=source), "subscription_id", "outcome") == [(4, "rejected")]
+    assert values(
+        import_subscriptions(spark, source, out_dir=source), "subscription_id", "outcome"
+    ) == [(4, "rejected")]
     again = Tables(spark, source)
     assert all(same_rows(after.stored(name), again.stored(name)) for name in CHANGED_TABLES)
 
 
 def test_text_is_cut_and_phones_are_formatted(spark, shop):
     typed = signup(1, "é" * 45, "1.2/3-4 x", phone="(11)912345678 ", house_number="0 ")
-    cleaned = values(normalize_signups(spark, shop(signups=[typed])), "name", "tax_id", "phone", "house_number")
+    cleaned = values(
+        normalize_signups(spark, shop(signups=[typed])), "name", "tax_id", "phone", "house_number"
+    )
     assert cleaned == [("É" * 39, "1234 x", "11  912345678", "S/N")]

@@ -24,12 +24,19 @@ def cost(product_id: int, amount: float | None, logged_at: str = "2017-01-01") -
     return {"product_id": product_id, "kind": "COST", "logged_at": logged_at, "amount": amount}
 
 
-def component(kit_id: int, component_id: int, quantity: float, **columns: object) -> dict[str, object]:
+def component(
+    kit_id: int, component_id: int, quantity: float, **columns: object
+) -> dict[str, object]:
     return {"kit_id": kit_id, "component_id": component_id, "quantity": quantity, **columns}
 
 
 def settled(entry_id: int, amount: float, **columns: object) -> dict[str, object]:
-    usual = {"settled_at": "2017-05-31 23:59:59", "account_code": 4, "direction": 1, "is_forecast": False}
+    usual = {
+        "settled_at": "2017-05-31 23:59:59",
+        "account_code": 4,
+        "direction": 1,
+        "is_forecast": False,
+    }
     amounts = dict.fromkeys(("amount_due", "amount_settled", "amount_cheque"), amount)
     return {"entry_id": entry_id, **usual, **amounts, **columns}
 
@@ -54,30 +61,51 @@ def test_a_scope_narrows_a_report_and_never_widens_it(spark, shop, scope, expect
             order(4, total=999, freight=0, op=505),
         ]
     )
-    assert values(orders.sales_summary(spark, source, scope, by=()), "orders", "total", "goods", "avg_total") == [expected]
+    assert values(
+        orders.sales_summary(spark, source, scope, by=()), "orders", "total", "goods", "avg_total"
+    ) == [expected]
 
 
 def test_an_order_counts_once_under_the_version_of_its_terms(spark, shop):
     source = shop(
         doc_headers=[order(1, total=100, terms=7, terms_version="2014-01-01")],
-        code_lists=[code("TERMS", 7, name="Card Visa/Amex  "), code("TERMS", 7, "2016-01-01", name="Renamed")],
+        code_lists=[
+            code("TERMS", 7, name="Card Visa/Amex  "),
+            code("TERMS", 7, "2016-01-01", name="Renamed"),
+        ],
     )
-    assert values(payments.sales_by_payment_terms(spark, source)) == [("instrument", None, 1, 100), ("terms", "CARD", 1, 100)]
+    assert values(payments.sales_by_payment_terms(spark, source)) == [
+        ("instrument", None, 1, 100),
+        ("terms", "CARD", 1, 100),
+    ]
 
 
 def test_cancellations_per_day_are_rounded_down(spark, shop):
-    cancelled = [order(n, total=10, doc_date=f"2017-03-0{1 + n % 2}", cancelled_at="2017-04-01") for n in range(7)]
+    cancelled = [
+        order(n, total=10, doc_date=f"2017-03-0{1 + n % 2}", cancelled_at="2017-04-01")
+        for n in range(7)
+    ]
     summary = cancellations.cancellation_summary(spark, shop(doc_headers=cancelled))
     assert values(summary, "orders", "days", "orders_per_day", "total_per_day") == [(7, 2, 3, 35)]
 
 
 def test_commission_is_rounded_per_month_on_orders_and_per_instalment_on_receipts(spark, shop):
-    source = shop(doc_headers=[order(1, total=111, freight=10)], instalments=[settled(n, 55.5, doc_id=1) for n in (1, 2)])
+    source = shop(
+        doc_headers=[order(1, total=111, freight=10)],
+        instalments=[settled(n, 55.5, doc_id=1) for n in (1, 2)],
+    )
     may = Scope(Period(date(2017, 5, 1), date(2017, 5, 31)))
     assert values(commissions.commission_on_orders(spark, source), "commission") == [(1.01,)]
-    assert values(commissions.commission_on_orders(spark, source, percent=Decimal("2.5")), "commission") == [(2.53,)]
-    assert values(commissions.commission_on_receipts(spark, source, may), "month", "commission") == [("2017-05-01", 1.02)]
-    assert commissions.commission_on_receipts(spark, source, ordered_before=date(2017, 3, 10)).isEmpty()
+    assert values(
+        commissions.commission_on_orders(spark, source, percent=Decimal("2.5")), "commission"
+    ) == [(2.53,)]
+    assert values(
+        commissions.commission_on_receipts(spark, source, may), "month", "commission"
+    ) == [("2017-05-01", 1.02)]
+    assert (
+        commissions.commission_on_receipts(spark, source, ordered_before=date(2017, 3, 10))
+        .isEmpty()
+    )
 
 
 def test_royalties_follow_the_royalty_type(spark, shop):
@@ -86,12 +114,22 @@ def test_royalties_follow_the_royalty_type(spark, shop):
         doc_headers=[order(1)],
         doc_lines=[line(1, n, n, amount=200, discount=50, quantity=4) for n in types],
         products=[
-            {"product_id": n, "pays_royalty": True, "author_id": 9, "royalty_type": kind, "royalty_rate": 5}
+            {
+                "product_id": n,
+                "pays_royalty": True,
+                "author_id": 9,
+                "royalty_type": kind,
+                "royalty_rate": 5,
+            }
             for n, kind in types.items()
         ],
         partners=[{"partner_id": 9}],
     )
-    assert values(royalties.royalty_statement(spark, source), "product_id", "royalty") == [(1, 10), (2, 20), (3, 0)]
+    assert values(royalties.royalty_statement(spark, source), "product_id", "royalty") == [
+        (1, 10),
+        (2, 20),
+        (3, 0),
+    ]
 
 
 def test_order_margin_costs_a_kit_through_its_components_at_the_latest_cost(spark, shop):
@@ -99,30 +137,50 @@ def test_order_margin_costs_a_kit_through_its_components_at_the_latest_cost(spar
         doc_headers=[order(1, total=110, freight=10)],
         doc_lines=[line(1, 1, 5, unit="KT"), line(1, 2, 6, usage="D", quantity=2)],
         product_history=[cost(5, 999), cost(6, 20, "2017-06-01"), cost(6, 35)],
-        order_control=[{"order_ref": ref, "order_number": 1, "carrier_charge": charge} for ref, charge in (("b", 9), ("a", 15))],
+        order_control=[
+            {"order_ref": ref, "order_number": 1, "carrier_charge": charge}
+            for ref, charge in (("b", 9), ("a", 15))
+        ],
     )
     assert values(documents.order_margin(spark, source)) == [(1, 40, 15, 60, 2.5, 55, 2)]
 
 
 def test_a_wholesale_order_is_an_invoices_basis_only_for_the_same_customer(spark, shop):
-    headers = [order(n, op=op, order_number=300000, partner_id=buyer) for n, op, buyer in ((1, 503, 8), (2, 550, 8), (3, 550, 9))]
-    assert values(documents.invoice_margin(spark, shop(doc_headers=headers)), "doc_id", "basis_doc_id") == [(2, 1), (3, 3)]
+    headers = [
+        order(n, op=op, order_number=300000, partner_id=buyer)
+        for n, op, buyer in ((1, 503, 8), (2, 550, 8), (3, 550, 9))
+    ]
+    assert values(
+        documents.invoice_margin(spark, shop(doc_headers=headers)), "doc_id", "basis_doc_id"
+    ) == [(2, 1), (3, 3)]
 
 
 @pytest.mark.parametrize(("times_quantity", "expected"), [(False, (30, 33.35)), (True, (60, 3.35))])
 def test_kit_profit_is_what_taxes_overhead_and_cost_leave(spark, shop, times_quantity, expected):
-    source = shop(kit_components=[component(1, 2, 2, price=100)], products=[{"product_id": 2}], product_history=[cost(2, 30)])
-    assert values(merchandise.kit_profitability(spark, source, times_quantity)) == [(1, 100, 18, 0.65, 3, 15, *expected)]
+    source = shop(
+        kit_components=[component(1, 2, 2, price=100)],
+        products=[{"product_id": 2}],
+        product_history=[cost(2, 30)],
+    )
+    assert values(merchandise.kit_profitability(spark, source, times_quantity)) == [
+        (1, 100, 18, 0.65, 3, 15, *expected)
+    ]
 
 
 @pytest.mark.parametrize(("may_go_negative", "kits"), [(False, -1), (True, 3)])
 def test_a_kit_is_as_available_as_its_scarcest_component(spark, shop, may_go_negative, kits):
     source = shop(
-        products=[{"product_id": 1, "unit": "kt"}, {"product_id": 3, "may_go_negative": may_go_negative}],
+        products=[
+            {"product_id": 1, "unit": "kt"},
+            {"product_id": 3, "may_go_negative": may_go_negative},
+        ],
         kit_components=[component(1, 2, 2), component(1, 3, 3), component(1, 4, 0)],
         stock_levels=[stock(2, 5), stock(2, 4, 2, location_code=2), stock(3, None, 1)],
     )
-    assert values(position.stock_availability(spark, source), "product_id", "available") == [(1, kits), (3, -1)]
+    assert values(position.stock_availability(spark, source), "product_id", "available") == [
+        (1, kits),
+        (3, -1),
+    ]
 
 
 def test_a_buyer_can_say_how_many_kits_are_wanted(spark, shop):
@@ -144,8 +202,14 @@ def test_receipts_of_one_day_merge_before_intervals_are_measured(spark, shop):
 def test_the_last_seven_days_include_today_and_six_before(spark, shop):
     source = shop(
         products=[{"product_id": 9}],
-        doc_headers=[order(1, doc_date="2017-01-25"), order(2, doc_date="2017-01-24"), order(3, doc_date="2017-02-01")],
-        doc_lines=[line(n, 1, 9, quantity=12 + 2 * n, stock_sign=-1, reserves=False) for n in (1, 2, 3)],
+        doc_headers=[
+            order(1, doc_date="2017-01-25"),
+            order(2, doc_date="2017-01-24"),
+            order(3, doc_date="2017-02-01"),
+        ],
+        doc_lines=[
+            line(n, 1, 9, quantity=12 + 2 * n, stock_sign=-1, reserves=False) for n in (1, 2, 3)
+        ],
     )
     turnover = movements.stock_turnover(spark, source, as_of=date(2017, 1, 31), horizons=(7, 15))
     assert values(turnover) == [(9, 7, 14, 2), (9, 15, 30, 2)]
@@ -153,27 +217,46 @@ def test_the_last_seven_days_include_today_and_six_before(spark, shop):
 
 def test_a_buyer_sees_only_their_own_brands_to_replenish(spark, shop):
     source = shop(
-        products=[{"product_id": n, "unit": "UN", "is_active": True, "brand": brand} for n, brand in ((1, "LÃ "), (2, "FIO"))],
+        products=[
+            {"product_id": n, "unit": "UN", "is_active": True, "brand": brand}
+            for n, brand in ((1, "LÃ "), (2, "FIO"))
+        ],
         stock_levels=[stock(1, -2), stock(2, -2)],
     )
-    assert values(position.replenishment_list(spark, source, brands=["lã"])) == [(1, "negative", -2, None, None, None)]
+    assert values(position.replenishment_list(spark, source, brands=["lã"])) == [
+        (1, "negative", -2, None, None, None)
+    ]
 
 
 def test_a_shared_expense_is_split_under_its_root_centres(spark, shop):
     shares = [{"center_code": 10100, "share": 60}, {"center_code": 20100, "share": 40}]
-    source = shop(instalments=[settled(1, 200, direction=-1, center_code=90000, is_allocated=True, allocations=shares)])
-    assert values(ledger.allocated_ledger(spark, source), "root_center", "amount") == [(10000, -120), (20000, -80)]
+    source = shop(
+        instalments=[
+            settled(1, 200, direction=-1, center_code=90000, is_allocated=True, allocations=shares)
+        ]
+    )
+    assert values(ledger.allocated_ledger(spark, source), "root_center", "amount") == [
+        (10000, -120),
+        (20000, -80),
+    ]
     assert ledger.allocated_ledger(spark, source, company=2).isEmpty()
 
 
 def test_cash_can_be_totalled_per_cost_centre(spark, shop):
-    entries = [settled(1, 30, center_code=1), settled(2, 10, center_code=1, direction=-1, account_code=5)]
-    assert values(cash.cash_movements(spark, shop(instalments=entries), by=["center_code"])) == [(1, 2, 30, 10, 40)]
+    entries = [
+        settled(1, 30, center_code=1),
+        settled(2, 10, center_code=1, direction=-1, account_code=5),
+    ]
+    assert values(cash.cash_movements(spark, shop(instalments=entries), by=["center_code"])) == [
+        (1, 2, 30, 10, 40)
+    ]
 
 
 def test_equal_slip_orders_all_count(spark, shop):
     states = [{}, {"payment_status": "P"}, {"cancelled_at": "2017-04-01"}]
-    source = shop(doc_headers=[order(n, total=100, terms=4, **state) for n, state in enumerate(states)])
+    source = shop(
+        doc_headers=[order(n, total=100, terms=4, **state) for n, state in enumerate(states)]
+    )
     assert values(receivables.slip_conversion(spark, source, by=())) == [(1, 2, 100, 200, 100 / 3)]
 
 
@@ -190,27 +273,51 @@ def test_a_period_picks_service_instalments_without_changing_their_share(spark,
 def test_a_closing_event_without_an_order_number_closes_nothing(spark, shop):
     source = shop(
         doc_headers=[order(n, op=505, doc_date="2017-12-01") for n in (1, 2)],
-        order_events=[event(1, "I"), event(1, "E"), event(2, "I"), event(2, "T"), event(None, "T"), event(None, "C")],
+        order_events=[
+            event(1, "I"),
+            event(1, "E"),
+            event(2, "I"),
+            event(2, "T"),
+            event(None, "T"),
+            event(None, "C"),
+        ],
     )
     assert values(picking.stalled_pick_lists(spark, source)) == [(1, 1, "2017-12-01", 1, 1)]
 
 
 def test_the_trailing_mean_skips_days_without_invoicing(spark, shop):
     days = ["2017-12-01"] * 9 + ["2017-12-02"] + ["2017-12-05"] * 2 + ["2017-12-09"] * 3
-    source = shop(doc_headers=[order(1, doc_date="2017-12-08")], order_events=[event(1, "V", day, doc_id=1) for day in days])
+    source = shop(
+        doc_headers=[order(1, doc_date="2017-12-08")],
+        order_events=[event(1, "V", day, doc_id=1) for day in days],
+    )
     board = warehouse.warehouse_dashboard(spark, source).where("day = '2017-12-09'")
     assert values(board, "invoice_events", "trailing_mean", "change_ratio") == [(3, 1, 1)]
 
 
 def test_free_goods_do_not_advance_the_order_they_share_a_number_with(spark, shop):
-    later = [order(2, op=505, billed_at="2017-03-11"), order(3, op=550, billed_at="2017-03-12", is_free=True)]
+    later = [
+        order(2, op=505, billed_at="2017-03-11"),
+        order(3, op=550, billed_at="2017-03-12", is_free=True),
+    ]
     source = shop(doc_headers=[order(1), *({**header, "order_number": 1} for header in later)])
     assert values(after_sales.order_status(spark, source)) == [(1, None, 2, "picking", "paid")]
 
 
-@pytest.mark.parametrize(("charge", "times_quantity", "problem"), [(12, False, "LLL"), (12, True, "HLL"), (10, False, None)])
-def test_freight_problems_are_classed_by_three_comparisons(spark, shop, charge, times_quantity, problem):
-    parcel = {"order_ref": "a", "order_number": 1, "carrier_charge": charge, "volumetric_weight": 2, "carrier_weight": 4}
+@pytest.mark.parametrize(
+    ("charge", "times_quantity", "problem"),
+    [(12, False, "LLL"), (12, True, "HLL"), (10, False, None)],
+)
+def test_freight_problems_are_classed_by_three_comparisons(
+    spark, shop, charge, times_quantity, problem
+):
+    parcel = {
+        "order_ref": "a",
+        "order_number": 1,
+        "carrier_charge": charge,
+        "volumetric_weight": 2,
+        "carrier_weight": 4,
+    }
     source = shop(
         doc_headers=[order(1, freight=10)],
         doc_lines=[line(1, 1, 9, quantity=3)],
@@ -218,36 +325,69 @@ def test_freight_problems_are_classed_by_three_comparisons(spark, shop, charge,
         order_control=[parcel],
         order_events=[event(1, "T"), event(1, "T")],
     )
-    assert values(freight.freight_audit(spark, source, times_quantity=times_quantity), "problem") == [(problem,)]
+    assert values(
+        freight.freight_audit(spark, source, times_quantity=times_quantity), "problem"
+    ) == [(problem,)]
 
 
 def test_customers_are_searched_only_by_the_fragments_given(spark, shop):
-    source = shop(partners=[{"partner_id": 1, "name": "Ana", "tax_id": "432"}, {"partner_id": 2, "phone2": "55 5123"}])
+    source = shop(
+        partners=[
+            {"partner_id": 1, "name": "Ana", "tax_id": "432"},
+            {"partner_id": 2, "phone2": "55 5123"},
+        ]
+    )
     found = customers.find_customers(spark, source, phone="512")
     assert values(found, "partner_id", "matched_on", "orders") == [(2, "phone", 0)]
 
 
 def test_every_ticket_dimension_adds_up_to_all(spark, shop):
-    opened = [("2017-01-31 23:00:00", "mail "), ("2017-01-02", "MAIL"), ("2017-01-02", None), ("2017-02-01", "PHONE")]
-    source = shop(tickets=[{"opened_at": moment, "category": category} for moment, category in opened])
-    assert values(workload.ticket_counts(spark, source, Period(end=date(2017, 1, 31)), by=("day", "category"))) == [
-        ("all", None, 3),
-        ("category", None, 1),
-        ("category", "MAIL", 2),
-        ("day", "2017-01-02", 2),
-        ("day", "2017-01-31", 1),
+    opened = [
+        ("2017-01-31 23:00:00", "mail "),
+        ("2017-01-02", "MAIL"),
+        ("2017-01-02", None),
+        ("2017-02-01", "PHONE"),
     ]
+    source = shop(
+        tickets=[{"opened_at": moment, "category": category} for moment, category in opened]
+    )
+    assert (
+        values(
+            workload.ticket_counts(
+                spark, source, Period(end=date(2017, 1, 31)), by=("day", "category")
+            )
+        )
+        == [
+            ("all", None, 3),
+            ("category", None, 1),
+            ("category", "MAIL", 2),
+            ("day", "2017-01-02", 2),
+            ("day", "2017-01-31", 1),
+        ]
+    )
 
 
 def test_tasks_count_as_created_in_one_month_and_as_delivered_in_another(spark, shop):
     states = [("f ", "2017-02-03")] * 3 + [("O", None), (None, None)]
     tasks = [
-        {"task_id": n, "owner": 1, "created_at": "2017-01-20", "status": status, "delivered_on": day}
+        {
+            "task_id": n,
+            "owner": 1,
+            "created_at": "2017-01-20",
+            "status": status,
+            "delivered_on": day,
+        }
         for n, (status, day) in enumerate(states)
     ]
     source = shop(tasks=tasks)
     flow = workload.task_flow(spark, source, team_size=2)
     assert values(flow) == [(1, "2017-01-01", 5, 1, 0, 0), (1, "2017-02-01", 0, 0, 3, 1)]
-    assert values(workload.tasks_created(spark, source, by=["day"])) == [("all", None, 5), ("day", "2017-01-20", 5)]
-    assert values(workload.tasks_delivered(spark, source, by=["owner"])) == [("all", None, 3), ("owner", "1", 3)]
+    assert values(workload.tasks_created(spark, source, by=["day"])) == [
+        ("all", None, 5),
+        ("day", "2017-01-20", 5),
+    ]
+    assert values(workload.tasks_delivered(spark, source, by=["owner"])) == [
+        ("all", None, 3),
+        ("owner", "1", 3),
+    ]
     assert values(workload.task_backlog(spark, source), "task_id") == [(3,)]

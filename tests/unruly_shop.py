@@ -1,7 +1,7 @@
-"""Random tables, all made up, drawn from so few values that ties, nulls and hot keys are everywhere.
+"""Made-up random tables, drawn from so few values that ties, nulls and hot keys are everywhere.
 
-Only the keys are kept unique. Dates sit on the edges of the reports' periods, and amounts on the edges of
-rounding.
+Only the keys are kept unique. Dates sit on the edges of the reports' periods, and amounts on the
+edges of rounding.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ ORDER_REFS = [f"ref-{number}" for number in range(260)]
 SMALL_CODES = range(0, 6)
 VERSIONS = ["2014-01-01", "2016-06-01 12:00:00"]
 
-DAYS = """2016-01-01 2016-03-15 2016-03-16 2016-12-15 2016-12-16 2016-12-31 2017-01-01 2017-03-31 2017-04-01
-    2017-06-18 2017-06-19 2017-09-16 2017-09-17 2017-11-05 2017-11-06 2017-11-15 2017-11-16 2017-12-08 2017-12-09
-    2017-12-13 2017-12-14 2017-12-15 2017-12-16 2017-12-22 2017-12-23 2017-12-30 2017-12-31 2018-01-01""".split()
+DAYS = """
+    2016-01-01 2016-03-15 2016-03-16 2016-12-15 2016-12-16 2016-12-31 2017-01-01
+    2017-03-31 2017-04-01 2017-06-18 2017-06-19 2017-09-16 2017-09-17 2017-11-05
+    2017-11-06 2017-11-15 2017-11-16 2017-12-08 2017-12-09 2017-12-13 2017-12-14
+    2017-12-15 2017-12-16 2017-12-22 2017-12-23 2017-12-30 2017-12-31 2018-01-01
+""".split()
 MOMENTS = [f"{day} {time}" for day in DAYS for time in ("00:00:00", "23:59:59.500")]
 AMOUNTS = [0, 0, 0.01, 0.25, 0.5, 1.5, 10, 33.35, 55.5, 100, 111, 5000, -2.5]
 QUANTITIES = [0, 0, 0.005, 0.3333, 0.5, 1, 1, 2, 3, 7, 12.345, 40, -1]
@@ -34,8 +37,26 @@ ACCOUNTS = [4, 5, 6, 7, 8, 11, 16, 27, 30]
 TERMS = [4, 33, 33, 49, 80]
 NAMES = ["Ana Conceição", "ANA CONCEIÇÃO  ", "Ana Conceicao", "Bia", "bia ", "Caio", "", "  "]
 NAMES += [f"Pessoa {number}" for number in range(40)]
-PLACES = ["Vila Sã", "VILA SÃ ", "Vila Sa", "", "Um nome bem comprido demais", "UM NOME BEM COMPRID", "Rua 1", "Rua 2"]
-TAX_IDS = ["123.432-1", "1234321", "01234321", "1234321 ", "", " ", "n/a", *map(str, range(900, 960))]
+PLACES = [
+    "Vila Sã",
+    "VILA SÃ ",
+    "Vila Sa",
+    "",
+    "Um nome bem comprido demais",
+    "UM NOME BEM COMPRID",
+    "Rua 1",
+    "Rua 2",
+]
+TAX_IDS = [
+    "123.432-1",
+    "1234321",
+    "01234321",
+    "1234321 ",
+    "",
+    " ",
+    "n/a",
+    *map(str, range(900, 960)),
+]
 PHONES = ["(11)912345678", "(11)32345678 ", "1", "", "11 91234-5678"]
 PHONE_NUMBERS = ["0800-1", "0800-2 ", "web"]
 
@@ -105,8 +126,15 @@ POOLS = {
 
 CODES = {
     "OPERATION": {"code": OPS, "tag": ["E", "b ", "R", "N"]},
-    "TERMS": {"code": TERMS, "name": ["boleto 30 ", "Deposito"] * 2 + ["Card Visa/Amex", "CARD MASTER/DINERS "]},
-    "SELLER": {"code": [0, 1, 2, 3, 4, 22], "name": NAMES[:5], "code_group": ["comercial ", "ATIVO"]},
+    "TERMS": {
+        "code": TERMS,
+        "name": ["boleto 30 ", "Deposito"] * 2 + ["Card Visa/Amex", "CARD MASTER/DINERS "],
+    },
+    "SELLER": {
+        "code": [0, 1, 2, 3, 4, 22],
+        "name": NAMES[:5],
+        "code_group": ["comercial ", "ATIVO"],
+    },
     "CATEGORY": {"code": CATEGORIES, "parent_code": [*CATEGORIES, -1]},
     "CENTER": {"code": POOLS["center_code"], "parent_code": [1, -1]},
     "NATURE": {"code": POOLS["nature_code"]},
@@ -115,7 +143,11 @@ CODES = {
     "DISTRICT": {"name": PLACES},
     "STREET": {"name": PLACES},
     "POSTCODE": {"name": POOLS["postcode"]},
-    "STORE": {"code": range(12), "tag": ["AB", "ab ", "", "ÇÃ", "ABC"], "code_group": ["deleted", None, None]},
+    "STORE": {
+        "code": range(12),
+        "tag": ["AB", "ab ", "", "ÇÃ", "ABC"],
+        "code_group": ["deleted", None, None],
+    },
     "LABEL_RANGE": {"code": range(12), "tag": ["S", "s ", "N"], "amount": [0, 1199.99, 1200]},
     "BALANCE": {"code": ACCOUNTS, "version": MOMENTS[-8:]},
     "STATISTIC": {"version": MOMENTS[-16:]},
@@ -131,16 +163,30 @@ def write_unruly_shop(folder: Path, seed: int) -> str:
     return write_shop(
         folder,
         {
-            "doc_headers": [draw.row("doc_headers", doc_id=[key], status=["L", "l ", "A"]) for key in DOC_IDS],
+            "doc_headers": [
+                draw.row("doc_headers", doc_id=[key], status=["L", "l ", "A"]) for key in DOC_IDS
+            ],
             "instalments": [draw.row("instalments", entry_id=[key]) for key in range(1500)],
-            "products": [draw.row("products", product_id=[key], name=product_names) for key in PRODUCT_IDS],
-            "partners": [draw.row("partners", partner_id=[key], state=[1, 2, 6]) for key in PARTNER_IDS],
-            "order_control": [draw.row("order_control", order_ref=[key]) for key in ORDER_REFS[:250]],
+            "products": [
+                draw.row("products", product_id=[key], name=product_names) for key in PRODUCT_IDS
+            ],
+            "partners": [
+                draw.row("partners", partner_id=[key], state=[1, 2, 6]) for key in PARTNER_IDS
+            ],
+            "order_control": [
+                draw.row("order_control", order_ref=[key]) for key in ORDER_REFS[:250]
+            ],
             "signups": [draw.row("signups", subscription_id=[key]) for key in range(150)],
-            "doc_lines": draw.keyed_rows("doc_lines", 3000, ("doc_id", "line_no"), line_no=range(1, 400)),
+            "doc_lines": draw.keyed_rows(
+                "doc_lines", 3000, ("doc_id", "line_no"), line_no=range(1, 400)
+            ),
             "kit_components": draw.keyed_rows("kit_components", 200, ("kit_id", "component_id")),
-            "stock_levels": draw.keyed_rows("stock_levels", 200, ("product_id", "company", "location_code")),
-            "product_history": [draw.row("product_history", ("kind",), logged_at=MOMENTS[-16:]) for _ in range(1500)],
+            "stock_levels": draw.keyed_rows(
+                "stock_levels", 200, ("product_id", "company", "location_code")
+            ),
+            "product_history": [
+                draw.row("product_history", ("kind",), logged_at=MOMENTS[-16:]) for _ in range(1500)
+            ],
             "order_events": [draw.row("order_events") for _ in range(1200)],
             "code_lists": [
                 row
@@ -157,15 +203,19 @@ def write_unruly_shop(folder: Path, seed: int) -> str:
 
 
 class _Drawer:
-    """Draws each value from its column's pool. One in twelve is null, and ids favour one hot value."""
+    """Draws each value from its column's pool. One in twelve is null, and ids favour one value."""
 
     def __init__(self, seed: int) -> None:
         self._random = Random(seed)
 
-    def row(self, table: str, required: tuple[str, ...] = (), /, **pools: object) -> dict[str, object]:
+    def row(
+        self, table: str, required: tuple[str, ...] = (), /, **pools: object
+    ) -> dict[str, object]:
         return self._record(arrow_schema(table), POOLS | pools, required)
 
-    def keyed_rows(self, table: str, count: int, key: tuple[str, ...], /, **pools: object) -> list[dict[str, object]]:
+    def keyed_rows(
+        self, table: str, count: int, key: tuple[str, ...], /, **pools: object
+    ) -> list[dict[str, object]]:
         rows = (self.row(table, key, **pools) for _ in range(count))
         return list({tuple(row[name] for name in key): row for row in rows}.values())
 
@@ -179,7 +229,9 @@ class _Drawer:
         if pa.types.is_struct(field.type):
             return self._record(field.type, pools)
         if pa.types.is_list(field.type):
-            return [self._record(field.type.value_type, pools) for _ in range(self._random.randrange(5))]
+            return [
+                self._record(field.type.value_type, pools) for _ in range(self._random.randrange(5))
+            ]
         if isinstance(pool, range) and self._random.random() < 0.15:
             return pool[len(pool) // 2]
         return self._random.choice(pool)

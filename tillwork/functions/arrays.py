@@ -23,6 +23,8 @@ def latest_element(records: str, *order_by: str) -> Column:
     def ranked(element: Column, position: Column) -> Column:
         keys = [element[field].alias(field) for field in order_by]
         complete = reduce(and_, (element[field].isNotNull() for field in order_by))
-        return F.when(complete, F.struct(*keys, position.alias("position"), element.alias("element")))
+        return F.when(
+            complete, F.struct(*keys, position.alias("position"), element.alias("element"))
+        )
 
     return F.array_max(F.transform(records, ranked))["element"]

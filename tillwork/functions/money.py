@@ -29,12 +29,16 @@ def to_quantity(value: ColumnOrName) -> Column:
     return as_column(value).cast(QUANTITY)
 
 
-def sum_amount(value: ColumnOrName, where: Column | None = None, empty: int | None = None) -> Column:
+def sum_amount(
+    value: ColumnOrName, where: Column | None = None, empty: int | None = None
+) -> Column:
     """Sum over the rows that pass ``where``, then round to cents. Nothing sums to ``empty``."""
     return to_amount(_sum(value, where, empty))
 
 
-def sum_quantity(value: ColumnOrName, where: Column | None = None, empty: int | None = None) -> Column:
+def sum_quantity(
+    value: ColumnOrName, where: Column | None = None, empty: int | None = None
+) -> Column:
     """Sum over the rows that pass ``where``, to four decimals. Nothing sums to ``empty``."""
     return to_quantity(_sum(value, where, empty))
 

@@ -1,4 +1,4 @@
-"""Turning typed addresses into city, district and street codes, adding the codes that are missing."""
+"""Turning typed addresses into city, district and street codes, and adding missing codes."""
 
 from __future__ import annotations
 
@@ -27,7 +27,10 @@ ADDRESS_CODES = {"city_code": "CITY", "district_code": "DISTRICT", "street_code"
 def conform_signup_addresses(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, out_dir: OutDir = None
 ) -> DataFrame:
-    """Find or create the city, district and street of every pending sign-up, and return their codes."""
+    """Find or create the city, district and street of every pending sign-up.
+
+    Returns each sign-up's three codes. New places are appended to the code lists, once each.
+    """
     tables = open_tables(spark, source)
     coded, new_entries = code_addresses(tables, pending_signups(tables.stored("signups")), as_of)
     with next_snapshot(tables, out_dir) as release:
@@ -47,13 +50,16 @@ def code_addresses(tables: Tables, signups: DataFrame, as_of: date) -> tuple[Dat
         "street_code": _place(F.lit("STREET"), "street", "state"),
     }
     known = _known_places(tables)
+    by_postcode = _place(F.lit("POSTCODE"), "postcode", "state")
     coded = signups.withColumns({code: F.lit(None).cast("int") for code in typed})
-    for code, place in [("city_code", _place(F.lit("POSTCODE"), "postcode", "state")), *typed.items()]:
-        coded = _fill_code(coded, code, place, known)
+    for code, place in [("city_code", by_postcode), *typed.items()]:
+        coded = _fill_code(coded.withColumn("place", place).join(known, "place", "left"), code)
 
     created = _number_new_places(tables, coded, typed)
     for code, place in typed.items():
-        coded = _fill_code(coded, code, place, created)
+        placed, profile = coded.withColumn("place", place), signups.withColumn("place", place)
+        found = lookup(placed, created, "place", spread="subscription_id", profile=profile)
+        coded = _fill_code(found, code)
     new_entries = created.select("place.*", "code", midnight(as_of).alias("version"))
     return coded, as_rows_of("code_lists", new_entries)
 
@@ -61,7 +67,11 @@ def code_addresses(tables: Tables, signups: DataFrame, as_of: date) -> tuple[Dat
 def _place(kind: Column, name: str, state: str) -> Column:
     """What identifies a place in the code lists; null if the name, or a city's state, is blank."""
     is_city = kind == "CITY"
-    identity = F.struct(kind.alias("kind"), match_key(name).alias("name"), F.when(is_city, match_key(state)).alias("tag"))
+    identity = F.struct(
+        kind.alias("kind"),
+        match_key(name).alias("name"),
+        F.when(is_city, match_key(state)).alias("tag"),
+    )
     return F.when(match_key(name).isNotNull() & (~is_city | match_key(state).isNotNull()), identity)
 
 
@@ -72,21 +82,27 @@ def _known_places(tables: Tables) -> DataFrame:
     return as_dimension(tables, by_place.agg(F.max(stands_for).alias("code")))
 
 
-def _fill_code(signups: DataFrame, code: str, place: Column, places: DataFrame) -> DataFrame:
-    found = lookup(signups.withColumn("place", place), places, "place", spread="subscription_id")
+def _fill_code(found: DataFrame, code: str) -> DataFrame:
+    """Take over the ``code`` of the joined ``place`` where the sign-up does not have one yet."""
     return found.withColumn(code, F.coalesce(code, "code")).drop("place", "code")
 
 
 def _number_new_places(tables: Tables, signups: DataFrame, typed: dict[str, Column]) -> DataFrame:
-    """The places still without a code, numbered on from their kind's highest in order of first need."""
-    uncoded = F.array_compact(F.array(*(F.when(F.col(code).isNull(), place) for code, place in typed.items())))
+    """Places without a code, numbered on from their kind's highest in order of first need."""
+    uncoded = F.array_compact(
+        F.array(*(F.when(F.col(code).isNull(), place) for code, place in typed.items()))
+    )
     needed = (
         signups.select("subscription_id", F.explode(uncoded).alias("place"))
         .groupBy("place")
         .agg(F.min("subscription_id").alias("first_needed_by"))
         .withColumn("kind", F.col("place.kind"))
     )
-    highest = entries(tables, *ADDRESS_CODES.values()).groupBy("kind").agg(F.max("code").alias("highest"))
+    highest = (
+        entries(tables, *ADDRESS_CODES.values()).groupBy("kind").agg(F.max("code").alias("highest"))
+    )
     numbered = running_counts(needed, ["first_needed_by"], ["kind"], number=F.lit(True))
     code = (or_zero("highest") + F.col("number")).cast("int")
-    return materialize(numbered.join(F.broadcast(highest), "kind", "left").select("place", code.alias("code")))
+    return materialize(
+        numbered.join(F.broadcast(highest), "kind", "left").select("place", code.alias("code"))
+    )

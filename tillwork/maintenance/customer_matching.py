@@ -38,60 +38,82 @@ def match_customers(signups: DataFrame, partners: DataFrame) -> DataFrame:
     New partners are numbered consecutively after the highest stored one, in sign-up order.
     """
     keys = [match_key(key).alias(key) for key in MATCH_KEYS]
-    rows = materialize(_with_lowest(signups.select(_ID, *keys), partners.select("partner_id", *keys), "partner_id", "stored"))
-    strangers = rows.where(F.col("stored_tax_id").isNull() & F.col("stored_name").isNull())
+    stored = partners.select(F.col("partner_id").alias("stored"), *keys)
+    rows = materialize(_with_lowest(signups.select(_ID, *keys), stored, "stored"))
+    strangers = rows.where(_has_none("stored")).select(_ID, *MATCH_KEYS)
+    created = materialize(_number_partners(_creators(strangers), partners))
 
-    highest = or_zero(partners.agg(F.max("partner_id")).scalar())
-    creators = running_counts(_creators(strangers.select(_ID, *MATCH_KEYS)), [_ID], number=F.lit(True))
-    new_partner = F.struct(F.col(_ID).alias("since"), (highest + F.col("number")).alias("partner_id"))
-    created = materialize(creators.select(_ID, *MATCH_KEYS, new_partner.alias("new")))
-
-    def created_earlier(key: str) -> Column:
-        return F.when(F.col(f"new_{key}.since") < F.col(_ID), F.col(f"new_{key}.partner_id"))
-
-    candidates = [candidate for key in MATCH_KEYS for candidate in (F.col(f"stored_{key}"), created_earlier(key))]
+    candidates = []
+    for key in MATCH_KEYS:
+        new = F.col(f"new_by_{key}")
+        candidates += [F.col(f"stored_by_{key}"), F.when(new[_ID] < F.col(_ID), new["partner_id"])]
+    partner_id = F.coalesce(*candidates, "new.partner_id")
     return (
-        _with_lowest(rows, created, "new", "new")
+        _with_lowest(rows, created, "new")
         .join(created.select(_ID, "new"), _ID, "left")
-        .select(_ID, F.coalesce(*candidates, "new.partner_id").alias("partner_id"), F.col("new").isNotNull().alias("creates"))
+        .select(_ID, partner_id.alias("partner_id"), F.col("new").isNotNull().alias("creates"))
     )
 
 
-def _with_lowest(rows: DataFrame, others: DataFrame, value: str, prefix: str) -> DataFrame:
-    """Add ``<prefix>_<key>`` for each match key: the lowest ``value`` among the others with the same key."""
+def _with_lowest(rows: DataFrame, others: DataFrame, value: str) -> DataFrame:
+    """Add ``<value>_by_<key>`` for each match key: its lowest among the others with that key."""
     found = rows
     for key in MATCH_KEYS:
-        lowest = others.groupBy(key).agg(F.min(value).alias(f"{prefix}_{key}"))
+        lowest = others.groupBy(key).agg(F.min(value).alias(f"{value}_by_{key}"))
         found = lookup(found, lowest, key, spread=_ID, profile=rows)
     return found
 
 
+def _has_none(value: str) -> Column:
+    """:func:`_with_lowest` found nothing under either key."""
+    return F.coalesce(*(f"{value}_by_{key}" for key in MATCH_KEYS)).isNull()
+
+
+def _number_partners(creators: DataFrame, partners: DataFrame) -> DataFrame:
+    """Add ``new``: the creating sign-up's id together with the id of its partner."""
+    highest = or_zero(partners.agg(F.max("partner_id")).scalar())
+    new = F.struct(_ID, (highest + F.col("number")).alias("partner_id"))
+    return running_counts(creators, [_ID], number=F.lit(True)).select(
+        *creators.columns, new.alias("new")
+    )
+
+
 def _creators(undecided: DataFrame) -> DataFrame:
     """The sign-ups that share no key with an earlier sign-up that creates a customer.
 
-    A row that comes first under both of its keys creates one for certain, and rows that share a key
-    with it certainly do not. Removing both kinds uncovers the next rows to decide.
+    Every pass finds some rows that create one for certain. Rows that share a key with those
+    certainly do not. Removing both kinds uncovers the next rows to decide.
     """
     found: list[DataFrame] = []
     while True:
-        comes_first = F.col(_ID) == F.least(_ID, *(f"first_{key}" for key in MATCH_KEYS))
-        judged = _with_lowest(undecided, undecided, _ID, "first")
-        if len(found) >= PASSES_BEFORE_SWEEPING:
-            judged = judged.join(_sweep_earliest(undecided), _ID, "left")
-            comes_first |= is_true("swept")
-        judged = judged.select(_ID, *MATCH_KEYS, comes_first.alias("creates"))
+        judged = _mark_certain_creators(undecided, sweep=len(found) >= PASSES_BEFORE_SWEEPING)
         judged, counts = materialize_counting(judged, left=~F.col("creates"))
-        found.append(judged.where("creates").drop("creates"))
+        creators = judged.where("creates").drop("creates")
+        found.append(creators)
         if counts["left"]:
-            others = _with_lowest(judged.where(~F.col("creates")), found[-1], _ID, "taken")
-            unblocked = others.where(F.coalesce(*(f"taken_{key}" for key in MATCH_KEYS)).isNull())
-            undecided, counts = materialize_counting(unblocked.select(_ID, *MATCH_KEYS), left=F.lit(True))
+            others = judged.where(~F.col("creates"))
+            others = _with_lowest(others, creators.withColumnRenamed(_ID, "creator"), "creator")
+            unmatched = others.where(_has_none("creator")).select(*creators.columns)
+            undecided, counts = materialize_counting(unmatched, left=F.lit(True))
         if not counts["left"]:
             return reduce(DataFrame.unionByName, found)
 
 
+def _mark_certain_creators(undecided: DataFrame, sweep: bool) -> DataFrame:
+    """A row that comes first under both of its keys has nobody to match, so it ``creates``."""
+    judged = _with_lowest(undecided, undecided.withColumnRenamed(_ID, "first"), "first")
+    creates = F.col(_ID) == F.least(_ID, *(f"first_by_{key}" for key in MATCH_KEYS))
+    if sweep:
+        judged = judged.join(_sweep_earliest(undecided), _ID, "left")
+        creates |= is_true("swept")
+    return judged.select(*undecided.columns, creates.alias("creates"))
+
+
 def _sweep_earliest(undecided: DataFrame) -> DataFrame:
-    """Decide a bounded number of the earliest rows in order. Nothing undecided precedes them, so it is exact."""
+    """Decide a bounded number of the earliest rows in order.
+
+    Nothing undecided precedes them, so this is exact. Later rows wait for the next pass.
+    """
 
     def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         taken: set[tuple[int, str]] = set()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +27,17 @@ _LANDING_PARTITIONS = ("destination", "month")
 def load_document_tables(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
     """Land raw headers and lines: check their schemas, fold their codes and divide them by month.
 
-    Each table is partitioned by ``destination``: ``live``, ``archive`` or, for lines without a header,
-    ``quarantine``. Returns row counts and amounts as read back, to reconcile with the sender.
+    Each table is partitioned by ``destination``: ``live``, ``archive`` or, for lines without a
+    header, ``quarantine``. Returns row counts and amounts as read back, to reconcile with the
+    sender.
     """
     tables = open_tables(spark, source)
-    headers, lines = (fold_letter_codes(name, tables.stored(name)) for name in ("doc_headers", "doc_lines"))
-    headers = headers.withColumns({"destination": first_label({"live": is_live()}, "archive"), "month": month_of("doc_date")})
+    headers, lines = (
+        fold_letter_codes(name, tables.stored(name)) for name in ("doc_headers", "doc_lines")
+    )
+    headers = headers.withColumns(
+        {"destination": first_label({"live": is_live()}, "archive"), "month": month_of("doc_date")}
+    )
     lines = (
         lines.drop(*_LANDING_PARTITIONS)
         .join(headers.select("doc_id", *_LANDING_PARTITIONS), "doc_id", "left")
@@ -47,7 +51,9 @@ def load_document_tables(spark: SparkSession, source: Source, out_dir: OutDir =
 
     def control_totals(name: str, amount: str) -> DataFrame:
         partitions = landed[name].groupBy(F.lit(name).alias("table_name"), *_LANDING_PARTITIONS)
-        return partitions.agg(F.count("*").alias("row_count"), sum_amount(amount, empty=0).alias("amount"))
+        return partitions.agg(
+            F.count("*").alias("row_count"), sum_amount(amount, empty=0).alias("amount")
+        )
 
     return control_totals("doc_headers", "total").unionByName(control_totals("doc_lines", "amount"))
 
@@ -61,23 +67,32 @@ def sanitized_staging_copy(
 ) -> DataFrame:
     """Copy all tables to a staging folder, without the logs and with a configuration of its own.
 
-    ``configuration`` holds the code list rows that replace the stores and label ranges; by default a
-    single store called "staging". Returns each table's row count before and after.
+    ``configuration`` holds the code list rows that replace the stores and label ranges; by default
+    a single store called "staging". Returns each table's row count before and after.
     """
     tables = open_tables(spark, source)
     staging = output_folder(spark, out_dir)
     if tables.folder and staging.uri == tables.folder.uri:
         raise ValueError("a staging copy cannot replace the tables it is made from")
     if configuration is None:
-        store = {"kind": F.lit("STORE"), "code": F.lit(1), "version": midnight(as_of), "name": F.lit("staging")}
-        configuration = spark.range(1, numPartitions=1).withColumns(store)
+        store = {
+            "kind": F.lit("STORE"),
+            "code": F.lit(1),
+            "version": midnight(as_of),
+            "name": F.lit("staging"),
+        }
+        configuration = _one_row(spark).withColumns(store)
 
     originals = {name: tables.stored(name) for name in BACK_OFFICE_SCHEMAS}
     shared_codes = originals["code_lists"].where(~F.col("kind").isin(*CONFIGURATION_KINDS))
     sanitized = originals | {
         "order_events": originals["order_events"].limit(0),
-        "product_history": originals["product_history"].where(F.col("kind").isin(*MEASUREMENT_KINDS)),
-        "code_lists": shared_codes.unionByName(as_rows_of("code_lists", configuration), allowMissingColumns=True),
+        "product_history": originals["product_history"].where(
+            F.col("kind").isin(*MEASUREMENT_KINDS)
+        ),
+        "code_lists": shared_codes.unionByName(
+            as_rows_of("code_lists", configuration), allowMissingColumns=True
+        ),
     }
     with publish(spark, staging.uri) as release:
         copies = release.write_all(sanitized)
@@ -85,8 +100,17 @@ def sanitized_staging_copy(
 
 
 def _row_counts(spark: SparkSession, **sides: dict[str, DataFrame]) -> DataFrame:
-    """One row per table, empty ones included, with its row count on each side, from a single job."""
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(BACK_OFFICE_SCHEMAS))), F.lit(None).cast("string"))
-    marks = [rows.select(F.lit(name), F.lit(side)) for side, frames in sides.items() for name, rows in frames.items()]
-    marked = reduce(DataFrame.union, marks, names).toDF("table_name", "side")
-    return marked.groupBy("table_name").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    """One row per table with its row count on each side, from a single job."""
+    # A row that belongs to no side keeps an empty table in the result.
+    every_table = F.explode(F.lit(list(BACK_OFFICE_SCHEMAS))).alias("table_name")
+    marks = _one_row(spark).select(every_table, F.lit("neither").alias("side"))
+    for side, frames in sides.items():
+        for name, rows in frames.items():
+            marks = marks.union(rows.select(F.lit(name), F.lit(side)))
+    return marks.groupBy("table_name").agg(
+        *(F.count_if(F.col("side") == side).alias(side) for side in sides)
+    )
+
+
+def _one_row(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1)

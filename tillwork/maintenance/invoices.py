@@ -30,7 +30,7 @@ ON_NOTHING, ON_GOODS, ON_FREIGHT = 0, 1, 3
 def repair_invoices_without_freight(
     spark: SparkSession, source: Source, doc_ids: DataFrame | None = None, out_dir: OutDir = None
 ) -> DataFrame:
-    """Take freight and the tax on kit lines off refused invoices, then recompute their taxes and totals.
+    """Take freight and kit tax off refused invoices, then recompute their taxes and totals.
 
     By default every live invoice with freight that was answered but not approved is repaired; give
     ``doc_ids`` to repair those live invoices instead. Returns the repaired headers' figures.
@@ -45,7 +45,9 @@ def repair_invoices_without_freight(
     invoices = materialize(invoices.select("doc_id"))
 
     line_repairs = _line_repairs()
-    totals = _header_totals(join_selection(lines, invoices, "doc_id", spread="line_no").withColumns(line_repairs))
+    totals = _header_totals(
+        join_selection(lines, invoices, "doc_id", spread="line_no").withColumns(line_repairs)
+    )
     repaired = invoices.join(totals, "doc_id", "left").withColumn("tax_rows", or_zero("tax_rows"))
     header_repairs = {name: F.col(f"change.{name}") for name in ("total", "icms_base", "icms")}
     header_repairs |= {name: F.lit(0) for name in ("freight", "freight_icms_base", "freight_icms")}
@@ -62,16 +64,23 @@ def repair_invoices_without_freight(
 
 
 def _line_repairs() -> dict[str, Column]:
-    """A kit is taxed through its components, so its own line is not. Tax rows follow their line's base."""
-    repairs = {name: F.when(is_kit(folded("unit")), 0).otherwise(F.col(name)) for name in ("icms_base", "icms_rate", "icms")}
+    """A kit is taxed through its components only. Tax rows follow their line's base."""
+    repairs = {
+        name: F.when(is_kit(folded("unit")), 0).otherwise(F.col(name))
+        for name in ("icms_base", "icms_rate", "icms")
+    }
     base = repairs["icms_base"]
 
     def stays(row: Column) -> Column:
-        return ~is_true(((row.tax == ICMS) & (row.incidence == ON_NOTHING)) | (row.incidence == ON_FREIGHT))
+        return ~is_true(
+            ((row.tax == ICMS) & (row.incidence == ON_NOTHING)) | (row.incidence == ON_FREIGHT)
+        )
 
     def rebased(row: Column) -> Column:
         amount = percent_of(base, row.rate).cast(STORED_AMOUNT)
-        return row.withField("base", base).withField("reduced_base", base).withField("amount", amount)
+        return (
+            row.withField("base", base).withField("reduced_base", base).withField("amount", amount)
+        )
 
     return repairs | {"taxes": F.transform(F.filter("taxes", stays), rebased)}
 

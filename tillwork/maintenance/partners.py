@@ -22,10 +22,12 @@ REPOINTED_TABLES = {"doc_headers": "documents", "instalments": "entries"}
 def partner_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of partners linked by equal tax ids or equal names, through chains of any length.
 
-    The import cannot tell them apart, so they are candidates for a merge. A group goes by its lowest id.
+    The import cannot tell them apart, so they are candidates for a merge. A group goes by its
+    lowest id.
     """
     partners = open_tables(spark, source)["partners"]
-    links = _repeats(partners, digits_key("tax_id")).unionByName(_repeats(partners, match_key("name")))
+    by_tax_id = _repeats(partners, digits_key("tax_id"))
+    links = by_tax_id.unionByName(_repeats(partners, match_key("name")))
     members = connected_components(links.toDF("high", "low")).toDF("partner_id", "group_id")
     groups = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     heads = groups.select(F.col("group_id").alias("partner_id"), "group_id", "group_size")
@@ -37,13 +39,17 @@ def merge_duplicate_partners(
 ) -> DataFrame:
     """Remove duplicate partners and hand their documents and instalments to the survivors.
 
-    By default partners are duplicates when the digits of their tax ids agree, and the lowest id survives.
-    Give ``pairs`` of ``partner_id`` and ``survivor_id`` to merge those instead. Returns each removed
-    partner with the number of rows that moved.
+    By default partners are duplicates when the digits of their tax ids agree, and the lowest id
+    survives. Give ``pairs`` of ``partner_id`` and ``survivor_id`` to merge those instead. Returns
+    each removed partner with the number of rows that moved.
     """
     tables = open_tables(spark, source)
     partners = tables.stored("partners")
-    merges = _repeats(partners, digits_key("tax_id")) if pairs is None else _final_survivors(partners, pairs)
+    merges = (
+        _repeats(partners, digits_key("tax_id"))
+        if pairs is None
+        else _final_survivors(partners, pairs)
+    )
     for table, moved in REPOINTED_TABLES.items():
         counts = tables[table].groupBy("partner_id").agg(F.count("*").alias(moved))
         merges = merges.join(counts, "partner_id", "left").withColumn(moved, or_zero(moved))
@@ -53,8 +59,16 @@ def merge_duplicate_partners(
         to_survivor = {"partner_id": F.col("change.survivor_id")}
         release.write_all(
             {
-                "doc_headers": update_rows(tables.stored("doc_headers"), merges, "partner_id", to_survivor, "doc_id"),
-                "instalments": update_rows(tables.stored("instalments"), merges, "partner_id", to_survivor, "entry_id"),
+                "doc_headers": update_rows(
+                    tables.stored("doc_headers"), merges, "partner_id", to_survivor, spread="doc_id"
+                ),
+                "instalments": update_rows(
+                    tables.stored("instalments"),
+                    merges,
+                    "partner_id",
+                    to_survivor,
+                    spread="entry_id",
+                ),
                 "partners": partners.join(merges, "partner_id", "left_anti"),
             }
         )
@@ -62,16 +76,18 @@ def merge_duplicate_partners(
 
 
 def order_customer_candidates(spark: SparkSession, source: Source) -> DataFrame:
-    """For each order number whose control row lacks a customer, the existing partners it may belong to.
+    """For each order whose control row lacks a customer, the partners it may belong to.
 
-    They are ``found_in`` live documents with that number, or else in the cancelled document on which the
-    order was placed.
+    They are ``found_in`` live documents with that number, or else in the cancelled document on
+    which the order was placed.
     """
     tables = open_tables(spark, source)
     orphaned = _orphans(tables).select("order_number").distinct()
     live = lookup(live_documents(tables), orphaned, "order_number", "inner", spread="doc_id")
     events = main_flow(tables, PLACED).select("order_number", "doc_id")
-    placed = lookup(events.distinct(), orphaned, "order_number", "inner", spread="doc_id", profile=events)
+    placed = lookup(
+        events.distinct(), orphaned, "order_number", "inner", spread="doc_id", profile=events
+    )
     archived = documents(tables).where(~is_live()).select("doc_id", "partner_id", "cancelled_at")
     cancelled = lookup(placed, archived, "doc_id", "inner", spread="order_number", profile=events)
 
@@ -83,19 +99,31 @@ def order_customer_candidates(spark: SparkSession, source: Source) -> DataFrame:
         .agg(first_label({"live": F.bool_or(is_live())}, "cancelled").alias("found_in"))
     )
     existing = tables["partners"].select("partner_id")
-    found = lookup(candidates, existing, "partner_id", "inner", spread="order_number", profile=documents(tables))
+    found = lookup(
+        candidates,
+        existing,
+        "partner_id",
+        "inner",
+        spread="order_number",
+        profile=documents(tables),
+    )
     return found.select(*candidates.columns)
 
 
-def backfill_order_customers(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
-    """Fill in the customer of control rows that have none: a live candidate first, then the lowest id.
+def backfill_order_customers(
+    spark: SparkSession, source: Source, out_dir: OutDir = None
+) -> DataFrame:
+    """Give control rows without a customer one: a live candidate first, then the lowest id.
 
-    Returns those rows with what was found. All candidates are listed in ``order_customer_candidates``.
+    Returns those rows with what was found. All candidates are listed in
+    ``order_customer_candidates``.
     """
     tables = open_tables(spark, source)
     control = tables.stored("order_control")
     with next_snapshot(tables, out_dir) as release:
-        candidates = release.write("order_customer_candidates", order_customer_candidates(spark, tables))
+        candidates = release.write(
+            "order_customer_candidates", order_customer_candidates(spark, tables)
+        )
         lowest_live = F.min(F.when(F.col("found_in") == "live", F.col("partner_id")))
         winners = candidates.groupBy("order_number").agg(
             F.coalesce(lowest_live, F.min("partner_id")).alias("partner_id"),
@@ -103,34 +131,57 @@ def backfill_order_customers(spark: SparkSession, source: Source, out_dir: OutDi
             F.count("*").alias("candidates"),
         )
         filled = {"partner_id": F.coalesce("partner_id", "change.partner_id")}
-        release.write("order_control", update_rows(control, winners, "order_number", filled, spread="order_ref"))
+        release.write(
+            "order_control",
+            update_rows(control, winners, "order_number", filled, spread="order_ref"),
+        )
     return lookup(_orphans(tables), winners, "order_number", spread="order_ref").select(
         "order_ref", "order_number", "partner_id", "found_in", or_zero("candidates")
     )
 
 
 def _orphans(tables: Tables) -> DataFrame:
-    return tables["order_control"].where(F.col("partner_id").isNull()).select("order_ref", "order_number")
+    return (
+        tables["order_control"]
+        .where(F.col("partner_id").isNull())
+        .select("order_ref", "order_number")
+    )
 
 
 def _repeats(partners: DataFrame, key: Column) -> DataFrame:
-    """Each partner that shares the key with a lower one, and the lowest of them: one link each, not all pairs."""
+    """Each partner that shares the key with a lower one, linked to the lowest of them only."""
     keyed = partners.select("partner_id", key.alias("key")).where(F.col("key").isNotNull())
-    shared = keyed.groupBy("key").agg(F.min("partner_id").alias("survivor_id"), F.count("*").alias("holders"))
+    shared = keyed.groupBy("key").agg(
+        F.min("partner_id").alias("survivor_id"), F.count("*").alias("holders")
+    )
     linked = lookup(keyed, shared.where(F.col("holders") > 1), "key", "inner", spread="partner_id")
-    return linked.where(F.col("partner_id") != F.col("survivor_id")).select("partner_id", "survivor_id")
+    return (
+        linked.where(F.col("partner_id") != F.col("survivor_id"))
+        .select("partner_id", "survivor_id")
+    )
 
 
 def _final_survivors(partners: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The caller's pairs with chains followed to their end, so that no survivor is itself removed."""
-    pairs = pairs.select("partner_id", "survivor_id").where(F.col("partner_id") != F.col("survivor_id")).distinct()
-    _refuse(pairs.groupBy("partner_id").count().where(F.col("count") > 1), "has more than one survivor")
+    """The caller's pairs with chains followed to their end, so that no survivor is removed."""
+    pairs = (
+        pairs.select("partner_id", "survivor_id")
+        .where(F.col("partner_id") != F.col("survivor_id"))
+        .distinct()
+    )
+    _refuse(
+        pairs.groupBy("partner_id").count().where(F.col("count") > 1), "has more than one survivor"
+    )
     named = pairs.select(F.explode(F.array(*pairs.columns)).alias("partner_id")).distinct()
     existing = partners.select("partner_id")
     traced = trace_to_roots(named.join(pairs, "partner_id", "left").toDF("node", "parent"))
-    traced = traced.select(F.col("node").alias("partner_id"), F.col("root").alias("survivor_id"), "depth")
+    traced = traced.select(
+        F.col("node").alias("partner_id"), F.col("root").alias("survivor_id"), "depth"
+    )
     _refuse(traced.where(F.col("survivor_id").isNull()), "is merged in a circle")
-    _refuse(traced.where(F.col("depth") == 0).join(existing, "partner_id", "left_anti"), "cannot survive: it does not exist")
+    _refuse(
+        traced.where(F.col("depth") == 0).join(existing, "partner_id", "left_anti"),
+        "cannot survive: it does not exist",
+    )
     return traced.where(F.col("depth") > 0).drop("depth").join(existing, "partner_id")
 
 

@@ -11,7 +11,7 @@ from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.money import sum_quantity
 from tillwork.model.documents import lines_of, sales_orders
 from tillwork.model.order_flow import INVOICED, REVERSED, orders_with_event
-from tillwork.model.stock import reservations, with_containing_kits
+from tillwork.model.stock import STOCK_KEY, reservations, with_containing_kits
 from tillwork.operators.joins import lookup
 from tillwork.operators.updates import update_rows
 from tillwork.scope import DEFAULT_AS_OF
@@ -22,8 +22,6 @@ from tillwork.sources.tables import Source, Tables, open_tables
 # Where stock is booked for a product that has no stock row yet.
 DEFAULT_COMPANY, DEFAULT_LOCATION = 1, 0
 
-_STOCK_KEY = ("product_id", "company", "location_code")
-
 
 def recompute_reserved_stock(
     spark: SparkSession,
@@ -40,12 +38,19 @@ def recompute_reserved_stock(
     tables = open_tables(spark, source)
     stock, products = tables.stored("stock_levels"), tables.stored("products")
     reserved = or_zero("reservation").cast(STORED_QUANTITY)
-    recomputed = lookup(stock, reservations(tables, as_of), "product_id", spread="location_code").withColumns(
-        {"old_reserved": F.col("reserved"), "reserved": reserved, "changed": ~reserved.eqNullSafe(F.col("reserved"))}
+    recomputed = (
+        lookup(stock, reservations(tables, as_of), "product_id", spread=STOCK_KEY)
+        .withColumnRenamed("reserved", "old_reserved")
+        .withColumns({"reserved": reserved, "changed": ~reserved.eqNullSafe(F.col("old_reserved"))})
+        .drop("reservation")
     )
     with next_snapshot(tables, out_dir) as release:
         recomputed = release.write("recomputed_reservations", recomputed)
-        affected = (recomputed if flag_unchanged else recomputed.where("changed")).select("product_id").distinct()
+        affected = (
+            (recomputed if flag_unchanged else recomputed.where("changed"))
+            .select("product_id")
+            .distinct()
+        )
         flagged = with_containing_kits(tables, affected).distinct()
         stock_dirty = {"sync": F.col("sync").withField("stock_dirty", F.lit(True))}
         release.write_all(
@@ -54,7 +59,7 @@ def recompute_reserved_stock(
                 "products": update_rows(products, flagged, "product_id", stock_dirty),
             }
         )
-    return recomputed.select(*_STOCK_KEY, "old_reserved", "reserved", "changed")
+    return recomputed.select(*STOCK_KEY, "old_reserved", "reserved", "changed")
 
 
 def reopen_orders(
@@ -63,8 +68,8 @@ def reopen_orders(
     """Reopen closed sales orders and put their goods back into stock, reserved for them.
 
     By default these are the orders whose picking was reversed and that were never invoiced; give
-    ``doc_ids`` to choose others. An order that is open already is left alone, so no quantity is ever
-    added twice. Returns the stock rows that were updated or inserted.
+    ``doc_ids`` to choose others. An order that is open already is left alone, so no quantity is
+    ever added twice. Returns the stock rows that were updated or inserted.
     """
     tables = open_tables(spark, source)
     closed = sales_orders(tables).where(~F.col("is_open"))
@@ -81,10 +86,14 @@ def reopen_orders(
         undelivered = {"is_open": F.lit(True), "delivered": F.lit(0)}
         release.write_all(
             {
-                "doc_lines": update_rows(tables.stored("doc_lines"), orders, "doc_id", undelivered, spread="line_no"),
+                "doc_lines": update_rows(
+                    tables.stored("doc_lines"), orders, "doc_id", undelivered, spread="line_no"
+                ),
                 "doc_headers": _reopened_headers(tables.stored("doc_headers"), orders),
                 "stock_levels": _upserted_stock(tables.stored("stock_levels"), restocked),
-                "products": update_rows(tables.stored("products"), reactivated, "product_id", {"is_active": F.lit(True)}),
+                "products": update_rows(
+                    tables.stored("products"), reactivated, "product_id", {"is_active": F.lit(True)}
+                ),
             }
         )
     return restocked
@@ -98,18 +107,26 @@ def _restocked_rows(tables: Tables, orders: DataFrame) -> DataFrame:
         .agg(sum_quantity("quantity", empty=0).cast(STORED_QUANTITY).alias("added"))
         .join(tables["products"].select("product_id", "is_active"), "product_id", "left")
     )
-    stock = tables["stock_levels"].select(*_STOCK_KEY, "on_hand", "reserved")
-    existing = lookup(stock, returning, "product_id", "inner", spread="location_code")
-    empty_row = {"company": DEFAULT_COMPANY, "location_code": DEFAULT_LOCATION, "on_hand": 0, "reserved": 0}
+    stock = tables["stock_levels"].select(*STOCK_KEY, "on_hand", "reserved")
+    existing = lookup(stock, returning, "product_id", "inner", spread=STOCK_KEY)
+    empty_row = {
+        "company": DEFAULT_COMPANY,
+        "location_code": DEFAULT_LOCATION,
+        "on_hand": 0,
+        "reserved": 0,
+    }
     missing = returning.join(stock.select("product_id").distinct(), "product_id", "left_anti")
     missing = missing.withColumns({name: F.lit(value) for name, value in empty_row.items()})
     return (
         existing.withColumn("action", F.lit("update"))
         .unionByName(missing.withColumn("action", F.lit("insert")))
         .select(
-            *_STOCK_KEY,
+            *STOCK_KEY,
             "added",
-            *((F.col(name) + F.col("added")).cast(STORED_QUANTITY).alias(name) for name in ("on_hand", "reserved")),
+            *(
+                (F.col(name) + F.col("added")).cast(STORED_QUANTITY).alias(name)
+                for name in ("on_hand", "reserved")
+            ),
             "action",
             is_true(~F.col("is_active")).alias("reactivated"),
         )
@@ -118,12 +135,18 @@ def _restocked_rows(tables: Tables, orders: DataFrame) -> DataFrame:
 
 def _reopened_headers(headers: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders await payment again, and the documents made from them no longer point at them."""
-    reopened = update_rows(headers, orders, "doc_id", {"is_open": F.lit(True), "payment_status": F.lit("P")})
+    reopened = update_rows(
+        headers, orders, "doc_id", {"is_open": F.lit(True), "payment_status": F.lit("P")}
+    )
     unlinked = {"source_doc_id": F.lit(None)}
-    return update_rows(reopened, orders.toDF("source_doc_id"), "source_doc_id", unlinked, spread="doc_id")
+    return update_rows(
+        reopened, orders.toDF("source_doc_id"), "source_doc_id", unlinked, spread="doc_id"
+    )
 
 
 def _upserted_stock(stock: DataFrame, restocked: DataFrame) -> DataFrame:
     new_levels = {name: F.col(f"change.{name}") for name in ("on_hand", "reserved")}
-    inserted = restocked.where(F.col("action") == "insert").select(*_STOCK_KEY, *new_levels)
-    return update_rows(stock, restocked, _STOCK_KEY, new_levels).unionByName(inserted, allowMissingColumns=True)
+    inserted = restocked.where(F.col("action") == "insert").select(*STOCK_KEY, *new_levels)
+    return update_rows(stock, restocked, STOCK_KEY, new_levels).unionByName(
+        inserted, allowMissingColumns=True
+    )

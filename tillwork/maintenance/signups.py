@@ -19,31 +19,52 @@ NO_HOUSE_NUMBER = "S/N"
 
 def pending_signups(signups: DataFrame) -> DataFrame:
     """The sign-ups that await import, with their text in the formats of the customer table."""
-    cleaned = {name: F.rtrim(F.substring(F.upper(name), 1, width)) for name, width in TEXT_WIDTHS.items()}
+    cleaned = {
+        name: F.rtrim(F.substring(F.upper(name), 1, width)) for name, width in TEXT_WIDTHS.items()
+    }
     cleaned["tax_id"] = F.translate("tax_id", "./-", "")
-    cleaned["house_number"] = F.when(F.rtrim("house_number") != "0", F.col("house_number")).otherwise(NO_HOUSE_NUMBER)
+    cleaned["house_number"] = (
+        F.when(F.rtrim("house_number") != "0", F.col("house_number")).otherwise(NO_HOUSE_NUMBER)
+    )
     cleaned["phone"] = _formatted_phone()
     return signups.where(F.col("is_pending") | F.col("is_pending").isNull()).withColumns(cleaned)
 
 
 def imported_subscriptions(tables: Tables) -> DataFrame:
     """Each ``subscription_id`` that a live document carries."""
-    return live_documents(tables).where(F.col("subscription_id").isNotNull()).select("subscription_id").distinct()
+    return (
+        live_documents(tables)
+        .where(F.col("subscription_id").isNotNull())
+        .select("subscription_id")
+        .distinct()
+    )
 
 
 def normalize_signups(spark: SparkSession, source: Source) -> DataFrame:
     """Pending sign-ups with name, tax id, address and phone as the import would store them."""
     return pending_signups(open_tables(spark, source)["signups"]).select(
-        "subscription_id", "name", "tax_id", "street", "house_number", "complement", "district", "city", "phone"
+        "subscription_id",
+        "name",
+        "tax_id",
+        "street",
+        "house_number",
+        "complement",
+        "district",
+        "city",
+        "phone",
     )
 
 
 def requeue_lost_imports(
-    spark: SparkSession, source: Source, subscription_ids: DataFrame | None = None, out_dir: OutDir = None
+    spark: SparkSession,
+    source: Source,
+    subscription_ids: DataFrame | None = None,
+    out_dir: OutDir = None,
 ) -> DataFrame:
     """Make sign-ups pending again that are marked done but have no live document.
 
-    Give ``subscription_ids`` to requeue those finished sign-ups instead. Returns every sign-up's new state.
+    Give ``subscription_ids`` to requeue those finished sign-ups instead. Returns every sign-up's
+    new state.
     """
     tables = open_tables(spark, source)
     signups = tables.stored("signups")

@@ -13,13 +13,19 @@ from tillwork.sources.schemas import STORED_QUANTITY, as_rows_of
 from tillwork.sources.tables import Source, open_tables
 
 
-def carry_forward_statistics(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
-    """Give every counter a snapshot for each day up to the last on file, copying the one before a gap.
+def carry_forward_statistics(
+    spark: SparkSession, source: Source, out_dir: OutDir = None
+) -> DataFrame:
+    """Fill every counter's missing days, up to the last on file, from the snapshot before.
 
-    Only the missing days are appended. Returns all days, each with the ``source_day`` of its amount.
+    Only the missing days are appended. Returns all days, each with the ``source_day`` of its
+    amount.
     """
     tables = open_tables(spark, source)
-    snapshots = daily_values(tables.stored("code_lists"), "STATISTIC").withColumnRenamed("day", "source_day")
+    snapshots = (
+        daily_values(tables.stored("code_lists"), "STATISTIC")
+        .withColumnRenamed("day", "source_day")
+    )
     last_day = snapshots.agg(F.max("source_day")).scalar()
     next_snapshot_day = F.lead("source_day").over(Window.partitionBy("code").orderBy("source_day"))
     days = (
@@ -32,17 +38,28 @@ def carry_forward_statistics(spark: SparkSession, source: Source, out_dir: OutDi
     return days.select(F.col("code").alias("counter"), "day", "amount", "source_day")
 
 
-def refresh_slot_conversion(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
-    """Store every TV slot's orders per 100 calls. Returns all slots, marking those whose figure changed."""
+def refresh_slot_conversion(
+    spark: SparkSession, source: Source, out_dir: OutDir = None
+) -> DataFrame:
+    """Recompute and store every TV slot's orders per 100 calls.
+
+    Returns all slots, marking those whose figure changed.
+    """
     tables = open_tables(spark, source)
     products = tables.stored("products")
-    refreshed = F.transform("tv_slots", lambda slot: slot.withField("conversion", _conversion(slot.calls, slot.order_count)))
+    refreshed = F.transform(
+        "tv_slots",
+        lambda slot: slot.withField("conversion", _conversion(slot.calls, slot.order_count)),
+    )
     with next_snapshot(tables, out_dir) as release:
         release.write("products", products.withColumn("tv_slots", refreshed))
 
     conversion = _conversion(F.col("calls"), F.col("order_count"))
     return tv_slots(products, "calls", "order_count", "conversion").select(
-        "product_id", "slot_no", conversion.alias("conversion"), (~conversion.eqNullSafe(F.col("conversion"))).alias("changed")
+        "product_id",
+        "slot_no",
+        conversion.alias("conversion"),
+        (~conversion.eqNullSafe(F.col("conversion"))).alias("changed"),
     )
 
 

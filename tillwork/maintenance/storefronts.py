@@ -19,11 +19,15 @@ STOREFRONT_CHANGES = ("IMAGE", "CROSS_SELL")
 def is_unsynced(moment: str) -> Column:
     """The product is on a storefront, and that has not heard of it since before this moment."""
     last_sync = F.col("sync.modified_at")
-    return F.col("sync").isNotNull() & F.col(moment).isNotNull() & (last_sync.isNull() | (F.col(moment) > last_sync))
+    return (
+        F.col("sync").isNotNull()
+        & F.col(moment).isNotNull()
+        & (last_sync.isNull() | (F.col(moment) > last_sync))
+    )
 
 
 def shows_stock() -> Column:
-    """A product that may go negative is always on offer, so its stock is of no interest to a storefront."""
+    """A product that may go negative is always on offer, so storefronts ignore its stock."""
     return ~is_true("may_go_negative")
 
 
@@ -33,8 +37,10 @@ def storefront_edits(history: DataFrame) -> DataFrame:
     return edits.select("product_id", F.col("logged_at").alias("edited_at"))
 
 
-def propagate_stock_changes(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
-    """Refresh the storefront availability of products and kits whose documents changed since their last sync.
+def propagate_stock_changes(
+    spark: SparkSession, source: Source, out_dir: OutDir = None
+) -> DataFrame:
+    """Refresh the availability of products and kits whose documents changed since their sync.
 
     Returns those products with the time of the change and their old and new availability.
     """
@@ -61,16 +67,25 @@ def propagate_stock_changes(spark: SparkSession, source: Source, out_dir: OutDir
 
 
 def flag_catalog_changes(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
-    """Flag products whose images or cross-sells changed since their last sync. Returns the newly flagged.
+    """Flag products whose images or cross-sells changed since their last sync.
 
-    Run it before :func:`propagate_stock_changes`, which moves the time of the last sync forward.
+    Returns the newly flagged. Run it before :func:`propagate_stock_changes`, which moves the time
+    of the last sync forward.
     """
     tables = open_tables(spark, source)
     products = tables.stored("products")
-    edits = storefront_edits(tables["product_history"]).groupBy("product_id").agg(F.max("edited_at").alias("edited_at"))
-    flagged = products.join(edits, "product_id").where(is_unsynced("edited_at") & ~is_true("sync.product_dirty"))
+    edits = (
+        storefront_edits(tables["product_history"])
+        .groupBy("product_id")
+        .agg(F.max("edited_at").alias("edited_at"))
+    )
+    flagged = products.join(edits, "product_id").where(
+        is_unsynced("edited_at") & ~is_true("sync.product_dirty")
+    )
     sync = F.col("sync").withField("product_dirty", F.lit(True))
     with next_snapshot(tables, out_dir) as release:
-        flagged = release.write("flagged_catalog_changes", flagged.select("product_id", "edited_at"))
+        flagged = release.write(
+            "flagged_catalog_changes", flagged.select("product_id", "edited_at")
+        )
         release.write("products", update_rows(products, flagged, "product_id", {"sync": sync}))
     return flagged

@@ -60,9 +60,9 @@ def import_subscriptions(
     """Turn pending sign-ups into paid orders, matching or creating the customer of each.
 
     Returns every pending sign-up's ``outcome``: ``skipped`` if it already has a live document,
-    ``rejected`` if it has no quantity, otherwise ``matched`` or ``created`` with its partner and new
-    document. Rejects stay pending and are listed in ``rejected_signups``. New rows are appended, so the
-    large document tables are not rewritten, and a second run finds nothing to add.
+    ``rejected`` if it has no quantity, otherwise ``matched`` or ``created`` with its partner and
+    new document. Rejects stay pending and are listed in ``rejected_signups``. New rows are
+    appended, so the large document tables are not rewritten, and a second run finds nothing to add.
     """
     tables = open_tables(spark, source)
     staged = tables.stored("signups")
@@ -78,14 +78,18 @@ def import_subscriptions(
     with next_snapshot(tables, out_dir) as release:
         release.write_all(
             replace={
-                "signups": update_rows(staged, finished, "subscription_id", {"is_pending": F.lit(False)}),
+                "signups": update_rows(
+                    staged, finished, "subscription_id", {"is_pending": F.lit(False)}
+                ),
                 "rejected_signups": rejected.withColumn("reason", F.lit("quantity is missing")),
             },
             append={
                 "code_lists": new_places,
                 "partners": _new_partners(newcomers, as_of),
                 "doc_headers": _new_headers(tables, imported, as_of),
-                "doc_lines": as_rows_of("doc_lines", imported.withColumns(_literals(SUBSCRIPTION_LINE))),
+                "doc_lines": as_rows_of(
+                    "doc_lines", imported.withColumns(_literals(SUBSCRIPTION_LINE))
+                ),
             },
         )
     return decided.select("subscription_id", "outcome", "partner_id", "doc_id", "amount")
@@ -94,8 +98,12 @@ def import_subscriptions(
 def _decide(tables: Tables, pending: DataFrame) -> DataFrame:
     """Pending sign-ups with their ``outcome``, ``partner_id``, ``doc_id`` and ``amount``."""
     already_imported = imported_subscriptions(tables).withColumn("has_document", F.lit(True))
-    refusal = first_label({"skipped": F.col("has_document"), "rejected": F.col("quantity").isNull()})
-    screened = pending.join(already_imported, "subscription_id", "left").withColumn("refusal", refusal)
+    refusal = first_label(
+        {"skipped": F.col("has_document"), "rejected": F.col("quantity").isNull()}
+    )
+    screened = (
+        pending.join(already_imported, "subscription_id", "left").withColumn("refusal", refusal)
+    )
     accepted = F.col("refusal").isNull()
     numbered = running_counts(screened, ["subscription_id"], number=accepted)
 
@@ -111,7 +119,11 @@ def _decide(tables: Tables, pending: DataFrame) -> DataFrame:
 
 
 def _new_partners(newcomers: DataFrame, as_of: date) -> DataFrame:
-    details = {"legal_name": F.col("name"), "registered_at": midnight(as_of), **_literals(NEW_CUSTOMER)}
+    details = {
+        "legal_name": F.col("name"),
+        "registered_at": midnight(as_of),
+        **_literals(NEW_CUSTOMER),
+    }
     return as_rows_of("partners", newcomers.withColumns(details))
 
 

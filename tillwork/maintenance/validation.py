@@ -32,17 +32,21 @@ class RuleViolation(ValueError):
         self.violations = violations
 
 
-def validate_product_variants(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
-    """Every product with each rule for variant families that it breaks. Publishes ``variant_violations``.
+def validate_product_variants(
+    spark: SparkSession, source: Source, out_dir: OutDir = None
+) -> DataFrame:
+    """Every product with each rule for variant families that it breaks.
 
     A family is one level deep. Its head has the lowest id and points to itself, and all its members
-    are marked as variants and share one name.
+    are marked as variants and share one name. Publishes ``variant_violations``.
     """
-    return publish_table("variant_violations", _variant_violations(open_tables(spark, source)), out_dir)
+    return publish_table(
+        "variant_violations", _variant_violations(open_tables(spark, source)), out_dir
+    )
 
 
 def validate_stores(spark: SparkSession, source: Source) -> DataFrame:
-    """Stores that were deleted, or whose order prefix is not two characters long or not their own."""
+    """Stores that were deleted, or whose prefix is shared or not two characters long."""
     return _store_violations(open_tables(spark, source))
 
 
@@ -51,13 +55,22 @@ def require_valid_products(tables: Tables, changed: DataFrame) -> None:
 
     They must be valid themselves and must not make another product invalid.
     """
-    _require_valid(tables, "products", ["product_id"], changed, changed.select("product_id"), _variant_violations)
+    _require_valid(
+        tables,
+        "products",
+        ["product_id"],
+        changed,
+        changed.select("product_id"),
+        _variant_violations,
+    )
 
 
 def require_valid_stores(tables: Tables, changed: DataFrame) -> None:
-    """Raise :class:`RuleViolation` unless these code list rows, new versions of stores, may be stored."""
+    """Raise :class:`RuleViolation` unless these new versions of stores may be stored."""
     stores = changed.where(F.col("kind") == "STORE").select(F.col("code").alias("store_code"))
-    _require_valid(tables, "code_lists", ["kind", "code", "version"], changed, stores, _store_violations)
+    _require_valid(
+        tables, "code_lists", ["kind", "code", "version"], changed, stores, _store_violations
+    )
 
 
 def _require_valid(
@@ -69,7 +82,11 @@ def _require_valid(
     violations_of: Callable[[Tables], DataFrame],
 ) -> None:
     check_schema(table, changed.schema)
-    proposed = tables[table].join(changed, list(key), "left_anti").unionByName(changed, allowMissingColumns=True)
+    proposed = (
+        tables[table]
+        .join(changed, list(key), "left_anti")
+        .unionByName(changed, allowMissingColumns=True)
+    )
     tolerated = violations_of(tables).join(subjects, subjects.columns, "left_anti")
     violations = violations_of(Tables(tables.spark, {table: proposed})).subtract(tolerated)
     if examples := violations.take(_EXAMPLES_IN_MESSAGE):
@@ -78,10 +95,15 @@ def _require_valid(
 
 
 def _variant_violations(tables: Tables) -> DataFrame:
-    products = tables["products"].select("product_id", "parent_id", "is_variant", "is_active", folded("name").alias("name"))
+    products = tables["products"].select(
+        "product_id", "parent_id", "is_variant", "is_active", folded("name").alias("name")
+    )
     product_id, parent_id = F.col("product_id"), F.col("parent_id")
     members = products.where(parent_id.isNotNull())
-    parents = products.select(product_id, F.struct("parent_id", "is_variant", "name")).toDF("parent_id", "parent")
+    parents = (
+        products.select(product_id, F.struct("parent_id", "is_variant", "name"))
+        .toDF("parent_id", "parent")
+    )
     sizes = members.groupBy("parent_id").agg(F.count_if("is_active").alias("active_members"))
     families = lookup(members, parents, "parent_id", spread="product_id")
     families = lookup(families, sizes, "parent_id", spread="product_id", profile=members)
@@ -105,7 +127,9 @@ def _variant_violations(tables: Tables) -> DataFrame:
 
 def _store_violations(tables: Tables) -> DataFrame:
     in_use, prefix = ~is_true(F.col("code_group") == DELETED_STORE), F.col("tag")
-    stores = latest_entries(tables, "STORE").withColumn("holders", F.count_if(in_use).over(Window.partitionBy(prefix)))
+    stores = latest_entries(tables, "STORE").withColumn(
+        "holders", F.count_if(in_use).over(Window.partitionBy(prefix))
+    )
     broken = all_labels(
         {
             "deleted": ~in_use,
@@ -113,4 +137,6 @@ def _store_violations(tables: Tables) -> DataFrame:
             "prefix_shared": in_use & prefix.isNotNull() & (F.col("holders") > 1),
         }
     )
-    return stores.select(F.col("code").alias("store_code"), F.explode(broken).alias("rule"), prefix.alias("prefix"))
+    return stores.select(
+        F.col("code").alias("store_code"), F.explode(broken).alias("rule"), prefix.alias("prefix")
+    )

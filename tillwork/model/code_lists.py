@@ -29,10 +29,16 @@ def latest_entries(tables: Tables, *kinds: str) -> DataFrame:
 
 def daily_values(code_lists: DataFrame, kind: str) -> DataFrame:
     """For a kind that holds a figure per day: each code's last version of every ``day``."""
-    return code_lists.where(F.col("kind") == kind).groupBy("kind", "code", day_of("version")).agg(*_latest_version())
+    return (
+        code_lists.where(F.col("kind") == kind)
+        .groupBy("kind", "code", day_of("version"))
+        .agg(*_latest_version())
+    )
 
 
-def current_codes(tables: Tables, kind: str, key: str | None = None, /, **columns: ColumnOrName) -> DataFrame:
+def current_codes(
+    tables: Tables, kind: str, key: str | None = None, /, **columns: ColumnOrName
+) -> DataFrame:
     """The latest entries of a kind, ready to be joined on ``key`` (by default ``<kind>_code``)."""
     code = F.col("code").alias(key or f"{kind.lower()}_code")
     return as_dimension(tables, latest_entries(tables, kind).select(code, *_named(columns)))
@@ -46,7 +52,11 @@ def code_versions(tables: Tables, kind: str, key: str, /, **columns: ColumnOrNam
 
 def as_dimension(tables: Tables, codes: DataFrame) -> DataFrame:
     """Mark rows taken from the code lists for broadcast, provided the lists are small enough."""
-    return F.broadcast(codes) if estimated_bytes(tables["code_lists"]) <= BROADCAST_LIMIT_BYTES else codes
+    return (
+        F.broadcast(codes)
+        if estimated_bytes(tables["code_lists"]) <= BROADCAST_LIMIT_BYTES
+        else codes
+    )
 
 
 def _latest_version() -> list[Column]:

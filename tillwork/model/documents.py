@@ -1,4 +1,4 @@
-"""Documents. Orders, pick lists, invoices, purchases and returns share one header and one line table."""
+"""Documents: orders, pick lists, invoices, purchases and returns, which share two tables."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tillwork import ops
 from tillwork.functions.columns import ColumnOrName
-from tillwork.operators.joins import join_selection
+from tillwork.operators.joins import join_selection, lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.tables import Tables
 
 OpCodes = int | Sequence[int]
 
+LINE_KEY = ("doc_id", "line_no")
+
 # Payment terms under which the customer is sent a bank slip.
 SLIP_TERMS = (4, 5, 33, 34)
 
@@ -50,13 +52,17 @@ def goods_value() -> Column:
     return F.col("total") - F.col("freight")
 
 
-def documents(tables: Tables, op_codes: OpCodes | None = None, scope: Scope = EVERYTHING) -> DataFrame:
+def documents(
+    tables: Tables, op_codes: OpCodes | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Headers, live or archived, of the given operations."""
     headers = scope.select(tables["doc_headers"])
     return headers if op_codes is None else headers.where(has_op(op_codes))
 
 
-def live_documents(tables: Tables, op_codes: OpCodes | None = None, scope: Scope = EVERYTHING) -> DataFrame:
+def live_documents(
+    tables: Tables, op_codes: OpCodes | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     return documents(tables, op_codes, scope).where(is_live())
 
 
@@ -67,7 +73,25 @@ def sales_orders(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
 
 def lines_of(tables: Tables, headers: DataFrame, *header_columns: ColumnOrName) -> DataFrame:
     """The lines of some documents, each with the chosen columns of its header."""
-    return join_selection(tables["doc_lines"], headers.select("doc_id", *header_columns), "doc_id", spread="line_no")
+    return join_selection(
+        tables["doc_lines"], headers.select("doc_id", *header_columns), "doc_id", spread="line_no"
+    )
+
+
+def with_product(
+    tables: Tables, lines: DataFrame, facts: DataFrame, how: str = "left"
+) -> DataFrame:
+    """Some lines joined to facts about their product, with the best sellers spread over tasks.
+
+    A fact replaces the line's own column of the same name.
+    """
+    lines = lines.drop(*(name for name in facts.columns if name != "product_id"))
+    return lookup(lines, facts, "product_id", how, spread=LINE_KEY, profile=tables["doc_lines"])
+
+
+def lines_with(tables: Tables, products: DataFrame) -> DataFrame:
+    """All lines of a selection of products, with the selection's columns."""
+    return join_selection(tables["doc_lines"], products, "product_id", spread=LINE_KEY)
 
 
 def is_sold_line() -> Column:

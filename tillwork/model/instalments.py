@@ -29,9 +29,13 @@ def signed(amount: str) -> Column:
     return (F.col(amount) * F.col("direction")).cast("decimal(19,2)")
 
 
-def settled_entries(tables: Tables, period: Period = ALL_TIME, accounts: Sequence[int] | None = None) -> DataFrame:
+def settled_entries(
+    tables: Tables, period: Period = ALL_TIME, accounts: Sequence[int] | None = None
+) -> DataFrame:
     """Instalments settled in the period, on any account or on the given ones."""
-    entries = tables["instalments"].where(F.col("settled_at").isNotNull() & period.holds("settled_at"))
+    entries = tables["instalments"].where(
+        F.col("settled_at").isNotNull() & period.holds("settled_at")
+    )
     return entries if accounts is None else entries.where(F.col("account_code").isin(*accounts))
 
 
@@ -41,13 +45,13 @@ def open_entries(tables: Tables, due: Period) -> DataFrame:
 
 
 def entries_of(entries: DataFrame, headers: DataFrame, *header_columns: ColumnOrName) -> DataFrame:
-    """The instalments of some documents. The chosen header columns replace their own of the same name."""
+    """The instalments of some documents. Chosen header columns replace those of the same name."""
     chosen = headers.select("doc_id", *header_columns)
     return join_selection(entries.drop(*chosen.columns[1:]), chosen, "doc_id", spread="entry_id")
 
 
 def instrument_groups_used(tables: Tables) -> DataFrame:
-    """Each ``doc_id`` once with every ``instrument_group`` among its instalments, settled or not."""
+    """Each ``doc_id`` once with every ``instrument_group`` among all of its instalments."""
     return (
         tables["instalments"]
         .join(current_codes(tables, "INSTRUMENT", instrument_group="code_group"), "instrument_code")

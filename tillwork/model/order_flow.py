@@ -39,7 +39,9 @@ def main_flow(tables: Tables, *codes: str) -> DataFrame:
     return tables["order_events"].where(is_main_flow() & is_event(*codes))
 
 
-def orders_with_event(tables: Tables, any_of: Sequence[str], none_of: Sequence[str] = ()) -> DataFrame:
+def orders_with_event(
+    tables: Tables, any_of: Sequence[str], none_of: Sequence[str] = ()
+) -> DataFrame:
     """Each ``order_number`` that has a main-flow event of the first set and none of the second."""
     events = main_flow(tables, *any_of, *none_of).where(F.col("order_number").isNotNull())
     verdicts = events.groupBy("order_number").agg(F.bool_and(is_event(*any_of)).alias("qualifies"))
@@ -49,10 +51,14 @@ def orders_with_event(tables: Tables, any_of: Sequence[str], none_of: Sequence[s
 def first_control_rows(tables: Tables, *columns: str) -> DataFrame:
     """One control row per ``order_number``: of several, the one with the lowest ``order_ref``."""
     numbered = tables["order_control"].where(F.col("order_number").isNotNull())
-    return numbered.groupBy("order_number").agg(*(F.min_by(name, "order_ref").alias(name) for name in columns))
+    return numbered.groupBy("order_number").agg(
+        *(F.min_by(name, "order_ref").alias(name) for name in columns)
+    )
 
 
 def reshipment_charge() -> Column:
-    """The carrier's charge in the first ``reshipments`` element with the row's ``reshipment_no``."""
-    matching = F.filter("reshipments", lambda element: element.reshipment_no == F.col("reshipment_no"))
+    """The charge in the first ``reshipments`` element with the row's ``reshipment_no``."""
+    matching = F.filter(
+        "reshipments", lambda element: element.reshipment_no == F.col("reshipment_no")
+    )
     return F.get(matching, 0)["carrier_charge"]

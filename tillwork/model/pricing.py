@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup
+from tillwork.model.documents import with_product
 from tillwork.sources.tables import Tables
 
 # History rows of these kinds are measurements. Every other kind is a change to the catalog.
@@ -21,7 +21,7 @@ _RATES = {
 
 
 def current_rates(tables: Tables, *rates: str) -> DataFrame:
-    """Per ``product_id``, any of ``cost``, ``price`` and ``list_price``, from one pass over the history.
+    """Per ``product_id``, any of ``cost``, ``price`` and ``list_price``, from a single pass.
 
     ``price`` is the one that took effect last, ``list_price`` the one in the highest-numbered list.
     """
@@ -37,7 +37,7 @@ def unit_costs(tables: Tables) -> DataFrame:
 
 def with_unit_cost(tables: Tables, lines: DataFrame) -> DataFrame:
     """Document lines with today's ``unit_cost`` in place of the one they were written with."""
-    return lookup(lines.drop("unit_cost"), unit_costs(tables), "product_id", spread="doc_id", profile=tables["doc_lines"])
+    return with_product(tables, lines, unit_costs(tables))
 
 
 def _winning_amount(rate: str) -> Column:

@@ -25,7 +25,9 @@ PLANNED, AIRED, RECORDED, SHOWN, CANCELLED = "P", "R", "G", "E", "C"
 _SLOT_LETTER_CODES = ("channel", "phone_number", "campaign_type", "status")
 
 
-def active_products(tables: Tables, brands: Sequence[str] | None = None, search: str | None = None) -> DataFrame:
+def active_products(
+    tables: Tables, brands: Sequence[str] | None = None, search: str | None = None
+) -> DataFrame:
     """The active products, optionally only of some brands or with a text in their name."""
     products = tables["products"].where("is_active")
     if brands is not None:
@@ -67,14 +69,16 @@ def is_listed() -> Column:
 
 
 def stores_marked(*spellings: str) -> Column:
-    """The distinct stores in which a listing of the product is spelled one of these ways. Never null."""
+    """The distinct stores with a listing that is spelled one of these ways. Never null."""
     listings = only_fields("listings", "store_code", "listed")
-    marked = F.filter(listings, lambda row: folded(row.listed).isin(*spellings) & row.store_code.isNotNull())
+    marked = F.filter(
+        listings, lambda row: folded(row.listed).isin(*spellings) & row.store_code.isNotNull()
+    )
     return F.coalesce(F.array_distinct(marked["store_code"]), F.array())
 
 
 def tv_slots(products: DataFrame, *fields: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per slot: ``product_id``, ``slot_no`` from 1, the ``keep`` columns and the slot's fields.
+    """One row per slot: ``product_id``, ``slot_no`` from 1, the ``keep`` columns and its fields.
 
     Letter codes are folded, and the status, which may be a whole word, is cut to its first letter.
     """

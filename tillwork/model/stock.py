@@ -16,6 +16,8 @@ from tillwork.operators.joins import lookup
 from tillwork.scope import Period, Scope
 from tillwork.sources.tables import Tables
 
+STOCK_KEY = ("product_id", "company", "location_code")
+
 # A component that may go negative is taken to suffice for this many kits.
 UNLIMITED_KITS = 1000
 
@@ -42,22 +44,23 @@ def stock_totals(tables: Tables) -> DataFrame:
 
 
 def with_stock(tables: Tables, products: DataFrame) -> DataFrame:
-    """Add the stock totals to a frame with a few rows per product. No stock row means none in stock."""
+    """Add the stock totals to a frame with a few rows per product. No stock row means 0."""
     joined = products.join(stock_totals(tables), "product_id", "left")
     return joined.withColumns({name: or_zero(name) for name in ("on_hand", "reserved", "balance")})
 
 
 def component_cover(tables: Tables) -> DataFrame:
-    """Per kit and component: its ``balance``, the kits that ``covers``, and how many are ``usable``.
+    """Per kit and component: its ``balance``, the kits that ``covers``, and those ``usable``.
 
     Kits do not compete for stock: each sees the whole balance of a shared component.
     """
-    needed = tables["kit_components"].where(F.col("quantity") > 0).select("kit_id", "component_id", "quantity")
-    for facts in (
-        stock_totals(tables).select(F.col("product_id").alias("component_id"), "balance"),
-        tables["products"].where("may_go_negative").select(F.col("product_id").alias("component_id"), "may_go_negative"),
-    ):
-        needed = lookup(needed, facts, "component_id", spread="kit_id", profile=tables["kit_components"])
+    components = tables["kit_components"].where(F.col("quantity") > 0)
+    component_id = F.col("product_id").alias("component_id")
+    balances = stock_totals(tables).select(component_id, "balance")
+    unlimited = tables["products"].where("may_go_negative").select(component_id, "may_go_negative")
+
+    needed = lookup(components, balances, "component_id", spread="kit_id")
+    needed = lookup(needed, unlimited, "component_id", spread="kit_id", profile=components)
     covers = floor_ratio(or_zero("balance"), "quantity")
     return needed.select(
         "kit_id",
@@ -76,7 +79,9 @@ def with_availability(tables: Tables, products: DataFrame) -> DataFrame:
     has none.
     """
     cover = component_cover(tables)
-    buildable = cover.groupBy(F.col("kit_id").alias("product_id")).agg(F.min("usable").alias("buildable"))
+    buildable = cover.groupBy(F.col("kit_id").alias("product_id")).agg(
+        F.min("usable").alias("buildable")
+    )
     available = F.when(is_kit(), or_zero("buildable")).otherwise(F.col("balance"))
     return (
         with_stock(tables, products)
@@ -87,18 +92,22 @@ def with_availability(tables: Tables, products: DataFrame) -> DataFrame:
 
 
 def reservations(tables: Tables, as_of: date) -> DataFrame:
-    """Per product, the ``reservation`` held by recent open documents whose operation reserves stock."""
+    """Per product, the ``reservation`` of recent open documents whose operation reserves stock."""
     recent = live_documents(tables, scope=Scope(Period.since_days_ago(RESERVATION_DAYS, as_of)))
     reserving = (
         recent.where("is_open")
         .join(code_versions(tables, "OPERATION", "op", effect="tag"), ["op", "op_version"])
         .where(F.col("effect") == RESERVES)
     )
-    return lines_of(tables, reserving).groupBy("product_id").agg(sum_quantity("quantity").alias("reservation"))
+    return (
+        lines_of(tables, reserving)
+        .groupBy("product_id")
+        .agg(sum_quantity("quantity").alias("reservation"))
+    )
 
 
 def stock_touches(tables: Tables, headers: DataFrame) -> DataFrame:
-    """Per product, ``touched_at``: the last change among these headers to it or, for a kit, to a component.
+    """Per product, ``touched_at``: these headers' last change to it or to one of its components.
 
     Lines are reduced to one row per product first, so a popular component meets its kits only once.
     """
@@ -109,14 +118,20 @@ def stock_touches(tables: Tables, headers: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.max("changed_at").alias("touched_at"))
     )
-    return with_containing_kits(tables, direct).groupBy("product_id").agg(F.max("touched_at").alias("touched_at"))
+    return (
+        with_containing_kits(tables, direct)
+        .groupBy("product_id")
+        .agg(F.max("touched_at").alias("touched_at"))
+    )
 
 
 def with_containing_kits(tables: Tables, products: DataFrame) -> DataFrame:
-    """A frame with one row per ``product_id``, plus a copy of each row under every kit that contains the product.
+    """A frame with one row per ``product_id``, plus a copy of each row for every kit it is in.
 
     A kit may come out several times; aggregate afterwards.
     """
     kits = tables["kit_components"].select(F.col("component_id").alias("product_id"), "kit_id")
     under_kits = lookup(kits, products, "product_id", "inner", spread="kit_id")
-    return products.unionByName(under_kits.drop("product_id").withColumnRenamed("kit_id", "product_id"))
+    return products.unionByName(
+        under_kits.drop("product_id").withColumnRenamed("kit_id", "product_id")
+    )

@@ -1 +1 @@
-"""DataFrame operators that know nothing of retail and keep working when one key is very frequent."""
+"""DataFrame operators that know nothing of retail and keep working when one key is hot."""

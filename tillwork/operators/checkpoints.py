@@ -22,8 +22,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+def materialize_counting(
+    frame: DataFrame, **conditions: Column
+) -> tuple[DataFrame, dict[str, int]]:
     """Materialize a frame and, in the same pass, count the rows that meet each condition."""
     counts = Observation()
-    observed = frame.observe(counts, *(F.count_if(test).alias(name) for name, test in conditions.items()))
+    observed = frame.observe(
+        counts, *(F.count_if(test).alias(name) for name, test in conditions.items())
+    )
     return materialize(observed), counts.get

@@ -36,7 +36,10 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
         )
         finished.append(walkers.where(arrived))
         walkers = lookup(walkers.where(~arrived), ahead, "root", "inner", spread="node").select(
-            *carried, "ahead.root", (F.col("depth") + F.col("ahead.depth")).alias("depth"), "ahead.arrived"
+            *carried,
+            "ahead.root",
+            (F.col("depth") + F.col("ahead.depth")).alias("depth"),
+            "ahead.arrived",
         )
     return reduce(DataFrame.unionByName, finished, walkers).select(
         *carried, *(F.when(arrived, F.col(name)).alias(name) for name in ("root", "depth"))
@@ -46,7 +49,9 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
 def _first_step(links: DataFrame, carried: list[str]) -> DataFrame:
     """Move every node to its parent, if it has one, and note whether that is known to be a root."""
     links = links.withColumn("parent", F.nullif("parent", "node"))
-    parents = links.select(F.col("node").alias("parent"), F.col("parent").isNull().alias("parent_is_root"))
+    parents = links.select(
+        F.col("node").alias("parent"), F.col("parent").isNull().alias("parent_is_root")
+    )
     has_parent = F.col("parent_is_root").isNotNull()
     return lookup(links, parents, "parent", spread="node").select(
         *carried,
@@ -77,13 +82,13 @@ def ancestors(tree: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``(high, low)`` with ``high > low``, each ``node`` and the ``root`` of its component.
+    """From edges ``(high, low)`` with ``high > low``, each ``node`` and its component's ``root``.
 
-    The root is the component's lowest node and has no row of its own. In every pass a node takes its
-    lowest neighbour as its parent. The edge to the parent moves up to the grandparent, and any other
-    edge is handed to the parents of its ends. Edges never multiply, and they stop moving when each
-    component is a star. See Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
-    Components" (2019).
+    The root is the component's lowest node and has no row of its own. In every pass a node takes
+    its lowest neighbour as its parent. The edge to the parent moves up to the grandparent, and any
+    other edge is handed to the parents of its ends. Edges never multiply, and they stop moving when
+    each component is a star. See Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+    Connected Components" (2019).
     """
     edges = materialize(edges.select("high", "low").distinct())
     while True:

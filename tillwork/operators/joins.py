@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large part of the rows.
+"""Joins that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight out of a shuffle. Most
 dimensions here are aggregates on the join key (latest cost per product, first row per order), which
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.columns import or_zero
+from tillwork.functions.columns import Names, as_names, or_zero
 from tillwork.operators.sizing import broadcast_limit, hot_key_hashes, is_small, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
@@ -21,56 +21,102 @@ _SLICES_PER_PARTITION = 4
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
-    on: str | Sequence[str],
+    on: Names,
     how: str = "left",
     *,
-    spread: str,
+    spread: Names,
     profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or a few, per key.
 
     A small dimension is left for Spark to broadcast. With a large one, the facts of each hot key
-    are dealt into slices by the ``spread`` column, which should vary within a key, and that key's
+    are dealt into slices by the ``spread`` columns, which should vary within a key, and that key's
     dimension row is repeated for every slice. ``profile`` is where to look for hot keys when the
     facts are costly to compute; pass the table they come from.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join does")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = as_names(on)
     hot = [] if is_small(dimension) else hot_key_hashes(facts if profile is None else profile, keys)
     if not hot:
         return facts.join(dimension, keys, how)
+    key_hash = _key_hash(facts, keys)
+    facts = _sliced(facts, key_hash, dealt=hot, spread=spread)
+    dimension = _sliced(dimension, key_hash, repeated=hot)
+    return facts.join(dimension, [*keys, "_slice"], how).drop("_slice")
 
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    # Equal values of different types hash differently, so both sides are hashed in the facts' types.
-    key_types = dict(facts.dtypes)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys)).isin(hot)
-    own_slice = F.when(is_hot, F.pmod(F.hash(spread), slices)).otherwise(0)
-    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
-    return (
-        facts.withColumn("_slice", own_slice)
-        .join(dimension.withColumn("_slice", every_slice), [*keys, "_slice"], how)
-        .drop("_slice")
-    )
 
+def join_many(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    *,
+    spread: tuple[str, str],
+    profile: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """An inner join in which either side may repeat a key, for results that list every match.
 
-def join_selection(facts: DataFrame, selection: DataFrame, key: str, *, spread: str) -> DataFrame:
+    Like :func:`lookup`, but ``spread`` and ``profile`` are given for both sides, and a key is dealt
+    out on whichever side it is hot.
+    """
+    if is_small(left) or is_small(right):
+        return left.join(right, key)
+    hot_left, hot_right = (hot_key_hashes(side, [key]) for side in profile or (left, right))
+    hot_right = sorted(set(hot_right) - set(hot_left))
+    if not hot_left and not hot_right:
+        return left.join(right, key)
+    key_hash = _key_hash(left, [key])
+    left = _sliced(left, key_hash, dealt=hot_left, spread=spread[0], repeated=hot_right)
+    right = _sliced(right, key_hash, dealt=hot_right, spread=spread[1], repeated=hot_left)
+    return left.join(right, [key, "_slice"]).drop("_slice")
+
+
+def join_selection(facts: DataFrame, selection: DataFrame, key: str, *, spread: Names) -> DataFrame:
     """Inner-join facts to the rows that a filter picked from a large table with one row per key.
 
-    Spark cannot tell how little a filter leaves, and would shuffle all the facts to find out. So the
-    selection, which must be flat and cheap to compute, is measured first. Its range of keys goes to the
-    scan of the facts: ids grow with time, so a report on one month skips the files of the others. It is
-    broadcast if it proves small enough, and joined by :func:`lookup` otherwise.
+    Spark cannot tell how little a filter leaves, and would shuffle all the facts to find out. So
+    the selection, which must be flat and cheap to compute, is measured first. Its range of keys
+    goes to the scan of the facts: ids grow with time, so a report on one month skips the files of
+    the others. It is broadcast if it proves small enough, and joined by :func:`lookup` otherwise.
     """
     if is_small(selection) or is_small(facts):
         return facts.join(selection, key)
-    lowest, highest, size = selection.agg(F.min(key), F.max(key), or_zero(F.sum(_row_bytes(selection)))).first()
+    lowest, highest, size = (
+        selection.agg(F.min(key), F.max(key), or_zero(F.sum(_row_bytes(selection)))).first()
+    )
     facts = facts.where(F.col(key).between(lowest, highest))
     if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(selection), key)
     return lookup(facts, selection, key, "inner", spread=spread)
 
 
+def _key_hash(frame: DataFrame, keys: list[str]) -> Column:
+    """The keys hashed in one frame's types, since equal values of other types hash differently."""
+    types = dict(frame.dtypes)
+    return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+
+
+def _sliced(
+    frame: DataFrame,
+    key_hash: Column,
+    dealt: Sequence[int] = (),
+    spread: Names = (),
+    repeated: Sequence[int] = (),
+) -> DataFrame:
+    """Add ``_slice``: any one for a ``dealt`` key, all for a ``repeated`` key, else the first.
+
+    A row's slice follows from its values, so a retried task sends it to the same place.
+    """
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    own = F.lit(0)
+    if dealt:
+        own = F.when(key_hash.isin(*dealt), F.pmod(F.hash(*as_names(spread)), slices)).otherwise(0)
+    if repeated:
+        last = F.when(key_hash.isin(*repeated), slices - 1).otherwise(own)
+        own = F.explode(F.sequence(own, last))
+    return frame.withColumn("_slice", own)
+
+
 def _row_bytes(frame: DataFrame) -> Column:
     """The size of a flat row in memory: a word per column, one for the null flags, and the text."""
     texts = (or_zero(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string")

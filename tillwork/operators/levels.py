@@ -11,7 +11,10 @@ from tillwork.functions.columns import first_label
 
 
 def drill_levels(
-    frame: DataFrame, levels: Mapping[str, Sequence[str]], measures: Sequence[Column], label: str = "grain"
+    frame: DataFrame,
+    levels: Mapping[str, Sequence[str]],
+    measures: Sequence[Column],
+    label: str = "grain",
 ) -> DataFrame:
     """Aggregate at each named level. Keys that a level does not use are null on its rows.
 
@@ -23,8 +26,12 @@ def drill_levels(
     def grouping_id(level: Sequence[str]) -> int:
         return sum(1 << position for position, key in enumerate(reversed(keys)) if key not in level)
 
-    level_name = first_label({name: F.grouping_id() == grouping_id(level) for name, level in keyed.items()})
+    level_name = first_label(
+        {name: F.grouping_id() == grouping_id(level) for name, level in keyed.items()}
+    )
     rows = frame.groupingSets(list(keyed.values()), *keys).agg(*measures, level_name.alias(label))
     for name in levels.keys() - keyed.keys():
-        rows = rows.unionByName(frame.agg(*measures, F.lit(name).alias(label)), allowMissingColumns=True)
+        rows = rows.unionByName(
+            frame.agg(*measures, F.lit(name).alias(label)), allowMissingColumns=True
+        )
     return rows.select(label, *rows.columns[:-1])

@@ -13,7 +13,7 @@ from tillwork.operators.sizing import hot_key_hashes
 
 
 def top_rows(frame: DataFrame, order_by: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """The first ``count`` rows with their ``place`` from 1. Each task passes on only its own best."""
+    """The first ``count`` rows with their ``place`` from 1. Tasks pass on only their own best."""
     best = frame.orderBy(*order_by).limit(count)
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order_by)))
 
@@ -29,7 +29,9 @@ def top_rows_per_key(
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
+) -> DataFrame:
     """The first row of every key. ``F.desc`` puts nulls last, as "latest" needs."""
     return top_rows_per_key(frame, keys, order_by, 1).drop("place")
 
@@ -47,18 +49,30 @@ def running_counts(
     the ranges before it, so a group of any size is spread over all tasks.
     """
     # Range bounds differ from one evaluation to the next, so they are fixed by writing them down.
-    ranged = materialize(frame.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        frame.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
+    )
     piece = [*within, "_range"]
 
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy(*piece).agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))
+    earlier = (
+        Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    totals = ranged.groupBy(*piece).agg(
+        *(F.count_if(test).alias(name) for name, test in conditions.items())
+    )
     # Only the first group of a range can have begun before it: at most one row per range.
-    carried = totals.select(*piece, *(F.sum(name).over(earlier).alias(f"_{name}") for name in conditions)).dropna()
+    carried = (
+        totals.select(*piece, *(F.sum(name).over(earlier).alias(f"_{name}") for name in conditions))
+        .dropna()
+    )
 
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.join(F.broadcast(carried), piece, "left").select(
         *frame.columns,
-        *((or_zero(f"_{name}") + F.count_if(test).over(so_far)).alias(name) for name, test in conditions.items()),
+        *(
+            (or_zero(f"_{name}") + F.count_if(test).over(so_far)).alias(name)
+            for name, test in conditions.items()
+        ),
     )
 
 

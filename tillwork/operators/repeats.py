@@ -1,0 +1,26 @@
+"""Getting rid of repeated rows before they are shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_repeats(frame: DataFrame) -> DataFrame:
+    """Keep at least one of each distinct row, and few enough that no task is flooded by its copies.
+
+    A table is simply made distinct. Spark deduplicates a stream only after shuffling every copy to
+    one task, so a stream is made distinct within each Arrow batch, which needs neither shuffle nor
+    state.
+    """
+    if not frame.isStreaming:
+        return frame.distinct()
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).cast(batch.schema).to_batches()
+
+    return frame.mapInArrow(distinct_per_batch, frame.schema)

@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tillwork.functions.columns import Names, as_names
 from tillwork.operators.joins import lookup
 
 
 def update_rows(
     table: DataFrame,
     changes: DataFrame,
-    on: str | Sequence[str],
+    on: Names,
     assignments: Mapping[str, Column],
+    *,
     spread: str | None = None,
 ) -> DataFrame:
-    """Apply the assignments to the rows that have a match in ``changes``, and keep all others as they are.
+    """Apply the assignments to the rows with a match in ``changes``, and keep all others.
 
-    ``changes`` has one row per key; assignments see that row as the struct ``change``. Columns keep their
-    order and type. If keys repeat in the table, name a column that varies within a key as ``spread``.
+    ``changes`` has one row per key; assignments see that row as the struct ``change``. Columns keep
+    their order and type. If keys repeat in the table, name a column that varies within a key as
+    ``spread``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = as_names(on)
     changes = changes.select(*keys, F.struct(*changes.columns).alias("change"))
-    joined = lookup(table, changes, keys, spread=spread) if spread else table.join(changes, keys, "left")
+    joined = (
+        lookup(table, changes, keys, spread=spread) if spread else table.join(changes, keys, "left")
+    )
 
     def updated(name: str, value: Column) -> Column:
         stored_type = table.schema[name].dataType
         value = value.cast(stored_type) if isinstance(stored_type, AtomicType) else value
         return F.when(F.col("change").isNotNull(), value).otherwise(F.col(name))
 
-    return joined.withColumns({name: updated(name, value) for name, value in assignments.items()}).select(*table.columns)
+    return (
+        joined.withColumns({name: updated(name, value) for name, value in assignments.items()})
+        .select(*table.columns)
+    )

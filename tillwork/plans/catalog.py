@@ -1,4 +1,4 @@
-"""The jobs by name. A public function whose first parameters are ``spark`` and ``source`` is a job."""
+"""The jobs by name. A job is a public function that takes ``spark`` and ``source`` first."""
 
 from __future__ import annotations
 
@@ -19,19 +19,23 @@ JOB_PACKAGES = ("tillwork.reports", "tillwork.maintenance", "tillwork.streaming"
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every report, drill level, maintenance job and streaming job, in the order of their modules."""
+    """Every report, drill level, maintenance job and streaming job, module by module."""
     found: dict[str, Job] = {}
     for module in _modules():
         for name, function in vars(module).items():
             if _is_job(module, name, function) and found.setdefault(name, function) is not function:
-                raise ImportError(f"{module.__name__} and {found[name].__module__} both define the job {name}")
+                raise ImportError(
+                    f"{module.__name__} and {found[name].__module__} both define the job {name}"
+                )
     return found
 
 
 def find_job(name: str) -> Job:
     if name not in jobs():
         similar = difflib.get_close_matches(name, jobs())
-        raise ValueError(f"there is no job called {name}" + (f"; try {', '.join(similar)}" if similar else ""))
+        raise ValueError(
+            f"there is no job called {name}" + (f"; try {', '.join(similar)}" if similar else "")
+        )
     return jobs()[name]
 
 
@@ -42,5 +46,9 @@ def _modules() -> Iterator[ModuleType]:
 
 
 def _is_job(module: ModuleType, name: str, member: object) -> bool:
-    is_own_public = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    is_own_public = (
+        inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    )
     return is_own_public and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]

@@ -54,13 +54,21 @@ def _describe(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = find_job(arguments.job)
     payment = arguments.payment and [PAYMENT_STATUSES[status] for status in arguments.payment]
-    scope = Scope(Period(arguments.start, arguments.end), arguments.ops, payment, arguments.sellers, arguments.partners)
+    scope = Scope(
+        Period(arguments.start, arguments.end),
+        arguments.ops,
+        payment,
+        arguments.sellers,
+        arguments.partners,
+    )
     spark = build_session(arguments.master)
     options = read_options(spark, job, dict(arguments.set))
     if "as_of" in inspect.signature(job).parameters:
         options["as_of"] = arguments.as_of
     source = arguments.data or database_tables(spark, arguments.database)
-    rows = run_named_report(spark, source, arguments.job, scope, arguments.where, arguments.out, **options)
+    rows = run_named_report(
+        spark, source, arguments.job, scope, arguments.where, arguments.out, **options
+    )
     rows.show(arguments.rows)
 
 
@@ -102,18 +110,34 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder that holds the tables")
     source.add_argument("--database", help="catalog database that holds the tables")
     run.add_argument("--out", required=True, help="folder to publish to")
-    run.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="business date; default today")
-    run.add_argument("--from", dest="start", type=date.fromisoformat, help="first day of the period")
+    run.add_argument(
+        "--as-of",
+        type=date.fromisoformat,
+        default=date.today(),
+        help="business date; default today",
+    )
+    run.add_argument(
+        "--from", dest="start", type=date.fromisoformat, help="first day of the period"
+    )
     run.add_argument("--to", dest="end", type=date.fromisoformat, help="last day of the period")
     run.add_argument("--ops", nargs="+", type=int, help="operation codes")
     run.add_argument("--payment", nargs="+", choices=PAYMENT_STATUSES)
     run.add_argument("--sellers", nargs="+", type=int, help="seller codes")
     run.add_argument("--partners", nargs="+", type=int, help="customer or supplier ids")
     run.add_argument("--where", help="SQL condition on the result's columns")
-    run.add_argument("--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="a job's option")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="NAME=VALUE",
+        help="a job's option",
+    )
     run.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
-    show = commands.add_parser("show", help="list a folder's tables, or print the first rows of one")
+    show = commands.add_parser(
+        "show", help="list a folder's tables, or print the first rows of one"
+    )
     show.set_defaults(command=_show)
     show.add_argument("folder")
     show.add_argument("table", nargs="?")

@@ -11,13 +11,14 @@ from importlib.resources import files
 from tillwork.plans.catalog import Job
 
 
-def expected_sql(job: Job) -> str | None:
-    """A complete statement for a job's result; ``None`` if SQL cannot state it."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return over_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+def statement_beside(job: Job, name: str) -> str | None:
+    """The text of a statement in a job's ``sql`` folder; ``None`` if there is none of that name."""
+    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{name}.sql"
+    return statement.read_text("utf-8") if statement.is_file() else None
 
 
-def over_shared_views(statement: str) -> str:
-    """A statement with the definitions of the shared views put before it."""
-    views = files("tillwork.model") / "sql" / "shared_views.sql"
-    return f"{views.read_text('utf-8')}SELECT * FROM (\n{statement}\n)"
+def expected_sql(job: Job, name: str | None = None) -> str | None:
+    """A complete query for a job's result, or the one of another name that lies beside it."""
+    statement = statement_beside(job, name or job.__name__)
+    views = (files("tillwork.model") / "sql" / "shared_views.sql").read_text("utf-8")
+    return statement and f"{views}SELECT * FROM (\n{statement})"

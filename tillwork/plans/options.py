@@ -22,20 +22,24 @@ _FLAGS = {"true": True, "false": False}
 def option_types(job: Job) -> dict[str, object]:
     """The type of each argument that is particular to a job."""
     hints = typing.get_type_hints(job)
-    return {name: hint for name, hint in hints.items() if name not in (*COMMON_PARAMETERS, "return")}
+    return {
+        name: hint for name, hint in hints.items() if name not in (*COMMON_PARAMETERS, "return")
+    }
 
 
 def read_options(spark: SparkSession, job: Job, texts: Mapping[str, str]) -> dict[str, object]:
     """Typed values for a job's arguments.
 
-    Lists are separated by commas, a period is ``start..end``, a DataFrame is the path of a Parquet table,
-    and ``none`` clears an optional argument.
+    Lists are separated by commas, a period is ``start..end``, a DataFrame is the path of a Parquet
+    table, and ``none`` clears an optional argument.
     """
     types = option_types(job)
     options = {}
     for name, text in texts.items():
         if name not in types:
-            raise ValueError(f"{job.__name__} has no option {name}; it has: {', '.join(types) or 'none'}")
+            raise ValueError(
+                f"{job.__name__} has no option {name}; it has: {', '.join(types) or 'none'}"
+            )
         try:
             options[name] = _read(spark, types[name], text)
         except (ValueError, KeyError, InvalidOperation):
@@ -46,7 +50,9 @@ def read_options(spark: SparkSession, job: Job, texts: Mapping[str, str]) -> dic
 def _read(spark: SparkSession, hint: object, text: str) -> object:
     origin, arguments = typing.get_origin(hint), typing.get_args(hint)
     if origin in (UnionType, typing.Union):
-        return None if NoneType in arguments and text == "none" else _read(spark, arguments[0], text)
+        return (
+            None if NoneType in arguments and text == "none" else _read(spark, arguments[0], text)
+        )
     if origin is Sequence:
         return tuple(_read(spark, arguments[0], part) for part in text.split(",") if part)
     if hint is Period:

@@ -24,8 +24,8 @@ def run_named_report(
 ) -> DataFrame:
     """Run a report or drill level, publish its rows in ``out_dir`` under its name, and return them.
 
-    ``where`` is a SQL condition on the result's columns, for drilling into one key. ``options`` are the
-    job's own arguments. An argument that the job cannot honour is an error, never ignored.
+    ``where`` is a SQL condition on the result's columns, for drilling into one key. ``options`` are
+    the job's own arguments. An argument that the job cannot honour is an error, never ignored.
     """
     job = find_job(report)
     out_dir = output_folder(spark, out_dir).uri
@@ -33,7 +33,9 @@ def run_named_report(
     return publish_table(report, rows.where(where) if where else rows, out_dir)
 
 
-def job_arguments(job: Job, scope: Scope, out_dir: OutDir, options: dict[str, object]) -> dict[str, object]:
+def job_arguments(
+    job: Job, scope: Scope, out_dir: OutDir, options: dict[str, object]
+) -> dict[str, object]:
     """The keyword arguments with which to call a job, checked against its signature."""
     signature = inspect.signature(job)
     arguments = dict(options)
@@ -42,7 +44,9 @@ def job_arguments(job: Job, scope: Scope, out_dir: OutDir, options: dict[str, ob
     if "scope" in signature.parameters:
         arguments["scope"] = scope
     elif scope.at_any_date() != EVERYTHING:
-        raise ValueError(f"{job.__name__} cannot be narrowed by operation, payment, seller or partner")
+        raise ValueError(
+            f"{job.__name__} cannot be narrowed by operation, payment, seller or partner"
+        )
     elif scope != EVERYTHING:
         arguments["period"] = scope.period
     try:

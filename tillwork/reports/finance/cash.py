@@ -24,12 +24,17 @@ BANK_ACCOUNTS = (4, 5, 6, 7, 11)
 
 
 def cash_movement_detail(
-    spark: SparkSession, source: Source, period: Period = ALL_TIME, accounts: Sequence[int] = CASH_ACCOUNTS
+    spark: SparkSession,
+    source: Source,
+    period: Period = ALL_TIME,
+    accounts: Sequence[int] = CASH_ACCOUNTS,
 ) -> DataFrame:
     """Income and expense per day, account, cost centre, instrument and memo."""
     return (
         _cash_entries(open_tables(spark, source), period, accounts)
-        .groupBy(day_of("settled_at"), "account_code", "center_code", "center", "instrument_code", "memo")
+        .groupBy(
+            day_of("settled_at"), "account_code", "center_code", "center", "instrument_code", "memo"
+        )
         .agg(
             F.count("*").alias("entries"),
             sum_amount("amount_cheque", where=is_income(), empty=0).alias("income"),
@@ -42,7 +47,14 @@ def cash_movement_detail(
 def petty_cash(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
     """The petty cash book, entry by entry."""
     return _cash_entries(open_tables(spark, source), period, [PETTY_CASH_ACCOUNT]).select(
-        "entry_id", "settled_at", "direction", "center_code", "center", "instrument_code", "memo", "amount_cheque"
+        "entry_id",
+        "settled_at",
+        "direction",
+        "center_code",
+        "center",
+        "instrument_code",
+        "memo",
+        "amount_cheque",
     )
 
 
@@ -64,11 +76,16 @@ def cash_movements(
         "petty_cash": petty_cash(spark, tables, period),
     }
     detail = publish_tables(spark, details, out_dir)["cash_movement_detail"]
-    return detail.groupBy(*by).agg(F.sum("entries").alias("entries"), *amount_sums("income", "expense", "settled"))
+    return detail.groupBy(*by).agg(
+        F.sum("entries").alias("entries"), *amount_sums("income", "expense", "settled")
+    )
 
 
 def bank_transfers(
-    spark: SparkSession, source: Source, period: Period = ALL_TIME, accounts: Sequence[int] = BANK_ACCOUNTS
+    spark: SparkSession,
+    source: Source,
+    period: Period = ALL_TIME,
+    accounts: Sequence[int] = BANK_ACCOUNTS,
 ) -> DataFrame:
     """Each side of every transfer between the company's own accounts, as a credit or a debit."""
     tables = open_tables(spark, source)
@@ -88,18 +105,26 @@ def bank_transfers(
 
 
 def declared_balances(
-    spark: SparkSession, source: Source, period: Period = ALL_TIME, accounts: Sequence[int] = BANK_ACCOUNTS
+    spark: SparkSession,
+    source: Source,
+    period: Period = ALL_TIME,
+    accounts: Sequence[int] = BANK_ACCOUNTS,
 ) -> DataFrame:
     """The bank balances that the treasury enters by hand: the last one per account and day."""
     balances = daily_values(open_tables(spark, source)["code_lists"], "BALANCE")
     chosen = balances.where(F.col("code").isin(*accounts) & period.holds("day"))
-    return chosen.select(F.col("code").alias("account_code"), "day", F.col("amount").alias("balance"))
+    return chosen.select(
+        F.col("code").alias("account_code"), "day", F.col("amount").alias("balance")
+    )
 
 
 def daily_cash_position(
-    spark: SparkSession, source: Source, period: Period = ALL_TIME, accounts: Sequence[int] = BANK_ACCOUNTS
+    spark: SparkSession,
+    source: Source,
+    period: Period = ALL_TIME,
+    accounts: Sequence[int] = BANK_ACCOUNTS,
 ) -> DataFrame:
-    """Net cash per day and for the day's month, beside transfers and the balances entered by hand."""
+    """Net cash per day and for its month, beside transfers and the balances entered by hand."""
     tables = open_tables(spark, source)
 
     def settled(where: Column) -> Column:
@@ -115,7 +140,11 @@ def daily_cash_position(
             settled(is_transfer & is_expense()).alias("transfers_out"),
         )
     )
-    balances = declared_balances(spark, tables, period, accounts).groupBy("day").agg(sum_amount("balance").alias("declared"))
+    balances = (
+        declared_balances(spark, tables, period, accounts)
+        .groupBy("day")
+        .agg(sum_amount("balance").alias("declared"))
+    )
     month_net = F.sum("net").over(Window.partitionBy(month_of("day")))
     return flows.join(balances, "day", "full").select(
         "day",
@@ -129,4 +158,6 @@ def daily_cash_position(
 
 def _cash_entries(tables: Tables, period: Period, accounts: Sequence[int]) -> DataFrame:
     entries = settled_entries(tables, period, accounts).where(is_income() | is_expense())
-    return entries.join(current_codes(tables, "CENTER", center=F.rtrim("name")), "center_code", "left")
+    return entries.join(
+        current_codes(tables, "CENTER", center=F.rtrim("name")), "center_code", "left"
+    )

@@ -46,7 +46,10 @@ def signed_ledger(
     accounts: Sequence[int] = LEDGER_ACCOUNTS,
     company: int = MAIN_COMPANY,
 ) -> DataFrame:
-    """One company's settled entries, returns apart, signed and with partner, cost centre and its parent."""
+    """One company's settled entries, signed, with partner, cost centre and parent centre.
+
+    Refunds for returns are left out.
+    """
     tables = open_tables(spark, source)
     parent_or_self = F.when(F.col("parent_code") < 0, F.col("code")).otherwise(F.col("parent_code"))
     entries = settled_entries(tables, period, accounts).where(
@@ -60,7 +63,14 @@ def signed_ledger(
     return (
         lookup(entries, partners, "partner_id", "inner", spread="entry_id")
         .join(current_codes(tables, "CENTER", parent_center=parent_or_self), "center_code")
-        .select("entry_id", "settled_at", amount.alias("amount"), "partner", "center_code", "parent_center")
+        .select(
+            "entry_id",
+            "settled_at",
+            amount.alias("amount"),
+            "partner",
+            "center_code",
+            "parent_center",
+        )
     )
 
 
@@ -73,7 +83,8 @@ def allocated_entries(
 ) -> DataFrame:
     """Settled entries, signed, with shared ones split over cost centres by their percentages.
 
-    Pieces are not rounded, and percentages that miss 100 are not rescaled, so the gap stays visible.
+    Pieces are not rounded, and percentages that miss 100 are not rescaled, so the gap stays
+    visible.
     """
     whole = F.array(F.struct("center_code", F.lit(100).alias("share")))
     pieces = F.explode(F.when(F.col("is_allocated"), F.col("allocations")).otherwise(whole))
@@ -81,7 +92,9 @@ def allocated_entries(
     return (
         _result_entries(open_tables(spark, source), period, accounts, company)
         .withColumn("piece", pieces)
-        .select("entry_id", "settled_at", "nature_code", "direction", "piece.*", amount.alias("amount"))
+        .select(
+            "entry_id", "settled_at", "nature_code", "direction", "piece.*", amount.alias("amount")
+        )
     )
 
 
@@ -92,7 +105,7 @@ def result_by_nature(
     accounts: Sequence[int] = RESULT_ACCOUNTS,
     company: int | None = None,
 ) -> DataFrame:
-    """Signed totals per parent account class, account class and direction, without any splitting."""
+    """Signed totals per parent account class, account class and direction, without splitting."""
     tables = open_tables(spark, source)
     return (
         _result_entries(tables, period, accounts, company)
@@ -121,18 +134,28 @@ def allocated_ledger(
         "result_by_nature": result_by_nature(spark, tables, period, accounts, company),
     }
     pieces = publish_tables(spark, details, out_dir)["allocated_entries"]
-    first_digit = F.substring(F.abs(F.col("center_code").cast("bigint")).cast("string"), 1, 1).cast("int")
+    first_digit = (
+        F.substring(F.abs(F.col("center_code").cast("bigint")).cast("string"), 1, 1).cast("int")
+    )
     return (
         pieces.groupBy(month_of("settled_at"), "nature_code", "center_code", "direction")
         .agg(sum_amount("amount").alias("amount"))
         .withColumn("root_center", first_digit * 10000)
         .join(current_codes(tables, "NATURE", parent_nature="parent_code"), "nature_code", "left")
-        .select("month", "nature_code", "center_code", "direction", "root_center", "parent_nature", "amount")
+        .select(
+            "month",
+            "nature_code",
+            "center_code",
+            "direction",
+            "root_center",
+            "parent_nature",
+            "amount",
+        )
     )
 
 
 def income_statement(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
-    """Monthly revenue of each line of business, the subscription site included, and the cost of goods."""
+    """Monthly revenue per line of business, subscriptions included, and the cost of goods."""
     tables = open_tables(spark, source)
     return (
         _channel_revenue(tables, period)
@@ -141,13 +164,17 @@ def income_statement(spark: SparkSession, source: Source, period: Period = ALL_T
     )
 
 
-def _result_entries(tables: Tables, period: Period, accounts: Sequence[int], company: int | None) -> DataFrame:
+def _result_entries(
+    tables: Tables, period: Period, accounts: Sequence[int], company: int | None
+) -> DataFrame:
     entries = settled_entries(tables, period, accounts).where(~F.col("is_forecast"))
     return entries if company is None else entries.where(F.col("company") == company)
 
 
 def _channel_revenue(tables: Tables, period: Period) -> DataFrame:
-    is_earned_wholesale = (F.col("terms") != NON_REVENUE_TERMS) & (is_paid() | (F.col("sector") == COMMERCIAL_SECTOR))
+    is_earned_wholesale = (F.col("terms") != NON_REVENUE_TERMS) & (
+        is_paid() | (F.col("sector") == COMMERCIAL_SECTOR)
+    )
     line = first_label(
         {
             "call_center": has_op((ops.OUTBOUND_PHONE, ops.INBOUND_PHONE)) & is_paid(),
@@ -163,7 +190,9 @@ def _channel_revenue(tables: Tables, period: Period) -> DataFrame:
 def _subscription_revenue(tables: Tables, period: Period) -> DataFrame:
     payments = tables["partners"].select(F.inline("access_payments"))
     payments = payments.where(F.col("paid_at").isNotNull() & period.holds("paid_at"))
-    line = first_label({name: folded("method") == method for name, method in SUBSCRIPTION_LINES.items()})
+    line = first_label(
+        {name: folded("method") == method for name, method in SUBSCRIPTION_LINES.items()}
+    )
     return _statement_lines(payments, "paid_at", line, F.col("amount"))
 
 
@@ -177,7 +206,9 @@ def _cost_of_goods(tables: Tables, period: Period) -> DataFrame:
         .agg(F.sum("quantity").alias("quantity"))
         .join(unit_costs(tables), "product_id", "left")
     )
-    return _statement_lines(shipped, "month", F.lit("cost_of_goods"), extended("quantity", "unit_cost"))
+    return _statement_lines(
+        shipped, "month", F.lit("cost_of_goods"), extended("quantity", "unit_cost")
+    )
 
 
 def _statement_lines(rows: DataFrame, moment: str, line: Column, amount: Column) -> DataFrame:

@@ -30,9 +30,14 @@ def payables_by_document(
 ) -> DataFrame:
     """What is still to be paid on each confirmed purchase or purchase order, per due date."""
     tables = open_tables(spark, source)
-    purchases = live_documents(tables, ops.PAYABLE_PURCHASE_ORDERS + PAYABLE_PURCHASES).where(is_confirmed())
+    purchases = (
+        live_documents(tables, ops.PAYABLE_PURCHASE_ORDERS + PAYABLE_PURCHASES)
+        .where(is_confirmed())
+    )
     is_forecast = F.col("is_forecast")
-    due = open_entries(tables, Period(as_of, until)).where(F.col("account_code").isin(*PAYING_ACCOUNTS))
+    due = open_entries(tables, Period(as_of, until)).where(
+        F.col("account_code").isin(*PAYING_ACCOUNTS)
+    )
     return (
         entries_of(due.where(is_forecast.isNotNull()), purchases, "partner_id")
         .groupBy(payment_week("due_date"), "due_date", "doc_id", "partner_id")
@@ -52,22 +57,27 @@ def payables_calendar(
     until: date | None = None,
     out_dir: OutDir = None,
 ) -> DataFrame:
-    """Coming supplier payments, actual and forecast, per week. What falls due at a weekend is paid after it.
+    """Coming supplier payments, actual and forecast, per week.
 
+    Weeks run from Saturday to Friday, because what falls due at a weekend is paid after it.
     Publishes ``payables_by_document`` and ``payables_by_day``, which add up to the weeks.
     """
     totals = [F.sum("entries").alias("entries"), *amount_sums("actual", "forecast", "total")]
     with publish(spark, out_dir) as release:
-        by_document = release.write("payables_by_document", payables_by_document(spark, source, as_of, until))
-        by_day = release.write("payables_by_day", by_document.groupBy("week", "due_date").agg(*totals))
+        by_document = release.write(
+            "payables_by_document", payables_by_document(spark, source, as_of, until)
+        )
+        by_day = release.write(
+            "payables_by_day", by_document.groupBy("week", "due_date").agg(*totals)
+        )
     return by_day.groupBy("week").agg(*totals)
 
 
 def barter_entries(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
     """The signed entries of every barter partner: credit positive, each kind of debit negative.
 
-    Barter orders enter by their instalments, on the due date. Invoices and open orders enter by their
-    total, on the document date.
+    Barter orders enter by their instalments, on the due date. Invoices and open orders enter by
+    their total, on the document date.
     """
     tables = open_tables(spark, source)
     is_credit = has_op(ops.BARTER_SALE)
@@ -96,7 +106,9 @@ def barter_entries(spark: SparkSession, source: Source, period: Period = ALL_TIM
     return entries.where(F.col("partner_id").isNotNull() & period.holds("day"))
 
 
-def barter_balance(spark: SparkSession, source: Source, period: Period = ALL_TIME, out_dir: OutDir = None) -> DataFrame:
+def barter_balance(
+    spark: SparkSession, source: Source, period: Period = ALL_TIME, out_dir: OutDir = None
+) -> DataFrame:
     """Each barter partner's credit against what was ordered from it, and against what it invoiced.
 
     Publishes ``barter_entries``.
@@ -114,7 +126,10 @@ def barter_balance(spark: SparkSession, source: Source, period: Period = ALL_TIM
         .groupBy("partner_id")
         .agg(
             total("credit").alias("credit"),
-            *(to_amount(-total(kind)).alias(kind) for kind in ("debit", "invoiced_debit", "open_debit")),
+            *(
+                to_amount(-total(kind)).alias(kind)
+                for kind in ("debit", "invoiced_debit", "open_debit")
+            ),
             total("credit", "debit").alias("order_balance"),
             total("credit", "invoiced_debit", "open_debit").alias("invoice_balance"),
         )

@@ -32,13 +32,14 @@ from tillwork.model.documents import (
 from tillwork.model.instalments import entries_of, open_entries, settled_entries
 from tillwork.model.order_flow import first_control_rows
 from tillwork.operators.checkpoints import materialize
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import join_many, lookup
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Period, Scope
 from tillwork.sources.tables import Source, open_tables
 
 WEB_SLIP_TERMS = 33
 
-# How the names begin of terms under which customers type in the amount themselves: slips and deposits.
+# How the names begin of terms under which customers type in the amount themselves: slips and
+# deposits.
 SELF_PAID_TERMS = ("BOLETO", "DEPOSIT")
 
 
@@ -48,17 +49,32 @@ def unpaid_slips(
     """The call list of bank slips on web orders that are due and unpaid, with store and contact."""
     tables = open_tables(spark, source)
     orders = live_documents(tables, ops.WEB).where(F.col("terms") == WEB_SLIP_TERMS)
-    customers = tables["partners"].select("partner_id", F.rtrim("name").alias("customer"), *trimmed("phone", "email"))
+    customers = tables["partners"].select(
+        "partner_id", F.rtrim("name").alias("customer"), *trimmed("phone", "email")
+    )
     stores = first_control_rows(tables, "store_code")
-
-    slips = entries_of(open_entries(tables, Period(due_since, as_of)), orders, "order_number", "partner_id")
-    slips = lookup(slips, customers, "partner_id", "inner", spread="entry_id", profile=orders)
-    slips = lookup(slips, stores, "order_number", "inner", spread="entry_id", profile=orders)
-    return slips.select("entry_id", "order_number", "due_date", "amount_due", "store_code", "customer", "phone", "email")
+    contacts = lookup(orders, customers, "partner_id", "inner", spread="doc_id")
+    contacts = lookup(contacts, stores, "order_number", "inner", spread="doc_id", profile=orders)
+
+    overdue = open_entries(tables, Period(due_since, as_of))
+    slips = lookup(overdue, contacts, "doc_id", "inner", spread="entry_id")
+    return slips.select(
+        "entry_id",
+        "order_number",
+        "due_date",
+        "amount_due",
+        "store_code",
+        "customer",
+        "phone",
+        "email",
+    )
 
 
 def slip_conversion(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, by: Sequence[str] = ("month", "op")
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    by: Sequence[str] = ("month", "op"),
 ) -> DataFrame:
     """How much of what is ordered on bank slips gets paid. A cancelled order counts as unpaid."""
     paid = is_live() & is_paid()
@@ -74,12 +90,15 @@ def slip_conversion(
             sum_amount("total", where=paid, empty=0).alias("paid_total"),
             sum_amount("total", where=unpaid, empty=0).alias("unpaid_total"),
         )
-        .withColumn("paid_pct", ratio(100 * F.col("paid_total"), F.col("paid_total") + F.col("unpaid_total")))
+        .withColumn(
+            "paid_pct",
+            ratio(100 * F.col("paid_total"), F.col("paid_total") + F.col("unpaid_total")),
+        )
     )
 
 
 def underpayments(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Slips and deposits settled for less than was due, with the seller and supervisor who follow up.
+    """Slips and deposits settled for less than was due, with their seller and supervisor.
 
     The scope's period applies to the day of settlement.
     """
@@ -87,20 +106,33 @@ def underpayments(spark: SparkSession, source: Source, scope: Scope = EVERYTHING
     is_self_paid = reduce(or_, (F.upper("name").startswith(prefix) for prefix in SELF_PAID_TERMS))
     orders = (
         sales_orders(tables, scope.at_any_date())
-        .join(code_versions(tables, "TERMS", "terms", is_self_paid=is_self_paid), ["terms", "terms_version"])
+        .join(
+            code_versions(tables, "TERMS", "terms", is_self_paid=is_self_paid),
+            ["terms", "terms_version"],
+        )
         .where("is_self_paid")
         .join(current_codes(tables, "SELLER", supervisor_code="parent_code"), "seller_code")
         .join(current_codes(tables, "SELLER", "supervisor_code"), "supervisor_code")
     )
     shortfall = to_amount(F.col("amount_due") - F.col("amount_settled"))
-    underpaid = settled_entries(tables, scope.period).where(F.col("amount_settled") < F.col("amount_due"))
+    underpaid = settled_entries(tables, scope.period).where(
+        F.col("amount_settled") < F.col("amount_due")
+    )
     return entries_of(underpaid, orders, "seller_code", "supervisor_code").select(
-        "entry_id", "doc_id", "settled_at", shortfall.alias("shortfall"), "seller_code", "supervisor_code"
+        "entry_id",
+        "doc_id",
+        "settled_at",
+        shortfall.alias("shortfall"),
+        "seller_code",
+        "supervisor_code",
     )
 
 
 def orders_by_bank_reference(spark: SparkSession, source: Source, search: str = "77") -> DataFrame:
-    """The live or cancelled documents behind a fragment of a bank reference, to place a stray payment."""
+    """The documents behind a fragment of a bank reference, for placing a stray payment.
+
+    Cancelled documents are searched too: a slip is often paid after its order has lapsed.
+    """
     tables = open_tables(spark, source)
     matching = tables["instalments"].where(contains_text("bank_reference", search))
     found = materialize(matching.groupBy("doc_id").agg(F.count("*").alias("matches")))
@@ -110,11 +142,19 @@ def orders_by_bank_reference(spark: SparkSession, source: Source, search: str =
         .groupBy("doc_id")
         .agg(F.count("*").alias("sold_lines"), sum_amount(net_value()).alias("net"))
     )
-    headers = documents(tables).select("doc_id", "order_number", "partner_id", "total", (~is_live()).alias("is_cancelled"))
-    return headers.join(found, "doc_id").join(sold, "doc_id", "left").withColumn("sold_lines", or_zero("sold_lines"))
+    headers = documents(tables).select(
+        "doc_id", "order_number", "partner_id", "total", (~is_live()).alias("is_cancelled")
+    )
+    return (
+        headers.join(found, "doc_id")
+        .join(sold, "doc_id", "left")
+        .withColumn("sold_lines", or_zero("sold_lines"))
+    )
 
 
-def service_instalments(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def service_instalments(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Every line of a confirmed service order, spread evenly over all of that order's instalments.
 
     The scope's period picks instalments by due date and does not change the shares.
@@ -123,9 +163,14 @@ def service_instalments(spark: SparkSession, source: Source, scope: Scope = EVER
     services = live_documents(tables, ops.SERVICE, scope.at_any_date()).where(is_confirmed())
     instalments = entries_of(tables["instalments"], services)
     counts = instalments.groupBy("doc_id").agg(F.count("*").alias("instalments"))
-    lines = lookup(lines_of(tables, services), counts, "doc_id", "inner", spread="line_no", profile=tables["doc_lines"])
-    shares = lines.select("doc_id", "line_no", "product_id", ratio("amount", "instalments").alias("line_share"))
-    due = instalments.where(scope.period.holds("due_date"))
-    return lookup(due, shares, "doc_id", "inner", spread="entry_id", profile=tables["instalments"]).select(
+    lines = lines_of(tables, services).select("doc_id", "line_no", "product_id", "amount")
+    shares = join_many(
+        instalments.where(scope.period.holds("due_date")),
+        lookup(lines, counts, "doc_id", "inner", spread="line_no", profile=tables["doc_lines"]),
+        "doc_id",
+        spread=("entry_id", "line_no"),
+        profile=(tables["instalments"], tables["doc_lines"]),
+    )
+    return shares.withColumn("line_share", ratio("amount", "instalments")).select(
         "entry_id", "line_no", "doc_id", "product_id", "due_date", "amount_due", "line_share"
     )

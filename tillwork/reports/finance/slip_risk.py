@@ -34,7 +34,7 @@ _MARGIN = 1e-6
 def slip_payment_risk(
     spark: SparkSession, source: Source, score_from: date = SCORE_FROM, out_dir: OutDir = None
 ) -> DataFrame:
-    """Learn from slip orders dated before ``score_from`` and give each later one its chance of being paid.
+    """Learn from slip orders before ``score_from``; give each later one its chance of payment.
 
     Publishes the model, a logistic regression, for :func:`score_slip_orders`.
     """
@@ -58,7 +58,7 @@ def score_slip_orders(
 
 
 def _slip_orders(tables: Tables, period: Period) -> DataFrame:
-    """Slip orders with their outcome and with features that were known when the order was placed."""
+    """Slip orders with their outcome and with features known when the order was placed."""
     orders = documents(tables, ops.SALES, Scope(period)).where(F.col("terms").isin(*SLIP_TERMS))
     customers = tables["partners"].select("partner_id", "registered_at", "person_type")
     inputs = {
@@ -72,7 +72,9 @@ def _slip_orders(tables: Tables, period: Period) -> DataFrame:
         "freight": _magnitude("freight"),
     }
     described = lookup(orders, customers, "partner_id", spread="doc_id").select(
-        "doc_id", is_true(is_live() & is_paid()).alias("paid"), *(value.alias(name) for name, value in inputs.items())
+        "doc_id",
+        is_true(is_live() & is_paid()).alias("paid"),
+        *(value.alias(name) for name, value in inputs.items()),
     )
     return _with_features(described, list(inputs)).select("doc_id", "paid", "features")
 
@@ -83,8 +85,11 @@ def _magnitude(amount: str) -> Column:
 
 
 def _with_features(rows: DataFrame, inputs: list[str]) -> DataFrame:
-    """Hashing needs no pass over the data, skips nulls and copes with codes never seen in training."""
-    return FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
+    """Hashing needs no pass over the data, skips nulls and copes with codes it never saw."""
+    return (
+        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
+        .transform(rows)
+    )
 
 
 def _train(orders: DataFrame) -> LogisticRegressionModel:
@@ -92,8 +97,11 @@ def _train(orders: DataFrame) -> LogisticRegressionModel:
     examples = orders.select(F.col("paid").cast("double").alias("label"), "features")
     examples, outcomes = materialize_counting(examples, paid=label == 1, unpaid=label == 0)
     if not all(outcomes.values()):
-        # One outcome alone teaches nothing. Two equal orders, one paid and one not, give a model of even odds.
-        twins = orders.sparkSession.range(2).select(F.col("id").cast("double").alias("label"), F.lit(0.0).alias("total"))
+        # One outcome alone teaches nothing. Two equal orders, one paid and one not, give a model of
+        # even odds.
+        twins = orders.sparkSession.range(2).select(
+            F.col("id").cast("double").alias("label"), F.lit(0.0).alias("total")
+        )
         examples = _with_features(twins, ["total"])
     return LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(examples)
 

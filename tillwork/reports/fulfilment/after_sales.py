@@ -1,4 +1,4 @@
-"""What customer service follows up: where an order stands, uncollected parcels, returns and reshipments."""
+"""What customer service follows up: order status, uncollected parcels, returns, reshipments."""
 
 from __future__ import annotations
 
@@ -20,12 +20,13 @@ from tillwork.model.documents import (
     live_documents,
     net_value,
     sales_orders,
+    with_product,
 )
 from tillwork.model.pricing import unit_costs
 from tillwork.model.products import is_magazine
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.graphs import trace_to_roots
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import join_many, lookup
 from tillwork.operators.ranking import number_within
 from tillwork.scope import ALL_TIME, EVERYTHING, Period, Scope
 from tillwork.sources.releases import OutDir, publish_tables
@@ -55,7 +56,14 @@ def order_lines(spark: SparkSession, source: Source, scope: Scope = EVERYTHING)
     return (
         lines_of(tables, live_documents(tables, CUSTOMER_ORDERS, scope))
         .where(is_sold_line())
-        .select("doc_id", "line_no", "product_id", "quantity", "unit_price", to_amount(net_value()).alias("net"))
+        .select(
+            "doc_id",
+            "line_no",
+            "product_id",
+            "quantity",
+            "unit_price",
+            to_amount(net_value()).alias("net"),
+        )
     )
 
 
@@ -74,7 +82,11 @@ def order_shipping(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
     )
     return (
         live_documents(tables, CUSTOMER_ORDERS, scope)
-        .join(code_versions(tables, "TERMS", "terms", terms_name=F.rtrim("name")), ["terms", "terms_version"], "left")
+        .join(
+            code_versions(tables, "TERMS", "terms", terms_name=F.rtrim("name")),
+            ["terms", "terms_version"],
+            "left",
+        )
         .join(current_codes(tables, "MODE", mode_name=F.rtrim("name")), "mode_code", "left")
         .join(labels, "doc_id", "left")
         .withColumn("ship_label", F.coalesce("picked_label", "ship_label"))
@@ -82,14 +94,19 @@ def order_shipping(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
     )
 
 
-def order_status(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None) -> DataFrame:
+def order_status(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None
+) -> DataFrame:
     """Every order's stage, read from the last document billed under its number, and its payment.
 
     Free goods sent under the same number have their own stage. Publishes ``order_lines`` and
     ``order_shipping``.
     """
     tables = open_tables(spark, source)
-    details = {"order_lines": order_lines(spark, tables, scope), "order_shipping": order_shipping(spark, tables, scope)}
+    details = {
+        "order_lines": order_lines(spark, tables, scope),
+        "order_shipping": order_shipping(spark, tables, scope),
+    }
     publish_tables(spark, details, out_dir)
 
     # As a join key, an unset flag must equal another unset flag and differ from false.
@@ -100,22 +117,34 @@ def order_status(spark: SparkSession, source: Source, scope: Scope = EVERYTHING,
         .agg(F.max(F.struct("billed_at", "doc_id", "op")).alias("last"))
     )
     orders = live_documents(tables, CUSTOMER_ORDERS, scope).withColumn("free_state", free_state)
-    stage = first_label({name: F.col("last.op").isin(*stage_ops) for name, stage_ops in STAGES.items()}, "unknown")
-    payment = first_label({"free": F.col("is_free"), "paid": is_paid(), "pending": awaits_payment()}, "unknown")
+    stage = first_label(
+        {name: F.col("last.op").isin(*stage_ops) for name, stage_ops in STAGES.items()}, "unknown"
+    )
+    payment = first_label(
+        {"free": F.col("is_free"), "paid": is_paid(), "pending": awaits_payment()}, "unknown"
+    )
     return lookup(orders, last_documents, ["order_number", "free_state"], spread="doc_id").select(
-        "doc_id", "partner_id", F.col("last.doc_id").alias("last_doc_id"), stage.alias("stage"), payment.alias("payment")
+        "doc_id",
+        "partner_id",
+        F.col("last.doc_id").alias("last_doc_id"),
+        stage.alias("stage"),
+        payment.alias("payment"),
     )
 
 
 def document_chains(spark: SparkSession, source: Source) -> DataFrame:
-    """Every document with the one that began its chain, its distance from it and its step in the timeline.
+    """Every document with the start of its chain, its depth and its step in the timeline.
 
     Documents whose sources lead into a circle belong to no chain and get nulls.
     """
     headers = open_tables(spark, source)["doc_headers"]
-    links = headers.select(F.col("doc_id").alias("node"), F.col("source_doc_id").alias("parent"), "op", "doc_date")
+    links = headers.select(
+        F.col("doc_id").alias("node"), F.col("source_doc_id").alias("parent"), "op", "doc_date"
+    )
     traced = trace_to_roots(links).withColumn("chain", F.coalesce("root", "node"))
-    numbered = number_within(traced, "step_no", ["chain"], ["depth", F.asc_nulls_last("doc_date"), "node"])
+    numbered = number_within(
+        traced, "step_no", ["chain"], ["depth", F.asc_nulls_last("doc_date"), "node"]
+    )
     return numbered.select(
         F.col("node").alias("doc_id"),
         "op",
@@ -125,7 +154,9 @@ def document_chains(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def parcels_awaiting_pickup(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def parcels_awaiting_pickup(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Parcels that still wait at a carrier's branch, with the seller and the customer to call."""
     tables = open_tables(spark, source)
 
@@ -145,27 +176,26 @@ def parcels_awaiting_pickup(spark: SparkSession, source: Source, scope: Scope =
         )
     )
     orders = sales_orders(tables, scope)
-    customers = tables["partners"].select("partner_id", F.rtrim("name").alias("customer"), *trimmed("phone"))
-    return lookup(parcels.join(orders, "order_number"), customers, "partner_id", spread="doc_id", profile=orders).select(
+    customers = tables["partners"].select(
+        "partner_id", F.rtrim("name").alias("customer"), *trimmed("phone")
+    )
+    waiting = join_many(orders, parcels, "order_number", spread=("doc_id", "order_ref"))
+    return lookup(waiting, customers, "partner_id", spread=("doc_id", "order_ref")).select(
         "order_ref", "doc_id", "waiting_since", "branch", "seller_code", "customer", "phone"
     )
 
 
 def reshipment_costs(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
-    """What each reshipment that was placed and not cancelled cost in carriage and, for goods, in stock."""
+    """What each uncancelled reshipment cost in carriage and, unless it is a magazine, in stock."""
     tables = open_tables(spark, source)
-    events = tables["order_events"].where(F.col("order_ref").isNotNull() & ~flow.is_main_flow())
-    cancelled = events.where(flow.is_event(flow.CANCELLED)).select("order_ref", "reshipment_no").distinct()
-    placed = _first_events(events, flow.PLACED, "placed_at", period)
-    placed = lookup(placed, cancelled, ["order_ref", "reshipment_no"], "left_anti", spread="doc_id", profile=events)
-    placed = materialize(placed)
-
+    placed = materialize(_uncancelled_reshipments(tables, period))
     contents = _reshipped_contents(tables, placed.select("doc_id").distinct())
     headers = live_documents(tables).select("doc_id", "free_reason")
-    charges = tables["order_control"].select("order_ref", "reshipments").where(F.size("reshipments") > 0)
-    shipped = lookup(placed, headers, "doc_id", "inner", spread="order_ref")
-    shipped = lookup(shipped, contents, "doc_id", spread="order_ref", profile=placed)
-    shipped = lookup(shipped, charges, "order_ref", spread="doc_id", profile=placed)
+    charges = tables["order_control"].select("order_ref", "reshipments").dropna()
+
+    shipped = lookup(placed, headers, "doc_id", "inner", spread=_SHIPMENT_KEY)
+    shipped = lookup(shipped, contents, "doc_id", spread=_SHIPMENT_KEY, profile=placed)
+    shipped = lookup(shipped, charges, "order_ref", spread=_SHIPMENT_KEY, profile=placed)
     is_goods = ~is_true("has_magazine")
     return shipped.select(
         *_SHIPMENT_KEY,
@@ -178,43 +208,67 @@ def reshipment_costs(spark: SparkSession, source: Source, period: Period = ALL_T
 
 
 def returned_orders(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
-    """Shipments and reshipments that came back, with the seller, the carriage paid and the freight billed."""
+    """Shipments and reshipments that came back, with seller, carriage paid and freight billed."""
     tables = open_tables(spark, source)
     returns = _first_events(tables["order_events"], flow.RETURNED, "returned_at", period)
+    parcels = tables["order_control"].select(
+        "order_ref", "order_number", "carrier_charge", "reshipments"
+    )
+    returns = materialize(lookup(returns, parcels, "order_ref", "inner", spread=_SHIPMENT_KEY))
+
     note = F.coalesce(F.upper(F.substring("note", 1, RETURN_NOTE_LENGTH)), F.lit(""))
     notes = live_documents(tables).select("doc_id", note.alias("note"))
-    parcels = tables["order_control"].select("order_ref", "order_number", "carrier_charge", "reshipments")
-    orders = sales_orders(tables).groupBy("order_number")
-    orders = orders.agg(*(F.min_by(name, "doc_id").alias(name) for name in ("seller_code", "freight")))
-
-    returned = lookup(returns, notes, "doc_id", "inner", spread="order_ref")
-    returned = lookup(returned, parcels, "order_ref", "inner", spread="doc_id", profile=returns)
-    returned = lookup(returned, orders, "order_number", spread="doc_id", profile=parcels)
-    charge = F.when(flow.is_main_flow(), F.col("carrier_charge")).otherwise(flow.reshipment_charge())
-    return returned.join(current_codes(tables, "SELLER", sector="code_group"), "seller_code", "left").select(
+    orders = (
+        sales_orders(tables)
+        .groupBy("order_number")
+        .agg(*(F.min_by(name, "doc_id").alias(name) for name in ("seller_code", "freight")))
+    )
+    returned = lookup(returns, notes, "doc_id", "inner", spread=_SHIPMENT_KEY)
+    returned = lookup(returned, orders, "order_number", spread=_SHIPMENT_KEY, profile=returns)
+
+    is_original = flow.is_main_flow()
+    charge = F.when(is_original, F.col("carrier_charge")).otherwise(flow.reshipment_charge())
+    sectors = current_codes(tables, "SELLER", sector="code_group")
+    return returned.join(sectors, "seller_code", "left").select(
         *_SHIPMENT_KEY,
         "returned_at",
         "note",
         "seller_code",
         "sector",
         charge.alias("carrier_charge"),
-        F.when(flow.is_main_flow(), F.col("freight")).alias("freight"),
+        F.when(is_original, F.col("freight")).alias("freight"),
     )
 
 
 def _first_events(events: DataFrame, code: str, name: str, period: Period) -> DataFrame:
-    """One row per shipment and document with such an event, if the first of them falls in the period."""
-    first = events.where(flow.is_event(code)).groupBy(*_SHIPMENT_KEY).agg(F.min("event_at").alias(name))
+    """One row per shipment and document whose first such event falls in the period."""
+    first = (
+        events.where(flow.is_event(code)).groupBy(*_SHIPMENT_KEY).agg(F.min("event_at").alias(name))
+    )
     return first.where(period.holds(name))
 
 
+def _uncancelled_reshipments(tables: Tables, period: Period) -> DataFrame:
+    reshipment = ["order_ref", "reshipment_no"]
+    events = tables["order_events"].where(F.col("order_ref").isNotNull() & ~flow.is_main_flow())
+    placed = _first_events(events, flow.PLACED, "placed_at", period)
+    cancelled = events.where(flow.is_event(flow.CANCELLED)).select(*reshipment).distinct()
+    return lookup(placed, cancelled, reshipment, "left_anti", spread="doc_id", profile=events)
+
+
 def _reshipped_contents(tables: Tables, reshipments: DataFrame) -> DataFrame:
     """Per document: whether it holds a magazine issue, and what its lines cost."""
-    magazines = tables["products"].where(is_magazine()).select("product_id", F.lit(True).alias("is_magazine"))
+    magazines = (
+        tables["products"]
+        .where(is_magazine())
+        .select("product_id", F.lit(True).alias("is_magazine"))
+    )
     facts = unit_costs(tables).join(magazines, "product_id", "full")
-    lines = lines_of(tables, reshipments).select("doc_id", "product_id", "quantity")
     return (
-        lookup(lines, facts, "product_id", spread="doc_id", profile=tables["doc_lines"])
+        with_product(tables, lines_of(tables, reshipments), facts)
         .groupBy("doc_id")
-        .agg(F.bool_or("is_magazine").alias("has_magazine"), sum_amount(extended("quantity", "unit_cost")).alias("cost"))
+        .agg(
+            F.bool_or("is_magazine").alias("has_magazine"),
+            sum_amount(extended("quantity", "unit_cost")).alias("cost"),
+        )
     )

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tillwork import ops
 from tillwork.functions.money import sum_quantity
 from tillwork.model.code_lists import current_codes, latest_entries
-from tillwork.model.documents import is_undelivered, lines_of, live_documents, undelivered_quantity
+from tillwork.model.documents import (
+    is_undelivered,
+    lines_of,
+    live_documents,
+    undelivered_quantity,
+    with_product,
+)
 from tillwork.model.products import is_magazine
-from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import first_per_key
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, Release, publish
@@ -27,13 +32,21 @@ def due_mailout_documents(
 ) -> DataFrame:
     """Per magazine issue that is out by the end of this month, the mail-outs that still owe it."""
     tables = open_tables(spark, source)
-    issues = tables["products"].where(is_magazine() & (F.col("issue_date") <= F.last_day(F.lit(as_of))))
+    issues = tables["products"].where(
+        is_magazine() & (F.col("issue_date") <= F.last_day(F.lit(as_of)))
+    )
     issues = issues.select("product_id", "issue_date")
-    owed = lines_of(tables, live_documents(tables, ops.MAILOUT, scope), "partner_id").where(is_undelivered())
+    owed = (
+        lines_of(tables, live_documents(tables, ops.MAILOUT, scope), "partner_id")
+        .where(is_undelivered())
+    )
     return (
-        lookup(owed, issues, "product_id", "inner", spread="doc_id", profile=tables["doc_lines"])
+        with_product(tables, owed, issues, "inner")
         .groupBy("product_id", "issue_date", "doc_id", "partner_id")
-        .agg(F.count("*").alias("line_count"), sum_quantity(undelivered_quantity()).alias("outstanding"))
+        .agg(
+            F.count("*").alias("line_count"),
+            sum_quantity(undelivered_quantity()).alias("outstanding"),
+        )
     )
 
 
@@ -44,13 +57,15 @@ def due_mailouts_alert(
     as_of: date = DEFAULT_AS_OF,
     out_dir: OutDir = None,
 ) -> DataFrame:
-    """Magazine issues that subscribers are still owed. Raises one alert a day while any is due already.
+    """Magazine issues still owed to subscribers. Raises one alert a day while any is due.
 
     Publishes ``due_mailout_documents``.
     """
     with publish(spark, out_dir) as release:
         issues = (
-            release.write("due_mailout_documents", due_mailout_documents(spark, source, scope, as_of))
+            release.write(
+                "due_mailout_documents", due_mailout_documents(spark, source, scope, as_of)
+            )
             .groupBy("product_id", "issue_date")
             .agg(
                 F.sum("line_count").alias("line_count"),
@@ -59,9 +74,15 @@ def due_mailouts_alert(
             )
             .withColumn("due_now", F.col("issue_date") <= as_of)
         )
-        due = issues.where("due_now").agg(F.sum("line_count").alias("lines")).where(F.col("lines") > 0)
+        due = (
+            issues.where("due_now")
+            .agg(F.sum("line_count").alias("lines"))
+            .where(F.col("lines") > 0)
+        )
         message = F.format_string("%s mail-out lines are due", "lines")
-        _raise_alerts(release, "due_mailouts", as_of, due.select(F.lit("all issues"), "lines", message))
+        _raise_alerts(
+            release, "due_mailouts", as_of, due.select(F.lit("all issues"), "lines", message)
+        )
     return issues
 
 
@@ -72,7 +93,10 @@ def low_label_ranges_alert(
     as_of: date = DEFAULT_AS_OF,
     out_dir: OutDir = None,
 ) -> DataFrame:
-    """Label ranges in use that are nearly spent and have no successor. Raises one alert a day for each."""
+    """Label ranges in use that are nearly spent and have no successor.
+
+    Raises one alert a day for each.
+    """
     tables = open_tables(spark, source)
     ranges = latest_entries(tables, "LABEL_RANGE").withColumnsRenamed(
         {"code": "range_code", "parent_code": "mode_code", "amount": "remaining"}
@@ -84,7 +108,9 @@ def low_label_ranges_alert(
         .select("range_code", "mode_code", "mode_name", "remaining")
     )
     subject = F.format_string("range %s", "range_code")
-    message = F.format_string("Shipping mode %s (%s) has %s labels left", "mode_code", "mode_name", F.floor("remaining"))
+    message = F.format_string(
+        "Shipping mode %s (%s) has %s labels left", "mode_code", "mode_name", F.floor("remaining")
+    )
     with publish(spark, out_dir) as release:
         _raise_alerts(release, "low_label_range", as_of, low.select(subject, "remaining", message))
     return low
@@ -93,9 +119,15 @@ def low_label_ranges_alert(
 def _raise_alerts(release: Release, alert: str, day: date, findings: DataFrame) -> None:
     """Add findings, given as subject, figure and message, unless that day already has them."""
     alerts = findings.toDF("subject", "figure", "message").select(
-        F.lit(alert).alias("alert"), F.lit(day).alias("day"), "subject", F.col("figure").cast("bigint"), "message"
+        F.lit(alert).alias("alert"),
+        F.lit(day).alias("day"),
+        "subject",
+        F.col("figure").cast("bigint"),
+        "message",
     )
     raised = release.previous("alerts")
     if raised is not None:
-        alerts = alerts.join(raised.where(F.col("day") == day), ["alert", "day", "subject"], "left_anti")
+        alerts = alerts.join(
+            raised.where(F.col("day") == day), ["alert", "day", "subject"], "left_anti"
+        )
     release.append("alerts", alerts)

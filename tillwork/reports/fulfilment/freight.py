@@ -11,10 +11,17 @@ from tillwork import ops
 from tillwork.functions.columns import first_label, is_true, or_zero
 from tillwork.functions.dates import month_of
 from tillwork.functions.money import extended, ratio, sum_amount, sum_quantity, to_amount
-from tillwork.model.documents import is_paid, is_sold_line, lines_of, live_documents, sales_orders
+from tillwork.model.documents import (
+    is_paid,
+    is_sold_line,
+    lines_of,
+    live_documents,
+    sales_orders,
+    with_product,
+)
 from tillwork.model.instalments import settled_entries
 from tillwork.model.order_flow import POSTED, orders_with_event
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import join_many, lookup
 from tillwork.scope import ALL_TIME, EVERYTHING, Period, Scope
 from tillwork.sources.releases import OutDir, publish
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -36,10 +43,10 @@ def freight_audit(
 ) -> DataFrame:
     """Our weight and the freight billed against the carrier's figures, for every posted order.
 
-    ``problem`` has one letter each, L for lower and H for higher, for our weight against the volumetric
-    weight, against the carrier's weight, and for freight against the charge. A product weighs in once
-    per line unless ``times_quantity`` is set. Publishes ``freight_audit``, ``freight_totals``,
-    ``freight_problems`` and ``free_shipping``.
+    ``problem`` has one letter each, L for lower and H for higher, for our weight against the
+    volumetric weight, against the carrier's weight, and for freight against the charge. A product
+    weighs in once per line unless ``times_quantity`` is set. Publishes ``freight_audit``,
+    ``freight_totals``, ``freight_problems`` and ``free_shipping``.
     """
     tables = open_tables(spark, source)
     with publish(spark, out_dir) as release:
@@ -49,22 +56,30 @@ def freight_audit(
 
 
 def carrier_invoices(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, modes: Sequence[int] = PRIVATE_CARRIER_MODES
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    modes: Sequence[int] = PRIVATE_CARRIER_MODES,
 ) -> DataFrame:
-    """Invoices shipped by the private carrier, each with its orders' date and freight, to check its bill."""
+    """The private carrier's invoices with their orders' date and freight, to check its bill."""
     tables = open_tables(spark, source)
     invoices = live_documents(tables, ops.INVOICE, scope).where(F.col("mode_code").isin(*modes))
-    invoices = invoices.select("order_number", "doc_id", F.col("doc_date").alias("invoice_date"), "einvoice_key")
+    invoices = invoices.select(
+        "order_number", "doc_id", F.col("doc_date").alias("invoice_date"), "einvoice_key"
+    )
     orders = live_documents(tables, PRIVATE_CARRIER_ORDERS).select(
-        "order_number", F.col("doc_id").alias("order_doc_id"), F.col("doc_date").alias("order_date"), "freight"
+        "order_number",
+        F.col("doc_id").alias("order_doc_id"),
+        F.col("doc_date").alias("order_date"),
+        "freight",
     )
-    return invoices.join(orders, "order_number").select(
+    return join_many(invoices, orders, "order_number", spread=("doc_id", "order_doc_id")).select(
         "doc_id", "order_doc_id", "invoice_date", "order_date", "einvoice_key", "freight"
     )
 
 
 def freight_vs_ledger(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
-    """Per month, the freight billed on paid orders beside the freight that the ledger shows as paid out."""
+    """Per month, the freight billed on paid orders beside the freight paid out in the ledger."""
     tables = open_tables(spark, source)
     billed = (
         sales_orders(tables, Scope(period))
@@ -96,13 +111,21 @@ def _audited_parcels(tables: Tables, scope: Scope, times_quantity: bool) -> Data
     orders = sales_orders(tables, scope).select("doc_id", "order_number", "freight")
     sold = lines_of(tables, orders).where(is_sold_line())
     products = tables["products"].select("product_id", "weight")
+    weight = extended("quantity", "weight") if times_quantity else F.col("weight")
     weights = (
-        lookup(sold, products, "product_id", "inner", spread="doc_id", profile=tables["doc_lines"])
+        with_product(tables, sold, products, "inner")
         .groupBy("doc_id")
-        .agg(sum_quantity(extended("quantity", "weight") if times_quantity else "weight").alias("weight"))
+        .agg(sum_quantity(weight).alias("weight"))
     )
     charged = tables["order_control"].where(F.col("carrier_charge").isNotNull())
-    parcels = lookup(charged, orders_with_event(tables, (POSTED,)), "order_number", "inner", spread="order_ref")
+    posted = orders_with_event(tables, any_of=(POSTED,))
+    parcels = join_many(
+        orders.join(weights, "doc_id"),
+        lookup(charged, posted, "order_number", "inner", spread="order_ref"),
+        "order_number",
+        spread=("doc_id", "order_ref"),
+        profile=(orders, charged),
+    )
 
     difference = F.col("freight") - F.col("carrier_charge")
     problem = F.concat(
@@ -110,20 +133,16 @@ def _audited_parcels(tables: Tables, scope: Scope, times_quantity: bool) -> Data
         _lower_or_higher("weight", "carrier_weight"),
         _lower_or_higher("freight", "carrier_charge"),
     )
-    return (
-        orders.join(weights, "doc_id")
-        .join(parcels, "order_number")
-        .select(
-            "doc_id",
-            "order_ref",
-            "weight",
-            "freight",
-            "carrier_charge",
-            to_amount(difference).alias("difference"),
-            is_true(difference < 0).alias("is_loss"),
-            is_true(F.col("freight") == 0).alias("free_shipping"),
-            problem.alias("problem"),
-        )
+    return parcels.select(
+        "doc_id",
+        "order_ref",
+        "weight",
+        "freight",
+        "carrier_charge",
+        to_amount(difference).alias("difference"),
+        is_true(difference < 0).alias("is_loss"),
+        is_true(F.col("freight") == 0).alias("free_shipping"),
+        problem.alias("problem"),
     )
 
 
@@ -132,7 +151,8 @@ def _audit_summaries(audit: DataFrame) -> dict[str, DataFrame]:
     free_orders, free_charge = F.count_if(free), sum_amount("carrier_charge", where=free, empty=0)
     return {
         "freight_totals": audit.agg(
-            sum_amount("freight", empty=0).alias("billed"), sum_amount("carrier_charge", empty=0).alias("charged")
+            sum_amount("freight", empty=0).alias("billed"),
+            sum_amount("carrier_charge", empty=0).alias("charged"),
         ),
         "freight_problems": audit.groupBy("problem").agg(F.count("*").alias("orders")),
         "free_shipping": audit.agg(

@@ -12,7 +12,13 @@ from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.money import sum_quantity, to_quantity
 from tillwork.functions.text import folded
 from tillwork.model import order_flow as flow
-from tillwork.model.documents import has_op, is_component_line, is_sold_line, lines_of, live_documents
+from tillwork.model.documents import (
+    has_op,
+    is_component_line,
+    is_sold_line,
+    lines_of,
+    live_documents,
+)
 from tillwork.model.products import is_kit
 from tillwork.model.stock import with_stock
 from tillwork.operators.checkpoints import materialize
@@ -27,7 +33,7 @@ FLOW_LOG_SINCE = date(2016, 3, 16)
 
 
 def pick_list_status(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Whether each pick list is open, has open lines, and was invoiced at all and under its own label."""
+    """Whether each pick list is open, has open lines, and was invoiced, also under its label."""
     tables = open_tables(spark, source)
     label = folded("ship_label")
     pick_lists = live_documents(tables, ops.PICK_LIST, scope).withColumn("label", label)
@@ -37,10 +43,17 @@ def pick_list_status(spark: SparkSession, source: Source, scope: Scope = EVERYTH
     invoiced_labels = invoices.groupBy("order_number", "label").agg(
         F.count("*").alias("label_invoices"), F.min("doc_date").alias("invoiced_on")
     )
-    unfinished = tables["doc_lines"].where("is_open").select("doc_id", F.lit(True).alias("has_open_line")).distinct()
+    unfinished = (
+        tables["doc_lines"]
+        .where("is_open")
+        .select("doc_id", F.lit(True).alias("has_open_line"))
+        .distinct()
+    )
 
     status = lookup(pick_lists, invoiced_orders, "order_number", spread="doc_id")
-    status = lookup(status, invoiced_labels, ["order_number", "label"], spread="doc_id", profile=pick_lists)
+    status = lookup(
+        status, invoiced_labels, ["order_number", "label"], spread="doc_id", profile=pick_lists
+    )
     return status.join(unfinished, "doc_id", "left").select(
         "doc_id",
         "doc_date",
@@ -55,10 +68,12 @@ def pick_list_status(spark: SparkSession, source: Source, scope: Scope = EVERYTH
 def open_shipments(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, since: date = FLOW_LOG_SINCE
 ) -> DataFrame:
-    """Pick lists whose order has reached the warehouse and has not been invoiced, posted or given up."""
+    """Pick lists whose order reached the warehouse and is not invoiced, posted or given up."""
     tables = open_tables(spark, source)
     in_warehouse = flow.orders_with_event(
-        tables, any_of=(flow.SENT_TO_WAREHOUSE, flow.PRINTED), none_of=(flow.INVOICED, flow.POSTED, flow.NOT_SHIPPED)
+        tables,
+        any_of=(flow.SENT_TO_WAREHOUSE, flow.PRINTED),
+        none_of=(flow.INVOICED, flow.POSTED, flow.NOT_SHIPPED),
     )
     pick_lists = live_documents(tables, ops.PICK_LIST, scope).where(F.col("doc_date") >= since)
     shipments = lookup(pick_lists, in_warehouse, "order_number", "inner", spread="doc_id")
@@ -77,7 +92,9 @@ def pick_shortage(
     Publishes ``open_shipments``.
     """
     tables = open_tables(spark, source)
-    shipments = publish_table("open_shipments", open_shipments(spark, tables, scope, since), out_dir)
+    shipments = publish_table(
+        "open_shipments", open_shipments(spark, tables, scope, since), out_dir
+    )
     needed = (
         lines_of(tables, shipments)
         .where(~is_kit())
@@ -91,20 +108,27 @@ def pick_shortage(
         .select("product_id", "location_code", "pick_lists", "line_count", "demand")
     )
     shortfall = F.greatest(F.col("demand") - F.col("on_hand"), F.lit(0))
-    return with_stock(tables, needed).select(*needed.columns, "on_hand", to_quantity(shortfall).alias("shortfall"))
+    return with_stock(tables, needed).select(
+        *needed.columns, "on_hand", to_quantity(shortfall).alias("shortfall")
+    )
 
 
 def waiting_documents(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Per product, the documents that wait for it, and why.
 
-    ``is_pending`` marks a pick list with open lines of the product; it comes with their ``quantity``
-    and with the order it was made from, ``source_doc_id``. ``is_held`` says that some of that quantity
-    is on hold. ``is_open`` marks any open order or pick list that contains the product.
+    ``is_pending`` marks a pick list with open lines of the product; it comes with their
+    ``quantity`` and with the order it was made from, ``source_doc_id``. ``is_held`` says that some
+    of that quantity is on hold. ``is_open`` marks any open order or pick list that contains the
+    product.
     """
     tables = open_tables(spark, source)
     is_pick_list = has_op(ops.PICK_LIST)
-    headers = live_documents(tables, scope=scope).where(is_pick_list | (has_op(ops.SALES_AND_FREE) & F.col("is_open")))
-    pending = is_true(is_pick_list & F.col("is_open") & (is_component_line() | (is_sold_line() & ~is_kit())))
+    headers = live_documents(tables, scope=scope).where(
+        is_pick_list | (has_op(ops.SALES_AND_FREE) & F.col("is_open"))
+    )
+    pending = is_true(
+        is_pick_list & F.col("is_open") & (is_component_line() | (is_sold_line() & ~is_kit()))
+    )
     return (
         lines_of(tables, headers, "op", "source_doc_id", is_true("is_open").alias("header_is_open"))
         .where(F.col("product_id").isNotNull() & (pending | F.col("header_is_open")))
@@ -119,12 +143,16 @@ def waiting_documents(spark: SparkSession, source: Source, scope: Scope = EVERYT
     )
 
 
-def pending_demand(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None) -> DataFrame:
-    """Products still to be picked: open and held quantity against the balance, and how many documents wait.
+def pending_demand(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None
+) -> DataFrame:
+    """Products still to be picked: open and held quantity, the balance, and who is waiting.
 
-    Publishes ``waiting_documents``: the held documents, source orders and open documents behind the counts.
+    Publishes ``waiting_documents``: the held documents, source orders and open documents behind the
+    counts.
     """
     tables = open_tables(spark, source)
+    waiting_order = F.when(F.col("is_pending"), F.col("source_doc_id"))
     demand = (
         publish_table("waiting_documents", waiting_documents(spark, tables, scope), out_dir)
         .groupBy("product_id")
@@ -132,7 +160,7 @@ def pending_demand(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
             sum_quantity("quantity").alias("quantity"),
             sum_quantity("held").alias("held"),
             F.count_if("is_held").alias("held_documents"),
-            F.count_distinct(F.when(F.col("is_pending"), F.col("source_doc_id"))).alias("source_orders"),
+            F.count_distinct(waiting_order).alias("source_orders"),
             F.count_if("is_open").alias("open_documents"),
             F.bool_or("is_pending").alias("is_pending"),
         )
@@ -143,7 +171,11 @@ def pending_demand(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
 
 
 def stalled_pick_lists(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 40, count: int = 10
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    days: int = 40,
+    count: int = 10,
 ) -> DataFrame:
     """The oldest recent pick lists that were printed but never left.
 
@@ -153,17 +185,25 @@ def stalled_pick_lists(
     recent = live_documents(tables, ops.PICK_LIST, Scope(Period.since_days_ago(days, as_of)))
     printed = flow.orders_with_event(tables, any_of=(flow.PRINTED,), none_of=flow.CLOSING)
     stalled = lookup(recent, printed, "order_number", "inner", spread="doc_id")
-    oldest = materialize(top_rows(stalled.select("doc_id", "order_number", "doc_date"), ["doc_date", "doc_id"], count))
+    oldest = materialize(
+        top_rows(
+            stalled.select("doc_id", "order_number", "doc_date"), ["doc_date", "doc_id"], count
+        )
+    )
 
     picked_since = recent.where(F.col("doc_date") >= oldest.agg(F.min("doc_date")).scalar())
-    queue = picked_since.select("order_number").distinct().join(_queued_orders(tables), "order_number")
+    queue = (
+        picked_since.select("order_number").distinct().join(_queued_orders(tables), "order_number")
+    )
     return oldest.withColumn("waiting_orders", queue.agg(F.count("*")).scalar())
 
 
 def _queued_orders(tables: Tables) -> DataFrame:
-    """Unfinished orders that were sent to the warehouse on a document that has not been withdrawn."""
+    """Unfinished orders sent to the warehouse on a document that has not been withdrawn."""
     withdrawn = flow.main_flow(tables, flow.CANCELLED, flow.REVERSED).select("doc_id").distinct()
     events = flow.main_flow(tables, flow.SENT_TO_WAREHOUSE).select("order_number", "doc_id")
-    sent = lookup(events.distinct(), withdrawn, "doc_id", "left_anti", spread="order_number", profile=events)
+    sent = lookup(
+        events.distinct(), withdrawn, "doc_id", "left_anti", spread="order_number", profile=events
+    )
     finished = flow.orders_with_event(tables, any_of=(flow.INVOICED, flow.FINISHED))
     return sent.select("order_number").distinct().join(finished, "order_number", "left_anti")

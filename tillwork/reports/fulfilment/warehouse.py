@@ -10,7 +10,17 @@ from tillwork.functions.columns import first_label, or_zero
 from tillwork.functions.dates import day_of, month_of, seconds_between
 from tillwork.functions.money import floor_ratio, ratio
 from tillwork.model.documents import has_op, is_paid, live_documents
-from tillwork.model.order_flow import CLOSING, INVOICED, PLACED, POSTED, PRINTED, is_event, is_main_flow, main_flow
+from tillwork.model.order_flow import (
+    CLOSING,
+    INVOICED,
+    PLACED,
+    POSTED,
+    PRINTED,
+    is_event,
+    is_main_flow,
+    main_flow,
+)
+from tillwork.operators.repeats import thin_repeats
 from tillwork.sources.tables import Source, Tables, open_tables
 
 # Operations whose goods come in through the warehouse's dock.
@@ -26,9 +36,10 @@ LEAD_TIME_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def warehouse_dashboard(spark: SparkSession, source: Source) -> DataFrame:
-    """The wall board for every day: document counts, paid backlog, and invoicing against the week before.
+    """The daily wall board: document counts, paid backlog, invoicing against the week before.
 
-    The trailing mean is taken over the days on which anything was invoiced, so weekends do not lower it.
+    The trailing mean is taken over the days on which anything was invoiced, so weekends do not
+    lower it.
     """
     tables = open_tables(spark, source)
     counted = {
@@ -50,7 +61,8 @@ def warehouse_dashboard(spark: SparkSession, source: Source) -> DataFrame:
 
     # This window sees one row per calendar day, however large the tables are.
     week_before = Window.orderBy(F.unix_date("day")).rangeBetween(-TRAILING_DAYS, -1)
-    events, active_days = F.sum("invoice_events").over(week_before), F.count("invoice_events").over(week_before)
+    events = F.sum("invoice_events").over(week_before)
+    active_days = F.count("invoice_events").over(week_before)
     return document_counts.join(event_counts, "day", "full").select(
         "day",
         *map(or_zero, counted),
@@ -61,35 +73,42 @@ def warehouse_dashboard(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def warehouse_throughput(spark: SparkSession, source: Source) -> DataFrame:
-    """Distinct documents printed and invoiced per day, and whether invoicing keeps up with printing."""
+    """Distinct documents printed and invoiced per day, and whether invoicing keeps up."""
     tables = open_tables(spark, source)
     return daily_throughput(tables, tables["order_events"])
 
 
 def daily_throughput(tables: Tables, events: DataFrame) -> DataFrame:
     """The throughput of a table or a stream of order events."""
-    dated = _dated_events(events, PRINTED, INVOICED)
+    dated = thin_repeats(_dated_events(events, PRINTED, INVOICED))
     lead = F.col("invoiced") - F.col("printed")
     return (
-        # A table sheds its repeats before the join. In a stream that would take a second state store.
-        _warehouse_work(tables, dated if events.isStreaming else dated.distinct())
+        _warehouse_work(tables, dated)
         .select("doc_id", "code", "day")
         .dropDuplicates()
         .groupBy("day")
-        .agg(F.count_if(is_event(PRINTED)).alias("printed"), F.count_if(is_event(INVOICED)).alias("invoiced"))
-        .withColumn("band", first_label({"behind": lead < 0, "level": lead <= LEVEL_UP_TO}, "ahead"))
+        .agg(
+            F.count_if(is_event(PRINTED)).alias("printed"),
+            F.count_if(is_event(INVOICED)).alias("invoiced"),
+        )
+        .withColumn(
+            "band", first_label({"behind": lead < 0, "level": lead <= LEVEL_UP_TO}, "ahead")
+        )
     )
 
 
 def order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Orders that were printed but have been neither posted nor closed."""
-    return order_progress(open_tables(spark, source)["order_events"]).where("waiting").drop("waiting")
+    return (
+        order_progress(open_tables(spark, source)["order_events"]).where("waiting").drop("waiting")
+    )
 
 
 def order_progress(events: DataFrame) -> DataFrame:
     """Per order in a table or a stream of events, whether it is ``waiting`` in the warehouse.
 
-    Every aggregate is indifferent to repeats and to order, so a closing event counts whenever it comes.
+    Every aggregate is indifferent to repeats and to order, so a closing event counts whenever it
+    comes.
     """
     return (
         events.where(is_main_flow() & F.col("order_number").isNotNull())
@@ -102,11 +121,13 @@ def order_progress(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_fulfilment_lead_times(spark: SparkSession, source: Source, accuracy: int = 10_000) -> DataFrame:
-    """Median and tail seconds from placing an order to printing, invoicing and posting it, per month.
+def approx_fulfilment_lead_times(
+    spark: SparkSession, source: Source, accuracy: int = 10_000
+) -> DataFrame:
+    """Monthly median and tail seconds from placing an order to printing, invoicing and posting.
 
-    Percentiles come from mergeable summaries, so a busy month is never sorted in one task. Each is an
-    observed value whose rank is off by at most ``1 / accuracy`` of the orders.
+    Percentiles come from mergeable summaries, so a busy month is never sorted in one task. Each is
+    an observed value whose rank is off by at most ``1 / accuracy`` of the orders.
     """
     events = main_flow(open_tables(spark, source), PLACED, *LEAD_TIME_STAGES)
     placed_at = _first_time(PLACED)
@@ -114,13 +135,22 @@ def approx_fulfilment_lead_times(spark: SparkSession, source: Source, accuracy:
     return (
         events.where(F.col("order_number").isNotNull())
         .groupBy("order_number")
-        .agg(month_of(placed_at), *(seconds_between(placed_at, _first_time(code)).alias(code) for code in LEAD_TIME_STAGES))
+        .agg(
+            month_of(placed_at),
+            *(
+                seconds_between(placed_at, _first_time(code)).alias(code)
+                for code in LEAD_TIME_STAGES
+            ),
+        )
         .unpivot("month", list(LEAD_TIME_STAGES), "stage", "seconds")
         .where(F.col("seconds").isNotNull())
         .groupBy("month", "stage")
         .agg(
             F.count("*").alias("orders"),
-            *(estimates[position].alias(name) for position, name in enumerate(LEAD_TIME_PERCENTILES)),
+            *(
+                estimates[position].alias(name)
+                for position, name in enumerate(LEAD_TIME_PERCENTILES)
+            ),
         )
     )
 
@@ -132,7 +162,9 @@ def _dated_events(events: DataFrame, *codes: str) -> DataFrame:
 
 def _warehouse_work(tables: Tables, dated_events: DataFrame) -> DataFrame:
     """The events that count as work done: those on live orders and on free reshipments."""
-    on_live_documents = dated_events.join(live_documents(tables).select("doc_id", "is_free"), "doc_id")
+    on_live_documents = dated_events.join(
+        live_documents(tables).select("doc_id", "is_free"), "doc_id"
+    )
     return on_live_documents.where(F.col("is_main_flow") | F.col("is_free"))
 
 

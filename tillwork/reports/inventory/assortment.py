@@ -45,22 +45,25 @@ def assortment_matrix(
     ``is_thin`` marks products with fewer units left than stores that offer them.
     """
     tables = open_tables(spark, source)
-    is_sellable_item = ~is_kit() & is_for_resale() & ~F.col("category_code").between(*INTERNAL_CATEGORIES)
+    is_sellable_item = (
+        ~is_kit() & is_for_resale() & ~F.col("category_code").between(*INTERNAL_CATEGORIES)
+    )
     sellable = active_products(tables, brands, search).where(is_kit() | is_sellable_item)
-    listed_in, balance = F.col("listed_in"), F.col("balance")
-    return with_availability(tables, sellable.withColumn("listed_in", stores_marked(*LISTED))).select(
+    sellable = sellable.withColumn("listed_in", stores_marked(*LISTED))
+    balance, store_count = F.col("balance"), F.size("listed_in")
+    return with_availability(tables, sellable).select(
         "product_id",
         "available",
-        *(F.array_contains(listed_in, store).alias(f"store_{store}") for store in stores),
-        F.size(listed_in).alias("stores"),
-        ((F.col("on_hand") > 0) & (balance > 0) & (balance < F.size(listed_in))).alias("is_thin"),
+        *(F.array_contains("listed_in", store).alias(f"store_{store}") for store in stores),
+        store_count.alias("stores"),
+        ((F.col("on_hand") > 0) & (balance > 0) & (balance < store_count)).alias("is_thin"),
     )
 
 
 def unlisted_stock(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, bought_within_days: int = 30
 ) -> DataFrame:
-    """Missed sales: items in stock or recently bought, once for each store that has them switched off."""
+    """Missed sales: items in stock or recently bought, per store that has them switched off."""
     tables = open_tables(spark, source)
     switched_off = F.array_except(F.array_compact("listings.store_code"), stores_marked(*LISTED))
     items = (
@@ -72,31 +75,49 @@ def unlisted_stock(
     is_fresh = Period.since_days_ago(bought_within_days, as_of).holds("last_bought")
     return (
         with_stock(tables, items)
-        .join(purchases.groupBy("product_id").agg(F.max("doc_date").alias("last_bought")), "product_id", "left")
+        .join(
+            purchases.groupBy("product_id").agg(F.max("doc_date").alias("last_bought")),
+            "product_id",
+            "left",
+        )
         .where((F.col("balance") > 0) | is_fresh)
-        .join(current_codes(tables, "CATEGORY", parent_category="parent_code"), "category_code", "left")
+        .join(
+            current_codes(tables, "CATEGORY", parent_category="parent_code"),
+            "category_code",
+            "left",
+        )
         .select("product_id", "store_code", "balance", "last_bought", "parent_category")
     )
 
 
 def discontinued_kit_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    """Kit and component pairs in which one of the two is discontinued yet active and still on sale."""
+    """Kit and component pairs in which either is discontinued, yet active and still on sale."""
     tables = open_tables(spark, source)
-    lingering = active_products(tables).where(is_discontinued() & _is_on_sale()).select("product_id", F.lit(True))
+    lingering = (
+        active_products(tables)
+        .where(is_discontinued() & _is_on_sale())
+        .select("product_id", F.lit(True))
+    )
     pairs = tables["kit_components"].select("kit_id", "component_id")
     marked = lookup(pairs, lingering.toDF("kit_id", "kit_lingers"), "kit_id", spread="component_id")
     marked = lookup(
-        marked, lingering.toDF("component_id", "component_lingers"), "component_id", spread="kit_id", profile=pairs
+        marked,
+        lingering.toDF("component_id", "component_lingers"),
+        "component_id",
+        spread="kit_id",
+        profile=pairs,
     )
     return marked.where(F.col("kit_lingers") | F.col("component_lingers")).select(
-        "kit_id", "component_id", *(is_true(name).alias(name) for name in ("kit_lingers", "component_lingers"))
+        "kit_id",
+        "component_id",
+        *(is_true(name).alias(name) for name in ("kit_lingers", "component_lingers")),
     )
 
 
 def discontinued_products(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, out_dir: OutDir = None
 ) -> DataFrame:
-    """What keeps each discontinued product from being retired: sales channels, kits, stock, reservations.
+    """What keeps each discontinued product alive: sales channels, kits, stock, reservations.
 
     Reservations come from the open documents, because the stored ones drift. Publishes
     ``discontinued_kit_pairs``.
@@ -104,8 +125,14 @@ def discontinued_products(
     tables = open_tables(spark, source)
     publish_table("discontinued_kit_pairs", discontinued_kit_pairs(spark, tables), out_dir)
 
-    discontinued = active_products(tables).where(is_discontinued()).withColumn("on_sale", _is_on_sale())
-    uses = tables["kit_components"].groupBy(F.col("component_id").alias("product_id")).agg(F.count("*").alias("kits"))
+    discontinued = (
+        active_products(tables).where(is_discontinued()).withColumn("on_sale", _is_on_sale())
+    )
+    uses = (
+        tables["kit_components"]
+        .groupBy(F.col("component_id").alias("product_id"))
+        .agg(F.count("*").alias("kits"))
+    )
     reserved = or_zero("reservation")
     return (
         with_stock(tables, discontinued)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.dates import day_of
 from tillwork.functions.money import rounded_ratio
 from tillwork.model.products import active_products, is_kit, product_label
+from tillwork.model.stock import STOCK_KEY
 from tillwork.operators.joins import lookup
 from tillwork.scope import ALL_TIME, DEFAULT_AS_OF, Period
 from tillwork.sources.releases import OutDir, publish
@@ -24,15 +25,23 @@ SERVICE_USAGE = "S"
 def countable_products(
     spark: SparkSession, source: Source, period: Period | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Every product that should be counted, with its last count in the period: by default, this year."""
+    """Every product to be counted, with its last count in the period: by default, this year."""
     tables = open_tables(spark, source)
     period = period or Period(date(as_of.year, 1, 1), as_of)
     counts = tables["product_history"].where((F.col("kind") == "COUNT") & period.holds("logged_at"))
     return (
         active_products(tables)
-        .where(~is_kit() & (F.col("usage") != SERVICE_USAGE) & F.col("category_code").between(*COUNTABLE_CATEGORIES))
+        .where(
+            ~is_kit()
+            & (F.col("usage") != SERVICE_USAGE)
+            & F.col("category_code").between(*COUNTABLE_CATEGORIES)
+        )
         .select("product_id", product_label().alias("label"), "brand", "location_code")
-        .join(counts.groupBy("product_id").agg(F.max("logged_at").alias("last_count")), "product_id", "left")
+        .join(
+            counts.groupBy("product_id").agg(F.max("logged_at").alias("last_count")),
+            "product_id",
+            "left",
+        )
     )
 
 
@@ -43,29 +52,40 @@ def stock_count_coverage(
     as_of: date = DEFAULT_AS_OF,
     out_dir: OutDir = None,
 ) -> DataFrame:
-    """The share of each brand's countable products that were counted in the period: by default, this year.
+    """The share of each brand's products counted in the period: by default, this year.
 
-    Publishes ``countable_products``, the ``uncounted_products`` among them, and ``stock_counts_by_day``.
+    Publishes ``countable_products``, the ``uncounted_products`` among them, and
+    ``stock_counts_by_day``.
     """
     was_counted = F.col("last_count").isNotNull()
     with publish(spark, out_dir) as release:
-        products = release.write("countable_products", countable_products(spark, source, period, as_of))
-        by_day = products.where(was_counted).groupBy(day_of("last_count")).agg(F.count("*").alias("products"))
+        products = release.write(
+            "countable_products", countable_products(spark, source, period, as_of)
+        )
+        by_day = (
+            products.where(was_counted)
+            .groupBy(day_of("last_count"))
+            .agg(F.count("*").alias("products"))
+        )
         uncounted = products.where(~was_counted).drop("last_count")
         release.write_all({"uncounted_products": uncounted, "stock_counts_by_day": by_day})
     return products.groupBy("brand").agg(
         F.count("*").alias("products"),
         F.count("last_count").alias("counted"),
-        rounded_ratio(100 * F.count("last_count"), F.count("*")).cast(STORED_AMOUNT).alias("counted_pct"),
+        rounded_ratio(100 * F.count("last_count"), F.count("*"))
+        .cast(STORED_AMOUNT)
+        .alias("counted_pct"),
         F.max("last_count").alias("last_count"),
     )
 
 
 def counted_stock_rows(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
-    """The stock rows, of any product, whose last count falls in the period, for checking count sheets."""
+    """Stock rows of any product last counted in the period, for checking count sheets."""
     tables = open_tables(spark, source)
-    counted = tables["stock_levels"].where(F.col("last_count").isNotNull() & period.holds("last_count"))
+    counted = tables["stock_levels"].where(
+        F.col("last_count").isNotNull() & period.holds("last_count")
+    )
     products = tables["products"].select("product_id", product_label().alias("label"), "brand")
-    return lookup(counted, products, "product_id", "inner", spread="location_code").select(
-        "product_id", "company", "location_code", "label", "brand", "on_hand", "reserved", "last_count"
+    return lookup(counted, products, "product_id", "inner", spread=STOCK_KEY).select(
+        *STOCK_KEY, "label", "brand", "on_hand", "reserved", "last_count"
     )

@@ -34,18 +34,29 @@ _LEDGER_KEY = ("product_id", "unit", "effect", "op_group", "confirmed")
 
 
 def stock_turnover(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, horizons: Sequence[int] = TURNOVER_DAYS
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    horizons: Sequence[int] = TURNOVER_DAYS,
 ) -> DataFrame:
-    """Outbound quantity and its daily mean for every product and look-back horizon, from one scan."""
+    """Outbound quantity and its daily mean for every product and look-back horizon."""
     tables = open_tables(spark, source)
     periods = {days: Period.last_days(days, as_of) for days in horizons}
     outbound = (
         lines_of(tables, live_documents(tables, scope=Scope(periods[max(periods)])), "doc_date")
         .where(is_outbound())
         .groupBy("product_id")
-        .agg(*(sum_quantity("quantity", period.holds("doc_date")).alias(f"out_{days}") for days, period in periods.items()))
+        .agg(
+            *(
+                sum_quantity("quantity", period.holds("doc_date")).alias(f"out_{days}")
+                for days, period in periods.items()
+            )
+        )
     )
-    per_horizon = [F.struct(F.lit(days).alias("days"), or_zero(f"out_{days}").alias("quantity")) for days in periods]
+    per_horizon = [
+        F.struct(F.lit(days).alias("days"), or_zero(f"out_{days}").alias("quantity"))
+        for days in periods
+    ]
     return (
         tables["products"]
         .join(outbound, "product_id", "left")
@@ -54,7 +65,9 @@ def stock_turnover(
     )
 
 
-def stock_ledger_documents(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def stock_ledger_documents(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The quantity of each item on each document, with what its operation does to stock.
 
     Effects follow today's definition of the operation, not the version the document was made under.
@@ -63,25 +76,40 @@ def stock_ledger_documents(spark: SparkSession, source: Source, scope: Scope = E
     operations = current_codes(tables, "OPERATION", "op", effect="tag", op_group="code_group")
     headers = live_documents(tables, scope=scope).join(operations, "op")
     return (
-        lines_of(tables, headers, "doc_date", "effect", "op_group", is_true(is_confirmed()).alias("confirmed"))
+        lines_of(
+            tables,
+            headers,
+            "doc_date",
+            "effect",
+            "op_group",
+            is_true(is_confirmed()).alias("confirmed"),
+        )
         .where(F.col("product_id").isNotNull() & ~is_kit())
         .groupBy(*_LEDGER_KEY, "doc_id", "doc_date")
         .agg(sum_quantity("quantity", empty=0).alias("quantity"))
     )
 
 
-def stock_ledger(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None) -> DataFrame:
-    """Each item's movements by stock effect and operation group. Only confirmed ones make a net flow.
+def stock_ledger(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None
+) -> DataFrame:
+    """Each item's movements by stock effect and operation group.
 
-    Publishes ``stock_ledger`` and ``stock_flow``, which sets inflow and outflow beside the stock on hand.
+    Only confirmed ones make a net flow. Publishes ``stock_ledger`` and ``stock_flow``, which sets
+    inflow and outflow beside the stock on hand.
     """
     tables = open_tables(spark, source)
-    came_in, went_out = (F.col("confirmed") & (F.col("effect") == effect) for effect in (STOCK_IN, STOCK_OUT))
+    came_in, went_out = (
+        F.col("confirmed") & (F.col("effect") == effect) for effect in (STOCK_IN, STOCK_OUT)
+    )
     ledger = (
         stock_ledger_documents(spark, tables, scope)
         .groupBy(*_LEDGER_KEY)
         .agg(F.count("*").alias("documents"), sum_quantity("quantity").alias("quantity"))
-        .withColumn("net_flow", F.when(came_in, F.col("quantity")).when(went_out, -F.col("quantity")).otherwise(0))
+        .withColumn(
+            "net_flow",
+            F.when(came_in, F.col("quantity")).when(went_out, -F.col("quantity")).otherwise(0),
+        )
     )
     with publish(spark, out_dir) as release:
         ledger = release.write("stock_ledger", ledger)
@@ -94,14 +122,20 @@ def stock_ledger(spark: SparkSession, source: Source, scope: Scope = EVERYTHING,
     return ledger
 
 
-def requisition_and_discard_lines(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Requisitioned goods not yet handed over, at their cost, and goods written off, at their amount."""
+def requisition_and_discard_lines(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Requisitioned goods not yet handed over, at cost, and goods written off, at their amount."""
     tables = open_tables(spark, source)
     requisitioned = has_op(ops.REQUISITION)
     headers = (
         live_documents(tables, scope=scope)
         .where((requisitioned & is_confirmed()) | has_op(ops.DISCARD))
-        .join(current_codes(tables, "SELLER", requester=F.rtrim("name"), sector="code_group"), "seller_code", "left")
+        .join(
+            current_codes(tables, "SELLER", requester=F.rtrim("name"), sector="code_group"),
+            "seller_code",
+            "left",
+        )
     )
     details = ("doc_date", "sector", "seller_code", "requester")
     return (
@@ -113,8 +147,12 @@ def requisition_and_discard_lines(spark: SparkSession, source: Source, scope: Sc
             "line_no",
             *details,
             "product_id",
-            F.when(requisitioned, undelivered_quantity()).otherwise(F.col("quantity")).alias("quantity"),
-            F.when(requisitioned, extended(undelivered_quantity(), "unit_cost")).otherwise(F.col("amount")).alias("worth"),
+            F.when(requisitioned, undelivered_quantity())
+            .otherwise(F.col("quantity"))
+            .alias("quantity"),
+            F.when(requisitioned, extended(undelivered_quantity(), "unit_cost"))
+            .otherwise(F.col("amount"))
+            .alias("worth"),
         )
     )
 
@@ -126,7 +164,11 @@ def requisitions_and_discards(
 
     Publishes ``requisition_and_discard_lines``.
     """
-    lines = publish_table("requisition_and_discard_lines", requisition_and_discard_lines(spark, source, scope), out_dir)
+    lines = publish_table(
+        "requisition_and_discard_lines",
+        requisition_and_discard_lines(spark, source, scope),
+        out_dir,
+    )
     return lines.groupBy("kind", "sector", "product_id").agg(
         F.count_distinct("doc_id").alias("documents"),
         sum_quantity("quantity").alias("quantity"),

@@ -55,7 +55,7 @@ def stock_availability(spark: SparkSession, source: Source, out_dir: OutDir = No
 
 
 def stock_valuation(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
-    """Each item on hand valued at today's cost, with its top category and whether it is among the 15 largest.
+    """Each item on hand at today's cost, with its top category; the 15 largest are marked.
 
     Publishes ``stock_values`` and their grand total, ``stock_value_total``.
     """
@@ -66,47 +66,71 @@ def stock_valuation(spark: SparkSession, source: Source, out_dir: OutDir = None)
         .join(stock_totals(tables).where(F.col("on_hand") > 0), "product_id")
         .join(unit_costs(tables), "product_id", "left")
         .join(_top_categories(tables), "category_code", "left")
-        .select("product_id", "on_hand", to_amount(extended("on_hand", "unit_cost")).alias("stock_value"), "top_category")
+        .select(
+            "product_id",
+            "on_hand",
+            to_amount(extended("on_hand", "unit_cost")).alias("stock_value"),
+            "top_category",
+        )
     )
     with publish(spark, out_dir) as release:
         valued = release.write("stock_values", valued)
         positive = valued.where(F.col("stock_value") > 0)
-        release.write("stock_value_total", positive.agg(sum_amount("stock_value", empty=0).alias("stock_value")))
+        release.write(
+            "stock_value_total",
+            positive.agg(sum_amount("stock_value", empty=0).alias("stock_value")),
+        )
 
-    largest = top_rows(positive, [F.desc("stock_value"), "product_id"], 15).select("product_id", "place")
+    largest = (
+        top_rows(positive, [F.desc("stock_value"), "product_id"], 15).select("product_id", "place")
+    )
     ranked = valued.join(F.broadcast(largest), "product_id", "left")
     return ranked.select(*valued.columns, F.col("place").isNotNull().alias("in_top_15"))
 
 
 def replenishment_list(
-    spark: SparkSession, source: Source, ordered_since: date = OPEN_ORDERS_SINCE, brands: Sequence[str] | None = None
+    spark: SparkSession,
+    source: Source,
+    ordered_since: date = OPEN_ORDERS_SINCE,
+    brands: Sequence[str] | None = None,
 ) -> DataFrame:
     """Active items below zero or at their minimum, with what open purchase orders will bring.
 
     ``brands`` narrows the list to those that one buyer looks after.
     """
     tables = open_tables(spark, source)
-    open_orders = live_documents(tables, ops.INBOUND_ORDERS, Scope(Period(ordered_since))).where("is_open")
+    open_orders = (
+        live_documents(tables, ops.INBOUND_ORDERS, Scope(Period(ordered_since))).where("is_open")
+    )
     on_order = (
         lines_of(tables, open_orders, "expected_date")
         .where(is_undelivered())
         .groupBy("product_id")
-        .agg(sum_quantity(undelivered_quantity()).alias("inbound"), F.min("expected_date").alias("next_receipt"))
+        .agg(
+            sum_quantity(undelivered_quantity()).alias("inbound"),
+            F.min("expected_date").alias("next_receipt"),
+        )
     )
     items = active_products(tables, brands).where(~is_kit())
     balance = F.col("balance")
     at_minimum = (balance <= F.col("min_stock")) & F.col("stock_minimum").isNotNull()
     return (
         with_stock(tables, items)
-        .select("product_id", first_label({"negative": balance < 0, "minimum": at_minimum}).alias("reason"), "balance")
+        .select(
+            "product_id",
+            first_label({"negative": balance < 0, "minimum": at_minimum}).alias("reason"),
+            "balance",
+        )
         .where(F.col("reason").isNotNull())
         .join(on_order, "product_id", "left")
         .withColumn("projected", to_quantity(balance + F.col("inbound")))
     )
 
 
-def stockouts_with_sales(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Active items and kits of which not one can be sold, whether stores list them, and their paid sales."""
+def stockouts_with_sales(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Active items and kits that cannot be sold now, whether they are listed, and their sales."""
     tables = open_tables(spark, source)
     sales = (
         lines_of(tables, sales_orders(tables, scope).where(is_paid()))
@@ -131,7 +155,7 @@ def stockouts_with_sales(spark: SparkSession, source: Source, scope: Scope = EVE
 
 
 def _top_categories(tables: Tables) -> DataFrame:
-    """Each category with the one it reaches by climbing a few levels, as far as parents are on file."""
+    """Each category with the one a few levels up, as far as its parents are on file."""
     climbed = latest_entries(tables, "CATEGORY").select("code", "code", "parent_code")
     climbed = climbed.toDF("category_code", "top_category", "above")
     parents = current_codes(tables, "CATEGORY", "above", parent="code", grandparent="parent_code")

@@ -29,12 +29,14 @@ LAST_UNTRACEABLE_ORDER_NUMBER = 200000
 
 
 def order_margin_lines(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Net value, cost and margin of every sales order line that stands for goods rather than for a kit."""
+    """Net value, cost and margin of every sales order line, with kits taken by their components."""
     tables = open_tables(spark, source)
     return _costed_lines(tables, sales_orders(tables, scope))
 
 
-def order_margin(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None) -> DataFrame:
+def order_margin(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None
+) -> DataFrame:
     """Margin and markup of every sales order, on the goods alone and after the carrier's charge.
 
     Publishes ``order_margin_lines``.
@@ -58,11 +60,13 @@ def order_margin(spark: SparkSession, source: Source, scope: Scope = EVERYTHING,
     )
 
 
-def invoice_margin(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None) -> DataFrame:
+def invoice_margin(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None
+) -> DataFrame:
     """Margin and markup of every sales invoice, measured on the order behind it where there is one.
 
-    Publishes ``invoice_bases``, which document each invoice is measured on, and ``invoice_margin_lines``,
-    the costed lines of those documents.
+    Publishes ``invoice_bases``, which document each invoice is measured on, and
+    ``invoice_margin_lines``, the costed lines of those documents.
     """
     tables = open_tables(spark, source)
     with publish(spark, out_dir) as release:
@@ -91,12 +95,20 @@ def _invoice_bases(tables: Tables, scope: Scope) -> DataFrame:
     header = F.struct("doc_id", "total", "freight")
     orders, is_wholesale = sales_orders(tables), has_op(ops.WHOLESALE)
     retail = orders.where(~is_wholesale).groupBy("order_number").agg(F.min(header).alias("retail"))
-    wholesale = orders.where(is_wholesale).groupBy("order_number", "partner_id").agg(F.min(header).alias("wholesale"))
+    wholesale = (
+        orders.where(is_wholesale)
+        .groupBy("order_number", "partner_id")
+        .agg(F.min(header).alias("wholesale"))
+    )
 
     invoices = live_documents(tables, ops.INVOICE, scope)
     matched = lookup(invoices, retail, "order_number", spread="doc_id")
-    matched = lookup(matched, wholesale, ["order_number", "partner_id"], spread="doc_id", profile=invoices)
-    is_traceable = (F.col("order_number") > LAST_UNTRACEABLE_ORDER_NUMBER) & F.col("is_free").isNull()
+    matched = lookup(
+        matched, wholesale, ["order_number", "partner_id"], spread="doc_id", profile=invoices
+    )
+    is_traceable = (
+        (F.col("order_number") > LAST_UNTRACEABLE_ORDER_NUMBER) & F.col("is_free").isNull()
+    )
     basis = F.coalesce(F.when(is_traceable, F.least("retail", "wholesale")), header)
     return matched.select("doc_id", basis.alias("basis")).select(
         "doc_id", F.col("basis.doc_id").alias("basis_doc_id"), "basis.total", "basis.freight"

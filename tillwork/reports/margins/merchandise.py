@@ -22,7 +22,14 @@ from tillwork.functions.money import (
     to_amount,
     to_quantity,
 )
-from tillwork.model.documents import has_op, is_confirmed, is_paid, lines_of, live_documents, net_value
+from tillwork.model.documents import (
+    has_op,
+    is_confirmed,
+    is_paid,
+    lines_of,
+    live_documents,
+    net_value,
+)
 from tillwork.model.pricing import current_rates, unit_costs
 from tillwork.model.products import active_products, is_kit
 from tillwork.model.stock import with_stock
@@ -44,21 +51,33 @@ EXEMPT = "ISENTO"
 _KIT_DEDUCTIONS = ("icms", "pis", "cofins", "overhead", "cost")
 
 
-def listing_margin(spark: SparkSession, source: Source, brands: Sequence[str] | None = None) -> DataFrame:
-    """Margin and markup of each listing of an active item, at the list price and at the store's own.
+def listing_margin(
+    spark: SparkSession, source: Source, brands: Sequence[str] | None = None
+) -> DataFrame:
+    """Margin and markup of each listing of an active item, at list price and at the store's.
 
-    ``store_share`` is the part of the balance set aside for the store. ``warning`` says why the item
-    cannot be sold as it stands.
+    ``store_share`` is the part of the balance set aside for the store. ``warning`` says why the
+    item cannot be sold as it stands.
     """
     tables = open_tables(spark, source)
     items = active_products(tables, brands).where(~is_kit())
-    items = items.select("product_id", only_fields("listings", "store_code", "price", "stock_percent").alias("listings"))
+    items = items.select(
+        "product_id",
+        only_fields("listings", "store_code", "price", "stock_percent").alias("listings"),
+    )
     listings = (
         with_stock(tables, items)
         .join(current_rates(tables, "cost", "price"), "product_id", "left")
-        .select("product_id", "cost", "price", "balance", F.posexplode("listings").alias("position", "listing"))
+        .select(
+            "product_id",
+            "cost",
+            "price",
+            "balance",
+            F.posexplode("listings").alias("position", "listing"),
+        )
     )
     cost, price, store_price = F.col("cost"), F.col("price"), F.col("listing.price")
+    warnings = {"no_price": cost.isNull() | price.isNull(), "no_stock": F.col("balance") <= 0}
     return listings.select(
         "product_id",
         (F.col("position") + 1).alias("listing_no"),
@@ -70,45 +89,57 @@ def listing_margin(spark: SparkSession, source: Source, brands: Sequence[str] |
         to_quantity(or_zero(store_price - cost)).alias("store_margin"),
         or_zero(ratio(store_price, cost)).alias("store_markup"),
         ratio(extended("balance", "listing.stock_percent"), F.lit(100)).alias("store_share"),
-        first_label({"no_price": cost.isNull() | price.isNull(), "no_stock": F.col("balance") <= 0}).alias("warning"),
+        first_label(warnings).alias("warning"),
     )
 
 
-def kit_component_profitability(spark: SparkSession, source: Source, times_quantity: bool = False) -> DataFrame:
-    """What each component adds to a kit's profit after taxes, overhead and cost, each rounded to cents.
+def kit_component_profitability(
+    spark: SparkSession, source: Source, times_quantity: bool = False
+) -> DataFrame:
+    """What each component adds to a kit's profit after taxes, overhead and cost.
 
-    A component is costed once however many the kit holds, unless ``times_quantity`` is set.
+    Every term is rounded to cents. A component is costed once however many the kit holds, unless
+    ``times_quantity`` is set.
     """
     tables = open_tables(spark, source)
     tax_groups = tables["products"].select("product_id", "icms_group", "pis_group", "cofins_group")
-    facts = tax_groups.join(unit_costs(tables), "product_id", "left").withColumnRenamed("product_id", "component_id")
+    facts = (
+        tax_groups.join(unit_costs(tables), "product_id", "left")
+        .withColumnRenamed("product_id", "component_id")
+    )
     price = or_zero("price")
 
     def tax(percent: Decimal, is_exempt: Column) -> Column:
         return F.when(is_exempt, 0).otherwise(percent_of(price, percent))
 
     cost = extended("quantity", "unit_cost") if times_quantity else F.col("unit_cost")
-    components = lookup(tables["kit_components"], facts, "component_id", "inner", spread="kit_id").select(
-        "kit_id",
-        "component_id",
-        to_amount(price).alias("price"),
-        tax(ICMS_PERCENT, F.col("icms_group").isin(*ICMS_EXEMPT_GROUPS)).alias("icms"),
-        tax(PIS_PERCENT, F.col("pis_group") == EXEMPT).alias("pis"),
-        tax(COFINS_PERCENT, F.col("cofins_group") == EXEMPT).alias("cofins"),
-        percent_of(price, OVERHEAD_PERCENT).alias("overhead"),
-        to_amount(or_zero(cost)).alias("cost"),
+    components = (
+        lookup(tables["kit_components"], facts, "component_id", "inner", spread="kit_id").select(
+            "kit_id",
+            "component_id",
+            to_amount(price).alias("price"),
+            tax(ICMS_PERCENT, F.col("icms_group").isin(*ICMS_EXEMPT_GROUPS)).alias("icms"),
+            tax(PIS_PERCENT, F.col("pis_group") == EXEMPT).alias("pis"),
+            tax(COFINS_PERCENT, F.col("cofins_group") == EXEMPT).alias("cofins"),
+            percent_of(price, OVERHEAD_PERCENT).alias("overhead"),
+            to_amount(or_zero(cost)).alias("cost"),
+        )
+    )
+    return components.withColumn(
+        "profit", to_amount(F.col("price") - sum(map(F.col, _KIT_DEDUCTIONS)))
     )
-    return components.withColumn("profit", to_amount(F.col("price") - sum(map(F.col, _KIT_DEDUCTIONS))))
 
 
-def kit_profitability(spark: SparkSession, source: Source, times_quantity: bool = False) -> DataFrame:
+def kit_profitability(
+    spark: SparkSession, source: Source, times_quantity: bool = False
+) -> DataFrame:
     """The profit of every kit after taxes, overhead and the cost of its components."""
     components = kit_component_profitability(spark, source, times_quantity)
     return components.groupBy("kit_id").agg(*amount_sums("price", *_KIT_DEDUCTIONS, "profit"))
 
 
 def product_margin(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Per item and unit: paid sales against confirmed purchases and against cost, with average prices."""
+    """Per item and unit: paid sales against confirmed purchases and cost, with average prices."""
     tables = open_tables(spark, source)
     is_sale, is_purchase = has_op(ops.SALES) & is_paid(), has_op(ops.PURCHASES) & is_confirmed()
     trade = live_documents(tables, scope=scope).where(is_sale | is_purchase)
@@ -139,7 +170,9 @@ def product_margin(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
     return _with_margins(costed)
 
 
-def brand_margin(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None) -> DataFrame:
+def brand_margin(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None
+) -> DataFrame:
     """Per brand and unit: paid sales against confirmed purchases and against the cost of goods.
 
     Publishes ``product_margin``.

@@ -28,18 +28,26 @@ from tillwork.sources.tables import Source, open_tables
 _CAMPAIGN = ("source", "medium", "campaign")
 
 
-def attributed_orders(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, paid_only: bool = True) -> DataFrame:
+def attributed_orders(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, paid_only: bool = True
+) -> DataFrame:
     """Web orders whose traffic source is known, with source, medium and campaign."""
     tables = open_tables(spark, source)
     orders = live_documents(tables, ops.WEB, scope)
     if paid_only:
         orders = orders.where(is_paid())
     origins = first_control_rows(tables, *_CAMPAIGN).where(F.col("source").isNotNull())
-    return lookup(orders, origins, "order_number", "inner", spread="doc_id").select("doc_id", *_CAMPAIGN, "total", "freight")
+    return lookup(orders, origins, "order_number", "inner", spread="doc_id").select(
+        "doc_id", *_CAMPAIGN, "total", "freight"
+    )
 
 
 def web_attribution(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, paid_only: bool = True, out_dir: OutDir = None
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    paid_only: bool = True,
+    out_dir: OutDir = None,
 ) -> DataFrame:
     """Paid web orders and revenue per traffic source and, below each, per medium and campaign.
 
@@ -47,7 +55,9 @@ def web_attribution(
     """
     tables = open_tables(spark, source)
     with publish(spark, out_dir) as release:
-        orders = release.write("attributed_orders", attributed_orders(spark, tables, scope, paid_only))
+        orders = release.write(
+            "attributed_orders", attributed_orders(spark, tables, scope, paid_only)
+        )
         products = (
             lines_of(tables, orders, *_CAMPAIGN)
             .where(is_sold_line())
@@ -55,13 +65,17 @@ def web_attribution(
             .agg(sum_amount(net_value()).alias("net"), sum_quantity("quantity").alias("quantity"))
         )
         release.write("campaign_products", products)
-    measures = [F.count("*").alias("orders"), sum_amount(goods_value()).alias("goods"), *amount_sums("freight", "total")]
+    measures = [
+        F.count("*").alias("orders"),
+        sum_amount(goods_value()).alias("goods"),
+        *amount_sums("freight", "total"),
+    ]
     levels = drill_levels(orders, {"campaign": _CAMPAIGN, "source": ["source"]}, measures)
     return levels.withColumn("average", ratio("total", "orders"))
 
 
 def call_conversion(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """For every phone number shown on TV: its calls, the orders placed through it, and orders per 100 calls.
+    """For every phone number shown on TV: its calls, its orders, and orders per 100 calls.
 
     The scope's period applies both to the slots and to the orders.
     """
@@ -72,7 +86,9 @@ def call_conversion(spark: SparkSession, source: Source, scope: Scope = EVERYTHI
         .groupBy("phone_number")
         .agg(F.min("channel").alias("channel"), or_zero(F.sum("calls")).alias("calls"))
     )
-    dialled = tables["order_control"].select("order_ref", F.col("source").alias("phone_number")).dropna()
+    dialled = (
+        tables["order_control"].select("order_ref", F.col("source").alias("phone_number")).dropna()
+    )
     placed = main_flow(tables, PLACED).select("order_ref", "doc_id")
     orders = (
         lookup(placed.distinct(), dialled, "order_ref", "inner", spread="doc_id", profile=placed)
@@ -83,5 +99,8 @@ def call_conversion(spark: SparkSession, source: Source, scope: Scope = EVERYTHI
         .agg(F.count("*").alias("orders"), *amount_sums("total"))
     )
     return numbers.join(orders, "phone_number", "left").select(
-        *numbers.columns, or_zero("orders"), or_zero("total"), ratio(100 * or_zero("orders"), "calls").alias("conversion")
+        *numbers.columns,
+        or_zero("orders"),
+        or_zero("total"),
+        ratio(100 * or_zero("orders"), "calls").alias("conversion"),
     )

@@ -18,7 +18,9 @@ from tillwork.sources.tables import Source, Tables, open_tables
 UNLABELLED_KINDS = ("BALANCE", "STATISTIC", "LABEL_RANGE")
 
 
-def last_catalog_changes(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
+def last_catalog_changes(
+    spark: SparkSession, source: Source, period: Period = ALL_TIME
+) -> DataFrame:
     """When each product last had each kind of catalog change."""
     changes = _catalog_changes(open_tables(spark, source), period)
     return changes.groupBy("product_id", "kind").agg(F.max("logged_at").alias("last_change"))
@@ -41,9 +43,13 @@ def catalog_change_activity(
 
 
 def current_code_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """The current label of every code, for choice lists, with the sellers who supervise others marked."""
+    """The current label of every code, for choice lists. Sellers who supervise are marked."""
     tables = open_tables(spark, source)
-    supervisors = latest_entries(tables, "SELLER").select(F.lit("SELLER"), "parent_code", F.lit(True)).distinct()
+    supervisors = (
+        latest_entries(tables, "SELLER")
+        .select(F.lit("SELLER"), "parent_code", F.lit(True))
+        .distinct()
+    )
     return (
         tables["code_lists"]
         .where(~F.col("kind").isin(*UNLABELLED_KINDS))

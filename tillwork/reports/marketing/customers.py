@@ -10,13 +10,22 @@ from tillwork.functions.columns import first_label, or_zero
 from tillwork.functions.dates import month_of
 from tillwork.functions.text import contains_text, trimmed
 from tillwork.model.code_lists import current_codes
-from tillwork.model.documents import documents, is_paid, lines_of, live_documents, sales_orders
+from tillwork.model.documents import (
+    documents,
+    is_paid,
+    lines_of,
+    lines_with,
+    live_documents,
+    sales_orders,
+    with_product,
+)
 from tillwork.model.products import name_contains
-from tillwork.operators.joins import join_selection, lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.tables import Source, Tables, open_tables
 
-# The fragments of name, tax id and phone, and the product text and category, used when none are given.
+# The fragments of name, tax id and phone, and the product text and category, used when none are
+# given.
 SAVED_SEARCH = ("ção", "432", "123")
 SAVED_AUDIENCE = ("crochê", 510000)
 
@@ -29,7 +38,11 @@ CANCELLED_STATE = 6
 
 
 def find_customers(
-    spark: SparkSession, source: Source, name: str | None = None, tax_id: str | None = None, phone: str | None = None
+    spark: SparkSession,
+    source: Source,
+    name: str | None = None,
+    tax_id: str | None = None,
+    phone: str | None = None,
 ) -> DataFrame:
     """Customers whose name, tax id or either phone contains a fragment, with their city and orders.
 
@@ -43,7 +56,11 @@ def find_customers(
         return contains_text(column, fragment) if fragment else F.lit(False)
 
     matched_on = first_label(
-        {"name": has("name", name), "tax_id": has("tax_id", tax_id), "phone": has("phone", phone) | has("phone2", phone)}
+        {
+            "name": has("name", name),
+            "tax_id": has("tax_id", tax_id),
+            "phone": has("phone", phone) | has("phone2", phone),
+        }
     )
     orders = sales_orders(tables).groupBy("partner_id")
     return (
@@ -52,7 +69,11 @@ def find_customers(
         .where(F.col("matched_on").isNotNull())
         .join(_cities(tables), "city_code", "left")
         .select("partner_id", "matched_on", *trimmed("name"), "city", "state")
-        .join(orders.agg(F.count("*").alias("orders"), F.max("doc_date").alias("last_order")), "partner_id", "left")
+        .join(
+            orders.agg(F.count("*").alias("orders"), F.max("doc_date").alias("last_order")),
+            "partner_id",
+            "left",
+        )
         .withColumn("orders", or_zero("orders"))
     )
 
@@ -63,7 +84,9 @@ def document_customers(spark: SparkSession, source: Source, scope: Scope = EVERY
     Filter it on ``order_number``, ``doc_id`` or the card's ``auth_code`` to identify a caller.
     """
     tables = open_tables(spark, source)
-    orders = documents(tables, ops.SALES_AND_FREE, scope).select("doc_id", "order_number", "auth_code", "partner_id")
+    orders = documents(tables, ops.SALES_AND_FREE, scope).select(
+        "doc_id", "order_number", "auth_code", "partner_id"
+    )
     profiles = _with_address(tables, "left", "tax_id", "email", "phone")
     return lookup(orders, profiles, "partner_id", "inner", spread="doc_id")
 
@@ -75,16 +98,19 @@ def product_audience(
     search: str | None = None,
     category_code: int | None = None,
 ) -> DataFrame:
-    """Opted-in customers with a real e-mail address who paid for a product matching the text or category.
+    """Opted-in customers with a real e-mail address who paid for a matching product.
 
-    Without either, the saved audience is drawn.
+    Products match by a text in their name or by their category. Without either, the saved audience
+    is drawn.
     """
     tables = open_tables(spark, source)
     if search is None and category_code is None:
         search, category_code = SAVED_AUDIENCE
-    matches = (name_contains(search) if search else F.lit(False)) | (F.col("category_code") == category_code)
+    matches = (name_contains(search) if search else F.lit(False)) | (
+        F.col("category_code") == category_code
+    )
     products = tables["products"].where(matches).select("product_id")
-    purchases = join_selection(tables["doc_lines"], products, "product_id", spread="doc_id").select("doc_id").distinct()
+    purchases = lines_with(tables, products).select("doc_id").distinct()
     orders = live_documents(tables, ops.RETAIL_SALES, scope).where(is_paid())
     email = F.lower(F.rtrim("email"))
     return (
@@ -95,14 +121,18 @@ def product_audience(
     )
 
 
-def product_mailing_list(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def product_mailing_list(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """For every line of a paid invoice, the product and the buyer's complete postal address."""
     tables = open_tables(spark, source)
     addresses = _with_address(tables, "inner")
     invoices = live_documents(tables, ops.INVOICE, scope).where(is_paid())
     addressed = lookup(invoices, addresses, "partner_id", "inner", spread="doc_id")
     lines = tables["doc_lines"].select("doc_id", "line_no", "product_id").dropna()
-    return lookup(lines, addressed.select("doc_id", *addresses.columns), "doc_id", "inner", spread="line_no")
+    return lookup(
+        lines, addressed.select("doc_id", *addresses.columns), "doc_id", "inner", spread="line_no"
+    )
 
 
 def approx_distinct_buyers(
@@ -110,29 +140,43 @@ def approx_distinct_buyers(
 ) -> DataFrame:
     """Estimated distinct buyers per brand and month, and per brand overall with a null month.
 
-    Monthly HyperLogLog sketches are merged for the overall figure, so buyers are never shuffled. The
-    standard error is about ``1.04 / sqrt(2 ** precision)``: 0.8% by default.
+    Monthly HyperLogLog sketches are merged for the overall figure, so buyers are never shuffled.
+    The standard error is about ``1.04 / sqrt(2 ** precision)``: 0.8% by default.
     """
     tables = open_tables(spark, source)
-    orders = sales_orders(tables, scope).where(is_paid() & F.col("partner_id").isNotNull() & F.col("doc_date").isNotNull())
+    orders = sales_orders(tables, scope).where(
+        is_paid() & F.col("partner_id").isNotNull() & F.col("doc_date").isNotNull()
+    )
     lines = lines_of(tables, orders, "partner_id", month_of("doc_date"))
     brands = tables["products"].select("product_id", "brand")
     return (
-        lookup(lines, brands, "product_id", "inner", spread="doc_id", profile=tables["doc_lines"])
+        with_product(tables, lines, brands, "inner")
         .groupBy("brand", "month")
-        .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("partner_id", precision).alias("sketch"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.hll_sketch_agg("partner_id", precision).alias("sketch"),
+        )
         .groupingSets([["brand", "month"], ["brand"]], "brand", "month")
-        .agg(F.sum("line_count").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
+        )
     )
 
 
 def subscriber_anomalies(spark: SparkSession, source: Source) -> DataFrame:
-    """Subscribers whose access is set to expire although a current state says they have not cancelled."""
-    current = F.filter("access_states", lambda access: access.ended_at.isNull() & (access.state != CANCELLED_STATE))
+    """Subscribers whose access is set to expire although they have not cancelled."""
+    current = F.filter(
+        "access_states", lambda access: access.ended_at.isNull() & (access.state != CANCELLED_STATE)
+    )
     return (
         open_tables(spark, source)["partners"]
         .where((F.col("access_level") == SUBSCRIBER_LEVEL) & F.col("access_expires_at").isNotNull())
-        .select("partner_id", F.explode(F.array_distinct(current["state"])).alias("state"), "access_expires_at")
+        .select(
+            "partner_id",
+            F.explode(F.array_distinct(current["state"])).alias("state"),
+            "access_expires_at",
+        )
     )
 
 
@@ -147,5 +191,10 @@ def _with_address(tables: Tables, how: str, *contact: str) -> DataFrame:
         .join(current_codes(tables, "STREET", street="name"), "street_code", how)
         .join(current_codes(tables, "DISTRICT", district="name"), "district_code", how)
         .join(_cities(tables), "city_code", how)
-        .select("partner_id", *trimmed("name", *contact, "street", "house_number", "district", "city", "state", "postcode"))
+        .select(
+            "partner_id",
+            *trimmed(
+                "name", *contact, "street", "house_number", "district", "city", "state", "postcode"
+            ),
+        )
     )

@@ -40,15 +40,21 @@ _EXPOSURE = ("mentions", "sold", "views", "airtime")
 
 
 def media_schedule(spark: SparkSession, source: Source, period: Period = ALL_TIME) -> DataFrame:
-    """Each day's TV slots that are not cancelled, so that the phone desks know what callers have seen."""
+    """Each day's uncancelled TV slots, so that the phone desks know what callers have seen."""
     products = open_tables(spark, source)["products"].withColumn("label", product_label())
-    slots = tv_slots(products, "starts_at", "ends_at", "channel", "is_live", "status", keep=("label",))
-    scheduled = slots.where((F.col("status") != CANCELLED) & F.col("starts_at").isNotNull() & period.holds("starts_at"))
+    slots = tv_slots(
+        products, "starts_at", "ends_at", "channel", "is_live", "status", keep=("label",)
+    )
+    scheduled = slots.where(
+        (F.col("status") != CANCELLED) & F.col("starts_at").isNotNull() & period.holds("starts_at")
+    )
     return scheduled.select(day_of("starts_at"), "*")
 
 
-def media_readiness(spark: SparkSession, source: Source, period: Period = ALL_TIME, out_dir: OutDir = None) -> DataFrame:
-    """Selling slots, with a warning where the product is out of stock or switched off in an advertised store.
+def media_readiness(
+    spark: SparkSession, source: Source, period: Period = ALL_TIME, out_dir: OutDir = None
+) -> DataFrame:
+    """Selling slots, with a warning where the product is out of stock or switched off.
 
     Publishes ``media_schedule``.
     """
@@ -56,15 +62,22 @@ def media_readiness(spark: SparkSession, source: Source, period: Period = ALL_TI
     publish_table("media_schedule", media_schedule(spark, tables, period), out_dir)
 
     is_off = F.arrays_overlap(stores_marked(*SWITCHED_OFF), F.lit(list(ADVERTISED_STORES)))
-    featured = tables["products"].where(F.size("tv_slots.status") > 0).select("product_id", "unit", is_off.alias("is_off"))
+    featured = (
+        tables["products"]
+        .where(F.size("tv_slots.status") > 0)
+        .select("product_id", "unit", is_off.alias("is_off"))
+    )
     slots = tv_slots(tables["products"], "starts_at", "channel", "status", "campaign_type").where(
         F.col("status").isin(PLANNED, RECORDED, SHOWN)
         & ~F.col("campaign_type").isin(*NON_SELLING_CAMPAIGNS)
         & period.holds("starts_at")
     )
     warning = first_label({"no_stock": F.col("available") < 1, "not_listed": F.col("is_off")})
-    return lookup(slots, with_availability(tables, featured), "product_id", "inner", spread="slot_no").select(
-        "product_id", "slot_no", "starts_at", "channel", "available", warning.alias("warning")
+    return (
+        lookup(slots, with_availability(tables, featured), "product_id", "inner", spread="slot_no")
+        .select(
+            "product_id", "slot_no", "starts_at", "channel", "available", warning.alias("warning")
+        )
     )
 
 
@@ -79,7 +92,9 @@ def sponsor_slots(spark: SparkSession, source: Source, period: Period = ALL_TIME
     )
 
 
-def sponsor_exposure(spark: SparkSession, source: Source, period: Period = ALL_TIME, out_dir: OutDir = None) -> DataFrame:
+def sponsor_exposure(
+    spark: SparkSession, source: Source, period: Period = ALL_TIME, out_dir: OutDir = None
+) -> DataFrame:
     """Each sponsor's exposure per month and channel. Publishes ``sponsor_slots``."""
     return (
         publish_table("sponsor_slots", sponsor_slots(spark, source, period), out_dir)
@@ -91,14 +106,21 @@ def sponsor_exposure(spark: SparkSession, source: Source, period: Period = ALL_T
 def media_frequency(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How often each product was on TV lately and will be soon, on its own or inside a kit.
 
-    Slots are counted per featured product first, and only those counts pass on to a kit's components.
+    Slots are counted per featured product first, and only those counts pass on to a kit's
+    components.
     """
     tables = open_tables(spark, source)
     yesterday = as_of - timedelta(days=1)
     horizons = {("aired", days): (AIRED, Period.last_days(days, as_of)) for days in AIRED_DAYS}
-    horizons |= {("planned", days): (PLANNED, Period(yesterday, as_of + timedelta(days=days))) for days in PLANNED_DAYS}
+    horizons |= {
+        ("planned", days): (PLANNED, Period(yesterday, as_of + timedelta(days=days)))
+        for days in PLANNED_DAYS
+    }
     containing = (
-        F.when((F.col("status") == status) & period.holds("starts_at"), F.struct(F.lit(kind), F.lit(days)))
+        F.when(
+            (F.col("status") == status) & period.holds("starts_at"),
+            F.struct(F.lit(kind), F.lit(days)),
+        )
         for (kind, days), (status, period) in horizons.items()
     )
     own = (

@@ -30,7 +30,10 @@ _STATEMENT_KEY = ("month", "desk", "seller_code")
 
 
 def order_commission_statement(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, percent: Decimal = COMMISSION_PERCENT
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    percent: Decimal = COMMISSION_PERCENT,
 ) -> DataFrame:
     """One line per paid phone order, with the goods value on which its seller earns commission.
 
@@ -58,7 +61,10 @@ def commission_on_orders(
     percent: Decimal = COMMISSION_PERCENT,
     out_dir: OutDir = None,
 ) -> DataFrame:
-    """Monthly commission per desk and seller on paid orders. Publishes ``order_commission_statement``."""
+    """Monthly commission per desk and seller on paid orders.
+
+    Publishes ``order_commission_statement``.
+    """
     statement = order_commission_statement(spark, source, scope, percent)
     return (
         publish_table("order_commission_statement", statement, out_dir)
@@ -75,7 +81,7 @@ def receipt_commission_statement(
     percent: Decimal = COMMISSION_PERCENT,
     ordered_before: date | None = ORDER_BASIS_FROM,
 ) -> DataFrame:
-    """One line per instalment received, with the commission on what is left after its share of freight.
+    """One line per instalment received, with the commission on it net of its share of freight.
 
     The scope's period applies to the day of settlement.
     """
@@ -87,7 +93,8 @@ def receipt_commission_statement(
         "doc_id", "entry_id", "settled_at", "instrument_code", "amount_due"
     )
     commission = rounded_ratio(F.col("amount_due") * goods_value() * percent, F.col("total") * 100)
-    return entries_of(receipts, orders, "desk", "seller_code", "partner_id", "total", "freight").select(
+    earned = entries_of(receipts, orders, "desk", "seller_code", "partner_id", "total", "freight")
+    return earned.select(
         month_of("settled_at"),
         "desk",
         "seller_code",
@@ -113,7 +120,11 @@ def commission_on_receipts(
     return (
         publish_table("receipt_commission_statement", statement, out_dir)
         .groupBy(*_STATEMENT_KEY)
-        .agg(F.count("*").alias("entries"), sum_amount("amount_due").alias("received"), *amount_sums("commission"))
+        .agg(
+            F.count("*").alias("entries"),
+            sum_amount("amount_due").alias("received"),
+            *amount_sums("commission"),
+        )
     )
 
 

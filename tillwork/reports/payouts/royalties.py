@@ -7,11 +7,25 @@ from pyspark.sql import functions as F
 
 from tillwork import ops
 from tillwork.functions.columns import first_label, is_true
-from tillwork.functions.money import amount_sums, extended, percent_of, sum_quantity, to_amount, to_quantity
-from tillwork.model.documents import has_op, is_component_line, is_paid, live_documents
+from tillwork.functions.money import (
+    amount_sums,
+    extended,
+    percent_of,
+    sum_quantity,
+    to_amount,
+    to_quantity,
+)
+from tillwork.model.documents import (
+    has_op,
+    is_component_line,
+    is_paid,
+    lines_of,
+    lines_with,
+    live_documents,
+)
 from tillwork.model.pricing import current_rates
 from tillwork.model.products import name_contains, product_label
-from tillwork.operators.joins import join_selection, lookup
+from tillwork.operators.joins import lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.releases import OutDir, publish, publish_table
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -43,9 +57,14 @@ def royalty_statement(
 
 
 def product_rate_card(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
-    """Label, current cost and price, and royalty per unit of every product. Publishes ``product_rate_card``."""
+    """Label, current cost and price, and royalty per unit of every product.
+
+    Publishes ``product_rate_card`` for other jobs to read.
+    """
     tables = open_tables(spark, source)
-    unit_royalty = _by_royalty_type(percent_of("list_price", F.col("royalty_rate")), F.col("royalty_rate"))
+    unit_royalty = _by_royalty_type(
+        percent_of("list_price", F.col("royalty_rate")), F.col("royalty_rate")
+    )
     is_priced_work = F.col("author_id").isNotNull() & F.col("list_price").isNotNull()
     rates = current_rates(tables, "cost", "price", "list_price")
     card = (
@@ -66,41 +85,57 @@ def product_rate_card(spark: SparkSession, source: Source, out_dir: OutDir = Non
 def instructor_sales(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, search: str = "curso"
 ) -> DataFrame:
-    """Paid retail quantity and current price of the products whose name contains the search text."""
+    """Paid retail quantity and current price of the products whose name contains a text."""
     tables = open_tables(spark, source)
     courses = tables["products"].where(name_contains(search)).select("product_id")
-    lines = join_selection(tables["doc_lines"].where(~is_component_line()), courses, "product_id", spread="doc_id")
+    paid = live_documents(tables, ops.RETAIL_SALES, scope).where(is_paid())
     return (
-        lines.join(live_documents(tables, ops.RETAIL_SALES, scope).where(is_paid()).select("doc_id"), "doc_id")
+        lines_of(tables, paid)
+        .where(~is_component_line())
         .groupBy("product_id")
         .agg(sum_quantity("quantity").alias("quantity"))
+        .join(courses, "product_id")
         .join(current_rates(tables, "price"), "product_id", "left")
     )
 
 
 def _royalties_by_product(tables: Tables, scope: Scope) -> DataFrame:
-    works = tables["products"].where("pays_royalty").select("product_id", "author_id", "royalty_type", "royalty_rate")
+    works = (
+        tables["products"]
+        .where("pays_royalty")
+        .select("product_id", "author_id", "royalty_type", "royalty_rate")
+    )
+    lines, earning = lines_with(tables, works), _earning_documents(tables, scope)
     sold = (
-        join_selection(tables["doc_lines"], works, "product_id", spread="doc_id")
-        .join(_earning_documents(tables, scope), "doc_id")
+        lookup(lines, earning, "doc_id", "inner", spread="line_no", profile=tables["doc_lines"])
         .where((F.col("basis") == "order") | (F.col("partner_id") != F.col("author_id")))
         .groupBy("basis", *works.columns)
         .agg(*amount_sums("amount"), sum_quantity("quantity").alias("quantity"))
     )
     authors = tables["partners"].select(F.col("partner_id").alias("author_id"))
-    royalty = _by_royalty_type(percent_of("amount", F.col("royalty_rate")), extended("quantity", "royalty_rate"))
+    royalty = _by_royalty_type(
+        percent_of("amount", F.col("royalty_rate")), extended("quantity", "royalty_rate")
+    )
     return lookup(sold, authors, "author_id", "inner", spread="product_id", profile=works).select(
-        "basis", "product_id", "author_id", "amount", "quantity", to_amount(royalty).alias("royalty")
+        "basis",
+        "product_id",
+        "author_id",
+        "amount",
+        "quantity",
+        to_amount(royalty).alias("royalty"),
     )
 
 
 def _earning_documents(tables: Tables, scope: Scope) -> DataFrame:
     on_order = has_op(ops.SALES) & is_paid()
     on_invoice = ~is_true("is_free") & (
-        (has_op(INVOICES_WHEN_PAID) & is_paid()) | (has_op(INVOICES_WITHOUT_STATUS) & F.col("payment_status").isNull())
+        (has_op(INVOICES_WHEN_PAID) & is_paid())
+        | (has_op(INVOICES_WITHOUT_STATUS) & F.col("payment_status").isNull())
     )
     earning = live_documents(tables, scope=scope).where(on_order | on_invoice)
-    return earning.select("doc_id", "partner_id", first_label({"order": on_order}, "invoice").alias("basis"))
+    return earning.select(
+        "doc_id", "partner_id", first_label({"order": on_order}, "invoice").alias("basis")
+    )
 
 
 def _by_royalty_type(percent_of_amount: Column, per_unit: Column) -> Column:

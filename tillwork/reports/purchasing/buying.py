@@ -37,7 +37,7 @@ _RECEIPT_ORDER = ("doc_date", "doc_id", "line_no")
 def landed_cost_and_last_purchase(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """What each product's purchases cost with the taxes charged on top, beside its last recent receipt."""
+    """What each product's purchases cost with the taxes on top, beside its last recent receipt."""
     tables = open_tables(spark, source)
     receipts = live_documents(tables, ops.RECEIPTS, scope)
     purchased = F.col("purchased")
@@ -50,7 +50,10 @@ def landed_cost_and_last_purchase(
         .groupBy("product_id")
         .agg(
             sum_quantity("quantity", where=purchased).alias("quantity"),
-            *(sum_amount(name, where=purchased).alias(name) for name in ("amount", "icms", "ipi", "substitution_tax")),
+            *(
+                sum_amount(name, where=purchased).alias(name)
+                for name in ("amount", "icms", "ipi", "substitution_tax")
+            ),
             sum_amount(landed_cost, where=purchased).alias("landed_cost"),
             last["doc_date"].alias("last_date"),
             last["unit_price"].alias("last_unit_price"),
@@ -83,7 +86,10 @@ def last_receipts(
 def receipt_intervals(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = RECEIPT_DAYS
 ) -> DataFrame:
-    """Quantity received per product and recent day, and the days since its receipt before; 0 for the first."""
+    """Quantity received per product and recent day, and the days since the receipt before.
+
+    The first receipt in the period has an interval of 0.
+    """
     previous = F.lag("doc_date").over(Window.partitionBy("product_id").orderBy("doc_date"))
     return (
         _recent_receipt_lines(open_tables(spark, source), as_of, days)
@@ -93,17 +99,27 @@ def receipt_intervals(
     )
 
 
-def kit_requirements(spark: SparkSession, source: Source, wanted: DataFrame | None = None) -> DataFrame:
-    """The components needed to build the kits wanted, and how many kits each component's stock covers.
+def kit_requirements(
+    spark: SparkSession, source: Source, wanted: DataFrame | None = None
+) -> DataFrame:
+    """The components needed for the kits wanted, and how many kits each one's stock covers.
 
     ``wanted`` has ``kit_id`` and ``quantity``. By default it is what open sales orders still await.
     """
     tables = open_tables(spark, source)
     if wanted is None:
         awaited = lines_of(tables, sales_orders(tables).where("is_open")).where(is_undelivered())
-        wanted = awaited.select(F.col("product_id").alias("kit_id"), undelivered_quantity().alias("quantity"))
+        wanted = awaited.select(
+            F.col("product_id").alias("kit_id"), undelivered_quantity().alias("quantity")
+        )
     demand = wanted.groupBy("kit_id").agg(sum_quantity("quantity").alias("kits_wanted"))
-    needs = lookup(component_cover(tables), demand, "kit_id", spread="component_id", profile=tables["kit_components"])
+    needs = lookup(
+        component_cover(tables),
+        demand,
+        "kit_id",
+        spread="component_id",
+        profile=tables["kit_components"],
+    )
     return needs.select(
         "kit_id",
         "component_id",
@@ -115,16 +131,19 @@ def kit_requirements(spark: SparkSession, source: Source, wanted: DataFrame | No
     )
 
 
-def product_buying_dashboard(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The buyer's board for every item: turnover, balance, last receipt, markup and recent TV slots."""
+def product_buying_dashboard(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The buyer's board for every item: turnover, balance, last receipt, markup and TV slots."""
     tables = open_tables(spark, source)
     last_30, last_180 = Period.last_days(30, as_of), Period.last_days(180, as_of)
     recent = live_documents(tables, scope=Scope(last_180))
+    left_lately = is_outbound() & last_30.holds("doc_date")
     movements = (
         lines_of(tables, recent, "doc_date", has_op(ops.RECEIPTS).alias("received"))
         .groupBy("product_id")
         .agg(
-            sum_quantity("quantity", where=is_outbound() & last_30.holds("doc_date")).alias("out_30"),
+            sum_quantity("quantity", where=left_lately).alias("out_30"),
             sum_quantity("quantity", where=is_outbound()).alias("out_180"),
             F.max(F.when(F.col("received"), F.col("doc_date"))).alias("last_receipt"),
         )
@@ -133,7 +152,11 @@ def product_buying_dashboard(spark: SparkSession, source: Source, as_of: date =
         only_fields("tv_slots", "status", "starts_at"),
         lambda slot: F.upper(slot.status).startswith(AIRED) & last_30.holds(slot.starts_at),
     )
-    items = tables["products"].where(~is_kit()).select("product_id", F.array_size(aired).alias("aired_30"))
+    items = (
+        tables["products"]
+        .where(~is_kit())
+        .select("product_id", F.array_size(aired).alias("aired_30"))
+    )
     return (
         with_stock(tables, items)
         .join(movements, "product_id", "left")
@@ -152,4 +175,6 @@ def product_buying_dashboard(spark: SparkSession, source: Source, as_of: date =
 
 def _recent_receipt_lines(tables: Tables, as_of: date, days: int) -> DataFrame:
     receipts = live_documents(tables, ops.RECEIPTS, Scope(Period.last_days(days, as_of)))
-    return lines_of(tables, receipts, "doc_date", "partner_id").where(F.col("product_id").isNotNull())
+    return (
+        lines_of(tables, receipts, "doc_date", "partner_id").where(F.col("product_id").isNotNull())
+    )

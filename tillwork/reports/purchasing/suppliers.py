@@ -16,10 +16,14 @@ from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.tables import Source, open_tables
 
 
-def purchases_by_supplier(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def purchases_by_supplier(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """What was invoiced and ordered per supplier and month, per supplier, and overall."""
     tables = open_tables(spark, source)
-    suppliers = tables["partners"].select("partner_id", F.rtrim(F.coalesce("legal_name", "name")).alias("supplier"))
+    suppliers = tables["partners"].select(
+        "partner_id", F.rtrim(F.coalesce("legal_name", "name")).alias("supplier")
+    )
     monthly = (
         live_documents(tables, ops.PURCHASES + ops.PAYABLE_PURCHASE_ORDERS, scope)
         .groupBy("partner_id", month_of("doc_date"))
@@ -31,25 +35,35 @@ def purchases_by_supplier(spark: SparkSession, source: Source, scope: Scope = EV
     )
     return drill_levels(
         monthly,
-        {"month": ["partner_id", "month", "supplier"], "supplier": ["partner_id", "supplier"], "all": []},
+        {
+            "month": ["partner_id", "month", "supplier"],
+            "supplier": ["partner_id", "supplier"],
+            "all": [],
+        },
         [sum_amount(name, empty=0).alias(name) for name in ("invoiced", "ordered")],
     )
 
 
-def supplier_best_sellers(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, count: int = 10) -> DataFrame:
+def supplier_best_sellers(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, count: int = 10
+) -> DataFrame:
     """For every supplier, the products bought from it that sell best.
 
     The scope chooses the purchases. Of it, only the period also applies to the sales.
     """
     tables = open_tables(spark, source)
     purchases = live_documents(tables, ops.PURCHASES, scope).where(F.col("partner_id").isNotNull())
-    supplied = lines_of(tables, purchases, "partner_id").select("partner_id", "product_id").distinct()
+    supplied = (
+        lines_of(tables, purchases, "partner_id").select("partner_id", "product_id").distinct()
+    )
     sold = (
         lines_of(tables, live_documents(tables, ops.SALES_AND_FREE, Scope(scope.period)))
         .groupBy("product_id")
         .agg(sum_quantity("quantity", empty=0).alias("quantity"))
     )
-    candidates = lookup(supplied, sold, "product_id", "inner", spread="partner_id", profile=tables["doc_lines"])
+    candidates = lookup(
+        supplied, sold, "product_id", "inner", spread="partner_id", profile=tables["doc_lines"]
+    )
     best = top_rows_per_key(candidates, ["partner_id"], [F.desc("quantity"), "product_id"], count)
     return best.select("partner_id", "product_id", "quantity", "place")
 
@@ -61,11 +75,20 @@ def expected_receipts(spark: SparkSession, source: Source, scope: Scope = EVERYT
     """
     tables = open_tables(spark, source)
     orders = live_documents(tables, ops.PURCHASE_ORDERS, scope.at_any_date())
-    expected = orders.where(F.col("expected_date").isNotNull() & scope.period.holds("expected_date"))
+    expected = orders.where(
+        F.col("expected_date").isNotNull() & scope.period.holds("expected_date")
+    )
     return (
         lines_of(tables, expected, "expected_date", "partner_id")
         .groupBy("expected_date", "partner_id", "unit")
         .agg(F.count("product_id").alias("line_count"), sum_quantity("quantity").alias("quantity"))
         .join(tables["partners"], "partner_id")
-        .select("expected_date", "partner_id", "unit", F.rtrim("name").alias("supplier"), "line_count", "quantity")
+        .select(
+            "expected_date",
+            "partner_id",
+            "unit",
+            F.rtrim("name").alias("supplier"),
+            "line_count",
+            "quantity",
+        )
     )

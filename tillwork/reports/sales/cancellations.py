@@ -19,11 +19,17 @@ from tillwork.sources.tables import Source, Tables, open_tables
 NON_PAYMENT_REASON = "%pedido%sem%pagamento%"
 
 
-def cancellations_by_seller(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def cancellations_by_seller(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Live against cancelled sales per seller and channel, with the share of orders cancelled."""
     tables = open_tables(spark, source)
     measures = {}
-    for group, condition in {"live": is_live(), "cancelled": ~is_live(), "unpaid": _lapsed_unpaid()}.items():
+    for group, condition in {
+        "live": is_live(),
+        "cancelled": ~is_live(),
+        "unpaid": _lapsed_unpaid(),
+    }.items():
         measures[f"{group}_orders"] = F.count_if(condition)
         measures[f"{group}_total"] = sum_amount("total", where=condition, empty=0)
     measures["cancelled_pct"] = ratio(100 * measures["cancelled_orders"], F.count("*"))
@@ -36,7 +42,9 @@ def cancellations_by_seller(spark: SparkSession, source: Source, scope: Scope =
     )
 
 
-def cancellations_by_product(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def cancellations_by_product(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Quantity and net revenue lost to non-payment, per channel and product."""
     tables = open_tables(spark, source)
     return (
@@ -53,7 +61,9 @@ def cancellations_by_product(spark: SparkSession, source: Source, scope: Scope =
     )
 
 
-def unpaid_cancellations_by_day(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def unpaid_cancellations_by_day(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Count and total of the orders cancelled for non-payment, per channel and order date."""
     by_day = _unpaid_orders(open_tables(spark, source), scope).groupBy("op", "doc_date")
     return by_day.agg(F.count("*").alias("orders"), sum_amount("total", empty=0).alias("total"))
@@ -67,7 +77,9 @@ def cancellation_summary(
     Publishes ``unpaid_cancellations_by_day``.
     """
     tables = open_tables(spark, source)
-    publish_table("unpaid_cancellations_by_day", unpaid_cancellations_by_day(spark, tables, scope), out_dir)
+    publish_table(
+        "unpaid_cancellations_by_day", unpaid_cancellations_by_day(spark, tables, scope), out_dir
+    )
 
     orders, total = F.count("*"), sum_amount("total", empty=0)
     days, sellers = F.count_distinct("doc_date"), F.count_distinct("seller_code")

@@ -36,11 +36,17 @@ def sales_summary(
 
     ``by`` may be any header columns besides ``month``, or empty for one row of totals.
     """
-    orders = sales_orders(open_tables(spark, source), scope).withColumn("month", month_of("doc_date"))
+    orders = (
+        sales_orders(open_tables(spark, source), scope).withColumn("month", month_of("doc_date"))
+    )
     totals = orders.groupBy(*by).agg(
-        F.count("*").alias("orders"), *amount_sums("total", "freight"), sum_amount(goods_value()).alias("goods")
+        F.count("*").alias("orders"),
+        *amount_sums("total", "freight"),
+        sum_amount(goods_value()).alias("goods"),
+    )
+    return totals.withColumns(
+        {f"avg_{name}": ratio(name, "orders") for name in ("total", "freight", "goods")}
     )
-    return totals.withColumns({f"avg_{name}": ratio(name, "orders") for name in ("total", "freight", "goods")})
 
 
 def sales_by_seller(
@@ -55,7 +61,9 @@ def sales_by_seller(
     Sellers are known by nickname and sector, so codes that share both count as one.
     """
     tables = open_tables(spark, source)
-    sellers = current_codes(tables, "SELLER", nickname=folded("name"), sector="code_group", supervisor="parent_code")
+    sellers = current_codes(
+        tables, "SELLER", nickname=folded("name"), sector="code_group", supervisor="parent_code"
+    )
     if supervisor is not None:
         sellers = sellers.where(F.col("supervisor") == supervisor)
     return (
@@ -73,18 +81,26 @@ def sales_by_seller(
 
 
 def sales_by_day(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, marks: Sequence[int] = GAUGE_MARKS
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    marks: Sequence[int] = GAUGE_MARKS,
 ) -> DataFrame:
     """Daily sales per channel, with the running total and the gauge band that the day reached."""
     daily = _daily_totals(sales_orders(open_tables(spark, source), scope), "op")
     running_total = F.sum("total").over(Window.partitionBy("op").orderBy("doc_date"))
-    return daily.withColumns({"running_total": to_amount(running_total), "band": _gauge_band(marks)})
+    return daily.withColumns(
+        {"running_total": to_amount(running_total), "band": _gauge_band(marks)}
+    )
 
 
 def sales_by_supervisor(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, marks: Sequence[int] = GAUGE_MARKS
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    marks: Sequence[int] = GAUGE_MARKS,
 ) -> DataFrame:
-    """Daily sales and gauge band per channel and team. Sellers without a supervisor form one team."""
+    """Daily sales and gauge band per channel and team. Unsupervised sellers form one team."""
     tables = open_tables(spark, source)
     teams = current_codes(tables, "SELLER", supervisor_code="parent_code")
     orders = sales_orders(tables, scope).join(teams, "seller_code", "left")
@@ -133,7 +149,9 @@ def compare_sales_periods(
     return in_either.agg(*measures(1, in_first), *measures(2, in_second))
 
 
-def new_vs_returning_by_referral(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def new_vs_returning_by_referral(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Orders of new and of returning customers, per channel and how they heard of the shop.
 
     A customer is returning only if known to have registered before the day of the order.
@@ -177,7 +195,9 @@ def seller_order_book(spark: SparkSession, source: Source, scope: Scope = EVERYT
 
 def _daily_totals(orders: DataFrame, *by: str) -> DataFrame:
     dated = orders.where(F.col("doc_date").isNotNull())
-    return dated.groupBy(*by, "doc_date").agg(F.count("*").alias("orders"), sum_amount("total", empty=0).alias("total"))
+    return dated.groupBy(*by, "doc_date").agg(
+        F.count("*").alias("orders"), sum_amount("total", empty=0).alias("total")
+    )
 
 
 def _gauge_band(marks: Sequence[int]) -> Column:

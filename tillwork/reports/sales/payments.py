@@ -17,32 +17,46 @@ from tillwork.sources.tables import Source, open_tables
 CARD_BRAND_SUFFIXES = (" MASTER/DINERS", " VISA/AMEX")
 
 
-def sales_by_payment_terms(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def sales_by_payment_terms(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Sales per payment terms and per default instrument; each dimension adds up to all sales.
 
     An order keeps the version of the terms it was made under, even if they were renamed since.
     """
     tables = open_tables(spark, source)
-    terms = code_versions(tables, "TERMS", "terms", terms_label=_terms_label(), instrument_code="parent_code")
+    terms = code_versions(
+        tables, "TERMS", "terms", terms_label=_terms_label(), instrument_code="parent_code"
+    )
     return (
         sales_orders(tables, scope)
         .join(terms, ["terms", "terms_version"], "left")
-        .join(current_codes(tables, "INSTRUMENT", instrument=folded("name")), "instrument_code", "left")
+        .join(
+            current_codes(tables, "INSTRUMENT", instrument=folded("name")),
+            "instrument_code",
+            "left",
+        )
         .unpivot("total", [F.col("terms_label").alias("terms"), "instrument"], "dimension", "label")
         .groupBy("dimension", "label")
         .agg(F.count("*").alias("orders"), *amount_sums("total"))
     )
 
 
-def sales_by_instrument_group(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Paid sales per group of instruments. An order counts in full, once, in every group it used."""
+def sales_by_instrument_group(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Paid sales per group of instruments. An order counts in full in every group it used."""
     tables = open_tables(spark, source)
     return (
         sales_orders(tables, scope)
         .where(is_paid())
         .join(instrument_groups_used(tables), "doc_id")
         .groupBy("instrument_group")
-        .agg(F.count("*").alias("orders"), *amount_sums("total"), sum_amount(goods_value()).alias("goods"))
+        .agg(
+            F.count("*").alias("orders"),
+            *amount_sums("total"),
+            sum_amount(goods_value()).alias("goods"),
+        )
     )
 
 

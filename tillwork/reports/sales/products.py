@@ -13,7 +13,13 @@ from tillwork import ops
 from tillwork.functions.columns import or_zero
 from tillwork.functions.money import sum_amount, sum_quantity
 from tillwork.model.code_lists import current_codes, latest_entries
-from tillwork.model.documents import is_component_line, lines_of, live_documents, net_value, sales_orders
+from tillwork.model.documents import (
+    is_component_line,
+    lines_of,
+    live_documents,
+    net_value,
+    sales_orders,
+)
 from tillwork.operators.graphs import ancestors
 from tillwork.operators.ranking import top_rows
 from tillwork.scope import EVERYTHING, Scope
@@ -21,7 +27,7 @@ from tillwork.sources.tables import Source, open_tables
 
 
 def sales_by_product(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Quantity and net revenue per product and payment status. Kits count, their components do not."""
+    """Quantity and net revenue per product and payment status, without components of kits."""
     tables = open_tables(spark, source)
     return (
         lines_of(tables, sales_orders(tables, scope), "payment_status")
@@ -37,7 +43,9 @@ def sales_by_product(spark: SparkSession, source: Source, scope: Scope = EVERYTH
     )
 
 
-def sales_by_category_tree(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def sales_by_category_tree(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Lines and net sales of every category, on its own and with all the categories below it.
 
     Kit lines and their component lines both count, each in its own product's category.
@@ -66,8 +74,10 @@ def sales_by_category_tree(spark: SparkSession, source: Source, scope: Scope = E
     )
 
 
-def top_kit_components(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, count: int = 300) -> DataFrame:
-    """The products that move most as parts of kits. Every stage of an order counts as a movement."""
+def top_kit_components(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, count: int = 300
+) -> DataFrame:
+    """The products that move most as parts of kits. Every stage of an order counts."""
     tables = open_tables(spark, source)
     moved = (
         lines_of(tables, live_documents(tables, scope=scope))
@@ -104,7 +114,9 @@ def marketplace_sales(spark: SparkSession, source: Source, scope: Scope = EVERYT
     )
 
 
-def open_orders_by_product(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def open_orders_by_product(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
     """For every product, the open orders and pick lists that contain it, with the seller to ask."""
     tables = open_tables(spark, source)
     waiting = live_documents(tables, (*ops.SALES_AND_FREE, ops.PICK_LIST), scope).where("is_open")

@@ -29,7 +29,7 @@ def ticket_counts(
 
 
 def task_flow(spark: SparkSession, source: Source, team_size: int = TEAM_SIZE) -> DataFrame:
-    """Per owner and month: tasks created, how many of those are still outstanding, and tasks delivered.
+    """Per owner and month: tasks created, those of them still outstanding, and tasks delivered.
 
     ``team_mean`` is the month's deliveries per member of the team, rounded down.
     """
@@ -51,7 +51,10 @@ def task_flow(spark: SparkSession, source: Source, team_size: int = TEAM_SIZE) -
 
 
 def tasks_created(
-    spark: SparkSession, source: Source, period: Period = ALL_TIME, by: Sequence[str] = ("day", "owner")
+    spark: SparkSession,
+    source: Source,
+    period: Period = ALL_TIME,
+    by: Sequence[str] = ("day", "owner"),
 ) -> DataFrame:
     """Tasks created in the period: overall, and per ``label`` of each ``dimension``."""
     tasks = open_tables(spark, source)["tasks"].where(period.holds("created_at"))
@@ -65,7 +68,9 @@ def tasks_delivered(
     by: Sequence[str] = ("day", "owner", "client", "project", "task_type"),
 ) -> DataFrame:
     """Tasks delivered in the period: overall, and per ``label`` of each ``dimension``."""
-    tasks = open_tables(spark, source)["tasks"].where(_is_delivered() & period.holds("delivered_on"))
+    tasks = open_tables(spark, source)["tasks"].where(
+        _is_delivered() & period.holds("delivered_on")
+    )
     return _counts_by_each(tasks.withColumn("day", day_of("delivered_on")), by, "tasks")
 
 
@@ -84,7 +89,10 @@ def _is_outstanding() -> Column:
 
 
 def _milestones() -> list[Column]:
-    return [day_of("created_at").alias("created"), F.when(_is_delivered(), F.col("delivered_on")).alias("delivered")]
+    return [
+        day_of("created_at").alias("created"),
+        F.when(_is_delivered(), F.col("delivered_on")).alias("delivered"),
+    ]
 
 
 def _counts_by_each(rows: DataFrame, dimensions: Sequence[str], name: str) -> DataFrame:

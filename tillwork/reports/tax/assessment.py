@@ -27,7 +27,7 @@ CREDITED_RETURNS = (600, 604)
 def invoice_tax_reconciliation(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None
 ) -> DataFrame:
-    """The tax of every approved invoice by its header and by its item lines, and the gap between the two.
+    """The tax of every approved invoice by its header and by its item lines, and the gap.
 
     Publishes ``invoice_tax_reconciliation`` and ``invoice_tax_by_month``.
     """
@@ -43,27 +43,42 @@ def invoice_tax_reconciliation(
         .groupBy("doc_id")
         .agg(sum_amount("icms_base").alias("line_icms_base"), sum_amount("icms").alias("line_icms"))
     )
-    compared = invoices.join(line_tax, "doc_id", "left").withColumn("gap", to_amount(F.col("icms") - F.col("line_icms")))
+    compared = invoices.join(line_tax, "doc_id", "left").withColumn(
+        "gap", to_amount(F.col("icms") - F.col("line_icms"))
+    )
     with publish(spark, out_dir) as release:
         compared = release.write("invoice_tax_reconciliation", compared)
         by_month = compared.groupBy(month_of("doc_date")).agg(
-            F.count("*").alias("invoices"), *amount_sums("total", "icms_base", "icms", "line_icms_base", "line_icms")
+            F.count("*").alias("invoices"),
+            *amount_sums("total", "icms_base", "icms", "line_icms_base", "line_icms"),
         )
         release.write("invoice_tax_by_month", by_month)
     return compared
 
 
-def tax_debits_and_credits(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """The monthly assessment: tax owed and tax credited, per operation group and partner's state."""
+def tax_debits_and_credits(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """The monthly assessment: tax owed and credited, per operation group and partner's state."""
     tables = open_tables(spark, source)
     is_debit = has_op(TAXED_OUTBOUND) & is_approved()
-    is_credit = (has_op(ops.PURCHASES) & is_confirmed()) | (has_op(CREDITED_RETURNS) & is_approved())
+    is_credit = (has_op(ops.PURCHASES) & is_confirmed()) | (
+        has_op(CREDITED_RETURNS) & is_approved()
+    )
     taxed = live_documents(tables, scope=scope).where(is_debit | is_credit)
     taxed = taxed.withColumn("side", first_label({"debit": is_debit}, "credit"))
     return (
-        lookup(taxed, tables["partners"].select("partner_id", "city_code"), "partner_id", spread="doc_id")
+        lookup(
+            taxed,
+            tables["partners"].select("partner_id", "city_code"),
+            "partner_id",
+            spread="doc_id",
+        )
         .join(code_versions(tables, "OPERATION", "op", op_group="code_group"), ["op", "op_version"])
         .join(current_codes(tables, "CITY", state="tag"), "city_code", "left")
         .groupBy("side", month_of("doc_date"), "op_group", "state")
-        .agg(F.count("*").alias("documents"), *amount_sums("total", "icms_base", "icms", "difal_dest", "difal_origin"))
+        .agg(
+            F.count("*").alias("documents"),
+            *amount_sums("total", "icms_base", "icms", "difal_dest", "difal_origin"),
+        )
     )

@@ -21,8 +21,8 @@ SUBMITTED = (550, 556, 600)
 def invoices_by_status(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Invoices approved and in error, per group of instruments with which their orders were paid.
 
-    An invoice counts in full in each of its groups. Both sides are reduced to their order number first,
-    so a reused number does not multiply rows.
+    An invoice counts in full in each of its groups. Both sides are reduced to their order number
+    first, so a reused number does not multiply rows.
     """
     tables = open_tables(spark, source)
     paid_with = sales_orders(tables).join(instrument_groups_used(tables), "doc_id")

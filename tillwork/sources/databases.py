@@ -1,4 +1,4 @@
-"""The tables as a database in Spark's catalog, bucketed so that the largest joins need no shuffle."""
+"""The tables as a catalog database, bucketed so that the largest joins need no shuffle."""
 
 from __future__ import annotations
 
@@ -7,19 +7,19 @@ from pyspark.sql import SparkSession
 from tillwork.sources.schemas import BACK_OFFICE_SCHEMAS, SCHEMAS
 from tillwork.sources.tables import Tables
 
-# Most reports join lines or instalments to their headers. Unlike products or partners, documents are
-# also even in size, so no bucket is much larger than the next.
+# Most reports join lines or instalments to their headers. Unlike products or partners, documents
+# are also even in size, so no bucket is much larger than the next.
 BUCKETED_BY_DOCUMENT = ("doc_headers", "doc_lines", "instalments")
 
 
 def database_tables(spark: SparkSession, database: str) -> Tables:
-    """The tables of a catalog database, in whatever format it keeps them, as a source for any job."""
+    """The tables of a catalog database, in whatever format, as a source for any job."""
     present = [name for name in SCHEMAS if spark.catalog.tableExists(f"{database}.{name}")]
     return Tables(spark, {name: spark.table(f"{database}.{name}") for name in present})
 
 
 def save_to_database(tables: Tables, database: str, buckets: int) -> Tables:
-    """Copy the tables into an existing database that does not have them yet, and return them from there.
+    """Copy the tables into a database that does not have them yet, and return them from there.
 
     This pays for one shuffle of the documents, which every later report is then spared. Choose
     ``buckets`` so that one bucket of lines is about a gigabyte.
@@ -27,7 +27,11 @@ def save_to_database(tables: Tables, database: str, buckets: int) -> Tables:
     for name in BACK_OFFICE_SCHEMAS:
         rows = tables.stored(name)
         if name in BUCKETED_BY_DOCUMENT:
-            writer = rows.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").sortBy("doc_id")
+            writer = (
+                rows.repartition(buckets, "doc_id")
+                .write.bucketBy(buckets, "doc_id")
+                .sortBy("doc_id")
+            )
         else:
             writer = rows.write
         writer.saveAsTable(f"{database}.{name}", format="parquet")

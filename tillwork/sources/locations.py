@@ -29,7 +29,9 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        return sorted(
+            entry.getPath().getName() for entry in self._file_system.listStatus(self._path)
+        )
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

@@ -38,7 +38,9 @@ def write_manifest(folder: Location, manifest: Manifest) -> None:
     """Make a release current. Paths inside the folder are kept relative, so it can be moved."""
     inside = f"{folder.uri}/"
     tables = {
-        name: [f"./{path.removeprefix(inside)}" if path.startswith(inside) else path for path in paths]
+        name: [
+            f"./{path.removeprefix(inside)}" if path.startswith(inside) else path for path in paths
+        ]
         for name, paths in sorted(manifest.tables.items())
     }
     content = json.dumps({"tables": tables, "batch_id": manifest.batch_id}, indent=2)

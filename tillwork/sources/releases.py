@@ -30,7 +30,9 @@ _CONCURRENT_WRITES = 6
 class Release:
     """The tables that one run adds to a folder or replaces in it."""
 
-    def __init__(self, spark: SparkSession, files: Location, inherited: Mapping[str, list[str]]) -> None:
+    def __init__(
+        self, spark: SparkSession, files: Location, inherited: Mapping[str, list[str]]
+    ) -> None:
         self._spark = spark
         self._files = files
         self.inherited = dict(inherited)
@@ -76,7 +78,9 @@ class Release:
             return pool.submit(inheritable_thread_target(self._spark)(step), *arguments)
 
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            written = {name: start(self.write, name, rows, partition_by) for name, rows in replace.items()}
+            written = {
+                name: start(self.write, name, rows, partition_by) for name, rows in replace.items()
+            }
             appended = [start(self.append, name, rows) for name, rows in (append or {}).items()]
         for outcome in appended:
             outcome.result()
@@ -112,7 +116,9 @@ def next_snapshot(tables: Tables, out_dir: OutDir) -> Iterator[Release]:
     with publish(tables.spark, out_dir) as release:
         release.inherited.update(tables.paths())
         yield release
-        release.write_all({name: rows for name, rows in tables.frames.items() if name not in release.replaced})
+        release.write_all(
+            {name: rows for name, rows in tables.frames.items() if name not in release.replaced}
+        )
 
 
 def publish_table(name: str, rows: DataFrame, out_dir: OutDir) -> DataFrame:
@@ -121,7 +127,9 @@ def publish_table(name: str, rows: DataFrame, out_dir: OutDir) -> DataFrame:
         return release.write(name, rows)
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: OutDir) -> dict[str, DataFrame]:
+def publish_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: OutDir
+) -> dict[str, DataFrame]:
     """Publish independent tables together and return them as read back."""
     with publish(spark, out_dir) as release:
         return release.write_all(tables)

@@ -59,7 +59,8 @@ BACK_OFFICE_SCHEMAS = {
     "stock_levels": f"""
         product_id bigint, company int, location_code int,
         on_hand {_QTY}, reserved {_QTY}, min_stock {_QTY}, last_count {_TS}""",
-    "product_history": f"product_id bigint, kind string, logged_at {_TS}, list_no int, amount {_QTY}",
+    "product_history": f"""
+        product_id bigint, kind string, logged_at {_TS}, list_no int, amount {_QTY}""",
     "partners": f"""
         partner_id bigint, name string, legal_name string, tax_id string, person_type string,
         registered_at {_TS}, email string, phone string, phone2 string, opted_in boolean,

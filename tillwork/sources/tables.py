@@ -20,7 +20,9 @@ class Tables:
     has published to, or DataFrames by table name (from a catalog or a JDBC read, for instance).
     """
 
-    def __init__(self, spark: SparkSession, source: str | os.PathLike | Mapping[str, DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, source: str | os.PathLike | Mapping[str, DataFrame]
+    ) -> None:
         self.spark = spark
         self.frames = dict(source) if isinstance(source, Mapping) else {}
         self.folder = None if isinstance(source, Mapping) else Location(spark, source)
@@ -34,11 +36,13 @@ class Tables:
         if name not in self._opened:
             frame = self._read(name, SCHEMAS[name])
             undeclared = set(frame.columns) - set(declared_schema(name).names)
-            self._opened[name] = fold_letter_codes(name, frame.drop(*undeclared) if undeclared else frame)
+            self._opened[name] = fold_letter_codes(
+                name, frame.drop(*undeclared) if undeclared else frame
+            )
         return self._opened[name]
 
     def stored(self, name: str) -> DataFrame:
-        """A table exactly as stored, checked against its declared schema, for jobs that rewrite it."""
+        """A table exactly as stored, after a check of its schema, for jobs that rewrite it."""
         frame = self._read(name, schema=None)
         check_schema(name, frame.schema)
         return frame
@@ -53,7 +57,9 @@ class Tables:
         if self.folder is None:
             return self[name]
         if name in self._published:
-            raise ValueError(f"{name} is a published snapshot; stream from the folder where files arrive")
+            raise ValueError(
+                f"{name} is a published snapshot; stream from the folder where files arrive"
+            )
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -99,4 +105,8 @@ def read_paths(spark: SparkSession, paths: list[str], schema: str | None = None)
     reader = spark.read.schema(schema) if schema else spark.read
     base, *appended = paths
     frame = reader.parquet(base)
-    return frame.unionByName(reader.parquet(*appended), allowMissingColumns=True) if appended else frame
+    return (
+        frame.unionByName(reader.parquet(*appended), allowMissingColumns=True)
+        if appended
+        else frame
+    )

@@ -17,7 +17,8 @@ from tillwork.streaming.live_table import LiveTable
 CATALOG_SYNC = LiveTable(
     "catalog_sync",
     keys=("product_id",),
-    schema="product_id bigint, available decimal(28,4), stock_dirty boolean, product_dirty boolean, modified_at timestamp_ntz",
+    schema="""product_id bigint, available decimal(28,4), stock_dirty boolean,
+        product_dirty boolean, modified_at timestamp_ntz""",
 )
 
 
@@ -36,26 +37,37 @@ def stream_catalog_sync(
     document_changes = tables.stream("doc_headers", files_per_batch).select("doc_id", "changed_at")
     catalog_changes = storefront_edits(tables.stream("product_history", files_per_batch))
     changes = document_changes.unionByName(catalog_changes, allowMissingColumns=True)
-    return CATALOG_SYNC.follow(changes, out_dir, interval, partial(_changed_products, tables)).drop("available")
+    flagged = CATALOG_SYNC.follow(changes, out_dir, interval, partial(_changed_products, tables))
+    return flagged.drop("available")
 
 
 def _changed_products(tables: Tables, batch: DataFrame, flagged: DataFrame) -> DataFrame:
     """The new sync rows of the products that a batch touches.
 
-    A change is judged against the sync time stored with the product, not against earlier batches. Flags
-    are only ever raised and times only move forward, so the order of arrival does not matter.
+    A change is judged against the sync time stored with the product, not against earlier batches.
+    Flags are only ever raised and times only move forward, so the order of arrival does not matter.
     """
     batch = materialize(batch)
-    edits = batch.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.max("edited_at").alias("edited_at"))
-    stock_changed, catalog_changed = shows_stock() & is_unsynced("touched_at"), is_unsynced("edited_at")
+    edits = (
+        batch.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.max("edited_at").alias("edited_at"))
+    )
+    earlier = flagged.select("product_id", F.struct(*flagged.columns[1:]).alias("flagged"))
+    stock_changed = shows_stock() & is_unsynced("touched_at")
+    catalog_changed = is_unsynced("edited_at")
     changed = (
         tables["products"]
         .join(stock_touches(tables, batch).join(edits, "product_id", "full"), "product_id")
         .where(stock_changed | catalog_changed)
-        .join(flagged.select("product_id", F.struct(*flagged.columns[1:]).alias("flagged")), "product_id", "left")
+        .join(earlier, "product_id", "left")
     )
     so_far = F.coalesce("flagged", "sync")
-    times = (F.when(stock_changed, F.col("touched_at")), F.when(catalog_changed, F.col("edited_at")), so_far.modified_at)
+    times = (
+        F.when(stock_changed, F.col("touched_at")),
+        F.when(catalog_changed, F.col("edited_at")),
+        so_far.modified_at,
+    )
     return with_availability(tables, changed).select(
         "product_id",
         F.when(stock_changed, F.col("available")).otherwise(so_far.available).alias("available"),

@@ -21,9 +21,9 @@ from tillwork.sources.tables import read_paths
 class LiveTable:
     """The name and shape of a live table.
 
-    A batch publishes only the rows it changes, and readers take each key's newest row, so the cost of
-    a batch does not grow with the table. Every ``max_parts`` batches the parts are merged into one.
-    If ``present`` names a flag, a row on which it is not true removes its key.
+    A batch publishes only the rows it changes, and readers take each key's newest row, so the cost
+    of a batch does not grow with the table. Every ``max_parts`` batches the parts are merged into
+    one. If ``present`` names a flag, a row on which it is not true removes its key.
     """
 
     name: str
@@ -39,8 +39,10 @@ class LiveTable:
         current = self._without_removed(self._newest(rows) if len(parts) > 1 else rows)
         return current.drop("batch_id", *filter(None, [self.present]))
 
-    def upsert(self, spark: SparkSession, out_dir: str | os.PathLike, rows: DataFrame, batch_id: int) -> None:
-        """Publish a batch's changed rows, one per key. A batch that is already in changes nothing."""
+    def upsert(
+        self, spark: SparkSession, out_dir: str | os.PathLike, rows: DataFrame, batch_id: int
+    ) -> None:
+        """Publish a batch's changed rows, one per key. A replayed batch changes nothing."""
         folder = self._folder(spark, out_dir)
         manifest = read_manifest(folder)
         if manifest.batch_id is not None and batch_id <= manifest.batch_id:
@@ -54,7 +56,9 @@ class LiveTable:
             if len(parts) < self.max_parts:
                 release.append(self.name, changes)
             else:
-                release.write(self.name, self._without_removed(self._newest(stored.unionByName(changes))))
+                release.write(
+                    self.name, self._without_removed(self._newest(stored.unionByName(changes)))
+                )
 
     def follow(
         self,
@@ -65,8 +69,8 @@ class LiveTable:
     ) -> DataFrame:
         """Feed the table from a stream until that ends, then return the table.
 
-        If the stream's rows are not yet the table's, ``changed_rows`` derives them from a batch and from
-        the table as it stands.
+        If the stream's rows are not yet the table's, ``changed_rows`` derives them from a batch and
+        from the table as it stands.
         """
         spark = stream.sparkSession
         out_dir = output_folder(spark, out_dir).uri
@@ -94,7 +98,11 @@ class LiveTable:
 
     def _read_parts(self, spark: SparkSession, parts: list[str]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
-        return read_paths(spark, parts, schema) if parts else spark.range(0).to(StructType.fromDDL(schema))
+        return (
+            read_paths(spark, parts, schema)
+            if parts
+            else spark.range(0).to(StructType.fromDDL(schema))
+        )
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("batch_id")])

@@ -29,9 +29,12 @@ def read_statement(paths: list[str]) -> str:
     return f"FROM read_parquet({files}, union_by_name = true, hive_partitioning = false)"
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str
+) -> int:
     """Assert equal columns, kinds of type and rows, in any row order. Returns the row count."""
-    actual, expected = frame.toArrow(), pa.table(connection.sql(sql))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = pa.table(connection.sql(sql))
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):

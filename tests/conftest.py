@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.large_tables import treated_as_large
 from tests.shops import write_shop
-from tillwork.operators import sizing
 from tillwork.session import build_session
 
 SMALL_TABLE_SETTINGS = {
@@ -63,8 +63,6 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Send small tables down the paths of large ones: no broadcasts, and frequent keys salted."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(sizing, "PROFILED_SHARE", 1.0)
-    monkeypatch.setattr(sizing, "MIN_PROFILED_ROWS", 2)
+def as_if_large(spark):
+    with treated_as_large(spark):
+        yield

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -105,9 +103,8 @@ def same_rows(one: DataFrame, other: DataFrame) -> bool:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as ``explain("formatted")`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def _plain(value: object) -> object:

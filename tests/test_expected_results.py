@@ -1,63 +1,71 @@
-"""Every job that SQL can state, against that statement run by DuckDB."""
+"""Every job that SQL can state, against that statement run by DuckDB.
+
+Small tables leave most cores idle, so the selected jobs run side by side before any is compared.
+"""
 
 from __future__ import annotations
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparison import assert_matches_sql, connect
+from tests.large_tables import treated_as_large
 from tests.shops import plan_of
 from tests.unruly_shop import write_unruly_shop
 from tillwork.plans.catalog import jobs
 from tillwork.plans.expected_sql import expected_sql
 
-UNSCALABLE_STEPS = re.compile(
-    "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
-)
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
 
-STATED = [pytest.param(job, id=name) for name, job in jobs().items() if expected_sql(job)]
+STATED = [name for name, job in jobs().items() if expected_sql(job)]
 
 
-@pytest.fixture(scope="module")
-def sample_database(sample):
-    return connect(sample)
+def assert_plan_scales(frame: DataFrame) -> None:
+    assert re.findall(UNSCALABLE_STEPS, plan_of(frame)) == []
 
 
-@pytest.fixture(scope="module")
-def unruly(spark, tmp_path_factory):
-    return write_unruly_shop(tmp_path_factory.mktemp("unruly"), seed=1)
+def run_selected_jobs(request, spark, source: str) -> dict[str, Future]:
+    """Run the jobs whose tests were selected, checking the plan of every table they produce."""
+    write = DataFrameWriter.parquet
 
+    def checked_write(writer, *arguments, **options):
+        assert_plan_scales(writer._df)
+        write(writer, *arguments, **options)
 
-@pytest.fixture(scope="module")
-def unruly_database(unruly):
-    return connect(unruly)
+    def run(name: str):
+        result = jobs()[name](spark, source)
+        assert_plan_scales(result)
+        return result.toArrow()
 
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        return {name: pool.submit(run, name) for name in names}
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all the tables that a job writes on the way to its result."""
-    plans, write = [], DataFrameWriter.parquet
 
-    def recording(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return run_selected_jobs(request, spark, sample), connect(sample)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
+
+@pytest.fixture(scope="module")
+def on_unruly(request, spark, tmp_path_factory):
+    source = write_unruly_shop(tmp_path_factory.mktemp("unruly"), seed=1)
+    with treated_as_large(spark):
+        return run_selected_jobs(request, spark, source), connect(source)
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_tables_by_a_plan_that_scales(
-    spark, sample, sample_database, written_plans, job
-):
-    result = job(spark, sample)
-    assert UNSCALABLE_STEPS.findall("".join([plan_of(result), *written_plans])) == []
-    assert assert_matches_sql(result, sample_database, expected_sql(job)) > 0
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_tables(on_sample, name):
+    results, database = on_sample
+    assert assert_matches_sql(results[name].result(), database, expected_sql(jobs()[name])) > 0
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("job", STATED)
-def test_on_unruly_tables_without_broadcasts(spark, unruly, unruly_database, job):
-    assert assert_matches_sql(job(spark, unruly), unruly_database, expected_sql(job)) > 0
+@pytest.mark.parametrize("name", STATED)
+def test_on_unruly_tables_without_broadcasts(on_unruly, name):
+    results, database = on_unruly
+    assert assert_matches_sql(results[name].result(), database, expected_sql(jobs()[name])) > 0

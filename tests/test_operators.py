@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,18 +140,14 @@ def path_from(node: int, parents: dict[int, int | None]) -> list[int]:
 
 
 @pytest.fixture
-def passes(monkeypatch):
-    """The frames that a graph operator has written, one per pass."""
-    written, write = [], graphs.materialize_counting
-    monkeypatch.setattr(
-        graphs,
-        "materialize_counting",
-        lambda rows, **tests: written.append(rows) or write(rows, **tests),
-    )
-    return written
+def writes(monkeypatch):
+    """Counts the tables that a graph operator writes."""
+    spy = Mock(wraps=graphs.materialize)
+    monkeypatch.setattr(graphs, "materialize", spy)
+    return spy
 
 
-def test_trace_to_roots_equals_walking_link_by_link(spark, passes):
+def test_trace_to_roots_equals_walking_link_by_link(spark, writes):
     parents = random_parents(2)
     expected = []
     for node in sorted(parents):
@@ -162,20 +159,20 @@ def test_trace_to_roots_equals_walking_link_by_link(spark, passes):
         )
         == expected
     )
-    assert len(passes) <= 9
+    assert writes.call_count <= 9
 
 
-def test_ancestors_equal_walking_link_by_link(spark, passes):
+def test_ancestors_equal_walking_link_by_link(spark, writes):
     parents = random_parents(3)
     expected = sorted((node, ancestor) for node in parents for ancestor in path_from(node, parents))
     assert (
         values(graphs.ancestors(spark.createDataFrame(parents.items(), "node int, parent int")))
         == expected
     )
-    assert len(passes) <= 7
+    assert writes.call_count <= 7
 
 
-def test_connected_components_equal_flooding(spark, passes):
+def test_connected_components_equal_flooding(spark, writes):
     draw = Random(4)
     chain = draw.sample(range(1000, 2000), 250)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 600))]
@@ -190,7 +187,8 @@ def test_connected_components_equal_flooding(spark, passes):
         values(graphs.connected_components(edges))
         == sorted(item for item in lowest.items() if item[0] != item[1])
     )
-    assert len(passes) <= 10
+    passes = writes.call_count - 1
+    assert passes <= 10
 
 
 def test_drill_levels_tell_a_null_key_from_a_subtotal(spark):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.text import match_key
-from tillwork.operators.checkpoints import materialize, materialize_counting
+from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import running_counts
 
@@ -87,16 +87,16 @@ def _creators(undecided: DataFrame) -> DataFrame:
     found: list[DataFrame] = []
     while True:
         judged = _mark_certain_creators(undecided, sweep=len(found) >= PASSES_BEFORE_SWEEPING)
-        judged, counts = materialize_counting(judged, left=~F.col("creates"))
-        creators = judged.where("creates").drop("creates")
+        judged = materialize(judged)
+        creators, others = judged.where("creates").drop("creates"), judged.where(~F.col("creates"))
         found.append(creators)
-        if counts["left"]:
-            others = judged.where(~F.col("creates"))
-            others = _with_lowest(others, creators.withColumnRenamed(_ID, "creator"), "creator")
-            unmatched = others.where(_has_none("creator")).select(*creators.columns)
-            undecided, counts = materialize_counting(unmatched, left=F.lit(True))
-        if not counts["left"]:
-            return reduce(DataFrame.unionByName, found)
+        if others.isEmpty():
+            break
+        others = _with_lowest(others, creators.withColumnRenamed(_ID, "creator"), "creator")
+        undecided = materialize(others.where(_has_none("creator")).select(*creators.columns))
+        if undecided.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
 def _mark_certain_creators(undecided: DataFrame, sweep: bool) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import first_label, or_zero
 from tillwork.functions.text import digits_key, match_key
 from tillwork.model.documents import documents, is_live, live_documents
 from tillwork.model.order_flow import PLACED, main_flow
+from tillwork.operators.checkpoints import materialize
 from tillwork.operators.graphs import connected_components, trace_to_roots
 from tillwork.operators.joins import lookup
 from tillwork.operators.updates import update_rows
@@ -25,13 +26,27 @@ def partner_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     The import cannot tell them apart, so they are candidates for a merge. A group goes by its
     lowest id.
     """
-    partners = open_tables(spark, source)["partners"]
-    by_tax_id = _repeats(partners, digits_key("tax_id"))
-    links = by_tax_id.unionByName(_repeats(partners, match_key("name")))
-    members = connected_components(links.toDF("high", "low")).toDF("partner_id", "group_id")
-    groups = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    heads = groups.select(F.col("group_id").alias("partner_id"), "group_id", "group_size")
-    return heads.unionByName(lookup(members, groups, "group_id", "inner", spread="partner_id"))
+    partners = open_tables(spark, source)["partners"].select(
+        "partner_id", digits_key("tax_id").alias("tax_id"), match_key("name").alias("name")
+    )
+    # A shared tax id or name is stood for by its first holder. Only partners who share both can tie
+    # two of those together, so the graph to be searched stays small however many share one name.
+    linked = partners
+    for key in ("tax_id", "name"):
+        firsts = _first_holders(partners, key, f"first_by_{key}")
+        linked = lookup(linked, firsts, key, spread="partner_id", profile=partners)
+    one, other = F.col("first_by_tax_id"), F.col("first_by_name")
+    linked = linked.select(
+        "partner_id", F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    )
+    linked = materialize(linked.dropna())
+    roots = connected_components(linked.where(F.col("high") != F.col("low"))).toDF("low", "root")
+
+    members = lookup(linked, roots, "low", spread="partner_id")
+    members = members.select("partner_id", F.coalesce("root", "low").alias("group_id"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sized = lookup(members, sizes, "group_id", "inner", spread="partner_id")
+    return sized.select("partner_id", "group_id", "group_size")
 
 
 def merge_duplicate_partners(
@@ -45,11 +60,7 @@ def merge_duplicate_partners(
     """
     tables = open_tables(spark, source)
     partners = tables.stored("partners")
-    merges = (
-        _repeats(partners, digits_key("tax_id"))
-        if pairs is None
-        else _final_survivors(partners, pairs)
-    )
+    merges = _tax_id_duplicates(partners) if pairs is None else _final_survivors(partners, pairs)
     for table, moved in REPOINTED_TABLES.items():
         counts = tables[table].groupBy("partner_id").agg(F.count("*").alias(moved))
         merges = merges.join(counts, "partner_id", "left").withColumn(moved, or_zero(moved))
@@ -148,19 +159,24 @@ def _orphans(tables: Tables) -> DataFrame:
     )
 
 
-def _repeats(partners: DataFrame, key: Column) -> DataFrame:
-    """Each partner that shares the key with a lower one, linked to the lowest of them only."""
-    keyed = partners.select("partner_id", key.alias("key")).where(F.col("key").isNotNull())
-    shared = keyed.groupBy("key").agg(
-        F.min("partner_id").alias("survivor_id"), F.count("*").alias("holders")
-    )
-    linked = lookup(keyed, shared.where(F.col("holders") > 1), "key", "inner", spread="partner_id")
+def _first_holders(partners: DataFrame, key: str, name: str) -> DataFrame:
+    """Each value of the key that several partners share, with the lowest of their ids."""
     return (
-        linked.where(F.col("partner_id") != F.col("survivor_id"))
-        .select("partner_id", "survivor_id")
+        partners.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min("partner_id").alias(name), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+        .drop("holders")
     )
 
 
+def _tax_id_duplicates(partners: DataFrame) -> DataFrame:
+    keyed = partners.select("partner_id", digits_key("tax_id").alias("tax_id"))
+    survivors = _first_holders(keyed, "tax_id", "survivor_id")
+    paired = lookup(keyed, survivors, "tax_id", "inner", spread="partner_id").drop("tax_id")
+    return paired.where(F.col("partner_id") != F.col("survivor_id"))
+
+
 def _final_survivors(partners: DataFrame, pairs: DataFrame) -> DataFrame:
     """The caller's pairs with chains followed to their end, so that no survivor is removed."""
     pairs = (

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.checkpoints import materialize, materialize_counting
+from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import lookup
 
 
@@ -26,16 +26,17 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     finished: list[DataFrame] = []
     walkers = _first_step(links, carried)
     while True:
-        walkers, counts = materialize_counting(walkers, arrived=arrived, walking=~arrived)
+        walkers = materialize(walkers)
+        done, walking = walkers.where(arrived), walkers.where(~arrived)
         # Of the walkers that have a root, the nearest arrives in every pass. If none did, all
         # that are left go in circles.
-        if not counts["walking"] or not counts["arrived"]:
+        if walking.isEmpty() or done.isEmpty():
             break
         ahead = reduce(DataFrame.unionByName, finished, walkers).select(
             F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("ahead")
         )
-        finished.append(walkers.where(arrived))
-        walkers = lookup(walkers.where(~arrived), ahead, "root", "inner", spread="node").select(
+        finished.append(done)
+        walkers = lookup(walking, ahead, "root", "inner", spread="node").select(
             *carried,
             "ahead.root",
             (F.col("depth") + F.col("ahead.depth")).alias("depth"),
@@ -76,8 +77,8 @@ def ancestors(tree: DataFrame) -> DataFrame:
             visited.alias("path"),
             F.when(F.size(visited) == F.size(walked), F.col("ahead.next")).alias("next"),
         )
-        paths, counts = materialize_counting(longer, unfinished=F.col("next").isNotNull())
-        if not counts["unfinished"]:
+        paths = materialize(longer)
+        if paths.where(F.col("next").isNotNull()).isEmpty():
             return paths.select("node", F.explode("path").alias("ancestor"))
 
 
@@ -92,8 +93,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("high", "low").distinct())
     while True:
-        edges, counts = materialize_counting(_lift_edges(edges), moved=F.col("moved"))
-        if not counts["moved"]:
+        edges = materialize(_lift_edges(edges))
+        if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

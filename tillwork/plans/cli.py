@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import groupby
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
 from tillwork.plans.catalog import find_job, jobs
 from tillwork.plans.options import option_types, read_options
 from tillwork.plans.runner import run_named_report
@@ -15,8 +18,13 @@ from tillwork.scope import Period, Scope
 from tillwork.session import build_session
 from tillwork.sources.databases import database_tables
 from tillwork.sources.tables import Tables
+from tillwork.streaming.catalog_sync import CATALOG_SYNC
+from tillwork.streaming.dashboards import DAILY_SALES, ORDER_BACKLOG, WAREHOUSE_THROUGHPUT
 
 PAYMENT_STATUSES = {"paid": "E", "pending": "P", "unknown": None}
+LIVE_TABLES = {
+    table.name: table for table in (DAILY_SALES, WAREHOUSE_THROUGHPUT, ORDER_BACKLOG, CATALOG_SYNC)
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,8 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ValueError, FileNotFoundError) as error:
-        parser.exit(2, f"{parser.prog}: {error}\n")
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        parser.exit(2, f"{parser.prog}: {str(error).splitlines()[0]}\n")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -73,16 +81,21 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _show(arguments: argparse.Namespace) -> None:
-    tables = Tables(build_session(arguments.master), arguments.folder)
     if arguments.table:
-        tables[arguments.table].show(arguments.rows)
+        _table(arguments).show(arguments.rows)
     else:
-        print("\n".join(sorted(tables.paths())))
+        print("\n".join(sorted(Tables(build_session(arguments.master), arguments.folder).paths())))
 
 
 def _export(arguments: argparse.Namespace) -> None:
-    rows = Tables(build_session(arguments.master), arguments.folder)[arguments.table]
-    rows.write.format(arguments.format).option("header", True).save(arguments.destination)
+    _table(arguments).write.save(arguments.destination, format=arguments.format, header=True)
+
+
+def _table(arguments: argparse.Namespace) -> DataFrame:
+    spark = build_session(arguments.master)
+    if arguments.table in LIVE_TABLES:
+        return LIVE_TABLES[arguments.table].read(spark, arguments.folder)
+    return Tables(spark, arguments.folder)[arguments.table]
 
 
 def _assignment(text: str) -> tuple[str, str]:

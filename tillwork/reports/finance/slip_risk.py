@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwork import ops
 from tillwork.functions.columns import is_true
 from tillwork.model.documents import SLIP_TERMS, documents, is_live, is_paid
-from tillwork.operators.checkpoints import materialize_counting
+from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import lookup
 from tillwork.scope import Period, Scope
 from tillwork.sources.locations import output_folder
@@ -93,10 +93,8 @@ def _with_features(rows: DataFrame, inputs: list[str]) -> DataFrame:
 
 
 def _train(orders: DataFrame) -> LogisticRegressionModel:
-    label = F.col("label")
-    examples = orders.select(F.col("paid").cast("double").alias("label"), "features")
-    examples, outcomes = materialize_counting(examples, paid=label == 1, unpaid=label == 0)
-    if not all(outcomes.values()):
+    examples = materialize(orders.select(F.col("paid").cast("double").alias("label"), "features"))
+    if examples.select("label").distinct().count() < 2:
         # One outcome alone teaches nothing. Two equal orders, one paid and one not, give a model of
         # even odds.
         twins = orders.sparkSession.range(2).select(

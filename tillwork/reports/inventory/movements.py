@@ -74,19 +74,14 @@ def stock_ledger_documents(
     """
     tables = open_tables(spark, source)
     operations = current_codes(tables, "OPERATION", "op", effect="tag", op_group="code_group")
-    headers = live_documents(tables, scope=scope).join(operations, "op")
+    confirmed = is_true(is_confirmed()).alias("confirmed")
     return (
-        lines_of(
-            tables,
-            headers,
-            "doc_date",
-            "effect",
-            "op_group",
-            is_true(is_confirmed()).alias("confirmed"),
-        )
+        lines_of(tables, live_documents(tables, scope=scope), "op", "doc_date", confirmed)
         .where(F.col("product_id").isNotNull() & ~is_kit())
-        .groupBy(*_LEDGER_KEY, "doc_id", "doc_date")
+        .groupBy("doc_id", "product_id", "unit", "op", "doc_date", "confirmed")
         .agg(sum_quantity("quantity", empty=0).alias("quantity"))
+        .join(operations, "op")
+        .select(*_LEDGER_KEY, "doc_id", "doc_date", "quantity")
     )
 
 

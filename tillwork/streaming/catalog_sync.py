@@ -15,7 +15,7 @@ from tillwork.sources.tables import Source, Tables, open_tables
 from tillwork.streaming.live_table import LiveTable
 
 CATALOG_SYNC = LiveTable(
-    "catalog_sync",
+    "live_catalog_sync",
     keys=("product_id",),
     schema="""product_id bigint, available decimal(28,4), stock_dirty boolean,
         product_dirty boolean, modified_at timestamp_ntz""",

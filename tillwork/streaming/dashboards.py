@@ -14,18 +14,18 @@ from tillwork.sources.tables import Source, open_tables
 from tillwork.streaming.live_table import LiveTable
 
 DAILY_SALES = LiveTable(
-    "daily_sales",
+    "live_daily_sales",
     keys=("doc_date", "op", "seller_code"),
     schema="""doc_date date, op int, seller_code int, supervisor_code int, documents bigint,
         total decimal(28,2)""",
 )
 WAREHOUSE_THROUGHPUT = LiveTable(
-    "warehouse_throughput",
+    "live_warehouse_throughput",
     keys=("day",),
     schema="day date, printed bigint, invoiced bigint, band string",
 )
 ORDER_BACKLOG = LiveTable(
-    "order_backlog",
+    "live_order_backlog",
     keys=("order_number",),
     schema="""order_number bigint, first_printed_at timestamp_ntz, last_event_at timestamp_ntz,
         waiting boolean""",

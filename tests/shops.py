@@ -38,10 +38,10 @@ def add_file(folder: str | Path, table: str, rows: Rows) -> None:
     directory.mkdir(parents=True, exist_ok=True)
     schema = arrow_schema(table)
     typed = [_typed(row, pa.struct(schema)) for row in rows]
-    pq.write_table(
-        pa.Table.from_pylist(typed, schema),
-        directory / f"part-{len(list(directory.iterdir()))}.parquet",
-    )
+    name = f"part-{len(list(directory.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(typed, schema), directory / f".{name}")
+    (directory / f".{name}").rename(directory / name)
 
 
 def order(doc_id: int, **columns: object) -> dict[str, object]:

@@ -80,6 +80,17 @@ def test_an_overtaken_run_does_not_undo_the_other(spark, out):
     assert Tables(spark, out)["rows"].count() == 2
 
 
+def test_a_job_that_started_from_an_older_state_does_not_undo_a_newer_one(spark, shop):
+    source = shop(doc_headers=[order(1)])
+    slow, fast = Tables(spark, source), Tables(spark, source)
+    publish_table("some_report", spark.range(1), source)
+    with next_snapshot(fast, source) as release:
+        release.write("doc_headers", fast.stored("doc_headers").limit(0))
+    with pytest.raises(FileExistsError, match="changed doc_headers"), next_snapshot(slow, source):
+        pass
+    assert Tables(spark, source)["doc_headers"].isEmpty()
+
+
 def test_open_tables_keep_their_state_while_others_publish(spark, out):
     publish_table("rows", spark.range(1), out)
     opened = Tables(spark, out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -87,6 +89,28 @@ def test_orders_enter_and_leave_the_backlog_and_never_return(spark, shop, out):
     assert values(ORDER_BACKLOG.read(spark, out), "order_number") == [(3,)]
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, shop, out):
+    source = shop(order_events=[event(1, "I")])
+
+    def backlog_reaches(size: int) -> bool:
+        deadline = time.monotonic() + 60
+        while ORDER_BACKLOG.read(spark, out).count() != size and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return time.monotonic() < deadline
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_order_backlog, spark, source, out, interval="100 milliseconds")
+        try:
+            assert backlog_reaches(1)
+            add_file(source, "order_events", [event(2, "I")])
+            assert backlog_reaches(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "order_number") == [(1,), (2,)]
+
+
 def test_only_a_stock_change_renews_the_stored_availability(spark, shop, out):
     source = shop(
         products=[{"product_id": n, "sync": {"available": 99}} for n in (1, 2)],

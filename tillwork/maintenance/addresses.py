@@ -98,6 +98,7 @@ def _number_new_places(tables: Tables, signups: DataFrame, typed: dict[str, Colu
         .agg(F.min("subscription_id").alias("first_needed_by"))
         .withColumn("kind", F.col("place.kind"))
     )
+    # One row for each of the three kinds.
     highest = (
         entries(tables, *ADDRESS_CODES.values()).groupBy("kind").agg(F.max("code").alias("highest"))
     )

@@ -12,9 +12,9 @@ from tillwork.functions.dates import midnight, month_of
 from tillwork.functions.money import sum_amount
 from tillwork.model.documents import is_live
 from tillwork.model.pricing import MEASUREMENT_KINDS
+from tillwork.operators.joins import lookup
 from tillwork.scope import DEFAULT_AS_OF
-from tillwork.sources.locations import output_folder
-from tillwork.sources.releases import OutDir, next_snapshot, publish
+from tillwork.sources.releases import OutDir, next_snapshot, publish_tables
 from tillwork.sources.schemas import BACK_OFFICE_SCHEMAS, as_rows_of
 from tillwork.sources.tables import Source, fold_letter_codes, open_tables
 
@@ -32,17 +32,14 @@ def load_document_tables(spark: SparkSession, source: Source, out_dir: OutDir =
     sender.
     """
     tables = open_tables(spark, source)
-    headers, lines = (
-        fold_letter_codes(name, tables.stored(name)) for name in ("doc_headers", "doc_lines")
-    )
+    headers = fold_letter_codes("doc_headers", tables.stored("doc_headers"))
+    lines = fold_letter_codes("doc_lines", tables.stored("doc_lines")).drop(*_LANDING_PARTITIONS)
     headers = headers.withColumns(
         {"destination": first_label({"live": is_live()}, "archive"), "month": month_of("doc_date")}
     )
-    lines = (
-        lines.drop(*_LANDING_PARTITIONS)
-        .join(headers.select("doc_id", *_LANDING_PARTITIONS), "doc_id", "left")
-        .fillna({"destination": "quarantine"})
-    )
+    routes = headers.select("doc_id", *_LANDING_PARTITIONS)
+    lines = lookup(lines, routes, "doc_id", spread="line_no").fillna({"destination": "quarantine"})
+
     # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
     routed = {"doc_headers": headers, "doc_lines": lines}
     routed = {name: rows.hint("rebalance", *_LANDING_PARTITIONS) for name, rows in routed.items()}
@@ -71,8 +68,7 @@ def sanitized_staging_copy(
     a single store called "staging". Returns each table's row count before and after.
     """
     tables = open_tables(spark, source)
-    staging = output_folder(spark, out_dir)
-    if tables.folder and staging.uri == tables.folder.uri:
+    if tables.lie_in(out_dir):
         raise ValueError("a staging copy cannot replace the tables it is made from")
     if configuration is None:
         store = {
@@ -84,18 +80,15 @@ def sanitized_staging_copy(
         configuration = _one_row(spark).withColumns(store)
 
     originals = {name: tables.stored(name) for name in BACK_OFFICE_SCHEMAS}
-    shared_codes = originals["code_lists"].where(~F.col("kind").isin(*CONFIGURATION_KINDS))
+    kind = F.col("kind")
+    shared_codes = originals["code_lists"].where(~kind.isin(*CONFIGURATION_KINDS))
+    own_codes = as_rows_of("code_lists", configuration)
     sanitized = originals | {
         "order_events": originals["order_events"].limit(0),
-        "product_history": originals["product_history"].where(
-            F.col("kind").isin(*MEASUREMENT_KINDS)
-        ),
-        "code_lists": shared_codes.unionByName(
-            as_rows_of("code_lists", configuration), allowMissingColumns=True
-        ),
+        "product_history": originals["product_history"].where(kind.isin(*MEASUREMENT_KINDS)),
+        "code_lists": shared_codes.unionByName(own_codes, allowMissingColumns=True),
     }
-    with publish(spark, staging.uri) as release:
-        copies = release.write_all(sanitized)
+    copies = publish_tables(spark, sanitized, out_dir)
     return _row_counts(spark, source_rows=originals, copied_rows=copies)
 
 

@@ -97,18 +97,19 @@ def product_audience(
     scope: Scope = EVERYTHING,
     search: str | None = None,
     category_code: int | None = None,
+    product_id: int | None = None,
 ) -> DataFrame:
     """Opted-in customers with a real e-mail address who paid for a matching product.
 
-    Products match by a text in their name or by their category. Without either, the saved audience
-    is drawn.
+    Products match by a text in their name, by their category or by their id. Without any of these,
+    the saved audience is drawn.
     """
     tables = open_tables(spark, source)
-    if search is None and category_code is None:
+    if search is None and category_code is None and product_id is None:
         search, category_code = SAVED_AUDIENCE
-    matches = (name_contains(search) if search else F.lit(False)) | (
-        F.col("category_code") == category_code
-    )
+    matches = (F.col("category_code") == category_code) | (F.col("product_id") == product_id)
+    if search:
+        matches |= name_contains(search)
     products = tables["products"].where(matches).select("product_id")
     purchases = lines_with(tables, products).select("doc_id").distinct()
     orders = live_documents(tables, ops.RETAIL_SALES, scope).where(is_paid())

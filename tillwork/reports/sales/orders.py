@@ -107,6 +107,23 @@ def sales_by_supervisor(
     return _daily_totals(orders, "op", "supervisor_code").withColumn("band", _gauge_band(marks))
 
 
+def daily_documents(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """Count and total of the live documents of every kind, per day, operation and seller."""
+    tables = open_tables(spark, source)
+    return document_totals(tables, documents(tables, scope=scope))
+
+
+def document_totals(tables: Tables, headers: DataFrame) -> DataFrame:
+    """The daily figures of a table or a stream of headers, with each seller's supervisor."""
+    return (
+        headers.where(is_live() & F.col("doc_date").isNotNull())
+        .groupBy("doc_date", "op", "seller_code")
+        .agg(F.count("*").alias("documents"), *amount_sums("total"))
+        .join(current_codes(tables, "SELLER", supervisor_code="parent_code"), "seller_code", "left")
+        .select("doc_date", "op", "seller_code", "supervisor_code", "documents", "total")
+    )
+
+
 def sales_by_hour(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Sales per channel and hour of the day, by when each order was first logged as placed."""
     tables = open_tables(spark, source)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.sources.locations import Location, OwnFolder, output_folder
 from tillwork.sources.manifests import Manifest, read_manifest, write_manifest
+from tillwork.sources.schemas import SCHEMAS
 from tillwork.sources.tables import Tables, read_paths
 
 logger = logging.getLogger(__name__)
@@ -111,10 +112,23 @@ def next_snapshot(tables: Tables, out_dir: OutDir) -> Iterator[Release]:
     """Publish the next state of the tables, which is a complete source for the next job.
 
     Tables that the block leaves alone are not copied: the manifest points at their files. Only
-    those that were given as DataFrames, and so have no files, are written out.
+    those that were given as DataFrames, and so have no files, are written out. A job that updates a
+    folder in place fails if its tables have changed since it opened them, rather than undo that
+    change.
     """
     with publish(tables.spark, out_dir) as release:
-        release.inherited.update(tables.paths())
+        paths = tables.paths()
+        if tables.lie_in(out_dir):
+            stale = [
+                name
+                for name in SCHEMAS.keys() & release.inherited
+                if release.inherited[name] != paths.get(name)
+            ]
+            if stale:
+                raise FileExistsError(
+                    f"another run has changed {', '.join(sorted(stale))} in the meantime"
+                )
+        release.inherited.update(paths)
         yield release
         release.write_all(
             {name: rows for name, rows in tables.frames.items() if name not in release.replaced}

@@ -25,8 +25,8 @@ class Tables:
     ) -> None:
         self.spark = spark
         self.frames = dict(source) if isinstance(source, Mapping) else {}
-        self.folder = None if isinstance(source, Mapping) else Location(spark, source)
-        self._published = read_manifest(self.folder).tables if self.folder else {}
+        self._folder = None if isinstance(source, Mapping) else Location(spark, source)
+        self._published = read_manifest(self._folder).tables if self._folder else {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -36,9 +36,7 @@ class Tables:
         if name not in self._opened:
             frame = self._read(name, SCHEMAS[name])
             undeclared = set(frame.columns) - set(declared_schema(name).names)
-            self._opened[name] = fold_letter_codes(
-                name, frame.drop(*undeclared) if undeclared else frame
-            )
+            self._opened[name] = fold_letter_codes(name, frame.drop(*undeclared))
         return self._opened[name]
 
     def stored(self, name: str) -> DataFrame:
@@ -54,7 +52,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in its folder, with letter codes folded."""
-        if self.folder is None:
+        if self._folder is None:
             return self[name]
         if name in self._published:
             raise ValueError(
@@ -64,25 +62,31 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return fold_letter_codes(name, reader.parquet(f"{self.folder.uri}/{{{name}.parquet}}"))
+        return fold_letter_codes(name, reader.parquet(f"{self._folder.uri}/{{{name}.parquet}}"))
+
+    def lie_in(self, folder: str | os.PathLike | None) -> bool:
+        """Whether that is the folder these tables were opened from."""
+        if self._folder is None or folder is None:
+            return False
+        return Location(self.spark, folder).uri == self._folder.uri
 
     def paths(self) -> dict[str, list[str]]:
         """Where each table lies. Tables given as DataFrames have no entry."""
-        if self.folder is None:
+        if self._folder is None:
             return {}
         plain = {
-            entry.removesuffix(".parquet"): [f"{self.folder.uri}/{entry}"]
-            for entry in self.folder.names()
+            entry.removesuffix(".parquet"): [f"{self._folder.uri}/{entry}"]
+            for entry in self._folder.names()
             if entry.endswith(".parquet")
         }
         return plain | self._published
 
     def _read(self, name: str, schema: str | None) -> DataFrame:
-        if self.folder is None:
+        if self._folder is None:
             if name not in self.frames:
                 raise KeyError(f"this job needs the table {name}; given: {', '.join(self.frames)}")
             return self.frames[name]
-        paths = self._published.get(name, [f"{self.folder.uri}/{name}.parquet"])
+        paths = self._published.get(name, [f"{self._folder.uri}/{name}.parquet"])
         return read_paths(self.spark, paths, schema)
 
 
@@ -105,8 +109,6 @@ def read_paths(spark: SparkSession, paths: list[str], schema: str | None = None)
     reader = spark.read.schema(schema) if schema else spark.read
     base, *appended = paths
     frame = reader.parquet(base)
-    return (
-        frame.unionByName(reader.parquet(*appended), allowMissingColumns=True)
-        if appended
-        else frame
-    )
+    if appended:
+        frame = frame.unionByName(reader.parquet(*appended), allowMissingColumns=True)
+    return frame

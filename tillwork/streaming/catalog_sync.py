@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillwork.maintenance.storefronts import is_unsynced, shows_stock, storefront_edits
 from tillwork.model.stock import stock_touches, with_availability
-from tillwork.operators.checkpoints import materialize
 from tillwork.sources.releases import OutDir
 from tillwork.sources.tables import Source, Tables, open_tables
 from tillwork.streaming.live_table import LiveTable
@@ -47,7 +46,6 @@ def _changed_products(tables: Tables, batch: DataFrame, flagged: DataFrame) -> D
     A change is judged against the sync time stored with the product, not against earlier batches.
     Flags are only ever raised and times only move forward, so the order of arrival does not matter.
     """
-    batch = materialize(batch)
     edits = (
         batch.where(F.col("product_id").isNotNull())
         .groupBy("product_id")

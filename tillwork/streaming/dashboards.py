@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwork.functions.money import amount_sums
-from tillwork.model.code_lists import current_codes
-from tillwork.model.documents import is_live
 from tillwork.reports.fulfilment.warehouse import daily_throughput, order_progress
+from tillwork.reports.sales.orders import document_totals
 from tillwork.sources.releases import OutDir
 from tillwork.sources.tables import Source, open_tables
 from tillwork.streaming.live_table import LiveTable
@@ -42,13 +39,7 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Count and total of live documents per day, operation and seller, from arriving headers."""
     tables = open_tables(spark, source)
-    totals = (
-        tables.stream("doc_headers", files_per_batch)
-        .where(is_live() & F.col("doc_date").isNotNull())
-        .groupBy(*DAILY_SALES.keys)
-        .agg(F.count("*").alias("documents"), *amount_sums("total"))
-        .join(current_codes(tables, "SELLER", supervisor_code="parent_code"), "seller_code", "left")
-    )
+    totals = document_totals(tables, tables.stream("doc_headers", files_per_batch))
     return DAILY_SALES.follow(totals, out_dir, interval)
 
 

@@ -76,8 +76,14 @@ class LiveTable:
         out_dir = output_folder(spark, out_dir).uri
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            rows = changed_rows(batch, self.read(spark, out_dir)) if changed_rows else batch
-            self.upsert(spark, out_dir, rows, batch_id)
+            if changed_rows is None:
+                self.upsert(spark, out_dir, batch, batch_id)
+                return
+            try:
+                rows = changed_rows(batch.persist(), self.read(spark, out_dir))
+                self.upsert(spark, out_dir, rows, batch_id)
+            finally:
+                batch.unpersist()
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         query = (

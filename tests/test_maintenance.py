@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import connect, read_statement
+from tests.large_tables import treated_as_large
 from tests.shops import code, line, order, values
 from tests.unruly_shop import write_unruly_shop
 from tillwork import Tables
@@ -56,8 +57,10 @@ def test_a_job_changes_what_it_should_and_a_second_run_changes_nothing(
 
     job(spark, unruly, out_dir=tmp_path / "first")
     job(spark, tmp_path / "first", out_dir=tmp_path / "second")
-    assert differences(database, Tables(spark, tmp_path / "first")) == {}
-    assert differences(database, Tables(spark, tmp_path / "second")) == {}
+    with treated_as_large(spark):
+        job(spark, unruly, out_dir=tmp_path / "as_large")
+    for run in ("first", "second", "as_large"):
+        assert differences(database, Tables(spark, tmp_path / run)) == {}, run
     changed = differences(database, Tables(spark, unruly))
     assert changed
     Tables(spark, tmp_path / "second").check(*changed)

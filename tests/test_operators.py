@@ -15,7 +15,7 @@ from tillwork.operators.joins import join_many, join_selection, lookup
 from tillwork.operators.levels import drill_levels
 from tillwork.operators.ranking import number_within, running_counts
 from tillwork.operators.sizing import hot_key_hashes
-from tillwork.operators.updates import update_rows
+from tillwork.operators.updates import update_rows, update_rows_in_range
 
 
 @pytest.fixture
@@ -215,3 +215,12 @@ def test_update_rows_touches_only_matches_and_keeps_the_schema(spark):
     updated = update_rows(table, changes, "key", {"value": F.col("change.value")})
     assert updated.dtypes == table.dtypes
     assert values(updated) == [(None, 10), (2, 20), (3, None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("changed", [range(0), range(40, 60, 3)])
+def test_rows_outside_the_range_of_the_changes_pass_through(spark, changed):
+    table = spark.range(100).withColumn("is_changed", F.lit(False))
+    changes = spark.range(changed.start, changed.stop, changed.step)
+    updated = update_rows_in_range(table, changes, "id", {"is_changed": F.lit(True)})
+    assert values(updated) == [(key, key in changed) for key in range(100)]

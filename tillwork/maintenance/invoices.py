@@ -15,7 +15,7 @@ from tillwork.model.documents import is_approved, live_documents, net_value
 from tillwork.model.products import is_kit
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import join_selection
-from tillwork.operators.updates import update_rows
+from tillwork.operators.updates import update_rows_in_range
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.schemas import STORED_AMOUNT
 from tillwork.sources.tables import Source, open_tables
@@ -54,12 +54,9 @@ def repair_invoices_without_freight(
 
     with next_snapshot(tables, out_dir) as release:
         repaired = release.write("repaired_invoices", repaired)
-        release.write_all(
-            {
-                "doc_lines": update_rows(lines, invoices, "doc_id", line_repairs, spread="line_no"),
-                "doc_headers": update_rows(headers, repaired, "doc_id", header_repairs),
-            }
-        )
+        lines = update_rows_in_range(lines, invoices, "doc_id", line_repairs, spread="line_no")
+        headers = update_rows_in_range(headers, repaired, "doc_id", header_repairs)
+        release.write_all({"doc_lines": lines, "doc_headers": headers})
     return repaired
 
 

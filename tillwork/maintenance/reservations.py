@@ -13,7 +13,7 @@ from tillwork.model.documents import lines_of, sales_orders
 from tillwork.model.order_flow import INVOICED, REVERSED, orders_with_event
 from tillwork.model.stock import STOCK_KEY, reservations, with_containing_kits
 from tillwork.operators.joins import lookup
-from tillwork.operators.updates import update_rows
+from tillwork.operators.updates import update_rows, update_rows_in_range
 from tillwork.scope import DEFAULT_AS_OF
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.schemas import STORED_QUANTITY
@@ -86,7 +86,7 @@ def reopen_orders(
         undelivered = {"is_open": F.lit(True), "delivered": F.lit(0)}
         release.write_all(
             {
-                "doc_lines": update_rows(
+                "doc_lines": update_rows_in_range(
                     tables.stored("doc_lines"), orders, "doc_id", undelivered, spread="line_no"
                 ),
                 "doc_headers": _reopened_headers(tables.stored("doc_headers"), orders),
@@ -135,7 +135,7 @@ def _restocked_rows(tables: Tables, orders: DataFrame) -> DataFrame:
 
 def _reopened_headers(headers: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders await payment again, and the documents made from them no longer point at them."""
-    reopened = update_rows(
+    reopened = update_rows_in_range(
         headers, orders, "doc_id", {"is_open": F.lit(True), "payment_status": F.lit("P")}
     )
     unlinked = {"source_doc_id": F.lit(None)}

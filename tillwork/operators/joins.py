@@ -37,7 +37,11 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join does")
     keys = as_names(on)
-    hot = [] if is_small(dimension) else hot_key_hashes(facts if profile is None else profile, keys)
+    if is_small(dimension):
+        return facts.join(dimension, keys, how)
+    profile = facts if profile is None else profile
+    # Where unmatched facts are dropped, those without a key never reach the shuffle.
+    hot = hot_key_hashes(profile, keys, with_nulls=how in ("left", "left_anti"))
     if not hot:
         return facts.join(dimension, keys, how)
     key_hash = _key_hash(facts, keys)
@@ -61,7 +65,9 @@ def join_many(
     """
     if is_small(left) or is_small(right):
         return left.join(right, key)
-    hot_left, hot_right = (hot_key_hashes(side, [key]) for side in profile or (left, right))
+    hot_left, hot_right = (
+        hot_key_hashes(side, [key], with_nulls=False) for side in profile or (left, right)
+    )
     hot_right = sorted(set(hot_right) - set(hot_left))
     if not hot_left and not hot_right:
         return left.join(right, key)

@@ -33,13 +33,15 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
-def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key, null included, that alone fills half a shuffle partition.
+def hot_key_hashes(frame: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> list[int]:
+    """The ``xxhash64`` of each key that alone fills half a shuffle partition.
 
     This runs one job over the key columns, unless the frame is too small for skew to matter.
     """
     if is_small(frame):
         return []
+    if not with_nulls:
+        frame = frame.dropna(subset=list(keys))
     hashes = frame.select(F.xxhash64(*keys).alias("key")).sample(PROFILED_SHARE, seed=0)
     counts = hashes.rollup("key").agg(F.count("*").alias("rows"))
     heaviest = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key")).take(1 + MAX_HOT_KEYS)

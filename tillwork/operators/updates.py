@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType
 
 from tillwork.functions.columns import Names, as_names
 from tillwork.operators.joins import lookup
+from tillwork.operators.sizing import is_small
 
 
 def update_rows(
@@ -41,3 +42,26 @@ def update_rows(
         joined.withColumns({name: updated(name, value) for name, value in assignments.items()})
         .select(*table.columns)
     )
+
+
+def update_rows_in_range(
+    table: DataFrame,
+    changes: DataFrame,
+    key: str,
+    assignments: Mapping[str, Column],
+    *,
+    spread: str | None = None,
+) -> DataFrame:
+    """:func:`update_rows` for a key that is never null and grows with time.
+
+    Changes mostly concern recent rows. When they are too many to broadcast, only the rows within
+    their range of keys are shuffled, and the rest of the table passes straight through.
+    """
+    if is_small(changes) or is_small(table):
+        return update_rows(table, changes, key, assignments, spread=spread)
+    lowest, highest = changes.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return table
+    in_range = F.col(key).between(lowest, highest)
+    updated = update_rows(table.where(in_range), changes, key, assignments, spread=spread)
+    return updated.unionByName(table.where(~in_range))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import ops
@@ -183,27 +183,43 @@ def stalled_pick_lists(
     """
     tables = open_tables(spark, source)
     recent = live_documents(tables, ops.PICK_LIST, Scope(Period.since_days_ago(days, as_of)))
-    printed = flow.orders_with_event(tables, any_of=(flow.PRINTED,), none_of=flow.CLOSING)
-    stalled = lookup(recent, printed, "order_number", "inner", spread="doc_id")
-    oldest = materialize(
-        top_rows(
-            stalled.select("doc_id", "order_number", "doc_date"), ["doc_date", "doc_id"], count
-        )
+    unfinished = lookup(
+        recent, _unfinished_orders(tables), "order_number", "inner", spread="doc_id"
+    )
+    unfinished = materialize(
+        unfinished.select("doc_id", "order_number", "doc_date", "stalled", "queued")
     )
 
-    picked_since = recent.where(F.col("doc_date") >= oldest.agg(F.min("doc_date")).scalar())
-    queue = (
-        picked_since.select("order_number").distinct().join(_queued_orders(tables), "order_number")
+    stalled = unfinished.where("stalled").drop("stalled", "queued")
+    since_oldest = F.col("doc_date") >= stalled.agg(F.min("doc_date")).scalar()
+    queue = unfinished.where(F.col("queued") & since_oldest).agg(F.count_distinct("order_number"))
+    return top_rows(stalled, ["doc_date", "doc_id"], count).withColumn(
+        "waiting_orders", queue.scalar()
     )
-    return oldest.withColumn("waiting_orders", queue.agg(F.count("*")).scalar())
 
 
-def _queued_orders(tables: Tables) -> DataFrame:
-    """Unfinished orders sent to the warehouse on a document that has not been withdrawn."""
+def _unfinished_orders(tables: Tables) -> DataFrame:
+    """Orders that are ``stalled`` after printing, or ``queued`` in the warehouse, or both.
+
+    An order is queued from when it is sent to the warehouse until it is invoiced or finished,
+    unless the document on which it was sent is cancelled or reversed.
+    """
     withdrawn = flow.main_flow(tables, flow.CANCELLED, flow.REVERSED).select("doc_id").distinct()
-    events = flow.main_flow(tables, flow.SENT_TO_WAREHOUSE).select("order_number", "doc_id")
-    sent = lookup(
-        events.distinct(), withdrawn, "doc_id", "left_anti", spread="order_number", profile=events
+    sent = flow.main_flow(tables, flow.SENT_TO_WAREHOUSE).select("doc_id", "order_number", "code")
+    standing = lookup(
+        sent.distinct(), withdrawn, "doc_id", "left_anti", spread="order_number", profile=sent
+    )
+    later = flow.main_flow(tables, flow.PRINTED, flow.INVOICED, flow.FINISHED, *flow.CLOSING)
+
+    def has(*codes: str) -> Column:
+        return F.bool_or(flow.is_event(*codes))
+
+    return (
+        standing.unionByName(later.select(*sent.columns))
+        .groupBy("order_number")
+        .agg(
+            (has(flow.PRINTED) & ~has(*flow.CLOSING)).alias("stalled"),
+            (has(flow.SENT_TO_WAREHOUSE) & ~has(flow.INVOICED, flow.FINISHED)).alias("queued"),
+        )
+        .where(F.col("stalled") | F.col("queued"))
     )
-    finished = flow.orders_with_event(tables, any_of=(flow.INVOICED, flow.FINISHED))
-    return sent.select("order_number").distinct().join(finished, "order_number", "left_anti")

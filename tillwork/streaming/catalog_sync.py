@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwork.maintenance.storefronts import is_unsynced, shows_stock, storefront_edits
 from tillwork.model.stock import stock_touches, with_availability
 from tillwork.sources.releases import OutDir
-from tillwork.sources.tables import Source, Tables, open_tables
+from tillwork.sources.tables import Source, open_tables
 from tillwork.streaming.live_table import LiveTable
 
 CATALOG_SYNC = LiveTable(
@@ -36,16 +36,22 @@ def stream_catalog_sync(
     document_changes = tables.stream("doc_headers", files_per_batch).select("doc_id", "changed_at")
     catalog_changes = storefront_edits(tables.stream("product_history", files_per_batch))
     changes = document_changes.unionByName(catalog_changes, allowMissingColumns=True)
-    flagged = CATALOG_SYNC.follow(changes, out_dir, interval, partial(_changed_products, tables))
+    flagged = CATALOG_SYNC.follow(
+        changes, out_dir, interval, partial(_changed_products, spark, source)
+    )
     return flagged.drop("available")
 
 
-def _changed_products(tables: Tables, batch: DataFrame, flagged: DataFrame) -> DataFrame:
+def _changed_products(
+    spark: SparkSession, source: Source, batch: DataFrame, flagged: DataFrame
+) -> DataFrame:
     """The new sync rows of the products that a batch touches.
 
     A change is judged against the sync time stored with the product, not against earlier batches.
     Flags are only ever raised and times only move forward, so the order of arrival does not matter.
     """
+    # Opened anew, so that a batch sees the lines and the stock that have come in since the start.
+    tables = open_tables(spark, source)
     edits = (
         batch.where(F.col("product_id").isNotNull())
         .groupBy("product_id")

@@ -13,7 +13,7 @@ from tests.shops import plan_of, same_rows, values
 from tillwork.operators import graphs
 from tillwork.operators.joins import join_many, join_selection, lookup
 from tillwork.operators.levels import drill_levels
-from tillwork.operators.ranking import number_within, running_counts
+from tillwork.operators.ranking import number_within, running_count
 from tillwork.operators.sizing import hot_key_hashes
 from tillwork.operators.updates import update_rows, update_rows_in_range
 
@@ -102,7 +102,8 @@ def test_running_counts_carry_on_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     ids = Random(1).sample(range(10**12), 500)
     frame = spark.createDataFrame([(value,) for value in ids], "id bigint")
-    counted = running_counts(frame, ["id"], every=F.lit(True), even=F.col("id") % 2 == 0)
+    counted = running_count(frame, "every", ["id"])
+    counted = running_count(counted, "even", ["id"], where=F.col("id") % 2 == 0)
     assert values(counted) == [
         (value, position, sum(other % 2 == 0 for other in ids if other <= value))
         for position, value in enumerate(sorted(ids), 1)
@@ -113,7 +114,7 @@ def test_running_counts_carry_on_across_ranges(spark, configure):
 def test_a_hot_group_is_numbered_in_many_tasks(facts, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.shuffle.partitions", 32)
-    numbered = number_within(facts.dropna(), "number", ["key"], [F.desc("id")])
+    numbered = number_within(facts.dropna(), "number", [F.desc("id")], within=["key"])
     assert largest_share(numbered) < 1 / 4
     seen = Counter()
     for _, key, number in reversed(values(numbered)):

@@ -14,7 +14,7 @@ from tillwork.maintenance.signups import pending_signups
 from tillwork.model.code_lists import as_dimension, entries, latest_entries
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import lookup
-from tillwork.operators.ranking import running_counts
+from tillwork.operators.ranking import running_count
 from tillwork.scope import DEFAULT_AS_OF
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.schemas import as_rows_of
@@ -102,7 +102,7 @@ def _number_new_places(tables: Tables, signups: DataFrame, typed: dict[str, Colu
     highest = (
         entries(tables, *ADDRESS_CODES.values()).groupBy("kind").agg(F.max("code").alias("highest"))
     )
-    numbered = running_counts(needed, ["first_needed_by"], ["kind"], number=F.lit(True))
+    numbered = running_count(needed, "number", ["first_needed_by"], within=["kind"])
     code = (or_zero("highest") + F.col("number")).cast("int")
     return materialize(
         numbered.join(F.broadcast(highest), "kind", "left").select("place", code.alias("code"))

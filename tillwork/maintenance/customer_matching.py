@@ -19,7 +19,7 @@ from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.text import match_key
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import lookup
-from tillwork.operators.ranking import running_counts
+from tillwork.operators.ranking import running_count
 
 # What identifies a customer, in order of precedence.
 MATCH_KEYS = ("tax_id", "name")
@@ -71,11 +71,10 @@ def _has_none(value: str) -> Column:
 
 def _number_partners(creators: DataFrame, partners: DataFrame) -> DataFrame:
     """Add ``new``: the creating sign-up's id together with the id of its partner."""
+    numbered = running_count(creators, "number", [_ID])
     highest = or_zero(partners.agg(F.max("partner_id")).scalar())
     new = F.struct(_ID, (highest + F.col("number")).alias("partner_id"))
-    return running_counts(creators, [_ID], number=F.lit(True)).select(
-        *creators.columns, new.alias("new")
-    )
+    return numbered.select(*creators.columns, new.alias("new"))
 
 
 def _creators(undecided: DataFrame) -> DataFrame:

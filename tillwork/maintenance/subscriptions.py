@@ -15,7 +15,7 @@ from tillwork.maintenance.customer_matching import match_customers
 from tillwork.maintenance.signups import imported_subscriptions, pending_signups
 from tillwork.model.code_lists import entries
 from tillwork.operators.checkpoints import materialize
-from tillwork.operators.ranking import running_counts
+from tillwork.operators.ranking import running_count
 from tillwork.operators.updates import update_rows
 from tillwork.scope import DEFAULT_AS_OF
 from tillwork.sources.releases import OutDir, next_snapshot
@@ -105,7 +105,7 @@ def _decide(tables: Tables, pending: DataFrame) -> DataFrame:
         pending.join(already_imported, "subscription_id", "left").withColumn("refusal", refusal)
     )
     accepted = F.col("refusal").isNull()
-    numbered = running_counts(screened, ["subscription_id"], number=accepted)
+    numbered = running_count(screened, "number", ["subscription_id"], where=accepted)
 
     customers = match_customers(numbered.where(accepted), tables["partners"])
     highest_doc_id = or_zero(tables["doc_headers"].agg(F.max("doc_id")).scalar())

@@ -36,51 +36,47 @@ def first_per_key(
     return top_rows_per_key(frame, keys, order_by, 1).drop("place")
 
 
-def running_counts(
+def running_count(
     frame: DataFrame,
+    name: str,
     order_by: Sequence[ColumnOrName],
     within: Sequence[str] = (),
-    **conditions: Column,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Add, per condition, how many rows up to and including this one meet it.
+    """Add how many rows up to and including this one there are, or how many of them pass ``where``.
 
     ``order_by`` must tell apart the rows of a ``within`` group, whose columns must not be null.
     Rows are cut into sorted ranges. Each range counts on its own and starts from the totals of
     the ranges before it, so a group of any size is spread over all tasks.
     """
     # Range bounds differ from one evaluation to the next, so they are fixed by writing them down.
-    ranged = materialize(
-        frame.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = frame.repartitionByRange(*within, *order_by)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*within, "_range"]
+    count = F.count("*") if where is None else F.count_if(where)
 
-    earlier = (
-        Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    totals = ranged.groupBy(*piece).agg(
-        *(F.count_if(test).alias(name) for name, test in conditions.items())
-    )
-    # Only the first group of a range can have begun before it: at most one row per range.
+    # Only the first group of a range can have begun before it, so there is at most one row per
+    # range.
+    ranges = Window.partitionBy(*within).orderBy("_range")
     carried = (
-        totals.select(*piece, *(F.sum(name).over(earlier).alias(f"_{name}") for name in conditions))
-        .dropna()
+        ranged.groupBy(*piece)
+        .agg(count.alias("_rows"))
+        .select(*piece, (F.sum("_rows").over(ranges) - F.col("_rows")).alias("_before"))
+        .where(F.col("_before") > 0)
     )
 
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    number = or_zero("_before") + count.over(so_far)
     return ranged.join(F.broadcast(carried), piece, "left").select(
-        *frame.columns,
-        *(
-            (or_zero(f"_{name}") + F.count_if(test).over(so_far)).alias(name)
-            for name, test in conditions.items()
-        ),
+        *frame.columns, number.alias(name)
     )
 
 
 def number_within(
-    frame: DataFrame, name: str, within: Sequence[str], order_by: Sequence[ColumnOrName]
+    frame: DataFrame, name: str, order_by: Sequence[ColumnOrName], within: Sequence[str]
 ) -> DataFrame:
     """Number the rows of each group from 1, splitting the groups over tasks if any is hot."""
     if hot_key_hashes(frame, within):
-        return running_counts(frame, order_by, within, **{name: F.lit(True)})
+        return running_count(frame, name, order_by, within)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
     return frame.withColumn(name, position.cast("bigint"))

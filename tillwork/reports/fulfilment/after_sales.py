@@ -142,9 +142,8 @@ def document_chains(spark: SparkSession, source: Source) -> DataFrame:
         F.col("doc_id").alias("node"), F.col("source_doc_id").alias("parent"), "op", "doc_date"
     )
     traced = trace_to_roots(links).withColumn("chain", F.coalesce("root", "node"))
-    numbered = number_within(
-        traced, "step_no", ["chain"], ["depth", F.asc_nulls_last("doc_date"), "node"]
-    )
+    timeline = ["depth", F.asc_nulls_last("doc_date"), "node"]
+    numbered = number_within(traced, "step_no", timeline, within=["chain"])
     return numbered.select(
         F.col("node").alias("doc_id"),
         "op",

@@ -32,10 +32,11 @@ def due_mailout_documents(
 ) -> DataFrame:
     """Per magazine issue that is out by the end of this month, the mail-outs that still owe it."""
     tables = open_tables(spark, source)
-    issues = tables["products"].where(
-        is_magazine() & (F.col("issue_date") <= F.last_day(F.lit(as_of)))
+    issues = (
+        tables["products"]
+        .where(is_magazine() & (F.col("issue_date") <= F.last_day(F.lit(as_of))))
+        .select("product_id", "issue_date")
     )
-    issues = issues.select("product_id", "issue_date")
     owed = (
         lines_of(tables, live_documents(tables, ops.MAILOUT, scope), "partner_id")
         .where(is_undelivered())
@@ -61,11 +62,10 @@ def due_mailouts_alert(
 
     Publishes ``due_mailout_documents``.
     """
+    pending = due_mailout_documents(spark, source, scope, as_of)
     with publish(spark, out_dir) as release:
         issues = (
-            release.write(
-                "due_mailout_documents", due_mailout_documents(spark, source, scope, as_of)
-            )
+            release.write("due_mailout_documents", pending)
             .groupBy("product_id", "issue_date")
             .agg(
                 F.sum("line_count").alias("line_count"),

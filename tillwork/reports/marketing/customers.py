@@ -62,18 +62,18 @@ def find_customers(
             "phone": has("phone", phone) | has("phone2", phone),
         }
     )
-    orders = sales_orders(tables).groupBy("partner_id")
+    activity = (
+        sales_orders(tables)
+        .groupBy("partner_id")
+        .agg(F.count("*").alias("orders"), F.max("doc_date").alias("last_order"))
+    )
     return (
         tables["partners"]
         .withColumn("matched_on", matched_on)
         .where(F.col("matched_on").isNotNull())
         .join(_cities(tables), "city_code", "left")
         .select("partner_id", "matched_on", *trimmed("name"), "city", "state")
-        .join(
-            orders.agg(F.count("*").alias("orders"), F.max("doc_date").alias("last_order")),
-            "partner_id",
-            "left",
-        )
+        .join(activity, "partner_id", "left")
         .withColumn("orders", or_zero("orders"))
     )
 
@@ -130,10 +130,9 @@ def product_mailing_list(
     addresses = _with_address(tables, "inner")
     invoices = live_documents(tables, ops.INVOICE, scope).where(is_paid())
     addressed = lookup(invoices, addresses, "partner_id", "inner", spread="doc_id")
+    addressed = addressed.select("doc_id", *addresses.columns)
     lines = tables["doc_lines"].select("doc_id", "line_no", "product_id").dropna()
-    return lookup(
-        lines, addressed.select("doc_id", *addresses.columns), "doc_id", "inner", spread="line_no"
-    )
+    return lookup(lines, addressed, "doc_id", "inner", spread="line_no")
 
 
 def approx_distinct_buyers(
@@ -141,8 +140,8 @@ def approx_distinct_buyers(
 ) -> DataFrame:
     """Estimated distinct buyers per brand and month, and per brand overall with a null month.
 
-    Monthly HyperLogLog sketches are merged for the overall figure, so buyers are never shuffled.
-    The standard error is about ``1.04 / sqrt(2 ** precision)``: 0.8% by default.
+    Monthly HyperLogLog sketches are merged for the overall figure, so no list of buyers is ever
+    kept. The standard error is about ``1.04 / sqrt(2 ** precision)``: 0.8% by default.
     """
     tables = open_tables(spark, source)
     orders = sales_orders(tables, scope).where(

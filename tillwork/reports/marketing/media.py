@@ -67,17 +67,15 @@ def media_readiness(
         .where(F.size("tv_slots.status") > 0)
         .select("product_id", "unit", is_off.alias("is_off"))
     )
+    featured = with_availability(tables, featured)
     slots = tv_slots(tables["products"], "starts_at", "channel", "status", "campaign_type").where(
         F.col("status").isin(PLANNED, RECORDED, SHOWN)
         & ~F.col("campaign_type").isin(*NON_SELLING_CAMPAIGNS)
         & period.holds("starts_at")
     )
     warning = first_label({"no_stock": F.col("available") < 1, "not_listed": F.col("is_off")})
-    return (
-        lookup(slots, with_availability(tables, featured), "product_id", "inner", spread="slot_no")
-        .select(
-            "product_id", "slot_no", "starts_at", "channel", "available", warning.alias("warning")
-        )
+    return lookup(slots, featured, "product_id", "inner", spread="slot_no").select(
+        "product_id", "slot_no", "starts_at", "channel", "available", warning.alias("warning")
     )
 
 

@@ -19,8 +19,9 @@ SMALL_TABLE_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", SMALL_TABLE_SETTINGS)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", SMALL_TABLE_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

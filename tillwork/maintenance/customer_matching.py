@@ -125,5 +125,6 @@ def _sweep_earliest(undecided: DataFrame) -> DataFrame:
                     taken |= keys
             yield batch.iloc[:, :1].assign(swept=creates)
 
-    earliest = undecided.orderBy(_ID).limit(SWEEP_ROWS).repartition(1).sortWithinPartitions(_ID)
+    # A limit leaves its rows in a single partition.
+    earliest = undecided.orderBy(_ID).limit(SWEEP_ROWS).sortWithinPartitions(_ID)
     return earliest.mapInPandas(sweep, f"{_ID} bigint, swept boolean")

@@ -115,6 +115,7 @@ def barter_balance(
     """
     tables = open_tables(spark, source)
     entries = publish_table("barter_entries", barter_entries(spark, tables, period), out_dir)
+    # A partner whose documents have no entries still gets a row.
     bartered = live_documents(tables, (ops.BARTER_SALE, ops.BARTER_PURCHASE, *BARTER_INVOICES))
     partners = bartered.select("partner_id").dropna()
 

@@ -94,9 +94,8 @@ def stock_ledger(
     inflow and outflow beside the stock on hand.
     """
     tables = open_tables(spark, source)
-    came_in, went_out = (
-        F.col("confirmed") & (F.col("effect") == effect) for effect in (STOCK_IN, STOCK_OUT)
-    )
+    came_in = F.col("confirmed") & (F.col("effect") == STOCK_IN)
+    went_out = F.col("confirmed") & (F.col("effect") == STOCK_OUT)
     ledger = (
         stock_ledger_documents(spark, tables, scope)
         .groupBy(*_LEDGER_KEY)
@@ -123,14 +122,11 @@ def requisition_and_discard_lines(
     """Requisitioned goods not yet handed over, at cost, and goods written off, at their amount."""
     tables = open_tables(spark, source)
     requisitioned = has_op(ops.REQUISITION)
+    requesters = current_codes(tables, "SELLER", requester=F.rtrim("name"), sector="code_group")
     headers = (
         live_documents(tables, scope=scope)
         .where((requisitioned & is_confirmed()) | has_op(ops.DISCARD))
-        .join(
-            current_codes(tables, "SELLER", requester=F.rtrim("name"), sector="code_group"),
-            "seller_code",
-            "left",
-        )
+        .join(requesters, "seller_code", "left")
     )
     details = ("doc_date", "sector", "seller_code", "requester")
     return (
@@ -159,11 +155,8 @@ def requisitions_and_discards(
 
     Publishes ``requisition_and_discard_lines``.
     """
-    lines = publish_table(
-        "requisition_and_discard_lines",
-        requisition_and_discard_lines(spark, source, scope),
-        out_dir,
-    )
+    lines = requisition_and_discard_lines(spark, source, scope)
+    lines = publish_table("requisition_and_discard_lines", lines, out_dir)
     return lines.groupBy("kind", "sector", "product_id").agg(
         F.count_distinct("doc_id").alias("documents"),
         sum_quantity("quantity").alias("quantity"),

@@ -76,15 +76,11 @@ def stock_valuation(spark: SparkSession, source: Source, out_dir: OutDir = None)
     with publish(spark, out_dir) as release:
         valued = release.write("stock_values", valued)
         positive = valued.where(F.col("stock_value") > 0)
-        release.write(
-            "stock_value_total",
-            positive.agg(sum_amount("stock_value", empty=0).alias("stock_value")),
-        )
+        total = positive.agg(sum_amount("stock_value", empty=0).alias("stock_value"))
+        release.write("stock_value_total", total)
 
-    largest = (
-        top_rows(positive, [F.desc("stock_value"), "product_id"], 15).select("product_id", "place")
-    )
-    ranked = valued.join(F.broadcast(largest), "product_id", "left")
+    top_15 = top_rows(positive, [F.desc("stock_value"), "product_id"], 15)
+    ranked = valued.join(F.broadcast(top_15.select("product_id", "place")), "product_id", "left")
     return ranked.select(*valued.columns, F.col("place").isNotNull().alias("in_top_15"))
 
 

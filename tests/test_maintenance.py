@@ -142,17 +142,60 @@ def test_senseless_merge_pairs_are_refused(spark, shop, pairs, complaint):
 def test_documents_land_by_state_and_month_also_on_a_second_run(spark, shop, out):
     headers = [order(1), order(2, cancelled_at="2017-04-01", doc_date=None)]
     source = shop(doc_headers=headers, doc_lines=[line(n, 1, 9) for n in (1, 2, 3)])
-    for _ in range(2):
-        datasets.load_document_tables(spark, source, out)
-        partitions = sorted(
-            "/".join(path.split("/")[-3:-1])
-            for path in Tables(spark, out)["doc_lines"].inputFiles()
-        )
-        assert partitions == [
+
+    def folders(table: str) -> list[str]:
+        files = Tables(spark, out)[table].inputFiles()
+        return sorted("/".join(path.split("/")[-3:-1]) for path in files)
+
+    for landed_from in (source, source, out):
+        datasets.load_document_tables(spark, landed_from, out)
+        assert folders("doc_lines") == [
             "destination=archive/month=__HIVE_DEFAULT_PARTITION__",
             "destination=live/month=2017-03-01",
-            "destination=quarantine/month=__HIVE_DEFAULT_PARTITION__",
         ]
+        assert folders("quarantined_lines") == [
+            "destination=quarantine/month=__HIVE_DEFAULT_PARTITION__"
+        ]
+        assert values(Tables(spark, out)["quarantined_lines"], "doc_id") == [(3,)]
+
+
+def test_landing_no_documents_gives_empty_tables(spark, shop, out):
+    assert datasets.load_document_tables(spark, shop(), out).isEmpty()
+    assert Tables(spark, out).stored("doc_lines").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [invoices.repair_invoices_without_freight, reservations.reopen_orders]
+)
+def test_landed_tables_are_changed_in_the_same_way(spark, unruly, tmp_path, job):
+    database = connect(unruly, "TABLE")
+    database.execute(CHANGES[datasets.load_document_tables])
+    database.execute(f"CREATE TABLE result AS {expected_sql(job)}")
+    database.execute(CHANGES[job])
+
+    landed = tmp_path / "lã & 100% landed"
+    datasets.load_document_tables(spark, unruly, landed)
+    job(spark, landed, out_dir=landed)
+    assert differences(database, Tables(spark, landed)) == {}
+
+
+def test_a_repair_rewrites_only_the_months_it_concerns_and_keeps_extra_columns(spark, shop, out):
+    refused = order(2, op=550, freight=5, einvoice_status="R", doc_date="2017-12-01")
+    raw = Tables(spark, shop(doc_headers=[order(1, freight=5), refused]))
+    headers = raw.stored("doc_headers").withColumn("batch", F.lit("b1"))
+    datasets.load_document_tables(
+        spark, {"doc_headers": headers, "doc_lines": raw["doc_lines"]}, out
+    )
+    march, december = Tables(spark, out).paths()["doc_headers"]
+
+    invoices.repair_invoices_without_freight(spark, out, out_dir=out)
+    repaired = Tables(spark, out)
+    assert march in repaired.paths()["doc_headers"]
+    assert december not in repaired.paths()["doc_headers"]
+    assert values(repaired.stored("doc_headers"), "freight", "batch") == [(0, "b1"), (5, "b1")]
+
+    invoices.repair_invoices_without_freight(spark, out, out_dir=out)
+    assert Tables(spark, out).paths()["doc_headers"] == repaired.paths()["doc_headers"]
 
 
 def test_mistyped_documents_are_not_landed(spark, shop, out):

@@ -90,7 +90,8 @@ def test_an_import_appends_to_landed_tables_and_reports_read_both(spark, sample,
 
     lines = Tables(spark, out)["doc_lines"]
     assert landed_files < set(lines.inputFiles())
-    assert lines.count() == Tables(spark, sample)["doc_lines"].count() + imported
+    set_aside = Tables(spark, out)["quarantined_lines"].count()
+    assert lines.count() + set_aside == Tables(spark, sample)["doc_lines"].count() + imported
     assert (
         assert_matches_sql(
             income_statement(spark, out), connect(sample), expected_sql(income_statement)

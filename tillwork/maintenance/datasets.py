@@ -14,8 +14,9 @@ from tillwork.model.documents import is_live
 from tillwork.model.pricing import MEASUREMENT_KINDS
 from tillwork.operators.joins import lookup
 from tillwork.scope import DEFAULT_AS_OF
+from tillwork.sources.locations import Location
 from tillwork.sources.releases import OutDir, next_snapshot, publish_tables
-from tillwork.sources.schemas import BACK_OFFICE_SCHEMAS, as_rows_of
+from tillwork.sources.schemas import BACK_OFFICE_SCHEMAS, QUARANTINE, as_rows_of
 from tillwork.sources.tables import Source, fold_letter_codes, open_tables
 
 # Kinds in the code lists that tie an installation to real storefronts and carriers.
@@ -27,13 +28,15 @@ _LANDING_PARTITIONS = ("destination", "month")
 def load_document_tables(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
     """Land raw headers and lines: check their schemas, fold their codes and divide them by month.
 
-    Each table is partitioned by ``destination``: ``live``, ``archive`` or, for lines without a
-    header, ``quarantine``. Returns row counts and amounts as read back, to reconcile with the
-    sender.
+    Live and archived documents go to folders of their own, and lines follow their header. Lines
+    without one are set aside in the table ``quarantined_lines``, from where the next landing of
+    this output takes them up again. Returns row counts and amounts as read back, to reconcile with
+    the sender.
     """
     tables = open_tables(spark, source)
-    headers = fold_letter_codes("doc_headers", tables.stored("doc_headers"))
-    lines = fold_letter_codes("doc_lines", tables.stored("doc_lines")).drop(*_LANDING_PARTITIONS)
+    headers, lines = tables.stored("doc_headers"), tables.stored("doc_lines")
+    if QUARANTINE in tables.paths():
+        lines = lines.unionByName(tables.stored(QUARANTINE), allowMissingColumns=True)
     headers = headers.withColumns(
         {"destination": first_label({"live": is_live()}, "archive"), "month": month_of("doc_date")}
     )
@@ -42,9 +45,15 @@ def load_document_tables(spark: SparkSession, source: Source, out_dir: OutDir =
 
     # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
     routed = {"doc_headers": headers, "doc_lines": lines}
-    routed = {name: rows.hint("rebalance", *_LANDING_PARTITIONS) for name, rows in routed.items()}
+    routed = {
+        name: fold_letter_codes(name, rows).hint("rebalance", *_LANDING_PARTITIONS)
+        for name, rows in routed.items()
+    }
     with next_snapshot(tables, out_dir) as release:
         landed = release.write_all(routed, partition_by=_LANDING_PARTITIONS)
+        roots = {name: Location(spark, release.replaced[name][0]) for name in landed}
+        release.replaced |= {name: _months(root, "live", "archive") for name, root in roots.items()}
+        release.replaced[QUARANTINE] = _months(roots["doc_lines"], "quarantine")
 
     def control_totals(name: str, amount: str) -> DataFrame:
         partitions = landed[name].groupBy(F.lit(name).alias("table_name"), *_LANDING_PARTITIONS)
@@ -92,6 +101,12 @@ def sanitized_staging_copy(
     return _row_counts(spark, source_rows=originals, copied_rows=copies)
 
 
+def _months(landed: Location, *destinations: str) -> list[str]:
+    """The month folders of some destinations. As parts of a table, each can be replaced alone."""
+    folders = [landed / f"destination={destination}" for destination in destinations]
+    return [f"{folder.uri}/{month}" for folder in folders for month in folder.names()]
+
+
 def _row_counts(spark: SparkSession, **sides: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count on each side, from a single job."""
     # A row that belongs to no side keeps an empty table in the result.

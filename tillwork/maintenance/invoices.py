@@ -11,6 +11,7 @@ from tillwork import ops
 from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.money import percent_of, sum_amount
 from tillwork.functions.text import folded
+from tillwork.maintenance.parts import rows_to_rewrite
 from tillwork.model.documents import is_approved, live_documents, net_value
 from tillwork.model.products import is_kit
 from tillwork.operators.checkpoints import materialize
@@ -36,7 +37,6 @@ def repair_invoices_without_freight(
     ``doc_ids`` to repair those live invoices instead. Returns the repaired headers' figures.
     """
     tables = open_tables(spark, source)
-    headers, lines = tables.stored("doc_headers"), tables.stored("doc_lines")
     invoices = live_documents(tables, ops.INVOICE)
     if doc_ids is None:
         invoices = invoices.where((F.col("freight") > 0) & ~is_approved())
@@ -45,15 +45,19 @@ def repair_invoices_without_freight(
     invoices = materialize(invoices.select("doc_id"))
 
     line_repairs = _line_repairs()
-    totals = _header_totals(
-        join_selection(lines, invoices, "doc_id", spread="line_no").withColumns(line_repairs)
-    )
-    repaired = invoices.join(totals, "doc_id", "left").withColumn("tax_rows", or_zero("tax_rows"))
     header_repairs = {name: F.col(f"change.{name}") for name in ("total", "icms_base", "icms")}
     header_repairs |= {name: F.lit(0) for name in ("freight", "freight_icms_base", "freight_icms")}
 
     with next_snapshot(tables, out_dir) as release:
-        repaired = release.write("repaired_invoices", repaired)
+        headers = rows_to_rewrite(tables, release, "doc_headers", invoices)
+        lines = rows_to_rewrite(tables, release, "doc_lines", invoices)
+
+        own_lines = join_selection(lines, invoices, "doc_id", spread="line_no")
+        totals = invoices.join(
+            _header_totals(own_lines.withColumns(line_repairs)), "doc_id", "left"
+        )
+        repaired = release.write("repaired_invoices", totals.fillna({"tax_rows": 0}))
+
         lines = update_rows_in_range(lines, invoices, "doc_id", line_repairs, spread="line_no")
         headers = update_rows_in_range(headers, repaired, "doc_id", header_repairs)
         release.write_all({"doc_lines": lines, "doc_headers": headers})

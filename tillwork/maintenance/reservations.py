@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.money import sum_quantity
+from tillwork.maintenance.parts import rows_to_rewrite
 from tillwork.model.documents import lines_of, sales_orders
 from tillwork.model.order_flow import INVOICED, REVERSED, orders_with_event
 from tillwork.model.stock import STOCK_KEY, reservations, with_containing_kits
@@ -84,12 +85,16 @@ def reopen_orders(
         restocked = release.write("restocked_rows", _restocked_rows(tables, orders))
         reactivated = restocked.where("reactivated").select("product_id").distinct()
         undelivered = {"is_open": F.lit(True), "delivered": F.lit(0)}
+        lines = rows_to_rewrite(tables, release, "doc_lines", orders)
+        headers = rows_to_rewrite(
+            tables, release, "doc_headers", orders, columns=("doc_id", "source_doc_id")
+        )
         release.write_all(
             {
                 "doc_lines": update_rows_in_range(
-                    tables.stored("doc_lines"), orders, "doc_id", undelivered, spread="line_no"
+                    lines, orders, "doc_id", undelivered, spread="line_no"
                 ),
-                "doc_headers": _reopened_headers(tables.stored("doc_headers"), orders),
+                "doc_headers": _reopened_headers(headers, orders),
                 "stock_levels": _upserted_stock(tables.stored("stock_levels"), restocked),
                 "products": update_rows(
                     tables.stored("products"), reactivated, "product_id", {"is_active": F.lit(True)}

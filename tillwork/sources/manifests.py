@@ -12,8 +12,8 @@ from tillwork.sources.locations import Location
 class Manifest:
     """One release of a folder. Release 0 stands for a folder in which nothing was published yet.
 
-    ``tables`` gives each table's paths: its base first, then any rows appended since.
-    ``batch_id`` is set by streaming jobs to the last batch that the release includes.
+    ``tables`` gives the paths of each table's parts, such as its months and the rows appended
+    since. ``batch_id`` is set by streaming jobs to the last batch that the release includes.
     """
 
     number: int = 0

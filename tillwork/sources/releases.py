@@ -37,12 +37,13 @@ class Release:
         self._spark = spark
         self._files = files
         self.inherited = dict(inherited)
-        self.replaced: dict[str, str] = {}
+        self.replaced: dict[str, list[str]] = {}
+        self._outdated: dict[str, set[str]] = {}
         self._appended: dict[str, str] = {}
 
     def paths(self) -> dict[str, list[str]]:
         """The paths of every table as this release would publish it."""
-        paths = self.inherited | {name: [path] for name, path in self.replaced.items()}
+        paths = self.inherited | self.replaced
         return paths | {name: [*paths.get(name, []), path] for name, path in self._appended.items()}
 
     def previous(self, name: str) -> DataFrame | None:
@@ -51,14 +52,24 @@ class Release:
 
     def claim(self, name: str) -> str:
         """A path at which the caller saves something other than Parquet, such as a model."""
-        self.replaced[name] = f"{self._files.uri}/{name}"
-        return self.replaced[name]
+        path = f"{self._files.uri}/{name}"
+        self.replaced[name] = [path]
+        return path
+
+    def replace_only(self, name: str, parts: set[str]) -> None:
+        """Let the next write of a table replace these parts of it and keep the others."""
+        self._outdated[name] = parts
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table. Returns it as read back, so later steps do not compute it again."""
         path = f"{self._files.uri}/{name}.parquet"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        self.replaced[name] = path
+        self.replaced[name] = [path]
+        if name in self._outdated:
+            parts = (
+                path if part in self._outdated[name] else part for part in self.inherited[name]
+            )
+            self.replaced[name] = list(dict.fromkeys(parts))
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def append(self, name: str, rows: DataFrame) -> None:

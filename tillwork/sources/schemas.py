@@ -96,7 +96,14 @@ SERVICE_DESK_SCHEMAS = {
         client string, project string, task_type string""",
 }
 
-SCHEMAS = BACK_OFFICE_SCHEMAS | SERVICE_DESK_SCHEMAS
+# Where landing keeps the lines that came without a header.
+QUARANTINE = "quarantined_lines"
+
+SCHEMAS = {
+    **BACK_OFFICE_SCHEMAS,
+    **SERVICE_DESK_SCHEMAS,
+    QUARANTINE: BACK_OFFICE_SCHEMAS["doc_lines"],
+}
 
 # Columns that hold letter codes. They arrive in any case and often padded.
 LETTER_CODES = {

@@ -6,6 +6,7 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwork.functions.text import folded
 from tillwork.sources.locations import Location
@@ -34,7 +35,7 @@ class Tables:
         if name not in SCHEMAS:
             return self._read(name, schema=None)
         if name not in self._opened:
-            frame = self._read(name, SCHEMAS[name])
+            frame = self._read(name, declared_schema(name))
             undeclared = set(frame.columns) - set(declared_schema(name).names)
             self._opened[name] = fold_letter_codes(name, frame.drop(*undeclared))
         return self._opened[name]
@@ -81,13 +82,13 @@ class Tables:
         }
         return plain | self._published
 
-    def _read(self, name: str, schema: str | None) -> DataFrame:
+    def _read(self, name: str, schema: StructType | None) -> DataFrame:
         if self._folder is None:
             if name not in self.frames:
                 raise KeyError(f"this job needs the table {name}; given: {', '.join(self.frames)}")
             return self.frames[name]
         paths = self._published.get(name, [f"{self._folder.uri}/{name}.parquet"])
-        return read_paths(self.spark, paths, schema)
+        return read_paths(self.spark, paths, schema if paths else declared_schema(name))
 
 
 Source = str | os.PathLike | Mapping[str, DataFrame] | Tables
@@ -104,11 +105,12 @@ def fold_letter_codes(name: str, frame: DataFrame) -> DataFrame:
     return frame.withColumns({code: folded(code) for code in codes}) if codes else frame
 
 
-def read_paths(spark: SparkSession, paths: list[str], schema: str | None = None) -> DataFrame:
-    """A table's base, which may be partitioned, together with the rows appended to it."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    base, *appended = paths
-    frame = reader.parquet(base)
-    if appended:
-        frame = frame.unionByName(reader.parquet(*appended), allowMissingColumns=True)
-    return frame
+def read_paths(
+    spark: SparkSession, parts: list[str], schema: StructType | None = None
+) -> DataFrame:
+    """A table from its parts. The first may be partitioned, and supplies any missing schema."""
+    if not parts:
+        return spark.range(0).to(schema)
+    first, *others = parts
+    frame = (spark.read.schema(schema) if schema else spark.read).parquet(first)
+    return frame.unionByName(spark.read.schema(frame.schema).parquet(*others)) if others else frame

@@ -103,12 +103,7 @@ class LiveTable:
         return Location(spark, out_dir) / self.name
 
     def _read_parts(self, spark: SparkSession, parts: list[str]) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint"
-        return (
-            read_paths(spark, parts, schema)
-            if parts
-            else spark.range(0).to(StructType.fromDDL(schema))
-        )
+        return read_paths(spark, parts, StructType.fromDDL(f"{self.schema}, batch_id bigint"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("batch_id")])

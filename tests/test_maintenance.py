@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import connect, read_statement
 from tests.large_tables import treated_as_large
-from tests.shops import code, line, order, values
+from tests.shops import code, line, order, stock, values
 from tests.unruly_shop import write_unruly_shop
 from tillwork import Tables
 from tillwork.maintenance import datasets, invoices, partners, reservations, signups
@@ -209,6 +209,26 @@ def test_mistyped_documents_are_not_landed(spark, shop, out):
     assert Tables(spark, out).paths() == {}
 
 
+def test_a_staging_copy_takes_the_callers_configuration(spark, shop, out):
+    source = shop(code_lists=[code("STORE", 1, name="live shop"), code("MODE", 1, name="post")])
+    configuration = Tables(
+        spark, shop(code_lists=[code("STORE", 7, name="test shop")])
+    )["code_lists"]
+    datasets.sanitized_staging_copy(spark, source, configuration, out_dir=out)
+    assert values(Tables(spark, out)["code_lists"], "name") == [("post",), ("test shop",)]
+
+
+def test_recomputing_can_flag_only_the_products_whose_reservation_drifted(spark, shop, out):
+    source = shop(
+        products=[{"product_id": n, "sync": {"stock_dirty": False}} for n in (1, 2, 3)],
+        stock_levels=[stock(1, 5, reserved=0), stock(2, 5, reserved=4)],
+        kit_components=[{"kit_id": 3, "component_id": 2}],
+    )
+    reservations.recompute_reserved_stock(spark, source, flag_unchanged=False, out_dir=out)
+    flags = values(Tables(spark, out)["products"], "product_id", "sync.stock_dirty")
+    assert flags == [(1, False), (2, True), (3, True)]
+
+
 def test_a_staging_copy_never_replaces_its_source(spark, shop):
     source = shop()
     with pytest.raises(ValueError, match="cannot replace"):

@@ -128,6 +128,21 @@ def test_the_command_line_runs_shows_and_exports(source, out, tmp_path, capsys):
     ]
 
 
+def test_the_command_line_reads_a_database_and_passes_the_business_date(spark, source, out):
+    spark.sql("CREATE DATABASE erp")
+    Tables(spark, source).stored("doc_headers").write.saveAsTable("erp.doc_headers")
+    main(
+        ["run", "compare_sales_periods", "--database", "erp", "--out", out, "--as-of", "2018-06-01"]
+    )
+    assert values(Tables(spark, out)["compare_sales_periods"], "orders_1", "orders_2") == [(3, 0)]
+
+
+def test_the_command_line_shows_a_live_table(source, out, capsys):
+    main(["run", "stream_daily_sales", "--data", source, "--out", out, "--rows", "0"])
+    main(["show", out, "live_daily_sales"])
+    assert capsys.readouterr().out.count("2017-03-10") == 2
+
+
 def test_the_command_line_lists_and_describes_jobs(capsys):
     main(["list"])
     main(["describe", "stock_turnover"])

@@ -66,6 +66,18 @@ def test_a_scope_narrows_a_report_and_never_widens_it(spark, shop, scope, expect
     ) == [expected]
 
 
+def test_a_supervisors_league_ranks_only_their_team_and_ties_share_a_place(spark, shop):
+    sellers = {1: (9, 50), 2: (9, 50), 3: (9, 20), 4: (8, 99)}
+    source = shop(
+        doc_headers=[order(n, seller_code=n, total=total) for n, (_, total) in sellers.items()],
+        code_lists=[
+            code("SELLER", n, name=f"s{n}", parent_code=boss) for n, (boss, _) in sellers.items()
+        ],
+    )
+    league = orders.sales_by_seller(spark, source, supervisor=9)
+    assert values(league, "nickname", "place") == [("S1", 1), ("S2", 1), ("S3", 3)]
+
+
 def test_an_order_counts_once_under_the_version_of_its_terms(spark, shop):
     source = shop(
         doc_headers=[order(1, total=100, terms=7, terms_version="2014-01-01")],
@@ -341,6 +353,27 @@ def test_customers_are_searched_only_by_the_fragments_given(spark, shop):
     assert values(found, "partner_id", "matched_on", "orders") == [(2, "phone", 0)]
 
 
+def test_an_audience_for_one_product_holds_only_its_buyers_who_may_be_mailed(spark, shop):
+    contacts = {
+        1: ("A@shop.example ", True),
+        2: ("None@shop.example", True),
+        3: ("c@shop.example", None),
+    }
+    source = shop(
+        partners=[
+            {"partner_id": n, "email": email, "opted_in": opted_in}
+            for n, (email, opted_in) in contacts.items()
+        ],
+        doc_headers=[order(n, partner_id=n) for n in contacts],
+        doc_lines=[line(n, line_no, 9) for n in contacts for line_no in (1, 2)],
+        products=[{"product_id": 9, "category_code": 510000}, {"product_id": 10}],
+    )
+    assert values(customers.product_audience(spark, source, product_id=9)) == [
+        (1, None, "a@shop.example")
+    ]
+    assert customers.product_audience(spark, source, product_id=10).isEmpty()
+
+
 def test_every_ticket_dimension_adds_up_to_all(spark, shop):
     opened = [
         ("2017-01-31 23:00:00", "mail "),

@@ -36,6 +36,7 @@ DRILL_LEVELS = {
     "requisitions_and_discards": ["requisition_and_discard_lines"],
     "sponsor_exposure": ["sponsor_slots"],
     "stock_availability": ["stock_availability"],
+    "stock_ledger": ["stock_flow"],
 }
 
 # Other published tables, after the job from whose expected result their statements start.
@@ -46,7 +47,6 @@ SUMMARIES = {
     "payables_calendar": ("payables_by_document", ["payables_by_day"]),
     "royalty_statement": ("royalty_statement", ["royalties_by_author"]),
     "stock_count_coverage": ("countable_products", ["uncounted_products", "stock_counts_by_day"]),
-    "stock_ledger": ("stock_ledger", ["stock_flow"]),
     "stock_valuation": ("stock_valuation", ["stock_value_total"]),
     "validate_product_variants": ("validate_product_variants", ["variant_violations"]),
     "web_attribution": ("attributed_orders", ["campaign_products"]),

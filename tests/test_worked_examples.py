@@ -120,6 +120,16 @@ def test_commission_is_rounded_per_month_on_orders_and_per_instalment_on_receipt
     )
 
 
+def test_receipts_outside_the_phone_desks_earn_only_on_request(spark, shop):
+    source = shop(
+        doc_headers=[order(1, op=506, total=100, freight=0)],
+        instalments=[settled(1, 100, doc_id=1)],
+    )
+    assert commissions.receipt_commission_statement(spark, source).isEmpty()
+    earned = commissions.commission_on_receipts(spark, source, any_operation=True)
+    assert values(earned, "desk", "commission") == [("other", 1)]
+
+
 def test_royalties_follow_the_royalty_type(spark, shop):
     types = {1: "01 percent", 2: "02", 3: None}
     source = shop(
@@ -252,6 +262,8 @@ def test_a_shared_expense_is_split_under_its_root_centres(spark, shop):
         (20000, -80),
     ]
     assert ledger.allocated_ledger(spark, source, company=2).isEmpty()
+    assert ledger.allocated_entries(spark, source, center=90000).count() == 2
+    assert ledger.allocated_entries(spark, source, center=10100).isEmpty()
 
 
 def test_cash_can_be_totalled_per_cost_centre(spark, shop):
@@ -264,6 +276,11 @@ def test_cash_can_be_totalled_per_cost_centre(spark, shop):
     ]
 
 
+def test_net_cash_can_go_by_the_cheque_amount(spark, shop):
+    source = shop(instalments=[settled(1, 30, amount_cheque=29), settled(2, 10, direction=-1)])
+    assert values(cash.daily_cash_position(spark, source, amount="amount_cheque"), "net") == [(19,)]
+
+
 def test_equal_slip_orders_all_count(spark, shop):
     states = [{}, {"payment_status": "P"}, {"cancelled_at": "2017-04-01"}]
     source = shop(
@@ -365,13 +382,14 @@ def test_an_audience_for_one_product_holds_only_its_buyers_who_may_be_mailed(spa
             for n, (email, opted_in) in contacts.items()
         ],
         doc_headers=[order(n, partner_id=n) for n in contacts],
-        doc_lines=[line(n, line_no, 9) for n in contacts for line_no in (1, 2)],
+        doc_lines=[line(n, line_no, 9, usage="D") for n in contacts for line_no in (1, 2)],
         products=[{"product_id": 9, "category_code": 510000}, {"product_id": 10}],
     )
     assert values(customers.product_audience(spark, source, product_id=9)) == [
         (1, None, "a@shop.example")
     ]
     assert customers.product_audience(spark, source, product_id=10).isEmpty()
+    assert customers.product_audience(spark, source, product_id=9, loose_items_only=True).isEmpty()
 
 
 def test_every_ticket_dimension_adds_up_to_all(spark, shop):

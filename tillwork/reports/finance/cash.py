@@ -123,12 +123,16 @@ def daily_cash_position(
     source: Source,
     period: Period = ALL_TIME,
     accounts: Sequence[int] = BANK_ACCOUNTS,
+    amount: str = "amount_settled",
 ) -> DataFrame:
-    """Net cash per day and for its month, beside transfers and the balances entered by hand."""
+    """Net cash per day and for its month, beside transfers and the balances entered by hand.
+
+    Set ``amount`` to ``amount_cheque`` to go by the same figures as :func:`cash_movements`.
+    """
     tables = open_tables(spark, source)
 
     def settled(where: Column) -> Column:
-        return sum_amount("amount_settled", where=where, empty=0)
+        return sum_amount(amount, where=where, empty=0)
 
     is_transfer = has_op(ops.BANK_TRANSFER)
     flows = (

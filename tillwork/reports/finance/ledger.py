@@ -80,17 +80,18 @@ def allocated_entries(
     period: Period = ALL_TIME,
     accounts: Sequence[int] = RESULT_ACCOUNTS,
     company: int | None = None,
+    center: int | None = None,
 ) -> DataFrame:
     """Settled entries, signed, with shared ones split over cost centres by their percentages.
 
     Pieces are not rounded, and percentages that miss 100 are not rescaled, so the gap stays
-    visible.
+    visible. ``center`` picks entries by the centre they were booked to, before any split.
     """
     whole = F.array(F.struct("center_code", F.lit(100).alias("share")))
     pieces = F.explode(F.when(F.col("is_allocated"), F.col("allocations")).otherwise(whole))
     amount = (signed("amount_settled") * F.col("piece.share")).cast("decimal(34,6)") * CENT
     return (
-        _result_entries(open_tables(spark, source), period, accounts, company)
+        _result_entries(open_tables(spark, source), period, accounts, company, center)
         .withColumn("piece", pieces)
         .select(
             "entry_id", "settled_at", "nature_code", "direction", "piece.*", amount.alias("amount")
@@ -104,11 +105,12 @@ def result_by_nature(
     period: Period = ALL_TIME,
     accounts: Sequence[int] = RESULT_ACCOUNTS,
     company: int | None = None,
+    center: int | None = None,
 ) -> DataFrame:
     """Signed totals per parent account class, account class and direction, without splitting."""
     tables = open_tables(spark, source)
     return (
-        _result_entries(tables, period, accounts, company)
+        _result_entries(tables, period, accounts, company, center)
         .groupBy("nature_code", "direction")
         .agg(sum_amount(signed("amount_settled")).alias("amount"))
         .join(current_codes(tables, "NATURE", parent_nature="parent_code"), "nature_code", "left")
@@ -122,6 +124,7 @@ def allocated_ledger(
     period: Period = ALL_TIME,
     accounts: Sequence[int] = RESULT_ACCOUNTS,
     company: int | None = None,
+    center: int | None = None,
     out_dir: OutDir = None,
 ) -> DataFrame:
     """The monthly result per account class and cost centre, after shared entries are split.
@@ -130,8 +133,8 @@ def allocated_ledger(
     """
     tables = open_tables(spark, source)
     details = {
-        "allocated_entries": allocated_entries(spark, tables, period, accounts, company),
-        "result_by_nature": result_by_nature(spark, tables, period, accounts, company),
+        "allocated_entries": allocated_entries(spark, tables, period, accounts, company, center),
+        "result_by_nature": result_by_nature(spark, tables, period, accounts, company, center),
     }
     pieces = publish_tables(spark, details, out_dir)["allocated_entries"]
     first_digit = (
@@ -165,10 +168,14 @@ def income_statement(spark: SparkSession, source: Source, period: Period = ALL_T
 
 
 def _result_entries(
-    tables: Tables, period: Period, accounts: Sequence[int], company: int | None
+    tables: Tables, period: Period, accounts: Sequence[int], company: int | None, center: int | None
 ) -> DataFrame:
     entries = settled_entries(tables, period, accounts).where(~F.col("is_forecast"))
-    return entries if company is None else entries.where(F.col("company") == company)
+    if company is not None:
+        entries = entries.where(F.col("company") == company)
+    if center is not None:
+        entries = entries.where(F.col("center_code") == center)
+    return entries
 
 
 def _channel_revenue(tables: Tables, period: Period) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import ops
 from tillwork.functions.columns import first_label, is_true, or_zero
-from tillwork.functions.money import extended, ratio, sum_amount, sum_quantity
+from tillwork.functions.money import extended, ratio, sum_amount, sum_quantity, to_quantity
 from tillwork.model.code_lists import current_codes
 from tillwork.model.documents import (
     has_op,
@@ -90,32 +90,32 @@ def stock_ledger(
 ) -> DataFrame:
     """Each item's movements by stock effect and operation group.
 
-    Only confirmed ones make a net flow. Publishes ``stock_ledger`` and ``stock_flow``, which sets
-    inflow and outflow beside the stock on hand.
+    Only confirmed ones make a net flow. Publishes ``stock_ledger`` and ``stock_flow``.
     """
     tables = open_tables(spark, source)
-    came_in = F.col("confirmed") & (F.col("effect") == STOCK_IN)
-    went_out = F.col("confirmed") & (F.col("effect") == STOCK_OUT)
+    quantity = F.col("quantity")
+    net_flow = F.when(_moved(STOCK_IN), quantity).when(_moved(STOCK_OUT), -quantity).otherwise(0)
     ledger = (
         stock_ledger_documents(spark, tables, scope)
         .groupBy(*_LEDGER_KEY)
         .agg(F.count("*").alias("documents"), sum_quantity("quantity").alias("quantity"))
-        .withColumn(
-            "net_flow",
-            F.when(came_in, F.col("quantity")).when(went_out, -F.col("quantity")).otherwise(0),
-        )
+        .withColumn("net_flow", net_flow)
     )
     with publish(spark, out_dir) as release:
         ledger = release.write("stock_ledger", ledger)
-        flow = ledger.groupBy("product_id", "unit").agg(
-            sum_quantity("quantity", where=came_in, empty=0).alias("inflow"),
-            sum_quantity("quantity", where=went_out, empty=0).alias("outflow"),
-            sum_quantity("net_flow").alias("difference"),
-        )
-        release.write("stock_flow", with_stock(tables, flow).select(*flow.columns, "on_hand"))
+        release.write("stock_flow", _flow_per_product(tables, ledger))
     return ledger
 
 
+def stock_flow(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """Each item's confirmed inflow and outflow, and their difference beside the stock on hand.
+
+    Over the whole history, a difference that is not the stock on hand calls for a recount.
+    """
+    tables = open_tables(spark, source)
+    return _flow_per_product(tables, stock_ledger_documents(spark, tables, scope))
+
+
 def requisition_and_discard_lines(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -162,3 +162,24 @@ def requisitions_and_discards(
         sum_quantity("quantity").alias("quantity"),
         sum_amount("worth").alias("worth"),
     )
+
+
+def _moved(effect: str) -> Column:
+    return F.col("confirmed") & (F.col("effect") == effect)
+
+
+def _flow_per_product(tables: Tables, movements: DataFrame) -> DataFrame:
+    flow = (
+        movements.groupBy("product_id", "unit")
+        .agg(
+            sum_quantity("quantity", where=_moved(STOCK_IN), empty=0).alias("inflow"),
+            sum_quantity("quantity", where=_moved(STOCK_OUT), empty=0).alias("outflow"),
+        )
+        .withColumn("difference", to_quantity(F.col("inflow") - F.col("outflow")))
+        .join(
+            tables["products"].select("product_id", "brand", "location_code"), "product_id", "left"
+        )
+    )
+    return with_stock(tables, flow).select(
+        "product_id", "unit", "brand", "location_code", "inflow", "outflow", "difference", "on_hand"
+    )

@@ -13,13 +13,14 @@ from tillwork.model.code_lists import current_codes
 from tillwork.model.documents import (
     documents,
     is_paid,
+    is_sold_line,
     lines_of,
     lines_with,
     live_documents,
     sales_orders,
     with_product,
 )
-from tillwork.model.products import name_contains
+from tillwork.model.products import is_kit, name_contains
 from tillwork.operators.joins import lookup
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -98,11 +99,12 @@ def product_audience(
     search: str | None = None,
     category_code: int | None = None,
     product_id: int | None = None,
+    loose_items_only: bool = False,
 ) -> DataFrame:
     """Opted-in customers with a real e-mail address who paid for a matching product.
 
     Products match by a text in their name, by their category or by their id. Without any of these,
-    the saved audience is drawn.
+    the saved audience is drawn. ``loose_items_only`` disregards kits and their components.
     """
     tables = open_tables(spark, source)
     if search is None and category_code is None and product_id is None:
@@ -111,7 +113,10 @@ def product_audience(
     if search:
         matches |= name_contains(search)
     products = tables["products"].where(matches).select("product_id")
-    purchases = lines_with(tables, products).select("doc_id").distinct()
+    lines = lines_with(tables, products)
+    if loose_items_only:
+        lines = lines.where(is_sold_line() & ~is_kit())
+    purchases = lines.select("doc_id").distinct()
     orders = live_documents(tables, ops.RETAIL_SALES, scope).where(is_paid())
     email = F.lower(F.rtrim("email"))
     return (

@@ -80,13 +80,15 @@ def receipt_commission_statement(
     scope: Scope = EVERYTHING,
     percent: Decimal = COMMISSION_PERCENT,
     ordered_before: date | None = ORDER_BASIS_FROM,
+    any_operation: bool = False,
 ) -> DataFrame:
     """One line per instalment received, with the commission on it net of its share of freight.
 
-    The scope's period applies to the day of settlement.
+    The scope's period applies to the day of settlement. Customer service staff earn on documents of
+    every kind; ``any_operation`` adds those under the desk ``other``.
     """
     tables = open_tables(spark, source)
-    orders = _desk_orders(tables, scope.at_any_date())
+    orders = _desk_orders(tables, scope.at_any_date(), any_operation)
     if ordered_before:
         orders = orders.where(F.col("doc_date") < ordered_before)
     receipts = settled_entries(tables, scope.period).select(
@@ -110,13 +112,16 @@ def commission_on_receipts(
     scope: Scope = EVERYTHING,
     percent: Decimal = COMMISSION_PERCENT,
     ordered_before: date | None = ORDER_BASIS_FROM,
+    any_operation: bool = False,
     out_dir: OutDir = None,
 ) -> DataFrame:
     """Monthly commission per desk and seller on money received, rounded instalment by instalment.
 
     Publishes ``receipt_commission_statement``.
     """
-    statement = receipt_commission_statement(spark, source, scope, percent, ordered_before)
+    statement = receipt_commission_statement(
+        spark, source, scope, percent, ordered_before, any_operation
+    )
     return (
         publish_table("receipt_commission_statement", statement, out_dir)
         .groupBy(*_STATEMENT_KEY)
@@ -128,7 +133,8 @@ def commission_on_receipts(
     )
 
 
-def _desk_orders(tables: Tables, scope: Scope) -> DataFrame:
-    orders = live_documents(tables, [op for desk_ops in DESKS.values() for op in desk_ops], scope)
-    desk = first_label({name: has_op(desk_ops) for name, desk_ops in DESKS.items()})
+def _desk_orders(tables: Tables, scope: Scope, any_operation: bool = False) -> DataFrame:
+    phone_ops = [op for desk_ops in DESKS.values() for op in desk_ops]
+    orders = live_documents(tables, None if any_operation else phone_ops, scope)
+    desk = first_label({name: has_op(desk_ops) for name, desk_ops in DESKS.items()}, "other")
     return orders.where(F.col("seller_code") != WEB_SHOP_SELLER).withColumn("desk", desk)

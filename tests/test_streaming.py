@@ -147,3 +147,12 @@ def test_merging_the_parts_of_a_live_table_keeps_its_rows(spark, out):
             == sorted(item for item in expected.items() if item[1] is not None)
         )
         assert len(table.read(spark, out).inputFiles()) <= 2
+
+
+def test_a_replayed_batch_is_ignored_and_a_lost_checkpoint_is_noticed(spark, out):
+    table = LiveTable("ids", ("id",), "id bigint")
+    table.upsert(spark, out, spark.range(1), batch_id=5)
+    table.upsert(spark, out, spark.range(9), batch_id=5)
+    assert values(table.read(spark, out)) == [(0,)]
+    with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
+        table.upsert(spark, out, spark.range(9), batch_id=0)

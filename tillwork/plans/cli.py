@@ -9,7 +9,7 @@ from datetime import date
 from itertools import groupby
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.plans.catalog import find_job, jobs
 from tillwork.plans.options import option_types, read_options
@@ -69,7 +69,7 @@ def _run(arguments: argparse.Namespace) -> None:
         arguments.sellers,
         arguments.partners,
     )
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     options = read_options(spark, job, dict(arguments.set))
     if "as_of" in inspect.signature(job).parameters:
         options["as_of"] = arguments.as_of
@@ -84,7 +84,7 @@ def _show(arguments: argparse.Namespace) -> None:
     if arguments.table:
         _table(arguments).show(arguments.rows)
     else:
-        print("\n".join(sorted(Tables(build_session(arguments.master), arguments.folder).paths())))
+        print("\n".join(sorted(Tables(_session(arguments), arguments.folder).paths())))
 
 
 def _export(arguments: argparse.Namespace) -> None:
@@ -92,12 +92,16 @@ def _export(arguments: argparse.Namespace) -> None:
 
 
 def _table(arguments: argparse.Namespace) -> DataFrame:
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     if arguments.table in LIVE_TABLES:
         return LIVE_TABLES[arguments.table].read(spark, arguments.folder)
     return Tables(spark, arguments.folder)[arguments.table]
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.master, dict(arguments.conf))
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -108,6 +112,14 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwork", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="NAME=VALUE",
+        help="a Spark setting, in place of any recommended one",
+    )
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("list", help="list all jobs").set_defaults(command=_list)

@@ -45,7 +45,11 @@ class LiveTable:
         """Publish a batch's changed rows, one per key. A replayed batch changes nothing."""
         folder = self._folder(spark, out_dir)
         manifest = read_manifest(folder)
-        if manifest.batch_id is not None and batch_id <= manifest.batch_id:
+        if manifest.batch_id is not None and batch_id < manifest.batch_id:
+            raise RuntimeError(
+                f"{folder.uri} is ahead of its stream's checkpoint; start in a new folder"
+            )
+        if batch_id == manifest.batch_id:
             # Spark commits a batch's state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
@@ -56,9 +60,8 @@ class LiveTable:
             if len(parts) < self.max_parts:
                 release.append(self.name, changes)
             else:
-                release.write(
-                    self.name, self._without_removed(self._newest(stored.unionByName(changes)))
-                )
+                merged = self._newest(stored.unionByName(changes))
+                release.write(self.name, self._without_removed(merged))
 
     def follow(
         self,

@@ -88,9 +88,11 @@ reservations AS (
     WHERE h.is_open AND h.doc_date >= DATE '2017-09-17' AND o.tag = 'R'
     GROUP BY l.product_id
 ),
+own_touches AS (
+    SELECT l.product_id, max(h.changed_at) AS changed_at FROM headers h JOIN lines l USING (doc_id) GROUP BY ALL
+),
 touches AS (
-    SELECT l.product_id, h.changed_at FROM headers h JOIN lines l USING (doc_id)
-    UNION
-    SELECT k.kit_id, h.changed_at
-    FROM headers h JOIN lines l USING (doc_id) JOIN kit_components k ON k.component_id = l.product_id
+    SELECT product_id, changed_at FROM own_touches
+    UNION ALL
+    SELECT k.kit_id, t.changed_at FROM own_touches t JOIN kit_components k ON k.component_id = t.product_id
 )

@@ -2,20 +2,58 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
+from tillwork.session import temporary_settings
 from tillwork.sources.locations import OwnFolder, shared_folder
 
+# Once the rows are written nothing needs the shuffle files that led to them. Left to itself, Spark
+# keeps those on the executors' disks until some later garbage collection.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Scratch:
+    """The intermediate tables of one computation. Leaving a ``with`` block removes them all."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once, into the shared folder, and continue from there.
+
+        Parquet rather than ``checkpoint()``, because later steps then read only the columns they
+        need and are planned from the true size.
+        """
+        spark = frame.sparkSession
+        folder = OwnFolder(shared_folder(spark), "tillwork-scratch")
+        folder.remove_at_exit()
+        path = f"{folder.uri}/rows"
+        with temporary_settings(spark, _RELEASE_SHUFFLE_FILES):
+            frame.write.parquet(path, compression="zstd")
+        kept = spark.read.schema(frame.schema).parquet(path)
+        self._folders[kept] = folder
+        return kept
+
+    def discard(self, *frames: DataFrame) -> None:
+        """Remove tables returned by :meth:`keep` that nothing will read again."""
+        for frame in frames:
+            self._folders.pop(frame).remove()
+
+    def replace(self, outdated: DataFrame, frame: DataFrame) -> DataFrame:
+        """Keep the next pass of a loop and discard the one it was computed from."""
+        kept = self.keep(frame)
+        self.discard(outdated)
+        return kept
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard(*self._folders)
+
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into the shared folder, and continue from there.
-
-    Parquet rather than ``checkpoint()``, because later steps then read only the columns they need
-    and are planned from the true size. The files go when the application ends.
-    """
-    spark = frame.sparkSession
-    scratch = OwnFolder(shared_folder(spark), "tillwork-scratch")
-    scratch.remove_at_exit()
-    path = f"{scratch.uri}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    """Compute a frame once and keep it in the shared folder until the application ends."""
+    return Scratch().keep(frame)

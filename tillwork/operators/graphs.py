@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.checkpoints import materialize
+from tillwork.operators.checkpoints import Scratch, materialize
 from tillwork.operators.joins import lookup
 
 
@@ -91,9 +91,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each component is a star. See Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
     Connected Components" (2019).
     """
-    edges = materialize(edges.select("high", "low").distinct())
+    scratch = Scratch()
+    edges = scratch.keep(edges.select("high", "low").distinct())
     while True:
-        edges = materialize(_lift_edges(edges))
+        edges = scratch.replace(edges, _lift_edges(edges))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.functions.columns import ColumnOrName, or_zero
+from tillwork.functions.columns import ColumnOrName, is_true, or_zero
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.sizing import hot_key_hashes
 
@@ -43,33 +43,46 @@ def running_count(
     within: Sequence[str] = (),
     where: Column | None = None,
 ) -> DataFrame:
-    """Add how many rows up to and including this one there are, or how many of them pass ``where``.
+    """Add how many rows up to and including this one there are, or how many pass ``where``."""
+    counted = F.lit(1) if where is None else is_true(where).cast("int")
+    return running_totals(frame, {name: counted}, order_by, within)
+
+
+def running_totals(
+    frame: DataFrame,
+    amounts: Mapping[str, Column],
+    order_by: Sequence[ColumnOrName],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add, under each name, the sum of an amount over the rows up to and including this one.
 
     ``order_by`` must tell apart the rows of a ``within`` group, whose columns must not be null.
-    Rows are cut into sorted ranges. Each range counts on its own and starts from the totals of
+    Rows are cut into sorted ranges. Each range sums on its own and starts from the totals of
     the ranges before it, so a group of any size is spread over all tasks.
     """
     # Range bounds differ from one evaluation to the next, so they are fixed by writing them down.
     ranged = frame.repartitionByRange(*within, *order_by)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*within, "_range"]
-    count = F.count("*") if where is None else F.count_if(where)
 
     # Only the first group of a range can have begun before it, so there is at most one row per
     # range.
-    ranges = Window.partitionBy(*within).orderBy("_range")
+    earlier = Window.partitionBy(*within).orderBy("_range")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_before_{name}": amount for name, amount in amounts.items()}
     carried = (
         ranged.groupBy(*piece)
-        .agg(count.alias("_rows"))
-        .select(*piece, (F.sum("_rows").over(ranges) - F.col("_rows")).alias("_before"))
-        .where(F.col("_before") > 0)
+        .agg(*(F.sum(amount).alias(name) for name, amount in before.items()))
+        .select(*piece, *(F.sum(name).over(earlier).alias(name) for name in before))
+        .dropna(how="all", subset=list(before))
     )
 
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    number = or_zero("_before") + count.over(so_far)
-    return ranged.join(F.broadcast(carried), piece, "left").select(
-        *frame.columns, number.alias(name)
+    totals = (
+        (or_zero(f"_before_{name}") + or_zero(F.sum(amount).over(so_far))).alias(name)
+        for name, amount in amounts.items()
     )
+    return ranged.join(F.broadcast(carried), piece, "left").select(*frame.columns, *totals)
 
 
 def number_within(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwork.functions.columns import ColumnOrName, Names, as_column, as_names
+from tillwork.functions.columns import Names, as_names
 from tillwork.llm.arrays import run_starts
 from tillwork.operators.checkpoints import Scratch
 from tillwork.operators.sizing import is_small
@@ -74,7 +74,7 @@ def map_chunks(
                 yield pa.RecordBatch.from_pydict(step(chunk), arrow_schema)
 
     if "text" in rows.columns:
-        rows = rows.withColumn("text", _as_bytes("text"))
+        rows = rows.withColumn("text", _text_bytes())
     return rows.mapInArrow(run, schema)
 
 
@@ -89,15 +89,15 @@ def describe(rows: DataFrame, step: Callable[[list[bytes]], Columns], schema: st
     return map_chunks(rows, described, StructType([*others, *StructType.fromDDL(schema)]))
 
 
-def text_score(step: Callable[[list[bytes]], np.ndarray], text: ColumnOrName) -> Column:
-    """A column with the number that ``step`` gives each text, for use beside any other columns."""
+def text_score(step: Callable[[list[bytes]], np.ndarray]) -> Column:
+    """A column with the number that ``step`` gives a ``text``, for use beside any other columns."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         chunks = _chunks(pa.record_batch({"text": texts}))
         return pa.array(np.concatenate([[], *(step(part["text"].to_pylist()) for part in chunks)]))
 
-    return score(_as_bytes(text))
+    return score(_text_bytes())
 
 
 def numbered(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -136,8 +136,8 @@ def with_group_totals(
     return sliced.join(groups, [*keys, "_slice"]).drop("_slice")
 
 
-def _as_bytes(text: ColumnOrName) -> Column:
-    return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")
+def _text_bytes() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -6,15 +6,20 @@ Each function takes a source with the tables ``documents``, ``labels``, ``benchm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm.decontamination import benchmark_overlap
+from tillwork.llm.licences import fit_licence_model, scan_licences
 from tillwork.llm.line_dedup import deduplicate_lines
 from tillwork.llm.mixing import Budget, cyclic_schedules, plan_mix
 from tillwork.llm.near_duplicates import Similarity, near_duplicate_groups
+from tillwork.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_tagger
+from tillwork.llm.quality import fit_quality_model, score_quality
 from tillwork.llm.substring_dedup import remove_repeated_passages
 from tillwork.llm.top_k_search import quantized, top_k_search
+from tillwork.llm.toxicity import TOXIC_SCORE, fit_toxicity_model, score_toxicity
+from tillwork.llm.training import is_held_out, training_labels
 from tillwork.sources.tables import Source, open_tables
 
 # Weights at the start, middle and end of training, with means of 5, 2 and 1: the heavy sources fade
@@ -22,6 +27,8 @@ from tillwork.sources.tables import Source, open_tables
 SCHEDULE_CYCLE = ((7, 5, 3), (2, 2, 2), (0.25, 0.75, 2.25))
 MIX_BUDGET = Budget(share=1.5, max_epochs=2)
 
+GOOD_SCORE = 0.3
+
 
 def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's group at a Jaccard similarity of 0.85 over three-word shingles."""
@@ -29,12 +36,45 @@ def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     return near_duplicate_groups(documents, Similarity(shingle_words=3, threshold=0.85))
 
 
+def personal_data(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all spans as ``kind:start:end``."""
+    documents = open_tables(spark, source)["documents"]
+    matched = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_personal_data(documents, fit_tagger(documents)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def declared_licences(spark: SparkSession, source: Source) -> DataFrame:
+    """The licence families that each document declares, with the paragraphs that do."""
+    documents = open_tables(spark, source)["documents"]
+    return scan_licences(documents, fit_licence_model(documents))
+
+
 def nearest_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest product."""
     vectors = quantized(open_tables(spark, source)["embeddings"], scale=256)
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, skip_own_id=True)
 
 
+def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's chance of being good, learnt without the labels of the held-out fifth."""
+    tables = open_tables(spark, source)
+    model = fit_quality_model(tables["documents"], training_labels(tables["labels"], "quality"))
+    return score_quality(tables["documents"], model).select(*_verdict(GOOD_SCORE))
+
+
 def repeated_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Each document without the lines that are within two edits of an earlier line."""
     return deduplicate_lines(open_tables(spark, source)["documents"])
@@ -66,3 +106,15 @@ def source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The words that a curriculum of one and a half times the corpus takes from each document."""
     documents = open_tables(spark, source)["documents"]
     return plan_mix(documents, cyclic_schedules(documents, SCHEDULE_CYCLE), MIX_BUDGET)
+
+
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's chance of being toxic, judged without the labels of the held-out fifth."""
+    tables = open_tables(spark, source)
+    model = fit_toxicity_model(tables["documents"], training_labels(tables["labels"], "toxic"))
+    return score_toxicity(tables["documents"], model).select(*_verdict(TOXIC_SCORE), "evidence")
+
+
+def _verdict(least_score: float) -> list[Column]:
+    predicted = (F.col("score") >= least_score).cast("int").alias("predicted")
+    return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted]

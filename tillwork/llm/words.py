@@ -64,6 +64,11 @@ class Words:
         """Where these words stand in their own texts, from 0."""
         return numbers - self.offsets[self.owners[numbers]]
 
+    def code_points(self, places: np.ndarray) -> np.ndarray:
+        """Places in ``data`` counted in characters instead of bytes."""
+        continuing = np.flatnonzero(np.frombuffer(self.data, np.uint8) >> 6 == 0b10)
+        return places - np.searchsorted(continuing, places)
+
     def shapes(self) -> np.ndarray:
         """Per word, bits for holding a-z (1), A-Z (2), digits (4) and punctuation (8)."""
         kinds = (bytes.islower, bytes.isupper, bytes.isdigit, _is_punctuation)

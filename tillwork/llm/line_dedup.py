@@ -1,60 +1,28 @@
-"""Removing lines that repeat an earlier line up to a few edits, by a segment-partition edit join.
+"""Removing lines that repeat an earlier line up to a few edits.
 
-A line cut into one segment more than the edits allowed keeps a segment intact in any line within
-that distance. So segments are indexed by line length and segment number, and every line probes the
-indexes of the lengths it can match with the few substrings where such a segment can lie. See Li,
-Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
-
-Equal lines are joined only once. Lines made from one template share segments without being close,
-so the join also compares a 64-bit signature, and only pairs that pass get their distance computed.
+Equal lines are reduced to their first occurrence, pre-aggregated so that a footer on every page
+costs one row per task. The distinct lines go through :mod:`tillwork.llm.edit_join`, and each document
+is then told which of its lines stay.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.arrays import offsets_of
-from tillwork.llm.corpus import KEY, Columns, join_findings, keyed, map_chunks, numbered, packed
-from tillwork.llm.edit_distance import bounded_edit_distance
-from tillwork.llm.words import GOLDEN, mix
+from tillwork.llm.corpus import KEY, join_findings, keyed, numbered, packed
+from tillwork.llm.edit_join import LineMatch, lines_with_earlier_match
 from tillwork.operators.checkpoints import Scratch, materialize
-from tillwork.operators.joins import lookup
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
-
-# A segment that more lines share than one tile holds is spread over several tasks. Only this many
-# of the most frequent segments are, which bounds their broadcast; the others are joined as they are.
-_TILE_LINES = 2048
-_MAX_TILED_SEGMENTS = 100_000
-
-
-@dataclass(frozen=True)
-class LineMatch:
-    """When two lines count as the same, after trimming ASCII white space from their ends.
-
-    Equal lines always match. Lines that both have ``min_chars`` characters or more also match at a
-    Levenshtein distance of up to ``max_edits``; in shorter ones so many edits change the meaning.
-    """
-
-    max_edits: int = 2
-    min_chars: int = 12
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits < self.min_chars:
-            raise ValueError("max_edits must be at least 0 and less than min_chars")
+_LAST_TURN = 2**63 - 1
 
 
 def deduplicate_lines(documents: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Take out every line that matches an earlier one, whether or not that one stays itself.
 
-    Lines end at ``\\n`` and are ordered by ``doc_id``, null last, and then by their place. Blank
-    lines are neither counted nor removed.
+    Lines end at ``\\n``, are compared without ASCII white space at their ends, and are ordered by
+    ``doc_id``, null last, and then by their place. Blank lines are neither counted nor removed.
 
     Returns one row per input row: ``doc_id``, ``n_lines``, ``n_removed`` and the remaining
     ``text``. A null text stays null. Rows that repeat both id and text are one document and get the
@@ -78,9 +46,8 @@ def drop_repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) ->
 def _cleaned(documents: DataFrame, match: LineMatch) -> DataFrame:
     with Scratch() as scratch:
         lines = numbered(_first_occurrences(documents), scratch)
-        later = _close_pairs(lines, match, scratch).select(F.col("later").alias("node")).distinct()
         staying = (
-            lines.join(later, "node", "left_anti")
+            lines.join(lines_with_earlier_match(lines, match, scratch), "node", "left_anti")
             .groupBy(*(F.col("place")[name].alias(name) for name in KEY))
             .agg(F.collect_list("place.line_no").alias("staying"))
         )
@@ -112,115 +79,10 @@ def _first_occurrences(documents: DataFrame) -> DataFrame:
     lines = keyed(documents).select(
         *KEY, "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY, "line_no")
+    place = F.struct(F.coalesce("doc_id", F.lit(_LAST_TURN)).alias("turn"), *KEY, "line_no")
     return (
         lines.select(_trimmed(F.col("line")).alias("text"), place.alias("place"))
         .where("text != ''")
         .groupBy("text")
         .agg(F.min("place").alias("place"))
     )
-
-
-def _close_pairs(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
-    """``earlier``, ``later`` and ``distance`` for the pairs of different lines that match."""
-    pairs = scratch.keep(_candidates(lines.select("node", "text"), match, scratch))
-    # With one row for each end of a pair, the lines go through a single join.
-    ends = pairs.select("one", "other", F.explode(F.array("one", "other")).alias("node"))
-    line = F.struct("place", "node", "text")
-    both = (
-        lookup(ends, lines, "node", "inner", spread=["one", "other"])
-        .groupBy("one", "other")
-        .agg(F.min(line).alias("a"), F.max(line).alias("b"))
-        .select("a.node", "b.node", F.col("a.text").cast("binary"), "b.text")
-        .toDF("earlier", "later", "earlier_text", "text")
-    )
-    measured = map_chunks(
-        both, partial(_distances, match), "earlier bigint, later bigint, distance int"
-    )
-    return measured.where(F.col("distance") <= match.max_edits)
-
-
-def _candidates(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
-    """The pairs of nodes in which one holds a segment of the other and the signatures are close."""
-    schema = "segment bigint, node bigint, signature bigint"
-    index = scratch.keep(map_chunks(lines, partial(_segment_keys, match, _indexed(match)), schema))
-    probes = map_chunks(lines, partial(_segment_keys, match, _probed(match)), schema)
-
-    tiles = index.groupBy("segment").agg(F.ceil(F.count("*") / _TILE_LINES).alias("tiles"))
-    tiles = tiles.where("tiles > 1").orderBy(F.desc("tiles"), "segment").limit(_MAX_TILED_SEGMENTS)
-    tiles = F.broadcast(scratch.keep(tiles))
-    count = F.coalesce("tiles", F.lit(1))
-
-    def tiled(side: DataFrame, tile: Column) -> DataFrame:
-        side = side.join(tiles, "segment", "left").withColumn("tile", tile)
-        return side.select(F.xxhash64("segment", "tile").alias("segment"), "node", "signature")
-
-    index = tiled(index, F.pmod(F.xxhash64("node"), count))
-    probes = tiled(probes, F.explode(F.sequence(F.lit(0), count - 1)))
-    # An edit takes away two character pairs at most and adds two, and each flips one bit.
-    flipped = F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature")))
-    return (
-        probes.alias("a")
-        .join(index.alias("b").hint("shuffle_hash"), "segment")
-        .where((F.col("a.node") != F.col("b.node")) & (flipped <= 4 * match.max_edits))
-        .select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
-        .toDF("one", "other")
-        .distinct()
-    )
-
-
-def _indexed(match: LineMatch) -> list[tuple[int, int, int]]:
-    """A line's own segments, as (how much shorter the indexed line is, segment number, shift)."""
-    return [(0, number, 0) for number in range(match.max_edits + 1)]
-
-
-def _probed(match: LineMatch) -> list[tuple[int, int, int]]:
-    """Where a line may hold a segment of a line that is no longer, in the terms of ``_indexed``.
-
-    Some intact segment has no more edits before it than it has segments before it, and the same
-    after it. That bounds its shift from both ends.
-    """
-    edits = match.max_edits
-    return [
-        (shorter, number, shift)
-        for shorter in range(edits + 1)
-        for number in range(edits + 1)
-        for shift in range(-number, number + 1)
-        if abs(shorter - shift) <= edits - number
-    ]
-
-
-def _segment_keys(
-    match: LineMatch, substrings: list[tuple[int, int, int]], chunk: pa.RecordBatch
-) -> Columns:
-    """For each line and substring, a hash of its characters, line length and segment number."""
-    lines = [line.decode(errors="replace") for line in chunk["text"].to_pylist()]
-    lengths = np.array([len(line) for line in lines])
-    starts = offsets_of(lengths + 1)
-    characters = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
-    # Hash n is of the characters n - 1 and n, with a line break before and after every line.
-    pairs = mix(np.ndarray(len(characters) - 1, "<u8", characters, strides=(4,)))
-    signatures = np.bitwise_xor.reduceat(np.uint64(1) << (pairs >> 58), starts[:-1])
-    sums = np.cumsum(pairs)
-
-    shorter, number, shift = np.array(substrings).T
-    owners, kinds = np.nonzero(lengths[:, None] - shorter >= match.min_chars)
-    length, number = lengths[owners] - shorter[kinds], number[kinds]
-    segments = match.max_edits + 1
-    first = starts[owners] + shift[kinds] + length * number // segments
-    last = starts[owners] + shift[kinds] + length * (number + 1) // segments - 1
-    label = ((length * segments + number) << 21 | characters[first + 1]).view(np.uint64)
-    return {
-        "segment": (sums[last] - sums[first] + label * GOLDEN).view(np.int64),
-        "node": chunk["node"].take(owners),
-        "signature": signatures[owners].view(np.int64),
-    }
-
-
-def _distances(match: LineMatch, chunk: pa.RecordBatch) -> Columns:
-    one, other = (
-        [line.decode(errors="replace") for line in chunk[name].to_pylist()]
-        for name in ("earlier_text", "text")
-    )
-    distances = [bounded_edit_distance(*pair, match.max_edits) for pair in zip(one, other)]
-    return {"earlier": chunk["earlier"], "later": chunk["later"], "distance": distances}

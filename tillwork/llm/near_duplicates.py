@@ -9,9 +9,9 @@
 
 A crowded list, as thousands of copies with small changes make, is not turned into pairs. Its
 members are listed again by the rarest of all their shingles, which bounds their overlaps exactly.
-Each is compared with the most central member of its lists, and afterwards only with those that
-ended up in another component and can still reach the threshold. No link that joins two components
-is lost that way.
+Each is compared with the most central member of its lists. Any that stay outside its component and
+could still reach the threshold go through :mod:`tillwork.llm.set_tiles`, so that no link between
+two components is lost.
 """
 
 from __future__ import annotations
@@ -40,10 +40,11 @@ from tillwork.llm.corpus import (
     with_group_totals,
     with_texts,
 )
+from tillwork.llm.set_tiles import joining_links
 from tillwork.llm.words import BETWEEN_SPACES, Words, gram_hashes
 from tillwork.operators.checkpoints import Scratch, materialize
 from tillwork.operators.graphs import connected_components
-from tillwork.operators.joins import join_many, lookup
+from tillwork.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -137,10 +138,11 @@ def _components(
     pairs = scratch.keep(_short_list_pairs(postings).union(_hub_pairs(crowds)).distinct())
     roots = connected_components(_links(pairs, sets, similarity))
 
-    pairs = scratch.keep(_pairs_across_components(crowds, roots, scratch))
-    if pairs.isEmpty() or (links := scratch.keep(_links(pairs, sets, similarity))).isEmpty():
+    unsettled = scratch.keep(_divided_crowds(crowds, roots))
+    if unsettled.isEmpty():
         return roots
-    return connected_components(links.union(roots))
+    links = scratch.keep(joining_links(unsettled, sets, similarity.ratio, scratch))
+    return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
 def shingle_sets(texts: list[bytes], shingle_words: int) -> pa.ListArray:
@@ -247,28 +249,19 @@ def _hub_pairs(crowds: DataFrame) -> DataFrame:
     return within_reach.select(F.col("node").alias("one"), F.col("hub.node").alias("other"))
 
 
-def _pairs_across_components(crowds: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of a list that the hubs have not brought together and that may yet be linked."""
+def _divided_crowds(crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the lists that their hub has not brought together, in one ``group`` per hub."""
     placed = lookup(crowds, roots, "node", spread="value")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
     totals = [
         F.max(F.when(F.col("node") == F.col("hub.node"), F.col("root"))).alias("hub_root"),
         (F.min("root") < F.max("root")).alias("divided"),
     ]
-    members = with_group_totals(placed, "value", totals, "node", having="divided")
-    members = scratch.keep(members.where("node != hub.node").drop("hub", "divided"))
-    member = F.struct("node", "root", "n_shingles", "reach")
-    pairs = join_many(
-        members.where("NOT root <=> hub_root").select("value", member.alias("a")),
-        members.select("value", member.alias("b")),
-        "value",
-        spread=("a", "b"),
-    )
     return (
-        pairs.where("a.root != b.root AND a.n_shingles <= b.reach AND b.n_shingles <= a.reach")
-        .select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
-        .toDF("one", "other")
-        .distinct()
+        with_group_totals(placed, "value", totals, "node", having="divided")
+        .where("node != hub.node")
+        .groupBy(F.col("hub.node").alias("group"), "node", "n_shingles", "root")
+        .agg(F.expr("bool_or(NOT root <=> hub_root) AS outside"))
     )
 
 

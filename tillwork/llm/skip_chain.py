@@ -47,7 +47,8 @@ class Graph:
         initial = data[words.starts].astype(np.int64)
         capital = (initial >= ord("A")) & (initial <= ord("Z"))
         capital |= _IS_WIDE_CAPITAL[initial << 8 | data[words.starts + 1]]
-        self._shapes = words.shapes() | capital.view(np.uint8) << 3
+        # These words hold no punctuation, so that bit is free to say that the capital comes first.
+        self._shapes = words.shapes() | capital.view(np.uint8) * 0b1010
         self.nodes = nodes = np.flatnonzero(self._shapes > 1)
         self.owners = words.owners[nodes]
         self.starts, self.ends = words.starts[nodes], words.ends[nodes]

@@ -35,7 +35,10 @@ def marked_rows():
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "recall"), [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.85)]
+    ("query", "label", "recall"), [
+        (quality_scores, "quality", 0.97),
+        (toxicity_scores, "toxic", 0.85),
+    ]
 )
 def test_held_out_documents_of_both_classes_are_recognised(spark, data_root, query, label, recall):
     tables = Tables(spark, data_root / "sf0.1")
@@ -48,7 +51,9 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, data_root, que
 @pytest.mark.parametrize("query", [quality_scores, toxicity_scores])
 def test_neither_held_out_labels_nor_other_columns_change_a_score(spark, sample, query):
     tables = Tables(spark, sample)
-    flipped = {name: F.abs(is_held_out().cast("int") - F.col(name)) for name in ("quality", "toxic")}
+    flipped = {
+        name: F.abs(is_held_out().cast("int") - F.col(name)) for name in ("quality", "toxic")
+    }
     changed = {
         "documents": tables["documents"].withColumn("source", F.lit("same")).repartition(3),
         "labels": tables["labels"].withColumns(flipped),
@@ -77,7 +82,11 @@ def test_empty_tables(spark, fit, score, default):
 
 
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, marked_rows):
-    rows = [row[:2] for row in marked_rows] + [(500, "Grok grok, SNARF"), (501, "blort"), (502, None)]
+    rows = [row[:2] for row in marked_rows] + [
+        (500, "Grok grok, SNARF"),
+        (501, "blort"),
+        (502, None),
+    ]
     documents = cluttered(frame(spark, rows))
     model = fit_toxicity_model(documents, labels(spark, [row[::2] for row in marked_rows]))
     counts = {n: Counter({w: (text or "").lower().count(w) for w in INSULTS}) for n, text in rows}

@@ -51,8 +51,12 @@ def test_quotations_of_long_and_short_items(spark, monkeypatch, as_if_large, fil
     for seed in range(200, 400):
         words = (chance.choice(items)[1] or "").split()
         start = chance.choice([0, 0, chance.randrange(len(words) + 1)])
-        quoted = chance.choice([" ", ", ", "_\n"]).join(words[start : start + chance.randint(10, 30)])
-        texts.append(f"{prose(seed, seed % 3)} {quoted} {prose(seed * 9, chance.choice([0, 9, 400]))}")
+        quoted = chance.choice([" ", ", ", "_\n"]).join(
+            words[start : start + chance.randint(10, 30)]
+        )
+        texts.append(
+            f"{prose(seed, seed % 3)} {quoted} {prose(seed * 9, chance.choice([0, 9, 400]))}"
+        )
     rows = [*enumerate(texts), *odd_rows()]
     found = benchmark_overlap(cluttered(frame(spark, rows)), benchmark(spark, items))
     assert values(found, *COLUMNS) == look_for_every_window(rows, items)

@@ -14,10 +14,15 @@ UNSEEN = {
     '# Licensed under the Apache License,\n# Version 2.0 (the "License");': ["Apache"],
     "Foo is distributed under the GNU Lesser General Public License v2.1.": ["LGPL"],
     "Our server is licensed under the GNU Affero General Public License.": ["AGPL"],
-    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0.": ["CC-BY-SA"],
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0.": [
+        "CC-BY-SA"
+    ],
     "Photo licensed under CC BY 4.0.": ["CC-BY"],
     f"{prose(1, 200)}. © 2021 Example Ltd. ALL RIGHTS RESERVED. {prose(2, 200)}.": ["proprietary"],
-    "Code licensed under the BSD license.\r\nData licensed under CC BY-NC 4.0.": ["BSD", "CC-BY-NC"],
+    "Code licensed under the BSD license.\r\nData licensed under CC BY-NC 4.0.": [
+        "BSD",
+        "CC-BY-NC",
+    ],
     "He lost his driving license under the new public order rules.": [],
     "Licensed under the Wobbly Widget Agreement.": [],
     "The general public was not told of all the rights it has.": [],

@@ -79,7 +79,9 @@ def test_thousands_of_numbered_lines_are_settled_without_verifying_their_pairs(s
 
     monkeypatch.setattr(edit_join, "_verified", counted)
     numbers = Random(0).sample(range(10_000), 5000)
-    rows = [(n, f"You are reading page {number:04} of our site") for n, number in enumerate(numbers)]
+    rows = [
+        (n, f"You are reading page {number:04} of our site") for n, number in enumerate(numbers)
+    ]
     assert values(deduplicate_lines(frame(spark, rows))) == measure_every_pair(rows, LineMatch())
     assert sum(verified) < 20 * len(rows)
 
@@ -89,7 +91,9 @@ def test_odd_rows_keep_their_text_and_a_long_line_is_compared_in_full(spark):
     rows = [*odd_rows(), (9007, f"?{long[1:]}!"), (9008, f"#{long[1:]}##"), (None, "one")]
     found = values(deduplicate_lines(cluttered(frame(spark, rows))), "doc_id", "n_removed", "text")
     removed = [rows[-3], rows[-1]]
-    assert found == in_order((row[0], 1, "") if row in removed else (row[0], 0, row[1]) for row in rows)
+    assert found == in_order(
+        (row[0], 1, "") if row in removed else (row[0], 0, row[1]) for row in rows
+    )
 
 
 def test_a_document_goes_only_if_it_loses_all_its_lines(spark, as_if_large):

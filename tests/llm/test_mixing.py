@@ -71,7 +71,9 @@ def test_odd_rows_are_repeated_with_their_columns_and_unscheduled_sources_left_o
     plan = schedules(spark, (None, [1.0]), ("zero", [0.0, None]), ("unlisted", None))
     order = training_order(documents, plan, Budget(share=3, max_epochs=2))
     assert set(order.columns) == {*documents.columns, "epoch"}
-    expected = [(*row, "own", epoch) for row in odd_rows() if split_words(row[1]) for epoch in (0, 1)]
+    expected = [
+        (*row, "own", epoch) for row in odd_rows() if split_words(row[1]) for epoch in (0, 1)
+    ]
     assert values(order, "doc_id", "text", "size", "epoch") == sorted(expected, key=repr)
 
 

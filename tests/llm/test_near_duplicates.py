@@ -90,7 +90,15 @@ def test_a_pair_exactly_on_the_threshold_is_linked(spark, as_if_large):
 
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 80)
-    rows = [(2, text), (2, text), (3, text + " more"), (None, text), (4, None), (5, ""), (2, "other")]
+    rows = [
+        (2, text),
+        (2, text),
+        (3, text + " more"),
+        (None, text),
+        (4, None),
+        (5, ""),
+        (2, "other"),
+    ]
     documents = cluttered(frame(spark, rows))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

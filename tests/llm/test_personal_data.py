@@ -120,7 +120,9 @@ def test_the_audit_of_the_sample_documents(spark, sample):
     for row in rows:
         expected = match_plainly(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in expected]
-        assert row[1:5] == tuple(sum(span[0] == kind for span in expected) for kind in PATTERN_KINDS)
+        assert row[1:5] == tuple(
+            sum(span[0] == kind for span in expected) for kind in PATTERN_KINDS
+        )
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert row.spans.count("secret") == texts[row.doc_id].lower().count('token = "')

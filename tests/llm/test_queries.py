@@ -54,7 +54,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     for (_, stage), expected in zip(corpus_pipeline.STAGES, planted, strict=True):
         assert docs.dtypes == source["documents"].dtypes
         before, docs = docs, materialize(stage(spark, docs, source))
-        assert {n for (n,) in set(values(before, "doc_id")) - set(values(docs, "doc_id"))} == expected
+        assert {
+            n for (n,) in set(values(before, "doc_id")) - set(values(docs, "doc_id"))
+        } == expected
     shortened = docs.where("doc_id = 204 AND epoch = 0")
     assert values(shortened, "text", "n_chars") == [(prose(204, 50), len(prose(204, 50)))]
 

@@ -38,7 +38,9 @@ def test_quotations_of_every_length_and_repetitive_texts(spark, size, crowd):
     for seed in range(100, 220):
         start = chance.choice([0, chance.randrange(250)])
         quoted = " ".join(passage[start : start + size + chance.randint(-4, 6)])
-        texts.append(f"{prose(seed, chance.randrange(3))}\n{quoted}\t {prose(-seed * 7, seed % 40)}")
+        texts.append(
+            f"{prose(seed, chance.randrange(3))}\n{quoted}\t {prose(-seed * 7, seed % 40)}"
+        )
     rows = [*enumerate(texts), *odd_rows()]
     cut = remove_repeated_passages(cluttered(frame(spark, rows)), size, crowd).collect()
     found = [(row.doc_id, row.n_words, row.n_removed, split_words(row.text)) for row in cut]

@@ -13,7 +13,7 @@ BLOCK_ROWS = 64
 
 
 class BlockMaxIndex:
-    """Posting lists of positive weights, cut at the same rows into blocks that know their maximum."""
+    """Posting lists of positive weights, cut at the same rows into blocks with a maximum each."""
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
         order = np.lexsort((rows, terms))

@@ -64,7 +64,7 @@ def with_texts(rows: DataFrame, documents: DataFrame) -> DataFrame:
 def map_chunks(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str | StructType
 ) -> DataFrame:
-    """Turn chunks of whole rows into any number of rows. A ``text`` arrives as bytes, never null."""
+    """Turn chunks of rows into any number of rows. A ``text`` arrives as bytes, never null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -106,7 +106,7 @@ def numbered(rows: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def with_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number the rows, and add how many ``copies`` share their ``digest`` and which is ``first``."""
+    """Number the rows; add how many ``copies`` share their ``digest`` and which is ``first``."""
     rows = numbered(rows, scratch)
     totals = [F.min("node").alias("first"), F.count("*").alias("copies")]
     return scratch.replace(rows, with_group_totals(rows, "digest", totals, "node").drop("digest"))

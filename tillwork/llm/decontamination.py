@@ -1,8 +1,8 @@
 """Finding benchmark text in training documents, by winnowing.
 
 Both sides keep the lowest k-gram hash of every sliding window, so any shared span of a window's
-length gives both the same fingerprint. Fingerprints are joined, and each hit is extended through the
-words around it to see whether it is that long.
+length gives both the same fingerprint. Fingerprints are joined, and each hit is extended through
+the words around it to see whether it is that long.
 
 No text is shuffled. A bit filter of bounded size stops nearly all fingerprints that the benchmark
 lacks in the task that makes them; a benchmark that overfills it only lets more through to the join.
@@ -39,7 +39,8 @@ _FILTER_BITS_PER_FINGERPRINT = 1024
 _MAX_FILTER_BITS = 2**28
 
 _FINGERPRINTS = (
-    "n_words bigint, prints array<struct<fingerprint: bigint, start: int, end: int, flanks: binary>>"
+    "n_words bigint,"
+    " prints array<struct<fingerprint: bigint, start: int, end: int, flanks: binary>>"
 )
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -65,7 +66,7 @@ def benchmark_overlap(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05
 ) -> DataFrame:
-    """The rows that :func:`benchmark_overlap` does not find contaminated, with all their columns."""
+    """The rows that :func:`benchmark_overlap` does not find contaminated, with all columns."""
     contaminated = _overlap(documents, benchmark, window, min_share).where("contaminated")
     unwanted = materialize(contaminated.select(*KEY).distinct())
     return join_findings(packed(documents), unwanted, "left_anti").select("document.*")

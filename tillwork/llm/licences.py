@@ -67,7 +67,11 @@ def fit_licence_model(
     """Train on the ``notices`` of each family against ``max_paragraphs`` of the documents."""
     families = (UNKNOWN, *notices)
     ordinary = sample_lines(documents, max_paragraphs, without=_LEGAL_WORDS) or [""]
-    wordings = [(label, text) for label, texts in enumerate((LOOKALIKES, *notices.values())) for text in texts]
+    wordings = [
+        (label, text)
+        for label, texts in enumerate((LOOKALIKES, *notices.values()))
+        for text in texts
+    ]
     chance = random.Random(seed)
     examples = [(0, text) for text in ordinary]
     for label, text in wordings * _VARIANTS_PER_NOTICE:
@@ -96,10 +100,10 @@ def scan_licences(
     """One row per input row: ``doc_id``, its confirmed ``licences`` and all ``findings``.
 
     A finding is a ``paragraph`` (numbered from 0) whose likeliest ``family`` is not "unknown" and
-    has at least ``min_probability``. It is ``confirmed`` at a ``resemblance`` of ``min_resemblance``
-    or more; the others are worth a look by hand. ``licences`` is sorted, and empty for a null or
-    empty text. Texts of any length are read in full. Repeated rows get the same answer, ids may be
-    null, and other columns are ignored. Nothing is shuffled.
+    has at least ``min_probability``. It is ``confirmed`` at a ``resemblance`` of
+    ``min_resemblance`` or more; the others are worth a look by hand. ``licences`` is sorted, and
+    empty for a null or empty text. Texts of any length are read in full. Repeated rows get the same
+    answer, ids may be null, and other columns are ignored. Nothing is shuffled.
     """
 
     def scan(texts: list[bytes]) -> Columns:
@@ -135,7 +139,7 @@ def scan_licences(
 
 
 def _varied(notice: str, ordinary: list[str], chance: random.Random) -> str:
-    """A notice as it turns up in the wild: reworded at its ends, a word short, or amid other text."""
+    """A notice as found in the wild: reworded at its ends, a word short, or amid other text."""
     words = notice.split()
     if words[0] == "Licensed" and chance.random() < 0.6:
         words[0] = chance.choice(OPENINGS)

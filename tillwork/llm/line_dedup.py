@@ -1,8 +1,8 @@
 """Removing lines that repeat an earlier line up to a few edits.
 
 Equal lines are reduced to their first occurrence, pre-aggregated so that a footer on every page
-costs one row per task. The distinct lines go through :mod:`tillwork.llm.edit_join`, and each document
-is then told which of its lines stay.
+costs one row per task. The distinct lines go through :mod:`tillwork.llm.edit_join`, and each
+document is then told which of its lines stay.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ class Budget:
 
 
 def cyclic_schedules(documents: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
-    """``source`` and ``schedule``, dealing out the cycle to the sources by code point, null last."""
+    """``source`` and ``schedule``, dealing the cycle to the sources by code point, null last."""
     sources = documents.select(F.col("source").cast("string")).distinct()
     sources = running_count(sources, "number", [F.asc_nulls_last("source")])
     choices = F.lit([[float(weight) for weight in schedule] for schedule in cycle])
@@ -77,7 +77,9 @@ def training_order(
     columns of those names.
     """
     planned = _planned(documents, F.struct("*"), schedules, budget)
-    uses = planned.select("document", "source", F.posexplode("positions").alias("epoch", "position"))
+    uses = planned.select(
+        "document", "source", F.posexplode("positions").alias("epoch", "position")
+    )
     others = [
         F.col("document")[name].alias(name)
         for name in documents.columns
@@ -89,7 +91,7 @@ def training_order(
 def _planned(
     documents: DataFrame, carried: Column, schedules: DataFrame, budget: Budget
 ) -> DataFrame:
-    """The ``carried`` struct as ``document``, with its size, its source's plan and its positions."""
+    """The ``carried`` struct as ``document``, with its size, its source's plan and positions."""
     text = F.col("text").cast("string")
     rows = documents.select(
         carried.alias("document"),
@@ -118,7 +120,7 @@ def _source_key() -> Column:
 
 
 def _targets(rows: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
-    """Per source: ``source_size``, ``target``, its ``schedule`` and the ``demand`` at each point."""
+    """Per source: ``source_size``, ``target``, ``schedule`` and the ``demand`` at each point."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(sizes.join(_integrated(schedules), "source", "left"))
     weight, supply = or_zero("weight"), F.col("source_size") * budget.max_epochs

@@ -112,7 +112,9 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         rows = with_copies(_sketches(documents, similarity), scratch)
         distinct = rows.where("node = first AND n_shingles > 0")
         roots = _components(distinct, documents, similarity, scratch).toDF("first", "root")
-        group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "first")).otherwise(F.col("node"))
+        group = F.when(
+            F.col("n_shingles") > 0, F.coalesce("root", "first")
+        ).otherwise(F.col("node"))
         members = lookup(rows, roots, "first", spread="node")
         members = materialize(
             members.select(*KEY, "doc_id", "node", "n_shingles", group.alias("group"))
@@ -192,7 +194,7 @@ def _rarest_values(sets: DataFrame, values: str, overlap: Column) -> DataFrame:
 
 
 def _sketch_postings(distinct: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Inverted lists of retained values: is the list ``short``, is the node in a ``crowded`` one?"""
+    """Inverted lists of retained values: is this one ``short``, is the node ``crowded``?"""
     above, below = similarity.ratio
     # So small a set and all its partners are their own sketches, which leaves nothing to chance.
     is_whole = F.col("n_shingles") * below <= similarity.sketch_size * above
@@ -250,7 +252,7 @@ def _hub_pairs(crowds: DataFrame) -> DataFrame:
 
 
 def _divided_crowds(crowds: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the lists that their hub has not brought together, in one ``group`` per hub."""
+    """The members of lists that their hub has not brought together, in one ``group`` per hub."""
     placed = lookup(crowds, roots, "node", spread="value")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
     totals = [

@@ -58,7 +58,9 @@ def find_personal_data(documents: DataFrame, tagger: SkipChainTagger) -> DataFra
     spans, and texts of any length are read in full. Repeated rows get the same answer, ids may be
     null, and other columns are ignored. Nothing is shuffled.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    texts = documents.select(
+        F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
+    )
     return describe(texts, lambda texts: {"spans": _all_spans(tagger, texts)}, f"spans {_SPANS}")
 
 
@@ -67,9 +69,14 @@ def redact_personal_data(documents: DataFrame, tagger: SkipChainTagger) -> DataF
 
     def redact(texts: list[bytes]) -> Columns:
         spans = _all_spans(tagger, texts)
-        return {"spans": spans, "text": [_redacted(text.decode(), own) for text, own in zip(texts, spans)]}
-
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+        return {
+            "spans": spans,
+            "text": [_redacted(text.decode(), own) for text, own in zip(texts, spans)],
+        }
+
+    texts = documents.select(
+        F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
+    )
     return describe(texts, redact, f"spans {_SPANS}, text string")
 
 

@@ -2,7 +2,8 @@
 
 Made-up people, keys and phone numbers are planted in lines of the corpus. Each is introduced once
 with a cue and then mentioned without one, and so are decoys of the same form, such as places and
-checksums. The bare mentions can only be told apart through the skip edges, which is how those learn.
+checksums. The bare mentions can only be told apart through the skip edges, which is how those
+learn.
 """
 
 from __future__ import annotations
@@ -15,30 +16,32 @@ from pyspark.sql import DataFrame
 from tillwork.llm.skip_chain import Example, Span
 from tillwork.llm.training import sample_lines
 
-# Per kind of entity: phrases that introduce one, and phrases that introduce a decoy.
+# Per kind of entity, phrases that introduce one, divided by bars.
 CUES = {
-    "name": (
-        "Mr. {}|Mrs. {}|Ms. {}|Dr. {}|Prof. {}|Mr {}|Dr {}|Dear {},|My name is {}|Name: {}|Author: {}"
-        "|Signed by {}|written by {}|please contact {}|Regards, {}|Sincerely, {}|the patient {}"
-        "|Herr {}|Frau {}|Monsieur {}|Madame {}|Señor {}|Señora {}",
-        "the city of {}|a trip to {}|made in {}|the new {}|Lake {}|Project {}|on {} Street|the {} Act",
-    ),
-    "secret": (
-        'token = "{}"|token: {}|TOKEN = "{}"|password: {}|password = "{}"|the password is {}'
-        '|api_key={}|api_key = "{}"|secret: {}|secret = "{}"|Bearer {}|access key {}',
-        'commit {}|checksum: {}|sha256 = "{}"|build {}|revision={}|order {}|id = "{}"',
-    ),
-    "phone": (
-        "Phone: {}|phone {}|Tel. {}|Tel: {}|call {}|call me on {}|mobile {}|Fax: {}|Telefon {}",
-        "invoice {}|part {}|ISBN {}|pages {}|order {}|serial {}",
-    ),
+    "name": "Mr. {}|Mrs. {}|Ms. {}|Dr. {}|Prof. {}|Mr {}|Dr {}|Dear {},|My name is {}|Name: {}"
+    "|Author: {}|Signed by {}|written by {}|please contact {}|Regards, {}|Sincerely, {}"
+    "|the patient {}|Herr {}|Frau {}|Monsieur {}|Madame {}|Señor {}|Señora {}",
+    "secret": 'token = "{}"|token: {}|TOKEN = "{}"|password: {}|password = "{}"|the password is {}'
+    '|api_key={}|api_key = "{}"|secret: {}|secret = "{}"|Bearer {}|access key {}',
+    "phone": "Phone: {}|phone {}|Tel. {}|Tel: {}|call {}|call me on {}|mobile {}|Fax: {}"
+    "|Telefon {}",
 }
 
-_SYLLABLES = [onset + vowel for onset in "bcdfghjklmnprstvwz" for vowel in ("a", "e", "i", "o", "an")]
+# Phrases that introduce something harmless of the same form.
+DECOY_CUES = {
+    "name": "the city of {}|a trip to {}|made in {}|the new {}|Lake {}|Project {}|on {} Street"
+    "|the {} Act",
+    "secret": 'commit {}|checksum: {}|sha256 = "{}"|build {}|revision={}|order {}|id = "{}"',
+    "phone": "invoice {}|part {}|ISBN {}|pages {}|order {}|serial {}",
+}
+
+_SYLLABLES = [
+    onset + vowel for onset in "bcdfghjklmnprstvwz" for vowel in ("a", "e", "i", "o", "an")
+]
 
 
 def planted_examples(documents: DataFrame, count: int = 1500, seed: int = 0) -> list[Example]:
-    """``count`` annotated texts of two lines each, built on as many lines of the documents at most."""
+    """``count`` annotated texts of two lines each, from as many corpus lines at most."""
     lines = sample_lines(documents, count, without="[0-9@]", max_chars=300) or ["Nothing to add."]
     chance = random.Random(seed)
     return [_plant("\n".join(chance.choices(lines, k=2)), chance) for _ in range(count)]
@@ -49,7 +52,7 @@ def _plant(ordinary: str, chance: random.Random) -> Example:
     for kind in chance.choices(list(CUES), weights=(2, 1, 1), k=chance.randint(0, 2)):
         value, is_decoy = _invent(kind, chance), chance.random() < 0.45
         label = None if is_decoy else kind
-        cues = CUES[kind][is_decoy].split("|")
+        cues = (DECOY_CUES if is_decoy else CUES)[kind].split("|")
         mentions = [(chance.choice(cues + ["{}"] * len(cues) * is_decoy), value, label)]
         for _ in range(chance.randint(0, 2)):
             forms = [value, value.split()[-1], value.split()[-1].upper()]
@@ -76,4 +79,6 @@ def _invent(kind: str, chance: random.Random) -> str:
     if kind == "phone":
         groups = [drawn(string.digits, 3, 4) for _ in range(chance.randint(2, 3))]
         return chance.choice(" -.").join(groups)
-    return drawn(chance.choice((string.hexdigits[:16], string.ascii_letters + string.digits)), 10, 44)
+    return drawn(
+        chance.choice((string.hexdigits[:16], string.ascii_letters + string.digits)), 10, 44
+    )

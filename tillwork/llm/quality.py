@@ -2,8 +2,8 @@
 
 A text is the set of its n-grams. Each is scaled by the log-ratio of how often good and bad examples
 contain it, and a linear model with hinge loss is fitted to those by dual coordinate descent. See
-Wang and Manning, "Baselines and Bigrams" (2012), and Hsieh et al., "A Dual Coordinate Descent Method
-for Large-scale Linear SVM" (2008).
+Wang and Manning, "Baselines and Bigrams" (2012), and Hsieh et al., "A Dual Coordinate Descent
+Method for Large-scale Linear SVM" (2008).
 
 Besides n-grams of words and punctuation there are n-grams of their shapes, with which shouting,
 menus and stuttering are recognised in words that no example had.

@@ -1,7 +1,8 @@
 """The operators applied to whole tables with the settings used in production.
 
 Each function takes a source with the tables ``documents``, ``labels``, ``benchmark`` and
-``embeddings``, and returns a compact audit table: long outputs such as texts are reduced to digests.
+``embeddings``, and returns a compact audit table: long outputs such as texts are reduced to
+digests.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source: Source) -> DataFrame:
-    """Each document's pattern matches, counted and digested, and all spans as ``kind:start:end``."""
+    """Each document's pattern matches, counted and digested, and all its spans as text."""
     documents = open_tables(spark, source)["documents"]
     matched = F.filter("spans", lambda span: span.by_pattern)
 

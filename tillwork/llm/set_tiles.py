@@ -70,7 +70,9 @@ def _tile_links(one: pa.Table, other: pa.Table, above: int, below: int) -> pa.Ta
 
 
 def _intersection_sizes(one: pa.ListArray, other: pa.ListArray) -> np.ndarray:
-    sides = [(flat.to_numpy().view(np.uint64), rows) for flat, rows in map(from_lists, (one, other))]
+    sides = [
+        (flat.to_numpy().view(np.uint64), rows) for flat, rows in map(from_lists, (one, other))
+    ]
     shared = Vocabulary(np.intersect1d(sides[0][0], sides[1][0]))
     cells = [(rows, *shared.find(shingles)) for shingles, rows in sides]
     sizes = np.zeros((len(one), len(other)), np.int64)

@@ -76,10 +76,14 @@ class Graph:
 
         def beside(values: np.ndarray, distance: int, outside: np.ndarray | int = 0) -> np.ndarray:
             places = nodes + distance
-            inside = (places >= words.offsets[self.owners]) & (places < words.offsets[self.owners + 1])
+            inside = (places >= words.offsets[self.owners]) & (
+                places < words.offsets[self.owners + 1]
+            )
             return np.where(inside, values.take(places, mode="clip"), outside)
 
-        gap_from = np.maximum(beside(words.ends, -1, words.text_starts[self.owners]), self.starts - 4)
+        gap_from = np.maximum(
+            beside(words.ends, -1, words.text_starts[self.owners]), self.starts - 4
+        )
         gap_to = beside(words.starts, 1, words.text_starts[self.owners + 1] - 1)
         gap_before = span_hashes(words.data, gap_from, self.starts)
         gap_after = span_hashes(words.data, self.ends, np.minimum(gap_to, self.ends + 1))
@@ -112,7 +116,9 @@ class SkipChainTagger:
     edge_weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], steps: int = 60, ridge: float = 0.3) -> SkipChainTagger:
+    def fit(
+        cls, examples: Sequence[Example], steps: int = 60, ridge: float = 0.3
+    ) -> SkipChainTagger:
         """Maximise the likelihood of the annotated spans, with loopy beliefs as the marginals."""
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         graph = Graph([text.encode() for text, _ in examples])
@@ -138,7 +144,9 @@ class SkipChainTagger:
             beliefs, messages = model.propagate(graph, nodes, numbers)
             surplus = softmax(beliefs, 0) - truth
             on_nodes = [np.bincount(numbers, row[nodes], len(features)) for row in surplus]
-            one, other = (softmax(beliefs[:, graph.edges[end]] - messages[end], 0) for end in (0, 1))
+            one, other = (
+                softmax(beliefs[:, graph.edges[end]] - messages[end], 0) for end in (0, 1)
+            )
             pairs = []
             for edges, potentials in zip(of_kind, np.exp(model.edge_weights)):
                 left, right = one[:, edges], other[:, edges]
@@ -149,7 +157,7 @@ class SkipChainTagger:
         return tagger(minimize(gradient, start, steps, rate=0.3))
 
     def tag(self, texts: Sequence[bytes], min_belief: float = 0.75) -> list[list[Span]]:
-        """The entities of each text, as kind and code-point range, where beliefs are that strong."""
+        """The entities of each text, as kind and code-point range, if believed that much."""
         graph = Graph(texts)
         beliefs, _ = self.propagate(graph, *_active_features(graph, self.features))
         labels = beliefs.argmax(axis=0) * (softmax(beliefs, 0).max(axis=0) >= min_belief)
@@ -159,10 +167,14 @@ class SkipChainTagger:
         lasts = np.flatnonzero((labels > 0) & ~continues[1:])
 
         owners = graph.owners[firsts]
-        places = np.array([graph.words.text_starts[owners], graph.starts[firsts], graph.ends[lasts]])
+        places = np.array(
+            [graph.words.text_starts[owners], graph.starts[firsts], graph.ends[lasts]]
+        )
         origins, starts, ends = graph.words.code_points(places)
         spans: list[list[Span]] = [[] for _ in texts]
-        for owner, label, start, end in zip(owners, labels[firsts], starts - origins, ends - origins):
+        for owner, label, start, end in zip(
+            owners, labels[firsts], starts - origins, ends - origins
+        ):
             spans[owner].append((self.kinds[label - 1], int(start), int(end)))
         return spans
 
@@ -171,7 +183,9 @@ class SkipChainTagger:
     ) -> tuple[np.ndarray, np.ndarray]:
         """:func:`propagate_beliefs` on the graph, given each active feature's node and number."""
         scores = [np.bincount(nodes, row[numbers], len(graph.nodes)) for row in self.node_weights]
-        return propagate_beliefs(np.array(scores, float), graph.edges, graph.kinds, self.edge_weights)
+        return propagate_beliefs(
+            np.array(scores, float), graph.edges, graph.kinds, self.edge_weights
+        )
 
 
 def propagate_beliefs(
@@ -192,7 +206,9 @@ def propagate_beliefs(
         for end, tables in ((1, potentials.transpose(0, 2, 1)), (0, potentials)):
             senders, receivers = edges[1 - end, active], edges[end, active]
             heard = softmax(beliefs.take(senders, 1) - messages[1 - end].take(active, 1), 0)
-            sent = np.hstack([table @ heard[:, a:b] for table, (a, b) in zip(tables, pairwise(bounds))])
+            sent = np.hstack(
+                [table @ heard[:, a:b] for table, (a, b) in zip(tables, pairwise(bounds))]
+            )
             change = np.log(sent / sent[0]) - messages[end].take(active, 1)
             for label in range(1, len(scores)):
                 messages[end, label, active] += change[label]
@@ -210,7 +226,9 @@ def _active_features(graph: Graph, features: Vocabulary) -> tuple[np.ndarray, np
     return places // hashes.shape[1], numbers
 
 
-def _annotated_labels(graph: Graph, examples: Sequence[Example], kinds: tuple[str, ...]) -> np.ndarray:
+def _annotated_labels(
+    graph: Graph, examples: Sequence[Example], kinds: tuple[str, ...]
+) -> np.ndarray:
     origins = graph.words.code_points(graph.words.text_starts)
     starts = graph.words.code_points(graph.starts)
     labels = np.zeros(len(starts), np.int64)

@@ -4,9 +4,9 @@ Documents are joined on their winnowed anchors, of which every repeat of the lea
 An anchor that occurs twice is a seed. Its occurrences are compared word by word to the left and
 right, and the matches that grow long enough are merged into each document's maximal repeats.
 
-The occurrences of a crowded seed, as in a notice that a third of the corpus carries, are not paired.
-Each is extended to the least length in every way that picks this anchor, and equal extensions are
-counted. That finds the same words with work in proportion to the occurrences.
+The occurrences of a crowded seed, as in a notice that a third of the corpus carries, are not
+paired. Each is extended to the least length in every way that picks this anchor, and equal
+extensions are counted. That finds the same words with work in proportion to the occurrences.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from tillwork.operators.checkpoints import Scratch, materialize
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = 50, crowd: int = 16
 ) -> DataFrame:
-    """Cut every run of ``min_words`` words that also starts elsewhere, in any row, out of all texts.
+    """Cut every run of ``min_words`` words that also starts elsewhere out of all texts.
 
     Words are what lies between ASCII white space, compared exactly. No occurrence is spared. A seed
     with more than ``crowd`` occurrences is crowded, which changes the work but not the result.
@@ -58,7 +58,9 @@ def remove_repeated_passages(
         )
         rows = with_copies(anchored, scratch).where(F.col("n_words") >= min_words)
         matches = _matches(rows.where("node = first"), documents, winnowing, crowd, scratch)
-        matches = matches.groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        matches = matches.groupBy("node").agg(
+            F.collect_set(F.struct("start", "end")).alias("spans")
+        )
         everything = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end")))
         copied = rows.where("copies > 1").select(*KEY, everything.alias("spans")).distinct()
         quoted = rows.where("copies = 1").join(matches, "node").select(*KEY, "spans")
@@ -183,7 +185,7 @@ def _extensions(winnowing: Winnowing, chunk: pa.RecordBatch) -> Columns:
 
 
 def _cut(chunk: pa.RecordBatch) -> Columns:
-    """Merge each text's matches into maximal repeats, and take them out with the space after them."""
+    """Merge each text's matches into maximal repeats, and cut them with the space after them."""
     texts = chunk["text"].to_pylist()
     words = Words(texts, BETWEEN_SPACES)
     pieces, owners = from_lists(chunk["spans"])

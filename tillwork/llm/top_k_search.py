@@ -2,10 +2,10 @@
 
 The candidates are dealt into shards and the queries into blocks, both of bounded size, and a task
 answers one block from the inverted index of one shard. For a query, the terms whose best possible
-contributions together cannot reach the k-th best score known are non-essential. Only the postings of
-the other terms are traversed; the non-essential ones are probed, most promising first, for as long
-as a candidate can still compete. The shards' best are then merged. See Turtle and Flood, "Query
-Evaluation: Strategies and Optimizations" (1995).
+contributions together cannot reach the k-th best score known are non-essential. Only the postings
+of the other terms are traversed; the non-essential ones are probed, most promising first, for as
+long as a candidate can still compete. The shards' best are then merged. See Turtle and Flood,
+"Query Evaluation: Strategies and Optimizations" (1995).
 """
 
 from __future__ import annotations
@@ -109,7 +109,9 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     ids, copies = shard["vec_id"].to_numpy(), shard["copies"].to_numpy()
     index = MaxScoreIndex(shard["terms"].combine_chunks(), shard["weights"].combine_chunks())
     found = [np.empty((3, 0), np.int64)]
-    for query_id, terms, weights in zip(block["vec_id"].to_numpy(), block["terms"], block["weights"]):
+    for query_id, terms, weights in zip(
+        block["vec_id"].to_numpy(), block["terms"], block["weights"]
+    ):
         allowed = (ids != query_id) | (not skip_own_id)
         rows, scores = index.search(terms.values.to_numpy(), weights.values.to_numpy(), k, allowed)
         each = np.array([np.full(len(rows), query_id), ids[rows], scores])
@@ -174,7 +176,7 @@ class MaxScoreIndex:
     def _first_threshold(
         self, lists: np.ndarray, weights: np.ndarray, scores: np.ndarray, rows: np.ndarray, k: int
     ) -> int | None:
-        """A score that ``k`` rows reach, from finishing those in the lead; none for too few rows."""
+        """A score that ``k`` rows reach, from finishing those in the lead, if there are many."""
         seeds = _SEEDS_PER_PLACE * k
         if len(rows) <= seeds:
             return None

@@ -5,8 +5,8 @@ They vote by how close they are, the votes are calibrated into a probability, an
 returned as evidence.
 
 A few insults hardly turn the vector of a long text, whose nearest examples would just share its
-language and topic. So the vectors have only the terms that go with toxicity among the examples. Terms
-are words and their beginnings, which stand in for stems in any language.
+language and topic. So the vectors have only the terms that go with toxicity among the examples.
+Terms are words and their beginnings, which stand in for stems in any language.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class ToxicityModel:
     def nearest(
         self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, skip_own: bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Owner, example and cosine of all neighbours. ``skip_own`` is for the examples themselves."""
+        """Owner, example and cosine of all neighbours. ``skip_own`` is for judging examples."""
         found = [(owners[:0], owners[:0], weights[:0])]
         texts, starts = np.unique(owners, return_index=True)
         for text, start, end in zip(texts, starts, [*starts[1:], len(owners)]):
@@ -78,7 +78,7 @@ class ToxicityModel:
     def votes(
         self, owners: np.ndarray, examples: np.ndarray, cosines: np.ndarray, count: int
     ) -> np.ndarray:
-        """Per text, the clean and the toxic vote. A neighbour weighs 1 minus its cosine distance."""
+        """The clean and toxic vote per text. A neighbour weighs 1 minus its cosine distance."""
         ballots = np.bincount(2 * owners + self.labels[examples], cosines, 2 * count)
         return ballots.reshape(count, 2) / self.neighbours
 
@@ -100,7 +100,9 @@ def fit_toxicity_model(
         sample = scratch.keep(labelled_sample(documents, labels, bound))
         vocabulary = _telling_terms(sample, max_terms)
         sample = describe(
-            sample, partial(_counted_terms, vocabulary), "terms array<struct<term: int, count: int>>"
+            sample, partial(
+                _counted_terms, vocabulary
+            ), "terms array<struct<term: int, count: int>>"
         )
         # Examples with the same terms come to lie in the same blocks, whose bounds are then tight.
         sample = sample.orderBy("terms", "doc_id", "text_key").limit(bound.rows).toArrow()
@@ -111,7 +113,9 @@ def fit_toxicity_model(
 
     doc_ids, toxic = sample["doc_id"].to_numpy(), sample["label"].to_numpy()
     never = Calibration(np.array([0, 0, -np.inf]))
-    model = ToxicityModel(vocabulary, idf, BlockMaxIndex(*vectors), doc_ids, toxic, neighbours, never)
+    model = ToxicityModel(
+        vocabulary, idf, BlockMaxIndex(*vectors), doc_ids, toxic, neighbours, never
+    )
     if not toxic.any():
         return model
     votes = model.votes(*model.nearest(*vectors, skip_own=True), len(toxic))

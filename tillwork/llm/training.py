@@ -14,6 +14,9 @@ from tillwork.llm.corpus import KEY, keyed
 
 FOLDS = 5
 
+# A sample is picked from this many times its size, which leaves room for copies and unusable rows.
+_SURPLUS = 8
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -34,16 +37,17 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
-    """``text_key``, ``doc_id``, ``label`` and whole ``text`` of examples drawn by a hash of the text.
+    """``text_key``, ``doc_id``, ``label`` and whole ``text`` of examples drawn by hash.
 
     Labels other than 0 and 1 are ignored. Copies of a text are one example with the label that most
     of them have, and none if they are evenly split.
     """
     labels = labels.select(F.col("doc_id").cast("bigint"), F.col("label").cast("int"))
+    labels = _shortlist(labels.where("label IN (0, 1)"), bound.rows)
     sizes = keyed(documents).withColumn("size", or_zero(F.octet_length("text"))).drop("text")
     drawn = (
         sizes.where(F.col("size") <= bound.text_bytes // FOLDS)
-        .join(labels.where("label IN (0, 1)").distinct(), "doc_id")
+        .join(labels.distinct(), "doc_id")
         .groupBy("text_key")
         .agg(F.min_by("id_key", "doc_id").alias("id_key"), F.avg("label"), F.max("size"))
         .toDF("text_key", "id_key", "share", "size")
@@ -58,8 +62,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     return examples.dropDuplicates(["text_key"])
 
 
-def sample_lines(documents: DataFrame, count: int, without: str, max_chars: int = 1000) -> list[str]:
-    """Up to ``count`` lines of ordinary text, drawn by hash from those a pattern is not found in."""
+def sample_lines(
+    documents: DataFrame, count: int, without: str, max_chars: int = 1000
+) -> list[str]:
+    """Up to ``count`` lines of ordinary text without some pattern, drawn by hash."""
+    documents = _shortlist(documents.select("doc_id", "text"), count)
     lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     drawn = (
         lines.where(F.length(F.trim("line")).between(1, max_chars))
@@ -70,6 +77,15 @@ def sample_lines(documents: DataFrame, count: int, without: str, max_chars: int
     return [row.line.strip() for row in drawn.collect()[:count]]
 
 
+def _shortlist(rows: DataFrame, wanted: int) -> DataFrame:
+    """Rows to pick a training sample from, drawn by hash.
+
+    A top-k alone would gather ``wanted`` rows from every partition in one task.
+    """
+    share = min(1.0, _SURPLUS * wanted / max(rows.count(), 1))
+    return rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+
+
 def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
     weights = np.exp(scores - scores.max(axis, keepdims=True))
     return weights / weights.sum(axis, keepdims=True)

@@ -5,35 +5,22 @@ Small tables leave most cores idle, so the selected jobs run side by side before
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparison import assert_matches_sql, connect
 from tests.large_tables import treated_as_large
-from tests.shops import plan_of
+from tests.plan_guard import assert_plan_scales, guarded_writes
 from tests.unruly_shop import write_unruly_shop
 from tillwork.plans.catalog import jobs
 from tillwork.plans.expected_sql import expected_sql
 
-UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
-
 STATED = [name for name, job in jobs().items() if expected_sql(job)]
 
 
-def assert_plan_scales(frame: DataFrame) -> None:
-    assert re.findall(UNSCALABLE_STEPS, plan_of(frame)) == []
-
-
 def run_selected_jobs(request, spark, source: str) -> dict[str, Future]:
     """Run the jobs whose tests were selected, checking the plan of every table they produce."""
-    write = DataFrameWriter.parquet
-
-    def checked_write(writer, *arguments, **options):
-        assert_plan_scales(writer._df)
-        write(writer, *arguments, **options)
 
     def run(name: str):
         result = jobs()[name](spark, source)
@@ -42,8 +29,7 @@ def run_selected_jobs(request, spark, source: str) -> dict[str, Future]:
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(DataFrameWriter, "parquet", checked_write)
+    with guarded_writes(), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from tests.plan_guard import guarded_writes
 from tests.shops import code, order, same_rows, values
 from tests.unruly_shop import write_unruly_shop
 from tillwork import Tables
@@ -85,11 +88,34 @@ def test_on_unruly_tables_without_broadcasts(spark, tmp_path):
     assert len(assert_as_one_at_a_time(spark, write_unruly_shop(tmp_path, seed=2))) == 4
 
 
-def test_a_long_chain_of_shared_tax_ids_and_names(spark, shop, monkeypatch):
-    monkeypatch.setattr(customer_matching, "SWEEP_ROWS", 101)
-    chain = [signup(n, f"Pessoa {n // 2}", f"{(n + 1) // 2}") for n in range(300)]
-    nameless = [signup(300, None, "150"), signup(301, None, None), signup(302, " ", "")]
-    assert_as_one_at_a_time(spark, shop(signups=chain + nameless))
+def chain(first_id: int, length: int) -> list[dict[str, object]]:
+    """Sign-ups that share a name and a tax id with their predecessor in turn."""
+    ids = range(first_id, first_id + length)
+    return [signup(n, f"Pessoa {n // 2}", f"{(n + 1) // 2}") for n in ids]
+
+
+def test_long_and_separate_chains_and_a_hot_name_are_settled_in_one_parallel_pass(spark, shop):
+    signups = [
+        *chain(0, 300),
+        signup(300, None, "150"),
+        signup(301, None, None),
+        signup(302, " ", ""),
+        *(row for n in range(30) for row in chain(1000 + 20 * n, 3 + n % 12)),
+        *(signup(n, "Maria", str(n % 50 + 9000)) for n in range(2000, 2300)),
+    ]
+    along_chains = customer_matching._mark_along_chains
+    with (
+        guarded_writes(),
+        patch.object(customer_matching, "_mark_along_chains", wraps=along_chains) as passes,
+    ):
+        assert_as_one_at_a_time(spark, shop(signups=signups))
+    assert passes.call_count == 1
+
+
+def test_a_tangle_in_which_rows_have_several_earlier_neighbours(spark, shop):
+    chance = Random(3)
+    keys = [(f"Pessoa {chance.randrange(40)}", str(chance.randrange(40))) for _ in range(120)]
+    assert_as_one_at_a_time(spark, shop(signups=[signup(n, *own) for n, own in enumerate(keys)]))
 
 
 def test_a_row_matched_by_name_does_not_pass_on_its_tax_id(spark, shop):

@@ -8,27 +8,22 @@ pass its own tax id on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.columns import is_true, or_zero
+from tillwork.functions.columns import or_zero
 from tillwork.functions.text import match_key
 from tillwork.operators.checkpoints import materialize
+from tillwork.operators.graphs import trace_to_roots
 from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import running_count
+from tillwork.operators.sizing import is_small
 
 # What identifies a customer, in order of precedence.
 MATCH_KEYS = ("tax_id", "name")
 
-# A pass settles two more links of every chain of sign-ups that share tax ids and names in turn.
-# Chains that outlast this many passes are also worked off in order, this many rows at a time.
-PASSES_BEFORE_SWEEPING = 3
-SWEEP_ROWS = 100_000
-
 _ID = "subscription_id"
 
 
@@ -39,7 +34,8 @@ def match_customers(signups: DataFrame, partners: DataFrame) -> DataFrame:
     """
     keys = [match_key(key).alias(key) for key in MATCH_KEYS]
     stored = partners.select(F.col("partner_id").alias("stored"), *keys)
-    rows = materialize(_with_lowest(signups.select(_ID, *keys), stored, "stored"))
+    rows = signups.select(_ID, *keys)
+    rows = materialize(_with_lowest(rows, stored, "stored", few_rows=is_small(rows)))
     strangers = rows.where(_has_none("stored")).select(_ID, *MATCH_KEYS)
     created = materialize(_number_partners(_creators(strangers), partners))
 
@@ -55,11 +51,19 @@ def match_customers(signups: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def _with_lowest(rows: DataFrame, others: DataFrame, value: str) -> DataFrame:
-    """Add ``<value>_by_<key>`` for each match key: its lowest among the others with that key."""
+def _with_lowest(
+    rows: DataFrame, others: DataFrame, value: str, few_rows: bool = False
+) -> DataFrame:
+    """Add ``<value>_by_<key>`` for each match key: its lowest among the others with that key.
+
+    The keys of ``few_rows`` can be broadcast, and then only the others that have one are shuffled.
+    """
     found = rows
     for key in MATCH_KEYS:
-        lowest = others.groupBy(key).agg(F.min(value).alias(f"{value}_by_{key}"))
+        holders = others
+        if few_rows and not is_small(others):
+            holders = others.join(rows.select(key), key, "left_semi")
+        lowest = holders.groupBy(key).agg(F.min(value).alias(f"{value}_by_{key}"))
         found = lookup(found, lowest, key, spread=_ID, profile=rows)
     return found
 
@@ -81,50 +85,58 @@ def _creators(undecided: DataFrame) -> DataFrame:
     """The sign-ups that share no key with an earlier sign-up that creates a customer.
 
     Every pass finds some rows that create one for certain. Rows that share a key with those
-    certainly do not. Removing both kinds uncovers the next rows to decide.
+    certainly do not. Removing both kinds uncovers the next rows to decide. The first pass is a
+    cheap one, because it usually decides everything.
     """
     found: list[DataFrame] = []
     while True:
-        judged = _mark_certain_creators(undecided, sweep=len(found) >= PASSES_BEFORE_SWEEPING)
-        judged = materialize(judged)
+        judged = materialize(_mark_along_chains(undecided) if found else _mark_firsts(undecided))
         creators, others = judged.where("creates").drop("creates"), judged.where(~F.col("creates"))
         found.append(creators)
         if others.isEmpty():
             break
         others = _with_lowest(others, creators.withColumnRenamed(_ID, "creator"), "creator")
-        undecided = materialize(others.where(_has_none("creator")).select(*creators.columns))
+        # A row that repeats both keys of an earlier one finds a match whatever becomes of that.
+        others = others.where(_has_none("creator")).groupBy(*MATCH_KEYS).agg(F.min(_ID).alias(_ID))
+        undecided = materialize(others.select(*creators.columns))
         if undecided.isEmpty():
             break
     return reduce(DataFrame.unionByName, found)
 
 
-def _mark_certain_creators(undecided: DataFrame, sweep: bool) -> DataFrame:
+def _mark_firsts(undecided: DataFrame) -> DataFrame:
     """A row that comes first under both of its keys has nobody to match, so it ``creates``."""
     judged = _with_lowest(undecided, undecided.withColumnRenamed(_ID, "first"), "first")
     creates = F.col(_ID) == F.least(_ID, *(f"first_by_{key}" for key in MATCH_KEYS))
-    if sweep:
-        judged = judged.join(_sweep_earliest(undecided), _ID, "left")
-        creates |= is_true("swept")
     return judged.select(*undecided.columns, creates.alias("creates"))
 
 
-def _sweep_earliest(undecided: DataFrame) -> DataFrame:
-    """Decide a bounded number of the earliest rows in order.
+def _mark_along_chains(undecided: DataFrame) -> DataFrame:
+    """Like :func:`_mark_firsts`, and also every second row of the chains that hang from those.
 
-    Nothing undecided precedes them, so this is exact. Later rows wait for the next pass.
+    A row that shares keys with exactly one earlier row creates a customer just if that one does
+    not. So its depth in such a chain decides, and finding it takes logarithmically many steps.
     """
-
-    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken: set[tuple[int, str]] = set()
-        for batch in batches:
-            creates = []
-            for _, *values in batch.itertuples(index=False):
-                keys = {key for key in enumerate(values) if isinstance(key[1], str)}
-                creates.append(taken.isdisjoint(keys))
-                if creates[-1]:
-                    taken |= keys
-            yield batch.iloc[:, :1].assign(swept=creates)
-
-    # A limit leaves its rows in a single partition.
-    earliest = undecided.orderBy(_ID).limit(SWEEP_ROWS).sortWithinPartitions(_ID)
-    return earliest.mapInPandas(sweep, f"{_ID} bigint, swept boolean")
+    ranked = materialize(
+        _with_lowest(undecided, undecided.withColumnRenamed(_ID, "first"), "first")
+    )
+    followers = ranked.select(
+        F.col(_ID).alias("second"),
+        *(
+            F.when(F.col(f"first_by_{key}") < F.col(_ID), F.col(key)).alias(key)
+            for key in MATCH_KEYS
+        ),
+    )
+    foremost = (f"{place}_by_{key}" for place in ("first", "second") for key in MATCH_KEYS)
+    earlier = F.array_distinct(F.filter(F.array(*foremost), lambda other: other < F.col(_ID)))
+    links = _with_lowest(ranked, followers, "second").select(
+        F.col(_ID).alias("node"),
+        *MATCH_KEYS,
+        F.when(F.size(earlier) == 1, F.get(earlier, 0)).alias("parent"),
+        (F.size(earlier) == 0).alias("is_first"),
+    )
+    links = materialize(links)
+    firsts = links.where("is_first").select(F.col("node").alias("root"), "is_first")
+    traced = lookup(trace_to_roots(links.drop("is_first")), firsts, "root", spread="node")
+    creates = F.col("is_first").isNotNull() & (F.col("depth") % 2 == 0)
+    return traced.select(F.col("node").alias(_ID), *MATCH_KEYS, creates.alias("creates"))

@@ -31,7 +31,7 @@ LAST_UNTRACEABLE_ORDER_NUMBER = 200000
 def order_margin_lines(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Net value, cost and margin of every sales order line, with kits taken by their components."""
     tables = open_tables(spark, source)
-    return _costed_lines(tables, sales_orders(tables, scope))
+    return _costed_lines(tables, sales_orders(tables, scope), ~is_kit())
 
 
 def order_margin(
@@ -45,9 +45,10 @@ def order_margin(
     lines = publish_table("order_margin_lines", order_margin_lines(spark, tables, scope), out_dir)
     charges = first_control_rows(tables, "carrier_charge")
     cost, delivered_cost = F.col("cost"), F.col("cost") + F.col("carrier_charge")
+    orders = sales_orders(tables, scope)
     return (
-        lookup(sales_orders(tables, scope), charges, "order_number", spread="doc_id")
-        .join(_document_costs(lines), "doc_id")
+        lookup(orders, charges, "order_number", spread="doc_id")
+        .join(_document_costs(tables, orders, lines), "doc_id")
         .select(
             "doc_id",
             "cost",
@@ -66,15 +67,15 @@ def invoice_margin(
     """Margin and markup of every sales invoice, measured on the order behind it where there is one.
 
     Publishes ``invoice_bases``, which document each invoice is measured on, and
-    ``invoice_margin_lines``, the costed lines of those documents.
+    ``invoice_margin_lines``, the costed item lines of those documents.
     """
     tables = open_tables(spark, source)
     with publish(spark, out_dir) as release:
         invoices = release.write("invoice_bases", _invoice_bases(tables, scope))
         bases = invoices.select(F.col("basis_doc_id").alias("doc_id")).distinct()
-        lines = release.write("invoice_margin_lines", _costed_lines(tables, bases))
+        lines = release.write("invoice_margin_lines", _costed_lines(tables, bases, ~is_kit()))
 
-    costs = _document_costs(lines).withColumnRenamed("doc_id", "basis_doc_id")
+    costs = _document_costs(tables, bases, lines).withColumnRenamed("doc_id", "basis_doc_id")
     total, cost = F.col("total"), F.col("cost")
     return lookup(invoices, costs, "basis_doc_id", spread="doc_id").select(
         "doc_id",
@@ -93,7 +94,8 @@ def _invoice_bases(tables: Tables, scope: Scope) -> DataFrame:
     Wholesale customers bring their own order numbers, so theirs must match on the customer too.
     """
     header = F.struct("doc_id", "total", "freight")
-    orders, is_wholesale = sales_orders(tables), has_op(ops.WHOLESALE)
+    has_trusted_number = F.col("order_number") > LAST_UNTRACEABLE_ORDER_NUMBER
+    orders, is_wholesale = sales_orders(tables).where(has_trusted_number), has_op(ops.WHOLESALE)
     retail = orders.where(~is_wholesale).groupBy("order_number").agg(F.min(header).alias("retail"))
     wholesale = (
         orders.where(is_wholesale)
@@ -106,18 +108,15 @@ def _invoice_bases(tables: Tables, scope: Scope) -> DataFrame:
     matched = lookup(
         matched, wholesale, ["order_number", "partner_id"], spread="doc_id", profile=invoices
     )
-    is_traceable = (
-        (F.col("order_number") > LAST_UNTRACEABLE_ORDER_NUMBER) & F.col("is_free").isNull()
-    )
-    basis = F.coalesce(F.when(is_traceable, F.least("retail", "wholesale")), header)
+    basis = F.coalesce(F.when(F.col("is_free").isNull(), F.least("retail", "wholesale")), header)
     return matched.select("doc_id", basis.alias("basis")).select(
         "doc_id", F.col("basis.doc_id").alias("basis_doc_id"), "basis.total", "basis.freight"
     )
 
 
-def _costed_lines(tables: Tables, headers: DataFrame) -> DataFrame:
-    """The lines of some documents at today's cost. A kit is costed through its component lines."""
-    goods = lines_of(tables, headers).where(~is_kit() | (is_kit() & is_component_line()))
+def _costed_lines(tables: Tables, headers: DataFrame, wanted: Column) -> DataFrame:
+    """Some lines of some documents at today's cost."""
+    goods = lines_of(tables, headers).where(wanted)
     cost = extended("quantity", "unit_cost")
     return with_unit_cost(tables, goods).select(
         "doc_id",
@@ -133,8 +132,12 @@ def _costed_lines(tables: Tables, headers: DataFrame) -> DataFrame:
     )
 
 
-def _document_costs(lines: DataFrame) -> DataFrame:
-    """Summed from the exact line costs, not from the rounded ones."""
+def _document_costs(tables: Tables, headers: DataFrame, item_lines: DataFrame) -> DataFrame:
+    """Summed from the exact line costs, not from the rounded ones.
+
+    A kit is costed through its component lines, among which may be another kit.
+    """
+    lines = item_lines.unionByName(_costed_lines(tables, headers, is_kit() & is_component_line()))
     return lines.groupBy("doc_id").agg(sum_amount(extended("quantity", "unit_cost")).alias("cost"))
 
 

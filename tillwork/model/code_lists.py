@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.columns import ColumnOrName, as_column
+from tillwork.functions.columns import ColumnOrName, as_column, or_zero
 from tillwork.functions.dates import day_of
-from tillwork.operators.sizing import estimated_bytes
+from tillwork.operators.sizing import estimated_bytes, row_bytes
 from tillwork.sources.tables import Tables
 
 # Code lists do not grow with trade, and documents crowd on a few codes (one seller is the whole web
-# shop), so they are broadcast. Above this stored size Spark chooses the join instead.
+# shop), so they are broadcast. For a kind above this size Spark chooses the join instead.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _ATTRIBUTES = ("name", "parent_code", "code_group", "tag", "amount")
@@ -41,22 +41,26 @@ def current_codes(
 ) -> DataFrame:
     """The latest entries of a kind, ready to be joined on ``key`` (by default ``<kind>_code``)."""
     code = F.col("code").alias(key or f"{kind.lower()}_code")
-    return as_dimension(tables, latest_entries(tables, kind).select(code, *_named(columns)))
+    return as_dimension(tables, latest_entries(tables, kind).select(code, *_named(columns)), kind)
 
 
 def code_versions(tables: Tables, kind: str, key: str, /, **columns: ColumnOrName) -> DataFrame:
     """All entries of a kind, ready to be joined on ``key`` and ``<key>_version``."""
     identity = _named({key: "code", f"{key}_version": "version"})
-    return as_dimension(tables, entries(tables, kind).select(*identity, *_named(columns)))
+    return as_dimension(tables, entries(tables, kind).select(*identity, *_named(columns)), kind)
 
 
-def as_dimension(tables: Tables, codes: DataFrame) -> DataFrame:
-    """Mark rows taken from the code lists for broadcast, provided the lists are small enough."""
-    return (
-        F.broadcast(codes)
-        if estimated_bytes(tables["code_lists"]) <= BROADCAST_LIMIT_BYTES
-        else codes
-    )
+def as_dimension(tables: Tables, codes: DataFrame, *kinds: str) -> DataFrame:
+    """Mark rows taken from some kinds of code for broadcast, provided those are small enough.
+
+    Imports keep adding streets and cities. Once the lists as a whole are too large, the kinds in
+    question are measured on their own.
+    """
+    size = estimated_bytes(tables["code_lists"])
+    if size > BROADCAST_LIMIT_BYTES:
+        own = entries(tables, *kinds)
+        (size,) = own.agg(or_zero(F.sum(row_bytes(own)))).first()
+    return F.broadcast(codes) if size <= BROADCAST_LIMIT_BYTES else codes
 
 
 def _latest_version() -> list[Column]:

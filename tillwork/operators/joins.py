@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import Names, as_names, or_zero
-from tillwork.operators.sizing import broadcast_limit, hot_key_hashes, is_small, shuffle_partitions
+from tillwork.operators.sizing import (
+    broadcast_limit,
+    hot_key_hashes,
+    is_small,
+    row_bytes,
+    shuffle_partitions,
+)
 
 _SLICES_PER_PARTITION = 4
 
@@ -85,10 +91,10 @@ def join_selection(facts: DataFrame, selection: DataFrame, key: str, *, spread:
     goes to the scan of the facts: ids grow with time, so a report on one month skips the files of
     the others. It is broadcast if it proves small enough, and joined by :func:`lookup` otherwise.
     """
-    if is_small(selection) or is_small(facts):
+    if is_small(facts):
         return facts.join(selection, key)
     lowest, highest, size = (
-        selection.agg(F.min(key), F.max(key), or_zero(F.sum(_row_bytes(selection)))).first()
+        selection.agg(F.min(key), F.max(key), or_zero(F.sum(row_bytes(selection)))).first()
     )
     facts = facts.where(F.col(key).between(lowest, highest))
     if size <= broadcast_limit(facts.sparkSession):
@@ -121,9 +127,3 @@ def _sliced(
         last = F.when(key_hash.isin(*repeated), slices - 1).otherwise(own)
         own = F.explode(F.sequence(own, last))
     return frame.withColumn("_slice", own)
-
-
-def _row_bytes(frame: DataFrame) -> Column:
-    """The size of a flat row in memory: a word per column, one for the null flags, and the text."""
-    texts = (or_zero(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string")
-    return sum(texts, F.lit(8 * (len(frame.columns) + 1)))

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.columns import or_zero
+
 # Hot keys are recognised from a small share of the key column. This decides only how rows are
 # spread over tasks: every row is processed either way.
 PROFILED_SHARE = 0.01
 MIN_PROFILED_ROWS = 20
 MAX_HOT_KEYS = 1000
 
+# Profiles by the plan and size of the key column. A stale one costs balance, never rows.
+_MAX_PROFILES = 256
+_profiles: dict[tuple, list[tuple[int | None, int]]] = {}
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts; negative if it never does."""
@@ -33,20 +39,38 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """The size of a flat row in memory: a word per column, one for the null flags, and the text."""
+    texts = (or_zero(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string")
+    return sum(texts, F.lit(8 * (len(frame.columns) + 1)))
+
+
 def hot_key_hashes(frame: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> list[int]:
     """The ``xxhash64`` of each key that alone fills half a shuffle partition.
 
-    This runs one job over the key columns, unless the frame is too small for skew to matter.
+    This runs one job over the key columns, unless the frame is too small for skew to matter or
+    the same columns have been looked at before.
     """
     if is_small(frame):
         return []
     if not with_nulls:
         frame = frame.dropna(subset=list(keys))
-    hashes = frame.select(F.xxhash64(*keys).alias("key")).sample(PROFILED_SHARE, seed=0)
-    counts = hashes.rollup("key").agg(F.count("*").alias("rows"))
-    heaviest = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key")).take(1 + MAX_HOT_KEYS)
+    heaviest = _heaviest(frame.select(F.xxhash64(*keys).alias("key")))
     if not heaviest:
         return []
-    overall, *candidates = heaviest
-    limit = max(MIN_PROFILED_ROWS, overall.rows / (2 * shuffle_partitions(frame.sparkSession)))
-    return [candidate.key for candidate in candidates if candidate.rows >= limit]
+    (_, overall), *candidates = heaviest
+    limit = max(MIN_PROFILED_ROWS, overall / (2 * shuffle_partitions(frame.sparkSession)))
+    return [key for key, rows in candidates if rows >= limit]
+
+
+def _heaviest(hashes: DataFrame) -> list[tuple[int | None, int]]:
+    """The profiled rows in all, under a null key, and then those of the most frequent keys."""
+    identity = (hashes.semanticHash(), estimated_bytes(hashes), PROFILED_SHARE)
+    profile = _profiles.get(identity)
+    if profile is None:
+        counts = hashes.sample(PROFILED_SHARE, seed=0).rollup("key").agg(F.count("*").alias("rows"))
+        profile = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key")).take(1 + MAX_HOT_KEYS)
+        if len(_profiles) >= _MAX_PROFILES:
+            _profiles.clear()
+        _profiles[identity] = profile
+    return profile

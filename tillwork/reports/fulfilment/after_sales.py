@@ -178,8 +178,9 @@ def parcels_awaiting_pickup(
     customers = tables["partners"].select(
         "partner_id", F.rtrim("name").alias("customer"), *trimmed("phone")
     )
-    waiting = join_many(orders, parcels, "order_number", spread=("doc_id", "order_ref"))
-    return lookup(waiting, customers, "partner_id", spread=("doc_id", "order_ref")).select(
+    spread = ("doc_id", "order_ref")
+    waiting = join_many(orders, parcels, "order_number", spread=spread)
+    return lookup(waiting, customers, "partner_id", spread=spread, profile=orders).select(
         "order_ref", "doc_id", "waiting_since", "branch", "seller_code", "customer", "phone"
     )
 

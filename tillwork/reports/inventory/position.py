@@ -161,4 +161,4 @@ def _top_categories(tables: Tables) -> DataFrame:
             F.coalesce("parent", "top_category").alias("top_category"),
             F.col("grandparent").alias("above"),
         )
-    return as_dimension(tables, climbed.drop("above"))
+    return as_dimension(tables, climbed.drop("above"), "CATEGORY")

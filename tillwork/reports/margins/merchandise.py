@@ -142,7 +142,7 @@ def product_margin(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
     """Per item and unit: paid sales against confirmed purchases and cost, with average prices."""
     tables = open_tables(spark, source)
     is_sale, is_purchase = has_op(ops.SALES) & is_paid(), has_op(ops.PURCHASES) & is_confirmed()
-    trade = live_documents(tables, scope=scope).where(is_sale | is_purchase)
+    trade = live_documents(tables, (*ops.SALES, *ops.PURCHASES), scope).where(is_sale | is_purchase)
     sold = F.col("sold")
     traded = (
         lines_of(tables, trade, has_op(ops.SALES).alias("sold"))

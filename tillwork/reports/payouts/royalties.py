@@ -132,7 +132,8 @@ def _earning_documents(tables: Tables, scope: Scope) -> DataFrame:
         (has_op(INVOICES_WHEN_PAID) & is_paid())
         | (has_op(INVOICES_WITHOUT_STATUS) & F.col("payment_status").isNull())
     )
-    earning = live_documents(tables, scope=scope).where(on_order | on_invoice)
+    operations = (*ops.SALES, *INVOICES_WHEN_PAID, *INVOICES_WITHOUT_STATUS)
+    earning = live_documents(tables, operations, scope).where(on_order | on_invoice)
     return earning.select(
         "doc_id", "partner_id", first_label({"order": on_order}, "invoice").alias("basis")
     )

@@ -65,7 +65,8 @@ def tax_debits_and_credits(
     is_credit = (has_op(ops.PURCHASES) & is_confirmed()) | (
         has_op(CREDITED_RETURNS) & is_approved()
     )
-    taxed = live_documents(tables, scope=scope).where(is_debit | is_credit)
+    operations = (*TAXED_OUTBOUND, *ops.PURCHASES, *CREDITED_RETURNS)
+    taxed = live_documents(tables, operations, scope).where(is_debit | is_credit)
     taxed = taxed.withColumn("side", first_label({"debit": is_debit}, "credit"))
     return (
         lookup(

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from tests.comparison import connect, read_statement
 from tests.large_tables import treated_as_large
-from tests.shops import code, line, order, stock, values
+from tests.shops import add_file, code, line, order, stock, values
 from tests.unruly_shop import write_unruly_shop
 from tillwork import Tables
-from tillwork.maintenance import datasets, invoices, partners, reservations, signups
+from tillwork.maintenance import (
+    datasets,
+    invoices,
+    partners,
+    reservations,
+    signups,
+    statistics,
+    storefronts,
+)
 from tillwork.maintenance.validation import (
     RuleViolation,
     require_valid_products,
@@ -165,7 +173,12 @@ def test_landing_no_documents_gives_empty_tables(spark, shop, out):
 
 
 @pytest.mark.parametrize(
-    "job", [invoices.repair_invoices_without_freight, reservations.reopen_orders]
+    "job",
+    [
+        invoices.repair_invoices_without_freight,
+        reservations.reopen_orders,
+        partners.merge_duplicate_partners,
+    ],
 )
 def test_landed_tables_are_changed_in_the_same_way(spark, unruly, tmp_path, job):
     database = connect(unruly, "TABLE")
@@ -198,6 +211,66 @@ def test_a_repair_rewrites_only_the_months_it_concerns_and_keeps_extra_columns(s
     assert Tables(spark, out).paths()["doc_headers"] == repaired.paths()["doc_headers"]
 
 
+def test_months_stay_apart_through_two_repairs_in_a_row(spark, shop, out):
+    refused = {"op": 550, "freight": 5, "einvoice_status": "R"}
+    headers = [order(n, doc_date=f"2017-0{(n + 1) // 2}-10", **refused) for n in (1, 2, 3, 5)]
+    datasets.load_document_tables(spark, shop(doc_headers=headers), out)
+
+    def repair(*doc_ids: int) -> list[bool]:
+        before = Tables(spark, out).paths()["doc_headers"]
+        chosen = spark.createDataFrame([(n,) for n in doc_ids], "doc_id bigint")
+        invoices.repair_invoices_without_freight(spark, out, chosen, out)
+        after = Tables(spark, out).paths()["doc_headers"]
+        assert [part[-10:] for part in after] == ["2017-01-01", "2017-02-01", "2017-03-01"]
+        return [old != new for old, new in zip(before, after)]
+
+    assert repair(1, 3) == [True, True, False]
+    assert repair(2) == [True, False, False]
+    assert values(Tables(spark, out)["doc_headers"].where("freight > 0"), "doc_id") == [(5,)]
+
+
+def test_a_second_job_may_not_undo_the_first_but_a_rerun_may_replace_itself(spark, shop, out):
+    source = shop(products=[{"product_id": 1}])
+    for _ in range(2):
+        storefronts.flag_catalog_changes(spark, source, out)
+    with pytest.raises(FileExistsError, match="would undo the changes by flag_catalog_changes"):
+        statistics.refresh_slot_conversion(spark, source, out_dir=out)
+
+    statistics.refresh_slot_conversion(spark, out, out_dir=out)
+    with pytest.raises(FileExistsError, match="changes by refresh_slot_conversion"):
+        storefronts.flag_catalog_changes(spark, source, out)
+
+
+def test_stock_changes_do_not_hide_catalog_edits_even_late_ones(spark, shop, out):
+    def edit(product_id: int, day: int) -> dict[str, object]:
+        return {"product_id": product_id, "kind": "IMAGE", "logged_at": f"2017-12-0{day}"}
+
+    source = shop(
+        products=[{"product_id": n, "sync": {"modified_at": "2017-12-02"}} for n in (1, 2, 3)],
+        doc_headers=[order(1, changed_at="2017-12-05")],
+        doc_lines=[line(1, n, n) for n in (1, 2, 3)] + [line(2, 1, 2)],
+        product_history=[edit(1, 3), edit(3, 1)],
+    )
+    assert values(storefronts.flag_catalog_changes(spark, source), "product_id") == [(1,)]
+
+    assert storefronts.propagate_stock_changes(spark, source, out).count() == 3
+    add_file(source, "doc_headers", [order(2, changed_at="2017-12-08")])
+    assert storefronts.propagate_stock_changes(spark, out, out).count() == 1
+    add_file(source, "product_history", [edit(2, 4)])
+    assert values(storefronts.flag_catalog_changes(spark, out, out), "product_id") == [(1,), (2,)]
+
+
+def test_a_merge_can_hand_over_every_reference_to_a_partner(spark, shop, out):
+    source = shop(
+        partners=[{"partner_id": n, "tax_id": "1"} for n in (1, 2)],
+        order_control=[{"order_ref": "a", "partner_id": 2}, {"order_ref": "b", "partner_id": 3}],
+        products=[{"product_id": 9, "author_id": 2}],
+    )
+    partners.merge_duplicate_partners(spark, source, out_dir=out, all_references=True)
+    assert values(Tables(spark, out)["order_control"], "partner_id") == [(1,), (3,)]
+    assert values(Tables(spark, out)["products"], "author_id") == [(1,)]
+
+
 def test_mistyped_documents_are_not_landed(spark, shop, out):
     tables = Tables(spark, shop(doc_headers=[order(1)]))
     mistyped = {

@@ -42,12 +42,20 @@ def test_a_report_and_its_detail_are_published_side_by_side(spark, source, out):
         spark, source, "commission_on_orders", where="seller_code = 8", out_dir=out
     )
     published = Tables(spark, out)
-    assert published.paths().keys() == {"commission_on_orders", "order_commission_statement"}
-    assert (
-        values(rows, "seller_code")
-        == values(published["commission_on_orders"], "seller_code")
-        == [(8,)]
-    )
+    selection = "commission_on_orders_selection"
+    assert published.paths().keys() == {selection, "order_commission_statement"}
+    assert values(rows, "seller_code") == values(published[selection], "seller_code") == [(8,)]
+
+
+def test_drilling_into_a_shared_table_leaves_it_whole_and_it_is_written_once(spark, shop, out):
+    source = shop(products=[{"product_id": n, "unit": "UN"} for n in (1, 2)])
+    run_named_report(spark, source, "stock_availability", out_dir=out)
+    assert len(list(Path(out).glob("*/stock_availability.parquet"))) == 1
+
+    run_named_report(spark, source, "stock_availability", where="product_id = 2", out_dir=out)
+    published = Tables(spark, out)
+    assert values(published["stock_availability"], "product_id") == [(1,), (2,)]
+    assert values(published["stock_availability_selection"], "product_id") == [(2,)]
 
 
 def test_a_seller_can_be_restricted_to_their_own_book(spark, source):

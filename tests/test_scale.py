@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from tests.comparison import assert_matches_sql, connect
-from tests.shops import plan_of, same_rows
+from tests.shops import code, line, order, plan_of, same_rows, stock, values
 from tillwork import Period, Scope, Tables
+from tillwork.maintenance import storefronts
 from tillwork.maintenance.datasets import load_document_tables
 from tillwork.maintenance.subscriptions import import_subscriptions
 from tillwork.model import code_lists
+from tillwork.model.stock import with_own_availability
+from tillwork.operators.sizing import hot_key_hashes
 from tillwork.plans.expected_sql import expected_sql
 from tillwork.reports.finance.ledger import income_statement
+from tillwork.reports.margins.merchandise import product_margin
 from tillwork.reports.marketing.media import media_frequency
+from tillwork.reports.payouts import royalties
 from tillwork.reports.purchasing.suppliers import supplier_best_sellers
 from tillwork.reports.sales.orders import sales_by_seller
 from tillwork.reports.sales.products import sales_by_product
+from tillwork.reports.tax.assessment import tax_debits_and_credits
 from tillwork.sources.databases import save_to_database
 
 MARCH = Scope(Period(date(2017, 3, 1), date(2017, 3, 31)))
@@ -98,3 +105,57 @@ def test_an_import_appends_to_landed_tables_and_reports_read_both(spark, sample,
         )
         > 0
     )
+
+
+def test_a_report_on_one_month_opens_only_that_months_live_files(spark, sample, out):
+    load_document_tables(spark, sample, out)
+    report = sales_by_product(spark, out, MARCH)
+    opened = {match[0] for path in report.inputFiles() if (match := re.search("doc_.*/", path))}
+    assert opened == {
+        f"{table}.parquet/destination=live/month=2017-03-01/"
+        for table in ("doc_headers", "doc_lines")
+    }
+    assert same_rows(report, sales_by_product(spark, sample, MARCH))
+
+
+def test_operations_reach_the_header_scan_beside_conditions_that_cannot(spark, sample):
+    earning = royalties._earning_documents(Tables(spark, sample), Scope())
+    for report in (product_margin(spark, sample), tax_debits_and_credits(spark, sample), earning):
+        assert re.search(r"PushedFilters: .*[\[ ]In\(op,", scan_of("doc_headers", report))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_small_kind_of_code_is_broadcast_however_many_streets_there_are(spark, shop, monkeypatch):
+    streets = [code("STREET", n, name=f"Rua {n}") for n in range(100)]
+    source = shop(code_lists=[code("SELLER", 7, name="Ana"), *streets])
+    monkeypatch.setattr(code_lists, "BROADCAST_LIMIT_BYTES", 1000)
+    assert "BroadcastHashJoin" in plan_of(sales_by_seller(spark, source))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_column_is_profiled_only_once(spark, sample):
+    hot = hot_key_hashes(Tables(spark, sample)["doc_lines"], ["product_id"])
+    lines = Tables(spark, sample)["doc_lines"]
+    with patch.object(type(lines), "take", side_effect=AssertionError("profiled again")):
+        assert hot_key_hashes(lines, ["product_id"]) == hot != []
+
+
+def test_stock_changes_are_read_only_from_the_oldest_sync_on(spark, shop):
+    synced = [{"product_id": n, "sync": {"modified_at": f"2017-12-0{n}"}} for n in (3, 4)]
+    tables = Tables(spark, shop(products=synced, doc_headers=[order(1)], doc_lines=[line(1, 1, 3)]))
+    lines = storefronts._lines_since_sync(tables, tables["products"])
+    assert "GreaterThan(changed_at,2017-12-03" in scan_of("doc_headers", lines)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_few_products_read_only_their_own_and_their_components_stock(spark, shop):
+    source = shop(
+        products=[{"product_id": 5, "unit": "KT"}],
+        kit_components=[{"kit_id": 5, "component_id": 6, "quantity": 2}],
+        stock_levels=[stock(n, 9) for n in range(10)],
+    )
+    tables = Tables(spark, source)
+    found = with_own_availability(tables, tables["products"])
+    pushed = "GreaterThanOrEqual(product_id,5), LessThanOrEqual(product_id,6)"
+    assert pushed in scan_of("stock_levels", found)
+    assert values(found, "product_id", "available") == [(5, 4)]

@@ -84,9 +84,12 @@ def test_a_job_that_started_from_an_older_state_does_not_undo_a_newer_one(spark,
     source = shop(doc_headers=[order(1)])
     slow, fast = Tables(spark, source), Tables(spark, source)
     publish_table("some_report", spark.range(1), source)
-    with next_snapshot(fast, source) as release:
+    with next_snapshot(fast, source, "repair") as release:
         release.write("doc_headers", fast.stored("doc_headers").limit(0))
-    with pytest.raises(FileExistsError, match="changed doc_headers"), next_snapshot(slow, source):
+    with (
+        pytest.raises(FileExistsError, match="changed doc_headers"),
+        next_snapshot(slow, source, "repair"),
+    ):
         pass
     assert Tables(spark, source)["doc_headers"].isEmpty()
 
@@ -111,7 +114,7 @@ def test_a_snapshot_is_complete_whatever_the_source(spark, shop, out, as_frames)
     tables = Tables(spark, shop(doc_headers=[order(1)], partners=[{"partner_id": 9}]))
     if as_frames:
         tables = Tables(spark, {name: tables.stored(name) for name in ("doc_headers", "partners")})
-    with next_snapshot(tables, out) as release:
+    with next_snapshot(tables, out, "repair") as release:
         release.append("doc_headers", as_rows_of("doc_headers", spark.range(2, 3).toDF("doc_id")))
     snapshot = Tables(spark, out)
     assert values(snapshot.stored("doc_headers"), "doc_id") == [(1,), (2,)]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from random import Random
 
@@ -14,11 +16,15 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_matches_sql, connect
 from tests.shops import add_file, event, line, order, stock, values
 from tests.unruly_shop import write_unruly_shop
+from tillwork import Tables
 from tillwork.plans.expected_sql import expected_sql
+from tillwork.reports.fulfilment.warehouse import warehouse_throughput
+from tillwork.sources.releases import publish_table
 from tillwork.sources.schemas import BACK_OFFICE_SCHEMAS
 from tillwork.streaming.catalog_sync import CATALOG_SYNC, stream_catalog_sync
 from tillwork.streaming.dashboards import (
     ORDER_BACKLOG,
+    WAREHOUSE_THROUGHPUT,
     stream_daily_sales,
     stream_order_backlog,
     stream_warehouse_throughput,
@@ -89,26 +95,78 @@ def test_orders_enter_and_leave_the_backlog_and_never_return(spark, shop, out):
     assert values(ORDER_BACKLOG.read(spark, out), "order_number") == [(3,)]
 
 
-def test_a_running_stream_picks_up_files_as_they_arrive(spark, shop, out):
-    source = shop(order_events=[event(1, "I")])
-
-    def backlog_reaches(size: int) -> bool:
-        deadline = time.monotonic() + 60
-        while ORDER_BACKLOG.read(spark, out).count() != size and time.monotonic() < deadline:
-            time.sleep(0.2)
-        return time.monotonic() < deadline
-
+@contextmanager
+def running(spark, job, source: str, out: str) -> Iterator[Callable[[], None]]:
+    """Run a job until the block ends. Yields a function that waits for it to catch up."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(stream_order_backlog, spark, source, out, interval="100 milliseconds")
+        outcome = pool.submit(job, spark, source, out, interval="100 milliseconds")
+        while not spark.streams.active and not outcome.done():
+            time.sleep(0.05)
         try:
-            assert backlog_reaches(1)
-            add_file(source, "order_events", [event(2, "I")])
-            assert backlog_reaches(2)
+            yield spark.streams.active[0].processAllAvailable
         finally:
             for query in spark.streams.active:
-                query.processAllAvailable()
                 query.stop()
-    assert values(running.result(), "order_number") == [(1,), (2,)]
+    outcome.result()
+
+
+def test_a_running_stream_picks_up_files_and_keeps_its_state_in_rocksdb(spark, shop, out):
+    source = shop(order_events=[event(1, "I")])
+    with running(spark, stream_order_backlog, source, out) as catch_up:
+        catch_up()
+        assert values(ORDER_BACKLOG.read(spark, out), "order_number") == [(1,)]
+        add_file(source, "order_events", [event(2, "I")])
+        catch_up()
+    assert values(ORDER_BACKLOG.read(spark, out), "order_number") == [(1,), (2,)]
+    assert "RocksDB" in next(Path(out).glob("*/_checkpoint/offsets/0")).read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_events_and_their_headers_count_in_either_order_while_the_stream_runs(spark, shop, out):
+    source = shop(order_events=[event(1, "I", doc_id=1), event(3, "I", doc_id=3)])
+    with running(spark, stream_warehouse_throughput, source, out) as catch_up:
+        catch_up()
+        add_file(source, "doc_headers", [order(1), order(2)])
+        catch_up()
+        assert values(WAREHOUSE_THROUGHPUT.read(spark, out)) == [("2017-12-01", 1, 0, "behind")]
+        add_file(source, "order_events", [event(2, "V", doc_id=2), event(1, "I", doc_id=1)])
+        catch_up()
+    assert values(WAREHOUSE_THROUGHPUT.read(spark, out)) == [("2017-12-01", 1, 1, "level")]
+
+    add_file(source, "doc_headers", [order(3)])
+    resumed = stream_warehouse_throughput(spark, source, out)
+    assert values(resumed) == values(warehouse_throughput(spark, source))
+    assert values(resumed) == [("2017-12-01", 2, 1, "behind")]
+
+
+def test_pending_events_are_tried_again_against_published_headers(spark, shop, out):
+    source = shop(order_events=[event(1, "I", doc_id=1)])
+    publish_table("doc_headers", Tables(spark, source)["doc_headers"], source)
+    assert stream_warehouse_throughput(spark, source, out).isEmpty()
+
+    publish_table("doc_headers", Tables(spark, shop(doc_headers=[order(1)]))["doc_headers"], source)
+    add_file(source, "order_events", [event(1, "V", doc_id=1)])
+    assert values(stream_warehouse_throughput(spark, source, out)) == [
+        ("2017-12-01", 1, 1, "level")
+    ]
+
+
+def test_headers_and_their_lines_flag_products_in_either_order(spark, shop, out):
+    source = shop(
+        products=[{"product_id": n, "sync": {"available": 0}} for n in (1, 2, 3, 4)],
+        doc_headers=[order(1, changed_at="2017-12-01")],
+        doc_lines=[line(1, 1, 1), line(2, 1, 3), line(9, 1, 4)],
+    )
+    with running(spark, stream_catalog_sync, source, out) as catch_up:
+        catch_up()
+        add_file(source, "doc_lines", [line(1, 2, 2)])
+        add_file(source, "doc_headers", [order(2, changed_at="2017-12-02")])
+        catch_up()
+    assert values(CATALOG_SYNC.read(spark, out), "product_id", "stock_dirty", "modified_at") == [
+        (1, True, "2017-12-01 00:00:00"),
+        (2, True, "2017-12-01 00:00:00"),
+        (3, True, "2017-12-02 00:00:00"),
+    ]
 
 
 def test_only_a_stock_change_renews_the_stored_availability(spark, shop, out):

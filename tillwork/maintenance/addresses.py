@@ -33,7 +33,7 @@ def conform_signup_addresses(
     """
     tables = open_tables(spark, source)
     coded, new_entries = code_addresses(tables, pending_signups(tables.stored("signups")), as_of)
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "conform_signup_addresses") as release:
         release.append("code_lists", new_entries)
     return coded.select("subscription_id", *ADDRESS_CODES)
 
@@ -52,14 +52,17 @@ def code_addresses(tables: Tables, signups: DataFrame, as_of: date) -> tuple[Dat
     known = _known_places(tables)
     by_postcode = _place(F.lit("POSTCODE"), "postcode", "state")
     coded = signups.withColumns({code: F.lit(None).cast("int") for code in typed})
-    for code, place in [("city_code", by_postcode), *typed.items()]:
-        coded = _fill_code(coded.withColumn("place", place).join(known, "place", "left"), code)
 
+    def filled(coded: DataFrame, code: str, place: Column, places: DataFrame) -> DataFrame:
+        placed, profile = coded.withColumn("place", place), signups.withColumn("place", place)
+        found = lookup(placed, places, "place", spread="subscription_id", profile=profile)
+        return _fill_code(found, code)
+
+    for code, place in [("city_code", by_postcode), *typed.items()]:
+        coded = filled(coded, code, place, known)
     created = _number_new_places(tables, coded, typed)
     for code, place in typed.items():
-        placed, profile = coded.withColumn("place", place), signups.withColumn("place", place)
-        found = lookup(placed, created, "place", spread="subscription_id", profile=profile)
-        coded = _fill_code(found, code)
+        coded = filled(coded, code, place, created)
     new_entries = created.select("place.*", "code", midnight(as_of).alias("version"))
     return coded, as_rows_of("code_lists", new_entries)
 
@@ -77,9 +80,10 @@ def _place(kind: Column, name: str, state: str) -> Column:
 
 def _known_places(tables: Tables) -> DataFrame:
     stands_for = F.when(F.col("kind") == "POSTCODE", F.col("parent_code")).otherwise(F.col("code"))
-    stored = latest_entries(tables, "POSTCODE", *ADDRESS_CODES.values())
+    kinds = ("POSTCODE", *ADDRESS_CODES.values())
+    stored = latest_entries(tables, *kinds)
     by_place = stored.groupBy(_place(F.col("kind"), "name", "tag").alias("place"))
-    return as_dimension(tables, by_place.agg(F.max(stands_for).alias("code")))
+    return as_dimension(tables, by_place.agg(F.max(stands_for).alias("code")), *kinds)
 
 
 def _fill_code(found: DataFrame, code: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwork.model.documents import is_live
 from tillwork.model.pricing import MEASUREMENT_KINDS
 from tillwork.operators.joins import lookup
 from tillwork.scope import DEFAULT_AS_OF
+from tillwork.sources.layout import LAYOUT, month_folders
 from tillwork.sources.locations import Location
 from tillwork.sources.releases import OutDir, next_snapshot, publish_tables
 from tillwork.sources.schemas import BACK_OFFICE_SCHEMAS, QUARANTINE, as_rows_of
@@ -22,8 +23,6 @@ from tillwork.sources.tables import Source, fold_letter_codes, open_tables
 # Kinds in the code lists that tie an installation to real storefronts and carriers.
 CONFIGURATION_KINDS = ("STORE", "LABEL_RANGE")
 
-_LANDING_PARTITIONS = ("destination", "month")
-
 
 def load_document_tables(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
     """Land raw headers and lines: check their schemas, fold their codes and divide them by month.
@@ -37,26 +36,25 @@ def load_document_tables(spark: SparkSession, source: Source, out_dir: OutDir =
     headers, lines = tables.stored("doc_headers"), tables.stored("doc_lines")
     if QUARANTINE in tables.paths():
         lines = lines.unionByName(tables.stored(QUARANTINE), allowMissingColumns=True)
-    headers = headers.withColumns(
-        {"destination": first_label({"live": is_live()}, "archive"), "month": month_of("doc_date")}
-    )
-    routes = headers.select("doc_id", *_LANDING_PARTITIONS)
+    headers = with_layout(headers)
+    routes = headers.select("doc_id", *LAYOUT)
     lines = lookup(lines, routes, "doc_id", spread="line_no").fillna({"destination": "quarantine"})
 
     # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
     routed = {"doc_headers": headers, "doc_lines": lines}
     routed = {
-        name: fold_letter_codes(name, rows).hint("rebalance", *_LANDING_PARTITIONS)
+        name: fold_letter_codes(name, rows).hint("rebalance", *LAYOUT)
         for name, rows in routed.items()
     }
-    with next_snapshot(tables, out_dir) as release:
-        landed = release.write_all(routed, partition_by=_LANDING_PARTITIONS)
+    with next_snapshot(tables, out_dir, "load_document_tables") as release:
+        landed = release.write_all(routed, partition_by=LAYOUT)
         roots = {name: Location(spark, release.replaced[name][0]) for name in landed}
-        release.replaced |= {name: _months(root, "live", "archive") for name, root in roots.items()}
-        release.replaced[QUARANTINE] = _months(roots["doc_lines"], "quarantine")
+        for name, root in roots.items():
+            release.replaced[name] = month_folders(root, "live", "archive")
+        release.replaced[QUARANTINE] = month_folders(roots["doc_lines"], "quarantine")
 
     def control_totals(name: str, amount: str) -> DataFrame:
-        partitions = landed[name].groupBy(F.lit(name).alias("table_name"), *_LANDING_PARTITIONS)
+        partitions = landed[name].groupBy(F.lit(name).alias("table_name"), *LAYOUT)
         return partitions.agg(
             F.count("*").alias("row_count"), sum_amount(amount, empty=0).alias("amount")
         )
@@ -64,6 +62,12 @@ def load_document_tables(spark: SparkSession, source: Source, out_dir: OutDir =
     return control_totals("doc_headers", "total").unionByName(control_totals("doc_lines", "amount"))
 
 
+def with_layout(headers: DataFrame) -> DataFrame:
+    """Add the ``destination`` and ``month`` under which each document is stored."""
+    destination = first_label({"live": is_live()}, "archive")
+    return headers.withColumns({"destination": destination, "month": month_of("doc_date")})
+
+
 def sanitized_staging_copy(
     spark: SparkSession,
     source: Source,
@@ -101,12 +105,6 @@ def sanitized_staging_copy(
     return _row_counts(spark, source_rows=originals, copied_rows=copies)
 
 
-def _months(landed: Location, *destinations: str) -> list[str]:
-    """The month folders of some destinations. As parts of a table, each can be replaced alone."""
-    folders = [landed / f"destination={destination}" for destination in destinations]
-    return [f"{folder.uri}/{month}" for folder in folders for month in folder.names()]
-
-
 def _row_counts(spark: SparkSession, **sides: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count on each side, from a single job."""
     # A row that belongs to no side keeps an empty table in the result.

@@ -48,7 +48,7 @@ def repair_invoices_without_freight(
     header_repairs = {name: F.col(f"change.{name}") for name in ("total", "icms_base", "icms")}
     header_repairs |= {name: F.lit(0) for name in ("freight", "freight_icms_base", "freight_icms")}
 
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "repair_invoices_without_freight") as release:
         headers = rows_to_rewrite(tables, release, "doc_headers", invoices)
         lines = rows_to_rewrite(tables, release, "doc_lines", invoices)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.columns import first_label, or_zero
 from tillwork.functions.text import digits_key, match_key
+from tillwork.maintenance.parts import rows_to_rewrite
 from tillwork.model.documents import documents, is_live, live_documents
 from tillwork.model.order_flow import PLACED, main_flow
 from tillwork.operators.checkpoints import materialize
@@ -19,6 +20,14 @@ from tillwork.sources.tables import Source, Tables, open_tables
 # The tables whose rows move to the surviving partner, and what a merge calls their counts.
 REPOINTED_TABLES = {"doc_headers": "documents", "instalments": "entries"}
 
+# Every table that names a partner, with the column that does and the table's own key.
+PARTNER_REFERENCES = {
+    "doc_headers": ("partner_id", "doc_id"),
+    "instalments": ("partner_id", "entry_id"),
+    "order_control": ("partner_id", "order_ref"),
+    "products": ("author_id", "product_id"),
+}
+
 
 def partner_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of partners linked by equal tax ids or equal names, through chains of any length.
@@ -43,20 +52,25 @@ def partner_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     roots = connected_components(linked.where(F.col("high") != F.col("low"))).toDF("low", "root")
 
     members = lookup(linked, roots, "low", spread="partner_id")
-    members = members.select("partner_id", F.coalesce("root", "low").alias("group_id"))
+    members = materialize(members.select("partner_id", F.coalesce("root", "low").alias("group_id")))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = lookup(members, sizes, "group_id", "inner", spread="partner_id")
     return sized.select("partner_id", "group_id", "group_size")
 
 
 def merge_duplicate_partners(
-    spark: SparkSession, source: Source, pairs: DataFrame | None = None, out_dir: OutDir = None
+    spark: SparkSession,
+    source: Source,
+    pairs: DataFrame | None = None,
+    out_dir: OutDir = None,
+    all_references: bool = False,
 ) -> DataFrame:
     """Remove duplicate partners and hand their documents and instalments to the survivors.
 
     By default partners are duplicates when the digits of their tax ids agree, and the lowest id
-    survives. Give ``pairs`` of ``partner_id`` and ``survivor_id`` to merge those instead. Returns
-    each removed partner with the number of rows that moved.
+    survives. Give ``pairs`` of ``partner_id`` and ``survivor_id`` to merge those instead. Set
+    ``all_references`` to hand over their shipping records and authorships too, which otherwise
+    still name the removed partner. Returns each of those with the number of rows that moved.
     """
     tables = open_tables(spark, source)
     partners = tables.stored("partners")
@@ -65,24 +79,16 @@ def merge_duplicate_partners(
         counts = tables[table].groupBy("partner_id").agg(F.count("*").alias(moved))
         merges = merges.join(counts, "partner_id", "left").withColumn(moved, or_zero(moved))
 
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "merge_duplicate_partners") as release:
         merges = release.write("merged_partners", merges)
-        to_survivor = {"partner_id": F.col("change.survivor_id")}
-        release.write_all(
-            {
-                "doc_headers": update_rows(
-                    tables.stored("doc_headers"), merges, "partner_id", to_survivor, spread="doc_id"
-                ),
-                "instalments": update_rows(
-                    tables.stored("instalments"),
-                    merges,
-                    "partner_id",
-                    to_survivor,
-                    spread="entry_id",
-                ),
-                "partners": partners.join(merges, "partner_id", "left_anti"),
-            }
-        )
+        changed = {"partners": partners.join(merges, "partner_id", "left_anti")}
+        for table in PARTNER_REFERENCES if all_references else REPOINTED_TABLES:
+            column, key = PARTNER_REFERENCES[table]
+            rows = rows_to_rewrite(tables, release, table, merges.select("partner_id"), [column])
+            moves = merges.withColumnRenamed("partner_id", column)
+            to_survivor = {column: F.col("change.survivor_id")}
+            changed[table] = update_rows(rows, moves, column, to_survivor, spread=key)
+        release.write_all(changed)
     return merges
 
 
@@ -131,7 +137,7 @@ def backfill_order_customers(
     """
     tables = open_tables(spark, source)
     control = tables.stored("order_control")
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "backfill_order_customers") as release:
         candidates = release.write(
             "order_customer_candidates", order_customer_candidates(spark, tables)
         )

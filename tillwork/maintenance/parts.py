@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import join_selection
+from tillwork.sources.layout import layout_columns
 from tillwork.sources.locations import Location
 from tillwork.sources.releases import Release
 from tillwork.sources.tables import Tables, read_paths
@@ -24,29 +25,35 @@ def rows_to_rewrite(
     tables: Tables,
     release: Release,
     name: str,
-    doc_ids: DataFrame,
+    ids: DataFrame,
     columns: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """All stored rows of the parts in which one of the documents occurs in one of the columns.
+    """All stored rows of the parts in which one of the ids occurs in one of the columns.
 
-    What the release next writes under the table's name replaces just those parts.
+    What the release next writes under the table's name replaces just those parts. Rows of a landed
+    table come with their destination and month, by which they are divided again.
     """
     stored, parts = tables.stored(name), tables.paths().get(name, [])
-    if len(parts) < 2:
+    if len(parts) < 2 and not tables.is_landed(name):
         return stored
-    located = tables.spark.read.schema(stored.schema).parquet(*parts, recursiveFileLookup=True)
-    folders = {folder for column in columns for folder in _folders_with(located, column, doc_ids)}
+    reader = tables.spark.read.schema(stored.schema).option("recursiveFileLookup", True)
+    located = reader.parquet(*parts)
+    folders = {folder for column in columns for folder in _folders_with(located, column, ids)}
     touched = {part for folder in folders for part in _parts_at(folder, parts)}
 
     release.replace_only(name, touched)
-    return read_paths(tables.spark, [part for part in parts if part in touched], stored.schema)
+    parts = [part for part in parts if part in touched]
+    if not tables.is_landed(name):
+        return read_paths(tables.spark, parts, stored.schema)
+    rows = reader.parquet(*parts) if parts else located.where(F.lit(False))
+    return rows.withColumns(layout_columns(F.col("_metadata.file_path")))
 
 
-def _folders_with(located: DataFrame, column: str, doc_ids: DataFrame) -> list[str]:
-    """The folders whose files mention one of the documents. This reads a single column."""
-    mentions = located.select(F.col(column).alias("doc_id"), "_metadata.file_path")
+def _folders_with(located: DataFrame, column: str, ids: DataFrame) -> list[str]:
+    """The folders whose files mention one of the ids. This reads a single column."""
+    mentions = located.select(column, "_metadata.file_path")
     files = (
-        join_selection(mentions, doc_ids, "doc_id", spread="file_path")
+        join_selection(mentions, ids.toDF(column), column, spread="file_path")
         .select("file_path")
         .distinct()
     )

@@ -45,7 +45,7 @@ def recompute_reserved_stock(
         .withColumns({"reserved": reserved, "changed": ~reserved.eqNullSafe(F.col("old_reserved"))})
         .drop("reservation")
     )
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "recompute_reserved_stock") as release:
         recomputed = release.write("recomputed_reservations", recomputed)
         affected = (
             (recomputed if flag_unchanged else recomputed.where("changed"))
@@ -80,7 +80,7 @@ def reopen_orders(
     else:
         orders = closed.join(doc_ids, "doc_id", "left_semi")
 
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "reopen_orders") as release:
         orders = release.write("reopened_orders", orders.select("doc_id"))
         restocked = release.write("restocked_rows", _restocked_rows(tables, orders))
         reactivated = restocked.where("reactivated").select("product_id").distinct()

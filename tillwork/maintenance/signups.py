@@ -74,7 +74,7 @@ def requeue_lost_imports(
     else:
         lost = done.join(subscription_ids.select("subscription_id").distinct(), "subscription_id")
 
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "requeue_lost_imports") as release:
         states = update_rows(
             signups.withColumn("requeued", F.lit(False)),
             release.write("requeued_signups", lost),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import rounded_ratio
 from tillwork.model.code_lists import daily_values
 from tillwork.model.products import tv_slots
-from tillwork.sources.releases import OutDir, next_snapshot
+from tillwork.scope import DEFAULT_AS_OF
+from tillwork.sources.releases import OutDir, next_snapshot, publish_table
 from tillwork.sources.schemas import STORED_QUANTITY, as_rows_of
 from tillwork.sources.tables import Source, open_tables
 
@@ -33,11 +36,35 @@ def carry_forward_statistics(
         .withColumn("day", F.explode(F.sequence("source_day", "valid_until")))
     )
     copies = days.where(F.col("day") > F.col("source_day")).withColumn("version", F.col("day"))
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "carry_forward_statistics") as release:
         release.append("code_lists", as_rows_of("code_lists", copies))
     return days.select(F.col("code").alias("counter"), "day", "amount", "source_day")
 
 
+def rebuild_subscriber_statistics(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, out_dir: OutDir = None
+) -> DataFrame:
+    """The subscription site's accounts per level and state on every day, from their histories.
+
+    On a day, an account is in the state that ends next after it. Only entries into a state and
+    exits from it are counted; days are filled in afterwards. Publishes ``subscriber_statistics``.
+    """
+    spells = _state_spells(open_tables(spark, source)["partners"], as_of + timedelta(days=1))
+    group = ["access_level", "state"]
+    change = F.explode(F.create_map("since", F.lit(1), "until", F.lit(-1))).alias("since", "change")
+    changes = spells.select(*group, change).groupBy(*group, "since").agg(
+        F.sum("change").alias("net")
+    )
+
+    in_time = Window.partitionBy(*group).orderBy("since")
+    levels = changes.withColumns(
+        {"accounts": F.sum("net").over(in_time), "until": F.lead("since").over(in_time)}
+    )
+    every_day = F.explode(F.sequence("since", F.date_sub("until", 1))).alias("day")
+    days = levels.where("accounts > 0").select(every_day, *group, "accounts")
+    return publish_table("subscriber_statistics", days, out_dir)
+
+
 def refresh_slot_conversion(
     spark: SparkSession, source: Source, out_dir: OutDir = None
 ) -> DataFrame:
@@ -51,7 +78,7 @@ def refresh_slot_conversion(
         "tv_slots",
         lambda slot: slot.withField("conversion", _conversion(slot.calls, slot.order_count)),
     )
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "refresh_slot_conversion") as release:
         release.write("products", products.withColumn("tv_slots", refreshed))
 
     conversion = _conversion(F.col("calls"), F.col("order_count"))
@@ -66,3 +93,22 @@ def refresh_slot_conversion(
 def _conversion(calls: Column, orders: Column) -> Column:
     per_100_calls = rounded_ratio(orders.cast("bigint") * 100, calls, places=4)
     return F.when((calls == 0) | (orders == 0), 0).otherwise(per_100_calls).cast(STORED_QUANTITY)
+
+
+def _state_spells(partners: DataFrame, tomorrow: date) -> DataFrame:
+    """The days ``since`` which and ``until`` before which an account was in each of its states."""
+    states = partners.where(F.col("registered_at").isNotNull()).select(
+        "partner_id",
+        "access_level",
+        F.col("registered_at").cast("date").alias("registered_on"),
+        F.posexplode("access_states").alias("place", "spell"),
+    )
+    until = F.least(F.col("spell.ended_at").cast("date"), F.lit(tomorrow))
+    in_turn = Window.partitionBy("partner_id").orderBy(
+        F.asc_nulls_last("spell.ended_at"), F.desc("place")
+    )
+    since = F.greatest(F.lag(until).over(in_turn), "registered_on")
+    spells = states.select(
+        "access_level", "spell.state", since.alias("since"), until.alias("until")
+    )
+    return spells.where("since < until")

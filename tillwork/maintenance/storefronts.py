@@ -6,19 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import is_true
-from tillwork.model.stock import stock_touches, with_availability
+from tillwork.model.documents import lines_of, lines_with
+from tillwork.model.stock import stock_touches, with_own_availability
+from tillwork.operators.checkpoints import materialize
+from tillwork.operators.joins import join_selection, lookup
 from tillwork.operators.updates import update_rows
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.schemas import STORED_QUANTITY
-from tillwork.sources.tables import Source, open_tables
+from tillwork.sources.tables import Source, Tables, open_tables
 
 # The kinds of catalog change that storefronts have to be told about.
 STOREFRONT_CHANGES = ("IMAGE", "CROSS_SELL")
 
+# A stock change moves ``sync.modified_at`` forward without telling storefronts of any edit. This
+# table keeps the time it was moved from, ``catalog_synced_at``, for as long as it is ``moved_to``.
+CATALOG_SYNC_TIMES = "catalog_sync_times"
 
-def is_unsynced(moment: str) -> Column:
+
+def is_unsynced(moment: str, since: str = "sync.modified_at") -> Column:
     """The product is on a storefront, and that has not heard of it since before this moment."""
-    last_sync = F.col("sync.modified_at")
+    last_sync = F.col(since)
     return (
         F.col("sync").isNotNull()
         & F.col(moment).isNotNull()
@@ -31,6 +38,19 @@ def shows_stock() -> Column:
     return ~is_true("may_go_negative")
 
 
+def with_catalog_sync_time(tables: Tables, products: DataFrame) -> DataFrame:
+    """Add ``catalog_synced_at``: up to when storefronts know a product's images and cross-sells."""
+    last_sync = F.col("sync.modified_at")
+    if CATALOG_SYNC_TIMES not in tables:
+        return products.withColumn("catalog_synced_at", last_sync)
+    remembered = F.when(F.col("moved_to") == last_sync, F.col("catalog_synced_at"))
+    return (
+        products.join(tables[CATALOG_SYNC_TIMES], "product_id", "left")
+        .withColumn("catalog_synced_at", remembered.otherwise(last_sync))
+        .drop("moved_to")
+    )
+
+
 def storefront_edits(history: DataFrame) -> DataFrame:
     """The catalog changes that matter to storefronts, as ``product_id`` and ``edited_at``."""
     edits = history.where(F.col("kind").isin(*STOREFRONT_CHANGES))
@@ -46,31 +66,34 @@ def propagate_stock_changes(
     """
     tables = open_tables(spark, source)
     products = tables.stored("products")
-    stale = (
-        tables["products"]
-        .join(stock_touches(tables, tables["doc_headers"]), "product_id")
-        .where(shows_stock() & is_unsynced("touched_at"))
-    )
-    refreshed = with_availability(tables, stale).select(
+    shown = tables["products"].where(shows_stock() & F.col("sync").isNotNull())
+    touches = stock_touches(tables, _lines_since_sync(tables, shown))
+    stale = shown.select("product_id", "unit", "sync").join(touches, "product_id")
+    stale = materialize(with_catalog_sync_time(tables, stale.where(is_unsynced("touched_at"))))
+    refreshed = with_own_availability(tables, stale).select(
         "product_id", "touched_at", F.col("sync.available").alias("old_available"), "available"
     )
+    times = stale.select("product_id", "catalog_synced_at", F.col("touched_at").alias("moved_to"))
+    if CATALOG_SYNC_TIMES in tables:
+        times = times.unionByName(tables[CATALOG_SYNC_TIMES].join(stale, "product_id", "left_anti"))
     sync = (
         F.col("sync")
         .withField("available", F.col("change.available").cast(STORED_QUANTITY))
         .withField("stock_dirty", F.lit(True))
         .withField("modified_at", F.col("change.touched_at"))
     )
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "propagate_stock_changes") as release:
         refreshed = release.write("refreshed_availability", refreshed)
-        release.write("products", update_rows(products, refreshed, "product_id", {"sync": sync}))
+        products = update_rows(products, refreshed, "product_id", {"sync": sync})
+        release.write_all({"products": products, CATALOG_SYNC_TIMES: times})
     return refreshed
 
 
 def flag_catalog_changes(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
     """Flag products whose images or cross-sells changed since their last sync.
 
-    Returns the newly flagged. Run it before :func:`propagate_stock_changes`, which moves the time
-    of the last sync forward.
+    Returns the newly flagged. It finds the same edits before and after
+    :func:`propagate_stock_changes`, however late their history rows arrive.
     """
     tables = open_tables(spark, source)
     products = tables.stored("products")
@@ -79,13 +102,38 @@ def flag_catalog_changes(spark: SparkSession, source: Source, out_dir: OutDir =
         .groupBy("product_id")
         .agg(F.max("edited_at").alias("edited_at"))
     )
-    flagged = products.join(edits, "product_id").where(
-        is_unsynced("edited_at") & ~is_true("sync.product_dirty")
+    flagged = with_catalog_sync_time(tables, products.join(edits, "product_id")).where(
+        is_unsynced("edited_at", since="catalog_synced_at") & ~is_true("sync.product_dirty")
     )
     sync = F.col("sync").withField("product_dirty", F.lit(True))
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "flag_catalog_changes") as release:
         flagged = release.write(
             "flagged_catalog_changes", flagged.select("product_id", "edited_at")
         )
         release.write("products", update_rows(products, flagged, "product_id", {"sync": sync}))
     return flagged
+
+
+def _lines_since_sync(tables: Tables, shown: DataFrame) -> DataFrame:
+    """The lines, with their header's ``changed_at``, that can be news for one of these products.
+
+    Headers are read only from the oldest sync on. Products that were never synced need their whole
+    history, which is looked up from the side of their lines.
+    """
+    last_sync = F.col("sync.modified_at")
+    oldest, never_synced = shown.agg(
+        F.min(last_sync).cast("string"), F.bool_or(last_sync.isNull())
+    ).first()
+    recent = tables["doc_headers"].where(F.col("changed_at") > F.lit(oldest).cast("timestamp_ntz"))
+    lines = lines_of(tables, recent, "changed_at").select("product_id", "changed_at")
+    if not never_synced:
+        return lines
+
+    new = shown.where(last_sync.isNull()).select("product_id")
+    kits = tables["kit_components"].join(new.toDF("kit_id"), "kit_id", "left_semi")
+    own = lines_with(tables, new.union(kits.select("component_id")).distinct())
+    own = materialize(own.select("doc_id", "product_id"))
+    headers = tables["doc_headers"].select("doc_id", "changed_at")
+    headers = join_selection(headers, own.select("doc_id").distinct(), "doc_id", spread="doc_id")
+    history = lookup(own, headers, "doc_id", "inner", spread="product_id")
+    return lines.unionByName(history.drop("doc_id"))

@@ -75,7 +75,7 @@ def import_subscriptions(
     finished = decided.where(outcome != "rejected").select("subscription_id")
     rejected = staged.join(decided.where(outcome == "rejected"), "subscription_id", "left_semi")
 
-    with next_snapshot(tables, out_dir) as release:
+    with next_snapshot(tables, out_dir, "import_subscriptions") as release:
         release.write_all(
             replace={
                 "signups": update_rows(

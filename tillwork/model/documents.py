@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwork import ops
 from tillwork.functions.columns import ColumnOrName
 from tillwork.operators.joins import join_selection, lookup
-from tillwork.scope import EVERYTHING, Scope
+from tillwork.scope import ALL_TIME, EVERYTHING, Period, Scope
 from tillwork.sources.tables import Tables
 
 OpCodes = int | Sequence[int]
@@ -53,17 +53,22 @@ def goods_value() -> Column:
 
 
 def documents(
-    tables: Tables, op_codes: OpCodes | None = None, scope: Scope = EVERYTHING
+    tables: Tables,
+    op_codes: OpCodes | None = None,
+    scope: Scope = EVERYTHING,
+    live_only: bool = False,
 ) -> DataFrame:
-    """Headers, live or archived, of the given operations."""
-    headers = scope.select(tables["doc_headers"])
+    """Headers, by default live or archived, of the given operations."""
+    headers = scope.select(tables.covering("doc_headers", scope.period, live_only))
+    if live_only:
+        headers = headers.where(is_live())
     return headers if op_codes is None else headers.where(has_op(op_codes))
 
 
 def live_documents(
     tables: Tables, op_codes: OpCodes | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
-    return documents(tables, op_codes, scope).where(is_live())
+    return documents(tables, op_codes, scope, live_only=True)
 
 
 def sales_orders(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
@@ -73,9 +78,24 @@ def sales_orders(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
 
 def lines_of(tables: Tables, headers: DataFrame, *header_columns: ColumnOrName) -> DataFrame:
     """The lines of some documents, each with the chosen columns of its header."""
-    return join_selection(
-        tables["doc_lines"], headers.select("doc_id", *header_columns), "doc_id", spread="line_no"
-    )
+    selection = headers.select("doc_id", *header_columns)
+    return join_selection(_lines_near(tables, headers), selection, "doc_id", spread="line_no")
+
+
+def _lines_near(tables: Tables, headers: DataFrame) -> DataFrame:
+    """The lines, or if they are landed, just the months and states that these headers span."""
+    if not tables.is_landed("doc_lines") or not {
+        "doc_date",
+        "cancelled_at",
+    } <= set(headers.columns):
+        return tables["doc_lines"]
+    first, last, undated, archived = headers.agg(
+        F.min("doc_date"),
+        F.max("doc_date"),
+        F.bool_or(F.col("doc_date").isNull()),
+        F.bool_or(~is_live()),
+    ).first()
+    return tables.covering("doc_lines", ALL_TIME if undated else Period(first, last), not archived)
 
 
 def with_product(

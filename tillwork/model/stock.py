@@ -12,7 +12,8 @@ from tillwork.functions.money import floor_ratio, sum_quantity, to_quantity
 from tillwork.model.code_lists import code_versions
 from tillwork.model.documents import lines_of, live_documents
 from tillwork.model.products import is_kit
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import join_selection, lookup
+from tillwork.operators.sizing import is_small
 from tillwork.scope import Period, Scope
 from tillwork.sources.tables import Tables
 
@@ -91,6 +92,28 @@ def with_availability(tables: Tables, products: DataFrame) -> DataFrame:
     )
 
 
+def with_own_availability(tables: Tables, products: DataFrame) -> DataFrame:
+    """:func:`with_availability` from only the stock of these products and of their components.
+
+    ``products`` is read several times, so it should be a written table.
+    """
+
+    def rows_of(table: str, ids: DataFrame, key: str, spread: str) -> DataFrame:
+        if is_small(tables[table]):
+            return tables[table]
+        return join_selection(tables[table], ids.toDF(key), key, spread=spread)
+
+    own = products.select("product_id")
+    kits = rows_of("kit_components", own, "kit_id", spread="component_id")
+    needed = own.union(kits.select("component_id")).distinct()
+    narrowed = {
+        "kit_components": kits,
+        "stock_levels": rows_of("stock_levels", needed, "product_id", spread="location_code"),
+        "products": rows_of("products", needed, "product_id", spread="product_id"),
+    }
+    return with_availability(Tables(tables.spark, narrowed), products)
+
+
 def reservations(tables: Tables, as_of: date) -> DataFrame:
     """Per product, the ``reservation`` of recent open documents whose operation reserves stock."""
     recent = live_documents(tables, scope=Scope(Period.since_days_ago(RESERVATION_DAYS, as_of)))
@@ -106,15 +129,13 @@ def reservations(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
-def stock_touches(tables: Tables, headers: DataFrame) -> DataFrame:
-    """Per product, ``touched_at``: these headers' last change to it or to one of its components.
+def stock_touches(tables: Tables, lines: DataFrame) -> DataFrame:
+    """Per product, ``touched_at``: the last ``changed_at`` of a line of it or of a component.
 
     Lines are reduced to one row per product first, so a popular component meets its kits only once.
     """
-    changed = headers.where(F.col("changed_at").isNotNull())
     direct = (
-        lines_of(tables, changed, "changed_at")
-        .where(F.col("product_id").isNotNull())
+        lines.dropna(subset=["product_id", "changed_at"])
         .groupBy("product_id")
         .agg(F.max("changed_at").alias("touched_at"))
     )

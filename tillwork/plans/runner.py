@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwork.plans.catalog import Job, find_job
 from tillwork.scope import EVERYTHING, Scope
 from tillwork.sources.locations import output_folder
+from tillwork.sources.manifests import read_manifest
 from tillwork.sources.releases import OutDir, publish_table
 from tillwork.sources.tables import Source
 
@@ -24,13 +25,18 @@ def run_named_report(
 ) -> DataFrame:
     """Run a report or drill level, publish its rows in ``out_dir`` under its name, and return them.
 
-    ``where`` is a SQL condition on the result's columns, for drilling into one key. ``options`` are
+    ``where`` is a SQL condition on the result's columns, for drilling into one key. Those rows are
+    published as ``<name>_selection``, since other jobs may read the whole table. ``options`` are
     the job's own arguments. An argument that the job cannot honour is an error, never ignored.
     """
-    job = find_job(report)
-    out_dir = output_folder(spark, out_dir).uri
-    rows = job(spark, source, **job_arguments(job, scope, out_dir, options))
-    return publish_table(report, rows.where(where) if where else rows, out_dir)
+    job, folder = find_job(report), output_folder(spark, out_dir)
+    before = read_manifest(folder).tables.get(report)
+    rows = job(spark, source, **job_arguments(job, scope, folder.uri, options))
+    if where:
+        return publish_table(f"{report}_selection", rows.where(where), folder.uri)
+    after = read_manifest(folder).tables.get(report)
+    published_by_job = after != before and after[0].startswith(f"{folder.uri}/")
+    return rows if published_by_job else publish_table(report, rows, folder.uri)
 
 
 def job_arguments(

@@ -20,8 +20,7 @@ from tillwork.model.order_flow import (
     is_main_flow,
     main_flow,
 )
-from tillwork.operators.repeats import thin_repeats
-from tillwork.sources.tables import Source, Tables, open_tables
+from tillwork.sources.tables import Source, open_tables
 
 # Operations whose goods come in through the warehouse's dock.
 DOCK_RECEIPTS = tuple(range(100, 113))
@@ -31,6 +30,9 @@ TRAILING_DAYS = 7
 # Invoicing is level with printing while it is at most this many documents ahead.
 LEVEL_UP_TO = 15
 
+# A piece of work counts once, however often it is logged that day.
+WORK_KEY = ("doc_id", "code", "day")
+
 LEAD_TIME_STAGES = (PRINTED, INVOICED, POSTED)
 LEAD_TIME_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -55,8 +57,9 @@ def warehouse_dashboard(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(day_of("doc_date"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
-    invoicing = _dated_events(tables["order_events"], INVOICED)
-    invoicing = _warehouse_work(tables, invoicing.groupBy(*invoicing.columns).count())
+    invoicing = dated_events(tables["order_events"], INVOICED)
+    invoicing = invoicing.groupBy(*invoicing.columns).count()
+    invoicing = warehouse_work(live_documents(tables), invoicing)
     event_counts = invoicing.groupBy("day").agg(F.sum("count").alias("invoice_events"))
 
     # This window sees one row per calendar day, however large the tables are.
@@ -75,25 +78,26 @@ def warehouse_dashboard(spark: SparkSession, source: Source) -> DataFrame:
 def warehouse_throughput(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct documents printed and invoiced per day, and whether invoicing keeps up."""
     tables = open_tables(spark, source)
-    return daily_throughput(tables, tables["order_events"])
+    events = dated_events(tables["order_events"], PRINTED, INVOICED).distinct()
+    work = warehouse_work(live_documents(tables), events).select(*WORK_KEY).distinct()
+    return daily_throughput(work)
 
 
-def daily_throughput(tables: Tables, events: DataFrame) -> DataFrame:
-    """The throughput of a table or a stream of order events."""
-    dated = thin_repeats(_dated_events(events, PRINTED, INVOICED))
+def daily_throughput(work: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+    """The throughput of distinct pieces of work, added to any earlier figures for their days."""
+    counts = work.select(
+        "day",
+        is_event(PRINTED).cast("bigint").alias("printed"),
+        is_event(INVOICED).cast("bigint").alias("invoiced"),
+    )
+    if so_far is not None:
+        counts = counts.unionByName(so_far.drop("band"))
     lead = F.col("invoiced") - F.col("printed")
+    band = first_label({"behind": lead < 0, "level": lead <= LEVEL_UP_TO}, "ahead")
     return (
-        _warehouse_work(tables, dated)
-        .select("doc_id", "code", "day")
-        .dropDuplicates()
-        .groupBy("day")
-        .agg(
-            F.count_if(is_event(PRINTED)).alias("printed"),
-            F.count_if(is_event(INVOICED)).alias("invoiced"),
-        )
-        .withColumn(
-            "band", first_label({"behind": lead < 0, "level": lead <= LEVEL_UP_TO}, "ahead")
-        )
+        counts.groupBy("day")
+        .agg(F.sum("printed").alias("printed"), F.sum("invoiced").alias("invoiced"))
+        .withColumn("band", band)
     )
 
 
@@ -155,16 +159,15 @@ def approx_fulfilment_lead_times(
     )
 
 
-def _dated_events(events: DataFrame, *codes: str) -> DataFrame:
+def dated_events(events: DataFrame, *codes: str) -> DataFrame:
+    """The ``doc_id``, ``code``, ``day`` and ``is_main_flow`` of a table or a stream of events."""
     dated = events.where(is_event(*codes) & F.col("event_at").isNotNull())
     return dated.select("doc_id", "code", day_of("event_at"), is_main_flow().alias("is_main_flow"))
 
 
-def _warehouse_work(tables: Tables, dated_events: DataFrame) -> DataFrame:
-    """The events that count as work done: those on live orders and on free reshipments."""
-    on_live_documents = dated_events.join(
-        live_documents(tables).select("doc_id", "is_free"), "doc_id"
-    )
+def warehouse_work(live_headers: DataFrame, events: DataFrame) -> DataFrame:
+    """The dated events that count as work done: those on live orders and on free reshipments."""
+    on_live_documents = events.join(live_headers.select("doc_id", "is_free"), "doc_id")
     return on_live_documents.where(F.col("is_main_flow") | F.col("is_free"))
 
 

@@ -14,11 +14,13 @@ class Manifest:
 
     ``tables`` gives the paths of each table's parts, such as its months and the rows appended
     since. ``batch_id`` is set by streaming jobs to the last batch that the release includes.
+    ``jobs`` names the maintenance jobs whose changes the tables hold.
     """
 
     number: int = 0
     tables: dict[str, list[str]] = field(default_factory=dict)
     batch_id: int | None = None
+    jobs: frozenset[str] = frozenset()
 
 
 def read_manifest(folder: Location) -> Manifest:
@@ -31,7 +33,7 @@ def read_manifest(folder: Location) -> Manifest:
         name: [folder.uri + path[1:] if path.startswith("./") else path for path in paths]
         for name, paths in content["tables"].items()
     }
-    return Manifest(number, tables, content["batch_id"])
+    return Manifest(number, tables, content["batch_id"], frozenset(content.get("jobs", [])))
 
 
 def write_manifest(folder: Location, manifest: Manifest) -> None:
@@ -43,8 +45,8 @@ def write_manifest(folder: Location, manifest: Manifest) -> None:
         ]
         for name, paths in sorted(manifest.tables.items())
     }
-    content = json.dumps({"tables": tables, "batch_id": manifest.batch_id}, indent=2)
-    _manifest_file(folder, manifest.number).create_text(content)
+    content = {"tables": tables, "batch_id": manifest.batch_id, "jobs": sorted(manifest.jobs)}
+    _manifest_file(folder, manifest.number).create_text(json.dumps(content, indent=2))
 
 
 def _manifest_file(folder: Location, number: int) -> Location:

@@ -12,10 +12,12 @@ import os
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwork.sources.layout import LAYOUT, is_landed, month_folders
 from tillwork.sources.locations import Location, OwnFolder, output_folder
 from tillwork.sources.manifests import Manifest, read_manifest, write_manifest
 from tillwork.sources.schemas import SCHEMAS
@@ -31,12 +33,11 @@ _CONCURRENT_WRITES = 6
 class Release:
     """The tables that one run adds to a folder or replaces in it."""
 
-    def __init__(
-        self, spark: SparkSession, files: Location, inherited: Mapping[str, list[str]]
-    ) -> None:
+    def __init__(self, spark: SparkSession, files: Location, previous: Manifest) -> None:
         self._spark = spark
         self._files = files
-        self.inherited = dict(inherited)
+        self.inherited = dict(previous.tables)
+        self.jobs = previous.jobs
         self.replaced: dict[str, list[str]] = {}
         self._outdated: dict[str, set[str]] = {}
         self._appended: dict[str, str] = {}
@@ -56,20 +57,28 @@ class Release:
         self.replaced[name] = [path]
         return path
 
+    def workspace(self) -> str:
+        """A folder in which other jobs can publish, unseen until this release names their files."""
+        return f"{self._files.uri}/steps"
+
     def replace_only(self, name: str, parts: set[str]) -> None:
-        """Let the next write of a table replace these parts of it and keep the others."""
+        """Let the next write of a table replace these parts of it and keep the others.
+
+        If the table is landed, the rows must come with their ``LAYOUT`` columns.
+        """
         self._outdated[name] = parts
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table. Returns it as read back, so later steps do not compute it again."""
         path = f"{self._files.uri}/{name}.parquet"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        self.replaced[name] = [path]
-        if name in self._outdated:
-            parts = (
-                path if part in self._outdated[name] else part for part in self.inherited[name]
-            )
-            self.replaced[name] = list(dict.fromkeys(parts))
+        parts = self.inherited[name] if name in self._outdated else []
+        by_month = any(map(is_landed, parts))
+        rows.write.parquet(path, partitionBy=list(LAYOUT if by_month else partition_by) or None)
+        written = month_folders(Location(self._spark, path)) if by_month else [path]
+        if parts:
+            renewed = (written if part in self._outdated[name] else [part] for part in parts)
+            written = list(dict.fromkeys(chain(*renewed, written if by_month else [])))
+        self.replaced[name] = written
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -108,26 +117,34 @@ def publish(spark: SparkSession, out_dir: OutDir, batch_id: int | None = None) -
     folder = output_folder(spark, out_dir)
     previous = read_manifest(folder)
     files = OwnFolder(folder, f"release-{previous.number + 1:08d}")
-    release = Release(spark, files, previous.tables)
+    release = Release(spark, files, previous)
     try:
         yield release
     except Exception:
         files.remove()
         raise
-    write_manifest(folder, Manifest(previous.number + 1, release.paths(), batch_id))
+    write_manifest(folder, Manifest(previous.number + 1, release.paths(), batch_id, release.jobs))
     logger.info("published release %d of %s", previous.number + 1, folder.uri)
 
 
 @contextmanager
-def next_snapshot(tables: Tables, out_dir: OutDir) -> Iterator[Release]:
+def next_snapshot(tables: Tables, out_dir: OutDir, job: str) -> Iterator[Release]:
     """Publish the next state of the tables, which is a complete source for the next job.
 
     Tables that the block leaves alone are not copied: the manifest points at their files. Only
-    those that were given as DataFrames, and so have no files, are written out. A job that updates a
-    folder in place fails if its tables have changed since it opened them, rather than undo that
-    change.
+    those that were given as DataFrames, and so have no files, are written out.
+
+    A ``job`` never undoes the work of another. It fails if the folder holds changes by other jobs
+    that its source lacks, or if it updates in place and the tables have changed since it opened
+    them.
     """
     with publish(tables.spark, out_dir) as release:
+        if undone := release.jobs - tables.jobs - {job}:
+            raise FileExistsError(
+                f"{job} would undo the changes by {', '.join(sorted(undone))} in {out_dir};"
+                " take that folder as the source, or publish to another"
+            )
+        release.jobs = tables.jobs | {job}
         paths = tables.paths()
         if tables.lie_in(out_dir):
             stale = [

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwork.functions.text import folded
+from tillwork.scope import Period
+from tillwork.sources.layout import is_landed, may_hold
 from tillwork.sources.locations import Location
-from tillwork.sources.manifests import read_manifest
+from tillwork.sources.manifests import Manifest, read_manifest
 from tillwork.sources.schemas import LETTER_CODES, SCHEMAS, check_schema, declared_schema
 
 
@@ -27,7 +29,8 @@ class Tables:
         self.spark = spark
         self.frames = dict(source) if isinstance(source, Mapping) else {}
         self._folder = None if isinstance(source, Mapping) else Location(spark, source)
-        self._published = read_manifest(self._folder).tables if self._folder else {}
+        manifest = read_manifest(self._folder) if self._folder else Manifest()
+        self._published, self.jobs = manifest.tables, manifest.jobs
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -40,6 +43,25 @@ class Tables:
             self._opened[name] = fold_letter_codes(name, frame.drop(*undeclared))
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.frames or name in self.paths()
+
+    def reopened(self) -> Tables:
+        """The tables as they are now, with the files that have arrived since these were opened."""
+        return Tables(self.spark, self._folder.uri) if self._folder else self
+
+    def is_landed(self, name: str) -> bool:
+        """Whether a document table is divided by state and month."""
+        return any(map(is_landed, self._published.get(name, [])))
+
+    def covering(self, name: str, period: Period, live_only: bool) -> DataFrame:
+        """At least the rows of such documents: of a landed table, no other part is even listed."""
+        parts = self._published.get(name, [])
+        needed = [part for part in parts if may_hold(part, period, live_only)]
+        if needed == parts:
+            return self[name]
+        return fold_letter_codes(name, read_paths(self.spark, needed, declared_schema(name)))
+
     def stored(self, name: str) -> DataFrame:
         """A table exactly as stored, after a check of its schema, for jobs that rewrite it."""
         frame = self._read(name, schema=None)
@@ -65,6 +87,10 @@ class Tables:
         # As a pattern, the path may name a single file as well as a folder.
         return fold_letter_codes(name, reader.parquet(f"{self._folder.uri}/{{{name}.parquet}}"))
 
+    def is_arriving(self, name: str) -> bool:
+        """Whether a table is a plain folder, whose new files :meth:`stream` can follow."""
+        return self._folder is not None and name not in self._published
+
     def lie_in(self, folder: str | os.PathLike | None) -> bool:
         """Whether that is the folder these tables were opened from."""
         if self._folder is None or folder is None:

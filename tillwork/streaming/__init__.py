@@ -5,6 +5,5 @@ carries on where it stopped. Without an ``interval`` it works off what has arriv
 table; with one, such as ``"1 minute"``, it runs until it is stopped.
 
 Documents are back-dated and events arrive weeks late, and all of them must count. No job therefore
-has a watermark: state is kept per key for good, in the RocksDB store that :mod:`tillwork.session`
-selects.
+has a watermark: state is kept per key for good, in RocksDB or in tables beside the result.
 """

@@ -7,11 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.maintenance.storefronts import is_unsynced, shows_stock, storefront_edits
-from tillwork.model.stock import stock_touches, with_availability
+from tillwork.maintenance.storefronts import (
+    is_unsynced,
+    shows_stock,
+    storefront_edits,
+    with_catalog_sync_time,
+)
+from tillwork.model.documents import lines_of
+from tillwork.model.stock import stock_touches, with_own_availability
+from tillwork.operators.joins import join_selection
 from tillwork.sources.releases import OutDir
-from tillwork.sources.tables import Source, open_tables
-from tillwork.streaming.live_table import LiveTable
+from tillwork.sources.tables import Source, Tables, open_tables
+from tillwork.streaming.live_table import Batch, LiveTable
 
 CATALOG_SYNC = LiveTable(
     "live_catalog_sync",
@@ -30,39 +37,44 @@ def stream_catalog_sync(
 ) -> DataFrame:
     """The products that storefronts must refresh, from arriving headers and product history.
 
-    The stored table also holds each product's availability, renewed with every change to its stock.
+    A header and its lines may arrive in either order. The stored table also holds each product's
+    availability, renewed with every change to its stock.
     """
     tables = open_tables(spark, source)
     document_changes = tables.stream("doc_headers", files_per_batch).select("doc_id", "changed_at")
     catalog_changes = storefront_edits(tables.stream("product_history", files_per_batch))
     changes = document_changes.unionByName(catalog_changes, allowMissingColumns=True)
-    flagged = CATALOG_SYNC.follow(
-        changes, out_dir, interval, partial(_changed_products, spark, source)
-    )
+    if tables.is_arriving("doc_lines"):
+        lines = tables.stream("doc_lines", files_per_batch).select("doc_id")
+        changes = changes.unionByName(lines, allowMissingColumns=True)
+    flagged = CATALOG_SYNC.follow(changes, out_dir, interval, partial(_changed_products, tables))
     return flagged.drop("available")
 
 
-def _changed_products(
-    spark: SparkSession, source: Source, batch: DataFrame, flagged: DataFrame
-) -> DataFrame:
+def _changed_products(tables: Tables, batch: Batch) -> DataFrame:
     """The new sync rows of the products that a batch touches.
 
     A change is judged against the sync time stored with the product, not against earlier batches.
     Flags are only ever raised and times only move forward, so the order of arrival does not matter.
     """
     # Opened anew, so that a batch sees the lines and the stock that have come in since the start.
-    tables = open_tables(spark, source)
+    tables = tables.reopened()
     edits = (
-        batch.where(F.col("product_id").isNotNull())
+        batch.rows.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.max("edited_at").alias("edited_at"))
     )
-    earlier = flagged.select("product_id", F.struct(*flagged.columns[1:]).alias("flagged"))
+    lines = lines_of(tables, _changed_headers(tables, batch), "changed_at")
+    touched = batch.scratch.keep(stock_touches(tables, lines).join(edits, "product_id", "full"))
+    products = tables["products"].select("product_id", "unit", "may_go_negative", "sync")
+    products = join_selection(products, touched, "product_id", spread="product_id")
+
     stock_changed = shows_stock() & is_unsynced("touched_at")
-    catalog_changed = is_unsynced("edited_at")
-    changed = (
-        tables["products"]
-        .join(stock_touches(tables, batch).join(edits, "product_id", "full"), "product_id")
+    catalog_changed = is_unsynced("edited_at", since="catalog_synced_at")
+    flagged = batch.stored(CATALOG_SYNC, touched.select("product_id"))
+    earlier = flagged.select("product_id", F.struct(*flagged.columns[1:]).alias("flagged"))
+    changed = batch.scratch.keep(
+        with_catalog_sync_time(tables, products)
         .where(stock_changed | catalog_changed)
         .join(earlier, "product_id", "left")
     )
@@ -72,10 +84,20 @@ def _changed_products(
         F.when(catalog_changed, F.col("edited_at")),
         so_far.modified_at,
     )
-    return with_availability(tables, changed).select(
+    return with_own_availability(tables, changed).select(
         "product_id",
         F.when(stock_changed, F.col("available")).otherwise(so_far.available).alias("available"),
         (stock_changed | so_far.stock_dirty).alias("stock_dirty"),
         (catalog_changed | so_far.product_dirty).alias("product_dirty"),
         F.greatest(*times).alias("modified_at"),
     )
+
+
+def _changed_headers(tables: Tables, batch: Batch) -> DataFrame:
+    """``doc_id`` and ``changed_at`` of the batch's headers, and of the stored ones of its lines."""
+    arrived = batch.rows.groupBy("doc_id").agg(F.max("changed_at").alias("changed_at"))
+    if tables.is_arriving("doc_lines"):
+        only_lines = arrived.where(F.col("changed_at").isNull()).select("doc_id")
+        stored = tables["doc_headers"].select("doc_id", "changed_at")
+        arrived = arrived.union(join_selection(stored, only_lines, "doc_id", spread="doc_id"))
+    return batch.scratch.keep(arrived.dropna())

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwork.reports.fulfilment.warehouse import daily_throughput, order_progress
+from tillwork.model.documents import is_live
+from tillwork.model.order_flow import INVOICED, PRINTED
+from tillwork.operators.joins import join_selection
+from tillwork.reports.fulfilment.warehouse import (
+    WORK_KEY,
+    daily_throughput,
+    dated_events,
+    order_progress,
+    warehouse_work,
+)
 from tillwork.reports.sales.orders import document_totals
 from tillwork.sources.releases import OutDir
-from tillwork.sources.tables import Source, open_tables
-from tillwork.streaming.live_table import LiveTable
+from tillwork.sources.tables import Source, Tables, open_tables
+from tillwork.streaming.live_table import Batch, Changes, LiveTable
 
 DAILY_SALES = LiveTable(
     "live_daily_sales",
@@ -21,6 +33,14 @@ WAREHOUSE_THROUGHPUT = LiveTable(
     keys=("day",),
     schema="day date, printed bigint, invoiced bigint, band string",
 )
+# Its working state: what has been counted, and the events whose document has not arrived yet.
+_COUNTED_WORK = LiveTable("counted_work", WORK_KEY, "doc_id bigint, code string, day date")
+_PENDING_EVENTS = LiveTable(
+    "pending_events",
+    keys=(*WORK_KEY, "is_main_flow"),
+    schema="doc_id bigint, code string, day date, is_main_flow boolean, pending boolean",
+    present="pending",
+)
 ORDER_BACKLOG = LiveTable(
     "live_order_backlog",
     keys=("order_number",),
@@ -52,11 +72,16 @@ def stream_warehouse_throughput(
 ) -> DataFrame:
     """Distinct documents printed and invoiced per day, from arriving order events.
 
-    Events are matched with the headers that exist when the job starts.
+    An event whose header has not arrived yet waits for it, and counts as soon as it has.
     """
     tables = open_tables(spark, source)
-    throughput = daily_throughput(tables, tables.stream("order_events", files_per_batch))
-    return WAREHOUSE_THROUGHPUT.follow(throughput, out_dir, interval)
+    arrivals = dated_events(tables.stream("order_events", files_per_batch), PRINTED, INVOICED)
+    if tables.is_arriving("doc_headers"):
+        headers = tables.stream("doc_headers", files_per_batch).select("doc_id")
+        arrivals = arrivals.unionByName(headers, allowMissingColumns=True)
+    return WAREHOUSE_THROUGHPUT.follow(
+        arrivals.dropna(subset="doc_id"), out_dir, interval, partial(_throughput_changes, tables)
+    )
 
 
 def stream_order_backlog(
@@ -69,3 +94,34 @@ def stream_order_backlog(
     """The orders that are printed but neither posted nor closed, from arriving order events."""
     events = open_tables(spark, source).stream("order_events", files_per_batch)
     return ORDER_BACKLOG.follow(order_progress(events), out_dir, interval)
+
+
+def _throughput_changes(tables: Tables, batch: Batch) -> Changes:
+    """Count a batch's events and the pending ones of its headers, looking up only their ids."""
+    tables = tables.reopened()
+    is_header = F.col("code").isNull()
+    # Published headers do not announce themselves, so then every pending event is tried again.
+    announced = batch.rows.where(is_header).select("doc_id").distinct()
+    retried = batch.stored(
+        _PENDING_EVENTS, announced if tables.is_arriving("doc_headers") else None
+    )
+    events = batch.rows.where(~is_header).withColumn("was_pending", F.lit(False))
+    events = batch.scratch.keep(
+        events.unionByName(retried.withColumn("was_pending", F.lit(True)))
+        .groupBy(*_PENDING_EVENTS.keys)
+        .agg(F.bool_or("was_pending").alias("was_pending"))
+    )
+
+    ids = events.select("doc_id").distinct()
+    headers = tables["doc_headers"].select("doc_id", "is_free", is_live().alias("is_live"))
+    headers = batch.scratch.keep(join_selection(headers, ids, "doc_id", spread="doc_id"))
+    work = warehouse_work(headers.where("is_live"), events).select(*WORK_KEY).distinct()
+    work = batch.scratch.keep(work.join(batch.stored(_COUNTED_WORK, ids), [*WORK_KEY], "left_anti"))
+
+    so_far = batch.stored(WAREHOUSE_THROUGHPUT, work.select("day").distinct())
+    judged = events.join(headers, "doc_id", "left").withColumn("pending", F.isnull("is_live"))
+    return {
+        WAREHOUSE_THROUGHPUT: daily_throughput(work, so_far),
+        _COUNTED_WORK: work,
+        _PENDING_EVENTS: judged.where("pending != was_pending"),
+    }

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwork.operators.checkpoints import Scratch
+from tillwork.operators.joins import join_selection
 from tillwork.operators.ranking import first_per_key
+from tillwork.session import STATE_STORE_SETTINGS, temporary_settings
 from tillwork.sources.locations import Location, output_folder
-from tillwork.sources.manifests import read_manifest
+from tillwork.sources.manifests import Manifest, read_manifest
 from tillwork.sources.releases import OutDir, publish
 from tillwork.sources.tables import read_paths
 
@@ -34,15 +37,32 @@ class LiveTable:
 
     def read(self, spark: SparkSession, out_dir: str | os.PathLike) -> DataFrame:
         """The table after the last complete batch. Safe to call while the stream runs."""
-        parts = read_manifest(self._folder(spark, out_dir)).tables.get(self.name, [])
+        return self.rows(spark, read_manifest(self._folder(spark, out_dir)))
+
+    def rows(
+        self, spark: SparkSession, manifest: Manifest, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The table in some release, optionally only for some distinct values of its first key."""
+        parts = manifest.tables.get(self.name, [])
         rows = self._read_parts(spark, parts)
+        if among is not None:
+            rows = join_selection(rows, among, self.keys[0], spread=self.keys)
         current = self._without_removed(self._newest(rows) if len(parts) > 1 else rows)
         return current.drop("batch_id", *filter(None, [self.present]))
 
     def upsert(
-        self, spark: SparkSession, out_dir: str | os.PathLike, rows: DataFrame, batch_id: int
+        self,
+        spark: SparkSession,
+        out_dir: str | os.PathLike,
+        rows: DataFrame | Changes,
+        batch_id: int,
     ) -> None:
-        """Publish a batch's changed rows, one per key. A replayed batch changes nothing."""
+        """Publish a batch's changed rows, one per key. A replayed batch changes nothing.
+
+        Changes to other tables, which hold the working state of this one, are kept in the same
+        folder and published together with it or not at all.
+        """
+        changes = rows if isinstance(rows, Mapping) else {self: rows}
         folder = self._folder(spark, out_dir)
         manifest = read_manifest(folder)
         if manifest.batch_id is not None and batch_id < manifest.batch_id:
@@ -51,51 +71,51 @@ class LiveTable:
             )
         if batch_id == manifest.batch_id:
             # Spark commits a batch's state only if the batch is computed.
-            rows.write.format("noop").mode("append").save()
+            changes[self].write.format("noop").mode("append").save()
             return
-        parts = manifest.tables.get(self.name, [])
-        stored = self._read_parts(spark, parts)
-        changes = rows.withColumn("batch_id", F.lit(batch_id)).to(stored.schema)
-        with publish(spark, folder.uri, batch_id) as release:
-            if len(parts) < self.max_parts:
-                release.append(self.name, changes)
+        merged, added = {}, {}
+        for table, changed in changes.items():
+            parts = manifest.tables.get(table.name, [])
+            stored = table._read_parts(spark, parts)
+            changed = changed.withColumn("batch_id", F.lit(batch_id)).to(stored.schema)
+            if len(parts) < table.max_parts:
+                added[table.name] = changed
             else:
-                merged = self._newest(stored.unionByName(changes))
-                release.write(self.name, self._without_removed(merged))
+                merged[table.name] = table._without_removed(table._newest(stored.union(changed)))
+        with publish(spark, folder.uri, batch_id) as release:
+            release.write_all(merged, added)
 
     def follow(
         self,
         stream: DataFrame,
         out_dir: OutDir,
         interval: str | None,
-        changed_rows: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        changed_rows: Callable[[Batch], DataFrame | Changes] | None = None,
     ) -> DataFrame:
         """Feed the table from a stream until that ends, then return the table.
 
-        If the stream's rows are not yet the table's, ``changed_rows`` derives them from a batch and
-        from the table as it stands.
+        If the stream's rows are not yet the table's, ``changed_rows`` derives them from a batch.
+        State goes to RocksDB unless the session names another store.
         """
         spark = stream.sparkSession
         out_dir = output_folder(spark, out_dir).uri
+        folder = self._folder(spark, out_dir)
 
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            if changed_rows is None:
-                self.upsert(spark, out_dir, batch, batch_id)
-                return
-            try:
-                rows = changed_rows(batch.persist(), self.read(spark, out_dir))
+        def apply_batch(rows: DataFrame, batch_id: int) -> None:
+            with Scratch() as scratch:
+                if changed_rows:
+                    rows = changed_rows(Batch(scratch.keep(rows), read_manifest(folder), scratch))
                 self.upsert(spark, out_dir, rows, batch_id)
-            finally:
-                batch.unpersist()
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._folder(spark, out_dir).uri}/_checkpoint")
-            .foreachBatch(apply_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with temporary_settings(spark, STATE_STORE_SETTINGS):
+            query = (
+                stream.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{folder.uri}/_checkpoint")
+                .foreachBatch(apply_batch)
+                .trigger(**trigger)
+                .start()
+            )
         try:
             query.awaitTermination()
         finally:
@@ -113,3 +133,18 @@ class LiveTable:
 
     def _without_removed(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.present) if self.present else rows
+
+
+Changes = Mapping[LiveTable, DataFrame]
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The ``rows`` that have arrived, the tables as they stand, and room for intermediate ones."""
+
+    rows: DataFrame
+    manifest: Manifest
+    scratch: Scratch
+
+    def stored(self, table: LiveTable, among: DataFrame | None = None) -> DataFrame:
+        return table.rows(self.rows.sparkSession, self.manifest, among)

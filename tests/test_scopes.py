@@ -19,10 +19,13 @@ IN_SCOPE = """doc_date BETWEEN '2017-03-01' AND '2017-11-30'
 # These apply the period to another date, or look up related documents wherever they lie.
 LOOKING_BEYOND_THE_SCOPE = {
     "call_conversion",
+    "carrier_bill_statement",
     "carrier_invoices",
     "commission_on_receipts",
     "expected_receipts",
+    "freight_audit",
     "invoice_margin",
+    "invoiced_pick_lists",
     "invoices_by_status",
     "order_shipping",
     "order_status",

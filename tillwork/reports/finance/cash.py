@@ -108,13 +108,23 @@ def declared_balances(
     spark: SparkSession,
     source: Source,
     period: Period = ALL_TIME,
-    accounts: Sequence[int] = BANK_ACCOUNTS,
+    accounts: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The bank balances that the treasury enters by hand: the last one per account and day."""
-    balances = daily_values(open_tables(spark, source)["code_lists"], "BALANCE")
-    chosen = balances.where(F.col("code").isin(*accounts) & period.holds("day"))
-    return chosen.select(
-        F.col("code").alias("account_code"), "day", F.col("amount").alias("balance")
+    """The bank balances that the treasury enters by hand: the last one per account and day.
+
+    Each stands beside the total of its day and of the whole selection. Accounts that are not on
+    file have no row, but count in both totals.
+    """
+    tables = open_tables(spark, source)
+    balances = _declared(tables, period, accounts)
+    named = current_codes(tables, "ACCOUNT", account=F.rtrim("name"))
+    return (
+        balances.withColumn(
+            "day_total", to_amount(F.sum("balance").over(Window.partitionBy("day")))
+        )
+        .withColumn("grand_total", balances.agg(sum_amount("balance")).scalar())
+        .join(named, "account_code")
+        .select("account_code", "day", "account", "balance", "day_total", "grand_total")
     )
 
 
@@ -145,7 +155,7 @@ def daily_cash_position(
         )
     )
     balances = (
-        declared_balances(spark, tables, period, accounts)
+        _declared(tables, period, accounts)
         .groupBy("day")
         .agg(sum_amount("balance").alias("declared"))
     )
@@ -165,3 +175,10 @@ def _cash_entries(tables: Tables, period: Period, accounts: Sequence[int]) -> Da
     return entries.join(
         current_codes(tables, "CENTER", center=F.rtrim("name")), "center_code", "left"
     )
+
+
+def _declared(tables: Tables, period: Period, accounts: Sequence[int] | None) -> DataFrame:
+    balances = daily_values(tables["code_lists"], "BALANCE").where(period.holds("day"))
+    if accounts is not None:
+        balances = balances.where(F.col("code").isin(*accounts))
+    return balances.select("code", "day", "amount").toDF("account_code", "day", "balance")

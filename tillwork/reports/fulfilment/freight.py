@@ -20,10 +20,11 @@ from tillwork.model.documents import (
     with_product,
 )
 from tillwork.model.instalments import settled_entries
-from tillwork.model.order_flow import POSTED, orders_with_event
-from tillwork.operators.joins import join_many, lookup
+from tillwork.model.order_flow import POSTED, main_flow
+from tillwork.operators.checkpoints import materialize
+from tillwork.operators.joins import join_many, join_selection, lookup
 from tillwork.scope import ALL_TIME, EVERYTHING, Period, Scope
-from tillwork.sources.releases import OutDir, publish
+from tillwork.sources.releases import OutDir, publish, publish_table
 from tillwork.sources.tables import Source, Tables, open_tables
 
 # The account class under which carriers are paid.
@@ -43,6 +44,8 @@ def freight_audit(
 ) -> DataFrame:
     """Our weight and the freight billed against the carrier's figures, for every posted order.
 
+    The period applies to the day on which an order was first posted, as on the carrier's bill.
+
     ``problem`` has one letter each, L for lower and H for higher, for our weight against the
     volumetric weight, against the carrier's weight, and for freight against the charge. A product
     weighs in once per line unless ``times_quantity`` is set. Publishes ``freight_audit``,
@@ -55,6 +58,36 @@ def freight_audit(
     return audit
 
 
+def carrier_bill_statement(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, out_dir: OutDir = None
+) -> DataFrame:
+    """The carrier's charges against the freight billed, per day and month of posting.
+
+    The period applies to the day on which an order was first posted. Publishes
+    ``carrier_shipments``, the parcels behind the totals.
+    """
+    tables = open_tables(spark, source)
+    shipments = _shipments(tables, scope, times_quantity=False).dropna(subset="posted_on")
+    shipments = shipments.select("doc_id", "order_ref", "posted_on", "freight", "carrier_charge")
+    shipments = publish_table("carrier_shipments", shipments, out_dir)
+
+    periods = F.create_map(F.lit("day"), F.col("posted_on"), F.lit("month"), month_of("posted_on"))
+    difference, is_free = F.col("freight") - F.col("carrier_charge"), F.col("freight") == 0
+    return (
+        shipments.select("*", F.explode(periods).alias("grain", "period"))
+        .groupBy("grain", "period")
+        .agg(
+            F.count("*").alias("shipments"),
+            sum_amount("freight", empty=0).alias("billed"),
+            sum_amount("carrier_charge", empty=0).alias("charged"),
+            sum_amount(difference, empty=0).alias("difference"),
+            F.count_if(difference < 0).alias("losses"),
+            F.count_if(is_free).alias("free_shipments"),
+            sum_amount("carrier_charge", where=is_free, empty=0).alias("free_charged"),
+        )
+    )
+
+
 def carrier_invoices(
     spark: SparkSession,
     source: Source,
@@ -107,8 +140,19 @@ def freight_vs_ledger(spark: SparkSession, source: Source, period: Period = ALL_
     )
 
 
-def _audited_parcels(tables: Tables, scope: Scope, times_quantity: bool) -> DataFrame:
-    orders = sales_orders(tables, scope).select("doc_id", "order_number", "freight")
+def _shipments(tables: Tables, scope: Scope, times_quantity: bool) -> DataFrame:
+    """Each posted order of known goods with each of its charged parcels, and its own ``weight``."""
+    posted = (
+        main_flow(tables, POSTED)
+        .groupBy("order_number")
+        .agg(F.min("event_at").cast("date").alias("posted_on"))
+        .where(scope.period.holds("posted_on"))
+    )
+    orders = sales_orders(tables, scope.at_any_date()).select("doc_id", "order_number", "freight")
+    if scope.period != ALL_TIME:
+        posted = materialize(posted)
+        numbers = posted.select("order_number")
+        orders = materialize(join_selection(orders, numbers, "order_number", spread="doc_id"))
     sold = lines_of(tables, orders).where(is_sold_line())
     products = tables["products"].select("product_id", "weight")
     weight = extended("quantity", "weight") if times_quantity else F.col("weight")
@@ -118,8 +162,7 @@ def _audited_parcels(tables: Tables, scope: Scope, times_quantity: bool) -> Data
         .agg(sum_quantity(weight).alias("weight"))
     )
     charged = tables["order_control"].where(F.col("carrier_charge").isNotNull())
-    posted = orders_with_event(tables, any_of=(POSTED,))
-    parcels = join_many(
+    return join_many(
         orders.join(weights, "doc_id"),
         lookup(charged, posted, "order_number", "inner", spread="order_ref"),
         "order_number",
@@ -127,6 +170,9 @@ def _audited_parcels(tables: Tables, scope: Scope, times_quantity: bool) -> Data
         profile=(orders, charged),
     )
 
+
+def _audited_parcels(tables: Tables, scope: Scope, times_quantity: bool) -> DataFrame:
+    parcels = _shipments(tables, scope, times_quantity)
     difference = F.col("freight") - F.col("carrier_charge")
     problem = F.concat(
         _lower_or_higher("weight", "volumetric_weight"),

@@ -65,6 +65,28 @@ def pick_list_status(spark: SparkSession, source: Source, scope: Scope = EVERYTH
     )
 
 
+def invoiced_pick_lists(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Per invoice date, the pairs of a pick list and an invoice with its order number and label.
+
+    The scope chooses the pick lists. Both sides are counted per label before they meet.
+    """
+    tables = open_tables(spark, source)
+    shipment = ["order_number", folded("ship_label").alias("label")]
+    pick_lists = live_documents(tables, ops.PICK_LIST, scope).groupBy(*shipment)
+    invoices = live_documents(tables, ops.INVOICE).groupBy(*shipment, "doc_date")
+    return (
+        pick_lists.agg(F.count("*").alias("pick_lists"))
+        .join(invoices.agg(F.count("*").alias("invoices")), ["order_number", "label"])
+        .groupBy(F.col("doc_date").alias("invoice_date"))
+        .agg(
+            F.sum(F.col("pick_lists") * F.col("invoices")).alias("pairs"),
+            *(F.sum(name).alias(name) for name in ("pick_lists", "invoices")),
+        )
+    )
+
+
 def open_shipments(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, since: date = FLOW_LOG_SINCE
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from tillwork.model.documents import (
     undelivered_quantity,
 )
 from tillwork.model.products import is_kit
-from tillwork.model.stock import STOCK_IN, STOCK_OUT, with_stock
+from tillwork.model.stock import STOCK_IN, STOCK_OUT
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Period, Scope
 from tillwork.sources.releases import OutDir, publish, publish_table
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -110,7 +110,8 @@ def stock_ledger(
 def stock_flow(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Each item's confirmed inflow and outflow, and their difference beside the stock on hand.
 
-    Over the whole history, a difference that is not the stock on hand calls for a recount.
+    Over the whole history, a difference that is not the stock on hand calls for a recount. The
+    location is the product's own, or else the lowest one at which it has a stock row.
     """
     tables = open_tables(spark, source)
     return _flow_per_product(tables, stock_ledger_documents(spark, tables, scope))
@@ -180,6 +181,18 @@ def _flow_per_product(tables: Tables, movements: DataFrame) -> DataFrame:
             tables["products"].select("product_id", "brand", "location_code"), "product_id", "left"
         )
     )
-    return with_stock(tables, flow).select(
-        "product_id", "unit", "brand", "location_code", "inflow", "outflow", "difference", "on_hand"
+    stock = (
+        tables["stock_levels"]
+        .groupBy("product_id")
+        .agg(sum_quantity("on_hand").alias("on_hand"), F.min("location_code").alias("stocked_at"))
+    )
+    return flow.join(stock, "product_id", "left").select(
+        "product_id",
+        "unit",
+        "brand",
+        F.coalesce("location_code", "stocked_at").alias("location_code"),
+        "inflow",
+        "outflow",
+        "difference",
+        or_zero("on_hand"),
     )

@@ -1,4 +1,5 @@
-SELECT l.product_id, l.unit, p.brand, p.location_code,
+SELECT l.product_id, l.unit, p.brand,
+       coalesce(p.location_code, (SELECT min(location_code) FROM stock_levels WHERE product_id = l.product_id)) AS location_code,
        coalesce(sum(l.quantity) FILTER (h.status = 'L' AND o.tag = 'E'), 0) AS inflow,
        coalesce(sum(l.quantity) FILTER (h.status = 'L' AND o.tag = 'B'), 0) AS outflow,
        inflow - outflow AS difference, coalesce(s.on_hand, 0) AS on_hand

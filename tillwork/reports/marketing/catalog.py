@@ -9,6 +9,7 @@ from tillwork.functions.columns import is_true
 from tillwork.functions.dates import day_of
 from tillwork.model.code_lists import latest_entries
 from tillwork.model.pricing import MEASUREMENT_KINDS
+from tillwork.model.products import LISTED, SWITCHED_OFF, stores_marked
 from tillwork.operators.levels import drill_levels
 from tillwork.scope import ALL_TIME, Period
 from tillwork.sources.releases import OutDir, publish_table
@@ -21,9 +22,23 @@ UNLABELLED_KINDS = ("BALANCE", "STATISTIC", "LABEL_RANGE")
 def last_catalog_changes(
     spark: SparkSession, source: Source, period: Period = ALL_TIME
 ) -> DataFrame:
-    """When each product last had each kind of catalog change."""
-    changes = _catalog_changes(open_tables(spark, source), period)
-    return changes.groupBy("product_id", "kind").agg(F.max("logged_at").alias("last_change"))
+    """When each product last had each kind of catalog change, and which stores list it."""
+    tables = open_tables(spark, source)
+    stores = {"listed_in": LISTED, "switched_off_in": SWITCHED_OFF}
+    listings = tables["products"].select(
+        "product_id",
+        *(
+            F.array_join(F.sort_array(stores_marked(*marks)).cast("array<string>"), ",").alias(name)
+            for name, marks in stores.items()
+        ),
+    )
+    return (
+        _catalog_changes(tables, period)
+        .groupBy("product_id", "kind")
+        .agg(F.max("logged_at").alias("last_change"))
+        .join(listings, "product_id", "left")
+        .fillna("", list(stores))
+    )
 
 
 def catalog_change_activity(

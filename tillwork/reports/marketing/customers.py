@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import ops
-from tillwork.functions.columns import first_label, or_zero
+from tillwork.functions.columns import first_label, is_true, or_zero
 from tillwork.functions.dates import month_of
 from tillwork.functions.text import contains_text, trimmed
 from tillwork.model.code_lists import current_codes
 from tillwork.model.documents import (
+    awaits_payment,
     documents,
     is_paid,
     is_sold_line,
@@ -30,6 +33,9 @@ from tillwork.sources.tables import Source, Tables, open_tables
 SAVED_SEARCH = ("ção", "432", "123")
 SAVED_AUDIENCE = ("crochê", 510000)
 
+# The operations through which a partner can have had to do with a product.
+AUDIENCE_OPERATIONS = (*ops.SALES_AND_FREE, ops.PICK_LIST, ops.INVOICE, ops.RETURN)
+
 # What clerks enter when a customer has no e-mail address.
 PLACEHOLDER_EMAIL = "none@shop.example"
 
@@ -109,24 +115,63 @@ def product_audience(
     tables = open_tables(spark, source)
     if search is None and category_code is None and product_id is None:
         search, category_code = SAVED_AUDIENCE
-    matches = (F.col("category_code") == category_code) | (F.col("product_id") == product_id)
-    if search:
-        matches |= name_contains(search)
-    products = tables["products"].where(matches).select("product_id")
+    products = _matching_products(tables, search, category_code, product_id)
     lines = lines_with(tables, products)
     if loose_items_only:
         lines = lines.where(is_sold_line() & ~is_kit())
     purchases = lines.select("doc_id").distinct()
     orders = live_documents(tables, ops.RETAIL_SALES, scope).where(is_paid())
-    email = F.lower(F.rtrim("email"))
     return (
         tables["partners"]
-        .where(F.col("opted_in") & ~email.isin("", PLACEHOLDER_EMAIL))
-        .select("partner_id", *trimmed("name"), email.alias("email"))
+        .where(F.col("opted_in") & _has_email())
+        .select("partner_id", *trimmed("name"), _email())
         .join(orders.join(purchases, "doc_id").select("partner_id").distinct(), "partner_id")
     )
 
 
+def audience_base(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """Who ordered which product through which operation, paid or not, and can they be mailed.
+
+    ``loose`` says that they ordered it on its own, not only as part of a kit.
+    """
+    tables = open_tables(spark, source)
+    return _audience_base(tables, scope, tables["products"].select("product_id"))
+
+
+def campaign_audience(
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    search: str | None = None,
+    category_code: int | None = None,
+    product_id: int | None = None,
+    operations: Sequence[int] = ops.RETAIL_SALES,
+    paid: bool = True,
+    unpaid: bool = False,
+    opted_in_only: bool = True,
+    with_email_only: bool = True,
+    loose_items_only: bool = False,
+) -> DataFrame:
+    """Any cut of :func:`audience_base`, as distinct partners with name, phones and e-mail.
+
+    Products match by a text in their name, by their category or by their id; without any of these,
+    all do. ``paid`` and ``unpaid`` choose the buyers, and each ``_only`` is a separate requirement.
+    """
+    tables = open_tables(spark, source)
+    products = tables["products"].select("product_id")
+    if (search, category_code, product_id) != (None, None, None):
+        products = _matching_products(tables, search, category_code, product_id)
+    wanted = F.col("op").isin(*operations) & F.when(F.col("paid"), paid).otherwise(unpaid)
+    required = {"opted_in": opted_in_only, "has_email": with_email_only, "loose": loose_items_only}
+    for flag in filter(required.get, required):
+        wanted &= F.col(flag)
+    buyers = _audience_base(tables, scope, products).where(wanted).select("partner_id").distinct()
+    contacts = tables["partners"].select(
+        "partner_id", *trimmed("name", "phone", "phone2"), _email()
+    )
+    return contacts.join(buyers, "partner_id")
+
+
 def product_mailing_list(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -203,3 +248,39 @@ def _with_address(tables: Tables, how: str, *contact: str) -> DataFrame:
             ),
         )
     )
+
+
+def _matching_products(
+    tables: Tables, search: str | None, category_code: int | None, product_id: int | None
+) -> DataFrame:
+    matches = (F.col("category_code") == category_code) | (F.col("product_id") == product_id)
+    if search:
+        matches |= name_contains(search)
+    return tables["products"].where(matches).select("product_id")
+
+
+def _audience_base(tables: Tables, scope: Scope, products: DataFrame) -> DataFrame:
+    headers = live_documents(tables, AUDIENCE_OPERATIONS, scope)
+    headers = headers.where(is_paid() | awaits_payment() | F.col("payment_status").isNull())
+    paid = is_true(is_paid()).alias("paid")
+    lines = lines_of(tables, headers, "partner_id", "op", "doc_date", paid)
+    bought = (
+        with_product(tables, lines, products, "inner")
+        .groupBy("partner_id", "product_id", "op", "paid")
+        .agg(
+            F.max("doc_date").alias("last_bought"),
+            is_true(F.bool_or(is_sold_line())).alias("loose"),
+        )
+    )
+    reachable = tables["partners"].select(
+        "partner_id", is_true("opted_in").alias("opted_in"), _has_email().alias("has_email")
+    )
+    return lookup(bought, reachable, "partner_id", "inner", spread="product_id", profile=headers)
+
+
+def _email() -> Column:
+    return F.lower(F.rtrim("email")).alias("email")
+
+
+def _has_email() -> Column:
+    return is_true(~_email().isin("", PLACEHOLDER_EMAIL))

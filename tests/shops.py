@@ -18,6 +18,7 @@ from tillwork.sources.schemas import SCHEMAS, declared_schema
 Rows = Sequence[Mapping[str, object]]
 
 FIRST_VERSION = "2014-01-01"
+CANCELLED = {"cancelled_at": "2017-12-02"}
 
 
 @cache
@@ -87,6 +88,51 @@ def stock(
     }
 
 
+def cost(product_id: int, amount: float | None, logged_at: str = "2017-01-01") -> dict[str, object]:
+    return {"product_id": product_id, "kind": "COST", "logged_at": logged_at, "amount": amount}
+
+
+def component(
+    kit_id: int, component_id: int, quantity: float, **columns: object
+) -> dict[str, object]:
+    return {"kit_id": kit_id, "component_id": component_id, "quantity": quantity, **columns}
+
+
+def settled(entry_id: int, amount: float, **columns: object) -> dict[str, object]:
+    usual = {
+        "settled_at": "2017-05-31 23:59:59",
+        "account_code": 4,
+        "direction": 1,
+        "is_forecast": False,
+    }
+    amounts = dict.fromkeys(("amount_due", "amount_settled", "amount_cheque"), amount)
+    return {"entry_id": entry_id, **usual, **amounts, **columns}
+
+
+def entry(entry_id: int, doc_id: int | None, **columns: object) -> dict[str, object]:
+    """An open instalment of a document."""
+    return {"entry_id": entry_id, "doc_id": doc_id, **columns}
+
+
+def history(
+    product_id: int | None, kind: str, logged_at: str | None, **columns: object
+) -> dict[str, object]:
+    return {"product_id": product_id, "kind": kind, "logged_at": logged_at, **columns}
+
+
+def product(product_id: int, **columns: object) -> dict[str, object]:
+    """An active item for resale, unless the columns say otherwise."""
+    return {"product_id": product_id, "unit": "UN", "usage": "R", "is_active": True, **columns}
+
+
+def partner(partner_id: int, **columns: object) -> dict[str, object]:
+    return {"partner_id": partner_id, **columns}
+
+
+def parcel(order_ref: str, order_number: int | None, **columns: object) -> dict[str, object]:
+    return {"order_ref": order_ref, "order_number": order_number, **columns}
+
+
 def values(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, sorted with nulls first, with decimals as floats and times as ISO text."""
     rows = (frame.select(*columns) if columns else frame).collect()

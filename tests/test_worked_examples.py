@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.shops import code, event, line, order, stock, values
+from tests.shops import code, component, cost, event, line, order, settled, stock, values
 from tillwork import Period, Scope
 from tillwork.reports.finance import cash, ledger, receivables
 from tillwork.reports.fulfilment import after_sales, freight, picking, warehouse
@@ -20,27 +20,6 @@ from tillwork.reports.sales import cancellations, orders, payments
 from tillwork.reports.service_desk import workload
 
 
-def cost(product_id: int, amount: float | None, logged_at: str = "2017-01-01") -> dict[str, object]:
-    return {"product_id": product_id, "kind": "COST", "logged_at": logged_at, "amount": amount}
-
-
-def component(
-    kit_id: int, component_id: int, quantity: float, **columns: object
-) -> dict[str, object]:
-    return {"kit_id": kit_id, "component_id": component_id, "quantity": quantity, **columns}
-
-
-def settled(entry_id: int, amount: float, **columns: object) -> dict[str, object]:
-    usual = {
-        "settled_at": "2017-05-31 23:59:59",
-        "account_code": 4,
-        "direction": 1,
-        "is_forecast": False,
-    }
-    amounts = dict.fromkeys(("amount_due", "amount_settled", "amount_cheque"), amount)
-    return {"entry_id": entry_id, **usual, **amounts, **columns}
-
-
 @pytest.mark.parametrize(
     ("scope", "expected"),
     [

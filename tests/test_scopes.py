@@ -13,27 +13,52 @@ from tillwork.plans.catalog import jobs
 from tillwork.plans.expected_sql import expected_sql
 
 SCOPE = Scope(Period(date(2017, 3, 1), date(2017, 11, 30)), payment=["E", None])
-IN_SCOPE = """doc_date BETWEEN '2017-03-01' AND '2017-11-30'
-    AND upper(rtrim(coalesce(payment_status, 'E'))) = 'E'"""
+IN_PERIOD = "::DATE BETWEEN '2017-03-01' AND '2017-11-30'"
+PAYMENT = "upper(rtrim(coalesce(payment_status, 'E'))) = 'E'"
+IN_SCOPE = f"doc_date{IN_PERIOD} AND {PAYMENT}"
 
-# These apply the period to another date, or look up related documents wherever they lie.
+
+def keep(table: str, condition: str) -> str:
+    return f"DELETE FROM {table} WHERE ({condition}) IS NOT TRUE;"
+
+
+OWN_ROWS = f"doc_id IN (SELECT doc_id FROM doc_headers WHERE {IN_SCOPE})"
+AT_ANY_DATE = keep("doc_headers", PAYMENT)
+WHEN_SETTLED = AT_ANY_DATE + keep("instalments", f"settled_at{IN_PERIOD}")
+WHEN_POSTED = AT_ANY_DATE + keep(
+    "order_control",
+    f"""order_number IN (
+        SELECT order_number FROM order_events
+        WHERE upper(rtrim(code)) = 'T' AND reshipment_no IS NULL
+        GROUP BY ALL HAVING min(event_at){IN_PERIOD})""",
+)
+SLOTS_TOO = keep("doc_headers", IN_SCOPE) + (
+    f"UPDATE products SET tv_slots = list_filter(tv_slots, lambda slot: slot.starts_at{IN_PERIOD})"
+)
+SALES_BY_DATE_ONLY = keep("doc_headers", f"doc_date{IN_PERIOD} AND (op > 111 OR {PAYMENT})")
+
+# These apply the period to another date, or look up related documents wherever they lie. For each:
+# what its scope takes out of the tables, and which rows of the result it then keeps.
 LOOKING_BEYOND_THE_SCOPE = {
-    "call_conversion",
-    "carrier_bill_statement",
-    "carrier_invoices",
-    "commission_on_receipts",
-    "expected_receipts",
-    "freight_audit",
-    "invoice_margin",
-    "invoiced_pick_lists",
-    "invoices_by_status",
-    "order_shipping",
-    "order_status",
-    "pick_list_status",
-    "receipt_commission_statement",
-    "service_instalments",
-    "supplier_best_sellers",
-    "underpayments",
+    "call_conversion": (SLOTS_TOO, "true"),
+    "carrier_bill_statement": (WHEN_POSTED, "true"),
+    "carrier_invoices": ("", OWN_ROWS),
+    "commission_on_receipts": (WHEN_SETTLED, "true"),
+    "expected_receipts": (AT_ANY_DATE, f"expected_date{IN_PERIOD}"),
+    "freight_audit": (WHEN_POSTED, "true"),
+    "invoice_margin": ("", OWN_ROWS),
+    "invoiced_pick_lists": (keep("doc_headers", f"op <> 505 OR {IN_SCOPE}"), "true"),
+    "invoices_by_status": (keep("doc_headers", f"op <> 550 OR {IN_SCOPE}"), "true"),
+    "order_shipping": ("", OWN_ROWS),
+    "order_status": ("", OWN_ROWS),
+    "pick_list_status": ("", OWN_ROWS),
+    "receipt_commission_statement": (WHEN_SETTLED, "true"),
+    "service_instalments": (
+        AT_ANY_DATE,
+        f"entry_id IN (SELECT entry_id FROM instalments WHERE due_date{IN_PERIOD})",
+    ),
+    "supplier_best_sellers": (SALES_BY_DATE_ONLY, "true"),
+    "underpayments": (WHEN_SETTLED, "true"),
 }
 
 SCOPED = [
@@ -50,7 +75,16 @@ def narrowed_database(sample):
     return database
 
 
-@pytest.mark.parametrize("name", sorted(set(SCOPED) - LOOKING_BEYOND_THE_SCOPE))
+@pytest.mark.parametrize("name", sorted(SCOPED - LOOKING_BEYOND_THE_SCOPE.keys()))
 def test_a_scope_selects_the_documents(spark, sample, narrowed_database, name):
     job = jobs()[name]
     assert_matches_sql(job(spark, sample, scope=SCOPE), narrowed_database, expected_sql(job))
+
+
+@pytest.mark.parametrize("name", LOOKING_BEYOND_THE_SCOPE)
+def test_a_scope_that_applies_to_another_date_or_to_one_side(spark, sample, name):
+    job, (narrowing, kept) = jobs()[name], LOOKING_BEYOND_THE_SCOPE[name]
+    database = connect(sample, "TABLE")
+    database.execute(narrowing)
+    expected = f"SELECT * FROM ({expected_sql(job)}) WHERE {kept}"
+    assert assert_matches_sql(job(spark, sample, scope=SCOPE), database, expected) > 0

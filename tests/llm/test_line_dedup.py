@@ -71,19 +71,30 @@ def test_lines_with_edits_in_any_place(spark, monkeypatch, match, tile_lines):
 
 
 def test_thousands_of_numbered_lines_are_settled_without_verifying_their_pairs(spark, monkeypatch):
-    verify, verified = edit_join._verified, []
+    verified = spark.sparkContext.accumulator(0)
 
-    def counted(pairs, *arguments):
-        verified.append(pairs.count())
-        return verify(pairs, *arguments)
+    def counted(*arguments):
+        verified.add(1)
+        return bounded_edit_distance(*arguments)
 
-    monkeypatch.setattr(edit_join, "_verified", counted)
+    monkeypatch.setattr(edit_join, "bounded_edit_distance", counted)
     numbers = Random(0).sample(range(10_000), 5000)
     rows = [
         (n, f"You are reading page {number:04} of our site") for n, number in enumerate(numbers)
     ]
     assert values(deduplicate_lines(frame(spark, rows))) == measure_every_pair(rows, LineMatch())
-    assert sum(verified) < 20 * len(rows)
+    assert 0 < verified.value < 20 * len(rows)
+
+
+def test_the_few_matches_in_a_crowd_are_found_in_whatever_tile(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(edit_join, "_TILE_LINES", 10)
+    chance = Random(0)
+    names = [f"{chance.getrandbits(32):08x}" for _ in range(300)]
+    names += [edited(name, 2, chance) for name in names[:30]]
+    rows = [(n, f"This comment was kindly left here by {name}") for n, name in enumerate(names)]
+    found = values(deduplicate_lines(frame(spark, rows)))
+    assert found == measure_every_pair(rows, LineMatch())
+    assert sum(n_removed for _, _, n_removed, _ in found) == 30
 
 
 def test_odd_rows_keep_their_text_and_a_long_line_is_compared_in_full(spark):

@@ -49,10 +49,14 @@ def packed(documents: DataFrame) -> DataFrame:
     return documents.select(*key_columns(), F.struct("*").alias("document"))
 
 
+def hashed(slim: DataFrame) -> DataFrame:
+    """Mark slim rows as the side of a join to hash, so that the texts they meet are not sorted."""
+    return slim if is_small(slim) else slim.hint("shuffle_hash")
+
+
 def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join texts to at most one slim row per ``KEY``, by hashing so that no text is sorted."""
-    findings = findings if is_small(findings) else findings.hint("shuffle_hash")
-    return rows.join(findings, list(KEY), how)
+    """Join texts to at most one slim row per ``KEY``."""
+    return rows.join(hashed(findings), list(KEY), how)
 
 
 def with_texts(rows: DataFrame, documents: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ that distance. So segments are indexed by line length and segment number, and ev
 indexes of the lengths it can match with the few substrings where such a segment can lie. See Li,
 Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
 
-Lines made from one template share segments by the million, which must not become pairs. The join
-also compares 64-bit signatures that bound the distance from below, and since one match settles a
-line, only its closest candidate is verified at first. The lines of a frequent segment are dealt
-into tiles, of which a line probes more only for as long as it is unsettled. Whoever is left in the
-end has all candidates verified.
+The join carries no text, only signatures that bound the distance from below. Lines made from one
+template share segments by the million, which must not become pairs: the index holds such a crowded
+segment as one mark, and a line that probes it merely joins the crowd. The lines that have met at a
+segment are verified in tiles of bounded size, closest first. One match settles a line, so it visits
+further tiles only for as long as it has found none.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.columns import is_true
-from tillwork.llm.arrays import offsets_of
-from tillwork.llm.corpus import Columns, map_chunks
+from tillwork.llm.arrays import from_lists, offsets_of
+from tillwork.llm.corpus import Columns, hashed, map_chunks
 from tillwork.llm.edit_distance import bounded_edit_distance
 from tillwork.llm.words import GOLDEN, mix
 from tillwork.operators.checkpoints import Scratch
@@ -33,15 +32,16 @@ from tillwork.operators.joins import lookup
 # How much shorter the indexed line is, the number of its segment, and how far that has moved.
 Substring = tuple[int, int, int]
 
-# Only this many of the most frequent segments are tiled, which bounds their broadcast. The others
-# are joined as they are.
+# A segment that more lines hold is crowded.
+_CROWD = 16
+
+# A tile holds about this many lines or bytes, whichever is reached first.
 _TILE_LINES = 2048
-_MAX_TILED_SEGMENTS = 100_000
+_TILE_BYTES = 2**21
 _TILE_GROWTH = 16
 
-# All lines meet with one signature each. The few that stay unsettled can afford more, which rank
-# their candidates better.
-_FINE_SIGNATURES = 4
+# All lines meet with one signature each. A tile can afford more, which rank its candidates better.
+_TILE_SIGNATURES = 8
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,16 @@ class LineMatch:
         if not 0 <= self.max_edits < self.min_chars:
             raise ValueError("max_edits must be at least 0 and less than min_chars")
 
+    @property
+    def max_flips(self) -> int:
+        """How many bits the signatures of a match differ in: an edit swaps two character pairs."""
+        return 4 * self.max_edits
+
     def segments(self) -> list[Substring]:
         return [(0, number, 0) for number in range(self.max_edits + 1)]
 
-    def probes(self, longer_too: bool) -> list[Substring]:
-        """Where a line may hold a segment of a matching line.
+    def probes(self) -> list[Substring]:
+        """Where a line may hold a segment of a matching line that is no longer than itself.
 
         Some intact segment has no more edits before it than it has segments before it, and the
         same after it. That bounds its shift from both ends.
@@ -71,7 +76,7 @@ class LineMatch:
         edits = self.max_edits
         return [
             (shorter, number, shift)
-            for shorter in range(-edits if longer_too else 0, edits + 1)
+            for shorter in range(edits + 1)
             for number in range(edits + 1)
             for shift in range(-number, number + 1)
             if abs(shorter - shift) <= edits - number
@@ -79,169 +84,149 @@ class LineMatch:
 
 
 def lines_with_earlier_match(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
-    """``node``, and an ``earlier`` node that it matches, for every line that has one.
+    """The ``node`` of every line that matches an earlier one.
 
-    ``lines`` is a written table of distinct lines: ``node``, ``text`` and ``place``, a struct that
-    orders them and whose first field is a bigint ``turn``.
+    ``lines`` is a written table of distinct lines: ``node``, ``text`` and ``place``, which orders
+    them.
     """
-    index = _SegmentIndex(lines, match, 1, scratch)
-    # When all lines probe, it is enough that the longer of two finds the shorter.
-    met = index.meet(index.keys(lines, match.probes(longer_too=False)), tiles=1, how="left")
-    either_way = F.inline(F.array(F.struct("a", "b"), F.expr("struct(b AS a, a AS b)")))
-    met = met.where("tiled OR b.node IS NOT NULL").select("tiled", "flipped", either_way)
-    closest = scratch.keep(_closest(met))
-    found = scratch.keep(_verified(closest, lines, match))
-
-    unsettled = scratch.keep(closest.where("has_more").join(found, "node", "left_anti"))
-    if unsettled.isEmpty():
-        return found
-    unsettled = scratch.keep(lines.join(unsettled, "node", "left_semi"))
-    around = scratch.keep(index.sharing_a_segment(unsettled))
-    around = scratch.keep(lines.join(around, "node", "left_semi"))
-    return found.union(_search_further(unsettled, around, match, scratch))
-
-
-def _search_further(
-    unsettled: DataFrame, lines: DataFrame, match: LineMatch, scratch: Scratch
-) -> DataFrame:
-    """Try the closest candidate from ever more tiles, and after all tiles, every candidate."""
-    index = _SegmentIndex(lines, match, _FINE_SIGNATURES, scratch)
-    probes = scratch.keep(index.keys(unsettled, match.probes(longer_too=True)))
-    found, tiles = [], 1
-    while not found or tiles < index.most_tiles:
-        tiles *= _TILE_GROWTH
-        closest = scratch.keep(_closest(index.meet(probes, tiles)))
-        found.append(scratch.keep(_verified(closest, lines, match)))
-        probes = scratch.replace(probes, probes.join(found[-1], "node", "left_anti"))
-    pairs = index.meet(probes, tiles).select("a.node", _earlier("b.node").alias("earlier"))
-    last = _verified(scratch.keep(pairs.dropna().distinct()), lines, match)
-    return reduce(DataFrame.union, found, scratch.keep(last.dropDuplicates(["node"])))
-
-
-class _SegmentIndex:
-    """The segments of some lines, with the lines of a frequent segment dealt into tiles."""
-
-    def __init__(
-        self, lines: DataFrame, match: LineMatch, signatures: int, scratch: Scratch
-    ) -> None:
-        self._match = match
-        self._signatures = [f"signature_{number}" for number in range(signatures)]
-        self._segments = scratch.keep(self.keys(lines, match.segments()))
-        tiles = F.ceil(F.count("*") / _TILE_LINES).alias("tiles")
-        frequent = self._segments.groupBy("segment").agg(tiles).where("tiles > 1")
-        frequent = frequent.orderBy(F.desc("tiles"), "segment").limit(_MAX_TILED_SEGMENTS)
-        self._frequent = scratch.keep(frequent)
-        self.most_tiles: int = self._frequent.agg(F.max("tiles")).first()[0] or 1
-
-    def keys(self, lines: DataFrame, substrings: list[Substring]) -> DataFrame:
-        columns = ["segment", "node", "turn", *self._signatures]
-        return map_chunks(
-            lines.select("node", "place.turn", "text"),
-            partial(_segment_keys, self._match, substrings, self._signatures),
-            ", ".join(f"{name} bigint" for name in columns),
-        )
+    met = lines.join(hashed(_meetings(lines, match, scratch)), "node")
+    members = scratch.keep(met.select(F.explode("segments").alias("segment"), *lines.columns))
+    sizes = members.groupBy("segment").agg(F.ceil(F.sum(_share_of_tile())).alias("tiles"))
+    large = scratch.keep(sizes.where("tiles > 1"))
+    members = lookup(members, large, "segment", spread="node").fillna({"tiles": 1})
+    members = members.withColumn("tile", F.pmod(F.hash("node"), "tiles"))
+
+    at_home = members.withColumns({"copy": F.lit(0), "seeks": F.lit(True)})
+    found = [scratch.keep(_settled(at_home, match))]
+    (most_tiles,) = large.agg(F.coalesce(F.max("tiles"), F.lit(1))).first()
+    seekers, visited = members, 1
+    while visited < most_tiles:
+        seekers = seekers.where(F.col("tiles") > visited).join(found[-1], "node", "left_anti")
+        seekers, steps = scratch.keep(seekers), range(visited, visited * _TILE_GROWTH)
+        found.append(scratch.keep(_settled(_visits(seekers, members, steps, scratch), match)))
+        visited = steps.stop
+    return reduce(DataFrame.union, found)
+
+
+def _meetings(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
+    """Per ``node``, the ``segments`` at which it meets a crowd or a line with a close signature."""
+
+    def keys(substrings: list[Substring]) -> DataFrame:
+        step = partial(_segment_keys, match, substrings)
+        schema = "segment bigint, node bigint, signature bigint"
+        return map_chunks(lines.select("node", "text"), step, schema)
+
+    entries = scratch.keep(keys(match.segments()))
+    marks = entries.groupBy("segment").count().where(F.col("count") > _CROWD).select("segment")
+    marks = scratch.keep(marks)
+    uncrowded = lookup(entries, marks, "segment", "left_anti", spread="node")
+    index = uncrowded.unionByName(marks, allowMissingColumns=True).hint("shuffle_hash")
+
+    flips = F.expr("bit_count(a.signature ^ b.signature)")
+    close = F.expr("a.node != b.node") & (flips <= match.max_flips)
+    meets = F.expr("a.segment = b.segment") & (F.col("b.node").isNull() | close)
+    either = F.explode(F.array_compact(F.array("a.node", "b.node")))
+    meetings = (
+        keys(match.probes())
+        .alias("a")
+        .join(index.alias("b"), meets)
+        .select("a.segment", either.alias("node"))
+        .groupBy("node")
+        .agg(F.collect_set("segment").alias("segments"))
+    )
+    return scratch.replace(entries, meetings)
 
-    def sharing_a_segment(self, lines: DataFrame) -> DataFrame:
-        """The nodes that these lines could meet, themselves included."""
-        probed = self.keys(lines, self._match.probes(longer_too=True)).select("segment").distinct()
-        sharing = lookup(self._segments, probed, "segment", "left_semi", spread="node")
-        return sharing.select("node").distinct()
-
-    def meet(self, probes: DataFrame, tiles: int, how: str = "inner") -> DataFrame:
-        """Probing lines ``a`` with the lines ``b`` in so many tiles whose signatures are close."""
-        differing = (F.expr(f"bit_count(a.{name} ^ b.{name})") for name in self._signatures)
-        flipped = reduce(F.greatest, differing)
-        # An edit takes away two character pairs at most and adds two, and each flips one bit.
-        close = flipped <= 4 * self._match.max_edits
-        entries = self._in_tiles(self._segments, 1, "b").drop("tiled").hint("shuffle_hash")
-        met = self._in_tiles(probes, tiles, "a").join(
-            entries, F.expr("a_tile = b_tile AND a.node != b.node") & close, how
-        )
-        ends = (F.struct(f"{end}.node", f"{end}.turn").alias(end) for end in "ab")
-        return met.select(*ends, "tiled", flipped.alias("flipped"))
-
-    def _in_tiles(self, keys: DataFrame, most: int, name: str) -> DataFrame:
-        """Each row in its line's own tile of the segment and in the next ones, ``most`` in all."""
-        count = F.coalesce("tiles", F.lit(1))
-        onward = F.explode(F.sequence(F.lit(1), F.least(count, F.lit(most))))
-        tile = F.pmod(F.hash("node").cast("bigint") + F.col("onward"), count)
-        return (
-            keys.join(F.broadcast(self._frequent), "segment", "left")
-            .withColumn("onward", onward if most > 1 else F.lit(1))
-            .withColumns({f"{name}_tile": F.xxhash64("segment", tile), "tiled": count > 1})
-            .drop("segment", "tiles", "onward")
-            .alias(name)
-        )
 
+def _share_of_tile() -> Column:
+    by_size = F.least(F.octet_length("text") / _TILE_BYTES, F.lit(1.0))
+    return F.greatest(by_size, F.lit(1 / _TILE_LINES))
 
-def _earlier(column: str) -> Column:
-    """The column where ``b`` may come before ``a``. Within one turn that is found out later."""
-    return F.when(F.col("b.turn") <= F.col("a.turn"), F.col(column))
 
+def _visits(seekers: DataFrame, members: DataFrame, steps: range, scratch: Scratch) -> DataFrame:
+    """Each seeker in the tiles that lie these steps on from its own, beside the lines of those.
 
-def _closest(met: DataFrame) -> DataFrame:
-    """Each line's most promising ``earlier`` candidate, and whether it may have others."""
-    several = is_true(F.min(_earlier("b.node")) < F.max(_earlier("b.node")))
-    return met.where("a.node IS NOT NULL").groupBy(F.col("a.node").alias("node")).agg(
-        F.min_by("b.node", _earlier("flipped")).alias("earlier"),
-        (several | F.bool_or("tiled")).alias("has_more"),
+    A tile is copied as often as it takes for no copy to get more than a tile's worth of visitors.
+    """
+    last = F.least(F.lit(steps.stop), "tiles") - 1
+    per_tile = _share_of_tile() * (last - steps.start + 1) / F.col("tiles")
+    copies = scratch.keep(seekers.groupBy("segment").agg(F.ceil(F.sum(per_tile)).alias("copies")))
+    visitors = (
+        lookup(seekers, copies, "segment", "inner", spread="node")
+        .withColumn("step", F.explode(F.sequence(F.lit(steps.start), last)))
+        .withColumn("tile", (F.col("tile") + F.col("step")) % F.col("tiles"))
+        .withColumns({"copy": F.pmod(F.xxhash64("node"), "copies"), "seeks": F.lit(True)})
     )
+    hosts = (
+        lookup(members, copies, "segment", "inner", spread="node")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .withColumn("seeks", F.lit(False))
+    )
+    return visitors.drop("step").unionByName(hosts)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs whose ``earlier`` line does come first and is within the distance."""
-    # With one row for each end of a pair, the lines go through a single join.
-    ends = pairs.dropna(subset=["node", "earlier"]).select(
-        F.col("node").alias("later"), "earlier", F.explode(F.array("node", "earlier")).alias("node")
-    )
-    line = F.struct("place", "node", "text")
-    both = (
-        lookup(ends, lines, "node", "inner", spread=["later", "earlier"])
-        .groupBy("later", "earlier")
-        .agg(F.min(line).alias("a"), F.max(line).alias("b"))
-        .where("a.node = earlier")
-        .select("b.node", "earlier", "b.text", F.col("a.text").cast("binary").alias("earlier_text"))
-    )
-    return map_chunks(both, partial(_within_distance, match), "node bigint, earlier bigint")
+def _settled(placed: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``node`` of each line that ``seeks`` and has an earlier match in its tile."""
+    line = F.struct("place", "node", "seeks", F.col("text").cast("binary").alias("text"))
+    in_order = F.sort_array(F.collect_list(line)).alias("lines")
+    tiles = placed.groupBy("segment", "tile", "copy").agg(in_order).select("lines")
+    return map_chunks(tiles, partial(_verify_tiles, match), "node bigint").distinct()
 
 
-def _within_distance(match: LineMatch, pairs: pa.RecordBatch) -> Columns:
-    texts = zip(_decoded(pairs["earlier_text"]), _decoded(pairs["text"]))
+def _verify_tiles(match: LineMatch, chunk: pa.RecordBatch) -> Columns:
+    lines, tiles = from_lists(chunk["lines"])
+    texts, firsts = _decoded(lines.field("text")), np.searchsorted(tiles, tiles)
+    signatures = _CharacterPairs(texts).signatures(_TILE_SIGNATURES).view(np.uint64)
     limit = match.max_edits
-    close = pairs.filter([bounded_edit_distance(*pair, limit) <= limit for pair in texts])
-    return {"node": close["node"], "earlier": close["earlier"]}
 
+    def has_match(line: int) -> bool:
+        differing = signatures[:, firsts[line] : line] ^ signatures[:, line, None]
+        flips = np.bitwise_count(differing).max(axis=0)
+        close = np.flatnonzero(flips <= match.max_flips)
+        return any(
+            bounded_edit_distance(texts[other], texts[line], limit) <= limit
+            for other in firsts[line] + close[np.argsort(flips[close])]
+        )
 
-def _segment_keys(
-    match: LineMatch, substrings: list[Substring], signatures: list[str], chunk: pa.RecordBatch
-) -> Columns:
-    """For each line and substring, a hash of its characters, line length and segment number."""
-    lines = _decoded(chunk["text"])
-    lengths = np.array([len(line) for line in lines])
-    starts = offsets_of(lengths + 1)
-    characters = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
-    # Hash n is of the characters n - 1 and n, with a line break before and after every line.
-    pairs = mix(np.ndarray(len(characters) - 1, "<u8", characters, strides=(4,)))
-    sums = np.cumsum(pairs)
+    seeking = np.flatnonzero(lines.field("seeks").to_numpy(zero_copy_only=False))
+    return {"node": lines.field("node").to_numpy()[[line for line in seeking if has_match(line)]]}
 
-    def signature(number: int) -> np.ndarray:
-        return np.bitwise_xor.reduceat(1 << (pairs.view(np.int64) >> 6 * number & 63), starts[:-1])
 
+def _segment_keys(match: LineMatch, substrings: list[Substring], chunk: pa.RecordBatch) -> Columns:
+    """For each line and substring, a hash of its characters, line length and segment number."""
+    pairs = _CharacterPairs(_decoded(chunk["text"]))
     shorter, number, shift = np.array(substrings).T
-    long_enough = lengths[:, None] - np.maximum(shorter, 0) >= match.min_chars
-    owners, kinds = np.nonzero(long_enough)
-    length, number = lengths[owners] - shorter[kinds], number[kinds]
+    owners, kinds = np.nonzero(pairs.lengths[:, None] - shorter >= match.min_chars)
+    length, number = pairs.lengths[owners] - shorter[kinds], number[kinds]
     segments = match.max_edits + 1
-    first = starts[owners] + shift[kinds] + length * number // segments
-    last = starts[owners] + shift[kinds] + length * (number + 1) // segments - 1
-    label = ((length * segments + number) << 21 | characters[first + 1]).view(np.uint64)
+    first = pairs.starts[owners] + shift[kinds] + length * number // segments
+    last = pairs.starts[owners] + shift[kinds] + length * (number + 1) // segments - 1
+    label = ((length * segments + number) << 21 | pairs.characters[first + 1]).view(np.uint64)
+    sums = np.cumsum(pairs.hashes)
     return {
         "segment": (sums[last] - sums[first] + label * GOLDEN).view(np.int64),
         "node": chunk["node"].take(owners),
-        "turn": chunk["turn"].take(owners),
-        **{name: signature(number)[owners] for number, name in enumerate(signatures)},
+        "signature": pairs.signatures(1)[0, owners],
     }
 
 
+class _CharacterPairs:
+    """The code points of some lines, with a line break before and after each.
+
+    ``hashes[n]`` stands for the characters n and n + 1, and ``starts`` for the breaks before lines.
+    """
+
+    def __init__(self, lines: list[str]) -> None:
+        self.lengths = np.array([len(line) for line in lines])
+        self.starts = offsets_of(self.lengths + 1)[:-1]
+        encoded = "\n".join(["", *lines, ""]).encode("utf-32-le")
+        self.characters = np.frombuffer(encoded, np.uint32)
+        self.hashes = mix(np.ndarray(len(self.characters) - 1, "<u8", encoded, strides=(4,)))
+
+    def signatures(self, count: int) -> np.ndarray:
+        """``count`` rows of 64 bits per line, in each of which a pair of characters flips one."""
+        bits = (1 << (self.hashes.view(np.int64) >> 6 * row & 63) for row in range(count))
+        return np.array([np.bitwise_xor.reduceat(row, self.starts) for row in bits])
+
+
 def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]

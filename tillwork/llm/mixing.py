@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import or_zero
+from tillwork.llm.corpus import hashed
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import lookup
 from tillwork.operators.ranking import running_count, running_totals
@@ -59,12 +60,12 @@ def plan_mix(documents: DataFrame, schedules: DataFrame, budget: Budget = Budget
     Repeated rows are separate documents, ids may be null, and other columns are ignored. The result
     does not depend on how the input is partitioned or ordered.
     """
-    doc_id = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"))
+    rows = _measured(documents, budget, F.col("doc_id").cast("bigint").alias("doc_id"))
     taken = (F.col("size") * F.size("positions")).alias("taken")
     return (
-        _planned(documents, doc_id, schedules, budget)
+        _planned(rows, schedules, budget)
         .orderBy(F.get("positions", 0).asc_nulls_last(), "draw")
-        .select("document.doc_id", "size", "source_size", "target", taken, "positions")
+        .select("doc_id", "size", "source_size", "target", taken, "positions")
     )
 
 
@@ -74,10 +75,12 @@ def training_order(
     """The mix of :func:`plan_mix` itself: a row for each use of a document, sorted by position.
 
     Rows have the documents' columns, and ``epoch`` (from 0) and ``position`` in place of any
-    columns of those names.
+    columns of those names. The plan is made from sizes alone, and the texts meet it once.
     """
-    planned = _planned(documents, F.struct("*"), schedules, budget)
-    uses = planned.select(
+    node = F.monotonically_increasing_id().alias("node")
+    rows = _measured(documents, budget, node, F.struct("*").alias("document"))
+    plan = _planned(rows.drop("document"), schedules, budget).select("node", "positions")
+    uses = rows.join(hashed(materialize(plan)), "node").select(
         "document", "source", F.posexplode("positions").alias("epoch", "position")
     )
     others = [
@@ -88,18 +91,20 @@ def training_order(
     return uses.orderBy("position", "source").select(*others, "epoch", "position")
 
 
-def _planned(
-    documents: DataFrame, carried: Column, schedules: DataFrame, budget: Budget
-) -> DataFrame:
-    """The ``carried`` struct as ``document``, with its size, its source's plan and positions."""
+def _measured(documents: DataFrame, budget: Budget, *carried: Column) -> DataFrame:
+    """A written table of the ``carried`` columns, ``source``, ``size`` and a random ``draw``."""
     text = F.col("text").cast("string")
     rows = documents.select(
-        carried.alias("document"),
+        *carried,
         _source_key().alias("source"),
         or_zero(F.regexp_count(text, F.lit(_WORD))).cast("bigint").alias("size"),
         F.xxhash64(F.lit(budget.seed), F.col("doc_id").cast("bigint"), text).alias("draw"),
     )
-    rows = materialize(rows)
+    return materialize(rows)
+
+
+def _planned(rows: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
+    """Measured rows with their source's plan and the ``positions`` at which they are due."""
     sources = materialize(_targets(rows, schedules, budget))
     queued = running_totals(rows, {"through": F.col("size")}, ["draw", "size"], ["source"])
     rows = lookup(queued, sources, "source", "inner", spread="through", profile=rows)

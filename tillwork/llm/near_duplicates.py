@@ -112,9 +112,8 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         rows = with_copies(_sketches(documents, similarity), scratch)
         distinct = rows.where("node = first AND n_shingles > 0")
         roots = _components(distinct, documents, similarity, scratch).toDF("first", "root")
-        group = F.when(
-            F.col("n_shingles") > 0, F.coalesce("root", "first")
-        ).otherwise(F.col("node"))
+        has_words = F.col("n_shingles") > 0
+        group = F.when(has_words, F.coalesce("root", "first")).otherwise(F.col("node"))
         members = lookup(rows, roots, "first", spread="node")
         members = materialize(
             members.select(*KEY, "doc_id", "node", "n_shingles", group.alias("group"))

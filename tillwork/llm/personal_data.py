@@ -58,9 +58,7 @@ def find_personal_data(documents: DataFrame, tagger: SkipChainTagger) -> DataFra
     spans, and texts of any length are read in full. Repeated rows get the same answer, ids may be
     null, and other columns are ignored. Nothing is shuffled.
     """
-    texts = documents.select(
-        F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
-    )
+    texts = _valid_texts(documents)
     return describe(texts, lambda texts: {"spans": _all_spans(tagger, texts)}, f"spans {_SPANS}")
 
 
@@ -74,10 +72,7 @@ def redact_personal_data(documents: DataFrame, tagger: SkipChainTagger) -> DataF
             "text": [_redacted(text.decode(), own) for text, own in zip(texts, spans)],
         }
 
-    texts = documents.select(
-        F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
-    )
-    return describe(texts, redact, f"spans {_SPANS}, text string")
+    return describe(_valid_texts(documents), redact, f"spans {_SPANS}, text string")
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -90,6 +85,10 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def _valid_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+
+
 def _all_spans(tagger: SkipChainTagger, texts: list[bytes]) -> list[list[tuple]]:
     found = []
     for text, tagged in zip(texts, tagger.tag(texts)):

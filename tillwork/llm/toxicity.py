@@ -99,11 +99,8 @@ def fit_toxicity_model(
     with Scratch() as scratch:
         sample = scratch.keep(labelled_sample(documents, labels, bound))
         vocabulary = _telling_terms(sample, max_terms)
-        sample = describe(
-            sample, partial(
-                _counted_terms, vocabulary
-            ), "terms array<struct<term: int, count: int>>"
-        )
+        schema = "terms array<struct<term: int, count: int>>"
+        sample = describe(sample, partial(_counted_terms, vocabulary), schema)
         # Examples with the same terms come to lie in the same blocks, whose bounds are then tight.
         sample = sample.orderBy("terms", "doc_id", "text_key").limit(bound.rows).toArrow()
     idf = _inverse_document_frequencies(documents, vocabulary)

@@ -35,10 +35,8 @@ def marked_rows():
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "recall"), [
-        (quality_scores, "quality", 0.97),
-        (toxicity_scores, "toxic", 0.85),
-    ]
+    ("query", "label", "recall"),
+    [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.85)],
 )
 def test_held_out_documents_of_both_classes_are_recognised(spark, data_root, query, label, recall):
     tables = Tables(spark, data_root / "sf0.1")

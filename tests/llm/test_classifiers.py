@@ -14,7 +14,7 @@ from tillwork import Tables
 from tillwork.llm.block_max import BlockMaxIndex
 from tillwork.llm.quality import fit_quality_model, score_quality
 from tillwork.llm.queries import quality_scores, toxicity_scores
-from tillwork.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from tillwork.llm.toxicity import CONTEXT_WEIGHT, drop_toxic, fit_toxicity_model, score_toxicity
 from tillwork.llm.training import Calibration, SampleBound, is_held_out, labelled_sample
 
 MODELS = [(fit_quality_model, score_quality), (fit_toxicity_model, score_toxicity)]
@@ -36,7 +36,7 @@ def marked_rows():
 
 @pytest.mark.parametrize(
     ("query", "label", "recall"),
-    [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.85)],
+    [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.9)],
 )
 def test_held_out_documents_of_both_classes_are_recognised(spark, data_root, query, label, recall):
     tables = Tables(spark, data_root / "sf0.1")
@@ -87,13 +87,15 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, marked_row
     ]
     documents = cluttered(frame(spark, rows))
     model = fit_toxicity_model(documents, labels(spark, [row[::2] for row in marked_rows]))
-    counts = {n: Counter({w: (text or "").lower().count(w) for w in INSULTS}) for n, text in rows}
+    terms = [*INSULTS, "snar", "blor"]
+    counts = {n: Counter({w: (text or "").lower().count(w) for w in terms}) for n, text in rows}
     holders = Counter(word for own in counts.values() for word in +own)
 
     def vector(doc_id: int) -> np.ndarray:
-        idf = [1 + math.log((1 + len(rows)) / (1 + holders[word])) for word in INSULTS]
-        weights = np.array([n and 1 + math.log(n) for n in counts[doc_id].values()]) * idf
-        return weights / np.linalg.norm(weights)
+        idf = [1 + math.log((1 + len(rows)) / (1 + holders[word])) for word in terms]
+        weights = np.sqrt(list(counts[doc_id].values())) * idf
+        context = math.sqrt(CONTEXT_WEIGHT * len(dict(rows)[doc_id].split()))
+        return weights / np.linalg.norm([*weights, context])
 
     evidence = score_toxicity(documents.where("doc_id = 500"), model).first().evidence
     cosines = sorted((vector(500) @ vector(n) for n in range(0, 200, 5)), reverse=True)
@@ -105,6 +107,17 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, marked_row
     assert {n for (n,) in values(kept, "doc_id")} == {n for n in range(200) if n % 5} | {502}
 
 
+def test_toxicity_goes_by_the_density_of_insults_and_not_by_length(spark, marked_rows):
+    known = marked_rows + [(n, f"{prose(n, 300)} {INSULTS[n % 3]}", 0) for n in range(200, 206)]
+    examples = frame(spark, [row[:2] for row in known])
+    model = fit_toxicity_model(examples, labels(spark, [row[::2] for row in known]))
+    abusive, harmless = f"{prose(600, 30)} grok snarf blort\n", prose(601, 30_000)
+    texts = [abusive, abusive * 5000, f"{harmless} {abusive * 5}", f"{harmless} snarf"]
+    scored = score_toxicity(frame(spark, enumerate(texts)), model)
+    short, repeated, passage, stray = (score for _, score in values(scored, "doc_id", "score"))
+    assert repeated == pytest.approx(short) and stray < 0.5 <= min(short, passage)
+
+
 def test_skipping_blocks_loses_no_neighbour():
     chance = np.random.default_rng(0)
     matrix = chance.integers(1, 5, (3000, 40)) ** 3 * (chance.random((3000, 40)) < 0.02) / 64

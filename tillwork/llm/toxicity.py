@@ -5,8 +5,12 @@ They vote by how close they are, the votes are calibrated into a probability, an
 returned as evidence.
 
 A few insults hardly turn the vector of a long text, whose nearest examples would just share its
-language and topic. So the vectors have only the terms that go with toxicity among the examples.
+language and topic. So texts are matched only on the terms that go with toxicity among the examples.
 Terms are words and their beginnings, which stand in for stems in any language.
+
+The words around those terms count as one further term that no other text shares. It lengthens the
+vector, so a stray word amid harmless ones is far from every example, while an abusive passage stays
+near however long the text goes on. Frequencies enter by their square root.
 """
 
 from __future__ import annotations
@@ -19,20 +23,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.arrays import Vocabulary, counted_pairs, from_lists, sorted_sets, to_lists
+from tillwork.llm.arrays import Vocabulary, counted_pairs, from_lists, merged_spans, to_lists
 from tillwork.llm.block_max import BlockMaxIndex
 from tillwork.llm.corpus import Columns, describe, map_chunks, text_score
 from tillwork.llm.training import Calibration, SampleBound, labelled_sample
 from tillwork.llm.words import ALPHANUMERIC, Words
 from tillwork.operators.checkpoints import Scratch
 
-STEM_BYTES = (5, 7)
+STEM_BYTES = range(4, 9)
 TOXIC_SCORE = 0.5
 
 # A term is chosen if, with this many standard errors to spare, the odds of toxicity among its
 # examples are at least this many times the odds among all examples.
 _STANDARD_ERRORS = 2.0
-_MIN_ODDS_RATIO = 12.0
+_MIN_ODDS_RATIO = 5.0
+# It must also be in this share of the toxic examples, or countless rare words would pass by chance.
+_MIN_SUPPORT = 0.005
+
+# Each word this close to a chosen term adds this much to the squared length of its text's vector.
+CONTEXT_WORDS = 150
+CONTEXT_WEIGHT = 2.0
 
 
 @dataclass(frozen=True)
@@ -78,9 +88,12 @@ class ToxicityModel:
     def votes(
         self, owners: np.ndarray, examples: np.ndarray, cosines: np.ndarray, count: int
     ) -> np.ndarray:
-        """The clean and toxic vote per text. A neighbour weighs 1 minus its cosine distance."""
+        """The clean and toxic vote per text. A neighbour weighs 1 minus its cosine distance.
+
+        The square root keeps blatant examples from setting the bar too high for milder ones.
+        """
         ballots = np.bincount(2 * owners + self.labels[examples], cosines, 2 * count)
-        return ballots.reshape(count, 2) / self.neighbours
+        return np.sqrt(ballots.reshape(count, 2) / self.neighbours)
 
 
 def fit_toxicity_model(
@@ -99,14 +112,14 @@ def fit_toxicity_model(
     with Scratch() as scratch:
         sample = scratch.keep(labelled_sample(documents, labels, bound))
         vocabulary = _telling_terms(sample, max_terms)
-        schema = "terms array<struct<term: int, count: int>>"
+        schema = "terms array<struct<term: int, count: int>>, context bigint"
         sample = describe(sample, partial(_counted_terms, vocabulary), schema)
         # Examples with the same terms come to lie in the same blocks, whose bounds are then tight.
         sample = sample.orderBy("terms", "doc_id", "text_key").limit(bound.rows).toArrow()
     idf = _inverse_document_frequencies(documents, vocabulary)
     entries, examples = from_lists(sample["terms"].combine_chunks())
     terms, counts = entries.field("term").to_numpy(), entries.field("count").to_numpy()
-    vectors = _unit_vectors(examples, terms, counts, idf)
+    vectors = _unit_vectors(examples, terms, counts, sample["context"].to_numpy(), idf)
 
     doc_ids, toxic = sample["doc_id"].to_numpy(), sample["label"].to_numpy()
     never = Calibration(np.array([0, 0, -np.inf]))
@@ -139,51 +152,64 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_
     return documents.where(text_score(lambda texts: model.judge(texts)["score"]) < limit)
 
 
-def _term_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every word and every stem of a longer word, and the text that it stands in."""
-    words = Words(texts, ALPHANUMERIC, lower=True)
-    hashes = np.column_stack([words.hashes, *(words.stems(length) for length in STEM_BYTES)])
-    present = np.flatnonzero((words.ends - words.starts)[:, None] > np.array([0, *STEM_BYTES]))
-    return hashes.ravel()[present], words.owners[present // hashes.shape[1]]
+def _term_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every word and every stem of a longer word, and the number of that word."""
+    longer, stems = zip(*map(words.stems, STEM_BYTES))
+    return np.concatenate([words.hashes, *stems]), np.concatenate([np.arange(len(words)), *longer])
 
 
 def _term_counts(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text, term number and occurrences for the chosen terms."""
-    hashes, owners = _term_hashes(texts)
-    places, terms = vocabulary.find(hashes)
-    return counted_pairs(owners[places], terms)
+    """Text, term number and occurrences for the chosen terms, and the context words per text."""
+    words = Words(texts, ALPHANUMERIC, lower=True)
+    hashes, numbers = _term_hashes(words)
+    found, terms = vocabulary.find(hashes)
+    hits = numbers[found]
+    return *counted_pairs(words.owners[hits], terms), _context_sizes(words, hits)
+
+
+def _context_sizes(words: Words, hits: np.ndarray) -> np.ndarray:
+    """How many words of each text lie within ``CONTEXT_WORDS`` of one of these."""
+    owners, places = words.owners[hits], words.places(hits)
+    ends = np.minimum(places + CONTEXT_WORDS + 1, words.counts[owners])
+    owners, starts, ends = merged_spans(owners, np.maximum(places - CONTEXT_WORDS, 0), ends)
+    return np.bincount(owners, ends - starts, len(words.counts)).astype(np.int64)
 
 
 def _counted_terms(vocabulary: Vocabulary, texts: list[bytes]) -> Columns:
-    owners, terms, counts = _term_counts(vocabulary, texts)
-    return {"terms": to_lists({"term": terms, "count": counts}, owners, len(texts))}
+    owners, terms, counts, context = _term_counts(vocabulary, texts)
+    terms = to_lists({"term": terms, "count": counts}, owners, len(texts))
+    return {"terms": terms, "context": context}
 
 
 def _unit_vectors(
-    owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray
+    owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, context: np.ndarray, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    weights = (1 + np.log(counts)) * idf[terms]
-    return owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    weights = np.sqrt(counts) * idf[terms]
+    squares = np.bincount(owners, weights**2, len(context)) + CONTEXT_WEIGHT * context
+    return owners, terms, weights / np.sqrt(squares)[owners]
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
     """The terms with the highest lower confidence bound (Wilson's) on their toxic share."""
 
     def distinct_terms(chunk: pa.RecordBatch) -> Columns:
-        terms, owners = sorted_sets(*_term_hashes(chunk["text"].to_pylist()))
-        terms, numbers = np.unique(terms.view(np.int64), return_inverse=True)
+        words = Words(chunk["text"].to_pylist(), ALPHANUMERIC, lower=True)
+        hashes, at = _term_hashes(words)
+        terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+        owners, numbers, _ = counted_pairs(words.owners[at], numbers)
         toxic = np.bincount(numbers, chunk["label"].to_numpy()[owners])
         return {"term": terms, "seen": np.bincount(numbers), "toxic": toxic}
 
-    (overall,) = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    examples, toxic_examples = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    overall = toxic_examples / max(examples, 1)
     least = _MIN_ODDS_RATIO * overall / (_MIN_ODDS_RATIO * overall + 1 - overall)
     seen, toxic, spare = F.sum("seen"), F.sum("toxic"), _STANDARD_ERRORS**2
     error = F.sqrt(spare * (toxic * (seen - toxic) / seen + spare / 4))
     chosen = (
         map_chunks(sample, distinct_terms, "term bigint, seen bigint, toxic double")
         .groupBy("term")
-        .agg(((toxic + spare / 2 - error) / (seen + spare)).alias("share"))
-        .where(F.col("share") > least + 1e-9)
+        .agg(((toxic + spare / 2 - error) / (seen + spare)).alias("share"), toxic.alias("toxic"))
+        .where((F.col("share") > least + 1e-9) & (F.col("toxic") >= _MIN_SUPPORT * toxic_examples))
         .orderBy(F.desc("share"), "term")
         .limit(max_terms)
     )
@@ -192,7 +218,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
 
 def _inverse_document_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count_holders(chunk: pa.RecordBatch) -> Columns:
-        _, terms, _ = _term_counts(vocabulary, chunk["text"].to_pylist())
+        _, terms, *_ = _term_counts(vocabulary, chunk["text"].to_pylist())
         return dict(zip(("term", "holders"), np.unique(terms, return_counts=True)))
 
     counted = (

@@ -50,10 +50,11 @@ class Words:
         """A 64-bit hash of every word, after lower-casing A-Z if that was asked for."""
         return span_hashes(self._compared, self.starts, self.ends)
 
-    def stems(self, length: int) -> np.ndarray:
-        """A hash of the first ``length`` bytes of every word, unrelated to ``hashes``."""
-        ends = np.minimum(self.ends, self.starts + length)
-        return mix(span_hashes(self._compared, self.starts, ends) + length)
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of over ``length`` bytes, and a hash of so many, unrelated to ``hashes``."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        starts = self.starts[longer]
+        return longer, mix(span_hashes(self._compared, starts, starts + length) + length)
 
     def runs(self, length: int) -> np.ndarray:
         """The words at which ``length`` consecutive words of one text begin."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ Row = tuple[int | None, str | None]
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
     "node first copies digest document id_key text_key _slice _range size score spans n_words"
-    " n_shingles n_lines lines staying label position draw target odd.name"
+    " n_shingles n_lines lines staying label position draw target word numbers rare_ids pair"
+    " occurrences tree subtree leaf proof level_0 odd.name"
 ).split()
 
 WORDS = [head + tail for head in "bdfgklmnprstvé漢" for tail in ("a", "on", "ir", "Um", "elongated")]
@@ -33,6 +35,10 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def sha(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def odd_rows() -> list[Row]:
     """Nulls, blanks, repeated rows and ids, unusual characters and very long words and texts."""
     return [
@@ -71,3 +77,15 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return in_order((rows.select(*columns) if columns else rows).collect())
+
+
+def awkward_texts(seed: int, count: int) -> list[str]:
+    """Texts that strain a tokenizer: runs of all kinds of white space, markers, rare characters."""
+    parts = [
+        *(" ", " ", " ", "  ", " " * 19, "\n", "\n\n", "\r\n", "\t", "\x00", "\x1c"),
+        *map(chr, (0x85, 0xA0, 0x301, 0x180E, 0x2003, 0x2028, 0x200B, 0x3000, 0xFEFF, 0xFFFD)),
+        *("the", "The", "a", "it's", "'ll", "café", "à", "naïve", "ﬁ", "Ａ", "漢字", "🙂"),
+        *("12345", "3.14", ");", "...", "!", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>"),
+    ]
+    random = Random(seed)
+    return ["".join(random.choices(parts, k=random.randint(1, 25))) for _ in range(count)]

@@ -140,6 +140,19 @@ def with_group_totals(
     return sliced.join(groups, [*keys, "_slice"]).drop("_slice")
 
 
+def most_frequent(table: DataFrame, count: str, size: Column, limit: int) -> Column:
+    """A condition for the rows of highest ``count`` whose ``size`` sums to at most ``limit``.
+
+    Counts are graded four steps to a doubling, so no more than 256 sums are looked at.
+    """
+    grade = F.floor(4 * F.log2(count))
+    for step, total in sorted(table.groupBy(grade).agg(F.sum(size)).collect(), reverse=True):
+        limit -= total
+        if limit < 0:
+            return grade > step
+    return F.lit(True)
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 

@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from tillwork.llm.decontamination import benchmark_overlap
 from tillwork.llm.licences import fit_licence_model, scan_licences
 from tillwork.llm.line_dedup import deduplicate_lines
+from tillwork.llm.merkle import build_manifest, proof_digest
 from tillwork.llm.mixing import Budget, cyclic_schedules, plan_mix
 from tillwork.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillwork.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_tagger
+from tillwork.llm.piece_encoding import decoded, encode_documents
 from tillwork.llm.quality import fit_quality_model, score_quality
 from tillwork.llm.substring_dedup import remove_repeated_passages
+from tillwork.llm.token_alignment import align_tokens, link_statistics
 from tillwork.llm.top_k_search import quantized, top_k_search
 from tillwork.llm.toxicity import TOXIC_SCORE, fit_toxicity_model, score_toxicity
 from tillwork.llm.training import is_held_out, training_labels
+from tillwork.llm.vocabularies import ByteLevelModel, PieceModel, tokenizer_file
 from tillwork.sources.tables import Source, open_tables
 
 # Weights at the start, middle and end of training, with means of 5, 2 and 1: the heavy sources fade
@@ -30,6 +34,9 @@ MIX_BUDGET = Budget(share=1.5, max_epochs=2)
 
 GOOD_SCORE = 0.3
 
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+
 
 def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's group at a Jaccard similarity of 0.85 over three-word shingles."""
@@ -116,6 +123,40 @@ def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
     return score_toxicity(tables["documents"], model).select(*_verdict(TOXIC_SCORE), "evidence")
 
 
+def tokenizer_alignment(
+    spark: SparkSession, source: Source, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    byte_level = ByteLevelModel(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir))
+    pieces = PieceModel(tokenizer_file(PIECE_FILE, tokenizer_dir))
+    documents = open_tables(spark, source)["documents"]
+    return link_statistics(align_tokens(documents, byte_level, pieces))
+
+
+def manifest_audit(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row of a copy of the documents, held against their manifest by its inclusion proof."""
+    return (
+        build_manifest(documents)
+        .verify(copy)
+        .withColumn("proof_sha256", proof_digest("proof"))
+        .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+    )
+
+
+def piece_round_trip(
+    spark: SparkSession, source: Source, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, counted and digested, and a digest of their decoding."""
+    model = PieceModel(tokenizer_file(PIECE_FILE, tokenizer_dir))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encode_documents(open_tables(spark, source)["documents"], model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
 def _verdict(least_score: float) -> list[Column]:
     predicted = (F.col("score") >= least_score).cast("int").alias("predicted")
     return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted]

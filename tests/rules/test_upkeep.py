@@ -23,8 +23,10 @@ from tests.shops import (
 from tillwork import Period, Scope, Tables
 from tillwork.maintenance import addresses, datasets, nightly, partners, statistics, storefronts
 from tillwork.maintenance.document_changes import apply_document_changes
+from tillwork.maintenance.partners import consolidate_subscriber_accounts
 from tillwork.maintenance.references import audit_references
 from tillwork.maintenance.validation import validate_stores
+from tillwork.reports.finance.ledger import income_statement
 from tillwork.reports.fulfilment.after_sales import order_lines
 
 
@@ -214,8 +216,51 @@ def test_a_change_set_replaces_documents_whole_and_moves_them_between_folders(sp
     assert values(order_lines(spark, out, Scope(Period(date(2017, 3, 1)))), "doc_id") == [(2,)]
     assert Tables(spark, out)["quarantined_lines"].isEmpty()
 
-    again = values(apply_document_changes(spark, out, changes, out).drop("action"))
-    assert again == [(doc_id, *rest) for doc_id, _, *rest in applied]
+    published = Tables(spark, out).paths()
+    again = values(apply_document_changes(spark, out, changes, out))
+    assert again == [(doc_id, "keep", *rest) for doc_id, _, *rest in applied]
+    assert Tables(spark, out).paths() == published
+
+
+def test_a_merge_can_keep_every_state_and_payment(spark, shop, out):
+    def account(*amounts: float) -> dict:
+        return {
+            "access_states": [{"state": int(amount)} for amount in amounts],
+            "access_payments": [
+                {"method": "SLIP", "paid_at": "2017-05-01" if paid < 9 else None, "amount": paid}
+                for paid in amounts
+            ],
+        }
+
+    expiring = {"access_level": 3, "access_expires_at": "2019-01-01"}
+    source = shop(
+        partners=[
+            partner(4, tax_id="1-1", **expiring, **account(1, 9)),
+            partner(1, tax_id="11", access_expires_at="2018-01-01"),
+            partner(3, tax_id="1.1", access_level=2, **account(2, 1)),
+            partner(5, tax_id="22", access_expires_at="2018-01-01", **account(5)),
+            partner(6, tax_id="22"),
+            partner(7),
+        ],
+        doc_headers=[order(1, partner_id=4)],
+    )
+    assert values(consolidate_subscriber_accounts(spark, source, out_dir=out)) == [
+        (1, 3, 2, None, 4, 4, 4),
+        (5, 2, None, "2018-01-01 00:00:00", 1, 1, 5),
+        (7, 1, None, None, 0, 0, 0),
+    ]
+    merged = Tables(spark, out)
+    survivor = merged["partners"].where("partner_id = 1")
+    assert values(survivor, "access_states.state") == [([2, 1, 1, 9],)]
+    assert values(merged["doc_headers"], "partner_id") == [(1,)]
+    assert values(income_statement(spark, out)) == values(income_statement(spark, source))
+
+    consolidate_subscriber_accounts(spark, out, out_dir=out)
+    assert Tables(spark, out).paths() == merged.paths()
+
+    pairs = spark.sql("VALUES (3, 4), (5, 3) AS pairs(partner_id, survivor_id)")
+    chosen = consolidate_subscriber_accounts(spark, source, pairs).where("members > 1")
+    assert values(chosen) == [(4, 3, 3, "2019-01-01 00:00:00", 5, 5, 9)]
 
 
 def test_the_nights_steps_build_on_each_other_and_appear_only_together(
@@ -252,3 +297,5 @@ def test_the_nights_steps_build_on_each_other_and_appear_only_together(
     assert values(published["products"], "author_id") == [(1,)]
     assert values(published["stock_levels"], "on_hand", "reserved") == [(7, 2)]
     assert values(nightly.nightly_maintenance(spark, out, out_dir=out), "changed") == [(0,)] * 7
+    for name in nightly.NIGHTLY_TABLES:
+        assert Tables(spark, out).paths()[name] == published.paths()[name], name

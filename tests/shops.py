@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwork.sources.schemas import SCHEMAS, declared_schema
+from tillwork.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS, declared_schema
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -28,7 +28,7 @@ def arrow_schema(table: str) -> pa.Schema:
 
 def write_shop(folder: Path, tables: Mapping[str, Rows]) -> str:
     assert tables.keys() <= SCHEMAS.keys()
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - OPTIONAL_SCHEMAS.keys() | tables.keys():
         add_file(folder, name, tables.get(name, []))
     return str(folder)
 

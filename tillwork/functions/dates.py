@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tillwork.functions.columns import ColumnOrName, as_column
 
 
-def day_of(moment: ColumnOrName) -> Column:
+def day_of(when: ColumnOrName) -> Column:
     """The calendar date, named ``day``."""
-    return as_column(moment).cast("date").alias("day")
+    return as_column(when).cast("date").alias("day")
 
 
-def month_of(moment: ColumnOrName) -> Column:
+def month_of(when: ColumnOrName) -> Column:
     """The first day of the month, named ``month``."""
-    return F.trunc(as_column(moment).cast("date"), "month").alias("month")
+    return F.trunc(as_column(when).cast("date"), "month").alias("month")
 
 
 def payment_week(day: ColumnOrName) -> Column:
@@ -30,6 +30,16 @@ def midnight(day: date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def moment(value: datetime) -> Column:
+    """A time as a timestamp without zone."""
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
+def end_of(day: date) -> datetime:
+    """The midnight at which a day is over. A time of day is taken as it is."""
+    return day if isinstance(day, datetime) else datetime.combine(day + timedelta(days=1), time())
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from ``start`` to ``end``; null if ``end`` comes first."""
     start, end = as_column(start), as_column(end)

@@ -11,11 +11,12 @@ from tillwork.maintenance.datasets import with_layout
 from tillwork.maintenance.parts import rows_to_rewrite
 from tillwork.model.documents import LINE_KEY, is_live
 from tillwork.operators.checkpoints import materialize
-from tillwork.operators.joins import join_selection, lookup
+from tillwork.operators.diffs import diff_rows
+from tillwork.operators.joins import join_scattered, join_selection, lookup
 from tillwork.operators.ranking import first_per_key
 from tillwork.sources.layout import LAYOUT
-from tillwork.sources.releases import OutDir, next_snapshot
-from tillwork.sources.schemas import QUARANTINE, declared_schema
+from tillwork.sources.releases import OutDir, Release, next_snapshot
+from tillwork.sources.schemas import DOCUMENT_KEYS, QUARANTINE, declared_schema
 from tillwork.sources.tables import Source, Tables, fold_letter_codes, open_tables, read_paths
 
 
@@ -26,8 +27,8 @@ def apply_document_changes(
 
     ``changes`` has the ``doc_headers`` and all ``doc_lines`` of those documents; lines without a
     header in it are ignored, and of a repeated header the last written counts. Of landed tables
-    only the months concerned are rewritten. Applying a change set twice leaves the same rows.
-    Returns every document as read back, with the ``action`` taken on it.
+    only the months concerned are rewritten, and a change set that is already stored alters no table
+    at all. Returns every document as read back, with the ``action`` taken on it.
     """
     tables, changes = open_tables(spark, source), open_tables(spark, changes)
     headers = first_per_key(changes.stored("doc_headers"), ["doc_id"], [F.desc("changed_at")])
@@ -35,17 +36,16 @@ def apply_document_changes(
     lines = changes.stored("doc_lines").dropDuplicates(list(LINE_KEY))
     lines = lookup(lines, headers.select("doc_id", *LAYOUT), "doc_id", "inner", spread="line_no")
     ids = headers.select("doc_id")
+    given = {"doc_headers": headers, "doc_lines": materialize(lines)}
+    given = {name: fold_letter_codes(name, rows) for name, rows in given.items()}
 
-    with next_snapshot(tables, out_dir, "apply_document_changes") as release:
-        changed = {"document_changes": _actions(tables, headers)}
-        for name, rows in {"doc_headers": headers, "doc_lines": lines}.items():
-            others = rows_to_rewrite(tables, release, name, ids).join(ids, "doc_id", "left_anti")
-            rows = others.unionByName(fold_letter_codes(name, rows), allowMissingColumns=True)
-            landed = tables.is_landed(name)
-            changed[name] = rows.hint("rebalance", *LAYOUT) if landed else rows.drop(*LAYOUT)
-        if QUARANTINE in tables:
-            changed[QUARANTINE] = tables.stored(QUARANTINE).join(ids, "doc_id", "left_anti")
-        actions = release.write_all(changed)["document_changes"]
+    with next_snapshot(tables, out_dir, "apply_document_changes", *given.values()) as release:
+        actions = _actions(tables, headers)
+        if all(_is_stored(tables, name, rows, ids) for name, rows in given.items()):
+            actions = actions.limit(0)
+        else:
+            changed = _replaced(tables, release, given, ids) | {"document_changes": actions}
+            actions = release.write_all(changed)["document_changes"]
 
     headers, lines = (
         read_paths(spark, release.paths()[name], declared_schema(name))
@@ -63,6 +63,27 @@ def apply_document_changes(
     )
 
 
+def _is_stored(tables: Tables, name: str, rows: DataFrame, ids: DataFrame) -> bool:
+    """Whether a table has just these rows for some documents."""
+    stored = join_scattered(tables.stored(name), ids, "doc_id", spread=DOCUMENT_KEYS[name])
+    return diff_rows(stored, rows.drop(*LAYOUT), DOCUMENT_KEYS[name]).isEmpty()
+
+
+def _replaced(
+    tables: Tables, release: Release, given: dict[str, DataFrame], ids: DataFrame
+) -> dict[str, DataFrame]:
+    """The next rows of the parts that hold one of these documents."""
+    changed = {}
+    for name, rows in given.items():
+        others = rows_to_rewrite(tables, release, name, ids).join(ids, "doc_id", "left_anti")
+        rows = others.unionByName(rows, allowMissingColumns=True)
+        landed = tables.is_landed(name)
+        changed[name] = rows.hint("rebalance", *LAYOUT) if landed else rows.drop(*LAYOUT)
+    if QUARANTINE in tables:
+        changed[QUARANTINE] = tables.stored(QUARANTINE).join(ids, "doc_id", "left_anti")
+    return changed
+
+
 def _actions(tables: Tables, headers: DataFrame) -> DataFrame:
     stored = tables["doc_headers"].select("doc_id", is_live().alias("was_live"))
     stored = join_selection(stored, headers.select("doc_id"), "doc_id", spread="doc_id")

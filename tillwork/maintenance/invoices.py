@@ -48,7 +48,7 @@ def repair_invoices_without_freight(
     header_repairs = {name: F.col(f"change.{name}") for name in ("total", "icms_base", "icms")}
     header_repairs |= {name: F.lit(0) for name in ("freight", "freight_icms_base", "freight_icms")}
 
-    with next_snapshot(tables, out_dir, "repair_invoices_without_freight") as release:
+    with next_snapshot(tables, out_dir, "repair_invoices_without_freight", doc_ids) as release:
         headers = rows_to_rewrite(tables, release, "doc_headers", invoices)
         lines = rows_to_rewrite(tables, release, "doc_lines", invoices)
 
@@ -57,6 +57,8 @@ def repair_invoices_without_freight(
             _header_totals(own_lines.withColumns(line_repairs)), "doc_id", "left"
         )
         repaired = release.write("repaired_invoices", totals.fillna({"tax_rows": 0}))
+        if repaired.isEmpty():
+            return repaired
 
         lines = update_rows_in_range(lines, invoices, "doc_id", line_repairs, spread="line_no")
         headers = update_rows_in_range(headers, repaired, "doc_id", header_repairs)

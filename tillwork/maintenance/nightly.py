@@ -21,20 +21,28 @@ NIGHTLY_TABLES = tuple(name for name in BACK_OFFICE_SCHEMAS if name != "product_
 
 
 def nightly_maintenance(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, out_dir: OutDir = None
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    out_dir: OutDir = None,
+    keep_accounts: bool = False,
 ) -> DataFrame:
     """Run the imports and repairs in order, each on the last one's result, and publish them as one.
 
     Requeued sign-ups are thus imported the same night, new partners can be merged, and reopened
     orders reserve their stock. Readers see nothing until the last step is done, so a stopped run is
-    simply started again. Returns how many rows each step ``changed``, and publishes that as
-    ``nightly_maintenance`` beside the steps' own tables.
+    simply started again, and a step that changes nothing rewrites nothing. Set ``keep_accounts`` to
+    carry the subscription accounts of merged partners over to their survivors.
+
+    Returns how many rows each step ``changed``, and publishes that as ``nightly_maintenance``
+    beside the steps' own tables.
     """
+    merging = {"all_references": True, "keep_accounts": keep_accounts}
     # Each job, its arguments, and which of the rows it returns stand for a change.
     steps = (
         (requeue_lost_imports, {}, "requeued"),
         (import_subscriptions, {"as_of": as_of}, "outcome IN ('matched', 'created')"),
-        (merge_duplicate_partners, {"all_references": True}, "true"),
+        (merge_duplicate_partners, merging, "true"),
         (backfill_order_customers, {}, "partner_id IS NOT NULL"),
         (repair_invoices_without_freight, {}, "true"),
         (reopen_orders, {}, "true"),

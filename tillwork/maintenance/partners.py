@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.columns import first_label, or_zero
 from tillwork.functions.text import digits_key, match_key
+from tillwork.maintenance.accounts import account_summary, with_joined_accounts
 from tillwork.maintenance.parts import rows_to_rewrite
 from tillwork.model.documents import documents, is_live, live_documents
 from tillwork.model.order_flow import PLACED, main_flow
@@ -14,6 +15,7 @@ from tillwork.operators.checkpoints import materialize
 from tillwork.operators.graphs import connected_components, trace_to_roots
 from tillwork.operators.joins import lookup
 from tillwork.operators.updates import update_rows
+from tillwork.sources.locations import output_folder
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.tables import Source, Tables, open_tables
 
@@ -64,13 +66,16 @@ def merge_duplicate_partners(
     pairs: DataFrame | None = None,
     out_dir: OutDir = None,
     all_references: bool = False,
+    keep_accounts: bool = False,
 ) -> DataFrame:
     """Remove duplicate partners and hand their documents and instalments to the survivors.
 
     By default partners are duplicates when the digits of their tax ids agree, and the lowest id
     survives. Give ``pairs`` of ``partner_id`` and ``survivor_id`` to merge those instead. Set
     ``all_references`` to hand over their shipping records and authorships too, which otherwise
-    still name the removed partner. Returns each of those with the number of rows that moved.
+    still name the removed partner. Their subscription accounts, payments included, go with them
+    unless ``keep_accounts`` is set, as in :func:`consolidate_subscriber_accounts`. Returns each
+    removed partner with the number of rows that moved.
     """
     tables = open_tables(spark, source)
     partners = tables.stored("partners")
@@ -79,8 +84,13 @@ def merge_duplicate_partners(
         counts = tables[table].groupBy("partner_id").agg(F.count("*").alias(moved))
         merges = merges.join(counts, "partner_id", "left").withColumn(moved, or_zero(moved))
 
-    with next_snapshot(tables, out_dir, "merge_duplicate_partners") as release:
+    with next_snapshot(tables, out_dir, "merge_duplicate_partners", pairs) as release:
         merges = release.write("merged_partners", merges)
+        if merges.isEmpty():
+            release.keep_previous("merged_partners")
+            return merges
+        if keep_accounts:
+            partners = with_joined_accounts(partners, merges.select("partner_id", "survivor_id"))
         changed = {"partners": partners.join(merges, "partner_id", "left_anti")}
         for table in PARTNER_REFERENCES if all_references else REPOINTED_TABLES:
             column, key = PARTNER_REFERENCES[table]
@@ -92,6 +102,31 @@ def merge_duplicate_partners(
     return merges
 
 
+def consolidate_subscriber_accounts(
+    spark: SparkSession,
+    source: Source,
+    pairs: DataFrame | None = None,
+    out_dir: OutDir = None,
+    all_references: bool = False,
+) -> DataFrame:
+    """Merge duplicate partners without losing any access, state history or subscription payment.
+
+    The merge is that of :func:`merge_duplicate_partners`. Returns every remaining partner as read
+    back: how many ``members`` it stands for, its access, its numbers of ``states`` and
+    ``payments``, and what it has ``paid``.
+    """
+    folder = output_folder(spark, out_dir).uri
+    merges = merge_duplicate_partners(
+        spark, source, pairs, folder, all_references, keep_accounts=True
+    )
+    absorbed = merges.groupBy(F.col("survivor_id").alias("partner_id")).count()
+    return (
+        Tables(spark, folder)["partners"]
+        .join(absorbed, "partner_id", "left")
+        .select("partner_id", (or_zero("count") + 1).alias("members"), *account_summary())
+    )
+
+
 def order_customer_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """For each order whose control row lacks a customer, the partners it may belong to.
 
@@ -148,10 +183,11 @@ def backfill_order_customers(
             F.count("*").alias("candidates"),
         )
         filled = {"partner_id": F.coalesce("partner_id", "change.partner_id")}
-        release.write(
-            "order_control",
-            update_rows(control, winners, "order_number", filled, spread="order_ref"),
-        )
+        if not candidates.isEmpty():
+            release.write(
+                "order_control",
+                update_rows(control, winners, "order_number", filled, spread="order_ref"),
+            )
     return lookup(_orphans(tables), winners, "order_number", spread="order_ref").select(
         "order_ref", "order_number", "partner_id", "found_in", or_zero("candidates")
     )

@@ -53,13 +53,14 @@ def recompute_reserved_stock(
             .distinct()
         )
         flagged = with_containing_kits(tables, affected).distinct()
-        stock_dirty = {"sync": F.col("sync").withField("stock_dirty", F.lit(True))}
-        release.write_all(
-            {
-                "stock_levels": recomputed.select(*stock.columns),
-                "products": update_rows(products, flagged, "product_id", stock_dirty),
-            }
-        )
+        unflagged = products.where(F.col("sync").isNotNull() & ~is_true("sync.stock_dirty"))
+        changed = {}
+        if not recomputed.where("changed").isEmpty():
+            changed["stock_levels"] = recomputed.select(*stock.columns)
+        if not unflagged.join(flagged, "product_id", "left_semi").isEmpty():
+            stock_dirty = {"sync": F.col("sync").withField("stock_dirty", F.lit(True))}
+            changed["products"] = update_rows(products, flagged, "product_id", stock_dirty)
+        release.write_all(changed)
     return recomputed.select(*STOCK_KEY, "old_reserved", "reserved", "changed")
 
 
@@ -80,27 +81,30 @@ def reopen_orders(
     else:
         orders = closed.join(doc_ids, "doc_id", "left_semi")
 
-    with next_snapshot(tables, out_dir, "reopen_orders") as release:
+    with next_snapshot(tables, out_dir, "reopen_orders", doc_ids) as release:
         orders = release.write("reopened_orders", orders.select("doc_id"))
         restocked = release.write("restocked_rows", _restocked_rows(tables, orders))
-        reactivated = restocked.where("reactivated").select("product_id").distinct()
+        if orders.isEmpty():
+            return restocked
+
         undelivered = {"is_open": F.lit(True), "delivered": F.lit(0)}
         lines = rows_to_rewrite(tables, release, "doc_lines", orders)
         headers = rows_to_rewrite(
             tables, release, "doc_headers", orders, columns=("doc_id", "source_doc_id")
         )
-        release.write_all(
-            {
-                "doc_lines": update_rows_in_range(
-                    lines, orders, "doc_id", undelivered, spread="line_no"
-                ),
-                "doc_headers": _reopened_headers(headers, orders),
-                "stock_levels": _upserted_stock(tables.stored("stock_levels"), restocked),
-                "products": update_rows(
-                    tables.stored("products"), reactivated, "product_id", {"is_active": F.lit(True)}
-                ),
-            }
-        )
+        changed = {
+            "doc_lines": update_rows_in_range(
+                lines, orders, "doc_id", undelivered, spread="line_no"
+            ),
+            "doc_headers": _reopened_headers(headers, orders),
+            "stock_levels": _upserted_stock(tables.stored("stock_levels"), restocked),
+        }
+        reactivated = restocked.where("reactivated").select("product_id").distinct()
+        if not reactivated.isEmpty():
+            changed["products"] = update_rows(
+                tables.stored("products"), reactivated, "product_id", {"is_active": F.lit(True)}
+            )
+        release.write_all(changed)
     return restocked
 
 

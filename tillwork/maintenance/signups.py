@@ -74,14 +74,16 @@ def requeue_lost_imports(
     else:
         lost = done.join(subscription_ids.select("subscription_id").distinct(), "subscription_id")
 
-    with next_snapshot(tables, out_dir, "requeue_lost_imports") as release:
+    with next_snapshot(tables, out_dir, "requeue_lost_imports", subscription_ids) as release:
+        lost = release.write("requeued_signups", lost)
         states = update_rows(
             signups.withColumn("requeued", F.lit(False)),
-            release.write("requeued_signups", lost),
+            lost,
             "subscription_id",
             {"is_pending": F.lit(True), "requeued": F.lit(True)},
         )
-        release.write("signups", states.drop("requeued"))
+        if not lost.isEmpty():
+            release.write("signups", states.drop("requeued"))
     return states.select("subscription_id", "is_pending", "requeued")
 
 

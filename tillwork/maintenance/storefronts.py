@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillwork.functions.columns import is_true
 from tillwork.model.documents import lines_of, lines_with
 from tillwork.model.stock import stock_touches, with_own_availability
-from tillwork.operators.checkpoints import materialize
-from tillwork.operators.joins import join_selection, lookup
+from tillwork.operators.checkpoints import Scratch, materialize
+from tillwork.operators.diffs import DELETE, images
+from tillwork.operators.joins import join_many, join_scattered, join_selection, lookup
 from tillwork.operators.updates import update_rows
+from tillwork.sources.change_sets import ChangeSets
 from tillwork.sources.releases import OutDir, next_snapshot
 from tillwork.sources.schemas import STORED_QUANTITY
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -18,10 +20,13 @@ from tillwork.sources.tables import Source, Tables, open_tables
 # The kinds of catalog change that storefronts have to be told about.
 STOREFRONT_CHANGES = ("IMAGE", "CROSS_SELL")
 
-# A stock change moves ``sync.modified_at`` forward without telling storefronts of any edit. This
-# table keeps the time it was moved from, ``catalog_synced_at``, for as long as it is ``moved_to``.
+# A stock change moves ``sync.modified_at`` forward without telling storefronts of any edit, and a
+# feed tells them of edits without moving it. This table keeps up to when they do know the edits,
+# ``catalog_synced_at``, for as long as the product's own time stays at ``moved_to``.
 CATALOG_SYNC_TIMES = "catalog_sync_times"
 
+PROPAGATED_SETS = "propagated_change_sets"
+
 
 def is_unsynced(moment: str, since: str = "sync.modified_at") -> Column:
     """The product is on a storefront, and that has not heard of it since before this moment."""
@@ -43,7 +48,7 @@ def with_catalog_sync_time(tables: Tables, products: DataFrame) -> DataFrame:
     last_sync = F.col("sync.modified_at")
     if CATALOG_SYNC_TIMES not in tables:
         return products.withColumn("catalog_synced_at", last_sync)
-    remembered = F.when(F.col("moved_to") == last_sync, F.col("catalog_synced_at"))
+    remembered = F.when(F.col("moved_to").eqNullSafe(last_sync), F.col("catalog_synced_at"))
     return (
         products.join(tables[CATALOG_SYNC_TIMES], "product_id", "left")
         .withColumn("catalog_synced_at", remembered.otherwise(last_sync))
@@ -51,12 +56,88 @@ def with_catalog_sync_time(tables: Tables, products: DataFrame) -> DataFrame:
     )
 
 
+def renewed_sync_times(tables: Tables, times: DataFrame) -> DataFrame:
+    """The next ``CATALOG_SYNC_TIMES``, given its three columns anew for some products."""
+    times = times.toDF("product_id", "catalog_synced_at", "moved_to")
+    if CATALOG_SYNC_TIMES not in tables:
+        return times
+    return times.unionByName(tables[CATALOG_SYNC_TIMES].join(times, "product_id", "left_anti"))
+
+
 def storefront_edits(history: DataFrame) -> DataFrame:
     """The catalog changes that matter to storefronts, as ``product_id`` and ``edited_at``."""
     edits = history.where(F.col("kind").isin(*STOREFRONT_CHANGES))
     return edits.select("product_id", F.col("logged_at").alias("edited_at"))
 
 
+def unsynced_edits(tables: Tables) -> DataFrame:
+    """The products whose last edit, ``edited_at``, storefronts have not heard of."""
+    edits = (
+        storefront_edits(tables["product_history"])
+        .groupBy("product_id")
+        .agg(F.max("edited_at").alias("edited_at"))
+    )
+    edited = with_catalog_sync_time(tables, tables["products"].join(edits, "product_id"))
+    return edited.where(is_unsynced("edited_at", since="catalog_synced_at"))
+
+
+def touched_stock(tables: Tables, sets: ChangeSets, scratch: Scratch) -> DataFrame:
+    """The products whose stock storefronts show and that the documents of some change sets touch.
+
+    A document touches the product of each line that it has or had, and every kit of which that is a
+    component. Returns the number of such ``documents``, the ``removals`` among them, which touch it
+    through a deleted line, and the ``old_available`` and present ``available`` quantity.
+    """
+    changes = sets.rows("doc_lines")
+    ids = scratch.keep(sets.doc_ids())
+    lines = tables["doc_lines"].select("doc_id", "product_id", F.lit(False).alias("removed"))
+    lines = join_scattered(lines if sets else lines.limit(0), ids, "doc_id", spread="product_id")
+    for side in ("old", "new"):
+        imaged = images(changes, side, (F.col("action") == DELETE).alias("removed"))
+        lines = lines.unionByName(imaged.select(*lines.columns))
+    direct = scratch.keep(lines.dropna(subset="product_id").distinct())
+
+    kits = tables["kit_components"].select(F.col("component_id").alias("product_id"), "kit_id")
+    in_kits = join_many(direct, kits, "product_id", spread=("doc_id", "kit_id"))
+    touches = scratch.keep(
+        direct.unionByName(in_kits.drop("product_id").withColumnRenamed("kit_id", "product_id"))
+        .groupBy("product_id", "doc_id")
+        .agg(F.bool_or("removed").alias("removed"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("documents"), F.count_if("removed").alias("removals"))
+    )
+    shown = tables["products"].where(shows_stock() & F.col("sync").isNotNull())
+    shown = shown.select("product_id", "unit", F.col("sync.available").alias("old_available"))
+    shown = scratch.keep(join_scattered(shown, touches, "product_id", spread="product_id"))
+    return with_own_availability(tables, shown).select(
+        "product_id", "documents", "removals", "old_available", "available"
+    )
+
+
+def propagate_change_set(
+    spark: SparkSession, source: Source, changes: Source | None = None, out_dir: OutDir = None
+) -> DataFrame:
+    """Refresh storefront stock from the change sets of the documents that are not handled yet.
+
+    Unlike :func:`propagate_stock_changes` it goes by no times, so it also finds deleted documents,
+    removed lines and back-dated changes, and it reads only the lines of the changed documents. The
+    sets are those that the source records, or those in ``changes``; the source must already hold
+    their new state. They are noted in ``propagated_change_sets``, together with the products.
+    Returns the products of :func:`touched_stock`.
+    """
+    tables = open_tables(spark, source)
+    products = tables.stored("products")
+    pending = ChangeSets(open_tables(spark, changes or tables)).not_in(tables, PROPAGATED_SETS)
+    with next_snapshot(tables, out_dir, "propagate_change_set", *pending.names) as release:
+        with Scratch() as scratch:
+            touched = release.write("touched_stock", touched_stock(tables, pending, scratch))
+        if pending:
+            products = update_rows(products, touched, "product_id", {"sync": _restocked()})
+            handled = pending.added_to(tables, PROPAGATED_SETS)
+            release.write_all({"products": products, PROPAGATED_SETS: handled})
+    return touched
+
+
 def propagate_stock_changes(
     spark: SparkSession, source: Source, out_dir: OutDir = None
 ) -> DataFrame:
@@ -73,15 +154,9 @@ def propagate_stock_changes(
     refreshed = with_own_availability(tables, stale).select(
         "product_id", "touched_at", F.col("sync.available").alias("old_available"), "available"
     )
-    times = stale.select("product_id", "catalog_synced_at", F.col("touched_at").alias("moved_to"))
-    if CATALOG_SYNC_TIMES in tables:
-        times = times.unionByName(tables[CATALOG_SYNC_TIMES].join(stale, "product_id", "left_anti"))
-    sync = (
-        F.col("sync")
-        .withField("available", F.col("change.available").cast(STORED_QUANTITY))
-        .withField("stock_dirty", F.lit(True))
-        .withField("modified_at", F.col("change.touched_at"))
-    )
+    moved = stale.select("product_id", "catalog_synced_at", "touched_at")
+    times = renewed_sync_times(tables, moved)
+    sync = _restocked().withField("modified_at", F.col("change.touched_at"))
     with next_snapshot(tables, out_dir, "propagate_stock_changes") as release:
         refreshed = release.write("refreshed_availability", refreshed)
         products = update_rows(products, refreshed, "product_id", {"sync": sync})
@@ -97,14 +172,7 @@ def flag_catalog_changes(spark: SparkSession, source: Source, out_dir: OutDir =
     """
     tables = open_tables(spark, source)
     products = tables.stored("products")
-    edits = (
-        storefront_edits(tables["product_history"])
-        .groupBy("product_id")
-        .agg(F.max("edited_at").alias("edited_at"))
-    )
-    flagged = with_catalog_sync_time(tables, products.join(edits, "product_id")).where(
-        is_unsynced("edited_at", since="catalog_synced_at") & ~is_true("sync.product_dirty")
-    )
+    flagged = unsynced_edits(tables).where(~is_true("sync.product_dirty"))
     sync = F.col("sync").withField("product_dirty", F.lit(True))
     with next_snapshot(tables, out_dir, "flag_catalog_changes") as release:
         flagged = release.write(
@@ -114,6 +182,15 @@ def flag_catalog_changes(spark: SparkSession, source: Source, out_dir: OutDir =
     return flagged
 
 
+def _restocked() -> Column:
+    """A product's ``sync`` with the availability of its ``change``, flagged for sending."""
+    return (
+        F.col("sync")
+        .withField("available", F.col("change.available").cast(STORED_QUANTITY))
+        .withField("stock_dirty", F.lit(True))
+    )
+
+
 def _lines_since_sync(tables: Tables, shown: DataFrame) -> DataFrame:
     """The lines, with their header's ``changed_at``, that can be news for one of these products.
 

@@ -69,19 +69,24 @@ def import_subscriptions(
     tables.check("partners", "doc_headers", "doc_lines", "code_lists")
 
     decided = materialize(_decide(tables, pending_signups(staged)))
+    outcomes = decided.select("subscription_id", "outcome", "partner_id", "doc_id", "amount")
     outcome = F.col("outcome")
     imported = decided.where(F.col("doc_id").isNotNull())
     newcomers, new_places = code_addresses(tables, decided.where(outcome == "created"), as_of)
     finished = decided.where(outcome != "rejected").select("subscription_id")
     rejected = staged.join(decided.where(outcome == "rejected"), "subscription_id", "left_semi")
+    rejected = rejected.withColumn("reason", F.lit("quantity is missing"))
 
     with next_snapshot(tables, out_dir, "import_subscriptions") as release:
+        if finished.isEmpty():
+            release.write("rejected_signups", rejected)
+            return outcomes
         release.write_all(
             replace={
                 "signups": update_rows(
                     staged, finished, "subscription_id", {"is_pending": F.lit(False)}
                 ),
-                "rejected_signups": rejected.withColumn("reason", F.lit("quantity is missing")),
+                "rejected_signups": rejected,
             },
             append={
                 "code_lists": new_places,
@@ -92,7 +97,7 @@ def import_subscriptions(
                 ),
             },
         )
-    return decided.select("subscription_id", "outcome", "partner_id", "doc_id", "amount")
+    return outcomes
 
 
 def _decide(tables: Tables, pending: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import all_labels, is_true
 from tillwork.functions.text import folded
-from tillwork.model.code_lists import latest_entries
-from tillwork.operators.joins import lookup
-from tillwork.sources.releases import OutDir, publish_table
+from tillwork.model.code_lists import entries, latest_entries
+from tillwork.operators.checkpoints import materialize
+from tillwork.operators.joins import join_scattered, lookup
+from tillwork.sources.releases import OutDir, next_snapshot, publish_table
 from tillwork.sources.schemas import check_schema
 from tillwork.sources.tables import Source, Tables, open_tables
 
@@ -21,6 +22,7 @@ MAX_VARIANTS = 50
 PREFIX_LENGTH = 2
 DELETED_STORE = "DELETED"
 
+_FAMILY_COLUMNS = ("product_id", "parent_id", "is_variant", "is_active", "name")
 _EXAMPLES_IN_MESSAGE = 10
 
 
@@ -40,9 +42,8 @@ def validate_product_variants(
     A family is one level deep. Its head has the lowest id and points to itself, and all its members
     are marked as variants and share one name. Publishes ``variant_violations``.
     """
-    return publish_table(
-        "variant_violations", _variant_violations(open_tables(spark, source)), out_dir
-    )
+    violations = _variant_violations(open_tables(spark, source)["products"])
+    return publish_table("variant_violations", violations, out_dir)
 
 
 def validate_stores(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,54 +51,106 @@ def validate_stores(spark: SparkSession, source: Source) -> DataFrame:
     return _store_violations(open_tables(spark, source))
 
 
+def screen_product_changes(
+    spark: SparkSession,
+    source: Source,
+    changed: DataFrame,
+    store: bool = False,
+    out_dir: OutDir = None,
+) -> DataFrame:
+    """Which variant rules some new or changed product rows would break or mend, on relatives too.
+
+    The ``verdict`` is ``new`` or ``mended``; a violation that merely persists is left out.
+    ``in_change`` tells a changed product from a relative. Only the families concerned are checked,
+    which finds the same as checking all products before and after. Publishes
+    ``new_variant_violations``.
+
+    With ``store``, the change is published as the next products if it brings no new violation, and
+    is otherwise refused with :class:`RuleViolation`.
+    """
+    tables = open_tables(spark, source)
+    check_schema("products", changed.schema)
+    changed = materialize(changed.distinct())
+    if repeated := changed.groupBy("product_id").count().where(F.col("count") > 1).first():
+        raise ValueError(f"the change has different rows for product {repeated.product_id}")
+
+    ids = changed.select("product_id")
+    relatives = _relatives(tables, changed)
+    before, after = (
+        _variant_violations(rows).withColumn("verdict", F.lit(verdict))
+        for verdict, rows in {"mended": relatives, "new": _with_rows(relatives, changed)}.items()
+    )
+    verdicts = materialize(
+        before.union(after)
+        .groupBy("product_id", "rule")
+        .agg(F.when(F.count("*") == 1, F.min("verdict")).alias("verdict"))
+        .dropna()
+        .join(ids.withColumn("in_change", F.lit(True)), "product_id", "left")
+        .fillna({"in_change": False})
+    )
+    broken = verdicts.where(F.col("verdict") == "new").drop("verdict")
+    broken = publish_table("new_variant_violations", broken, out_dir)
+    if store:
+        _refuse("products", broken)
+        with next_snapshot(tables, out_dir, "screen_product_changes", changed) as release:
+            products = _with_rows(tables.stored("products"), changed)
+            release.write_all({"products": products, "new_variant_violations": broken})
+    return verdicts
+
+
 def require_valid_products(tables: Tables, changed: DataFrame) -> None:
     """Raise :class:`RuleViolation` unless these new or changed product rows may be stored.
 
     They must be valid themselves and must not make another product invalid.
     """
-    _require_valid(
-        tables,
-        "products",
-        ["product_id"],
-        changed,
-        changed.select("product_id"),
-        _variant_violations,
-    )
+    check_schema("products", changed.schema)
+    relatives = _relatives(tables, changed)
+    tolerated = _variant_violations(relatives).join(changed, "product_id", "left_anti")
+    _refuse("products", _variant_violations(_with_rows(relatives, changed)).subtract(tolerated))
 
 
 def require_valid_stores(tables: Tables, changed: DataFrame) -> None:
     """Raise :class:`RuleViolation` unless these new versions of stores may be stored."""
+    check_schema("code_lists", changed.schema)
     stores = changed.where(F.col("kind") == "STORE").select(F.col("code").alias("store_code"))
-    _require_valid(
-        tables, "code_lists", ["kind", "code", "version"], changed, stores, _store_violations
-    )
+    proposed = _with_rows(entries(tables, "STORE"), changed, ["kind", "code", "version"])
+    violations = _store_violations(Tables(tables.spark, {"code_lists": proposed}))
+    tolerated = _store_violations(tables).join(stores, "store_code", "left_anti")
+    _refuse("code_lists", violations.subtract(tolerated))
 
 
-def _require_valid(
-    tables: Tables,
-    table: str,
-    key: Sequence[str],
-    changed: DataFrame,
-    subjects: DataFrame,
-    violations_of: Callable[[Tables], DataFrame],
-) -> None:
-    check_schema(table, changed.schema)
-    proposed = (
-        tables[table]
-        .join(changed, list(key), "left_anti")
-        .unionByName(changed, allowMissingColumns=True)
-    )
-    tolerated = violations_of(tables).join(subjects, subjects.columns, "left_anti")
-    violations = violations_of(Tables(tables.spark, {table: proposed})).subtract(tolerated)
+def _relatives(tables: Tables, changed: DataFrame) -> DataFrame:
+    """The stored heads and members of every family that a changed product heads, leaves or joins.
+
+    A product's violations follow from its own row, its parent's, and the number of its siblings.
+    So all that a change can affect is here with all that it depends on. A head whose own family is
+    not here may seem to break a rule, but does so before and after alike.
+    """
+    products, key = tables["products"].select(*_FAMILY_COLUMNS), "product_id"
+    stored = join_scattered(products, changed.select(key).distinct(), key, spread=key)
+    named = stored.unionByName(changed.select(*_FAMILY_COLUMNS))
+    families = named.select(F.explode(F.array(key, "parent_id")).alias(key)).dropna().distinct()
+    families = materialize(families)
+    heads = join_scattered(products, families, key, spread=key)
+    members = join_scattered(products, families.toDF("parent_id"), "parent_id", spread=key)
+    return materialize(heads.unionByName(members).distinct())
+
+
+def _with_rows(
+    stored: DataFrame, changed: DataFrame, key: Sequence[str] = ("product_id",)
+) -> DataFrame:
+    others = stored.join(changed, list(key), "left_anti")
+    return others.unionByName(changed, allowMissingColumns=True)
+
+
+def _refuse(table: str, violations: DataFrame) -> None:
     if examples := violations.take(_EXAMPLES_IN_MESSAGE):
         listed = ", ".join(f"{example[0]} breaks {example.rule}" for example in examples)
         raise RuleViolation(f"change to {table} refused: {listed}", violations)
 
 
-def _variant_violations(tables: Tables) -> DataFrame:
-    products = tables["products"].select(
-        "product_id", "parent_id", "is_variant", "is_active", folded("name").alias("name")
-    )
+def _variant_violations(products: DataFrame) -> DataFrame:
+    products = products.select(*_FAMILY_COLUMNS).withColumn("name", folded("name"))
     product_id, parent_id = F.col("product_id"), F.col("parent_id")
     members = products.where(parent_id.isNotNull())
     parents = (

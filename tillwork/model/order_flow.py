@@ -21,6 +21,19 @@ CANCELLED = "C"
 REVERSED = "R"
 NOT_SHIPPED = "N"
 
+EVENT_LABELS = {
+    PLACED: "placed",
+    SENT_TO_WAREHOUSE: "sent to the warehouse",
+    PRINTED: "printed",
+    INVOICED: "invoiced",
+    POSTED: "posted",
+    FINISHED: "finished",
+    RETURNED: "returned",
+    CANCELLED: "cancelled",
+    REVERSED: "reversed",
+    NOT_SHIPPED: "not shipped",
+}
+
 # After any of these, a printed order no longer waits in the warehouse.
 CLOSING = (NOT_SHIPPED, CANCELLED, REVERSED, POSTED)
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.model.documents import with_product
+from tillwork.functions.columns import Names
+from tillwork.model.documents import LINE_KEY, with_product
+from tillwork.operators.joins import lookup
+from tillwork.sources.schemas import STORED_QUANTITY
 from tillwork.sources.tables import Tables
 
 # History rows of these kinds are measurements. Every other kind is a change to the catalog.
@@ -37,7 +40,25 @@ def unit_costs(tables: Tables) -> DataFrame:
 
 def with_unit_cost(tables: Tables, lines: DataFrame) -> DataFrame:
     """Document lines with today's ``unit_cost`` in place of the one they were written with."""
-    return with_product(tables, lines, unit_costs(tables))
+    return per_traded_unit(tables, with_product(tables, lines, unit_costs(tables)), LINE_KEY)
+
+
+def per_traded_unit(tables: Tables, rows: DataFrame, spread: Names = "unit_cost") -> DataFrame:
+    """Turn the ``unit_cost`` of some rows into the cost of the ``unit`` that they were traded in.
+
+    Costs are kept per stock unit. The optional table ``unit_factors`` says how many of those make a
+    box or a pack of a product; without a factor it is one. ``spread`` varies within a product.
+    """
+    if "unit_factors" not in tables:
+        return rows
+    keys = ["product_id", "unit"]
+    factors = tables["unit_factors"].groupBy(*keys).agg(F.max("factor").alias("factor"))
+    cost = F.col("unit_cost") * F.coalesce("factor", F.lit(1))
+    return (
+        lookup(rows, factors, keys, spread=spread, profile=tables["doc_lines"])
+        .withColumn("unit_cost", cost.cast(STORED_QUANTITY))
+        .select(*rows.columns)
+    )
 
 
 def _winning_amount(rate: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.session import temporary_settings
 from tillwork.sources.locations import OwnFolder, shared_folder
@@ -15,9 +15,13 @@ _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 
 class Scratch:
-    """The intermediate tables of one computation. Leaving a ``with`` block removes them all."""
+    """The intermediate tables of one computation. Leaving a ``with`` block removes them all.
 
-    def __init__(self) -> None:
+    A table is read back in the session of its frame, unless one is given to ``read_in``.
+    """
+
+    def __init__(self, read_in: SparkSession | None = None) -> None:
+        self._session = read_in
         self._folders: dict[DataFrame, OwnFolder] = {}
 
     def keep(self, frame: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ class Scratch:
         path = f"{folder.uri}/rows"
         with temporary_settings(spark, _RELEASE_SHUFFLE_FILES):
             frame.write.parquet(path, compression="zstd")
-        kept = spark.read.schema(frame.schema).parquet(path)
+        kept = (self._session or spark).read.schema(frame.schema).parquet(path)
         self._folders[kept] = folder
         return kept
 

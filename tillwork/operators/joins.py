@@ -8,6 +8,9 @@ it leaves alone, so these joins salt hot keys themselves.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,10 @@ from tillwork.operators.sizing import (
 
 _SLICES_PER_PARTITION = 4
 
+# Scattered ids are gathered into blocks of this many bits. Up to so many blocks are looked at, and
+# joined into at most so many ranges for the scan.
+_BLOCK_BITS, _MAX_BLOCKS, _MAX_RANGES = 16, 4096, 64
+
 
 def lookup(
     facts: DataFrame,
@@ -102,6 +109,24 @@ def join_selection(facts: DataFrame, selection: DataFrame, key: str, *, spread:
     return lookup(facts, selection, key, "inner", spread=spread)
 
 
+def join_scattered(facts: DataFrame, selection: DataFrame, key: str, *, spread: Names) -> DataFrame:
+    """:func:`join_selection` for integer keys that lie in clusters, as those of a day's changes do.
+
+    One old document among the recent ones would make a single range span the whole table. Here the
+    scan gets several ranges, which leave out the widest gaps between the keys.
+    """
+    if is_small(facts):
+        return facts.join(selection, key)
+    blocks = selection.dropna(subset=key).groupBy(F.shiftright(key, _BLOCK_BITS))
+    blocks = sorted(row[1:] for row in blocks.agg(F.min(key), F.max(key)).take(_MAX_BLOCKS + 1))
+    if 1 < len(blocks) <= _MAX_BLOCKS:
+        gaps = sorted(range(1, len(blocks)), key=lambda at: blocks[at - 1][1] - blocks[at][0])
+        cuts = pairwise([0, *sorted(gaps[: _MAX_RANGES - 1]), len(blocks)])
+        ranges = (F.col(key).between(blocks[start][0], blocks[end - 1][1]) for start, end in cuts)
+        facts = facts.where(reduce(or_, ranges))
+    return join_selection(facts, selection, key, spread=spread)
+
+
 def _key_hash(frame: DataFrame, keys: list[str]) -> Column:
     """The keys hashed in one frame's types, since equal values of other types hash differently."""
     types = dict(frame.dtypes)

@@ -15,7 +15,7 @@ from tillwork.functions.text import folded
 from tillwork.model.code_lists import current_codes
 from tillwork.model.documents import has_op, is_paid, lines_of, live_documents
 from tillwork.model.instalments import is_expense, is_income, settled_entries, signed
-from tillwork.model.pricing import unit_costs
+from tillwork.model.pricing import per_traded_unit, unit_costs
 from tillwork.model.products import is_kit
 from tillwork.operators.joins import lookup
 from tillwork.scope import ALL_TIME, Period, Scope
@@ -209,13 +209,12 @@ def _cost_of_goods(tables: Tables, period: Period) -> DataFrame:
     shipped = (
         lines_of(tables, orders, month_of("doc_date"))
         .where(~is_kit())
-        .groupBy("month", "product_id")
+        .groupBy("month", "product_id", "unit")
         .agg(F.sum("quantity").alias("quantity"))
         .join(unit_costs(tables), "product_id", "left")
     )
-    return _statement_lines(
-        shipped, "month", F.lit("cost_of_goods"), extended("quantity", "unit_cost")
-    )
+    cost = extended("quantity", "unit_cost")
+    return _statement_lines(per_traded_unit(tables, shipped), "month", F.lit("cost_of_goods"), cost)
 
 
 def _statement_lines(rows: DataFrame, moment: str, line: Column, amount: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from tillwork.model.documents import (
     sales_orders,
     with_product,
 )
-from tillwork.model.pricing import unit_costs
+from tillwork.model.pricing import per_traded_unit, unit_costs
 from tillwork.model.products import is_magazine
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.graphs import trace_to_roots
@@ -264,8 +264,9 @@ def _reshipped_contents(tables: Tables, reshipments: DataFrame) -> DataFrame:
         .select("product_id", F.lit(True).alias("is_magazine"))
     )
     facts = unit_costs(tables).join(magazines, "product_id", "full")
+    lines = with_product(tables, lines_of(tables, reshipments), facts)
     return (
-        with_product(tables, lines_of(tables, reshipments), facts)
+        per_traded_unit(tables, lines, spread="doc_id")
         .groupBy("doc_id")
         .agg(
             F.bool_or("is_magazine").alias("has_magazine"),

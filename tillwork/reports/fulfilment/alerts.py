@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import ops
+from tillwork.functions.columns import is_true
 from tillwork.functions.money import sum_quantity
 from tillwork.model.code_lists import current_codes, latest_entries
 from tillwork.model.documents import (
@@ -28,19 +30,26 @@ CURRENT_RANGE = "S"
 
 
 def due_mailout_documents(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    as_of: date = DEFAULT_AS_OF,
+    excluded_partners: Sequence[int] = (),
 ) -> DataFrame:
-    """Per magazine issue that is out by the end of this month, the mail-outs that still owe it."""
+    """Per magazine issue that is out by the end of this month, the mail-outs that still owe it.
+
+    Those made out to ``excluded_partners``, such as the company itself, are left out.
+    """
     tables = open_tables(spark, source)
     issues = (
         tables["products"]
         .where(is_magazine() & (F.col("issue_date") <= F.last_day(F.lit(as_of))))
         .select("product_id", "issue_date")
     )
-    owed = (
-        lines_of(tables, live_documents(tables, ops.MAILOUT, scope), "partner_id")
-        .where(is_undelivered())
-    )
+    mailouts = live_documents(tables, ops.MAILOUT, scope)
+    if excluded_partners:
+        mailouts = mailouts.where(~is_true(F.col("partner_id").isin(*excluded_partners)))
+    owed = lines_of(tables, mailouts, "partner_id").where(is_undelivered())
     return (
         with_product(tables, owed, issues, "inner")
         .groupBy("product_id", "issue_date", "doc_id", "partner_id")
@@ -57,12 +66,13 @@ def due_mailouts_alert(
     scope: Scope = EVERYTHING,
     as_of: date = DEFAULT_AS_OF,
     out_dir: OutDir = None,
+    excluded_partners: Sequence[int] = (),
 ) -> DataFrame:
     """Magazine issues still owed to subscribers. Raises one alert a day while any is due.
 
-    Publishes ``due_mailout_documents``.
+    What is owed to ``excluded_partners`` does not count. Publishes ``due_mailout_documents``.
     """
-    pending = due_mailout_documents(spark, source, scope, as_of)
+    pending = due_mailout_documents(spark, source, scope, as_of, excluded_partners)
     with publish(spark, out_dir) as release:
         issues = (
             release.write("due_mailout_documents", pending)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork import ops
-from tillwork.functions.columns import first_label, or_zero
-from tillwork.functions.dates import day_of, month_of, seconds_between
+from tillwork.functions.columns import first_label, is_true, or_zero
+from tillwork.functions.dates import day_of, end_of, moment, month_of, seconds_between
 from tillwork.functions.money import floor_ratio, ratio
 from tillwork.model.documents import has_op, is_paid, live_documents
 from tillwork.model.order_flow import (
@@ -20,6 +22,7 @@ from tillwork.model.order_flow import (
     is_main_flow,
     main_flow,
 )
+from tillwork.scope import DEFAULT_AS_OF
 from tillwork.sources.tables import Source, open_tables
 
 # Operations whose goods come in through the warehouse's dock.
@@ -33,6 +36,9 @@ LEVEL_UP_TO = 15
 # A piece of work counts once, however often it is logged that day.
 WORK_KEY = ("doc_id", "code", "day")
 
+# A printed order must be posted or closed within this time.
+DEADLINE_HOURS = 48
+
 LEAD_TIME_STAGES = (PRINTED, INVOICED, POSTED)
 LEAD_TIME_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -125,6 +131,43 @@ def order_progress(events: DataFrame) -> DataFrame:
     )
 
 
+def overdue_orders(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    deadline_hours: int = DEADLINE_HOURS,
+) -> DataFrame:
+    """Orders whose deadline after printing has passed, and that were not posted or closed by then.
+
+    An order that left late stays listed. ``as_of`` is a moment, or a day that counts in full.
+    """
+    deadlines = order_deadlines(open_tables(spark, source)["order_events"], deadline_hours)
+    is_past = F.col("due_at") < moment(end_of(as_of))
+    return deadlines.where(F.col("misses_deadline") & is_past).drop("misses_deadline")
+
+
+def order_deadlines(events: DataFrame, hours: int) -> DataFrame:
+    """Per order in a table or a stream of events, when it is due and if it ``misses_deadline``.
+
+    The first print counts, and the first closing event even if it is dated before that. An order
+    that was closed at an unknown time gets the benefit of the doubt.
+    """
+    printed_at, closed_at = _first_time(PRINTED), _first_time(*CLOSING)
+    due_at = printed_at + timedelta(hours=hours)
+    in_time = is_true(closed_at <= due_at) | F.bool_or(is_event(*CLOSING) & F.isnull("event_at"))
+    return (
+        events.where(is_main_flow() & is_event(PRINTED, *CLOSING))
+        .dropna(subset="order_number")
+        .groupBy("order_number")
+        .agg(
+            printed_at.alias("printed_at"),
+            due_at.alias("due_at"),
+            closed_at.alias("closed_at"),
+            (due_at.isNotNull() & ~in_time).alias("misses_deadline"),
+        )
+    )
+
+
 def approx_fulfilment_lead_times(
     spark: SparkSession, source: Source, accuracy: int = 10_000
 ) -> DataFrame:
@@ -171,5 +214,5 @@ def warehouse_work(live_headers: DataFrame, events: DataFrame) -> DataFrame:
     return on_live_documents.where(F.col("is_main_flow") | F.col("is_free"))
 
 
-def _first_time(code: str) -> Column:
-    return F.min(F.when(is_event(code), F.col("event_at")))
+def _first_time(*codes: str) -> Column:
+    return F.min(F.when(is_event(*codes), F.col("event_at")))

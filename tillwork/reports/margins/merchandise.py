@@ -30,7 +30,7 @@ from tillwork.model.documents import (
     live_documents,
     net_value,
 )
-from tillwork.model.pricing import current_rates, unit_costs
+from tillwork.model.pricing import current_rates, per_traded_unit, unit_costs
 from tillwork.model.products import active_products, is_kit
 from tillwork.model.stock import with_stock
 from tillwork.operators.joins import lookup
@@ -155,9 +155,9 @@ def product_margin(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
             sum_quantity("quantity", where=~sold, empty=0).alias("bought_quantity"),
         )
     )
+    branded = traded.join(tables["products"].select("product_id", "brand"), "product_id")
     costed = (
-        traded.join(tables["products"].select("product_id", "brand"), "product_id")
-        .join(unit_costs(tables), "product_id", "left")
+        per_traded_unit(tables, branded.join(unit_costs(tables), "product_id", "left"))
         .select(
             "brand",
             *traded.columns,

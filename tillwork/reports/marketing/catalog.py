@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import is_true
 from tillwork.functions.dates import day_of
+from tillwork.functions.text import folded
 from tillwork.model.code_lists import latest_entries
+from tillwork.model.order_flow import EVENT_LABELS
 from tillwork.model.pricing import MEASUREMENT_KINDS
-from tillwork.model.products import LISTED, SWITCHED_OFF, stores_marked
+from tillwork.model.products import LISTED, SWITCHED_OFF, product_label, stores_marked
 from tillwork.operators.levels import drill_levels
 from tillwork.scope import ALL_TIME, Period
 from tillwork.sources.releases import OutDir, publish_table
@@ -79,6 +84,52 @@ def current_code_labels(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def entity_labels(
+    spark: SparkSession,
+    source: Source,
+    entity: str | None = None,
+    keys: Sequence[str] | None = None,
+    event_labels: Mapping[str, str] = EVENT_LABELS,
+) -> DataFrame:
+    """The display label of every partner, product and order event code, for titles and drill-downs.
+
+    Choose one ``entity`` to read only its table, and ``keys`` to look up just those. An event code
+    that occurs in the log but not among the ``event_labels`` comes without a label.
+    """
+    tables = open_tables(spark, source)
+    branded = F.concat(product_label(), F.lit(" ["), "brand", F.lit("]"))
+    labelled = {
+        "partner": lambda: _labelled(tables["partners"], "partner_id", F.rtrim("name"), keys),
+        "product": lambda: _labelled(
+            tables["products"], "product_id", F.when(F.col("name").isNotNull(), branded), keys
+        ),
+        "event": lambda: _labelled_events(tables, event_labels, keys),
+    }
+    if entity is not None and entity not in labelled:
+        raise ValueError(f"there are no labels for {entity}; choose from {', '.join(labelled)}")
+    names = list(labelled) if entity is None else [entity]
+    chosen = (labelled[name]().select(F.lit(name), "*") for name in names)
+    return reduce(DataFrame.union, chosen).toDF("entity", "entity_key", "label")
+
+
+def _labelled(rows: DataFrame, key: str, label: Column, keys: Sequence[str] | None) -> DataFrame:
+    if keys is not None:
+        rows = rows.where(F.col(key).isin([F.lit(str(one)).try_cast("bigint") for one in keys]))
+    return rows.select(F.col(key).cast("string"), label)
+
+
+def _labelled_events(
+    tables: Tables, labels: Mapping[str, str], keys: Sequence[str] | None
+) -> DataFrame:
+    listed = (F.lit(list(side)).cast("array<string>") for side in (labels, labels.values()))
+    known = tables.spark.range(1, numPartitions=1).select(F.explode(F.map_from_arrays(*listed)))
+    logged = tables["order_events"].dropna(subset="code").select("code", F.lit(None)).distinct()
+    codes = known.select(folded("key"), "value").union(logged).toDF("code", "label")
+    if keys is not None:
+        codes = codes.where(F.col("code").isin([folded(F.lit(str(one))) for one in keys]))
+    return codes.groupBy("code").agg(F.max("label"))
+
+
 def _catalog_changes(tables: Tables, period: Period) -> DataFrame:
     return tables["product_history"].where(
         ~F.col("kind").isin(*MEASUREMENT_KINDS)

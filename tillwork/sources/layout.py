@@ -3,6 +3,8 @@
 Headers and lines lie in one folder per ``destination`` (live or archive) and ``month`` of the
 document date. A job that changes either moves the rows, so a folder's name stays true. Any other
 part of a table, such as the rows of an import, may hold anything.
+
+Other tables are divided by a single column, ``section``: a range of ids, or a store.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from tillwork.scope import ALL_TIME, Period
 from tillwork.sources.locations import Location
 
 LAYOUT = ("destination", "month")
+SECTION = "section"
 
 _LANDED = r"/destination=(live|archive)/month=(?:(\d{4}-\d\d-\d\d)|__HIVE_DEFAULT_PARTITION__)"
 
@@ -52,3 +55,14 @@ def month_folders(root: Location, *destinations: str) -> list[str]:
     names = [f"destination={destination}" for destination in destinations]
     folders = [root / name for name in names or root.names() if name.startswith("destination=")]
     return [f"{folder.uri}/{month}" for folder in folders for month in folder.names()]
+
+
+def section_folders(root: Location) -> list[str]:
+    """The parts under a folder that was written by ``SECTION``."""
+    return [f"{root.uri}/{name}" for name in root.names() if name.startswith(f"{SECTION}=")]
+
+
+def section_of(part: str) -> str | None:
+    """The section that a part belongs to, as text; ``None`` if its table is not divided."""
+    found = re.search(f"/{SECTION}=([^/]*)$", part)
+    return found and found[1]

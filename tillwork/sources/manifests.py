@@ -49,6 +49,11 @@ def write_manifest(folder: Location, manifest: Manifest) -> None:
     _manifest_file(folder, manifest.number).create_text(json.dumps(content, indent=2))
 
 
+def manifest_pattern(folder: Location) -> str:
+    """A pattern that matches the folder's manifests, and no draft of one."""
+    return f"{folder.uri}/_releases/*.json"
+
+
 def _manifest_file(folder: Location, number: int) -> Location:
     return folder / f"_releases/{number:08d}.json"
 

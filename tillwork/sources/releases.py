@@ -12,12 +12,17 @@ import os
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from hashlib import sha256
 from itertools import chain
+from posixpath import dirname
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwork.sources.layout import LAYOUT, is_landed, month_folders
+from tillwork.operators.diffs import row_digest
+from tillwork.sources.change_sets import HEADER_CHANGES, as_change_set, diffs_between
+from tillwork.sources.layout import LAYOUT, SECTION, is_landed, month_folders, section_folders
 from tillwork.sources.locations import Location, OwnFolder, output_folder
 from tillwork.sources.manifests import Manifest, read_manifest, write_manifest
 from tillwork.sources.schemas import SCHEMAS
@@ -33,24 +38,31 @@ _CONCURRENT_WRITES = 6
 class Release:
     """The tables that one run adds to a folder or replaces in it."""
 
-    def __init__(self, spark: SparkSession, files: Location, previous: Manifest) -> None:
+    def __init__(self, spark: SparkSession, files: OwnFolder, previous: Manifest) -> None:
         self._spark = spark
         self._files = files
+        self.name, self.folder = files.name, dirname(files.uri)
         self.inherited = dict(previous.tables)
         self.jobs = previous.jobs
         self.replaced: dict[str, list[str]] = {}
         self._outdated: dict[str, set[str]] = {}
-        self._appended: dict[str, str] = {}
+        self._appended: dict[str, list[str]] = {}
+        self._sections: dict[str, str] = {}
 
     def paths(self) -> dict[str, list[str]]:
         """The paths of every table as this release would publish it."""
         paths = self.inherited | self.replaced
-        return paths | {name: [*paths.get(name, []), path] for name, path in self._appended.items()}
+        return paths | {name: paths.get(name, []) + parts for name, parts in self._appended.items()}
 
     def previous(self, name: str) -> DataFrame | None:
         """A table as it was before this release, or ``None`` if there was no such table."""
         return read_paths(self._spark, self.inherited[name]) if name in self.inherited else None
 
+    def keep_previous(self, name: str) -> None:
+        """Take back the write of a table, unless there was no such table before."""
+        if name in self.inherited:
+            del self.replaced[name]
+
     def claim(self, name: str) -> str:
         """A path at which the caller saves something other than Parquet, such as a model."""
         path = f"{self._files.uri}/{name}"
@@ -68,13 +80,18 @@ class Release:
         """
         self._outdated[name] = parts
 
+    def divide(self, name: str, section: str) -> None:
+        """Let what is written to a table make one part for each value of this SQL expression."""
+        self._sections[name] = section
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table. Returns it as read back, so later steps do not compute it again."""
         path = f"{self._files.uri}/{name}.parquet"
         parts = self.inherited[name] if name in self._outdated else []
         by_month = any(map(is_landed, parts))
-        rows.write.parquet(path, partitionBy=list(LAYOUT if by_month else partition_by) or None)
-        written = month_folders(Location(self._spark, path)) if by_month else [path]
+        written = self._save(name, rows, path, LAYOUT if by_month else partition_by)
+        if by_month:
+            written = month_folders(Location(self._spark, path))
         if parts:
             renewed = (written if part in self._outdated[name] else [part] for part in parts)
             written = list(dict.fromkeys(chain(*renewed, written if by_month else [])))
@@ -83,9 +100,7 @@ class Release:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without rewriting those it has."""
-        path = f"{self._files.uri}/{name}-added.parquet"
-        rows.write.parquet(path)
-        self._appended[name] = path
+        self._appended[name] = self._save(name, rows, f"{self._files.uri}/{name}-added.parquet")
 
     def write_all(
         self,
@@ -107,6 +122,16 @@ class Release:
             outcome.result()
         return {name: outcome.result() for name, outcome in written.items()}
 
+    def _save(
+        self, name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()
+    ) -> list[str]:
+        if name not in self._sections:
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            return [path]
+        divided = rows.withColumn(SECTION, F.expr(self._sections[name]))
+        divided.hint("rebalance", SECTION).write.parquet(path, partitionBy=SECTION)
+        return section_folders(Location(self._spark, path))
+
 
 @contextmanager
 def publish(spark: SparkSession, out_dir: OutDir, batch_id: int | None = None) -> Iterator[Release]:
@@ -128,23 +153,28 @@ def publish(spark: SparkSession, out_dir: OutDir, batch_id: int | None = None) -
 
 
 @contextmanager
-def next_snapshot(tables: Tables, out_dir: OutDir, job: str) -> Iterator[Release]:
+def next_snapshot(
+    tables: Tables, out_dir: OutDir, job: str, *given: DataFrame | str | None
+) -> Iterator[Release]:
     """Publish the next state of the tables, which is a complete source for the next job.
 
     Tables that the block leaves alone are not copied: the manifest points at their files. Only
     those that were given as DataFrames, and so have no files, are written out.
 
-    A ``job`` never undoes the work of another. It fails if the folder holds changes by other jobs
-    that its source lacks, or if it updates in place and the tables have changed since it opened
-    them.
+    A ``job`` never undoes the work of another, nor its own on other rows than it is ``given`` now.
+    It fails if the folder holds such changes that its source lacks, or if it updates in place and
+    the tables have changed since it opened them.
+
+    If the source records the changes to its documents, those of the block are published as well.
     """
+    run = _run_name(job, given)
     with publish(tables.spark, out_dir) as release:
-        if undone := release.jobs - tables.jobs - {job}:
+        if undone := release.jobs - tables.jobs - {run}:
             raise FileExistsError(
                 f"{job} would undo the changes by {', '.join(sorted(undone))} in {out_dir};"
                 " take that folder as the source, or publish to another"
             )
-        release.jobs = tables.jobs | {job}
+        release.jobs = tables.jobs | {run}
         paths = tables.paths()
         if tables.lie_in(out_dir):
             stale = [
@@ -161,6 +191,11 @@ def next_snapshot(tables: Tables, out_dir: OutDir, job: str) -> Iterator[Release
         release.write_all(
             {name: rows for name, rows in tables.frames.items() if name not in release.replaced}
         )
+        # A job that is made of other jobs has taken over their change sets already.
+        recorded = tables.published(HEADER_CHANGES)
+        if recorded is not None and recorded == release.paths()[HEADER_CHANGES]:
+            if diffs := diffs_between(tables.spark, paths, release.paths()):
+                release.write_all({}, as_change_set(diffs, release.name, job, paths))
 
 
 def publish_table(name: str, rows: DataFrame, out_dir: OutDir) -> DataFrame:
@@ -175,3 +210,14 @@ def publish_tables(
     """Publish independent tables together and return them as read back."""
     with publish(spark, out_dir) as release:
         return release.write_all(tables)
+
+
+def _run_name(job: str, given: Sequence[DataFrame | str | None]) -> str:
+    """The job's name, with a digest of whatever its caller has told it to work on."""
+
+    def content(rows: DataFrame) -> object:
+        digests = rows.select(row_digest(rows).cast("decimal(38,0)").alias("digest"))
+        return digests.agg(F.sum("digest")).first()[0]
+
+    marks = [str(content(item) if isinstance(item, DataFrame) else item) for item in given if item]
+    return f"{job} ({sha256(' '.join(marks).encode()).hexdigest()[:16]})" if marks else job

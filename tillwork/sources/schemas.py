@@ -99,9 +99,36 @@ SERVICE_DESK_SCHEMAS = {
 # Where landing keeps the lines that came without a header.
 QUARANTINE = "quarantined_lines"
 
+DOCUMENT_KEYS = {"doc_headers": ("doc_id",), "doc_lines": ("doc_id", "line_no")}
+
+# Where the changes to each document table are kept.
+CHANGE_TABLES = {"doc_headers": "doc_header_changes", "doc_lines": "doc_line_changes"}
+
+STOREFRONT_FEEDS = "storefront_feeds"
+
+
+def _changes_schema(table: str, keys: str) -> str:
+    row = f"struct<{BACK_OFFICE_SCHEMAS[table]}>"
+    return f"""
+        change_set string, sequence bigint, job string, {keys}, action string,
+        old {row}, new {row}"""
+
+
+# Tables that a source has only if it makes use of them.
+OPTIONAL_SCHEMAS = {
+    "doc_header_changes": _changes_schema("doc_headers", "doc_id bigint"),
+    "doc_line_changes": _changes_schema("doc_lines", "doc_id bigint, line_no int"),
+    "doc_revisions": f"revision bigint, {BACK_OFFICE_SCHEMAS['doc_headers']}",
+    "unit_factors": f"product_id bigint, unit string, factor {_QTY}",
+    STOREFRONT_FEEDS: f"""
+        feed_no bigint, store_code int, product_id bigint, action string, quantity bigint,
+        price {_AMT}""",
+}
+
 SCHEMAS = {
     **BACK_OFFICE_SCHEMAS,
     **SERVICE_DESK_SCHEMAS,
+    **OPTIONAL_SCHEMAS,
     QUARANTINE: BACK_OFFICE_SCHEMAS["doc_lines"],
 }
 
@@ -114,6 +141,7 @@ LETTER_CODES = {
     "order_control": ("source", "medium", "campaign"),
     "order_events": ("code",),
     "code_lists": ("code_group", "tag"),
+    "unit_factors": ("unit",),
     "tickets": ("category",),
     "tasks": ("status",),
 }

@@ -12,7 +12,7 @@ from tillwork.functions.text import folded
 from tillwork.scope import Period
 from tillwork.sources.layout import is_landed, may_hold
 from tillwork.sources.locations import Location
-from tillwork.sources.manifests import Manifest, read_manifest
+from tillwork.sources.manifests import Manifest, manifest_pattern, read_manifest
 from tillwork.sources.schemas import LETTER_CODES, SCHEMAS, check_schema, declared_schema
 
 
@@ -50,6 +50,10 @@ class Tables:
         """The tables as they are now, with the files that have arrived since these were opened."""
         return Tables(self.spark, self._folder.uri) if self._folder else self
 
+    def published(self, name: str) -> list[str] | None:
+        """The parts of a table in the order of their arrival, if a job has published it."""
+        return self._published.get(name)
+
     def is_landed(self, name: str) -> bool:
         """Whether a document table is divided by state and month."""
         return any(map(is_landed, self._published.get(name, [])))
@@ -79,7 +83,8 @@ class Tables:
             return self[name]
         if name in self._published:
             raise ValueError(
-                f"{name} is a published snapshot; stream from the folder where files arrive"
+                f"{name} is a published snapshot; stream from the folder where files arrive,"
+                " or follow the changes that record_document_changes has the jobs publish"
             )
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
@@ -87,6 +92,17 @@ class Tables:
         # As a pattern, the path may name a single file as well as a folder.
         return fold_letter_codes(name, reader.parquet(f"{self._folder.uri}/{{{name}.parquet}}"))
 
+    def stream_releases(self, name: str, releases_per_batch: int | None = None) -> DataFrame:
+        """A stream with a row for every release, which says how many ``parts`` a table has in it.
+
+        It reads the manifests, so it hears of a job's files only once all of them are published.
+        """
+        reader = self.spark.readStream.schema(f"tables struct<{name}: array<string>>")
+        if releases_per_batch:
+            reader = reader.option("maxFilesPerTrigger", releases_per_batch)
+        manifests = reader.json(manifest_pattern(self._folder), multiLine=True)
+        return manifests.selectExpr(f"array_size(tables.{name}) AS parts")
+
     def is_arriving(self, name: str) -> bool:
         """Whether a table is a plain folder, whose new files :meth:`stream` can follow."""
         return self._folder is not None and name not in self._published

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, connect
 from tests.shops import add_file, event, line, order, stock, values
+from tests.streams import crashing_after_publishing, running
 from tests.unruly_shop import write_unruly_shop
 from tillwork import Tables
 from tillwork.plans.expected_sql import expected_sql
 from tillwork.reports.fulfilment.warehouse import warehouse_throughput
+from tillwork.sources.manifests import read_manifest
 from tillwork.sources.releases import publish_table
 from tillwork.sources.schemas import BACK_OFFICE_SCHEMAS
 from tillwork.streaming.catalog_sync import CATALOG_SYNC, stream_catalog_sync
@@ -30,11 +28,13 @@ from tillwork.streaming.dashboards import (
     stream_warehouse_throughput,
 )
 from tillwork.streaming.live_table import LiveTable
+from tillwork.streaming.overdue import stream_overdue_orders
 
 STREAMED_TABLES = {
     stream_daily_sales: ["doc_headers"],
     stream_warehouse_throughput: ["order_events"],
     stream_order_backlog: ["order_events"],
+    stream_overdue_orders: ["order_events"],
     stream_catalog_sync: ["doc_headers", "product_history"],
 }
 
@@ -49,7 +49,7 @@ def unruly_rows(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_shuffled_files_with_a_crash_between_publishing_and_committing(
-    spark, shop, out, unruly_rows, monkeypatch, job
+    spark, shop, out, unruly_rows, job
 ):
     shuffled = {
         name: Random(5).sample(unruly_rows[name], len(unruly_rows[name]))
@@ -61,14 +61,7 @@ def test_shuffled_files_with_a_crash_between_publishing_and_committing(
     for name, rows in shuffled.items():
         add_file(source, name, rows[1::3])
         add_file(source, name, rows[2::3])
-    upsert = LiveTable.upsert
-
-    def upsert_and_crash(*arguments):
-        upsert(*arguments)
-        raise OSError("crash")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        patch.setattr(LiveTable, "upsert", upsert_and_crash)
+    with crashing_after_publishing():
         job(spark, source, out, files_per_batch=1)
     assert (
         assert_matches_sql(
@@ -95,21 +88,6 @@ def test_orders_enter_and_leave_the_backlog_and_never_return(spark, shop, out):
     assert values(ORDER_BACKLOG.read(spark, out), "order_number") == [(3,)]
 
 
-@contextmanager
-def running(spark, job, source: str, out: str) -> Iterator[Callable[[], None]]:
-    """Run a job until the block ends. Yields a function that waits for it to catch up."""
-    with ThreadPoolExecutor(1) as pool:
-        outcome = pool.submit(job, spark, source, out, interval="100 milliseconds")
-        while not spark.streams.active and not outcome.done():
-            time.sleep(0.05)
-        try:
-            yield spark.streams.active[0].processAllAvailable
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-    outcome.result()
-
-
 def test_a_running_stream_picks_up_files_and_keeps_its_state_in_rocksdb(spark, shop, out):
     source = shop(order_events=[event(1, "I")])
     with running(spark, stream_order_backlog, source, out) as catch_up:
@@ -214,3 +192,23 @@ def test_a_replayed_batch_is_ignored_and_a_lost_checkpoint_is_noticed(spark, out
     assert values(table.read(spark, out)) == [(0,)]
     with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
         table.upsert(spark, out, spark.range(9), batch_id=0)
+
+
+def test_a_batch_opens_and_merges_only_the_sections_of_its_keys(spark, out):
+    table = LiveTable("scores", ("id",), "id bigint, score int", max_parts=2, section="id div 10")
+
+    def store(table: LiveTable, batch_id: int, *ids: int) -> list[str]:
+        rows = spark.range(*ids).selectExpr("id", f"{batch_id} AS score")
+        table.upsert(spark, out, rows, batch_id)
+        return read_manifest(table.folder(spark, out)).tables["scores"]
+
+    store(replace(table, section=None), 0, 0, 30)
+    history = [part for part in store(table, 1, 25, 26) if not part.endswith("=2")]
+    for batch_id in (2, 3, 4):
+        parts = store(table, batch_id, 24 + batch_id, 30)
+        assert len(history) == 2 and set(history) < set(parts) and len(parts) <= 4
+    assert [score for _, score in values(table.read(spark, out))] == [0] * 25 + [1, 2, 3, 4, 4]
+
+    recent = table.rows(spark, read_manifest(table.folder(spark, out)), spark.range(26, 27))
+    assert values(recent) == [(26, 2)]
+    assert all("section=2" in file for file in recent.inputFiles())

@@ -12,6 +12,8 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tillwork.streaming.live_table import LiveTable
+
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("tillwork.reports", "tillwork.maintenance", "tillwork.streaming")
@@ -30,6 +32,17 @@ def jobs() -> dict[str, Job]:
     return found
 
 
+@cache
+def live_tables() -> dict[str, LiveTable]:
+    """The tables that streaming jobs keep for others to read, without their working state."""
+    return {
+        member.name: member
+        for module in _modules()
+        for name, member in vars(module).items()
+        if isinstance(member, LiveTable) and not name.startswith("_")
+    }
+
+
 def find_job(name: str) -> Job:
     if name not in jobs():
         similar = difflib.get_close_matches(name, jobs())

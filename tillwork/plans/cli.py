@@ -11,20 +11,15 @@ from itertools import groupby
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.plans.catalog import find_job, jobs
+from tillwork.plans.catalog import find_job, jobs, live_tables
 from tillwork.plans.options import option_types, read_options
 from tillwork.plans.runner import run_named_report
 from tillwork.scope import Period, Scope
 from tillwork.session import build_session
 from tillwork.sources.databases import database_tables
 from tillwork.sources.tables import Tables
-from tillwork.streaming.catalog_sync import CATALOG_SYNC
-from tillwork.streaming.dashboards import DAILY_SALES, ORDER_BACKLOG, WAREHOUSE_THROUGHPUT
 
 PAYMENT_STATUSES = {"paid": "E", "pending": "P", "unknown": None}
-LIVE_TABLES = {
-    table.name: table for table in (DAILY_SALES, WAREHOUSE_THROUGHPUT, ORDER_BACKLOG, CATALOG_SYNC)
-}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: {str(error).splitlines()[0]}\n")
 
 
@@ -93,8 +88,8 @@ def _export(arguments: argparse.Namespace) -> None:
 
 def _table(arguments: argparse.Namespace) -> DataFrame:
     spark = _session(arguments)
-    if arguments.table in LIVE_TABLES:
-        return LIVE_TABLES[arguments.table].read(spark, arguments.folder)
+    if arguments.table in live_tables():
+        return live_tables()[arguments.table].read(spark, arguments.folder)
     return Tables(spark, arguments.folder)[arguments.table]
 
 

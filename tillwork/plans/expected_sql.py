@@ -20,5 +20,8 @@ def statement_beside(job: Job, name: str) -> str | None:
 def expected_sql(job: Job, name: str | None = None) -> str | None:
     """A complete query for a job's result, or the one of another name that lies beside it."""
     statement = statement_beside(job, name or job.__name__)
-    views = (files("tillwork.model") / "sql" / "shared_views.sql").read_text("utf-8")
-    return statement and f"{views}SELECT * FROM (\n{statement})"
+    return statement and f"{shared_views()}SELECT * FROM (\n{statement})"
+
+
+def shared_views() -> str:
+    return (files("tillwork.model") / "sql" / "shared_views.sql").read_text("utf-8")

@@ -30,8 +30,8 @@ def option_types(job: Job) -> dict[str, object]:
 def read_options(spark: SparkSession, job: Job, texts: Mapping[str, str]) -> dict[str, object]:
     """Typed values for a job's arguments.
 
-    Lists are separated by commas, a period is ``start..end``, a DataFrame is the path of a Parquet
-    table, and ``none`` clears an optional argument.
+    Lists are separated by commas, a mapping is a list of ``key:value``, a period is ``start..end``,
+    a DataFrame is the path of a Parquet table, and ``none`` clears an optional argument.
     """
     types = option_types(job)
     options = {}
@@ -55,6 +55,8 @@ def _read(spark: SparkSession, hint: object, text: str) -> object:
         )
     if origin is Sequence:
         return tuple(_read(spark, arguments[0], part) for part in text.split(",") if part)
+    if origin is Mapping:
+        return dict(pair.split(":", 1) for pair in text.split(",") if pair)
     if hint is Period:
         start, end = (date.fromisoformat(day) if day else None for day in text.split(".."))
         return Period(start, end)

@@ -1,9 +1,10 @@
-"""Tables that are kept current as files arrive.
+"""Tables that are kept current as files arrive, or as jobs publish their changes.
 
 Each job reads new files, updates its table in ``out_dir`` and, started again with the same folder,
 carries on where it stopped. Without an ``interval`` it works off what has arrived and returns the
 table; with one, such as ``"1 minute"``, it runs until it is stopped.
 
-Documents are back-dated and events arrive weeks late, and all of them must count. No job therefore
-has a watermark: state is kept per key for good, in RocksDB or in tables beside the result.
+Documents are back-dated and events arrive weeks late, and all of them must count. So state is kept
+per key for good, in RocksDB or in tables beside the result. Only the day close has a watermark: it
+forgets what it has closed, and counts what comes too late.
 """

@@ -13,9 +13,8 @@ from tillwork.maintenance.storefronts import (
     storefront_edits,
     with_catalog_sync_time,
 )
-from tillwork.model.documents import lines_of
 from tillwork.model.stock import stock_touches, with_own_availability
-from tillwork.operators.joins import join_selection
+from tillwork.operators.joins import join_scattered
 from tillwork.sources.releases import OutDir
 from tillwork.sources.tables import Source, Tables, open_tables
 from tillwork.streaming.live_table import Batch, LiveTable
@@ -64,10 +63,11 @@ def _changed_products(tables: Tables, batch: Batch) -> DataFrame:
         .groupBy("product_id")
         .agg(F.max("edited_at").alias("edited_at"))
     )
-    lines = lines_of(tables, _changed_headers(tables, batch), "changed_at")
+    headers = _changed_headers(tables, batch)
+    lines = join_scattered(tables["doc_lines"], headers, "doc_id", spread="line_no")
     touched = batch.scratch.keep(stock_touches(tables, lines).join(edits, "product_id", "full"))
     products = tables["products"].select("product_id", "unit", "may_go_negative", "sync")
-    products = join_selection(products, touched, "product_id", spread="product_id")
+    products = join_scattered(products, touched, "product_id", spread="product_id")
 
     stock_changed = shows_stock() & is_unsynced("touched_at")
     catalog_changed = is_unsynced("edited_at", since="catalog_synced_at")
@@ -99,5 +99,5 @@ def _changed_headers(tables: Tables, batch: Batch) -> DataFrame:
     if tables.is_arriving("doc_lines"):
         only_lines = arrived.where(F.col("changed_at").isNull()).select("doc_id")
         stored = tables["doc_headers"].select("doc_id", "changed_at")
-        arrived = arrived.union(join_selection(stored, only_lines, "doc_id", spread="doc_id"))
+        arrived = arrived.union(join_scattered(stored, only_lines, "doc_id", spread="doc_id"))
     return batch.scratch.keep(arrived.dropna())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwork.model.documents import is_live
 from tillwork.model.order_flow import INVOICED, PRINTED
-from tillwork.operators.joins import join_selection
+from tillwork.operators.joins import join_scattered
 from tillwork.reports.fulfilment.warehouse import (
     WORK_KEY,
     daily_throughput,
@@ -20,7 +20,7 @@ from tillwork.reports.fulfilment.warehouse import (
 from tillwork.reports.sales.orders import document_totals
 from tillwork.sources.releases import OutDir
 from tillwork.sources.tables import Source, Tables, open_tables
-from tillwork.streaming.live_table import Batch, Changes, LiveTable
+from tillwork.streaming.live_table import Batch, Changes, LiveTable, id_ranges
 
 DAILY_SALES = LiveTable(
     "live_daily_sales",
@@ -34,7 +34,9 @@ WAREHOUSE_THROUGHPUT = LiveTable(
     schema="day date, printed bigint, invoiced bigint, band string",
 )
 # Its working state: what has been counted, and the events whose document has not arrived yet.
-_COUNTED_WORK = LiveTable("counted_work", WORK_KEY, "doc_id bigint, code string, day date")
+_COUNTED_WORK = LiveTable(
+    "counted_work", WORK_KEY, "doc_id bigint, code string, day date", section=id_ranges("doc_id")
+)
 _PENDING_EVENTS = LiveTable(
     "pending_events",
     keys=(*WORK_KEY, "is_main_flow"),
@@ -57,7 +59,10 @@ def stream_daily_sales(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Count and total of live documents per day, operation and seller, from arriving headers."""
+    """Count and total of live documents per day, operation and seller, from arriving headers.
+
+    Every header must arrive once. If edited ones are sent again, use ``stream_sales_revisions``.
+    """
     tables = open_tables(spark, source)
     totals = document_totals(tables, tables.stream("doc_headers", files_per_batch))
     return DAILY_SALES.follow(totals, out_dir, interval)
@@ -114,7 +119,7 @@ def _throughput_changes(tables: Tables, batch: Batch) -> Changes:
 
     ids = events.select("doc_id").distinct()
     headers = tables["doc_headers"].select("doc_id", "is_free", is_live().alias("is_live"))
-    headers = batch.scratch.keep(join_selection(headers, ids, "doc_id", spread="doc_id"))
+    headers = batch.scratch.keep(join_scattered(headers, ids, "doc_id", spread="doc_id"))
     work = warehouse_work(headers.where("is_live"), events).select(*WORK_KEY).distinct()
     work = batch.scratch.keep(work.join(batch.stored(_COUNTED_WORK, ids), [*WORK_KEY], "left_anti"))
 

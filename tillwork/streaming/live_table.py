@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -14,19 +15,30 @@ from tillwork.operators.checkpoints import Scratch
 from tillwork.operators.joins import join_selection
 from tillwork.operators.ranking import first_per_key
 from tillwork.session import STATE_STORE_SETTINGS, temporary_settings
+from tillwork.sources.layout import section_of
 from tillwork.sources.locations import Location, output_folder
 from tillwork.sources.manifests import Manifest, read_manifest
 from tillwork.sources.releases import OutDir, publish
 from tillwork.sources.tables import read_paths
 
 
+def id_ranges(key: str) -> str:
+    """Sections of about a million consecutive ids. They wrap around, so any ids make only few."""
+    return f"pmod(shiftright({key}, 20), 4096)"
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """The name and shape of a live table.
 
-    A batch publishes only the rows it changes, and readers take each key's newest row, so the cost
-    of a batch does not grow with the table. Every ``max_parts`` batches the parts are merged into
-    one. If ``present`` names a flag, a row on which it is not true removes its key.
+    A batch publishes only the rows it changes, and readers take each key's newest row. If
+    ``present`` names a flag, a row on which it is not true removes its key.
+
+    ``section`` is a SQL expression of the first key that divides a growing table. A batch then
+    opens only the sections of its own keys, and a section is merged by itself once it has
+    ``max_parts`` parts, so the cost of a batch does not grow with history.
+
+    A table that is kept by the stream of another is published ``beside`` that one.
     """
 
     name: str
@@ -34,20 +46,28 @@ class LiveTable:
     schema: str
     present: str | None = None
     max_parts: int = 20
+    section: str | None = None
+    beside: LiveTable | None = None
 
     def read(self, spark: SparkSession, out_dir: str | os.PathLike) -> DataFrame:
         """The table after the last complete batch. Safe to call while the stream runs."""
-        return self.rows(spark, read_manifest(self._folder(spark, out_dir)))
+        return self.rows(spark, read_manifest(self.folder(spark, out_dir)))
 
     def rows(
         self, spark: SparkSession, manifest: Manifest, among: DataFrame | None = None
     ) -> DataFrame:
         """The table in some release, optionally only for some distinct values of its first key."""
         parts = manifest.tables.get(self.name, [])
+        if among is not None and len(set(map(section_of, parts))) > 1:
+            sections = among.selectExpr(f"string({self.section})").distinct().collect()
+            # Parts from before a table was divided may hold any key.
+            wanted = {None, *(section for (section,) in sections)}
+            parts = [part for part in parts if section_of(part) in wanted]
         rows = self._read_parts(spark, parts)
         if among is not None:
             rows = join_selection(rows, among, self.keys[0], spread=self.keys)
-        current = self._without_removed(self._newest(rows) if len(parts) > 1 else rows)
+        has_versions = len(parts) > max(len(set(filter(None, map(section_of, parts)))), 1)
+        current = self._without_removed(self._newest(rows) if has_versions else rows)
         return current.drop("batch_id", *filter(None, [self.present]))
 
     def upsert(
@@ -59,30 +79,32 @@ class LiveTable:
     ) -> None:
         """Publish a batch's changed rows, one per key. A replayed batch changes nothing.
 
-        Changes to other tables, which hold the working state of this one, are kept in the same
-        folder and published together with it or not at all.
+        Changes to other tables, such as the working state of this one, are kept in the same folder
+        and published together with it or not at all.
         """
-        changes = rows if isinstance(rows, Mapping) else {self: rows}
-        folder = self._folder(spark, out_dir)
+        folder = self.folder(spark, out_dir)
         manifest = read_manifest(folder)
         if manifest.batch_id is not None and batch_id < manifest.batch_id:
             raise RuntimeError(
                 f"{folder.uri} is ahead of its stream's checkpoint; start in a new folder"
             )
+        changes = rows if isinstance(rows, Mapping) else {self: rows}
         if batch_id == manifest.batch_id:
             # Spark commits a batch's state only if the batch is computed.
-            changes[self].write.format("noop").mode("append").save()
+            for changed in changes.values():
+                changed.write.format("noop").mode("append").save()
             return
-        merged, added = {}, {}
-        for table, changed in changes.items():
-            parts = manifest.tables.get(table.name, [])
-            stored = table._read_parts(spark, parts)
-            changed = changed.withColumn("batch_id", F.lit(batch_id)).to(stored.schema)
-            if len(parts) < table.max_parts:
-                added[table.name] = changed
-            else:
-                merged[table.name] = table._without_removed(table._newest(stored.union(changed)))
         with publish(spark, folder.uri, batch_id) as release:
+            merged, added = {}, {}
+            for table, changed in changes.items():
+                if table.section:
+                    release.divide(table.name, table.section)
+                stamped = changed.withColumn("batch_id", F.lit(batch_id))
+                added[table.name] = stamped.to(table._stored_schema())
+                if crowded := table._crowded(manifest.tables.get(table.name, [])):
+                    release.replace_only(table.name, set(crowded))
+                    newest = table._newest(table._read_parts(spark, crowded))
+                    merged[table.name] = table._without_removed(newest)
             release.write_all(merged, added)
 
     def follow(
@@ -91,6 +113,7 @@ class LiveTable:
         out_dir: OutDir,
         interval: str | None,
         changed_rows: Callable[[Batch], DataFrame | Changes] | None = None,
+        mode: str = "update",
     ) -> DataFrame:
         """Feed the table from a stream until that ends, then return the table.
 
@@ -99,18 +122,20 @@ class LiveTable:
         """
         spark = stream.sparkSession
         out_dir = output_folder(spark, out_dir).uri
-        folder = self._folder(spark, out_dir)
+        folder = self.folder(spark, out_dir)
 
         def apply_batch(rows: DataFrame, batch_id: int) -> None:
-            with Scratch() as scratch:
-                if changed_rows:
-                    rows = changed_rows(Batch(scratch.keep(rows), read_manifest(folder), scratch))
+            manifest = read_manifest(folder)
+            # Outside the stream's own session, queries get adaptive execution again.
+            with Scratch(read_in=spark) as scratch:
+                if changed_rows and batch_id != manifest.batch_id:
+                    rows = changed_rows(Batch(batch_id, scratch.keep(rows), manifest, scratch))
                 self.upsert(spark, out_dir, rows, batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with temporary_settings(spark, STATE_STORE_SETTINGS):
             query = (
-                stream.writeStream.outputMode("update")
+                stream.writeStream.outputMode(mode)
                 .option("checkpointLocation", f"{folder.uri}/_checkpoint")
                 .foreachBatch(apply_batch)
                 .trigger(**trigger)
@@ -122,11 +147,21 @@ class LiveTable:
             query.stop()
         return self.read(spark, out_dir)
 
-    def _folder(self, spark: SparkSession, out_dir: str | os.PathLike) -> Location:
-        return Location(spark, out_dir) / self.name
+    def folder(self, spark: SparkSession, out_dir: str | os.PathLike) -> Location:
+        return Location(spark, out_dir) / (self.beside or self).name
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, batch_id bigint")
 
     def _read_parts(self, spark: SparkSession, parts: list[str]) -> DataFrame:
-        return read_paths(spark, parts, StructType.fromDDL(f"{self.schema}, batch_id bigint"))
+        return read_paths(spark, parts, self._stored_schema())
+
+    def _crowded(self, parts: list[str]) -> list[str]:
+        """The parts of the sections that are due to be merged."""
+        sizes = Counter(map(section_of, parts))
+        if self.section and None in sizes:
+            return parts
+        return [part for part in parts if sizes[section_of(part)] >= self.max_parts]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("batch_id")])
@@ -137,14 +172,29 @@ class LiveTable:
 
 Changes = Mapping[LiveTable, DataFrame]
 
+# Single values that a stream carries from batch to batch, such as how far it has come.
+_MARKS = LiveTable("marks", ("name",), "name string, value string")
+
 
 @dataclass(frozen=True)
 class Batch:
     """The ``rows`` that have arrived, the tables as they stand, and room for intermediate ones."""
 
+    number: int
     rows: DataFrame
     manifest: Manifest
     scratch: Scratch
 
     def stored(self, table: LiveTable, among: DataFrame | None = None) -> DataFrame:
         return table.rows(self.rows.sparkSession, self.manifest, among)
+
+    def marks(self) -> dict[str, str]:
+        """What earlier batches have noted with :meth:`marking`."""
+        has_marks = _MARKS.name in self.manifest.tables
+        return dict(self.stored(_MARKS).collect()) if has_marks else {}
+
+    def marking(self, **values: object) -> dict[LiveTable, DataFrame]:
+        """The changes that note these values, as text, for later batches."""
+        marks = F.map_from_arrays(F.lit(list(values)), F.lit(list(map(str, values.values()))))
+        one_row = self.rows.sparkSession.range(1, numPartitions=1)
+        return {_MARKS: one_row.select(F.explode(marks).alias("name", "value"))}

@@ -85,7 +85,8 @@ def awkward_texts(seed: int, count: int) -> list[str]:
         *(" ", " ", " ", "  ", " " * 19, "\n", "\n\n", "\r\n", "\t", "\x00", "\x1c"),
         *map(chr, (0x85, 0xA0, 0x301, 0x180E, 0x2003, 0x2028, 0x200B, 0x3000, 0xFEFF, 0xFFFD)),
         *("the", "The", "a", "it's", "'ll", "café", "à", "naïve", "ﬁ", "Ａ", "漢字", "🙂"),
-        *("12345", "3.14", ");", "...", "!", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>"),
+        *("12345", "3.14", ");", "...", "!", ",", ".", ":", "?"),
+        *("<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>"),
     ]
     random = Random(seed)
     return ["".join(random.choices(parts, k=random.randint(1, 25))) for _ in range(count)]

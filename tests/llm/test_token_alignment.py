@@ -137,20 +137,20 @@ def test_groups_and_overlaps_whichever_side_is_shorter(spark, plain, models, mon
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000, 2**24], ids=["none", "some", "all"])
 def test_statistics_however_many_pairs_are_broadcast(spark, plain, models, broadcast_bytes):
     rows = [*enumerate([*awkward_texts(4, 200), "a▁b"]), *odd_rows()]
-    aligned = align_tokens(frame(spark, rows), *models)
-    assert values(link_statistics(cluttered(aligned), broadcast_bytes)) == plain.statistics(rows)[0]
+    found = link_statistics(cluttered(frame(spark, rows)), *models, broadcast_bytes)
+    assert values(found) == plain.statistics(rows)[0]
 
 
 def test_the_translation_table(spark, plain, models):
     rows = list(enumerate(awkward_texts(5, 100)))
-    pairs = linked_pairs(align_tokens(frame(spark, rows), *models))
-    assert values(pairs) == plain.statistics(rows)[1]
+    assert values(linked_pairs(frame(spark, rows), *models)) == plain.statistics(rows)[1]
 
 
 def test_an_empty_table_and_one_without_tokens(spark, models):
-    assert link_statistics(align_tokens(frame(spark, []), *models)).isEmpty()
-    blanks = align_tokens(frame(spark, [(1, None), (2, "▁")]), *models, overlaps=True)
-    assert values(link_statistics(blanks)) == [(n, 0, 0, 0, 0, 0, 0, "") for n in (1, 2)]
+    assert link_statistics(frame(spark, []), *models).isEmpty()
+    blanks = frame(spark, [(1, None), (2, "▁")])
+    assert values(align_tokens(blanks, *models, overlaps=True)) == [(n, *[[]] * 5) for n in (1, 2)]
+    assert values(link_statistics(blanks, *models)) == [(n, 0, 0, 0, 0, 0, 0, "") for n in (1, 2)]
 
 
 def test_a_tokenizer_that_rewrites_its_text_is_refused(tmp_path):

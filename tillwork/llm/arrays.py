@@ -69,6 +69,14 @@ def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), np.repeat(np.arange(len(lists)), sizes)
 
 
+def binary_buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Buffer]:
+    """Where each value starts among the bytes and the last one ends, and those bytes."""
+    _, bounds, data = values.buffers()
+    if not len(values):
+        return np.zeros(1, np.int64), pa.py_buffer(b"")
+    return np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset), data
+
+
 class Vocabulary:
     """A set of 64-bit hashes, numbered in ascending order, that rules most others out cheaply."""
 

@@ -20,7 +20,7 @@ from tillwork.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_ta
 from tillwork.llm.piece_encoding import decoded, encode_documents
 from tillwork.llm.quality import fit_quality_model, score_quality
 from tillwork.llm.substring_dedup import remove_repeated_passages
-from tillwork.llm.token_alignment import align_tokens, link_statistics
+from tillwork.llm.token_alignment import link_statistics
 from tillwork.llm.top_k_search import quantized, top_k_search
 from tillwork.llm.toxicity import TOXIC_SCORE, fit_toxicity_model, score_toxicity
 from tillwork.llm.training import is_held_out, training_labels
@@ -129,8 +129,7 @@ def tokenizer_alignment(
     """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
     byte_level = ByteLevelModel(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir))
     pieces = PieceModel(tokenizer_file(PIECE_FILE, tokenizer_dir))
-    documents = open_tables(spark, source)["documents"]
-    return link_statistics(align_tokens(documents, byte_level, pieces))
+    return link_statistics(open_tables(spark, source)["documents"], byte_level, pieces)
 
 
 def manifest_audit(documents: DataFrame, copy: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ between the ranks of consecutive ends is the range of tokens that one token over
 from __future__ import annotations
 
 from array import array
+from functools import partial
 from hashlib import sha256
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,8 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import or_zero
-from tillwork.llm.arrays import counted_pairs, expand, from_lists, offsets_of, run_starts, to_lists
-from tillwork.llm.corpus import Columns, describe, map_chunks, most_frequent
+from tillwork.llm.arrays import (
+    binary_buffers,
+    counted_pairs,
+    expand,
+    from_lists,
+    offsets_of,
+    run_starts,
+    to_lists,
+)
+from tillwork.llm.corpus import Columns, describe, most_frequent
 from tillwork.llm.galloping import gallop
 from tillwork.llm.vocabularies import ByteLevelModel, PieceModel
 from tillwork.operators.checkpoints import Scratch
@@ -30,7 +39,7 @@ Model = ByteLevelModel | PieceModel
 BROADCAST_BYTES = 16 * 2**20
 
 # A task remembers the ids of about this many words for each tokenizer.
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_WORDS = 400_000
 
 # Two ids and a row's place in its chunk are packed into one number, with this many bits each.
 _ID_BITS = 21
@@ -51,9 +60,8 @@ def align_tokens(documents: DataFrame, a: Model, b: Model, overlaps: bool = Fals
     schema = "a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>"
     if overlaps:
         schema += ", overlaps array<struct<a_token: int, b_token: int>>"
-    encoders = _Encoder(a), _Encoder(b)
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    return describe(texts, lambda chunk: _align(chunk, *encoders, overlaps), schema)
+    align = partial(_align, _Encoder(a), _Encoder(b), overlaps=overlaps)
+    return describe(documents.select(F.col("doc_id").cast("bigint"), "text"), align, schema)
 
 
 def token_groups(aligned: DataFrame) -> DataFrame:
@@ -70,14 +78,14 @@ def token_groups(aligned: DataFrame) -> DataFrame:
     return aligned.select("doc_id", groups).select("doc_id", "group_no", "ids.*")
 
 
-def linked_pairs(aligned: DataFrame) -> DataFrame:
-    """From :func:`align_tokens`, the translation table between the two vocabularies.
+def linked_pairs(documents: DataFrame, a: Model, b: Model) -> DataFrame:
+    """The translation table between two vocabularies, from the groups of :func:`align_tokens`.
 
     Two tokens are linked if they share a group. Returns each linked ``a_id`` and ``b_id``, in how
     many ``documents`` they are, and whether no other pair of that ``a_id`` is in more: ``is_best``.
     """
     pair = F.col("pair")
-    return _pair_counts(_links(aligned)).select(
+    return _pair_counts(_links(documents, a, b)).select(
         F.shiftright(pair, _ID_BITS).cast("int").alias("a_id"),
         (pair % 2**_ID_BITS).cast("int").alias("b_id"),
         "documents",
@@ -85,8 +93,10 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
     )
 
 
-def link_statistics(aligned: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """From :func:`align_tokens`, how each row's links stand in the table of :func:`linked_pairs`.
+def link_statistics(
+    documents: DataFrame, a: Model, b: Model, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Align rows as in :func:`align_tokens`, and look their links up in :func:`linked_pairs`.
 
     Returns ``doc_id``; the numbers of tokens, groups and links; ``n_best``, the links whose pair is
     best, ties included; ``count_sum``, the documents of their pairs summed over all links; and
@@ -97,7 +107,7 @@ def link_statistics(aligned: DataFrame, broadcast_bytes: int = BROADCAST_BYTES)
     they fit ``broadcast_bytes``. Only the links of the others are shuffled.
     """
     scratch = Scratch()
-    links = scratch.keep(_links(aligned))
+    links = scratch.keep(_links(documents, a, b))
     pairs = scratch.keep(_pair_counts(links))
     is_frequent = most_frequent(pairs, "documents", F.lit(_PAIR_ROW_BYTES), broadcast_bytes)
     frequent, rare = F.broadcast(pairs.where(is_frequent)), pairs.where(~is_frequent)
@@ -145,10 +155,10 @@ class _Encoder:
         """The tokens of texts that start with a space, or are empty."""
         texts = [text[1:] for text in spaced] if self._model.adds_space else spaced
         words, word_offsets = self._model.words(texts)
-        bounds, packed = _buffers(self._packed_ids(words.dictionary).take(words.indices))
+        bounds, packed = binary_buffers(self._packed_ids(words.dictionary).take(words.indices))
         offsets = bounds[word_offsets] // 4
         ids = np.frombuffer(packed, np.int32, offsets[-1])
-        bounds, spelled = _buffers(self._model.token_bytes.take(ids))
+        bounds, spelled = binary_buffers(self._model.token_bytes.take(ids))
         buffers = [None, pa.py_buffer(bounds[offsets]), spelled]
         spelling = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
         return _Tokens(ids, bounds[1:], offsets, spelling)
@@ -156,20 +166,14 @@ class _Encoder:
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        words = distinct.to_pylist()
+        words = distinct.to_numpy(False).tolist()
         new = [word for word in words if word not in self._known]
         for word, ids in zip(new, self._model.segment(new)):
             self._known[word] = array("i", ids).tobytes()
         return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())
 
 
-def _buffers(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
-    """Where each value of a new large binary array starts and the last one ends, and all bytes."""
-    _, bounds, data = values.buffers()
-    return np.frombuffer(bounds, np.int64, len(values) + 1), data
-
-
-def _align(texts: list[bytes], first: _Encoder, second: _Encoder, overlaps: bool) -> Columns:
+def _align(first: _Encoder, second: _Encoder, texts: list[bytes], overlaps: bool) -> Columns:
     spaced = [text and b" " + text for text in texts]
     a, b = first.encode(spaced), second.encode(spaced)
     wanted = pa.array(spaced, pa.large_binary())
@@ -209,12 +213,20 @@ def _align(texts: list[bytes], first: _Encoder, second: _Encoder, overlaps: bool
     return columns
 
 
-def _links(aligned: DataFrame) -> DataFrame:
-    """Per ``node``, each linked ``pair`` and its ``occurrences``; the first has ``document``."""
-    schema = """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string,
-        pairs array<bigint>, occurrences array<bigint>"""
-    groups = aligned.select("doc_id", "a_ids", "b_ids", "a_cuts", "b_cuts")
-    summaries = map_chunks(groups, _summarise, schema)
+def _links(documents: DataFrame, a: Model, b: Model) -> DataFrame:
+    """Per ``node``, each linked ``pair`` and its ``occurrences``; the first has ``document``.
+
+    Groups are summarised in the step that finds them, since they are larger than their texts.
+    """
+    encoders = _Encoder(a), _Encoder(b)
+    numerals = [f"{number}," for number in range(max(a.size, b.size))]
+    numerals = pa.array(numerals, pa.large_binary())
+    summaries = describe(
+        documents.select(F.col("doc_id").cast("bigint"), "text"),
+        lambda texts: _summarise(_align(*encoders, texts, overlaps=False), numerals),
+        """n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, pairs array<bigint>,
+        occurrences array<bigint>""",
+    )
     is_first = F.coalesce("place", F.lit(0)) == 0
     return (
         summaries.withColumn("node", F.monotonically_increasing_id())
@@ -247,24 +259,23 @@ class _Side(NamedTuple):
     owners: np.ndarray
 
 
-def _side(chunk: pa.RecordBatch, name: str) -> _Side:
-    cuts, owners = from_lists(chunk[f"{name}_cuts"])
+def _side(aligned: Columns, name: str) -> _Side:
+    cuts, owners = from_lists(aligned[f"{name}_cuts"])
     cuts = cuts.to_numpy()
     sizes = np.where(run_starts(owners), cuts, cuts - np.roll(cuts, 1))
-    return _Side(chunk[f"{name}_ids"].flatten().to_numpy(), sizes, owners)
+    return _Side(aligned[f"{name}_ids"].flatten().to_numpy(), sizes, owners)
 
 
-def _summarise(chunk: pa.RecordBatch) -> Columns:
-    a, b = _side(chunk, "a"), _side(chunk, "b")
+def _summarise(aligned: Columns, numerals: pa.Array) -> Columns:
+    a, b, count = _side(aligned, "a"), _side(aligned, "b"), len(aligned["a_ids"])
     owners, pairs, occurrences = _distinct_links(a, b)
     return {
-        "doc_id": chunk["doc_id"],
-        "n_a": chunk["a_ids"].value_lengths(),
-        "n_b": chunk["b_ids"].value_lengths(),
-        "n_groups": chunk["a_cuts"].value_lengths(),
-        "groups_sha256": _group_digests(a, b, len(chunk)),
-        "pairs": to_lists(pairs, owners, len(chunk)),
-        "occurrences": to_lists(occurrences, owners, len(chunk)),
+        "n_a": aligned["a_ids"].value_lengths(),
+        "n_b": aligned["b_ids"].value_lengths(),
+        "n_groups": aligned["a_cuts"].value_lengths(),
+        "groups_sha256": _group_digests(a, b, count, numerals),
+        "pairs": to_lists(pairs, owners, count),
+        "occurrences": to_lists(occurrences, owners, count),
     }
 
 
@@ -287,16 +298,15 @@ def _distinct_links(a: _Side, b: _Side) -> tuple[np.ndarray, np.ndarray, np.ndar
     return *np.divmod(keys[firsts], 4**_ID_BITS), np.add.reduceat(links, firsts)
 
 
-def _group_digests(a: _Side, b: _Side, count: int) -> list[str]:
-    """Write out all groups at once, each id followed by its separator, and hash row by row."""
+def _group_digests(a: _Side, b: _Side, count: int, numerals: pa.Array) -> list[str]:
+    """Write out all ids, each with a comma, mend the commas at group ends, and hash row by row."""
     sizes = np.column_stack([a.sizes, b.sizes]).ravel()
     bounds = offsets_of(sizes)
     is_b = np.repeat(np.tile([False, True], len(a.sizes)), sizes)
     ids = np.empty(len(is_b), np.int32)
     ids[~is_b], ids[is_b] = a.ids, b.ids
 
-    listed = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), "", ",")
-    ends, characters = _buffers(listed.cast(pa.large_binary()))
+    ends, characters = binary_buffers(numerals.take(ids))
     written = np.frombuffer(characters, np.uint8, ends[-1]).copy()
     written[ends[bounds[1::2]] - 1] = ord("|")
     written[ends[bounds[2::2]] - 1] = ord(";")

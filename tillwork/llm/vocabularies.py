@@ -1,8 +1,12 @@
 """Published tokenizers, used word by word.
 
 Neither kind lets a token run from one word into the next. A text's ids are therefore those of its
-words in turn, and a word that occurs a million times needs segmenting only once. A tokenizer's file
-is read where the job starts and travels with the tasks, so executors need no copy of it.
+words in turn, and a word that occurs a million times needs segmenting only once. Line breaks and
+punctuation are cut off too wherever no token can reach across, which leaves far fewer distinct
+words.
+
+A tokenizer's file is read where the job starts and travels with the tasks, so executors need no
+copy of it.
 """
 
 from __future__ import annotations
@@ -25,7 +29,11 @@ from tillwork.llm.arrays import offsets_of
 MARKER = "▁"
 
 # The last byte of every white-space character in UTF-8; U+3000 is the highest of them.
-_WHITE_SPACE_ENDS = bytes({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
+_WHITE_SPACE_ENDS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+
+# A word starts with one of these, or with its text.
+_SPACE, _LINE_BREAK, *_PUNCTUATION = _OPENERS = b" \n,.;:!?"
+_IS_OPENER = bytes(byte in _OPENERS for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | os.PathLike | None = None) -> Path:
@@ -55,11 +63,14 @@ class PieceModel:
         ):
             raise ValueError(f"the pieces of {path} can cross from one word into the next")
 
-        # Line breaks start a word too, if the model always spells them out by themselves.
-        breaks_apart = model.trainer_spec.byte_fallback and "\n" not in "".join(pieces)
-        self._openers = b" \n" if breaks_apart else b" "
+        # Without a fallback to bytes, a run of unknown characters is one token as well.
+        self._may_cut = np.full((256, 256), model.trainer_spec.byte_fallback)
+        for piece in pieces:
+            spelled = list(piece.replace(MARKER, " ").encode())
+            self._may_cut[spelled[:-1], spelled[1:]] = False
+        self._may_cut[:, _SPACE] = np.arange(256) != _SPACE
         self._rewrites_text = bool(spec.precompiled_charsmap) or spec.remove_extra_whitespaces
-        self.adds_space = spec.add_dummy_prefix
+        self.adds_space, self.size = spec.add_dummy_prefix, len(pieces)
 
         # Words come from normalised text, so the model that segments them must leave them alone.
         spec.precompiled_charsmap = b""
@@ -68,7 +79,7 @@ class PieceModel:
 
     def words(self, texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The marked words of all texts in order, and where the words of each text begin."""
-        return _cut_words(list(map(self._normalized, texts)), self._openers, unless_after=b" ")
+        return _cut_words(list(map(self._normalized, texts)), self._may_cut)
 
     def segment(self, words: list[bytes]) -> list[list[int]]:
         return self._segmenter.encode(words, num_threads=1)
@@ -86,7 +97,7 @@ class PieceModel:
                 return bytes.fromhex(piece[len("<0x") : -len(">")])
             return piece.replace(MARKER, " ").encode()
 
-        return pa.array(list(map(spelled, range(len(self._processor)))), pa.large_binary())
+        return pa.array(list(map(spelled, range(self.size))), pa.large_binary())
 
     def _normalized(self, text: bytes) -> bytes:
         if self._rewrites_text:
@@ -121,14 +132,18 @@ class ByteLevelModel:
         ):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         splitter["add_prefix_space"] = False
+        self.size = len(spec["model"]["vocab"])
         self._spec = json.dumps(spec | {"added_tokens": [], "truncation": None, "padding": None})
 
-    def words(self, texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """Words with the white space before them, and where the words of each text begin.
+        # How a run of white space is split depends on what follows it, so a run is never cut.
+        self._may_cut = np.zeros((256, 256), bool)
+        for byte in range(256):
+            self._may_cut[byte, [_SPACE, _LINE_BREAK]] = byte not in _WHITE_SPACE_ENDS
+            self._may_cut[byte, _PUNCTUATION] = bytes([byte]).isalnum()
 
-        How a run of white space is split depends on what follows it, so a run is never cut.
-        """
-        return _cut_words(texts, b" \n", unless_after=_WHITE_SPACE_ENDS)
+    def words(self, texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Words with the white space before them, and where the words of each text begin."""
+        return _cut_words(texts, self._may_cut)
 
     def segment(self, words: list[bytes]) -> list[list[int]]:
         texts = [word.decode(errors="replace") for word in words]
@@ -144,7 +159,7 @@ class ByteLevelModel:
         """
         hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
         to_latin = dict(enumerate(hidden, 0x100))
-        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        entries = map(self._tokenizer.id_to_token, range(self.size))
         spelled = [entry.translate(to_latin).encode("latin-1", "replace") for entry in entries]
         return pa.array(spelled, pa.large_binary())
 
@@ -156,16 +171,13 @@ class ByteLevelModel:
 
 
 def _cut_words(
-    texts: Sequence[bytes], openers: bytes, unless_after: bytes
+    texts: Sequence[bytes], may_cut: np.ndarray
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each of the ``openers`` that does not follow one of ``unless_after``."""
+    """Cut texts before each opener, where ``may_cut`` holds for the byte before it and itself."""
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-    is_opener, is_barred = (bytes(b in of for b in range(256)) for of in (openers, unless_after))
-    opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = (
-        np.frombuffer(data.translate(is_opener), bool)[1:]
-        & ~np.frombuffer(data.translate(is_barred), bool)[:-1]
-    )
+    values, opens = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    openers = np.flatnonzero(np.frombuffer(data.translate(_IS_OPENER), bool))
+    opens[openers] = may_cut[values[openers - 1], values[openers]]
     opens[bounds] = True
     cuts = np.flatnonzero(opens)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

@@ -11,6 +11,8 @@ long as a candidate can still compete. The shards' best are then merged. See Tur
 from __future__ import annotations
 
 import math
+from copy import copy
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +26,31 @@ from tillwork.operators.ranking import top_rows_per_key
 # How many candidates per place in the result are scored in full to get a first k-th best score.
 _SEEDS_PER_PLACE = 4
 
-# With squared lengths below this, no inner product or partial sum overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+# A query whose products may add up to more than this is scored with integers of any size.
+_SAFE_SUM = 2.0**61
+_HIGHEST_SCORE = 2**63 - 1
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """From ``vec_id`` and ``embedding``, the vectors of ``floor(scale * x)`` that the search takes.
 
-    Rows take no part if the vector is null, holds a null or non-finite component, or is so long
-    that its inner products would not fit 64 bits.
+    Rows take no part if the vector is null or holds a null or non-finite component. A weight that
+    does not fit 64 bits is an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(squares < _MAX_SQUARED_LENGTH).select(
+
+    def is_finite(vector: Column) -> Column:
+        return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
+
+    def weight(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        complaint = F.format_string("vector %s has a weight that does not fit 64 bits", "vec_id")
+        fitting = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return fitting.when(is_finite(F.col("embedding")), F.raise_error(complaint))
+
+    return embeddings.where(is_finite(F.col("embedding"))).select(
         F.col("vec_id").cast("bigint"),
         F.transform("embedding", lambda _, dimension: dimension).alias("terms"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("weights"),
+        F.transform("embedding", weight).alias("weights"),
     )
 
 
@@ -49,14 +60,19 @@ def top_k_search(
     k: int = 10,
     *,
     skip_own_id: bool = False,
-    shard_rows: int = 16384,
-    block_rows: int = 4096,
+    shard_size: int = 2**20,
+    block_size: int = 2**21,
 ) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query, ties to the smaller id.
 
     Both sides are sparse integer vectors: ``vec_id``, distinct ``terms`` and as many ``weights``,
     of any sign. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; fewer than ``k``
-    rows if there are fewer candidates. ``shard_rows`` and ``block_rows`` bound a task's memory.
+    rows if there are fewer candidates. Scores are exact, and one that would be returned but does
+    not fit 64 bits is an error.
+
+    A task holds a shard and a block of about ``shard_size`` and ``block_size`` numbers, counting a
+    vector's id and weights. Each side is shuffled once for every part of the other, so these should
+    be as large as a task's memory allows.
 
     Absent terms weigh 0, so vectors may be empty or differ in length. Rows with a null in or among
     these columns take no part, and other columns are ignored. A repeated candidate takes a place
@@ -66,8 +82,7 @@ def top_k_search(
         raise ValueError("k must be at least 1")
     scratch = Scratch()
     queries, candidates = (scratch.keep(_distinct_vectors(side)) for side in (queries, candidates))
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    shards = max(1, math.ceil(candidates.count() / shard_rows))
+    blocks, shards = _parts_of(queries, block_size), _parts_of(candidates, shard_size)
     queries = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
     candidates = candidates.withColumn("shard", _one_of(shards))
     candidates = candidates.withColumn("block", _each_of(blocks))
@@ -81,7 +96,10 @@ def top_k_search(
         .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     )
     best = top_rows_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    complaint = F.format_string("a score of query %s does not fit 64 bits", "query_id")
+    score = F.when(F.abs("score") < _HIGHEST_SCORE, F.col("score"))
+    score = score.otherwise(F.raise_error(complaint)).alias("score")
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", score)
 
 
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
@@ -96,6 +114,11 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     return usable.groupBy(*usable.columns).agg(F.count("*").alias("copies"))
 
 
+def _parts_of(vectors: DataFrame, size: int) -> int:
+    (numbers,) = vectors.agg(F.sum(F.size("terms") + 1)).first()
+    return math.ceil((numbers or 1) / size)
+
+
 def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "terms", "weights"), F.lit(count)).cast("int")
 
@@ -114,6 +137,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     ):
         allowed = (ids != query_id) | (not skip_own_id)
         rows, scores = index.search(terms.values.to_numpy(), weights.values.to_numpy(), k, allowed)
+        scores = scores.clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
         each = np.array([np.full(len(rows), query_id), ids[rows], scores])
         found.append(np.repeat(each, np.minimum(copies[rows], k), axis=1)[:, :k])
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
@@ -135,17 +159,34 @@ class MaxScoreIndex:
         # A row without the term has weight 0, so the range always includes it.
         self._lowest = np.minimum(np.minimum.reduceat(self._weights, starts), 0)
         self._highest = np.maximum(np.maximum.reduceat(self._weights, starts), 0)
+        self._heaviest = np.abs(self._weights, dtype=float).max(initial=0)
 
     def search(
         self, terms: np.ndarray, weights: np.ndarray, k: int, allowed: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` of the allowed rows and their scores, ties to the earlier row."""
+        if np.abs(weights, dtype=float).sum() * self._heaviest > _SAFE_SUM:
+            return self._widened._search(terms, weights.astype(object), k, allowed)
+        return self._search(terms, weights, k, allowed)
+
+    @cached_property
+    def _widened(self) -> MaxScoreIndex:
+        """The same index with Python's integers, which are slow but cannot overflow."""
+        wide = copy(self)
+        wide._weights, wide._lowest, wide._highest = (
+            values.astype(object) for values in (self._weights, self._lowest, self._highest)
+        )
+        return wide
+
+    def _search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, allowed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         lists, weights, bounds = self._by_falling_bound(terms, weights)
         # What the terms from each one on can add at most. Floats cannot overflow, and rounding them
         # up keeps the bound safe.
-        to_gain = np.append(np.cumsum(bounds[::-1], dtype=float)[::-1], 0) * (1 + 1e-9)
+        to_gain = np.append(np.cumsum(bounds[::-1].astype(float))[::-1], 0) * (1 + 1e-9)
 
-        scores = np.zeros(self._size, np.int64)
+        scores = np.zeros(self._size, self._weights.dtype)
         rows = np.flatnonzero(allowed)
         done = len(lists) // 3
         self._traverse(lists[:done], weights[:done], scores)

@@ -62,6 +62,22 @@ def test_quotations_of_long_and_short_items(spark, monkeypatch, as_if_large, fil
     assert values(found, *COLUMNS) == look_for_every_window(rows, items)
 
 
+def test_a_prompt_that_all_items_share_pairs_no_document_with_them_all(spark, monkeypatch):
+    extended, extend_hits = spark.sparkContext.accumulator(0), decontamination._extend_hits
+
+    def counted(winnowing, hits):
+        extended.add(len(hits))
+        return extend_hits(winnowing, hits)
+
+    monkeypatch.setattr(decontamination, "_extend_hits", counted)
+    prompt = "please read the following question and then choose one answer"
+    texts = [f"{prose(n, n % 9)} {prompt} {prose(n + 5000, n % 11)}" for n in range(3000)]
+    rows, items = list(enumerate(texts[:2000])), list(enumerate([*texts[1990:], *["la"] * 20]))
+    found = values(benchmark_overlap(frame(spark, rows), benchmark(spark, items)), *COLUMNS)
+    assert found == look_for_every_window(rows, items)
+    assert extended.value < 30 * len(rows)
+
+
 def test_documents_go_from_exactly_a_twentieth_of_their_words(spark):
     item = prose(1, 13)
     rows = [(1, f"{item} {'x ' * 247}"), (2, f"{item} {'x ' * 248}"), (None, item), (1, None)]

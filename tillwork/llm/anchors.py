@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillwork.llm.arrays import run_starts
-from tillwork.llm.words import Words, gram_hashes
+from tillwork.llm.words import GOLDEN, Words, gram_hashes, mix
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,16 @@ class Winnowing:
         """Flanks by row, side and distance. Places outside the text hold 0."""
         return np.frombuffer(b"".join(flanks.to_pylist()), np.uint64).reshape(-1, 2, self.reach)
 
+    def windows(self, anchors: np.ndarray, flanks: pa.Array) -> tuple[np.ndarray, ...]:
+        """Every way to extend anchors to a window: the row, the words added before, and a hash."""
+        words = self.unpack(flanks)
+        places = np.arange(2 * self.reach, dtype=np.uint64).reshape(2, self.reach)
+        sums = np.pad(np.cumsum(mix(words + places * GOLDEN), axis=2), ((0, 0), (0, 0), (1, 0)))
+        before, room = np.arange(self.reach + 1), np.count_nonzero(words, axis=2)
+        rows, before = np.nonzero((before <= room[:, :1]) & (self.reach - before <= room[:, 1:]))
+        added = sums[rows, 0, before] + sums[rows, 1, self.reach - before]
+        return rows, before, anchors[rows] + added.view(np.int64)
+
 
 def extend(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For how many words each pair of flanks keeps agreeing, to the left and to the right."""

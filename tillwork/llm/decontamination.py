@@ -4,6 +4,10 @@ Both sides keep the lowest k-gram hash of every sliding window, so any shared sp
 length gives both the same fingerprint. Fingerprints are joined, and each hit is extended through
 the words around it to see whether it is that long.
 
+Items share their prompts, and a document that quotes one must not meet them all. Where a
+fingerprint is crowded, both sides extend it to whole windows first, and only equal windows are
+joined.
+
 No text is shuffled. A bit filter of bounded size stops nearly all fingerprints that the benchmark
 lacks in the task that makes them; a benchmark that overfills it only lets more through to the join.
 """
@@ -30,10 +34,14 @@ from tillwork.llm.corpus import (
     map_chunks,
     numbered,
     packed,
+    with_group_totals,
 )
 from tillwork.llm.words import ALPHANUMERIC, Words, gram_hashes
 from tillwork.operators.checkpoints import Scratch, materialize
-from tillwork.operators.joins import join_many
+from tillwork.operators.joins import join_many, lookup
+
+# A fingerprint that occurs more often among the items is crowded.
+_CROWD = 16
 
 _FILTER_BITS_PER_FINGERPRINT = 1024
 _MAX_FILTER_BITS = 2**28
@@ -58,7 +66,7 @@ def benchmark_overlap(
     document is ``contaminated``: hit in ``min_share`` of its words or more. Null and empty texts
     have no words on either side. An item with a null id hits but is not listed. Repeated documents
     each get the same answer, and repeated items count once. Other columns are ignored, and texts of
-    any length are searched in full.
+    any length are searched in full. Without documents there are no rows, and without items no hits.
     """
     return _overlap(documents, benchmark, window, min_share).drop(*KEY)
 
@@ -66,7 +74,11 @@ def benchmark_overlap(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05
 ) -> DataFrame:
-    """The rows that :func:`benchmark_overlap` does not find contaminated, with all columns."""
+    """The rows that :func:`benchmark_overlap` does not find contaminated, with all columns.
+
+    So null and empty texts stay, repeated rows stay or go together, a document exactly at
+    ``min_share`` goes, and without any item all stay.
+    """
     contaminated = _overlap(documents, benchmark, window, min_share).where("contaminated")
     unwanted = materialize(contaminated.select(*KEY).distinct())
     return join_findings(packed(documents), unwanted, "left_anti").select("document.*")
@@ -88,15 +100,7 @@ def _overlap(
     )
     rows = numbered(describe(keyed(documents), search, _FINGERPRINTS), scratch)
 
-    hits = join_many(
-        rows.select("node", F.inline("prints")),
-        items.withColumnRenamed("flanks", "item_flanks").distinct(),
-        "fingerprint",
-        spread=("node", "item_id"),
-    )
-    hits = map_chunks(
-        hits, partial(_extend_hits, winnowing), "node bigint, item_id string, start int, end int"
-    )
+    hits = _hits(winnowing, rows.select("node", F.inline("prints")), items, scratch)
     found = hits.groupBy("node").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -118,6 +122,42 @@ def _overlap(
     )
 
 
+def _hits(winnowing: Winnowing, prints: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node``, ``item_id``, ``start`` and ``end`` of the shared spans that are long enough."""
+    holders, spread = [F.count("*").alias("holders")], ("node", "item_id")
+    items = scratch.keep(with_group_totals(items.distinct(), "fingerprint", holders, "item_id"))
+    # A short item is its own fingerprint, so whoever meets it there has quoted it.
+    is_crowded = (F.col("holders") > _CROWD) & (F.col("needed") == winnowing.window)
+    crowded = items.where(is_crowded)
+    others = items.where(~is_crowded).withColumnRenamed("flanks", "item_flanks")
+
+    met = join_many(prints, others, "fingerprint", spread=spread)
+    schema = "node bigint, item_id string, start int, end int"
+    hits = map_chunks(met, partial(_extend_hits, winnowing), schema)
+    if crowded.isEmpty():
+        return hits
+
+    marks = crowded.select("fingerprint").distinct()
+    prints = lookup(prints, marks, "fingerprint", "left_semi", spread="node")
+    quoted = scratch.keep(_windows(winnowing, prints, "node"))
+    shared = _windows(winnowing, crowded.withColumn("start", F.lit(0)), "item_id")
+    shared = scratch.keep(shared.drop("start").distinct())
+    equal = join_many(quoted, shared, "window", spread=spread)
+    return hits.union(equal.select(*spread, "start", F.col("start") + winnowing.window))
+
+
+def _windows(winnowing: Winnowing, prints: DataFrame, owner: str) -> DataFrame:
+    """The ``owner`` of each fingerprint with every ``window`` around it and its ``start``."""
+    kind = dict(prints.dtypes)[owner]
+
+    def extended(chunk: pa.RecordBatch) -> Columns:
+        rows, before, hashes = winnowing.windows(chunk["fingerprint"].to_numpy(), chunk["flanks"])
+        starts = chunk["start"].to_numpy()[rows] - before
+        return {owner: chunk[owner].take(rows), "window": hashes, "start": starts}
+
+    return map_chunks(prints, extended, f"{owner} {kind}, window bigint, start int")
+
+
 def _bit_filter(items: DataFrame, count: int) -> np.ndarray:
     """Words of 64 bits in which each fingerprint has set one bit; 32 MB at the most."""
     wanted = min(max(count, 1) * _FILTER_BITS_PER_FINGERPRINT, _MAX_FILTER_BITS)

@@ -97,6 +97,28 @@ def test_the_few_matches_in_a_crowd_are_found_in_whatever_tile(spark, monkeypatc
     assert sum(n_removed for _, _, n_removed, _ in found) == 30
 
 
+def test_four_times_the_lines_of_a_template_are_not_much_more_than_four_times_the_work(
+    spark, monkeypatch
+):
+    tiled, verify_tiles = spark.sparkContext.accumulator(0), edit_join._verify_tiles
+
+    def counted(match, chunk):
+        tiled.add(len(chunk["lines"].flatten()))
+        return verify_tiles(match, chunk)
+
+    def work(count: int) -> int:
+        chance, before = Random(count), tiled.value
+        names = [f"{chance.getrandbits(48):012x}" for _ in range(count)]
+        names += [edited(name, 2, chance) for name in names[:50]]
+        rows = [(n, f"This comment was kindly left here by {name}") for n, name in enumerate(names)]
+        removed = deduplicate_lines(frame(spark, rows)).where("n_removed = 1")
+        assert values(removed, "doc_id") == in_order((n,) for n in range(count, count + 50))
+        return tiled.value - before
+
+    monkeypatch.setattr(edit_join, "_verify_tiles", counted)
+    assert work(40_000) < 5 * work(10_000)
+
+
 def test_odd_rows_keep_their_text_and_a_long_line_is_compared_in_full(spark):
     long = odd_rows()[-1][1]
     rows = [*odd_rows(), (9007, f"?{long[1:]}!"), (9008, f"#{long[1:]}##"), (None, "one")]

@@ -10,10 +10,15 @@ template share segments by the million, which must not become pairs: the index h
 segment as one mark, and a line that probes it merely joins the crowd. The lines that have met at a
 segment are verified in tiles of bounded size, closest first. One match settles a line, so it visits
 further tiles only for as long as it has found none.
+
+If most lines of a large crowd match nothing, those visits would take the square of its size. Any
+partition serves the pigeonhole argument, so such a crowd is first cut anew, into segments that each
+get a share of the places where its lines differ, and joined again.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -89,7 +94,12 @@ def lines_with_earlier_match(lines: DataFrame, match: LineMatch, scratch: Scratc
     ``lines`` is a written table of distinct lines: ``node``, ``text`` and ``place``, which orders
     them.
     """
-    met = lines.join(hashed(_meetings(lines, match, scratch)), "node")
+    return _matched(lines, lines.select("node", "text"), match, scratch)
+
+
+def _matched(lines: DataFrame, joined: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
+    """The matches among the ``joined`` lines, which are cut evenly unless they bring ``cuts``."""
+    met = lines.join(hashed(_meetings(joined, match, scratch)), "node")
     members = scratch.keep(met.select(F.explode("segments").alias("segment"), *lines.columns))
     sizes = members.groupBy("segment").agg(F.ceil(F.sum(_share_of_tile())).alias("tiles"))
     large = scratch.keep(sizes.where("tiles > 1"))
@@ -103,18 +113,59 @@ def lines_with_earlier_match(lines: DataFrame, match: LineMatch, scratch: Scratc
     while visited < most_tiles:
         seekers = seekers.where(F.col("tiles") > visited).join(found[-1], "node", "left_anti")
         seekers, steps = scratch.keep(seekers), range(visited, visited * _TILE_GROWTH)
+        if visited == 1 and "cuts" not in joined.columns:
+            unmatched = seekers.groupBy("segment").agg(F.sum(_share_of_tile()).alias("tiles"))
+            varied = scratch.keep(unmatched.where("tiles > 1").select("segment"))
+            if not varied.isEmpty():
+                crowds = lookup(members, varied, "segment", "left_semi", spread="node")
+                found.append(_matched(lines, _cut_anew(crowds, match, scratch), match, scratch))
+                seekers = lookup(seekers, varied, "segment", "left_anti", spread="node")
+        if seekers.isEmpty():
+            break
         found.append(scratch.keep(_settled(_visits(seekers, members, steps, scratch), match)))
         visited = steps.stop
     return reduce(DataFrame.union, found)
 
 
+def _cut_anew(crowds: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
+    """Each member's ``node`` and ``text``, with the ``cuts`` that its crowd's first tile suggests.
+
+    The cuts decide how much work the join is, and never what it finds.
+    """
+    sampled = F.when(F.col("tile") == 0, F.col("text").cast("binary"))
+    samples = crowds.groupBy("segment").agg(F.collect_list(sampled).alias("texts"))
+
+    def choose(chunk: pa.RecordBatch) -> Columns:
+        cuts = [_telling_cuts(_decoded(texts.values), match) for texts in chunk["texts"]]
+        return {"segment": chunk["segment"], "cuts": cuts}
+
+    cuts = scratch.keep(map_chunks(samples, choose, "segment bigint, cuts array<int>"))
+    cut = lookup(crowds, cuts, "segment", "inner", spread="node")
+    return scratch.keep(cut.select("node", "text", "cuts").distinct())
+
+
+def _telling_cuts(lines: list[str], match: LineMatch) -> list[int]:
+    """Where to cut so that two of these lines are as unlikely to share one segment as another."""
+    # The lengths in a crowd differ by no more than the edits, and no segment may be empty.
+    length = max(min(map(len, lines), default=0) - match.max_edits, match.min_chars)
+    columns = zip(*lines) if lines else [" "] * length
+    agreement = [sum(count**2 for count in Counter(column).values()) for column in columns]
+    information = np.cumsum(np.log(max(len(lines), 1) ** 2 / np.array(agreement)))
+    cuts = [0]
+    for number in range(1, match.max_edits + 1):
+        share = information[-1] * number / (match.max_edits + 1)
+        wanted = int(np.abs(information - share).argmin()) + 1
+        cuts.append(min(max(wanted, cuts[-1] + 1), length - 1 - match.max_edits + number))
+    return cuts[1:]
+
+
 def _meetings(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
     """Per ``node``, the ``segments`` at which it meets a crowd or a line with a close signature."""
 
     def keys(substrings: list[Substring]) -> DataFrame:
         step = partial(_segment_keys, match, substrings)
         schema = "segment bigint, node bigint, signature bigint"
-        return map_chunks(lines.select("node", "text"), step, schema)
+        return map_chunks(lines, step, schema)
 
     entries = scratch.keep(keys(match.segments()))
     marks = entries.groupBy("segment").count().where(F.col("count") > _CROWD).select("segment")
@@ -198,8 +249,13 @@ def _segment_keys(match: LineMatch, substrings: list[Substring], chunk: pa.Recor
     owners, kinds = np.nonzero(pairs.lengths[:, None] - shorter >= match.min_chars)
     length, number = pairs.lengths[owners] - shorter[kinds], number[kinds]
     segments = match.max_edits + 1
-    first = pairs.starts[owners] + shift[kinds] + length * number // segments
-    last = pairs.starts[owners] + shift[kinds] + length * (number + 1) // segments - 1
+    start, end = length * number // segments, length * (number + 1) // segments
+    if "cuts" in chunk.schema.names:
+        cuts = chunk["cuts"].flatten().to_numpy().reshape(len(chunk), match.max_edits)
+        bounds = np.column_stack((np.zeros_like(length), cuts[owners], length))
+        start, end = (bounds[np.arange(len(owners)), at] for at in (number, number + 1))
+    first = pairs.starts[owners] + shift[kinds] + start
+    last = first + end - start - 1
     label = ((length * segments + number) << 21 | pairs.characters[first + 1]).view(np.uint64)
     sums = np.cumsum(pairs.hashes)
     return {

@@ -27,7 +27,7 @@ def deduplicate_lines(documents: DataFrame, match: LineMatch = LineMatch()) -> D
     Returns one row per input row: ``doc_id``, ``n_lines``, ``n_removed`` and the remaining
     ``text``. A null text stays null. Rows that repeat both id and text are one document and get the
     same answer; different texts under one id are ordered by their hash. Other columns are ignored,
-    and lines and texts of any length are compared in full.
+    and lines and texts of any length are compared in full. An empty table gives no rows.
     """
     doc_id = F.col("document.doc_id").cast("bigint").alias("doc_id")
     return _cleaned(documents, match).select(doc_id, "n_lines", "n_removed", "text")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from itertools import chain, groupby
+
 import pytest
 
-from tests.llm.corpora import cluttered, frame, in_order, odd_rows, prose, values
+from tests.llm.corpora import cluttered, frame, in_order, lower_ascii, odd_rows, prose, values
 from tillwork import Tables
-from tillwork.llm.licences import fit_licence_model, scan_licences
+from tillwork.llm.licence_notices import ENDINGS, NOTICES, OPENINGS, SPELLINGS
+from tillwork.llm.licences import GRAMS, UNKNOWN, fit_licence_model, scan_licences
 from tillwork.llm.queries import declared_licences
 
 UNSEEN = {
@@ -23,11 +27,32 @@ UNSEEN = {
         "BSD",
         "CC-BY-NC",
     ],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "// SPDX-License-Identifier: (GPL-2.0 OR BSD-3-Clause)": ["BSD", "GPL"],
+    "Licensed under the MIT License. Parts are licensed under the GNU General Public License.": [
+        "GPL",
+        "MIT",
+    ],
+    "Available under the Creative Commons Attribution Non-Commercial Licence.": ["CC-BY-NC"],
     "He lost his driving license under the new public order rules.": [],
     "Licensed under the Wobbly Widget Agreement.": [],
     "The general public was not told of all the rights it has.": [],
 }
 
+FOREIGN = [
+    "Licensed under the Elastic License, Version 2.0.",
+    "Licensed under the Server Side Public License.",
+    "Licensed under the Eclipse Public License.",
+    "SPDX-License-Identifier: EPL-2.0",
+    "SPDX-License-Identifier: BUSL-1.1",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Released under the Artistic License 2.0.",
+    "This project is licensed under the European Union Public Licence.",
+    "Licensed under the GNU Free Documentation License.",
+    "Licensed under the Common Development and Distribution License.",
+    "This font is licensed under the SIL Open Font License, Version 1.1.",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark, sample):
@@ -39,6 +64,33 @@ def test_unseen_notices_are_recognised_and_lookalikes_are_not(spark, model):
     assert dict(values(found, "doc_id", "licences")) == dict(enumerate(UNSEEN.values()))
 
 
+def test_a_foreign_licence_is_unknown_also_beside_a_permissive_one(spark, model):
+    beside = [f"Licensed under the ISC License. {notice}" for notice in FOREIGN]
+    for row in scan_licences(frame(spark, enumerate(FOREIGN + beside)), model).collect():
+        assert row.licences == ["ISC"] * (row.doc_id >= len(FOREIGN)), row
+        assert row.needs_review and UNKNOWN in [finding.family for finding in row.findings], row
+
+
+def test_scores_equal_the_sum_of_the_weights_of_plainly_listed_n_grams(model):
+    def words_of(text: str) -> list[str]:
+        for other, usual in SPELLINGS.items():
+            text = lower_ascii(text).replace(other, usual)
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+
+    def numbers(*words: str) -> set[int]:
+        return set(model.classifier.indicators([" ".join(words).encode()])[1].tolist())
+
+    known = set(words_of(" ".join([*chain(*NOTICES.values()), *OPENINGS, *ENDINGS])))
+    texts = [*UNSEEN, *FOREIGN, ""]
+    for text, scores in zip(texts, model.classifier.scores([text.encode() for text in texts])):
+        runs = groupby(words_of(text), known.__contains__)
+        words = [word for is_known, run in runs for word in (run if is_known else ["foreign"])]
+        grams = {tuple(words[at : at + n]) for n in GRAMS for at in range(len(words) - n + 1)}
+        own = [n for g in grams for n in numbers(*g) - numbers(*g[1:]) - numbers(*g[:-1])]
+        expected = model.classifier.weights[:, own].sum(axis=1) + model.classifier.bias
+        assert scores == pytest.approx(expected)
+
+
 def test_a_prediction_that_no_template_confirms_is_only_a_finding(spark, model):
     documents = frame(spark, [(1, "Welcome!\n\nWe put all of it under the MIT license.")])
     (row,) = scan_licences(documents, model, min_resemblance=0.9).collect()
@@ -50,7 +102,7 @@ def test_a_prediction_that_no_template_confirms_is_only_a_finding(spark, model):
 
 def test_odd_rows_and_empty_tables_declare_nothing(spark):
     found = declared_licences(spark, {"documents": cluttered(frame(spark, odd_rows()))})
-    assert values(found) == in_order((doc_id, [], []) for doc_id, _ in odd_rows())
+    assert values(found) == in_order((doc_id, [], False, []) for doc_id, _ in odd_rows())
     assert declared_licences(spark, {"documents": frame(spark, [])}).isEmpty()
 
 

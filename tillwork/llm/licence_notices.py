@@ -1,63 +1,66 @@
-"""The customary wording of licence notices, from which the licence classifier is trained."""
+"""The customary wording of licence notices, from which the licence classifier is trained.
+
+Square brackets mark the words that tell a notice from those of all other licences.
+"""
 
 from __future__ import annotations
 
 
 def _gnu(name: str, short: str) -> tuple[str, ...]:
     return (
-        f"Licensed under the GNU {name} License",
-        f"Released under the {short} license",
-        f"SPDX-License-Identifier: {short}",
+        f"Licensed under the [GNU {name}] License",
+        f"Released under the [{short}] license",
+        f"SPDX-License-Identifier: [{short}]",
         "This program is free software: you can redistribute it and/or modify it under the terms of"
-        f" the GNU {name} License as published by the Free Software Foundation",
-        f"You should have received a copy of the GNU {name} License along with this program",
+        f" the [GNU {name}] License as published by the Free Software Foundation",
+        f"You should have received a copy of the [GNU {name}] License along with this program",
     )
 
 
 def _creative_commons(name: str, short: str) -> tuple[str, ...]:
     return (
-        f"Licensed under CC {short} 4.0",
-        f"This work is licensed under a Creative Commons {name} 4.0 International License",
-        f"Available under the Creative Commons {name} License",
-        f"SPDX-License-Identifier: CC-{short}-4.0",
-        f"https://creativecommons.org/licenses/{short.lower()}/4.0/",
+        f"Licensed under [CC {short}] 4.0",
+        f"This work is licensed under a [Creative Commons {name}] 4.0 International License",
+        f"Available under the [Creative Commons {name}] License",
+        f"SPDX-License-Identifier: [CC-{short}]-4.0",
+        f"https://[creativecommons.org/licenses/{short.lower()}]/4.0/",
     )
 
 
 # Per licence family: its short notices and the most telling sentences of its public text.
 NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
-        "Licensed under the MIT License",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files",
-        "The above copyright notice and this permission notice shall be included in all copies or"
-        " substantial portions of the Software",
+        "Licensed under the [MIT] License",
+        "SPDX-License-Identifier: [MIT]",
+        "[Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        " software] and associated documentation files",
+        "The above copyright notice and this permission notice shall be included in [all copies or"
+        " substantial portions] of the Software",
     ),
     "Apache": (
-        "Licensed under the Apache License, Version 2.0",
-        "Released under the Apache 2.0 license",
-        "SPDX-License-Identifier: Apache-2.0",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed under the [Apache] License, Version 2.0",
+        "Released under the [Apache] 2.0 license",
+        "SPDX-License-Identifier: [Apache]-2.0",
+        "You may obtain a copy of the License at http://www.[apache].org/licenses/LICENSE-2.0",
     ),
     "BSD": (
-        "Licensed under the BSD License",
-        "Licensed under the BSD 3-Clause License",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Use of this source code is governed by a BSD-style license",
-        "Redistribution and use in source and binary forms, with or without modification, are"
+        "Licensed under the [BSD] License",
+        "Licensed under the [BSD] 3-Clause License",
+        "SPDX-License-Identifier: [BSD]-3-Clause",
+        "Use of this source code is governed by a [BSD]-style license",
+        "[Redistribution and use in source and binary forms], with or without modification, are"
         " permitted provided that the following conditions are met",
     ),
     "ISC": (
-        "Licensed under the ISC License",
-        "SPDX-License-Identifier: ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted",
+        "Licensed under the [ISC] License",
+        "SPDX-License-Identifier: [ISC]",
+        "Permission to use, copy, modify, and/or distribute this software [for any purpose with or"
+        " without fee] is hereby granted",
     ),
     "MPL": (
-        "Licensed under the Mozilla Public License",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the [Mozilla Public] License",
+        "SPDX-License-Identifier: [MPL]-2.0",
+        "This Source Code Form is subject to the terms of the [Mozilla Public] License, v. 2.0",
     ),
     "GPL": _gnu("General Public", "GPL"),
     "LGPL": _gnu("Lesser General Public", "LGPL"),
@@ -71,21 +74,52 @@ NOTICES: dict[str, tuple[str, ...]] = {
         *_creative_commons("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
     ),
     "public-domain": (
-        "CC0 1.0 Universal Public Domain Dedication",
-        "SPDX-License-Identifier: CC0-1.0",
-        "This work is dedicated to the public domain",
-        "This is free and unencumbered software released into the public domain",
+        "[CC0] 1.0 Universal Public Domain Dedication",
+        "SPDX-License-Identifier: [CC0]-1.0",
+        "This work is [dedicated to the public domain]",
+        "This is free and unencumbered software [released into the public domain]",
     ),
     "proprietary": (
-        "All rights reserved",
-        "Proprietary and confidential",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited",
-        "No part of this publication may be reproduced without the prior written permission of the"
-        " publisher",
+        "[All rights reserved]",
+        "[Proprietary and confidential]",
+        "[Unauthorized copying] of this file, via any medium, is strictly prohibited",
+        "[No part of this publication may be reproduced] without the prior written permission of"
+        " the publisher",
     ),
 }
 
-# Sentences that sound like a notice but name no family above.
+# Other ways to spell words of the notices.
+SPELLINGS = {
+    "licenc": "licens",
+    "non-commercial": "noncommercial",
+    "non commercial": "noncommercial",
+    "share-alike": "sharealike",
+    "share alike": "sharealike",
+    "no derivative works": "noderivatives",
+    "no derivatives": "noderivatives",
+    "noderivs": "noderivatives",
+}
+
+# Notices of licences that belong to no family above, to be filled in with an invented name.
+FOREIGN_NOTICES = (
+    "Licensed under the [{}] License",
+    "Licensed under the [{}] License, Version 2.0",
+    "Licensed under the [{} Public] License",
+    "Licensed under the [{} General Public] License",
+    "Licensed under the [{} Software] License",
+    "Licensed under the [{} Source] License",
+    "Licensed under the [GNU {}] License",
+    "Licensed under the [{}]",
+    "Licensed under [{}] 4.0",
+    "Licensed under the terms of the [{}] License",
+    "SPDX-License-Identifier: [{}]",
+    "SPDX-License-Identifier: [{}]-1.0",
+    "SPDX-License-Identifier: [{}]-2.0",
+    "This Source Code Form is subject to the terms of the [{} Public] License, v. 2.0",
+    "Use of this source code is governed by the [{}] license",
+)
+
+# Sentences that sound like a notice but declare nothing.
 LOOKALIKES = (
     "You need a license to drive on a public road",
     "The pub is licensed to sell wine and beer",
@@ -97,9 +131,6 @@ LOOKALIKES = (
     "The House of Commons found a creative solution",
     "Permission to land was granted",
     "This program is free to watch",
-    "Licensed under the Example Community License, Version 1.0",
-    "This work is licensed under the terms of a separate agreement",
-    "SPDX-License-Identifier: LicenseRef-custom",
     "See the license file for details",
 )
 

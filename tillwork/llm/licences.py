@@ -1,9 +1,13 @@
 """Finding out which licences documents declare, paragraph by paragraph.
 
-A multinomial logistic regression over sparse word n-grams gives each paragraph a licence family or
-"unknown". It is trained on varied copies of the customary notices and on paragraphs of the corpus,
-and its probabilities are calibrated on examples that it was not fitted on. A prediction is
-confirmed if the paragraph also contains most word pairs of one of that family's notices.
+Logistic regressions over sparse word n-grams say for each family, and for "unknown", whether a
+paragraph declares such a licence, so it may declare several. Words that no notice has all count as
+one foreign word. That makes a strange name visible wherever a known one would stand, and near
+misses with invented names teach the "unknown" class. Probabilities are calibrated on whole families
+that were left out of training, which is how a real foreign licence looks to the model.
+
+A prediction is confirmed if the paragraph has the distinguishing words of one of that family's
+notices, and most of its word pairs.
 """
 
 from __future__ import annotations
@@ -12,83 +16,171 @@ import random
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.arrays import Vocabulary, counted_pairs, expand, to_lists
+from tillwork.llm.arrays import Vocabulary, counted_pairs, expand, run_starts, to_lists
 from tillwork.llm.corpus import Columns, describe
-from tillwork.llm.licence_notices import ENDINGS, LOOKALIKES, NOTICES, OPENINGS
-from tillwork.llm.training import FOLDS, minimize, sample_lines, softmax
-from tillwork.llm.words import ALPHANUMERIC, Words, gram_hashes
+from tillwork.llm.licence_notices import (
+    ENDINGS,
+    FOREIGN_NOTICES,
+    LOOKALIKES,
+    NOTICES,
+    OPENINGS,
+    SPELLINGS,
+)
+from tillwork.llm.training import Calibration, minimize, sample_lines
+from tillwork.llm.words import ALPHANUMERIC, GOLDEN, Words, gram_hashes
 
 GRAMS = (1, 2, 3)
 UNKNOWN = "unknown"
 
+Notices = Mapping[str, Sequence[str]]
+Example = tuple[str, set[str]]
+
 # A line break ends a paragraph after a full sentence or before a blank line. Others only wrap it.
 _PARAGRAPH_BREAK = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)\s*")
+_WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 
-# Lines with these words may be notices, so they are not taken as examples of "unknown".
+# Lines with these words may be notices, so they are not taken as examples of ordinary text.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permission|redistribut|public domain|proprietary"
 
-_VARIANTS_PER_NOTICE = 20
-_RIDGE = 0.02
+_VARIANTS_PER_NOTICE = 30
+_CALIBRATION_FOLDS = 3
+_MIN_OCCURRENCES = 5
+_BATCH_ROWS = 256
+_RIDGE = 0.005
+
+
+class NGramClassifier:
+    """A logistic regression per class, over the n-grams of the known words and a foreign one."""
+
+    def __init__(self, notices: Notices, examples: Sequence[Example]) -> None:
+        self.classes = (UNKNOWN, *notices)
+        wordings = (*(text for texts in notices.values() for text in texts), *OPENINGS, *ENDINGS)
+        self._words = Vocabulary(_words([text.encode() for text in wordings]).hashes)
+        paragraphs = [text.encode() for text, _ in examples]
+        grams, occurrences = np.unique(self._gram_hashes(paragraphs)[0], return_counts=True)
+        self._grams = Vocabulary(grams[occurrences >= _MIN_OCCURRENCES])
+
+        inputs = np.zeros((len(examples), len(self._grams) + 1), bool)
+        inputs[self.indicators(paragraphs)] = inputs[:, -1] = True
+        truth, chance = self.truth(examples), np.random.default_rng(0)
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            rows = chance.integers(len(examples), size=_BATCH_ROWS)
+            batch = inputs[rows].astype(np.float32)
+            surplus = (1 + np.tanh(weights @ batch.T / 2)) / 2 - truth[rows].T
+            return surplus @ batch + _RIDGE * weights
+
+        start = np.zeros((len(self.classes), inputs.shape[1]), np.float32)
+        weights = minimize(gradient, start, steps=400, rate=0.2).astype(float)
+        self.weights, self.bias = weights[:, :-1], weights[:, -1]
+
+    def scores(self, paragraphs: list[bytes]) -> np.ndarray:
+        """The log-odds of every class for each paragraph."""
+        owners, grams = self.indicators(paragraphs)
+        scores = [np.bincount(owners, row[grams], len(paragraphs)) for row in self.weights]
+        return np.column_stack(scores) + self.bias
+
+    def indicators(self, paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Paragraph and number of the known n-grams, each once."""
+        hashes, owners = self._gram_hashes(paragraphs)
+        places, grams = self._grams.find(hashes)
+        return counted_pairs(owners[places], grams)[:2]
+
+    def truth(self, examples: Sequence[Example]) -> np.ndarray:
+        """Which classes each example belongs to. A family that this one lacks is unknown to it."""
+        return np.array(
+            [
+                [bool(declared - {*self.classes[1:]}), *(c in declared for c in self.classes[1:])]
+                for _, declared in examples
+            ]
+        )
+
+    def _gram_hashes(self, paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every n-gram, and its paragraph. A run of foreign words is one word."""
+        words = _words(paragraphs)
+        hashes = np.full(len(words), GOLDEN, np.uint64)
+        known, _ = self._words.find(words.hashes)
+        hashes[known] = words.hashes[known]
+        stays = run_starts(hashes, words.owners) | (hashes != GOLDEN)
+        hashes, owners = hashes[stays], words.owners[stays]
+        starts = [np.flatnonzero(owners[n - 1 :] == owners[: len(owners[n - 1 :])]) for n in GRAMS]
+        grams = [gram_hashes(hashes, length)[at] for length, at in zip(GRAMS, starts)]
+        return np.concatenate(grams), owners[np.concatenate(starts)]
+
+
+class Templates:
+    """The notices of each family as their distinguishing words and their word pairs."""
+
+    def __init__(self, notices: Notices) -> None:
+        self._notices = {
+            family: [
+                (_spaced("".join(re.findall(r"\[(.*)\]", text)).encode()), _pairs(text.encode()))
+                for text in texts
+            ]
+            for family, texts in notices.items()
+        }
+        # The longest first, so that "CC BY-NC" is not also read as "CC BY".
+        names = {name for marked in self._notices.values() for name, _ in marked}
+        self._names = re.compile(b" (%s)(?= )" % b"|".join(sorted(names, key=len, reverse=True)))
+
+    def resemblance(self, paragraph: bytes, family: str) -> float:
+        """The greatest share of a notice's word pairs that a paragraph with its name contains."""
+        named, pairs = {b"", *self._names.findall(b" %s " % _spaced(paragraph))}, _pairs(paragraph)
+        notices = (notice for name, notice in self._notices.get(family, []) if name in named)
+        return max((len(pairs & notice) / max(len(notice), 1) for notice in notices), default=0.0)
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Weights by family and n-gram, family 0 being "unknown", and each notice's word pairs."""
+    """A classifier, its calibration for "unknown" and for the families, and their templates."""
 
-    families: tuple[str, ...]
-    vocabulary: Vocabulary
-    weights: np.ndarray
-    bias: np.ndarray
-    templates: Mapping[str, list[set[int]]]
+    classifier: NGramClassifier
+    of_unknown: Calibration
+    of_families: Calibration
+    templates: Templates
 
     def probabilities(self, paragraphs: list[bytes]) -> np.ndarray:
-        """The calibrated chance of every family for each paragraph."""
-        owners, grams = _indicators(self.vocabulary, paragraphs)
-        scores = [np.bincount(owners, row[grams], len(paragraphs)) for row in self.weights]
-        return softmax(np.column_stack(scores) + self.bias)
-
-    def resemblance(self, paragraph: bytes, family: str) -> float:
-        """The greatest share of one of the family's notices that the paragraph contains."""
-        pairs = _word_pairs(paragraph)
-        return max(len(pairs & notice) / max(len(notice), 1) for notice in self.templates[family])
+        """The calibrated chance of every class for each paragraph."""
+        scores = self.classifier.scores(paragraphs)[..., None]
+        return np.hstack((self.of_unknown(scores[:, :1]), self.of_families(scores[:, 1:])))
 
 
 def fit_licence_model(
     documents: DataFrame,
-    notices: Mapping[str, Sequence[str]] = NOTICES,
+    notices: Notices = NOTICES,
     max_paragraphs: int = 1000,
+    max_chars: int = 1000,
     seed: int = 0,
 ) -> LicenceModel:
-    """Train on the ``notices`` of each family against ``max_paragraphs`` of the documents."""
-    families = (UNKNOWN, *notices)
-    ordinary = sample_lines(documents, max_paragraphs, without=_LEGAL_WORDS) or [""]
-    wordings = [
-        (label, text)
-        for label, texts in enumerate((LOOKALIKES, *notices.values()))
-        for text in texts
-    ]
-    chance = random.Random(seed)
-    examples = [(0, text) for text in ordinary]
-    for label, text in wordings * _VARIANTS_PER_NOTICE:
-        examples.append((label, _varied(text, ordinary, chance)))
-        if chance.random() < 0.25:
-            examples.append((0, f"{chance.choice(ordinary)} {chance.choice(text.split())[:12]}"))
-    chance.shuffle(examples)
+    """Train on the ``notices`` of each family against ordinary lines of the documents.
 
-    hashes, _ = _grams([text.encode() for text in (*(text for _, text in wordings), *OPENINGS)])
-    vocabulary = Vocabulary(hashes)
-    inputs = np.zeros((len(examples), len(vocabulary) + 1), np.float32)
-    inputs[_indicators(vocabulary, [text.encode() for _, text in examples])] = inputs[:, -1] = 1
-    weights = _fit_weights(inputs, np.eye(len(families))[[label for label, _ in examples]])
-    templates = {
-        family: [_word_pairs(text.encode()) for text in texts] for family, texts in notices.items()
-    }
-    return LicenceModel(families, vocabulary, weights[:-1].T.copy(), weights[-1], templates)
+    At most ``max_paragraphs`` such lines are drawn, of up to ``max_chars`` characters. A notice
+    should have the words that set it apart in square brackets.
+    """
+    ordinary = sample_lines(documents, max_paragraphs, _LEGAL_WORDS, max_chars) or [""]
+    chance = random.Random(seed)
+    unknown, families = [], []
+    for fold in range(_CALIBRATION_FOLDS):
+        left_out = list(notices)[fold::_CALIBRATION_FOLDS]
+        rest = {family: texts for family, texts in notices.items() if family not in left_out}
+        classifier = NGramClassifier(rest, _examples(rest, ordinary, chance))
+        # Only a notice that speaks of a licence can be recognised without knowing its family.
+        strangers = {name: [t for t in notices[name] if "licens" in t.lower()] for name in left_out}
+        unseen = _examples(rest | strangers, ordinary, chance)
+        scores = classifier.scores([text.encode() for text, _ in unseen])
+        judged = np.stack((scores, classifier.truth(unseen)), axis=-1)
+        unknown.append(judged[:, 0])
+        families.append(judged[:, 1:].reshape(-1, 2))
+    pooled = map(np.vstack, (unknown, families))
+    curves = (Calibration.fit(rows[:, :1], rows[:, 1]) for rows in pooled)
+    classifier = NGramClassifier(notices, _examples(notices, ordinary, chance))
+    return LicenceModel(classifier, *curves, Templates(notices))
 
 
 def scan_licences(
@@ -97,13 +189,16 @@ def scan_licences(
     min_probability: float = 0.5,
     min_resemblance: float = 0.6,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, its confirmed ``licences`` and all ``findings``.
+    """One row per input row: ``doc_id``, confirmed ``licences``, ``needs_review``, ``findings``.
+
+    A finding is a ``paragraph`` (numbered from 0) and a ``family`` that has at least
+    ``min_probability`` there. It is ``confirmed`` at a ``resemblance`` of ``min_resemblance`` or
+    more, which "unknown" never has. A document with any other finding ``needs_review``, so a filter
+    for permissive licences should hold it back.
 
-    A finding is a ``paragraph`` (numbered from 0) whose likeliest ``family`` is not "unknown" and
-    has at least ``min_probability``. It is ``confirmed`` at a ``resemblance`` of
-    ``min_resemblance`` or more; the others are worth a look by hand. ``licences`` is sorted, and
-    empty for a null or empty text. Texts of any length are read in full. Repeated rows get the same
-    answer, ids may be null, and other columns are ignored. Nothing is shuffled.
+    ``licences`` is sorted, and empty for a null or empty text. Texts of any length are read in
+    full. Repeated rows get the same answer, ids may be null, other columns are ignored, and an
+    empty table gives no rows. Nothing is shuffled.
     """
 
     def scan(texts: list[bytes]) -> Columns:
@@ -111,18 +206,17 @@ def scan_licences(
         paragraphs = [paragraph for parts in divided for paragraph in parts]
         owners, numbers = expand([len(parts) for parts in divided])
         chances = model.probabilities(paragraphs)
-        best, chances = chances.argmax(axis=1), chances.max(axis=1)
-        found = np.flatnonzero((best > 0) & (chances >= min_probability))
-        families = np.array(model.families)[best[found]]
+        found, classes = np.nonzero(chances >= min_probability)
+        families = np.array(model.classifier.classes)[classes]
         resemblances = np.array(
-            [model.resemblance(paragraphs[at], family) for at, family in zip(found, families)]
+            list(map(model.templates.resemblance, (paragraphs[at] for at in found), families))
         )
         findings = {
             "paragraph": numbers[found],
             "family": families,
-            "probability": chances[found],
+            "probability": chances[found, classes],
             "resemblance": resemblances,
-            "confirmed": resemblances >= min_resemblance,
+            "confirmed": (resemblances >= min_resemblance) & (resemblances > 0),
         }
         return {"findings": to_lists(findings, owners[found], len(texts))}
 
@@ -134,65 +228,63 @@ def scan_licences(
     )
     confirmed = F.filter("findings", lambda finding: finding.confirmed)["family"]
     return scanned.select(
-        "doc_id", F.sort_array(F.array_distinct(confirmed)).alias("licences"), "findings"
+        "doc_id",
+        F.sort_array(F.array_distinct(confirmed)).alias("licences"),
+        F.exists("findings", lambda finding: ~finding.confirmed).alias("needs_review"),
+        "findings",
     )
 
 
-def _varied(notice: str, ordinary: list[str], chance: random.Random) -> str:
-    """A notice as found in the wild: reworded at its ends, a word short, or amid other text."""
+def _examples(notices: Notices, ordinary: list[str], chance: random.Random) -> list[Example]:
+    """Paragraphs with what they declare: nothing, one licence or two, alone or amid other text."""
+    wordings = [(text, {family}) for family, texts in notices.items() for text in texts]
+    # All foreign words are alike to the model, but a name may also consist of everyday ones.
+    everyday = sorted({word for text, _ in wordings for word in re.findall(r" [a-z]{3,}\b", text)})
+    invented = [*everyday, *[" Vantorel"] * (len(everyday) + 1)]
+    wordings += [(text, {UNKNOWN}) for text in FOREIGN_NOTICES] * 2
+    examples, lookalikes = ([(text, set()) for text in texts] for texts in (ordinary, LOOKALIKES))
+    for wording, declared in (wordings + lookalikes) * _VARIANTS_PER_NOTICE:
+        text = _varied(wording, chance)
+        if chance.random() < 0.4:
+            second, also = chance.choice(wordings)
+            # Notices that open alike can share their opening: "under the A License or B License".
+            opening, _, name = second.partition("[")
+            shared = name and wording.startswith(f"{opening}[")
+            text += f" or {name}" if shared else f". {_varied(second, chance)}"
+            declared = declared | also
+        text = text.replace("{}", "".join(chance.choices(invented, k=chance.randint(1, 3))))
+        before, after = (chance.choice(ordinary) if chance.random() < 0.3 else "" for _ in range(2))
+        examples.append((f"{before} {text}. {after}", declared))
+        if chance.random() < 0.25:
+            stray = chance.choice(re.findall(r"\w+", wording))
+            examples.append((f"{chance.choice(ordinary)} {stray} {after}", set()))
+    return examples
+
+
+def _varied(notice: str, chance: random.Random) -> str:
+    """A notice as found in the wild: reworded at its ends, or a word short."""
     words = notice.split()
     if words[0] == "Licensed" and chance.random() < 0.6:
         words[0] = chance.choice(OPENINGS)
     if len(words) > 12 and chance.random() < 0.5:
         del words[chance.choice([at for at, word in enumerate(words) if word.islower()] or [0])]
-    ending = chance.choice(ENDINGS) if chance.random() < 0.3 else ""
-    before, after = (chance.choice(ordinary) if chance.random() < 0.3 else "" for _ in range(2))
-    return f"{before} {' '.join(words)}{ending}. {after}"
-
+    return " ".join(words) + (chance.choice(ENDINGS) if chance.random() < 0.3 else "")
 
-def _words(paragraphs: list[bytes]) -> Words:
-    spelled = [paragraph.lower().replace(b"licenc", b"licens") for paragraph in paragraphs]
-    return Words(spelled, ALPHANUMERIC)
-
-
-def _word_pairs(paragraph: bytes) -> set[int]:
-    return set(gram_hashes(_words([paragraph]).hashes, 2).tolist())
 
+def _respelled(paragraph: bytes) -> bytes:
+    paragraph = paragraph.lower()
+    for other, usual in SPELLINGS.items():
+        paragraph = paragraph.replace(other.encode(), usual.encode())
+    return paragraph
 
-def _grams(paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every n-gram, and its paragraph."""
-    words = _words(paragraphs)
-    starts = [words.runs(length) for length in GRAMS]
-    hashes = [gram_hashes(words.hashes, length)[at] for length, at in zip(GRAMS, starts)]
-    return np.concatenate(hashes), words.owners[np.concatenate(starts)]
-
-
-def _indicators(vocabulary: Vocabulary, paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Paragraph and number of the known n-grams, each once."""
-    hashes, owners = _grams(paragraphs)
-    places, grams = vocabulary.find(hashes)
-    return counted_pairs(owners[places], grams)[:2]
 
+def _words(paragraphs: list[bytes]) -> Words:
+    return Words(list(map(_respelled, paragraphs)), ALPHANUMERIC)
 
-def _fit_weights(inputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Fit on four fifths; on the rest, fit a temperature and a shift of the unknown class."""
-    held = len(inputs) // FOLDS
-    fitted, wanted = inputs[held:], truth[held:].astype(np.float32)
-    weights = minimize(
-        lambda weights: fitted.T @ (softmax(fitted @ weights) - wanted) + _RIDGE * weights,
-        np.zeros((inputs.shape[1], truth.shape[1]), np.float32),
-        steps=150,
-        rate=0.3,
-    ).astype(float)
 
-    scores, is_unknown = inputs[:held] @ weights, np.eye(truth.shape[1])[0]
-    unchanged = np.array([1.0, 0.0])
+def _spaced(paragraph: bytes) -> bytes:
+    return b" ".join(_WORD.findall(_respelled(paragraph)))
 
-    def calibration_gradient(point: np.ndarray) -> np.ndarray:
-        surplus = softmax(point[0] * scores + point[1] * is_unknown) - truth[:held]
-        return np.array([(surplus * scores).sum(), surplus[:, 0].sum()]) + point - unchanged
 
-    sharpness, shift = minimize(calibration_gradient, unchanged, steps=100, rate=0.05)
-    weights *= sharpness
-    weights[-1, 0] += shift
-    return weights
+def _pairs(paragraph: bytes) -> set[tuple[bytes, bytes]]:
+    return set(pairwise(_spaced(paragraph).split()))

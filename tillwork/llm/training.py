@@ -20,10 +20,14 @@ _SURPLUS = 8
 
 @dataclass(frozen=True)
 class SampleBound:
-    """A model is fitted on at most ``rows`` labelled texts of at most ``text_bytes`` together."""
+    """A model is fitted on at most ``rows`` labelled texts of at most ``text_bytes`` together.
+
+    A text that alone would take more than ``largest_share`` of those bytes is not drawn.
+    """
 
     rows: int = 20_000
     text_bytes: int = 48 * 2**20
+    largest_share: float = 0.2
 
 
 def is_held_out(doc_id: ColumnOrName = "doc_id") -> Column:
@@ -46,7 +50,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     labels = _shortlist(labels.where("label IN (0, 1)"), bound.rows)
     sizes = keyed(documents).withColumn("size", or_zero(F.octet_length("text"))).drop("text")
     drawn = (
-        sizes.where(F.col("size") <= bound.text_bytes // FOLDS)
+        sizes.where(F.col("size") <= bound.text_bytes * bound.largest_share)
         .join(labels.distinct(), "doc_id")
         .groupBy("text_key")
         .agg(F.min_by("id_key", "doc_id").alias("id_key"), F.avg("label"), F.max("size"))
@@ -62,10 +66,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     return examples.dropDuplicates(["text_key"])
 
 
-def sample_lines(
-    documents: DataFrame, count: int, without: str, max_chars: int = 1000
-) -> list[str]:
-    """Up to ``count`` lines of ordinary text without some pattern, drawn by hash."""
+def sample_lines(documents: DataFrame, count: int, without: str, max_chars: int) -> list[str]:
+    """Up to ``count`` lines of at most ``max_chars`` and without some pattern, drawn by hash."""
     documents = _shortlist(documents.select("doc_id", "text"), count)
     lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     drawn = (

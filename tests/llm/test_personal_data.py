@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from hashlib import sha256
 from itertools import product
 from random import Random
@@ -10,6 +11,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tests.llm.annotated_texts import annotated_texts
 from tests.llm.corpora import cluttered, frame, in_order, odd_rows, prose, values
 from tillwork import Tables
 from tillwork.llm.personal_data import (
@@ -20,7 +22,7 @@ from tillwork.llm.personal_data import (
     redact_personal_data,
 )
 from tillwork.llm.queries import personal_data
-from tillwork.llm.skip_chain import propagate_beliefs
+from tillwork.llm.skip_chain import EDGE_KINDS, propagate_beliefs
 from tillwork.llm.training import softmax
 
 PLAIN_PATTERNS = {
@@ -90,6 +92,32 @@ def test_one_cue_labels_distant_mentions_in_its_own_document_only(tagger):
     assert tagger.tag([b"and then Dr. Okafor said", bare.encode()])[1] == []
 
 
+def test_names_without_a_cue_and_cues_without_a_name(tagger):
+    assert tagged(tagger, "there John Smith met Maria Garcia") == [
+        ("name", "John Smith"),
+        ("name", "Maria Garcia"),
+    ]
+    assert tagged(tagger, "ask Dr. J. R. Okafor, as okafor knows") == [
+        ("name", "J. R. Okafor"),
+        ("name", "okafor"),
+    ]
+    assert tagged(tagger, "Dear Customer, please contact Support today") == []
+
+
+def test_skip_edges_raise_the_recall_on_text_annotated_by_hand(tagger):
+    texts, truth = zip(*annotated_texts())
+
+    def precision_and_recall(model) -> tuple[float, float]:
+        found = list(map(set, model.tag([text.encode() for text in texts])))
+        right = sum(len(own & wanted) for own, wanted in zip(found, truth))
+        return right / sum(map(len, found)), right / sum(map(len, truth))
+
+    is_chain = np.isin(EDGE_KINDS, ["joined", "parted"])[:, None, None]
+    precision, recall = precision_and_recall(tagger)
+    _, without = precision_and_recall(replace(tagger, edge_weights=tagger.edge_weights * is_chain))
+    assert precision >= 0.9 and recall >= 0.55 and recall > without
+
+
 def test_the_tagger_adds_to_the_patterns_and_both_are_redacted(spark, tagger):
     text = 'É 🙂 Dear Émile Varga, use token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" or call 555 0142'
     rows = [(1, f"{text} or write to Varga@example.com from 10.0.0.1")]

@@ -33,16 +33,22 @@ _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>
 
 
 def fit_tagger(
-    documents: DataFrame, annotated: DataFrame | None = None, max_examples: int = 1500
+    documents: DataFrame,
+    annotated: DataFrame | None = None,
+    max_examples: int = 2500,
+    line_chars: int = 300,
+    annotated_chars: int = 10_000,
 ) -> SkipChainTagger:
     """Train on ``max_examples`` lines of the documents with made-up entities planted in them.
 
-    ``annotated`` may add as many examples of up to 10,000 characters: a ``text`` and its ``spans``,
-    each with ``kind``, ``start`` and ``end`` in code points.
+    Those lines have at most ``line_chars`` characters. ``annotated`` may add as many examples of up
+    to ``annotated_chars``: a ``text`` and its ``spans``, each with ``kind``, ``start`` and ``end``
+    in code points.
     """
-    examples = planted_examples(documents, max_examples)
+    examples = planted_examples(documents, max_examples, line_chars)
     if annotated is not None:
-        usable = annotated.select("text", "spans").dropna().where(F.length("text") <= 10_000)
+        usable = annotated.select("text", "spans").dropna()
+        usable = usable.where(F.length("text") <= annotated_chars)
         examples += [
             (row.text, [(span.kind, span.start, span.end) for span in row.spans])
             for row in usable.orderBy(F.xxhash64("text")).take(max_examples)
@@ -56,7 +62,7 @@ def find_personal_data(documents: DataFrame, tagger: SkipChainTagger) -> DataFra
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it
     was found ``by_pattern``. Patterns of different kinds may overlap. Null and empty texts have no
     spans, and texts of any length are read in full. Repeated rows get the same answer, ids may be
-    null, and other columns are ignored. Nothing is shuffled.
+    null, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     texts = _valid_texts(documents)
     return describe(texts, lambda texts: {"spans": _all_spans(tagger, texts)}, f"spans {_SPANS}")

@@ -3,7 +3,7 @@
 Made-up people, keys and phone numbers are planted in lines of the corpus. Each is introduced once
 with a cue and then mentioned without one, and so are decoys of the same form, such as places and
 checksums. The bare mentions can only be told apart through the skip edges, which is how those
-learn.
+learn. A full name with a common given name needs no cue, and a cue before a role makes no name.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import string
 
 from pyspark.sql import DataFrame
 
+from tillwork.llm.name_lists import GIVEN_NAMES, INSTITUTIONS, ROLES
 from tillwork.llm.skip_chain import Example, Span
 from tillwork.llm.training import sample_lines
 
@@ -30,33 +31,49 @@ CUES = {
 # Phrases that introduce something harmless of the same form.
 DECOY_CUES = {
     "name": "the city of {}|a trip to {}|made in {}|the new {}|Lake {}|Project {}|on {} Street"
-    "|the {} Act",
+    "|the {} Act|a copy of {}|works at {}|New {}|the {}|under the {}|in the {}",
     "secret": 'commit {}|checksum: {}|sha256 = "{}"|build {}|revision={}|order {}|id = "{}"',
     "phone": "invoice {}|part {}|ISBN {}|pages {}|order {}|serial {}",
 }
 
 _SYLLABLES = [
-    onset + vowel for onset in "bcdfghjklmnprstvwz" for vowel in ("a", "e", "i", "o", "an")
+    onset + vowel
+    for onset in ("", *"bcdfghjklmnprstvwz", "br", "ch", "sch", "sm", "st")
+    for vowel in ("a", "e", "i", "o", "u", "an")
 ]
+# Common endings of surnames.
+_ENDINGS = "berg cia der ez for ga ier ini ley mann ner ov ra rd ski son th to ton wa".split()
 
 
-def planted_examples(documents: DataFrame, count: int = 1500, seed: int = 0) -> list[Example]:
-    """``count`` annotated texts of two lines each, from as many corpus lines at most."""
-    lines = sample_lines(documents, count, without="[0-9@]", max_chars=300) or ["Nothing to add."]
+def planted_examples(
+    documents: DataFrame, count: int, line_chars: int, seed: int = 0
+) -> list[Example]:
+    """``count`` annotated texts of two lines each, from corpus lines of up to ``line_chars``."""
+    lines = sample_lines(documents, count, "[0-9@]", line_chars) or ["Nothing to add."]
     chance = random.Random(seed)
-    return [_plant("\n".join(chance.choices(lines, k=2)), chance) for _ in range(count)]
+    vocabulary = sorted({word for line in lines for word in line.split()})
+    return [_plant("\n".join(chance.choices(lines, k=2)), vocabulary, chance) for _ in range(count)]
 
 
-def _plant(ordinary: str, chance: random.Random) -> Example:
+def _plant(ordinary: str, vocabulary: list[str], chance: random.Random) -> Example:
     pieces: list[tuple[str, str, str | None]] = [("{}", word, None) for word in ordinary.split(" ")]
     for kind in chance.choices(list(CUES), weights=(2, 1, 1), k=chance.randint(0, 2)):
-        value, is_decoy = _invent(kind, chance), chance.random() < 0.45
+        value, is_decoy = _invent(kind, chance), chance.random() < 0.5
         label = None if is_decoy else kind
         cues = (DECOY_CUES if is_decoy else CUES)[kind].split("|")
-        mentions = [(chance.choice(cues + ["{}"] * len(cues) * is_decoy), value, label)]
+        needs_no_cue = is_decoy
+        if kind == "name":
+            # Many surnames are spelled like any other word, so spelling must not decide alone.
+            lookalike = chance.choice(vocabulary)
+            if lookalike.isalpha() and len(lookalike) > 3 and chance.random() < 0.5:
+                value = " ".join([*value.split()[:-1], lookalike.title()])
+            value, cues, needs_no_cue = _name_in_context(value, cues, is_decoy, chance)
+        cue = chance.choice(cues + ["{}"] * len(cues) * needs_no_cue)
+        mentions = [(cue + chance.choice(("", "", ",", ".")) * cue.endswith("}"), value, label)]
         for _ in range(chance.randint(0, 2)):
-            forms = [value, value.split()[-1], value.split()[-1].upper()]
-            again = chance.choices(forms, weights=(3, 4, 1))[0] if kind == "name" else value
+            last = value.split()[-1]
+            forms = [value, last, last.upper(), last.lower()]
+            again = chance.choices(forms, weights=(2, 5, 1, 2))[0] if kind == "name" else value
             mentions.append((chance.choice(("{}", "{}", "{},", "{}.")), again, label))
         for mention in mentions:
             pieces.insert(chance.randint(0, len(pieces)), mention)
@@ -70,12 +87,34 @@ def _plant(ordinary: str, chance: random.Random) -> Example:
     return text, spans
 
 
+def _name_in_context(
+    invented: str, cues: list[str], is_decoy: bool, chance: random.Random
+) -> tuple[str, list[str], bool]:
+    """A name or a decoy in one of its usual forms, its cues, and whether it can do without them."""
+    given, surname = chance.choice(GIVEN_NAMES), invented.split()[-1]
+    initials = "".join(f"{letter}. " for letter in chance.sample(string.ascii_uppercase, 2))
+    if is_decoy:
+        place = f"{chance.choice([invented, f'{given} {surname}'])} {chance.choice(INSTITUTIONS)}"
+        role = (chance.choice(ROLES), CUES["name"].split("|"), False)
+        # A short word before a full stop looks like a title, but may just end a sentence.
+        opening = (surname, [f"{chance.choice(_SYLLABLES).title()}. {{}}"], False)
+        return chance.choice([(invented, cues, True)] * 4 + [(place, cues, True), role, opening])
+    middle, family = chance.choice(["", "", "", initials[:3]]), invented.replace(" ", "-")
+    forms = [
+        (invented, cues, False),
+        (initials[chance.choice((0, 3)) :] + surname, cues, False),
+        (f"{given} {middle}{chance.choice([surname, surname, family])}", cues, True),
+    ]
+    return chance.choices(forms, weights=(5, 1, 3))[0]
+
+
 def _invent(kind: str, chance: random.Random) -> str:
     def drawn(alphabet: str | list[str], fewest: int, most: int) -> str:
         return "".join(chance.choices(alphabet, k=chance.randint(fewest, most)))
 
     if kind == "name":
-        return " ".join(drawn(_SYLLABLES, 2, 4).title() for _ in range(chance.randint(1, 2)))
+        words = [drawn(_SYLLABLES, 1, 3) + chance.choice(_ENDINGS) for _ in range(2)]
+        return " ".join(words[: chance.randint(1, 2)]).title()
     if kind == "phone":
         groups = [drawn(string.digits, 3, 4) for _ in range(chance.randint(2, 3))]
         return chance.choice(" -.").join(groups)

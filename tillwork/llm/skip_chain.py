@@ -1,11 +1,14 @@
 """A skip-chain conditional random field over the words that can be part of a name, key or number.
 
-Those are the words with a capital or a digit; all others are outside any entity and serve as
-context. Chain edges join neighbouring words, and skip edges join a word to its next occurrence in
-the document however far away, spelled the same or in other case. Loopy belief propagation then
-carries the evidence of one mention ("Dr. Okafor") to those that have none of their own. See Sutton
-and McCallum, "Collective Segmentation and Labeling of Distant Entities in Information Extraction"
-(2004).
+Those are the words with a capital or a digit, and their repeats in lower case; all others are
+outside any entity and serve as context. Chain edges join neighbouring words, and skip edges join a
+word to its next occurrence in the document however far away, spelled the same or in other case.
+Loopy belief propagation then carries the evidence of one mention ("Dr. Okafor") to those that have
+none of their own. See Sutton and McCallum, "Collective Segmentation and Labeling of Distant
+Entities in Information Extraction" (2004).
+
+Messages on a loop need not settle, so propagation stops after ``MAX_SWEEPS`` sweeps with the
+beliefs it has by then.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from itertools import pairwise
 import numpy as np
 
 from tillwork.llm.arrays import Vocabulary, offsets_of, run_starts, sorted_sets
+from tillwork.llm.name_lists import GIVEN_NAMES, INSTITUTIONS, ROLES, TITLES
 from tillwork.llm.training import minimize, softmax
 from tillwork.llm.words import ALPHANUMERIC, GOLDEN, Words, mix, span_hashes
 
@@ -26,11 +30,21 @@ Example = tuple[str, Sequence[Span]]
 # Each kind of edge has one table of potentials, which all edges of that kind share.
 EDGE_KINDS = ("joined", "parted", "same_word", "similar_word")
 
+MAX_SWEEPS = 40
+
 _LENGTH_STEPS = (2, 3, 4, 5, 8, 12, 16, 24)
-_MIN_EXAMPLES = 4
-_MAX_SWEEPS = 40
+_MIN_EXAMPLES = 12
 _TOLERANCE = 0.02
 
+# A shorter word is too often both a name and something else to be followed into lower case.
+_MIN_REPEAT_BYTES = 4
+_AFFIX_BYTES = 3
+
+_LISTS = [
+    Vocabulary(Words([" ".join(words).encode()], ALPHANUMERIC, lower=True).hashes)
+    for words in (GIVEN_NAMES, ROLES, INSTITUTIONS, TITLES)
+]
+
 # Whether a word starts with a capital that takes two bytes in UTF-8, by the value of those bytes.
 _IS_WIDE_CAPITAL = np.zeros(1 << 16, bool)
 _IS_WIDE_CAPITAL[
@@ -49,21 +63,30 @@ class Graph:
         capital |= _IS_WIDE_CAPITAL[initial << 8 | data[words.starts + 1]]
         # These words hold no punctuation, so that bit is free to say that the capital comes first.
         self._shapes = words.shapes() | capital.view(np.uint8) * 0b1010
-        self.nodes = nodes = np.flatnonzero(self._shapes > 1)
+        mentions = words.hashes + words.owners.view(np.uint64) * GOLDEN
+        is_node, is_long = self._shapes > 1, words.ends - words.starts >= _MIN_REPEAT_BYTES
+        is_node[Vocabulary(mentions[capital & is_long]).find(mentions)[0]] = True
+        self.nodes = nodes = np.flatnonzero(is_node)
         self.owners = words.owners[nodes]
         self.starts, self.ends = words.starts[nodes], words.ends[nodes]
 
         chain = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(self.owners) == 0))
+        self.is_repeat = self._shapes[nodes] <= 1
+        chain = chain[~self.is_repeat[chain] & ~self.is_repeat[chain + 1]]
         joined = self.starts[chain + 1] - self.ends[chain] == 1
         joined &= np.isin(data[self.ends[chain]], list(b" -_'./"))
+        joined &= ~capital[nodes[chain]] | (np.diff(mentions[nodes])[chain] != 0)
+        is_initial = (self.ends - self.starts == 1) & (data[self.ends] == ord("."))
+        joined |= is_initial[chain] & (self.starts[chain + 1] - self.ends[chain] == 2)
         self.joined = chain[joined]
 
-        mentions = words.hashes[nodes] + self.owners.view(np.uint64) * GOLDEN
-        order = np.argsort(mentions, kind="stable")
+        mentions = mentions[nodes]
+        order = np.lexsort((self.is_repeat, mentions))
         again = np.flatnonzero(~run_starts(mentions[order]))
         skips = np.array([order[again - 1], order[again]])
         skips = skips[:, nodes[skips[1]] - nodes[skips[0]] > 1]
         same = self._shapes[nodes[skips[0]]] == self._shapes[nodes[skips[1]]]
+        same &= ~self.is_repeat[skips[0]]
 
         chains = np.array([chain, chain + 1])
         kinds = (chains[:, joined], chains[:, ~joined], skips[:, same], skips[:, ~same])
@@ -90,7 +113,18 @@ class Graph:
         length = np.searchsorted(_LENGTH_STEPS, self.ends - self.starts, "right")
         shape = (16 * length + self._shapes[nodes]).view(np.uint64)
         before, two_before = beside(words.hashes, -1), beside(words.hashes, -2)
+        lists = np.zeros(len(words), np.uint64)
+        for number, listed in enumerate(_LISTS, 1):
+            lists[nodes[listed.find(words.hashes[nodes])[0]]] = number
+        forms = 16 * lists + self._shapes
+        affix = np.minimum(self.ends - self.starts, _AFFIX_BYTES)
         templates = (
+            span_hashes(words.data, self.starts, self.starts + affix),
+            span_hashes(words.data, self.ends - affix, self.ends),
+            forms[nodes],
+            (beside(forms, -1) * GOLDEN + gap_before) * GOLDEN + forms[nodes],
+            (beside(forms, 1) * GOLDEN + gap_after) * GOLDEN + forms[nodes],
+            beside(lists, 2) * GOLDEN + beside(forms, 1),
             shape,
             shape % 16,
             words.hashes[nodes],
@@ -101,7 +135,8 @@ class Graph:
             gap_after,
             before * GOLDEN + two_before,
             before * GOLDEN + gap_before,
-            before * GOLDEN + self._shapes[nodes],
+            before * GOLDEN + forms[nodes],
+            (before * GOLDEN + gap_before) * GOLDEN + forms[nodes],
         )
         return np.column_stack([mix(hashes * GOLDEN + n) for n, hashes in enumerate(templates, 1)])
 
@@ -117,7 +152,7 @@ class SkipChainTagger:
 
     @classmethod
     def fit(
-        cls, examples: Sequence[Example], steps: int = 60, ridge: float = 0.3
+        cls, examples: Sequence[Example], steps: int = 80, ridge: float = 0.3
     ) -> SkipChainTagger:
         """Maximise the likelihood of the annotated spans, with loopy beliefs as the marginals."""
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
@@ -151,20 +186,28 @@ class SkipChainTagger:
             for edges, potentials in zip(of_kind, np.exp(model.edge_weights)):
                 left, right = one[:, edges], other[:, edges]
                 pairs.append(left / (left * (potentials @ right)).sum(0) @ right.T * potentials)
-            return np.concatenate((*on_nodes, (pairs - true_pairs).ravel())) + ridge * weights
+            on_edges = pairs - true_pairs
+            # On a skip edge agreeing is worth the same for every label, or any common word would
+            # become an entity just by recurring.
+            for kind in map(EDGE_KINDS.index, ("same_word", "similar_word")):
+                on_edges[kind] = np.trace(on_edges[kind]) * np.eye(labels)
+            return np.concatenate((*on_nodes, on_edges.ravel())) + ridge * weights
 
         start = np.zeros(labels * len(features) + true_pairs.size)
         return tagger(minimize(gradient, start, steps, rate=0.3))
 
-    def tag(self, texts: Sequence[bytes], min_belief: float = 0.75) -> list[list[Span]]:
-        """The entities of each text, as kind and code-point range, if believed that much."""
+    def tag(self, texts: Sequence[bytes], min_belief: float = 0.85) -> list[list[Span]]:
+        """Each text's entities that have a word believed so much, as kind and code-point range."""
         graph = Graph(texts)
         beliefs, _ = self.propagate(graph, *_active_features(graph, self.features))
-        labels = beliefs.argmax(axis=0) * (softmax(beliefs, 0).max(axis=0) >= min_belief)
+        labels = beliefs.argmax(axis=0)
         continues = np.zeros(len(labels) + 1, bool)
         continues[graph.joined + 1] = labels[graph.joined] == labels[graph.joined + 1]
         firsts = np.flatnonzero((labels > 0) & ~continues[:-1])
         lasts = np.flatnonzero((labels > 0) & ~continues[1:])
+        sure_words = offsets_of(softmax(beliefs, 0).max(axis=0) >= min_belief)
+        is_sure = sure_words[lasts + 1] > sure_words[firsts]
+        firsts, lasts = firsts[is_sure], lasts[is_sure]
 
         owners = graph.owners[firsts]
         places = np.array(
@@ -200,7 +243,7 @@ def propagate_beliefs(
     messages = np.zeros((2, len(scores), edges.shape[1]))
     potentials = np.exp(edge_weights)
     active = np.arange(edges.shape[1])
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(MAX_SWEEPS):
         stirred = np.zeros(scores.shape[1], bool)
         bounds = offsets_of(np.bincount(kinds[active], minlength=len(potentials)))
         for end, tables in ((1, potentials.transpose(0, 2, 1)), (0, potentials)):
@@ -221,9 +264,11 @@ def propagate_beliefs(
 
 
 def _active_features(graph: Graph, features: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Node and number of each feature. A repeat in lower case has none, and follows its word."""
     hashes = graph.features()
     places, numbers = features.find(hashes.ravel())
-    return places // hashes.shape[1], numbers
+    nodes = places // hashes.shape[1]
+    return nodes[~graph.is_repeat[nodes]], numbers[~graph.is_repeat[nodes]]
 
 
 def _annotated_labels(

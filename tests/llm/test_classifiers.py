@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import cluttered, frame, in_order, odd_rows, prose, values
 from tillwork import Tables
 from tillwork.llm.block_max import BlockMaxIndex
-from tillwork.llm.quality import fit_quality_model, score_quality
+from tillwork.llm.quality import _fit_machine, fit_quality_model, log_count_ratios, score_quality
 from tillwork.llm.queries import quality_scores, toxicity_scores
 from tillwork.llm.toxicity import CONTEXT_WEIGHT, drop_toxic, fit_toxicity_model, score_toxicity
 from tillwork.llm.training import Calibration, SampleBound, is_held_out, labelled_sample
@@ -91,16 +91,21 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, marked_row
     counts = {n: Counter({w: (text or "").lower().count(w) for w in terms}) for n, text in rows}
     holders = Counter(word for own in counts.values() for word in +own)
 
-    def vector(doc_id: int) -> np.ndarray:
-        idf = [1 + math.log((1 + len(rows)) / (1 + holders[word])) for word in terms]
-        weights = np.sqrt(list(counts[doc_id].values())) * idf
-        context = math.sqrt(CONTEXT_WEIGHT * len(dict(rows)[doc_id].split()))
-        return weights / np.linalg.norm([*weights, context])
-
-    evidence = score_toxicity(documents.where("doc_id = 500"), model).first().evidence
-    cosines = sorted((vector(500) @ vector(n) for n in range(0, 200, 5)), reverse=True)
-    assert [example.cosine for example in evidence] == pytest.approx(cosines[:10])
-    assert all(e.cosine == pytest.approx(vector(500) @ vector(e.doc_id)) for e in evidence)
+    idf = [1 + math.log((1 + len(rows)) / (1 + holders[word])) for word in terms]
+    weights = {n: np.sqrt(list(own.values())) * idf for n, own in counts.items() if +own}
+    vectors = {n: own / np.linalg.norm(own) for n, own in weights.items()}
+
+    for doc_id, score, evidence in score_toxicity(documents, model).collect():
+        vote = 0.0
+        if doc_id in vectors:
+            own = vectors[doc_id]
+            cosines = sorted((own @ vectors[n] for n in range(0, 200, 5)), reverse=True)[:10]
+            assert [example.cosine for example in evidence] == pytest.approx(cosines)
+            assert all(e.cosine == pytest.approx(own @ vectors[e.doc_id]) for e in evidence)
+            assert doc_id >= 500 or evidence[0].cosine == pytest.approx(1)
+            square, words = (weights[doc_id] ** 2).sum(), len(dict(rows)[doc_id].split())
+            vote = np.mean(cosines) * math.sqrt(square / (square + CONTEXT_WEIGHT * words))
+        assert score == pytest.approx(model.calibration(np.sqrt([0, vote])))
 
     kept = drop_toxic(documents, model)
     assert kept.columns == documents.columns
@@ -118,6 +123,26 @@ def test_toxicity_goes_by_the_density_of_insults_and_not_by_length(spark, marked
     assert repeated == pytest.approx(short) and stray < 0.5 <= min(short, passage)
 
 
+def test_coordinate_descent_reaches_the_optimum_of_a_dense_solver():
+    chance, cost = np.random.default_rng(0), 0.1
+    classes = chance.integers(0, 2, 300)
+    held = chance.random((300, 60)) < chance.random((2, 60))[classes] * 0.15 + 0.1
+    examples = [np.flatnonzero(row) for row in held]
+    ratios = log_count_ratios(examples, classes)[:60]
+    shares = [(held[classes == c].sum(0)) / ((classes == c).sum() + 1) for c in (0, 1)]
+    smoothing = 1 / (np.bincount(classes).min() + 1)
+    assert ratios == pytest.approx(np.log((shares[1] + smoothing) / (shares[0] + smoothing)), 1e-5)
+
+    inputs = np.column_stack((held * ratios, np.ones(300)))
+    signed = inputs * (2 * classes[:, None] - 1)
+    gram, duals = signed @ signed.T, np.zeros(300)
+    step = 1 / np.linalg.norm(gram, 2)
+    for _ in range(20_000):
+        duals = np.clip(duals - step * (gram @ duals - 1), 0, cost)
+    weights, bias = _fit_machine(examples, classes, cost)
+    assert held @ weights[:60] + bias == pytest.approx(inputs @ (duals @ signed), abs=0.1)
+
+
 def test_skipping_blocks_loses_no_neighbour():
     chance = np.random.default_rng(0)
     matrix = chance.integers(1, 5, (3000, 40)) ** 3 * (chance.random((3000, 40)) < 0.02) / 64

@@ -25,11 +25,11 @@ from tillwork.llm.words import WITH_PUNCTUATION, Words, gram_hashes, mix
 
 WORD_GRAMS = (1, 2)
 SHAPE_GRAMS = (3, 6)
+MAX_EPOCHS = 30
 
 _FEATURE_BITS = 22
 # An n-gram that fewer examples contain would only help the model to learn them by heart.
 _MIN_EXAMPLES = 3
-_MAX_EPOCHS = 30
 _TOLERANCE = 0.05
 
 
@@ -53,8 +53,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 good, 0 bad) on a sample within ``bound``.
 
-    ``cost`` is the price of a margin violation. Probabilities are calibrated on margins that were
-    predicted out of fold. Null labels are ignored, and without any example every text scores 0.5.
+    ``cost`` is the price of a margin violation. Descent stops after ``MAX_EPOCHS`` passes if it has
+    not settled by then. Probabilities are calibrated on margins that were predicted out of fold.
+    Null labels are ignored, and without any example every text scores 0.5.
     """
     sample = labelled_sample(documents, labels, bound).drop("doc_id")
     sample = describe(
@@ -71,7 +72,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """One row per input row: ``doc_id`` and a ``score`` from 0 to 1 that rests on the text alone.
 
     Texts of any length count in full, and a null one scores as an empty one. Repeated rows score
-    alike, ids may be null, and other columns are ignored. Nothing is shuffled.
+    alike, ids may be null, other columns are ignored, and an empty table gives no rows. Nothing is
+    shuffled.
     """
     score = text_score(model.probabilities).alias("score")
     return documents.select(F.col("doc_id").cast("bigint"), score)
@@ -137,7 +139,7 @@ def _fit_machine(
     weights, bias = np.zeros_like(squares), 0.0
     shuffle = np.random.default_rng(0)
     everyone = active = np.arange(len(labels))
-    for _ in range(_MAX_EPOCHS):
+    for _ in range(MAX_EPOCHS):
         worst, supporting = 0.0, []
         for row in shuffle.permutation(active).tolist():
             features, sign, dual = examples[row], signs[row], duals[row]

@@ -4,13 +4,14 @@ Texts are TF-IDF vectors, and a text's neighbours are the examples with the high
 They vote by how close they are, the votes are calibrated into a probability, and the neighbours are
 returned as evidence.
 
-A few insults hardly turn the vector of a long text, whose nearest examples would just share its
-language and topic. So texts are matched only on the terms that go with toxicity among the examples.
-Terms are words and their beginnings, which stand in for stems in any language.
-
-The words around those terms count as one further term that no other text shares. It lengthens the
-vector, so a stray word amid harmless ones is far from every example, while an abusive passage stays
-near however long the text goes on. Frequencies enter by their square root.
+Terms are words and their beginnings, which stand in for stems in any language, and frequencies
+enter by their square root. A few insults hardly turn the vector of a long text over all its terms:
+its nearest examples just share its language and topic. So the vectors have only the terms that go
+with toxicity among the examples.
+
+A single insult then points the same way as a page of them. Votes are therefore scaled by the
+density of those terms among the words around them, so that a stray word counts for little, while an
+abusive passage counts in full however long the text goes on.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ _MIN_ODDS_RATIO = 5.0
 # It must also be in this share of the toxic examples, or countless rare words would pass by chance.
 _MIN_SUPPORT = 0.005
 
-# Each word this close to a chosen term adds this much to the squared length of its text's vector.
+# Each word this close to a chosen term weighs this much against the squared length of the vector.
 CONTEXT_WORDS = 150
 CONTEXT_WEIGHT = 2.0
 
@@ -59,7 +60,7 @@ class ToxicityModel:
 
     def judge(self, texts: list[bytes]) -> Columns:
         """Each text's chance of being toxic as ``score``, and its neighbours as ``evidence``."""
-        vectors = _unit_vectors(*_term_counts(self.vocabulary, texts), self.idf)
+        *vectors, densities = _unit_vectors(*_term_counts(self.vocabulary, texts), self.idf)
         owners, examples, cosines = self.nearest(*vectors)
         evidence = {
             "doc_id": self.doc_ids[examples],
@@ -67,7 +68,7 @@ class ToxicityModel:
             "cosine": cosines,
         }
         return {
-            "score": self.calibration(self.votes(owners, examples, cosines, len(texts))),
+            "score": self.calibration(self.votes(owners, examples, cosines, densities)),
             "evidence": to_lists(evidence, owners, len(texts)),
         }
 
@@ -86,14 +87,14 @@ class ToxicityModel:
         return tuple(np.concatenate(parts) for parts in zip(*found))
 
     def votes(
-        self, owners: np.ndarray, examples: np.ndarray, cosines: np.ndarray, count: int
+        self, owners: np.ndarray, examples: np.ndarray, cosines: np.ndarray, densities: np.ndarray
     ) -> np.ndarray:
         """The clean and toxic vote per text. A neighbour weighs 1 minus its cosine distance.
 
         The square root keeps blatant examples from setting the bar too high for milder ones.
         """
-        ballots = np.bincount(2 * owners + self.labels[examples], cosines, 2 * count)
-        return np.sqrt(ballots.reshape(count, 2) / self.neighbours)
+        ballots = np.bincount(2 * owners + self.labels[examples], cosines, 2 * len(densities))
+        return np.sqrt(ballots.reshape(-1, 2) * densities[:, None] / self.neighbours)
 
 
 def fit_toxicity_model(
@@ -101,7 +102,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
     neighbours: int = 10,
-    max_terms: int = 2048,
 ) -> ToxicityModel:
     """Index a sample within ``bound`` of the ``labels`` (``doc_id``, ``label``: 1 toxic, 0 clean).
 
@@ -111,7 +111,7 @@ def fit_toxicity_model(
     """
     with Scratch() as scratch:
         sample = scratch.keep(labelled_sample(documents, labels, bound))
-        vocabulary = _telling_terms(sample, max_terms)
+        vocabulary = _telling_terms(sample)
         schema = "terms array<struct<term: int, count: int>>, context bigint"
         sample = describe(sample, partial(_counted_terms, vocabulary), schema)
         # Examples with the same terms come to lie in the same blocks, whose bounds are then tight.
@@ -119,7 +119,7 @@ def fit_toxicity_model(
     idf = _inverse_document_frequencies(documents, vocabulary)
     entries, examples = from_lists(sample["terms"].combine_chunks())
     terms, counts = entries.field("term").to_numpy(), entries.field("count").to_numpy()
-    vectors = _unit_vectors(examples, terms, counts, sample["context"].to_numpy(), idf)
+    *vectors, densities = _unit_vectors(examples, terms, counts, sample["context"].to_numpy(), idf)
 
     doc_ids, toxic = sample["doc_id"].to_numpy(), sample["label"].to_numpy()
     never = Calibration(np.array([0, 0, -np.inf]))
@@ -128,7 +128,7 @@ def fit_toxicity_model(
     )
     if not toxic.any():
         return model
-    votes = model.votes(*model.nearest(*vectors, skip_own=True), len(toxic))
+    votes = model.votes(*model.nearest(*vectors, skip_own=True), densities)
     return replace(model, calibration=Calibration.fit(votes, toxic))
 
 
@@ -138,7 +138,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     The evidence is the nearest examples with ``doc_id``, ``label`` and ``cosine``, nearest first;
     ties are broken the same way in every run. Only the text counts, in full. Null and empty texts,
     like all without a chosen term, have no neighbours and score as such examples were labelled.
-    Repeated rows score alike, ids may be null, and other columns are ignored.
+    Repeated rows score alike, ids may be null, and other columns are ignored. An empty table gives
+    no rows.
     """
     return describe(
         documents.select(F.col("doc_id").cast("bigint"), "text"),
@@ -148,7 +149,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_SCORE) -> DataFrame:
-    """The rows that score below ``limit``, with all their columns. Nothing is shuffled."""
+    """The rows that score below ``limit``, with all their columns. Nothing is shuffled.
+
+    Each row is judged by its whole text alone, as in :func:`score_toxicity`, so repeated rows stay
+    or go together, and a score equal to the limit goes. An empty table stays empty.
+    """
     return documents.where(text_score(lambda texts: model.judge(texts)["score"]) < limit)
 
 
@@ -183,14 +188,16 @@ def _counted_terms(vocabulary: Vocabulary, texts: list[bytes]) -> Columns:
 
 def _unit_vectors(
     owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, context: np.ndarray, idf: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
+    """Owner, term and weight of vectors of length 1, and the density of each text's terms."""
     weights = np.sqrt(counts) * idf[terms]
-    squares = np.bincount(owners, weights**2, len(context)) + CONTEXT_WEIGHT * context
-    return owners, terms, weights / np.sqrt(squares)[owners]
+    squares = np.bincount(owners, weights**2, len(context))
+    densities = np.sqrt(squares / np.maximum(squares + CONTEXT_WEIGHT * context, 1))
+    return owners, terms, weights / np.sqrt(squares)[owners], densities
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
-    """The terms with the highest lower confidence bound (Wilson's) on their toxic share."""
+def _telling_terms(sample: DataFrame) -> Vocabulary:
+    """All terms with a high enough lower confidence bound (Wilson's) on their toxic share."""
 
     def distinct_terms(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"].to_pylist(), ALPHANUMERIC, lower=True)
@@ -210,8 +217,6 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
         .groupBy("term")
         .agg(((toxic + spare / 2 - error) / (seen + spare)).alias("share"), toxic.alias("toxic"))
         .where((F.col("share") > least + 1e-9) & (F.col("toxic") >= _MIN_SUPPORT * toxic_examples))
-        .orderBy(F.desc("share"), "term")
-        .limit(max_terms)
     )
     return Vocabulary(chosen.toArrow()["term"].to_numpy())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import cycle
 from random import Random
 
 import numpy as np
@@ -9,7 +11,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import cluttered, frame, odd_rows, split_words, values
+from tests.plan_guard import assert_plan_scales, guarded_writes
+from tillwork import Tables
 from tillwork.llm.mixing import Budget, cyclic_schedules, plan_mix, training_order
+from tillwork.llm.queries import source_mix
 
 BUDGET = Budget(share=1.5, max_epochs=2)
 
@@ -77,8 +82,24 @@ def test_odd_rows_are_repeated_with_their_columns_and_unscheduled_sources_left_o
     assert values(order, "doc_id", "text", "size", "epoch") == sorted(expected, key=repr)
 
 
-def test_an_empty_table_gives_an_empty_mix_without_any_python_step(spark):
+def test_an_empty_table_gives_an_empty_mix(spark):
     documents = corpus(spark, [])
-    plan = plan_mix(documents, cyclic_schedules(documents, [[1]]))
-    assert plan.isEmpty()
-    assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
+    assert plan_mix(documents, cyclic_schedules(documents, [[1]])).isEmpty()
+
+
+def test_the_production_mix_meets_its_targets_without_python_in_any_step(spark, sample):
+    with guarded_writes():
+        mix = source_mix(spark, sample)
+    assert_plan_scales(mix)
+
+    rows = mix.join(Tables(spark, sample)["documents"], "doc_id").collect()
+    sizes, taken, longest = Counter(), Counter(), Counter()
+    for row in rows:
+        sizes[row.source] += len(split_words(row.text))
+        taken[row.source] += row.taken
+        longest[row.source] = max(longest[row.source], row.size)
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    targets = reshare_until_settled(sizes, dict(zip(names, cycle([5, 2, 1]))))
+    assert all(row.target == pytest.approx(targets[row.source]) for row in rows)
+    assert all(row.taken <= 2 * row.size for row in rows)
+    assert all(abs(taken[name] - targets[name]) <= longest[name] / 2 for name in names)

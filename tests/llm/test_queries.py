@@ -61,5 +61,14 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     assert values(shortened, "text", "n_chars") == [(prose(204, 50), len(prose(204, 50)))]
 
 
+def test_the_whole_pipeline_returns_the_survivors_in_training_order(spark):
+    rows = [(n, prose(n, 40)) for n in range(10)]
+    rows += [(10, rows[0][1]), (11, f"{rows[1][1]} and so on"), (12, prose(77_000, 20))]
+    source = tables(spark, rows, [(0, 0)], [(1, prose(77_000, 20))])
+    mix = corpus_pipeline.run(spark, source).collect()
+    assert {(row.doc_id, row.text) for row in mix} == set(rows[:10]) and len(mix) == 15
+    assert [row.position for row in mix] == sorted(row.position for row in mix)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark):
     assert corpus_pipeline.run(spark, tables(spark, [], [], [])).isEmpty()

@@ -58,7 +58,7 @@ def plan_mix(documents: DataFrame, schedules: DataFrame, budget: Budget = Budget
     A null source is a source like any other. One without a schedule or positive weights gives
     nothing, and of several schedules the greatest counts. Null and empty texts are never taken.
     Repeated rows are separate documents, ids may be null, and other columns are ignored. The result
-    does not depend on how the input is partitioned or ordered.
+    does not depend on how the input is partitioned or ordered, and an empty table gives no rows.
     """
     rows = _measured(documents, budget, F.col("doc_id").cast("bigint").alias("doc_id"))
     taken = (F.col("size") * F.size("positions")).alias("taken")

@@ -86,7 +86,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
     own. A null or blank text has no shingles and is linked with nothing. Repeated rows each get the
     same answer. A null id loses to every other id. Other columns are ignored, and texts of any
-    length count in full.
+    length count in full. An empty table gives no rows.
     """
     return _grouped(documents, similarity).select(
         "doc_id",

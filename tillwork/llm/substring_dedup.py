@@ -47,7 +47,8 @@ def remove_repeated_passages(
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, the maximal repeats as
     ``spans`` of word numbers (from 0, end exclusive), and the remaining ``text`` with its spacing.
     A null text counts as empty. Ids play no part and may be null; repeated rows repeat each other's
-    words. Other columns are ignored, and texts of any length are searched in full.
+    words. Other columns are ignored, and texts of any length are searched in full. An empty table
+    gives no rows.
     """
     winnowing = Winnowing(min_words)
     with Scratch() as scratch:

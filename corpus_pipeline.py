@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept, and the folder with the ``labels`` and
 ``benchmark`` tables. Between stages the documents are written as Parquet under
 ``spark.checkpoint.dir``, so a lost executor costs the work of one stage at most.
+
+Every stage reads texts of any length in full, hands on any further columns whatever their names,
+accepts null in any column, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,14 +25,22 @@ from tillwork.sources.tables import Source, open_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Drop the documents that are more likely toxic than not, going by the labelled corpus."""
+    """Drop the documents that are more likely toxic than not, going by the labelled corpus.
+
+    A score of exactly a half goes. Null and empty texts fare like any text without a telling term,
+    and repeated rows stay or go together.
+    """
     tables = open_tables(spark, sf_dir)
     model = fit_toxicity_model(tables["documents"], training_labels(tables["labels"], "toxic"))
     return drop_toxic(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Take out lines within two edits of an earlier one, and the documents that have no others."""
+    """Take out lines within two edits of an earlier one, and the documents that have no others.
+
+    The lower id keeps a shared line. Null and blank texts stay as they are, and repeated rows are
+    one document, so they all keep the same lines.
+    """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -37,17 +48,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: Source)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Keep one document of each group linked at a similarity of 0.8 over five-word shingles."""
+    """Keep one document of each group linked at a similarity of 0.8 over five-word shingles.
+
+    That is the one with the lowest id, and one of any repeated rows. Null and blank texts stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, open_tables(spark, sf_dir)["benchmark"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Draw and repeat documents by their source's weight, and put them in training order."""
+    """Draw and repeat documents by their source's weight, and put them in training order.
+
+    Null and blank texts have no words to give and are left out. Repeated rows are drawn separately,
+    and equal positions go by source. ``epoch`` and ``position`` replace any columns of those names.
+    """
     return training_order(docs, cyclic_schedules(docs, SCHEDULE_CYCLE), MIX_BUDGET)
 
 

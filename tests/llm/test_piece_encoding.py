@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.corpora import awkward_texts, cluttered, frame, in_order, odd_rows, sha, values
-from tillwork.llm.piece_encoding import decoded, encode_documents, word_table
+from tillwork.llm.piece_encoding import decoded, encode_documents, with_ids, word_counts
 from tillwork.llm.queries import PIECE_FILE, piece_round_trip
 from tillwork.llm.vocabularies import PieceModel, tokenizer_file
 
@@ -74,9 +74,11 @@ def test_bytes_that_are_not_utf8_encode_as_in_the_library(spark, path, library):
 
 
 def test_each_distinct_word_is_segmented_once(spark, path, library):
-    table = word_table(frame(spark, [(1, "to be or not to be"), (2, "to  be")]), PieceModel(path))
-    counts = {bytes(word): count for word, count in values(table, "word", "occurrences")}
-    assert counts == {b" to": 3, b" be": 2, b"  be": 1, b" or": 1, b" not": 1}
+    model, documents = PieceModel(path), frame(spark, [(1, "to be or not to be"), (2, "to  be")])
+    counts = {b" to": 3, b" be": 2, b"  be": 1, b" or": 1, b" not": 1}
+    assert values(with_ids(word_counts(documents, model), model)) == in_order(
+        (word, count, library.encode(word[1:])) for word, count in counts.items()
+    )
 
 
 def test_models_whose_pieces_can_cross_words_are_refused(altered):

@@ -77,6 +77,26 @@ def binary_buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Buffer]:
     return np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset), data
 
 
+def to_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """Lists of numbers that are not negative as bytes of seven bits each, the last one unmarked."""
+    sizes = 1 + np.searchsorted(128 ** np.arange(1, 9), numbers, "right")
+    owners, places = expand(sizes)
+    data, ends = (numbers[owners] >> 7 * places | 128).astype(np.uint8), offsets_of(sizes)
+    data[ends[1:] - 1] &= 127
+    buffers = [None, pa.py_buffer(ends[offsets]), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def from_varints(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that :func:`to_varints` was given."""
+    bounds, data = binary_buffers(lists.cast(pa.large_binary()))
+    data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    ends = np.append(0, np.flatnonzero(data < 128) + 1)
+    _, places = expand(np.diff(ends))
+    numbers = np.add.reduceat((data & 127) << 7 * places, ends[:-1])
+    return numbers, np.searchsorted(ends, bounds - bounds[0])
+
+
 class Vocabulary:
     """A set of 64-bit hashes, numbered in ascending order, that rules most others out cheaply."""
 

@@ -1,72 +1,83 @@
 """SentencePiece encoding from a table of the corpus's distinct words, and decoding.
 
 No piece crosses a whitespace marker, so each distinct marked word is segmented once, and its ids
-are joined back to every position at which it occurs. The frequent words, which hold nearly all
-positions and would be the hot keys of a shuffle, go to the tasks instead, as far as they fit a
-measured size. Only the positions of the other words are shuffled. The texts themselves never move:
-a document waits for its rare words as a list of word numbers.
+are joined back to every position at which it occurs. The table has two parts. The frequent words,
+which hold nearly all positions and would be the hot keys of a shuffle, go to the tasks, as far as
+they fit a measured size. The positions of the other words are shuffled to their word instead, and
+get its ids where it is segmented. The texts themselves never move: a document waits for its rare
+words as a list of word numbers, most of which take a single byte.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import ColumnOrName, as_column
-from tillwork.llm.arrays import from_lists, offsets_of
+from tillwork.llm.arrays import binary_buffers, from_varints, to_varints
 from tillwork.llm.corpus import KEY, Columns, join_findings, keyed, map_chunks, most_frequent
 from tillwork.llm.vocabularies import PieceModel
+from tillwork.llm.words import span_hashes
 from tillwork.operators.checkpoints import Scratch
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 _IDS = pa.list_(pa.int32())
 _RARE = -1
 
 
-def word_table(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """Each distinct marked ``word`` of the texts as bytes, its ``occurrences`` and its ``ids``."""
+def word_counts(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Each distinct marked ``word`` of the texts, as bytes, with its ``occurrences``."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         words, _ = model.words(chunk["text"].to_pylist())
         return {"word": words.dictionary, "occurrences": np.bincount(words.indices.to_numpy())}
 
+    counted = map_chunks(documents.select("text"), count, "word binary, occurrences bigint")
+    return counted.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def with_ids(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``ids`` of each row's ``word``. A run of rows with one word shares its segmenting."""
+    names = words.columns
+
     def segment(chunk: pa.RecordBatch) -> Columns:
-        ids = model.segment(chunk["word"].to_pylist())
-        return {"word": chunk["word"], "occurrences": chunk["occurrences"], "ids": ids}
+        distinct = chunk["word"].dictionary_encode()
+        ids = pa.array(model.segment(distinct.dictionary.to_numpy(False).tolist()), _IDS)
+        return {name: chunk[name] for name in names} | {"ids": ids.take(distinct.indices)}
 
-    counted = (
-        map_chunks(documents.select("text"), count, "word binary, occurrences bigint")
-        .groupBy("word")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    return map_chunks(counted, segment, "word binary, occurrences bigint, ids array<int>")
+    return map_chunks(words, segment, f"{words.schema.toDDL()}, ids array<int>")
 
 
 def encode_documents(
-    documents: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_BYTES
+    documents: DataFrame,
+    model: PieceModel,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` that the library gives its whole text.
 
-    There are no begin or end ids. ``broadcast_bytes`` bounds the part of the word table that goes
-    to every task; it changes the plan and never the ids.
+    There are no begin or end ids. With ``round_trip``, the ids are ``decoded`` again in the same
+    step. ``broadcast_bytes`` bounds the part of the word table that goes to every task; it changes
+    the plan and never the ids.
 
     Null and empty texts have no ids, and a word may be of any length. Repeated rows are each
     returned, ``doc_id`` may be null or shared, and other columns are ignored. An empty table gives
     no rows.
     """
-    scratch = Scratch()
-    table = scratch.keep(word_table(documents, model))
-    size = F.octet_length("word") + 4 * F.size("ids") + 16
-    is_frequent = most_frequent(table, "occurrences", size, broadcast_bytes)
-    frequent = table.where(is_frequent).toArrow().sort_by([("occurrences", "descending")])
-    numbering = _Numbering(model, frequent["word"].combine_chunks())
-    frequent_ids = frequent["ids"].combine_chunks().cast(_IDS)
+    with Scratch() as scratch:
+        # A word that occurs once is better sent to its ids than its ids to every task.
+        counts = scratch.keep(word_counts(documents, model).where(F.col("occurrences") > 1))
+        # A word has at most one id of four bytes for each of its own.
+        size = 5 * F.octet_length("word") + 16
+        frequent = counts.where(most_frequent(counts, "occurrences", size, broadcast_bytes))
+        frequent = with_ids(frequent, model).toArrow().sort_by([("occurrences", "descending")])
+    numbering = _Numbering(model, frequent["word"].combine_chunks().cast(pa.large_binary()))
 
     texts = keyed(documents)
     rare = map_chunks(
@@ -74,20 +85,27 @@ def encode_documents(
         numbering.rare_words,
         "id_key bigint, text_key bigint, position int, word binary",
     )
+    rare = with_ids(rare.hint("rebalance", "word").sortWithinPartitions("word"), model)
     # As a set, since repeated rows report the same positions under the same key.
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare = rare.join(table.where(~is_frequent).hint("merge"), "word")
-    rare = scratch.replace(table, rare.groupBy(*KEY).agg(in_order.alias("rare_ids")))
+    rare = scratch.keep(rare.drop("word"))
+    rare = scratch.replace(rare, rare.groupBy(*KEY).agg(in_order.alias("rare_ids")))
 
     numbered = map_chunks(
         texts,
         numbering.word_numbers,
-        "id_key bigint, text_key bigint, doc_id bigint, numbers array<int>",
+        "id_key bigint, text_key bigint, doc_id bigint, numbers binary",
     )
+    frequent_ids = frequent["ids"].combine_chunks().cast(_IDS)
+
+    def assemble(chunk: pa.RecordBatch) -> Columns:
+        columns = {"doc_id": chunk["doc_id"], "ids": _joined_ids(frequent_ids, chunk)}
+        return columns | {"decoded": _decode(model, columns["ids"])} if round_trip else columns
+
     return map_chunks(
         join_findings(numbered, rare.hint("shuffle_hash"), "left").drop(*KEY),
-        lambda chunk: _joined_ids(chunk, frequent_ids),
-        "doc_id bigint, ids array<int>",
+        assemble,
+        "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else ""),
     )
 
 
@@ -100,29 +118,31 @@ def decoded(ids: ColumnOrName, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        values, owners = from_lists(lists)
-        values = values.fill_null(-1).to_numpy()
-        unusable = lists.is_null().to_numpy(zero_copy_only=False)
-        unusable[owners[(values < 0) | (values >= len(model.token_bytes))]] = True
-        bounds = pairwise(np.searchsorted(owners, np.arange(len(lists) + 1)).tolist())
-        texts = [
-            None if skip else model.decode(values[start:end].tolist())
-            for skip, (start, end) in zip(unusable, bounds)
-        ]
-        return pa.array(texts, pa.string())
+        return _decode(model, lists)
 
     return decode(as_column(ids).cast("array<int>"))
 
 
+def _decode(model: PieceModel, lists: pa.ListArray) -> pa.Array:
+    def text(ids: np.ndarray) -> str | None:
+        return model.decode(ids.tolist()) if ((ids >= 0) & (ids < model.size)).all() else None
+
+    values = lists.values.fill_null(-1).to_numpy()
+    rows = zip(lists.is_valid().to_pylist(), pairwise(lists.offsets.to_pylist()))
+    texts = (text(values[start:end]) if is_valid else None for is_valid, (start, end) in rows)
+    return pa.array(texts, pa.string(), size=len(lists))
+
+
 class _Numbering:
     """Numbers for the frequent words, by which a task tells them from the rare ones."""
 
-    def __init__(self, model: PieceModel, frequent: pa.Array) -> None:
+    def __init__(self, model: PieceModel, frequent: pa.LargeBinaryArray) -> None:
         self._model, self._frequent = model, frequent
+        self._hashes, self._numbers = np.unique(_hashes(frequent), return_index=True)
 
     def word_numbers(self, chunk: pa.RecordBatch) -> Columns:
         _, offsets, numbers = self._look_up(chunk)
-        lists = pa.ListArray.from_arrays(offsets, numbers)
+        lists = to_varints(numbers - _RARE, offsets)
         return {name: chunk[name] for name in (*KEY, "doc_id")} | {"numbers": lists}
 
     def rare_words(self, chunk: pa.RecordBatch) -> Columns:
@@ -133,21 +153,30 @@ class _Numbering:
         return {name: chunk[name].take(owners) for name in KEY} | found
 
     def _look_up(self, chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Hashes find a frequent word quickly, and its bytes then confirm it."""
         words, offsets = self._model.words(chunk["text"].to_pylist())
-        known = map(self._numbers.get, words.dictionary.to_pylist(), repeat(_RARE))
-        return words, offsets, np.fromiter(known, np.int32)[words.indices.to_numpy()]
+        numbers = np.full(len(words.dictionary), _RARE, np.int32)
+        if len(self._frequent):
+            hashes = _hashes(words.dictionary)
+            order = np.argsort(hashes)
+            places = np.searchsorted(self._hashes, hashes[order])
+            numbers[order] = self._numbers.take(places, mode="clip")
+            differs = pc.not_equal(self._frequent.take(numbers), words.dictionary)
+            numbers[differs.to_numpy(False)] = _RARE
+        return words, offsets, numbers[words.indices.to_numpy()]
+
 
-    @cached_property
-    def _numbers(self) -> dict[bytes, int]:
-        return {word: number for number, word in enumerate(self._frequent.to_pylist())}
+def _hashes(words: pa.LargeBinaryArray) -> np.ndarray:
+    bounds, data = binary_buffers(words)
+    return span_hashes(data.to_pybytes(), bounds[:-1], bounds[1:])
 
 
-def _joined_ids(chunk: pa.RecordBatch, frequent_ids: pa.ListArray) -> Columns:
+def _joined_ids(frequent_ids: pa.ListArray, chunk: pa.RecordBatch) -> pa.ListArray:
     """Put the ids of each document's frequent and rare words back in the order of its words."""
-    numbers = chunk["numbers"].flatten().to_numpy()
+    numbers, offsets = from_varints(chunk["numbers"])
+    numbers += _RARE
     is_rare = numbers == _RARE
     known = frequent_ids.take(numbers[~is_rare])
     places = np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
     by_word = pa.concat_arrays([known, chunk["rare_ids"].flatten().cast(_IDS)]).take(places)
-    offsets = by_word.offsets.take(offsets_of(chunk["numbers"].value_lengths().to_numpy()))
-    return {"doc_id": chunk["doc_id"], "ids": pa.ListArray.from_arrays(offsets, by_word.values)}
+    return pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)

@@ -17,7 +17,7 @@ from tillwork.llm.merkle import build_manifest, proof_digest
 from tillwork.llm.mixing import Budget, cyclic_schedules, plan_mix
 from tillwork.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillwork.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_tagger
-from tillwork.llm.piece_encoding import decoded, encode_documents
+from tillwork.llm.piece_encoding import encode_documents
 from tillwork.llm.quality import fit_quality_model, score_quality
 from tillwork.llm.substring_dedup import remove_repeated_passages
 from tillwork.llm.token_alignment import link_statistics
@@ -148,11 +148,11 @@ def piece_round_trip(
     """Each document's SentencePiece ids, counted and digested, and a digest of their decoding."""
     model = PieceModel(tokenizer_file(PIECE_FILE, tokenizer_dir))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return encode_documents(open_tables(spark, source)["documents"], model).select(
+    return encode_documents(open_tables(spark, source)["documents"], model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

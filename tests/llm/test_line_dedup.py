@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import cluttered, frame, in_order, odd_rows, prose, values
@@ -97,6 +98,21 @@ def test_the_few_matches_in_a_crowd_are_found_in_whatever_tile(spark, monkeypatc
     assert sum(n_removed for _, _, n_removed, _ in found) == 30
 
 
+def test_lines_within_the_edits_share_a_segment_wherever_they_are_cut():
+    chance, match = Random(0), LineMatch()
+
+    def keys(line: str, cuts: list[int], substrings) -> set[int]:
+        chunk = pa.record_batch({"node": [0], "text": [line.encode()], "cuts": [cuts]})
+        return set(edit_join._segment_keys(match, substrings, chunk)["segment"])
+
+    for _ in range(2000):
+        line = "".join(chance.choices("abcdefgh", k=chance.randint(14, 20)))
+        short, long = sorted([line, edited(line, 2, chance)], key=len)
+        cuts = sorted(chance.sample(range(1, len(short)), 2))
+        indexed = keys(short, cuts, match.segments())
+        assert all(indexed & keys(other, cuts, match.probes()) for other in (short, long))
+
+
 def test_four_times_the_lines_of_a_template_are_not_much_more_than_four_times_the_work(
     spark, monkeypatch
 ):

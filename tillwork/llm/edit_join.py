@@ -246,12 +246,15 @@ def _segment_keys(match: LineMatch, substrings: list[Substring], chunk: pa.Recor
     """For each line and substring, a hash of its characters, line length and segment number."""
     pairs = _CharacterPairs(_decoded(chunk["text"]))
     shorter, number, shift = np.array(substrings).T
-    owners, kinds = np.nonzero(pairs.lengths[:, None] - shorter >= match.min_chars)
+    cuts, shortest = None, match.min_chars
+    if "cuts" in chunk.schema.names:
+        cuts = chunk["cuts"].flatten().to_numpy().reshape(len(chunk), match.max_edits)
+        shortest = 1 + cuts.max(axis=1, keepdims=True, initial=shortest - 1)
+    owners, kinds = np.nonzero(pairs.lengths[:, None] - shorter >= shortest)
     length, number = pairs.lengths[owners] - shorter[kinds], number[kinds]
     segments = match.max_edits + 1
     start, end = length * number // segments, length * (number + 1) // segments
-    if "cuts" in chunk.schema.names:
-        cuts = chunk["cuts"].flatten().to_numpy().reshape(len(chunk), match.max_edits)
+    if cuts is not None:
         bounds = np.column_stack((np.zeros_like(length), cuts[owners], length))
         start, end = (bounds[np.arange(len(owners)), at] for at in (number, number + 1))
     first = pairs.starts[owners] + shift[kinds] + start

@@ -1,8 +1,9 @@
-"""Closing warehouse days under a watermark, and alerts for orders that miss their deadline."""
+"""Closing days under a watermark, and alerts for orders that miss their deadline."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.shops import CANCELLED, add_file, event, order, values
 from tests.streams import crashing_after_publishing, running
 from tillwork.reports.fulfilment.warehouse import overdue_orders, warehouse_throughput
-from tillwork.streaming.day_close import CLOSED_DAYS, stream_day_close
+from tillwork.streaming.day_close import CLOSED_DAYS, stream_day_close, stream_sales_close
 from tillwork.streaming.overdue import (
     OVERDUE_NOTICES,
     OVERDUE_ORDERS,
@@ -95,6 +96,28 @@ def test_a_wrong_clock_can_be_kept_from_closing_the_open_days(spark, shop):
     assert values(days) == [("2017-11-01", 2, 0, 1, 1), ("2999-01-01", 1, 1, 0, 0)]
 
 
+def test_a_sales_day_counts_a_repeated_header_once_and_sums_back_dated_ones_apart(spark, shop, out):
+    def sale(doc_id: int, day: int, **columns: object) -> dict:
+        return order(doc_id, doc_date=f"2017-11-{day:02}", total=doc_id, **columns)
+
+    source = shop(doc_headers=[sale(1, 1), sale(1, 1), sale(2, 3), sale(3, 1, **CANCELLED)])
+    assert stream_sales_close(spark, source, out).isEmpty()
+    add_file(source, "doc_headers", [sale(1, 1), sale(4, 1), sale(5, 5)])
+    assert values(stream_sales_close(spark, source, out)) == [("2017-11-01", 500, 7, 2, 5, False)]
+
+    add_file(source, "doc_headers", [sale(6, 1), sale(7, 2), sale(8, 3), sale(2, 3)])
+    with crashing_after_publishing():
+        stream_sales_close(spark, source, out)
+    closed = stream_sales_close(spark, source, out, end_of_input=True)
+    assert values(closed, "doc_date", "late", "documents", "total") == [
+        ("2017-11-01", False, 2, 5),
+        ("2017-11-01", True, 1, 6),
+        ("2017-11-02", True, 1, 7),
+        ("2017-11-03", False, 2, 10),
+        ("2017-11-05", False, 1, 5),
+    ]
+
+
 def test_which_orders_miss_their_deadline(spark, shop):
     source = shop(
         order_events=[
@@ -141,3 +164,11 @@ def test_the_clock_alone_raises_an_alert_and_a_late_event_withdraws_it(spark, sh
     ]
     with pytest.raises(StreamingQueryException, match="another deadline"):
         stream_overdue_orders(spark, source, out, deadline_hours=24)
+
+
+def test_the_wall_clock_can_take_the_place_of_a_business_time(spark, shop, out):
+    source = shop(order_events=[event(1, "I", "2020-01-01"), event(2, "I", "2999-01-01")])
+    overdue = partial(stream_overdue_orders, spark, source, out, wall_clock=True)
+    assert values(overdue(), "order_number") == [(1,)]
+    add_file(source, "order_events", [event(3, "I", "2020-01-01")])
+    assert values(overdue(), "order_number") == [(1,), (3,)]

@@ -5,6 +5,6 @@ carries on where it stopped. Without an ``interval`` it works off what has arriv
 table; with one, such as ``"1 minute"``, it runs until it is stopped.
 
 Documents are back-dated and events arrive weeks late, and all of them must count. So state is kept
-per key for good, in RocksDB or in tables beside the result. Only the day close has a watermark: it
-forgets what it has closed, and counts what comes too late.
+per key for good, in RocksDB or in tables beside the result. Only the day closes have a watermark:
+they forget what they have closed, and count what comes too late.
 """

@@ -29,3 +29,9 @@ class Clock:
         """A stream of the times, ``now``, to which the clock was advanced."""
         lines = self._spark.readStream.text(f"{self._folder.uri}/*.txt")
         return lines.select(F.col("value").cast("timestamp_ntz").alias("now"))
+
+
+def batch_times(spark: SparkSession) -> DataFrame:
+    """A stream that starts a batch at every trigger, with that batch's local time as ``now``."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return ticks.load().select(F.localtimestamp().alias("now"))

@@ -1,15 +1,18 @@
-"""Closing each warehouse day once, on an endless stream of order events, with bounded state.
+"""Closing each day once, on an endless stream and with bounded state.
 
-Events gather in one-day windows under a watermark. When it passes the end of a day, Spark emits the
-day's work and forgets it. Spark would then drop that day's stragglers in silence, so the events
-also pass by the windows, and those of a closed day are counted as late.
+Rows gather in one-day windows under a watermark. When it passes the end of a day, Spark emits the
+day and forgets it. Spark would then drop that day's stragglers in silence, so the rows also pass by
+the windows, and those of a closed day are counted as late. Days before 1970 count as closed from
+the start. With ``end_of_input``, the days still open are closed for good when the stream ends.
 
-Headers are looked up only for the documents that are emitted or late. That spares every batch a
-scan of all headers, and gives a header until the close to arrive.
+One wrong clock could close days that have not begun. Rows dated more than ``max_hours_ahead`` after
+their own arrival are therefore set aside with the late ones, and close nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.columns import first_label, or_zero
 from tillwork.functions.dates import day_of
-from tillwork.model.documents import live_documents
+from tillwork.functions.money import amount_sums
+from tillwork.model.documents import is_live, live_documents
 from tillwork.model.order_flow import INVOICED, PRINTED, is_event, is_main_flow
 from tillwork.operators.joins import join_scattered
 from tillwork.reports.fulfilment.warehouse import WORK_KEY, warehouse_work
@@ -27,18 +31,21 @@ from tillwork.sources.releases import OutDir
 from tillwork.sources.tables import Source, Tables, open_tables
 from tillwork.streaming.clock import Clock
 from tillwork.streaming.live_table import Batch, Changes, LiveTable
+from tillwork.streaming.revisions import SALES_KEY
 
 ALLOWED_LATENESS_HOURS = 48
+ALLOWED_BACKDATING_DAYS = 2
 
 CLOSED_DAYS = LiveTable(
     "live_closed_days", ("day",), "day date, events bigint, printed bigint, invoiced bigint"
 )
-LATE_EVENTS = LiveTable(
-    "live_late_events", ("day",), "day date, late_events bigint", beside=CLOSED_DAYS
-)
+LATE_EVENTS = LiveTable("live_late_events", ("day",), "day date, events bigint", beside=CLOSED_DAYS)
+
+_SALES = "doc_date date, op int, seller_code int, documents bigint, total decimal(28,2)"
+CLOSED_SALES = LiveTable("live_closed_sales", SALES_KEY, _SALES)
+LATE_SALES = LiveTable("live_late_sales", SALES_KEY, _SALES, beside=CLOSED_SALES)
 
 _PIECE = (*WORK_KEY, "is_main_flow")
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _HOUR, _DAY = 3600, 86400
 
 
@@ -55,99 +62,182 @@ def stream_day_close(
     """Each day's distinct documents printed and invoiced, written once, and its late events.
 
     A day closes after an event dated ``lateness_hours`` past its end has arrived. ``events`` counts
-    all of its events, repeats included, and ``late_events`` those that came after the close. Days
-    before 1970 count as closed from the start. With ``end_of_input``, the days still open are
-    closed when the stream ends, for good.
+    all of its events, repeats included, and ``late_events`` those that came after the close.
 
-    One wrong clock could close days that have not begun. Events dated more than ``max_hours_ahead``
-    after their own arrival are therefore set aside with the late ones, and close nothing.
+    Headers are looked up only for the documents that are emitted or late. That spares every batch a
+    scan of all headers, and gives a header until the close to arrive.
     """
-    tables, out_dir = open_tables(spark, source), output_folder(spark, out_dir).uri
-    clock, lateness = Clock(spark, CLOSED_DAYS, out_dir), lateness_hours * _HOUR
-    events = tables.stream("order_events", files_per_batch)
-    events = events.where(is_event(PRINTED, INVOICED)).dropna(subset=["doc_id", "event_at"])
-    is_ahead = F.lit(False)
-    if max_hours_ahead is not None:
-        is_ahead = F.col("event_at") > F.localtimestamp() + timedelta(hours=max_hours_ahead)
-    events = events.withColumns(
-        {
-            "day": day_of("event_at"),
-            "is_main_flow": is_main_flow(),
-            "stage": first_label({"ahead": is_ahead}, "arrived"),
-        }
+    tables = open_tables(spark, source)
+    close = _DayClose(spark, CLOSED_DAYS, output_folder(spark, out_dir).uri, lateness_hours)
+    events = (
+        tables.stream("order_events", files_per_batch)
+        .where(is_event(PRINTED, INVOICED))
+        .dropna(subset=["doc_id", "event_at"])
+        .withColumns({"day": day_of("event_at"), "is_main_flow": is_main_flow()})
+        .select(*_PIECE, F.lit(1).alias("events"), *_timed("event_at", max_hours_ahead))
     )
+    days = _by_day(close.watermarked(events), _PIECE, F.sum("events").alias("events"))
+    close.run(days, events, interval, end_of_input, partial(_closed_work, tables))
 
-    timed = events.where(F.col("stage") == "arrived").select(*_PIECE, _seconds("event_at"))
-    ending = clock.readings().select((_seconds("now") + 1 + lateness).alias("seconds"))
-    closing = (
-        _with_day_markers(timed.unionByName(ending, allowMissingColumns=True), lateness)
-        .withWatermark("time", f"{lateness_hours} hours")
-        .groupBy(F.window("time", "1 day"), *_PIECE)
-        .agg(F.count("*").alias("events"))
-        .withColumns({"stage": F.lit("closed"), "end": F.unix_seconds("window.end")})
-        .drop("window")
-    )
-    passing = events.select(*_PIECE, F.lit(1).alias("events"), "stage")
-    stream = closing.unionByName(passing, allowMissingColumns=True)
-
-    CLOSED_DAYS.follow(stream, out_dir, interval, partial(_closed, tables), "append")
-    if end_of_input:
-        clock.advance(datetime.max)
-        CLOSED_DAYS.follow(stream, out_dir, None, partial(_closed, tables), "append")
-    days = CLOSED_DAYS.read(spark, out_dir).join(LATE_EVENTS.read(spark, out_dir), "day", "full")
-    return days.select(
+    late = LATE_EVENTS.read(spark, close.out_dir).withColumnRenamed("events", "late_events")
+    return late.join(CLOSED_DAYS.read(spark, close.out_dir), "day", "full").select(
         "day",
         (or_zero("events") + or_zero("late_events")).alias("events"),
         *map(or_zero, ("late_events", "printed", "invoiced")),
     )
 
 
+def stream_sales_close(
+    spark: SparkSession,
+    source: Source,
+    out_dir: OutDir = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    backdating_days: int = ALLOWED_BACKDATING_DAYS,
+    max_hours_ahead: int | None = None,
+    end_of_input: bool = False,
+) -> DataFrame:
+    """Each day's live documents per operation and seller, written once, and those that came late.
+
+    A day closes after a document dated more than ``backdating_days`` later has arrived. Until then
+    a header that is delivered again counts once, as it first came; to follow edits, use
+    ``stream_sales_revisions``. Whatever comes for a closed day is summed in rows that are ``late``.
+    """
+    # A document is timed at the end of its day and the watermark trails at noon, so that it is too
+    # late for the search for repeats exactly when it is too late for its window.
+    hours = 24 * backdating_days + 12
+    close = _DayClose(spark, CLOSED_SALES, output_folder(spark, out_dir).uri, hours)
+    headers = (
+        open_tables(spark, source)
+        .stream("doc_headers", files_per_batch)
+        .where(is_live() & F.col("doc_date").isNotNull())
+        .select("doc_id", *SALES_KEY, "total", *_timed("doc_date", max_hours_ahead))
+        .withColumns({"documents": F.lit(1), "seconds": F.col("seconds") + _DAY - 1})
+    )
+    once = close.watermarked(headers).dropDuplicatesWithinWatermark(["doc_id", "seconds"])
+    days = _by_day(once, SALES_KEY, *_sales_totals())
+    close.run(days, headers, interval, end_of_input, _closed_sales)
+
+    on_time, late = (
+        table.read(spark, close.out_dir).withColumn("late", F.lit(table is LATE_SALES))
+        for table in (CLOSED_SALES, LATE_SALES)
+    )
+    return on_time.union(late)
+
+
+@dataclass(frozen=True)
+class _DayClose:
+    """What closing the days of a table takes, whatever it counts. Rows must be :func:`_timed`."""
+
+    spark: SparkSession
+    table: LiveTable
+    out_dir: str
+    lateness_hours: int
+
+    def watermarked(self, rows: DataFrame) -> DataFrame:
+        """The rows, each with an otherwise null companion in the last day that it lets close.
+
+        So a close always shows in the output, even that of a day on which nothing has happened yet.
+        """
+        lateness, is_companion = self.lateness_hours * _HOUR, F.col("is_companion")
+        ending = self._clock().readings().select((_seconds("now") + 1 + lateness).alias("seconds"))
+        own = rows.where(F.col("stage") == "arrived").drop("stage")
+        values = {name: F.when(~is_companion, F.col(name)) for name in own.columns}
+        values["seconds"] = F.col("seconds") - F.when(is_companion, lateness + _DAY).otherwise(0)
+        return (
+            own.unionByName(ending, allowMissingColumns=True)
+            .withColumn("is_companion", F.explode(F.lit([False, True])))
+            .withColumns(values)
+            .withColumn("time", F.timestamp_seconds("seconds"))
+            .withWatermark("time", f"{self.lateness_hours} hours")
+        )
+
+    def run(
+        self,
+        days: DataFrame,
+        rows: DataFrame,
+        interval: str | None,
+        end_of_input: bool,
+        changes: Callable[[Batch, DataFrame], Changes],
+    ) -> None:
+        """Hand ``changes`` the output of closing ``days`` as ``on_time``, and the late ``rows``."""
+
+        def changed_rows(batch: Batch) -> Changes:
+            closed_until, stage = int(batch.marks().get("closed_until", 0)), F.col("stage")
+            settled = batch.rows.where((stage != "arrived") | (F.col("seconds") < closed_until))
+            (last_end,) = batch.rows.agg(or_zero(F.max("end"))).first()
+            return {
+                **changes(batch, settled.withColumn("on_time", stage == "closed")),
+                **batch.marking(closed_until=max(closed_until, last_end)),
+            }
+
+        stream = days.unionByName(rows, allowMissingColumns=True)
+        self.table.follow(stream, self.out_dir, interval, changed_rows, "append")
+        if end_of_input:
+            self._clock().advance(datetime.max)
+            self.table.follow(stream, self.out_dir, None, changed_rows, "append")
+
+    def _clock(self) -> Clock:
+        return Clock(self.spark, self.table, self.out_dir)
+
+
 def _seconds(moment: str) -> Column:
     """A time without zone counted as if in UTC, so that windows end at its own midnight."""
-    return F.expr(f"timestampdiff(SECOND, {_EPOCH}, {moment})").alias("seconds")
+    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', to_timestamp_ntz({moment}))")
 
 
-def _with_day_markers(timed: DataFrame, lateness: int) -> DataFrame:
-    """Give every row a companion without a document, in the last day that the row lets close.
+def _timed(moment: str, max_hours_ahead: int | None) -> list[Column]:
+    """A row's ``seconds``, and its ``stage``: it has ``arrived``, or is dated too far ``ahead``."""
+    is_ahead = F.lit(False)
+    if max_hours_ahead is not None:
+        is_ahead = F.col(moment) > F.localtimestamp() + timedelta(hours=max_hours_ahead)
+    stage = first_label({"ahead": is_ahead}, "arrived")
+    return [_seconds(moment).alias("seconds"), stage.alias("stage")]
 
-    So a close always shows in the output, even that of a day on which nothing has happened yet.
-    """
-    is_marker = F.col("is_marker")
-    seconds = F.col("seconds") - F.when(is_marker, lateness + _DAY).otherwise(0)
-    return timed.withColumn("is_marker", F.explode(F.lit([False, True]))).select(
-        *(F.when(~is_marker, F.col(name)).alias(name) for name in _PIECE),
-        F.timestamp_seconds(seconds).alias("time"),
+
+def _by_day(watermarked: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    return (
+        watermarked.groupBy(F.window("time", "1 day"), *keys)
+        .agg(*totals)
+        .withColumns({"stage": F.lit("closed"), "end": F.unix_seconds("window.end")})
+        .drop("window")
     )
 
 
-def _closed(tables: Tables, batch: Batch) -> Changes:
-    """The figures of the days that close with this batch, and the new counts of late events."""
-    closed_until = int(batch.marks().get("closed_until", 0))
-    stage, is_closing = F.col("stage"), F.col("stage") == "closed"
-    is_late = F.unix_date("day") < closed_until // _DAY
-    pieces = batch.scratch.keep(
-        batch.rows.where(F.col("doc_id").isNotNull() & ((stage != "arrived") | is_late))
-        .groupBy(*_PIECE, is_closing.alias("on_time"))
-        .agg(F.sum("events").alias("events"))
-    )
+def _closed_work(tables: Tables, batch: Batch, settled: DataFrame) -> Changes:
+    events = F.sum("events").alias("events")
+    pieces = settled.dropna(subset="doc_id").groupBy(*_PIECE, "on_time").agg(events)
+    pieces = batch.scratch.keep(pieces)
+    if pieces.isEmpty():
+        return {}
     headers = live_documents(tables.reopened()).select("doc_id", "is_free")
     headers = join_scattered(headers, pieces.select("doc_id").distinct(), "doc_id", spread="doc_id")
     days = batch.scratch.keep(
         warehouse_work(headers, pieces)
         .groupBy(*WORK_KEY, "on_time")
-        .agg(F.sum("events").alias("events"))
+        .agg(events)
         .groupBy("day", "on_time")
         .agg(
-            F.sum("events").alias("events"),
+            events,
             F.count_if(is_event(PRINTED)).alias("printed"),
             F.count_if(is_event(INVOICED)).alias("invoiced"),
         )
     )
-    late = days.where("NOT on_time").select("day", F.col("events").alias("late_events"))
-    late = late.unionByName(batch.stored(LATE_EVENTS, late.select("day")))
-    (last_end,) = batch.rows.agg(or_zero(F.max("end"))).first()
-    return {
-        CLOSED_DAYS: days.where("on_time"),
-        LATE_EVENTS: late.groupBy("day").agg(F.sum("late_events").alias("late_events")),
-        **batch.marking(closed_until=max(closed_until, last_end)),
-    }
+    late = _with_earlier(batch, LATE_EVENTS, days.where("NOT on_time"), events)
+    return {CLOSED_DAYS: days.where("on_time"), LATE_EVENTS: late}
+
+
+def _closed_sales(batch: Batch, settled: DataFrame) -> Changes:
+    settled = settled.dropna(subset="documents")
+    late = _with_earlier(batch, LATE_SALES, settled.where("NOT on_time"), *_sales_totals())
+    return {CLOSED_SALES: settled.where("on_time"), LATE_SALES: late}
+
+
+def _sales_totals() -> list[Column]:
+    return [F.sum("documents").alias("documents"), *amount_sums("total")]
+
+
+def _with_earlier(batch: Batch, table: LiveTable, late: DataFrame, *totals: Column) -> DataFrame:
+    """Late rows added to those that a table already has for their days."""
+    earlier = batch.stored(table, late.select(table.keys[0]).distinct())
+    return late.select(*earlier.columns).union(earlier).groupBy(*table.keys).agg(*totals)

@@ -21,7 +21,7 @@ from tillwork.scope import DEFAULT_AS_OF
 from tillwork.sources.locations import output_folder
 from tillwork.sources.releases import OutDir
 from tillwork.sources.tables import Source, open_tables
-from tillwork.streaming.clock import Clock
+from tillwork.streaming.clock import Clock, batch_times
 from tillwork.streaming.live_table import Batch, Changes, LiveTable, id_ranges
 
 _TIMES = """order_number bigint, printed_at timestamp_ntz, due_at timestamp_ntz,
@@ -54,6 +54,7 @@ def stream_overdue_orders(
     files_per_batch: int | None = None,
     as_of: date = DEFAULT_AS_OF,
     deadline_hours: int = DEADLINE_HOURS,
+    wall_clock: bool = False,
 ) -> DataFrame:
     """The orders that were not posted or closed in time after their first print, from their events.
 
@@ -62,17 +63,20 @@ def stream_overdue_orders(
     event. The table ``live_overdue_notices`` has a row each time an alert is ``raised``, or
     ``withdrawn`` because a late event disproves it. The rules are those of the report
     ``overdue_orders``.
+
+    With ``wall_clock``, every batch instead takes the time at which it starts, in the session's
+    time zone. That choice cannot be changed for a folder.
     """
     out_dir = output_folder(spark, out_dir).uri
     events = open_tables(spark, source).stream("order_events", files_per_batch)
-    stream = order_deadlines(events, deadline_hours).unionByName(
-        Clock(spark, OVERDUE_ORDERS, out_dir).readings(), allowMissingColumns=True
-    )
+    times = batch_times(spark) if wall_clock else Clock(spark, OVERDUE_ORDERS, out_dir).readings()
+    stream = order_deadlines(events, deadline_hours).unionByName(times, allowMissingColumns=True)
     judge = partial(_judged, deadline_hours)
-    if files_per_batch:
-        # A backlog is worked off first, or its early files would raise alerts that later ones undo.
-        OVERDUE_ORDERS.follow(stream, out_dir, None, judge)
-    advance_clock(spark, out_dir, as_of)
+    if not wall_clock:
+        if files_per_batch:
+            # A backlog goes first, or its early files would raise alerts that later ones undo.
+            OVERDUE_ORDERS.follow(stream, out_dir, None, judge)
+        advance_clock(spark, out_dir, as_of)
     return OVERDUE_ORDERS.follow(stream, out_dir, interval, judge)
 
 

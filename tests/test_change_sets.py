@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.plan_guard import guarded_writes
 from tests.shops import (
     CANCELLED,
+    add_file,
     component,
     history,
     line,
@@ -21,6 +23,7 @@ from tests.shops import (
     same_rows,
     stock,
     values,
+    write_shop,
 )
 from tests.unruly_shop import write_unruly_shop
 from tillwork import Tables
@@ -33,7 +36,11 @@ from tillwork.maintenance.change_capture import (
 from tillwork.maintenance.datasets import load_document_tables
 from tillwork.maintenance.document_changes import apply_document_changes
 from tillwork.maintenance.reservations import reopen_orders
-from tillwork.maintenance.storefronts import flag_catalog_changes, propagate_change_set
+from tillwork.maintenance.storefronts import (
+    flag_catalog_changes,
+    propagate_change_set,
+    propagate_stock_changes,
+)
 from tillwork.operators.diffs import row_digest
 from tillwork.operators.joins import join_scattered
 from tillwork.sources.change_sets import ChangeSets, diffs_between
@@ -248,3 +255,57 @@ def test_the_jobs_own_changes_are_propagated_by_default(spark, shop, out):
         edit = shop(doc_headers=[order(doc_id)], doc_lines=[line(doc_id, 2, product_id)])
         apply_document_changes(spark, out, edit, out)
         assert values(propagate_change_set(spark, out, out_dir=out), "product_id") == expected
+
+
+def test_propagating_by_time_reads_each_file_once_and_misses_nothing(spark, tmp_path, out):
+    source = write_shop(
+        tmp_path / "a shop",
+        {
+            "doc_headers": [order(1, changed_at="2017-12-14"), order(3, changed_at="2017-12-12")],
+            "doc_lines": [line(1, 1, 1), line(2, 1, 2)],
+            "products": [product(n, **SYNCED) for n in (1, 2, 3, 20)],
+        },
+    )
+    assert values(propagate_stock_changes(spark, source, out), "product_id") == [(1,)]
+
+    # A late, back-dated header for old lines, a late line for an old header, and a new kit.
+    add_file(source, "doc_headers", [order(2, changed_at="2017-12-11")])
+    add_file(source, "doc_lines", [line(3, 1, 3)])
+    add_file(source, "kit_components", [component(20, 1, 1)])
+    assert values(propagate_stock_changes(spark, out, out), "product_id", "touched_at") == [
+        (2, "2017-12-11 00:00:00"),
+        (3, "2017-12-12 00:00:00"),
+        (20, "2017-12-14 00:00:00"),
+    ]
+
+    # Deliberately corrupted for the test, under their old size and time: reading them would fail.
+    for file in Path(source).glob("doc_lines.parquet/*"):
+        written = file.stat()
+        file.write_bytes(bytes(written.st_size))
+        os.utime(file, ns=(written.st_atime_ns, written.st_mtime_ns))
+    assert propagate_stock_changes(spark, out, out).isEmpty()
+
+
+def test_a_kit_counts_each_document_once_whichever_components_it_has(spark, shop, out, as_if_large):
+    random = Random(7)
+    kits = {kit: {1, *random.sample(range(1, 21), 3)} for kit in range(12, 21)}
+    lines = [
+        line(doc_id, line_no, random.choice([1, 1, None, random.randint(1, 20)]))
+        for doc_id in range(150)
+        for line_no in range(4)
+    ]
+    removed = random.sample(lines, 100)
+    new = shop(
+        doc_lines=[row for row in lines if row not in removed],
+        products=[product(n, **SYNCED) for n in range(1, 21)],
+        kit_components=[component(kit, n, 1) for kit, members in kits.items() for n in members],
+    )
+    diff_document_snapshots(spark, new, shop(doc_lines=lines), out)
+
+    def documents(rows: list[dict], touched: int) -> int:
+        members, changed = kits.get(touched, set()) | {touched}, {row["doc_id"] for row in removed}
+        return len({row["doc_id"] for row in rows if row["product_id"] in members} & changed)
+
+    found = values(propagate_change_set(spark, new, out), "product_id", "documents", "removals")
+    expected = [(n, documents(lines, n), documents(removed, n)) for n in range(1, 21)]
+    assert found == [row for row in expected if row[1]]

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.comparison import assert_matches_sql, connect
-from tests.shops import code, line, order, plan_of, same_rows, stock, values
+from tests.shops import add_file, code, line, order, plan_of, same_rows, stock, values
 from tillwork import Period, Scope, Tables
 from tillwork.maintenance import storefronts
 from tillwork.maintenance.datasets import load_document_tables
@@ -26,6 +26,7 @@ from tillwork.reports.purchasing.suppliers import supplier_best_sellers
 from tillwork.reports.sales.orders import sales_by_seller
 from tillwork.reports.sales.products import sales_by_product
 from tillwork.reports.tax.assessment import tax_debits_and_credits
+from tillwork.sources.cursors import FileCursor
 from tillwork.sources.databases import save_to_database
 
 MARCH = Scope(Period(date(2017, 3, 1), date(2017, 3, 31)))
@@ -140,11 +141,15 @@ def test_a_key_column_is_profiled_only_once(spark, sample):
         assert hot_key_hashes(lines, ["product_id"]) == hot != []
 
 
-def test_stock_changes_are_read_only_from_the_oldest_sync_on(spark, shop):
-    synced = [{"product_id": n, "sync": {"modified_at": f"2017-12-0{n}"}} for n in (3, 4)]
-    tables = Tables(spark, shop(products=synced, doc_headers=[order(1)], doc_lines=[line(1, 1, 3)]))
-    lines = storefronts._lines_since_sync(tables, tables["products"])
-    assert "GreaterThan(changed_at,2017-12-03" in scan_of("doc_headers", lines)
+@pytest.mark.usefixtures("without_broadcasts")
+def test_stock_changes_are_read_only_for_the_documents_of_new_files(spark, shop, out):
+    source = shop(doc_headers=[order(1)], doc_lines=[line(1, 1, 3), line(8, 1, 3)])
+    storefronts.propagate_stock_changes(spark, source, out)
+    add_file(source, "doc_headers", [order(8, changed_at="2017-12-01")])
+    tables = Tables(spark, out)
+    cursor = FileCursor(tables, storefronts.PROPAGATED_FILES, "doc_headers", "doc_lines")
+    touches = storefronts._own_touches(tables, cursor)
+    assert "GreaterThanOrEqual(doc_id,8)" in scan_of("doc_lines", touches)
 
 
 @pytest.mark.usefixtures("without_broadcasts")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import to_quantity
@@ -12,11 +12,11 @@ from tillwork.operators.checkpoints import materialize
 from tillwork.operators.diffs import apply_diff, diff_rows
 from tillwork.operators.joins import join_scattered
 from tillwork.operators.updates import update_rows
-from tillwork.sources.change_sets import HEADER_CHANGES, ChangeSets, as_change_set
+from tillwork.sources.change_sets import RECORDING, ChangeSets, as_change_set
 from tillwork.sources.layout import LAYOUT, layout_columns
 from tillwork.sources.releases import OutDir, Release, next_snapshot, publish
 from tillwork.sources.schemas import CHANGE_TABLES, DOCUMENT_KEYS, QUARANTINE
-from tillwork.sources.tables import Source, Tables, fold_letter_codes, open_tables, read_paths
+from tillwork.sources.tables import Source, Tables, fold_letter_codes, open_tables
 
 APPLIED_SETS = "applied_change_sets"
 
@@ -36,22 +36,24 @@ def diff_document_snapshots(
         for table, keys in DOCUMENT_KEYS.items()
     }
     with publish(spark, out_dir) as release:
+        if RECORDING in release.jobs:
+            raise ValueError(f"{out_dir} records the changes of its own jobs; publish to another")
         changes = as_change_set(diffs, release.name, "diff_document_snapshots", release.inherited)
         release.write_all({}, changes)
+    published = ChangeSets(Tables(spark, release.folder), [release.name])
 
-    def listed(table: str, value: str, **detail: str) -> DataFrame:
-        return read_paths(spark, release.paths()[CHANGE_TABLES[table]][-1:]).select(
+    def listed(table: str, value: str, line_no: Column, product_id: Column) -> DataFrame:
+        return published.rows(table).select(
             F.lit(table).alias("table_name"),
             "doc_id",
-            F.expr(detail.get("line_no", "NULL")).cast("int").alias("line_no"),
+            line_no.alias("line_no"),
             "action",
-            F.expr(detail.get("product_id", "NULL")).cast("bigint").alias("product_id"),
+            product_id.alias("product_id"),
             *(to_quantity(f"{side}.{value}").alias(f"{side}_value") for side in ("old", "new")),
         )
 
-    product_id = "coalesce(new, old).product_id"
-    lines = listed("doc_lines", "quantity", line_no="line_no", product_id=product_id)
-    return listed("doc_headers", "freight").union(lines)
+    lines = listed("doc_lines", "quantity", F.col("line_no"), F.coalesce("new", "old").product_id)
+    return listed("doc_headers", "freight", F.lit(None), F.lit(None)).union(lines)
 
 
 def record_document_changes(
@@ -64,12 +66,8 @@ def record_document_changes(
     """
     tables = open_tables(spark, source)
     tables.check(*DOCUMENT_KEYS)
-    is_recording = tables.published(HEADER_CHANGES) is not None
-    with next_snapshot(tables, out_dir, "record_document_changes") as release:
-        if not is_recording:
-            release.replaced |= {name: [] for name in CHANGE_TABLES.values()}
-    if is_recording:
-        return _row_counts(ChangeSets(tables))
+    with next_snapshot(tables, out_dir, RECORDING) as release:
+        release.replaced |= {name: tables.published(name) or [] for name in CHANGE_TABLES.values()}
     return _row_counts(ChangeSets(Tables(spark, release.folder)))
 
 

@@ -75,7 +75,8 @@ def merge_duplicate_partners(
     ``all_references`` to hand over their shipping records and authorships too, which otherwise
     still name the removed partner. Their subscription accounts, payments included, go with them
     unless ``keep_accounts`` is set, as in :func:`consolidate_subscriber_accounts`. Returns each
-    removed partner with the number of rows that moved.
+    removed partner with the number of rows that moved, and if there are any, publishes them as
+    ``merged_partners``.
     """
     tables = open_tables(spark, source)
     partners = tables.stored("partners")

@@ -12,10 +12,12 @@ from tillwork.functions.money import extended
 from tillwork.functions.text import folded
 from tillwork.maintenance.storefronts import (
     CATALOG_SYNC_TIMES,
-    flag_catalog_changes,
-    propagate_stock_changes,
+    flag_edits,
+    refresh_stock,
     renewed_sync_times,
     unsynced_edits,
+    with_flagged,
+    with_refreshed,
 )
 from tillwork.model.products import LISTED
 from tillwork.model.stock import with_own_availability
@@ -32,20 +34,21 @@ def publish_storefront_feeds(
 ) -> DataFrame:
     """Flag the changed products, write each store's update feed and clear the flags.
 
-    A store is told to ``withdraw`` a product that it no longer offers, to reload the whole
-    ``product`` if that was edited, and otherwise just its ``stock``. Every run adds to the table
-    ``storefront_feeds`` under the next ``feed_no``, in a folder for each store, so an update waits
-    until its store has fetched it. Feeds and flags are published together, which is why a restart
-    loses no update and sends none twice. Returns this run's updates.
+    It does the work of ``flag_catalog_changes`` and ``propagate_stock_changes``, and writes the
+    products once. A store is told to ``withdraw`` a product that it no longer offers, to reload the
+    whole ``product`` if that was edited, and otherwise just its ``stock``. Every run adds to the
+    table ``storefront_feeds`` under the next ``feed_no``, in a folder for each store, so an update
+    waits until its store has fetched it. Feeds and flags are published together, which is why a
+    restart loses no update and sends none twice. Returns this run's updates.
     """
     tables = open_tables(spark, source)
+    products = tables.stored("products")
     with next_snapshot(tables, out_dir, "publish_storefront_feeds") as release:
-        for job in (flag_catalog_changes, propagate_stock_changes):
-            job(spark, tables, out_dir=release.workspace())
-            tables = Tables(spark, release.workspace())
-        release.replaced |= tables.paths()
+        edited = materialize(unsynced_edits(tables).select("product_id", "edited_at", "sync"))
+        flagged, (refreshed, moved) = flag_edits(release, edited), refresh_stock(tables, release)
+        products = with_refreshed(with_flagged(products, flagged), refreshed)
 
-        due = tables["products"].where(_is_due())
+        due = products.where(_is_due()).withColumn("unit", folded("unit"))
         due = materialize(due.select("product_id", "unit", "is_active", "listings", "sync"))
         updates = materialize(_updates(with_own_availability(tables, due)))
         if due.isEmpty():
@@ -53,12 +56,16 @@ def publish_storefront_feeds(
 
         feed_no = len(set(map(dirname, tables.published(STOREFRONT_FEEDS) or []))) + 1
         feeds = updates.select(F.lit(feed_no).cast("bigint").alias("feed_no"), "*")
-        sent = unsynced_edits(tables).select("product_id", "edited_at", "sync.modified_at")
+        told = edited.join(moved, "product_id", "full").select(
+            "product_id",
+            F.coalesce("edited_at", "catalog_synced_at"),
+            F.coalesce("touched_at", "sync.modified_at"),
+        )
         release.divide(STOREFRONT_FEEDS, "store_code")
         release.write_all(
             replace={
-                "products": _with_flags_cleared(tables.stored("products")),
-                CATALOG_SYNC_TIMES: renewed_sync_times(tables, sent),
+                "products": _with_flags_cleared(products),
+                CATALOG_SYNC_TIMES: renewed_sync_times(tables, told),
             },
             append={STOREFRONT_FEEDS: feeds},
         )

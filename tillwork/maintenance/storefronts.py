@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import is_true
-from tillwork.model.documents import lines_of, lines_with
-from tillwork.model.stock import stock_touches, with_own_availability
+from tillwork.model.documents import LINE_KEY
+from tillwork.model.stock import (
+    own_touches,
+    stock_touches,
+    with_containing_kits,
+    with_own_availability,
+)
 from tillwork.operators.checkpoints import Scratch, materialize
 from tillwork.operators.diffs import DELETE, images
-from tillwork.operators.joins import join_many, join_scattered, join_selection, lookup
+from tillwork.operators.joins import join_many, join_scattered, lookup
 from tillwork.operators.updates import update_rows
 from tillwork.sources.change_sets import ChangeSets
-from tillwork.sources.releases import OutDir, next_snapshot
-from tillwork.sources.schemas import STORED_QUANTITY
+from tillwork.sources.cursors import FileCursor
+from tillwork.sources.releases import OutDir, Release, next_snapshot
+from tillwork.sources.schemas import DOCUMENT_KEYS, STORED_QUANTITY
 from tillwork.sources.tables import Source, Tables, open_tables
 
 # The kinds of catalog change that storefronts have to be told about.
@@ -25,7 +31,9 @@ STOREFRONT_CHANGES = ("IMAGE", "CROSS_SELL")
 # ``catalog_synced_at``, for as long as the product's own time stays at ``moved_to``.
 CATALOG_SYNC_TIMES = "catalog_sync_times"
 
+# How far the two ways of propagating stock changes have come.
 PROPAGATED_SETS = "propagated_change_sets"
+PROPAGATED_FILES, LAST_TOUCHES = "propagated_files", "last_stock_touches"
 
 
 def is_unsynced(moment: str, since: str = "sync.modified_at") -> Column:
@@ -95,17 +103,10 @@ def touched_stock(tables: Tables, sets: ChangeSets, scratch: Scratch) -> DataFra
     for side in ("old", "new"):
         imaged = images(changes, side, (F.col("action") == DELETE).alias("removed"))
         lines = lines.unionByName(imaged.select(*lines.columns))
-    direct = scratch.keep(lines.dropna(subset="product_id").distinct())
+    direct = lines.dropna(subset="product_id").groupBy("product_id", "doc_id")
+    direct = scratch.keep(direct.agg(F.bool_or("removed").alias("removed")))
 
-    kits = tables["kit_components"].select(F.col("component_id").alias("product_id"), "kit_id")
-    in_kits = join_many(direct, kits, "product_id", spread=("doc_id", "kit_id"))
-    touches = scratch.keep(
-        direct.unionByName(in_kits.drop("product_id").withColumnRenamed("kit_id", "product_id"))
-        .groupBy("product_id", "doc_id")
-        .agg(F.bool_or("removed").alias("removed"))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("documents"), F.count_if("removed").alias("removals"))
-    )
+    touches = scratch.keep(_touching_documents(tables, direct, scratch))
     shown = tables["products"].where(shows_stock() & F.col("sync").isNotNull())
     shown = shown.select("product_id", "unit", F.col("sync.available").alias("old_available"))
     shown = scratch.keep(join_scattered(shown, touches, "product_id", spread="product_id"))
@@ -143,24 +144,17 @@ def propagate_stock_changes(
 ) -> DataFrame:
     """Refresh the availability of products and kits whose documents changed since their sync.
 
-    Returns those products with the time of the change and their old and new availability.
+    Returns those products with the time of the change and their old and new availability. The job
+    keeps when each product was last touched, and which files that comes from. Run on its own
+    output, it therefore reads only the documents of new files, back-dated or not.
     """
     tables = open_tables(spark, source)
     products = tables.stored("products")
-    shown = tables["products"].where(shows_stock() & F.col("sync").isNotNull())
-    touches = stock_touches(tables, _lines_since_sync(tables, shown))
-    stale = shown.select("product_id", "unit", "sync").join(touches, "product_id")
-    stale = materialize(with_catalog_sync_time(tables, stale.where(is_unsynced("touched_at"))))
-    refreshed = with_own_availability(tables, stale).select(
-        "product_id", "touched_at", F.col("sync.available").alias("old_available"), "available"
-    )
-    moved = stale.select("product_id", "catalog_synced_at", "touched_at")
-    times = renewed_sync_times(tables, moved)
-    sync = _restocked().withField("modified_at", F.col("change.touched_at"))
     with next_snapshot(tables, out_dir, "propagate_stock_changes") as release:
-        refreshed = release.write("refreshed_availability", refreshed)
-        products = update_rows(products, refreshed, "product_id", {"sync": sync})
-        release.write_all({"products": products, CATALOG_SYNC_TIMES: times})
+        refreshed, moved = refresh_stock(tables, release)
+        if not refreshed.isEmpty():
+            products, times = with_refreshed(products, refreshed), renewed_sync_times(tables, moved)
+            release.write_all({"products": products, CATALOG_SYNC_TIMES: times})
     return refreshed
 
 
@@ -172,16 +166,44 @@ def flag_catalog_changes(spark: SparkSession, source: Source, out_dir: OutDir =
     """
     tables = open_tables(spark, source)
     products = tables.stored("products")
-    flagged = unsynced_edits(tables).where(~is_true("sync.product_dirty"))
-    sync = F.col("sync").withField("product_dirty", F.lit(True))
     with next_snapshot(tables, out_dir, "flag_catalog_changes") as release:
-        flagged = release.write(
-            "flagged_catalog_changes", flagged.select("product_id", "edited_at")
-        )
-        release.write("products", update_rows(products, flagged, "product_id", {"sync": sync}))
+        flagged = flag_edits(release, unsynced_edits(tables))
+        if not flagged.isEmpty():
+            release.write("products", with_flagged(products, flagged))
     return flagged
 
 
+def refresh_stock(tables: Tables, release: Release) -> tuple[DataFrame, DataFrame]:
+    """Write ``refreshed_availability``. Returns it, and its rows for :func:`renewed_sync_times`."""
+    cursor = FileCursor(tables, PROPAGATED_FILES, *DOCUMENT_KEYS)
+    progress = {LAST_TOUCHES: _own_touches(tables, cursor)} | cursor.advanced()
+    touches = stock_touches(tables, release.write_all(progress)[LAST_TOUCHES])
+    stale = tables["products"].where(shows_stock()).select("product_id", "unit", "sync")
+    stale = stale.join(touches, "product_id").where(is_unsynced("touched_at"))
+    stale = materialize(with_catalog_sync_time(tables, stale))
+    refreshed = with_own_availability(tables, stale).select(
+        "product_id", "touched_at", F.col("sync.available").alias("old_available"), "available"
+    )
+    moved = stale.select("product_id", "catalog_synced_at", "touched_at")
+    return release.write("refreshed_availability", refreshed), moved
+
+
+def flag_edits(release: Release, edited: DataFrame) -> DataFrame:
+    """Write ``flagged_catalog_changes``: those :func:`unsynced_edits` that are not flagged yet."""
+    unflagged = edited.where(~is_true("sync.product_dirty"))
+    return release.write("flagged_catalog_changes", unflagged.select("product_id", "edited_at"))
+
+
+def with_refreshed(products: DataFrame, refreshed: DataFrame) -> DataFrame:
+    sync = _restocked().withField("modified_at", F.col("change.touched_at"))
+    return update_rows(products, refreshed, "product_id", {"sync": sync})
+
+
+def with_flagged(products: DataFrame, flagged: DataFrame) -> DataFrame:
+    sync = F.col("sync").withField("product_dirty", F.lit(True))
+    return update_rows(products, flagged, "product_id", {"sync": sync})
+
+
 def _restocked() -> Column:
     """A product's ``sync`` with the availability of its ``change``, flagged for sending."""
     return (
@@ -191,26 +213,52 @@ def _restocked() -> Column:
     )
 
 
-def _lines_since_sync(tables: Tables, shown: DataFrame) -> DataFrame:
-    """The lines, with their header's ``changed_at``, that can be news for one of these products.
+def _touching_documents(tables: Tables, direct: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per product or kit, the distinct ``documents`` and ``removals`` of itself and its components.
 
-    Headers are read only from the oldest sync on. Products that were never synced need their whole
-    history, which is looked up from the side of their lines.
+    A best seller is on a large share of the documents and in a large share of the kits, and those
+    must not be paired. So a kit starts from the counts of its ``busiest`` member, and goes through
+    the documents of the others only, for what they add.
     """
-    last_sync = F.col("sync.modified_at")
-    oldest, never_synced = shown.agg(
-        F.min(last_sync).cast("string"), F.bool_or(last_sync.isNull())
-    ).first()
-    recent = tables["doc_headers"].where(F.col("changed_at") > F.lit(oldest).cast("timestamp_ntz"))
-    lines = lines_of(tables, recent, "changed_at").select("product_id", "changed_at")
-    if not never_synced:
-        return lines
-
-    new = shown.where(last_sync.isNull()).select("product_id")
-    kits = tables["kit_components"].join(new.toDF("kit_id"), "kit_id", "left_semi")
-    own = lines_with(tables, new.union(kits.select("component_id")).distinct())
-    own = materialize(own.select("doc_id", "product_id"))
-    headers = tables["doc_headers"].select("doc_id", "changed_at")
-    headers = join_selection(headers, own.select("doc_id").distinct(), "doc_id", spread="doc_id")
-    history = lookup(own, headers, "doc_id", "inner", spread="product_id")
-    return lines.unionByName(history.drop("doc_id"))
+    counts = direct.groupBy("product_id").agg(
+        F.count("*").alias("documents"), F.count_if("removed").alias("removals")
+    )
+    members = with_containing_kits(tables, counts.withColumn("member", F.col("product_id")))
+    members = scratch.keep(members.withColumnRenamed("product_id", "touched"))
+    busiest = members.groupBy("touched").agg(
+        F.max(F.struct("documents", "removals", "member")).alias("busiest")
+    )
+    others = lookup(members, busiest, "touched", spread="member").where("member != busiest.member")
+    others = others.select("touched", "busiest.member", F.col("member").alias("product_id"))
+
+    is_new, was_removed = F.col("of_busiest").isNull(), is_true("of_busiest")
+    added = (
+        join_many(direct, scratch.keep(others), "product_id", spread=("doc_id", "touched"))
+        .groupBy("touched", "member", "doc_id")
+        .agg(F.bool_or("removed").alias("removed"))
+        .join(direct.toDF("member", "doc_id", "of_busiest"), ["member", "doc_id"], "left")
+        .select("touched", is_new.cast("int"), (F.col("removed") & ~was_removed).cast("int"))
+    )
+    return (
+        busiest.select("touched", "busiest.documents", "busiest.removals")
+        .union(added)
+        .groupBy(F.col("touched").alias("product_id"))
+        .agg(*(F.sum(name).alias(name) for name in ("documents", "removals")))
+    )
+
+
+def _own_touches(tables: Tables, cursor: FileCursor) -> DataFrame:
+    """The next ``LAST_TOUCHES``: what is on record, and what the files not yet read add to it."""
+    headers, lines = map(cursor.new_rows, DOCUMENT_KEYS)
+    headers, lines = headers.select("doc_id", "changed_at"), lines.select(*LINE_KEY, "product_id")
+    if not cursor.has_started:
+        return own_touches(lookup(lines, headers, "doc_id", "inner", spread="line_no"))
+
+    # A header and its lines may arrive apart, so either is looked up for the other.
+    ids = materialize(headers.select("doc_id").union(lines.select("doc_id")).distinct())
+    headers = cursor.all_rows("doc_headers").select(*headers.columns)
+    headers = materialize(join_scattered(headers, ids, "doc_id", spread="doc_id"))
+    if headers.isEmpty():
+        return tables[LAST_TOUCHES]
+    lines = join_scattered(cursor.all_rows("doc_lines"), headers, "doc_id", spread="line_no")
+    return own_touches(lines.select("product_id", "changed_at").union(tables[LAST_TOUCHES]))

@@ -129,18 +129,19 @@ def reservations(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
-def stock_touches(tables: Tables, lines: DataFrame) -> DataFrame:
-    """Per product, ``touched_at``: the last ``changed_at`` of a line of it or of a component.
-
-    Lines are reduced to one row per product first, so a popular component meets its kits only once.
-    """
-    direct = (
+def own_touches(lines: DataFrame) -> DataFrame:
+    """Per product, ``touched_at``: the last ``changed_at`` of a line of it."""
+    return (
         lines.dropna(subset=["product_id", "changed_at"])
         .groupBy("product_id")
         .agg(F.max("changed_at").alias("touched_at"))
     )
+
+
+def stock_touches(tables: Tables, own: DataFrame) -> DataFrame:
+    """From :func:`own_touches`, when each product or any of its components was last touched."""
     return (
-        with_containing_kits(tables, direct)
+        with_containing_kits(tables, own)
         .groupBy("product_id")
         .agg(F.max("touched_at").alias("touched_at"))
     )

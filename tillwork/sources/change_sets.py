@@ -21,6 +21,9 @@ Paths = Mapping[str, list[str]]
 
 HEADER_CHANGES = CHANGE_TABLES["doc_headers"]
 
+# Once this job has run on some tables, all later ones publish their changes.
+RECORDING = "record_document_changes"
+
 
 class ChangeSets:
     """Some or all of the change sets in a source."""

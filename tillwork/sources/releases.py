@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.diffs import row_digest
-from tillwork.sources.change_sets import HEADER_CHANGES, as_change_set, diffs_between
+from tillwork.sources.change_sets import HEADER_CHANGES, RECORDING, as_change_set, diffs_between
 from tillwork.sources.layout import LAYOUT, SECTION, is_landed, month_folders, section_folders
 from tillwork.sources.locations import Location, OwnFolder, output_folder
 from tillwork.sources.manifests import Manifest, read_manifest, write_manifest
@@ -192,8 +192,7 @@ def next_snapshot(
             {name: rows for name, rows in tables.frames.items() if name not in release.replaced}
         )
         # A job that is made of other jobs has taken over their change sets already.
-        recorded = tables.published(HEADER_CHANGES)
-        if recorded is not None and recorded == release.paths()[HEADER_CHANGES]:
+        if RECORDING in tables.jobs and paths[HEADER_CHANGES] == release.paths()[HEADER_CHANGES]:
             if diffs := diffs_between(tables.spark, paths, release.paths()):
                 release.write_all({}, as_change_set(diffs, release.name, job, paths))
 

@@ -13,7 +13,7 @@ from tillwork.maintenance.storefronts import (
     storefront_edits,
     with_catalog_sync_time,
 )
-from tillwork.model.stock import stock_touches, with_own_availability
+from tillwork.model.stock import own_touches, stock_touches, with_own_availability
 from tillwork.operators.joins import join_scattered
 from tillwork.sources.releases import OutDir
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -65,7 +65,8 @@ def _changed_products(tables: Tables, batch: Batch) -> DataFrame:
     )
     headers = _changed_headers(tables, batch)
     lines = join_scattered(tables["doc_lines"], headers, "doc_id", spread="line_no")
-    touched = batch.scratch.keep(stock_touches(tables, lines).join(edits, "product_id", "full"))
+    touches = stock_touches(tables, own_touches(lines))
+    touched = batch.scratch.keep(touches.join(edits, "product_id", "full"))
     products = tables["products"].select("product_id", "unit", "may_go_negative", "sync")
     products = join_scattered(products, touched, "product_id", spread="product_id")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.money import to_amount
 from tillwork.maintenance.storefronts import touched_stock
 from tillwork.operators.diffs import DELETE, INSERT, UPDATE
-from tillwork.sources.change_sets import HEADER_CHANGES, ChangeSets
+from tillwork.sources.change_sets import HEADER_CHANGES, RECORDING, ChangeSets
 from tillwork.sources.releases import OutDir
 from tillwork.sources.schemas import DOCUMENT_KEYS, SCHEMAS
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -127,7 +127,7 @@ def _follow(
     changes: Callable[[Batch, Tables, ChangeSets], Changes],
 ) -> DataFrame:
     """Hand each change set to a table once and in order, in whatever order manifests are listed."""
-    if tables.published(HEADER_CHANGES) is None:
+    if RECORDING not in tables.jobs:
         raise ValueError("this source publishes no changes; record_document_changes starts that")
 
     def changed_rows(batch: Batch) -> Changes:

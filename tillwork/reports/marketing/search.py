@@ -106,7 +106,7 @@ def _records(tables: Tables, fields: Iterable[str]) -> DataFrame:
     def of_field(field: str) -> DataFrame:
         table, key, columns = SEARCHED[field]
         texts = F.array_compact(F.array(*map(F.upper, columns)))
-        return tables[table].select(F.lit(field), key, texts).where(F.size(texts) > 0)
+        return tables[table].dropna(how="all", subset=columns).select(F.lit(field), key, texts)
 
     nothing = tables.spark.range(0).selectExpr("''", "id", "array('')")
     records = reduce(DataFrame.union, map(of_field, fields), nothing)

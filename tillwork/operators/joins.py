@@ -27,8 +27,8 @@ from tillwork.operators.sizing import (
 _SLICES_PER_PARTITION = 4
 
 # Scattered ids are gathered into blocks of this many bits. Up to so many blocks are looked at, and
-# joined into at most so many ranges for the scan.
-_BLOCK_BITS, _MAX_BLOCKS, _MAX_RANGES = 16, 4096, 64
+# joined into at most so many ranges, since the scan tests each of its rows against all of those.
+_BLOCK_BITS, _MAX_BLOCKS, _MAX_RANGES = 16, 4096, 16
 
 
 def lookup(

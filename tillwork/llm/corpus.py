@@ -66,7 +66,10 @@ def with_texts(rows: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def map_chunks(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str | StructType
+    rows: DataFrame,
+    step: Callable[[pa.RecordBatch], Columns],
+    schema: str | StructType,
+    chunk_bytes: int = _CHUNK_BYTES,
 ) -> DataFrame:
     """Turn chunks of rows into any number of rows. A ``text`` arrives as bytes, never null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -74,7 +77,7 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch):
+            for chunk in _chunks(batch, chunk_bytes):
                 yield pa.RecordBatch.from_pydict(step(chunk), arrow_schema)
 
     if "text" in rows.columns:
@@ -157,11 +160,11 @@ def _text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _chunks(batch: pa.RecordBatch, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     if "text" in batch.schema.names:
         sizes = pc.binary_length(batch["text"]).to_numpy()
     else:
         sizes = np.full(len(batch), batch.nbytes // max(len(batch), 1))
-    firsts = np.flatnonzero(run_starts(np.cumsum(sizes) // _CHUNK_BYTES))
+    firsts = np.flatnonzero(run_starts(np.cumsum(sizes) // chunk_bytes))
     for start, end in pairwise([*firsts.tolist(), len(batch)]):
         yield batch[start:end]

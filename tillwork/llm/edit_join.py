@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tillwork.llm.arrays import from_lists, offsets_of
 from tillwork.llm.corpus import Columns, hashed, map_chunks
 from tillwork.llm.edit_distance import bounded_edit_distance
-from tillwork.llm.words import GOLDEN, mix
+from tillwork.llm.words import GOLDEN
 from tillwork.operators.checkpoints import Scratch
 from tillwork.operators.joins import lookup
 
@@ -48,6 +48,9 @@ _TILE_GROWTH = 16
 # All lines meet with one signature each. A tile can afford more, which rank its candidates better.
 _TILE_SIGNATURES = 8
 
+# Keys take eight bytes for every character, so only small chunks of lines stay in the cache.
+_KEY_CHUNK_BYTES = 2**17
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -165,7 +168,7 @@ def _meetings(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame
     def keys(substrings: list[Substring]) -> DataFrame:
         step = partial(_segment_keys, match, substrings)
         schema = "segment bigint, node bigint, signature bigint"
-        return map_chunks(lines, step, schema)
+        return map_chunks(lines, step, schema, _KEY_CHUNK_BYTES)
 
     entries = scratch.keep(keys(match.segments()))
     marks = entries.groupBy("segment").count().where(F.col("count") > _CROWD).select("segment")
@@ -279,13 +282,18 @@ class _CharacterPairs:
         self.starts = offsets_of(self.lengths + 1)[:-1]
         encoded = "\n".join(["", *lines, ""]).encode("utf-32-le")
         self.characters = np.frombuffer(encoded, np.uint32)
-        self.hashes = mix(np.ndarray(len(self.characters) - 1, "<u8", encoded, strides=(4,)))
+        # Every character passes through here, so the scrambling is short and done in place.
+        self.hashes = np.ndarray(len(self.characters) - 1, "<u8", encoded, strides=(4,)) * GOLDEN
+        halves = self.hashes.view(np.uint32)
+        halves[::2] ^= halves[1::2]
+        self.hashes *= GOLDEN
 
     def signatures(self, count: int) -> np.ndarray:
         """``count`` rows of 64 bits per line, in each of which a pair of characters flips one."""
-        bits = (1 << (self.hashes.view(np.int64) >> 6 * row & 63) for row in range(count))
+        octets = self.hashes.view(np.uint8).reshape(-1, 8)
+        bits = (np.left_shift(1, octets[:, 7 - row] & 63, dtype=np.int64) for row in range(count))
         return np.array([np.bitwise_xor.reduceat(row, self.starts) for row in bits])
 
 
 def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in texts.to_numpy(False)]

@@ -7,6 +7,9 @@ document is then told which of its lines stay.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +74,9 @@ def _cleaned(documents: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE))
+    """Trimming goes through every character, so it is spared the lines that do not need it."""
+    padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _WHITE_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
 
 
 def _first_occurrences(documents: DataFrame) -> DataFrame:

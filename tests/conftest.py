@@ -69,3 +69,9 @@ def configure(spark):
 def as_if_large(spark):
     with treated_as_large(spark):
         yield
+
+
+@pytest.fixture
+def two_partitions(configure):
+    """For tests of many short batches, in which every partition costs a state store and files."""
+    configure("spark.sql.shuffle.partitions", 2)

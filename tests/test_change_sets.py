@@ -46,6 +46,8 @@ from tillwork.operators.joins import join_scattered
 from tillwork.sources.change_sets import ChangeSets, diffs_between
 from tillwork.sources.schemas import DOCUMENT_KEYS
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 SYNCED = {"sync": {"available": 99, "modified_at": "2017-12-10"}}
 
 
@@ -171,6 +173,12 @@ def test_jobs_record_their_changes_only_once_asked_to(spark, shop, out):
     assert values(lines, "doc_id", "old.delivered", "new.delivered") == [(2, 1, 0)]
 
 
+def test_a_recording_folder_takes_no_change_set_from_outside(spark, shop, out):
+    record_document_changes(spark, shop(), out)
+    with pytest.raises(ValueError, match="records the changes of its own jobs"):
+        diff_document_snapshots(spark, shop(doc_headers=[order(1)]), shop(), out)
+
+
 def test_a_second_change_set_cannot_silently_undo_the_first(spark, shop, out):
     source, first, second = (shop(doc_headers=[order(n)]) for n in (1, 2, 3))
     apply_document_changes(spark, source, first, out)

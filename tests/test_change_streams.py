@@ -40,6 +40,8 @@ from tillwork.streaming.job_changes import (
 )
 from tillwork.streaming.revisions import stream_sales_revisions
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 FIGURES = ("doc_date", "op", "seller_code", "documents", "total")
 
 

@@ -20,6 +20,8 @@ from tillwork.streaming.overdue import (
     stream_overdue_orders,
 )
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 def work(doc_id: int, letter: str, day: int, time: str = "12:00", **columns: object) -> dict:
     return event(doc_id, letter, f"2017-11-{day:02} {time}", doc_id=doc_id, **columns)

@@ -146,7 +146,8 @@ def propagate_stock_changes(
 
     Returns those products with the time of the change and their old and new availability. The job
     keeps when each product was last touched, and which files that comes from. Run on its own
-    output, it therefore reads only the documents of new files, back-dated or not.
+    output, it therefore reads only the documents of new files, back-dated or not. A touch stays on
+    record if its document is later removed.
     """
     tables = open_tables(spark, source)
     products = tables.stored("products")

@@ -10,7 +10,7 @@ from tillwork.maintenance.datasets import with_layout
 from tillwork.maintenance.parts import rows_to_rewrite
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.diffs import apply_diff, diff_rows
-from tillwork.operators.joins import join_scattered
+from tillwork.operators.joins import join_scattered, shuffled_if_large
 from tillwork.operators.updates import update_rows
 from tillwork.sources.change_sets import RECORDING, ChangeSets, as_change_set
 from tillwork.sources.layout import LAYOUT, layout_columns
@@ -109,7 +109,7 @@ def _changed_parts(tables: Tables, release: Release, pending: ChangeSets) -> dic
     routes = materialize(ids.join(routes, "doc_id", "left"))
     moves = {name: F.col(f"change.{name}") for name in LAYOUT}
     lines = fold_letter_codes("doc_lines", lines)
-    lines = update_rows(lines, routes, "doc_id", moves, spread="line_no")
+    lines = update_rows(lines, shuffled_if_large(routes), "doc_id", moves, spread="line_no")
 
     has_header = F.col("destination").isNotNull()
     placed = {"doc_headers": headers, "doc_lines": lines.where(has_header)}

@@ -20,6 +20,8 @@ from tillwork.operators.sizing import (
     broadcast_limit,
     hot_key_hashes,
     is_small,
+    is_tiny,
+    proves_small,
     row_bytes,
     shuffle_partitions,
 )
@@ -52,15 +54,7 @@ def lookup(
     keys = as_names(on)
     if is_small(dimension):
         return facts.join(dimension, keys, how)
-    profile = facts if profile is None else profile
-    # Where unmatched facts are dropped, those without a key never reach the shuffle.
-    hot = hot_key_hashes(profile, keys, with_nulls=how in ("left", "left_anti"))
-    if not hot:
-        return facts.join(dimension, keys, how)
-    key_hash = _key_hash(facts, keys)
-    facts = _sliced(facts, key_hash, dealt=hot, spread=spread)
-    dimension = _sliced(dimension, key_hash, repeated=hot)
-    return facts.join(dimension, [*keys, "_slice"], how).drop("_slice")
+    return _salted_join(facts, dimension, keys, how, spread, profile)
 
 
 def join_many(
@@ -96,17 +90,22 @@ def join_selection(facts: DataFrame, selection: DataFrame, key: str, *, spread:
     Spark cannot tell how little a filter leaves, and would shuffle all the facts to find out. So
     the selection, which must be flat and cheap to compute, is measured first. Its range of keys
     goes to the scan of the facts: ids grow with time, so a report on one month skips the files of
-    the others. It is broadcast if it proves small enough, and joined by :func:`lookup` otherwise.
+    the others. It is broadcast if it proves small enough. Otherwise both sides are shuffled,
+    however small Spark takes them for, with hot keys dealt out as in :func:`lookup`.
     """
-    if is_small(facts):
+    if _needs_no_measuring(facts, selection):
         return facts.join(selection, key)
     lowest, highest, size = (
         selection.agg(F.min(key), F.max(key), or_zero(F.sum(row_bytes(selection)))).first()
     )
     facts = facts.where(F.col(key).between(lowest, highest))
-    if size <= broadcast_limit(facts.sparkSession):
+    limit = broadcast_limit(facts.sparkSession)
+    if size <= limit:
         return facts.join(F.broadcast(selection), key)
-    return lookup(facts, selection, key, "inner", spread=spread)
+    # Hashing spares the facts a sort but cannot spill, so each partition's share must be small.
+    can_hash = size <= limit * shuffle_partitions(facts.sparkSession)
+    selection = selection.hint("shuffle_hash" if can_hash else "merge")
+    return _salted_join(facts, selection, [key], "inner", spread)
 
 
 def join_scattered(facts: DataFrame, selection: DataFrame, key: str, *, spread: Names) -> DataFrame:
@@ -116,7 +115,7 @@ def join_scattered(facts: DataFrame, selection: DataFrame, key: str, *, spread:
     scan gets several ranges, which leave out the widest gaps between the keys.
     """
     if is_small(facts):
-        return facts.join(selection, key)
+        return join_selection(facts, selection, key, spread=spread)
     blocks = selection.dropna(subset=key).groupBy(F.shiftright(key, _BLOCK_BITS))
     blocks = sorted(row[1:] for row in blocks.agg(F.min(key), F.max(key)).take(_MAX_BLOCKS + 1))
     if 1 < len(blocks) <= _MAX_BLOCKS:
@@ -127,6 +126,35 @@ def join_scattered(facts: DataFrame, selection: DataFrame, key: str, *, spread:
     return join_selection(facts, selection, key, spread=spread)
 
 
+def shuffled_if_large(side: DataFrame) -> DataFrame:
+    """The flat right side of a join, kept from being broadcast unless it proves small."""
+    return side if proves_small(side) else side.hint("merge")
+
+
+def _needs_no_measuring(facts: DataFrame, selection: DataFrame) -> bool:
+    """The facts are too few to skip files, and the side that Spark would broadcast is tiny."""
+    return is_small(facts) and (is_tiny(selection) or is_tiny(facts))
+
+
+def _salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    how: str,
+    spread: Names,
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    profile = facts if profile is None else profile
+    # Where unmatched facts are dropped, those without a key never reach the shuffle.
+    hot = hot_key_hashes(profile, keys, with_nulls=how in ("left", "left_anti"))
+    if not hot:
+        return facts.join(dimension, keys, how)
+    key_hash = _key_hash(facts, keys)
+    facts = _sliced(facts, key_hash, dealt=hot, spread=spread)
+    dimension = _sliced(dimension, key_hash, repeated=hot)
+    return facts.join(dimension, [*keys, "_slice"], how).drop("_slice")
+
+
 def _key_hash(frame: DataFrame, keys: list[str]) -> Column:
     """The keys hashed in one frame's types, since equal values of other types hash differently."""
     types = dict(frame.dtypes)

@@ -15,6 +15,10 @@ PROFILED_SHARE = 0.01
 MIN_PROFILED_ROWS = 20
 MAX_HOT_KEYS = 1000
 
+# Spark estimates sizes from compressed files, and takes a few columns for a small share of those.
+# Rows in memory are easily ten times that, so only an estimate this far below a limit is trusted.
+_ESTIMATE_MARGIN = 32
+
 # Profiles by the plan and size of the key column. A stale one costs balance, never rows.
 _MAX_PROFILES = 256
 _profiles: dict[tuple, list[tuple[int | None, int]]] = {}
@@ -39,6 +43,21 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether the frame can be broadcast even if Spark's estimate is much too low."""
+    return estimated_bytes(frame) * _ESTIMATE_MARGIN <= broadcast_limit(frame.sparkSession)
+
+
+def proves_small(frame: DataFrame) -> bool:
+    """Whether Spark would be right to broadcast a flat frame. In doubt, one job measures it."""
+    if not is_small(frame):
+        return False
+    if is_tiny(frame):
+        return True
+    (size,) = frame.agg(or_zero(F.sum(row_bytes(frame)))).first()
+    return size <= broadcast_limit(frame.sparkSession)
+
+
 def row_bytes(frame: DataFrame) -> Column:
     """The size of a flat row in memory: a word per column, one for the null flags, and the text."""
     texts = (or_zero(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import patch
 
 import pytest
@@ -12,6 +13,7 @@ from tests.shops import code, component, line, order, plan_of, product, stock, v
 from tillwork import Tables
 from tillwork.maintenance import change_capture
 from tillwork.model.documents import lines_of, live_documents
+from tillwork.operators.diffs import diff_rows
 
 pytestmark = pytest.mark.usefixtures("small_broadcasts")
 
@@ -88,3 +90,26 @@ def test_a_large_change_set_is_applied_without_broadcasting_its_keys(spark, busy
     change_capture.apply_change_sets(spark, old, changes, copy)
     assert counted(Tables(spark, copy)["doc_headers"], "total") == [(2, ROWS)]
     assert counted(Tables(spark, copy)["doc_lines"], "quantity") == [(2, ROWS)]
+
+
+def live_export(spark, source: str) -> dict[str, DataFrame]:
+    tables = Tables(spark, source)
+    headers = live_documents(tables)
+    return {"doc_headers": headers, "doc_lines": lines_of(tables, headers)}
+
+
+def test_large_exports_are_compared_without_broadcasting_their_ids(spark, busy_shop):
+    old, new = (live_export(spark, busy_shop(units)) for units in (1, 2))
+    found = change_capture.diff_document_snapshots(spark, new, old)
+    assert counted(found, "table_name", "action", "old_value", "new_value") == [
+        ("doc_headers", "update", None, None, ROWS),
+        ("doc_lines", "update", 1, 2, ROWS),
+    ]
+
+
+def test_unchanged_lines_drop_out_before_they_are_shuffled_to_their_headers(spark, busy_shop):
+    lines = live_export(spark, busy_shop(1))["doc_lines"]
+    diff = diff_rows(lines, lines.where("doc_id NOT IN (7, 2900)"), ["doc_id", "line_no"])
+    outermost_first = re.findall(r"(\w+HashJoin \w+) Build", plan_of(diff))
+    assert outermost_first == ["ShuffledHashJoin Inner", "BroadcastHashJoin LeftSemi"] * 2
+    assert values(diff, "doc_id", "action") == [(7, "delete"), (2900, "delete")]

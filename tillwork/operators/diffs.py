@@ -36,8 +36,8 @@ def diff_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     states = [layout.unionByName(state, allowMissingColumns=True) for state in (old, new)]
     if not any(map(is_small, states)):
         changed = materialize(_changed_ids(*states, keys[0]))
-        states = [join_scattered(rows, changed, keys[0], spread=keys) for rows in states]
-        states = [layout.unionByName(rows) for rows in states]
+        near = [join_scattered(rows, changed, keys[0], "left_semi", spread=keys) for rows in states]
+        states = [layout.unionByName(rows) for rows in near]
     old, new = (
         rows.select(*keys, F.struct("*").alias(side)) for rows, side in zip(states, ("old", "new"))
     )

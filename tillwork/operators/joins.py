@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from tillwork.operators.sizing import (
     shuffle_partitions,
 )
 
+# The joins that keep only the facts with a match.
+Matching = Literal["inner", "left_semi"]
+
 _SLICES_PER_PARTITION = 4
 
 # Scattered ids are gathered into blocks of this many bits. Up to so many blocks are looked at, and
@@ -84,7 +88,9 @@ def join_many(
     return left.join(right, [key, "_slice"]).drop("_slice")
 
 
-def join_selection(facts: DataFrame, selection: DataFrame, key: str, *, spread: Names) -> DataFrame:
+def join_selection(
+    facts: DataFrame, selection: DataFrame, key: str, how: Matching = "inner", *, spread: Names
+) -> DataFrame:
     """Inner-join facts to the rows that a filter picked from a large table with one row per key.
 
     Spark cannot tell how little a filter leaves, and would shuffle all the facts to find out. So
@@ -92,30 +98,34 @@ def join_selection(facts: DataFrame, selection: DataFrame, key: str, *, spread:
     goes to the scan of the facts: ids grow with time, so a report on one month skips the files of
     the others. It is broadcast if it proves small enough. Otherwise both sides are shuffled,
     however small Spark takes them for, with hot keys dealt out as in :func:`lookup`.
+
+    A ``left_semi`` join only filters, which Spark can do before the joins that make the facts.
     """
     if _needs_no_measuring(facts, selection):
-        return facts.join(selection, key)
+        return facts.join(selection, key, how)
     lowest, highest, size = (
         selection.agg(F.min(key), F.max(key), or_zero(F.sum(row_bytes(selection)))).first()
     )
     facts = facts.where(F.col(key).between(lowest, highest))
     limit = broadcast_limit(facts.sparkSession)
     if size <= limit:
-        return facts.join(F.broadcast(selection), key)
+        return facts.join(F.broadcast(selection), key, how)
     # Hashing spares the facts a sort but cannot spill, so each partition's share must be small.
     can_hash = size <= limit * shuffle_partitions(facts.sparkSession)
     selection = selection.hint("shuffle_hash" if can_hash else "merge")
-    return _salted_join(facts, selection, [key], "inner", spread)
+    return _salted_join(facts, selection, [key], how, spread)
 
 
-def join_scattered(facts: DataFrame, selection: DataFrame, key: str, *, spread: Names) -> DataFrame:
+def join_scattered(
+    facts: DataFrame, selection: DataFrame, key: str, how: Matching = "inner", *, spread: Names
+) -> DataFrame:
     """:func:`join_selection` for integer keys that lie in clusters, as those of a day's changes do.
 
     One old document among the recent ones would make a single range span the whole table. Here the
     scan gets several ranges, which leave out the widest gaps between the keys.
     """
     if is_small(facts):
-        return join_selection(facts, selection, key, spread=spread)
+        return join_selection(facts, selection, key, how, spread=spread)
     blocks = selection.dropna(subset=key).groupBy(F.shiftright(key, _BLOCK_BITS))
     blocks = sorted(row[1:] for row in blocks.agg(F.min(key), F.max(key)).take(_MAX_BLOCKS + 1))
     if 1 < len(blocks) <= _MAX_BLOCKS:
@@ -123,7 +133,7 @@ def join_scattered(facts: DataFrame, selection: DataFrame, key: str, *, spread:
         cuts = pairwise([0, *sorted(gaps[: _MAX_RANGES - 1]), len(blocks)])
         ranges = (F.col(key).between(blocks[start][0], blocks[end - 1][1]) for start, end in cuts)
         facts = facts.where(reduce(or_, ranges))
-    return join_selection(facts, selection, key, spread=spread)
+    return join_selection(facts, selection, key, how, spread=spread)
 
 
 def shuffled_if_large(side: DataFrame) -> DataFrame:

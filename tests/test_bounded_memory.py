@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.large_tables import BROADCAST_THRESHOLD
 from tests.shops import code, component, line, order, plan_of, product, stock, values
 from tillwork import Tables
-from tillwork.maintenance import change_capture
+from tillwork.maintenance import change_capture, storefronts
 from tillwork.model.documents import lines_of, live_documents
 from tillwork.operators.diffs import diff_rows
 
@@ -113,3 +113,11 @@ def test_unchanged_lines_drop_out_before_they_are_shuffled_to_their_headers(spar
     outermost_first = re.findall(r"(\w+HashJoin \w+) Build", plan_of(diff))
     assert outermost_first == ["ShuffledHashJoin Inner", "BroadcastHashJoin LeftSemi"] * 2
     assert values(diff, "doc_id", "action") == [(7, "delete"), (2900, "delete")]
+
+
+def test_a_large_change_set_restocks_products_without_broadcasting_them(spark, busy_shop, tmp_path):
+    new, changes, out = busy_shop(2), tmp_path / "changes", tmp_path / "out"
+    change_capture.diff_document_snapshots(spark, new, busy_shop(1), changes)
+    touched = storefronts.propagate_change_set(spark, new, changes, out)
+    assert counted(touched, "documents", "available") == [(1, 5, ROWS), (1, 10, ROWS)]
+    assert counted(Tables(spark, out)["products"], "sync.available") == [(5, ROWS), (10, ROWS)]

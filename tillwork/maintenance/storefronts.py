@@ -15,7 +15,7 @@ from tillwork.model.stock import (
 )
 from tillwork.operators.checkpoints import Scratch, materialize
 from tillwork.operators.diffs import DELETE, images
-from tillwork.operators.joins import join_many, join_scattered, lookup
+from tillwork.operators.joins import join_many, join_scattered, lookup, shuffled_if_large
 from tillwork.operators.updates import update_rows
 from tillwork.sources.change_sets import ChangeSets
 from tillwork.sources.cursors import FileCursor
@@ -133,7 +133,8 @@ def propagate_change_set(
         with Scratch() as scratch:
             touched = release.write("touched_stock", touched_stock(tables, pending, scratch))
         if pending:
-            products = update_rows(products, touched, "product_id", {"sync": _restocked()})
+            restocked = shuffled_if_large(touched.select("product_id", "available"))
+            products = update_rows(products, restocked, "product_id", {"sync": _restocked()})
             handled = pending.added_to(tables, PROPAGATED_SETS)
             release.write_all({"products": products, PROPAGATED_SETS: handled})
     return touched
@@ -229,15 +230,18 @@ def _touching_documents(tables: Tables, direct: DataFrame, scratch: Scratch) ->
     busiest = members.groupBy("touched").agg(
         F.max(F.struct("documents", "removals", "member")).alias("busiest")
     )
-    others = lookup(members, busiest, "touched", spread="member").where("member != busiest.member")
-    others = others.select("touched", "busiest.member", F.col("member").alias("product_id"))
+    leaders = busiest.select("touched", "busiest.member")
+    others = members.select("touched", F.col("member").alias("product_id"))
+    others = lookup(others, leaders, "touched", spread="product_id", measure=True)
+    others = scratch.keep(others.where("product_id != member"))
+    of_busiest = shuffled_if_large(direct.toDF("member", "doc_id", "of_busiest"))
 
     is_new, was_removed = F.col("of_busiest").isNull(), is_true("of_busiest")
     added = (
-        join_many(direct, scratch.keep(others), "product_id", spread=("doc_id", "touched"))
+        join_many(direct, others, "product_id", spread=("doc_id", "touched"), measure=True)
         .groupBy("touched", "member", "doc_id")
         .agg(F.bool_or("removed").alias("removed"))
-        .join(direct.toDF("member", "doc_id", "of_busiest"), ["member", "doc_id"], "left")
+        .join(of_busiest, ["member", "doc_id"], "left")
         .select("touched", is_new.cast("int"), (F.col("removed") & ~was_removed).cast("int"))
     )
     return (

@@ -13,7 +13,7 @@ from tillwork.model.code_lists import code_versions
 from tillwork.model.documents import lines_of, live_documents
 from tillwork.model.products import is_kit
 from tillwork.operators.joins import join_selection, lookup
-from tillwork.operators.sizing import is_small
+from tillwork.operators.sizing import is_tiny
 from tillwork.scope import Period, Scope
 from tillwork.sources.tables import Tables
 
@@ -99,7 +99,8 @@ def with_own_availability(tables: Tables, products: DataFrame) -> DataFrame:
     """
 
     def rows_of(table: str, ids: DataFrame, key: str, spread: str) -> DataFrame:
-        if is_small(tables[table]):
+        # A table taken whole is broadcast by the size of its files, a narrowed one by its rows.
+        if is_tiny(tables[table]):
             return tables[table]
         return join_selection(tables[table], ids.toDF(key), key, spread=spread)
 
@@ -153,7 +154,7 @@ def with_containing_kits(tables: Tables, products: DataFrame) -> DataFrame:
     A kit may come out several times; aggregate afterwards.
     """
     kits = tables["kit_components"].select(F.col("component_id").alias("product_id"), "kit_id")
-    under_kits = lookup(kits, products, "product_id", "inner", spread="kit_id")
+    under_kits = lookup(kits, products, "product_id", "inner", spread="kit_id", measure=True)
     return products.unionByName(
         under_kits.drop("product_id").withColumnRenamed("kit_id", "product_id")
     )

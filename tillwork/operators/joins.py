@@ -45,19 +45,24 @@ def lookup(
     *,
     spread: Names,
     profile: DataFrame | None = None,
+    measure: bool = False,
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or a few, per key.
 
     A small dimension is left for Spark to broadcast. With a large one, the facts of each hot key
     are dealt into slices by the ``spread`` columns, which should vary within a key, and that key's
     dimension row is repeated for every slice. ``profile`` is where to look for hot keys when the
-    facts are costly to compute; pass the table they come from.
+    facts are costly to compute; pass the table they come from. With ``measure``, meant for a
+    dimension that is flat and cheap to compute, Spark's estimate of its size is checked first.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join does")
     keys = as_names(on)
-    if is_small(dimension):
+    fits = proves_small if measure else is_small
+    if fits(dimension):
         return facts.join(dimension, keys, how)
+    if measure:
+        dimension = dimension.hint("merge")
     return _salted_join(facts, dimension, keys, how, spread, profile)
 
 
@@ -68,14 +73,18 @@ def join_many(
     *,
     spread: tuple[str, str],
     profile: tuple[DataFrame, DataFrame] | None = None,
+    measure: bool = False,
 ) -> DataFrame:
     """An inner join in which either side may repeat a key, for results that list every match.
 
     Like :func:`lookup`, but ``spread`` and ``profile`` are given for both sides, and a key is dealt
     out on whichever side it is hot.
     """
-    if is_small(left) or is_small(right):
+    fits = proves_small if measure else is_small
+    if fits(left) or fits(right):
         return left.join(right, key)
+    if measure:
+        right = right.hint("merge")
     hot_left, hot_right = (
         hot_key_hashes(side, [key], with_nulls=False) for side in profile or (left, right)
     )

@@ -121,3 +121,22 @@ def test_a_large_change_set_restocks_products_without_broadcasting_them(spark, b
     touched = storefronts.propagate_change_set(spark, new, changes, out)
     assert counted(touched, "documents", "available") == [(1, 5, ROWS), (1, 10, ROWS)]
     assert counted(Tables(spark, out)["products"], "sync.available") == [(5, ROWS), (10, ROWS)]
+
+
+@pytest.fixture
+def recording(spark, busy_shop, tmp_path):
+    """A folder that records its changes, and a job that changes every one of its documents."""
+    old, folder, changes = busy_shop(1), tmp_path / "recording", tmp_path / "changes"
+    change_capture.diff_document_snapshots(spark, busy_shop(2), old, changes)
+    change_capture.record_document_changes(spark, old, folder)
+    return folder, lambda: change_capture.apply_change_sets(spark, folder, changes, folder)
+
+
+def test_many_changes_are_recorded_without_a_large_broadcast(spark, recording):
+    folder, change_all = recording
+    change_all()
+    recorded = change_capture.record_document_changes(spark, folder, folder)
+    assert values(recorded, "table_name", "action", "row_count") == [
+        ("doc_headers", "update", ROWS),
+        ("doc_lines", "update", ROWS),
+    ]

@@ -14,6 +14,7 @@ from tillwork import Tables
 from tillwork.maintenance import change_capture, storefronts
 from tillwork.model.documents import lines_of, live_documents
 from tillwork.operators.diffs import diff_rows
+from tillwork.streaming import job_changes
 
 pytestmark = pytest.mark.usefixtures("small_broadcasts")
 
@@ -140,3 +141,11 @@ def test_many_changes_are_recorded_without_a_large_broadcast(spark, recording):
         ("doc_headers", "update", ROWS),
         ("doc_lines", "update", ROWS),
     ]
+
+
+def test_live_sales_follow_many_changes_without_a_large_broadcast(spark, recording, out):
+    folder, change_all = recording
+    job_changes.stream_published_sales(spark, folder, out)
+    change_all()
+    sales = job_changes.stream_published_sales(spark, folder, out)
+    assert values(sales, "documents", "total") == [(ROWS, 2 * ROWS)]

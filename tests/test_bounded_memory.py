@@ -149,3 +149,11 @@ def test_live_sales_follow_many_changes_without_a_large_broadcast(spark, recordi
     change_all()
     sales = job_changes.stream_published_sales(spark, folder, out)
     assert values(sales, "documents", "total") == [(ROWS, 2 * ROWS)]
+
+
+def test_live_stock_follows_many_changes_without_a_large_broadcast(spark, recording, out):
+    folder, change_all = recording
+    job_changes.stream_published_stock(spark, folder, out)
+    change_all()
+    touched = job_changes.stream_published_stock(spark, folder, out)
+    assert counted(touched, "available") == [(5, ROWS), (10, ROWS)]

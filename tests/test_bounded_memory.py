@@ -13,7 +13,9 @@ from tests.shops import code, component, line, order, plan_of, product, stock, v
 from tillwork import Tables
 from tillwork.maintenance import change_capture, storefronts
 from tillwork.model.documents import lines_of, live_documents
+from tillwork.operators import sizing
 from tillwork.operators.diffs import diff_rows
+from tillwork.reports.inventory import movements
 from tillwork.streaming import job_changes
 
 pytestmark = pytest.mark.usefixtures("small_broadcasts")
@@ -40,16 +42,17 @@ def broadcast_rows(frame: DataFrame) -> int:
 
 @pytest.fixture
 def small_broadcasts(configure):
-    """Fail any write that would broadcast more rows than fit the session's limit."""
+    """Fail any write that would broadcast more rows than fit. Gives the plans of the writes."""
     configure(BROADCAST_THRESHOLD, LIMIT_BYTES)
-    write = DataFrameWriter.parquet
+    write, plans = DataFrameWriter.parquet, []
 
     def checked_write(writer, *arguments, **options):
         assert broadcast_rows(writer._df) * LEAST_ROW_BYTES <= LIMIT_BYTES
+        plans.append(plan_of(writer._df))
         write(writer, *arguments, **options)
 
     with patch.object(DataFrameWriter, "parquet", checked_write):
-        yield
+        yield plans
 
 
 @pytest.fixture
@@ -157,3 +160,15 @@ def test_live_stock_follows_many_changes_without_a_large_broadcast(spark, record
     change_all()
     touched = job_changes.stream_published_stock(spark, folder, out)
     assert counted(touched, "available") == [(5, ROWS), (10, ROWS)]
+
+
+@pytest.fixture
+def hundred_rows_per_task(monkeypatch):
+    monkeypatch.setattr(sizing, "GROUPED_ROWS_PER_TASK", 100)
+
+
+@pytest.mark.usefixtures("hundred_rows_per_task")
+def test_the_ledger_takes_as_many_tasks_as_its_lines_need(spark, busy_shop, small_broadcasts):
+    ledger = movements.stock_ledger(spark, busy_shop(2))
+    assert re.search(r"hashpartitioning\(doc_id#\w+, product_id#\w+, \d+\)", small_broadcasts[0])
+    assert counted(ledger, "effect", "documents", "quantity", "net_flow") == [("B", 1, 2, -2, ROWS)]

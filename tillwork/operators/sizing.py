@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ MAX_HOT_KEYS = 1000
 # Rows in memory are easily ten times that, so only an estimate this far below a limit is trusted.
 _ESTIMATE_MARGIN = 32
 
+# How many rows a task gets where it holds nearly every one of them as a group of its own.
+GROUPED_ROWS_PER_TASK = 400_000
+
 # Profiles by the plan and size of the key column. A stale one costs balance, never rows.
 _MAX_PROFILES = 256
 _profiles: dict[tuple, list[tuple[int | None, int]]] = {}
@@ -64,6 +68,17 @@ def row_bytes(frame: DataFrame) -> Column:
     return sum(texts, F.lit(8 * (len(frame.columns) + 1)))
 
 
+def in_bounded_tasks(frame: DataFrame, most_rows: int, *keys: str) -> DataFrame:
+    """Deal rows out by some keys of a grouping that follows, to more tasks the more there are.
+
+    Adaptive execution sizes tasks by compressed bytes, which gives each millions of narrow rows.
+    """
+    tasks = ceil(most_rows / GROUPED_ROWS_PER_TASK)
+    if tasks <= 1:
+        return frame
+    return frame.repartition(max(tasks, frame.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def hot_key_hashes(frame: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> list[int]:
     """The ``xxhash64`` of each key that alone fills half a shuffle partition.
 

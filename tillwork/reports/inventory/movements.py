@@ -24,6 +24,8 @@ from tillwork.model.documents import (
 )
 from tillwork.model.products import is_kit
 from tillwork.model.stock import STOCK_IN, STOCK_OUT
+from tillwork.operators.joins import shuffled_if_large
+from tillwork.operators.sizing import in_bounded_tasks
 from tillwork.scope import DEFAULT_AS_OF, EVERYTHING, Period, Scope
 from tillwork.sources.releases import OutDir, publish, publish_table
 from tillwork.sources.tables import Source, Tables, open_tables
@@ -75,9 +77,11 @@ def stock_ledger_documents(
     tables = open_tables(spark, source)
     operations = current_codes(tables, "OPERATION", "op", effect="tag", op_group="code_group")
     confirmed = is_true(is_confirmed()).alias("confirmed")
+    lines = lines_of(tables, live_documents(tables, scope=scope), "op", "doc_date", confirmed)
+    items = lines.where(F.col("product_id").isNotNull() & ~is_kit())
+    most_lines = tables.covering("doc_lines", scope.period, live_only=True).count()
     return (
-        lines_of(tables, live_documents(tables, scope=scope), "op", "doc_date", confirmed)
-        .where(F.col("product_id").isNotNull() & ~is_kit())
+        in_bounded_tasks(items, most_lines, "doc_id", "product_id")
         .groupBy("doc_id", "product_id", "unit", "op", "doc_date", "confirmed")
         .agg(sum_quantity("quantity", empty=0).alias("quantity"))
         .join(operations, "op")
@@ -170,6 +174,7 @@ def _moved(effect: str) -> Column:
 
 
 def _flow_per_product(tables: Tables, movements: DataFrame) -> DataFrame:
+    products = tables["products"].select("product_id", "brand", "location_code")
     flow = (
         movements.groupBy("product_id", "unit")
         .agg(
@@ -177,16 +182,14 @@ def _flow_per_product(tables: Tables, movements: DataFrame) -> DataFrame:
             sum_quantity("quantity", where=_moved(STOCK_OUT), empty=0).alias("outflow"),
         )
         .withColumn("difference", to_quantity(F.col("inflow") - F.col("outflow")))
-        .join(
-            tables["products"].select("product_id", "brand", "location_code"), "product_id", "left"
-        )
+        .join(shuffled_if_large(products), "product_id", "left")
     )
     stock = (
         tables["stock_levels"]
         .groupBy("product_id")
         .agg(sum_quantity("on_hand").alias("on_hand"), F.min("location_code").alias("stocked_at"))
     )
-    return flow.join(stock, "product_id", "left").select(
+    return flow.join(shuffled_if_large(stock), "product_id", "left").select(
         "product_id",
         "unit",
         "brand",

@@ -172,3 +172,11 @@ def test_the_ledger_takes_as_many_tasks_as_its_lines_need(spark, busy_shop, smal
     ledger = movements.stock_ledger(spark, busy_shop(2))
     assert re.search(r"hashpartitioning\(doc_id#\w+, product_id#\w+, \d+\)", small_broadcasts[0])
     assert counted(ledger, "effect", "documents", "quantity", "net_flow") == [("B", 1, 2, -2, ROWS)]
+
+
+@pytest.mark.usefixtures("hundred_rows_per_task")
+def test_the_stock_flow_divides_its_lines_and_shuffles_a_large_catalog(spark, busy_shop):
+    flow = movements.stock_flow(spark, busy_shop(2))
+    assert re.search(r"hashpartitioning\(doc_id#\w+, product_id#\w+, \d+\)", plan_of(flow))
+    assert broadcast_rows(flow) * LEAST_ROW_BYTES <= LIMIT_BYTES
+    assert counted(flow, "inflow", "outflow", "on_hand") == [(0, 2, 10, ROWS)]

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.large_tables import BROADCAST_THRESHOLD
 from tests.shops import code, component, line, order, plan_of, product, stock, values
@@ -180,3 +181,16 @@ def test_the_stock_flow_divides_its_lines_and_shuffles_a_large_catalog(spark, bu
     assert re.search(r"hashpartitioning\(doc_id#\w+, product_id#\w+, \d+\)", plan_of(flow))
     assert broadcast_rows(flow) * LEAST_ROW_BYTES <= LIMIT_BYTES
     assert counted(flow, "inflow", "outflow", "on_hand") == [(0, 2, 10, ROWS)]
+
+
+@pytest.mark.usefixtures("hundred_rows_per_task")
+def test_neither_a_long_document_nor_a_best_seller_fills_one_task(spark, shop):
+    source = shop(
+        doc_headers=list(map(order, range(1000))),
+        doc_lines=[row for n in range(1000) for row in (line(n, 0, 5), line(0, n + 1, n))],
+        code_lists=[code("OPERATION", 500, tag="B")],
+    )
+    moved = movements.stock_ledger_documents(spark, source)
+    tasks = moved.select(F.spark_partition_id().alias("task"))
+    assert max(rows for _, rows in counted(tasks, "task")) < 150
+    assert counted(moved, "quantity") == [(1, 1998), (2, 1)]

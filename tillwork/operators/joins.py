@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import Names, as_names, or_zero
+from tillwork.operators.bitmaps import filter_by_bitmaps
 from tillwork.operators.sizing import (
     broadcast_limit,
+    fits_broadcast,
     hot_key_hashes,
     is_small,
     is_tiny,
@@ -109,18 +111,21 @@ def join_selection(
     however small Spark takes them for, with hot keys dealt out as in :func:`lookup`.
 
     A ``left_semi`` join only filters, which Spark can do before the joins that make the facts.
+    Ids that are too many to broadcast as rows are then tried as bitmaps, before any shuffle.
     """
-    if _needs_no_measuring(facts, selection):
+    if _needs_no_measuring(facts, selection, how):
         return facts.join(selection, key, how)
-    lowest, highest, size = (
-        selection.agg(F.min(key), F.max(key), or_zero(F.sum(row_bytes(selection)))).first()
-    )
+    spark = facts.sparkSession
+    lowest, highest, rows, size = selection.agg(
+        F.min(key), F.max(key), F.count("*"), or_zero(F.sum(row_bytes(selection)))
+    ).first()
     facts = facts.where(F.col(key).between(lowest, highest))
-    limit = broadcast_limit(facts.sparkSession)
-    if size <= limit:
+    if fits_broadcast(spark, rows, size):
         return facts.join(F.broadcast(selection), key, how)
+    if how == "left_semi" and (kept := filter_by_bitmaps(facts, selection, key, how)) is not None:
+        return kept
     # Hashing spares the facts a sort but cannot spill, so each partition's share must be small.
-    can_hash = size <= limit * shuffle_partitions(facts.sparkSession)
+    can_hash = size <= broadcast_limit(spark) * shuffle_partitions(spark)
     selection = selection.hint("shuffle_hash" if can_hash else "merge")
     return _salted_join(facts, selection, [key], how, spread)
 
@@ -150,9 +155,9 @@ def shuffled_if_large(side: DataFrame) -> DataFrame:
     return side if proves_small(side) else side.hint("merge")
 
 
-def _needs_no_measuring(facts: DataFrame, selection: DataFrame) -> bool:
+def _needs_no_measuring(facts: DataFrame, selection: DataFrame, how: Matching) -> bool:
     """The facts are too few to skip files, and the side that Spark would broadcast is tiny."""
-    return is_small(facts) and (is_tiny(selection) or is_tiny(facts))
+    return is_small(facts) and (is_tiny(selection) or (how == "inner" and is_tiny(facts)))
 
 
 def _salted_join(

@@ -20,6 +20,10 @@ MAX_HOT_KEYS = 1000
 # Rows in memory are easily ten times that, so only an estimate this far below a limit is trusted.
 _ESTIMATE_MARGIN = 32
 
+# The hash table of a broadcast adds about this much to every row: its key, two pointers and the
+# slots that stay free. For a column of ids that is three times the rows themselves.
+_HASH_ENTRY_BYTES = 48
+
 # How many rows a task gets where it holds nearly every one of them as a group of its own.
 GROUPED_ROWS_PER_TASK = 400_000
 
@@ -54,12 +58,18 @@ def is_tiny(frame: DataFrame) -> bool:
 
 def proves_small(frame: DataFrame) -> bool:
     """Whether Spark would be right to broadcast a flat frame. In doubt, one job measures it."""
-    if not is_small(frame):
-        return False
-    if is_tiny(frame):
-        return True
-    (size,) = frame.agg(or_zero(F.sum(row_bytes(frame)))).first()
-    return size <= broadcast_limit(frame.sparkSession)
+    return is_small(frame) and (is_tiny(frame) or measures_small(frame))
+
+
+def measures_small(frame: DataFrame) -> bool:
+    """Whether a flat frame fits a broadcast, whatever Spark estimates. This runs one job."""
+    rows, size = frame.agg(F.count("*"), or_zero(F.sum(row_bytes(frame)))).first()
+    return fits_broadcast(frame.sparkSession, rows, size)
+
+
+def fits_broadcast(spark: SparkSession, rows: int, size: int) -> bool:
+    """Whether so many rows, of ``size`` bytes in all, make a hash table within the limit."""
+    return size + rows * _HASH_ENTRY_BYTES <= broadcast_limit(spark)
 
 
 def row_bytes(frame: DataFrame) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillwork.functions.columns import first_label
 from tillwork.operators.checkpoints import materialize
-from tillwork.operators.joins import join_scattered, shuffled_if_large
+from tillwork.operators.joins import join_scattered, without_keys
 from tillwork.operators.sizing import is_small
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -54,7 +54,7 @@ def net_diff(diffs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def apply_diff(rows: DataFrame, diff: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows after a diff. Applying it a second time changes nothing."""
-    untouched = rows.join(shuffled_if_large(diff.select(*keys)), list(keys), "left_anti")
+    untouched = without_keys(rows, diff.select(*keys))
     return untouched.unionByName(images(diff, "new"), allowMissingColumns=True)
 
 

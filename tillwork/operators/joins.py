@@ -24,6 +24,7 @@ from tillwork.operators.sizing import (
     hot_key_hashes,
     is_small,
     is_tiny,
+    measures_small,
     proves_small,
     row_bytes,
     shuffle_partitions,
@@ -150,6 +151,19 @@ def join_scattered(
     return join_selection(facts, selection, key, how, spread=spread)
 
 
+def without_keys(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The facts that match no row of ``keys``, which must be flat and cheap to compute.
+
+    The keys are always measured, since Spark takes those of a wide table for next to nothing.
+    """
+    if measures_small(keys):
+        return facts.join(F.broadcast(keys), keys.columns, "left_anti")
+    key, *others = keys.columns
+    if not others and (kept := filter_by_bitmaps(facts, keys, key, "left_anti")) is not None:
+        return kept
+    return facts.join(keys.hint("merge"), keys.columns, "left_anti")
+
+
 def shuffled_if_large(side: DataFrame) -> DataFrame:
     """The flat right side of a join, kept from being broadcast unless it proves small."""
     return side if proves_small(side) else side.hint("merge")

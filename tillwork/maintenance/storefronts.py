@@ -99,7 +99,8 @@ def touched_stock(tables: Tables, sets: ChangeSets, scratch: Scratch) -> DataFra
     changes = sets.rows("doc_lines")
     ids = scratch.keep(sets.doc_ids())
     lines = tables["doc_lines"].select("doc_id", "product_id", F.lit(False).alias("removed"))
-    lines = join_scattered(lines if sets else lines.limit(0), ids, "doc_id", spread="product_id")
+    lines = lines if sets else lines.limit(0)
+    lines = join_scattered(lines, ids, "doc_id", "left_semi", spread="product_id")
     for side in ("old", "new"):
         imaged = images(changes, side, (F.col("action") == DELETE).alias("removed"))
         lines = lines.unionByName(imaged.select(*lines.columns))

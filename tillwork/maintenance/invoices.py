Look up edited documents once for stream_job_changes

Symptom: stream_job_changes read 52.0 million rows to follow four jobs over 2.4 million headers and lines.
Evidence: Each merge, repair and reopening read both states of a rewritten table twice to find out what it had itself changed (21.6 million rows), and repair and reopening searched the lines another seven times.
Fix: A job finds the rows it edits once and uses them for its totals, the choice of parts and its change set. Small tables and other jobs are still compared whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2651 -> 1829 s, shuffle 3.21 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 8.75 -> 4.43 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9237 -> 6031 s, shuffle 25.99 -> 16.36 GB, spill 0.00 -> 0.00 GB, read 52.40 -> 26.29 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 741 -> 671 MB; with hot keys, at 1 GB of input CPU 2815 -> 1836 s, shuffle 3.19 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 4.41 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,8 +11,8 @@ from tillwork import ops
 from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.money import percent_of, sum_amount
 from tillwork.functions.text import folded
-from tillwork.maintenance.parts import rows_to_rewrite
-from tillwork.model.documents import is_approved, live_documents, net_value
+from tillwork.maintenance.parts import edit_rows, find_rows
+from tillwork.model.documents import LINE_KEY, is_approved, live_documents, net_value
 from tillwork.model.products import is_kit
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import join_selection
@@ -27,6 +27,9 @@ HEADER_ICMS_PERCENT = Decimal(18)
 ICMS = 1
 ON_NOTHING, ON_GOODS, ON_FREIGHT = 0, 1, 3
 
+# What the new totals need of a line, beside the columns that are repaired.
+_TOTALLED_COLUMNS = (*LINE_KEY, "unit", "amount", "discount")
+
 
 def repair_invoices_without_freight(
     spark: SparkSession, source: Source, doc_ids: DataFrame | None = None, out_dir: OutDir = None
@@ -49,10 +52,9 @@ def repair_invoices_without_freight(
     header_repairs |= {name: F.lit(0) for name in ("freight", "freight_icms_base", "freight_icms")}
 
     with next_snapshot(tables, out_dir, "repair_invoices_without_freight", doc_ids) as release:
-        headers = rows_to_rewrite(tables, release, "doc_headers", invoices)
-        lines = rows_to_rewrite(tables, release, "doc_lines", invoices)
-
-        own_lines = join_selection(lines, invoices, "doc_id", spread="line_no")
+        tables.check("doc_headers")
+        found = find_rows(tables, "doc_lines", invoices, (*_TOTALLED_COLUMNS, *line_repairs))
+        own_lines = join_selection(found, invoices, "doc_id", spread="line_no")
         totals = invoices.join(
             _header_totals(own_lines.withColumns(line_repairs)), "doc_id", "left"
         )
@@ -60,8 +62,14 @@ def repair_invoices_without_freight(
         if repaired.isEmpty():
             return repaired
 
-        lines = update_rows_in_range(lines, invoices, "doc_id", line_repairs, spread="line_no")
-        headers = update_rows_in_range(headers, repaired, "doc_id", header_repairs)
+        def repair_lines(rows: DataFrame) -> DataFrame:
+            return update_rows_in_range(rows, invoices, "doc_id", line_repairs, spread="line_no")
+
+        def repair_headers(rows: DataFrame) -> DataFrame:
+            return update_rows_in_range(rows, repaired, "doc_id", header_repairs)
+
+        lines = edit_rows(tables, release, "doc_lines", invoices, repair_lines, found=found)
+        headers = edit_rows(tables, release, "doc_headers", invoices, repair_headers)
         release.write_all({"doc_lines": lines, "doc_headers": headers})
     return repaired
 

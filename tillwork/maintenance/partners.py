@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import first_label, or_zero
 from tillwork.functions.text import digits_key, match_key
 from tillwork.maintenance.accounts import account_summary, with_joined_accounts
-from tillwork.maintenance.parts import rows_to_rewrite
+from tillwork.maintenance.parts import edit_rows
 from tillwork.model.documents import documents, is_live, live_documents
 from tillwork.model.order_flow import PLACED, main_flow
 from tillwork.operators.checkpoints import materialize
@@ -93,12 +95,11 @@ def merge_duplicate_partners(
         if keep_accounts:
             partners = with_joined_accounts(partners, merges.select("partner_id", "survivor_id"))
         changed = {"partners": partners.join(merges, "partner_id", "left_anti")}
+        removed = merges.select("partner_id")
         for table in PARTNER_REFERENCES if all_references else REPOINTED_TABLES:
             column, key = PARTNER_REFERENCES[table]
-            rows = rows_to_rewrite(tables, release, table, merges.select("partner_id"), [column])
-            moves = merges.withColumnRenamed("partner_id", column)
-            to_survivor = {column: F.col("change.survivor_id")}
-            changed[table] = update_rows(rows, moves, column, to_survivor, spread=key)
+            repoint = partial(_repointed, merges=merges, column=column, key=key)
+            changed[table] = edit_rows(tables, release, table, removed, repoint, [column])
         release.write_all(changed)
     return merges
 
@@ -194,6 +195,11 @@ def backfill_order_customers(
     )
 
 
+def _repointed(rows: DataFrame, merges: DataFrame, column: str, key: str) -> DataFrame:
+    moves = merges.withColumnRenamed("partner_id", column)
+    return update_rows(rows, moves, column, {column: F.col("change.survivor_id")}, spread=key)
+
+
 def _orphans(tables: Tables) -> DataFrame:
     return (
         tables["order_control"]

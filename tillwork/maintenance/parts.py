@@ -7,19 +7,65 @@ are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwork.operators.joins import join_selection
+from tillwork.operators.checkpoints import materialize
+from tillwork.operators.joins import join_scattered, join_selection, without_keys
+from tillwork.sources.change_sets import RECORDING
 from tillwork.sources.layout import layout_columns
 from tillwork.sources.locations import Location
 from tillwork.sources.releases import Release
+from tillwork.sources.schemas import DOCUMENT_KEYS
 from tillwork.sources.tables import Tables, read_paths
 
+_FILE = "_file"
+
+
+def find_rows(tables: Tables, name: str, ids: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """The ``needed`` columns of the stored rows of some documents, read once and kept.
+
+    A job that works something out from these rows passes them on to :func:`edit_rows`. So they come
+    with the file that they lie in, and whole if the source records its changes.
+    """
+    rows = tables.stored(name)
+    columns = rows.columns if RECORDING in tables.jobs else needed
+    if _has_parts(tables, name):
+        rows = _located(tables, tables.paths()[name], rows.schema)
+        columns = [*columns, F.col("_metadata.file_path").alias(_FILE)]
+    return materialize(_rows_with(rows.select(*columns), ids, ["doc_id"], DOCUMENT_KEYS[name]))
+
+
+def edit_rows(
+    tables: Tables,
+    release: Release,
+    name: str,
+    ids: DataFrame,
+    edit: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str] = ("doc_id",),
+    found: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`rows_to_rewrite` after an edit that alters only the rows with one of the ids.
+
+    The edit must treat each row by itself. A release that records its changes applies it to just
+    those rows as well, instead of searching the old and the new parts for differences.
+    """
+    rows = rows_to_rewrite(tables, release, name, ids, columns, found)
+
+    def edited() -> tuple[DataFrame, DataFrame]:
+        before = found
+        if before is None:
+            before = materialize(_rows_with(rows, ids, columns, DOCUMENT_KEYS[name]))
+        return before, edit(before)
+
+    release.edited[name] = edited
+    return edit(rows)
+
 
 def rows_to_rewrite(
     tables: Tables,
@@ -27,38 +73,63 @@ def rows_to_rewrite(
     name: str,
     ids: DataFrame,
     columns: Sequence[str] = ("doc_id",),
+    found: DataFrame | None = None,
 ) -> DataFrame:
     """All stored rows of the parts in which one of the ids occurs in one of the columns.
 
     What the release next writes under the table's name replaces just those parts. Rows of a landed
-    table come with their destination and month, by which they are divided again.
+    table come with their destination and month, by which they are divided again. The table is not
+    searched for the ids if :func:`find_rows` has ``found`` their rows already.
     """
     stored, parts = tables.stored(name), tables.paths().get(name, [])
-    if len(parts) < 2 and not tables.is_landed(name):
+    if not _has_parts(tables, name):
         return stored
-    reader = tables.spark.read.schema(stored.schema).option("recursiveFileLookup", True)
-    located = reader.parquet(*parts)
-    folders = {folder for column in columns for folder in _folders_with(located, column, ids)}
+    located = _located(tables, parts, stored.schema)
+    if found is None:
+        folders = {folder for column in columns for folder in _folders_with(located, column, ids)}
+    else:
+        folders = _folders_of(found)
     touched = {part for folder in folders for part in _parts_at(folder, parts)}
 
     release.replace_only(name, touched)
     parts = [part for part in parts if part in touched]
     if not tables.is_landed(name):
         return read_paths(tables.spark, parts, stored.schema)
-    rows = reader.parquet(*parts) if parts else located.where(F.lit(False))
+    rows = _located(tables, parts, stored.schema) if parts else located.where(F.lit(False))
     return rows.withColumns(layout_columns(F.col("_metadata.file_path")))
 
 
+def _has_parts(tables: Tables, name: str) -> bool:
+    return len(tables.paths().get(name, [])) > 1 or tables.is_landed(name)
+
+
+def _located(tables: Tables, parts: list[str], schema: StructType) -> DataFrame:
+    """Some parts as a single scan, whose rows can tell which file they come from."""
+    return tables.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*parts)
+
+
+def _rows_with(
+    rows: DataFrame, ids: DataFrame, columns: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """The rows in which one of the ids occurs. One that has it in several columns comes once."""
+    column, *others = columns
+    found = join_scattered(rows, ids.toDF(column), column, "left_semi", spread=keys)
+    if not others:
+        return found
+    return found.unionByName(without_keys(_rows_with(rows, ids, others, keys), ids.toDF(column)))
+
+
 def _folders_with(located: DataFrame, column: str, ids: DataFrame) -> list[str]:
     """The folders whose files mention one of the ids. This reads a single column."""
-    mentions = located.select(column, "_metadata.file_path")
-    files = (
-        join_selection(mentions, ids.toDF(column), column, spread="file_path")
-        .select("file_path")
-        .distinct()
-    )
-    folders = files.select(F.regexp_replace("file_path", "/[^/]*$", "").alias("uri")).distinct()
-    return [Location(located.sparkSession, unquote(row.uri)).uri for row in folders.collect()]
+    mentions = located.select(column, F.col("_metadata.file_path").alias(_FILE))
+    found = join_selection(mentions, ids.toDF(column), column, "left_semi", spread=_FILE)
+    return _folders_of(found)
+
+
+def _folders_of(found: DataFrame) -> list[str]:
+    files = found.select(_FILE).distinct()
+    folders = files.select(F.regexp_replace(_FILE, "/[^/]*$", "").alias("uri")).distinct()
+    return [Location(found.sparkSession, unquote(row.uri)).uri for row in folders.collect()]
 
 
 def _parts_at(folder: str, parts: list[str]) -> list[str]:

@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.columns import is_true, or_zero
 from tillwork.functions.money import sum_quantity
-from tillwork.maintenance.parts import rows_to_rewrite
-from tillwork.model.documents import lines_of, sales_orders
+from tillwork.maintenance.parts import edit_rows, find_rows
+from tillwork.model.documents import LINE_KEY, lines_of, sales_orders
 from tillwork.model.order_flow import INVOICED, REVERSED, orders_with_event
 from tillwork.model.stock import STOCK_KEY, reservations, with_containing_kits
+from tillwork.operators.checkpoints import materialize
 from tillwork.operators.joins import lookup
 from tillwork.operators.updates import update_rows, update_rows_in_range
 from tillwork.scope import DEFAULT_AS_OF
 from tillwork.sources.releases import OutDir, next_snapshot
-from tillwork.sources.schemas import STORED_QUANTITY
+from tillwork.sources.schemas import LETTER_CODES, STORED_QUANTITY
 from tillwork.sources.tables import Source, Tables, open_tables
 
 # Where stock is booked for a product that has no stock row yet.
 DEFAULT_COMPANY, DEFAULT_LOCATION = 1, 0
 
+# What is read of a line to put its goods back into stock.
+_RESTOCKED_COLUMNS = (*LINE_KEY, *LETTER_CODES["doc_lines"], "product_id", "quantity")
+
 
 def recompute_reserved_stock(
     spark: SparkSession,
@@ -83,20 +88,21 @@ def reopen_orders(
 
     with next_snapshot(tables, out_dir, "reopen_orders", doc_ids) as release:
         orders = release.write("reopened_orders", orders.select("doc_id"))
-        restocked = release.write("restocked_rows", _restocked_rows(tables, orders))
         if orders.isEmpty():
-            return restocked
+            no_rows = _restocked_rows(tables, lines_of(tables, orders))
+            return release.write("restocked_rows", no_rows)
 
-        undelivered = {"is_open": F.lit(True), "delivered": F.lit(0)}
-        lines = rows_to_rewrite(tables, release, "doc_lines", orders)
-        headers = rows_to_rewrite(
-            tables, release, "doc_headers", orders, columns=("doc_id", "source_doc_id")
-        )
+        found = find_rows(tables, "doc_lines", orders, _RESTOCKED_COLUMNS)
+        own_lines = lines_of(Tables(spark, {"doc_lines": found}), orders)
+        restocked = release.write("restocked_rows", _restocked_rows(tables, own_lines))
+
+        undeliver = partial(_undelivered_lines, orders=orders)
+        reopen = partial(_reopened_headers, orders=orders)
         changed = {
-            "doc_lines": update_rows_in_range(
-                lines, orders, "doc_id", undelivered, spread="line_no"
+            "doc_lines": edit_rows(tables, release, "doc_lines", orders, undeliver, found=found),
+            "doc_headers": edit_rows(
+                tables, release, "doc_headers", orders, reopen, columns=("doc_id", "source_doc_id")
             ),
-            "doc_headers": _reopened_headers(headers, orders),
             "stock_levels": _upserted_stock(tables.stored("stock_levels"), restocked),
         }
         reactivated = restocked.where("reactivated").select("product_id").distinct()
@@ -108,16 +114,15 @@ def reopen_orders(
     return restocked
 
 
-def _restocked_rows(tables: Tables, orders: DataFrame) -> DataFrame:
-    returning = (
-        lines_of(tables, orders)
-        .where(F.col("product_id").isNotNull())
+def _restocked_rows(tables: Tables, lines: DataFrame) -> DataFrame:
+    returning = materialize(
+        lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(sum_quantity("quantity", empty=0).cast(STORED_QUANTITY).alias("added"))
         .join(tables["products"].select("product_id", "is_active"), "product_id", "left")
     )
     stock = tables["stock_levels"].select(*STOCK_KEY, "on_hand", "reserved")
-    existing = lookup(stock, returning, "product_id", "inner", spread=STOCK_KEY)
+    existing = lookup(stock, returning, "product_id", "inner", spread=STOCK_KEY, measure=True)
     empty_row = {
         "company": DEFAULT_COMPANY,
         "location_code": DEFAULT_LOCATION,
@@ -142,6 +147,11 @@ def _restocked_rows(tables: Tables, orders: DataFrame) -> DataFrame:
     )
 
 
+def _undelivered_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    undelivered = {"is_open": F.lit(True), "delivered": F.lit(0)}
+    return update_rows_in_range(lines, orders, "doc_id", undelivered, spread="line_no")
+
+
 def _reopened_headers(headers: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders await payment again, and the documents made from them no longer point at them."""
     reopened = update_rows_in_range(

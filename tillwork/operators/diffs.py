@@ -25,16 +25,18 @@ def row_digest(frame: DataFrame) -> Column:
     return F.xxhash64(*_digested(F.struct("*"), frame.schema))
 
 
-def diff_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def diff_rows(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], is_narrowed: bool = False
+) -> DataFrame:
     """The diff that turns one state into another. Keys are unique, not null, the first an integer.
 
     Two nulls are equal, and a column that one state lacks counts as null there. Large states are
     first compared by one digest per value of the first key, so only rows near a change are
-    shuffled.
+    shuffled. Set ``is_narrowed`` if the states hold no other rows anyway.
     """
     layout = old.limit(0).unionByName(new.limit(0), allowMissingColumns=True)
     states = [layout.unionByName(state, allowMissingColumns=True) for state in (old, new)]
-    if not any(map(is_small, states)):
+    if not is_narrowed and not any(map(is_small, states)):
         changed = materialize(_changed_ids(*states, keys[0]))
         near = [join_scattered(rows, changed, keys[0], "left_semi", spread=keys) for rows in states]
         states = [layout.unionByName(rows) for rows in near]

@@ -7,18 +7,22 @@ that it has not handled yet.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.diffs import diff_rows, net_diff
+from tillwork.operators.sizing import is_small
 from tillwork.sources.schemas import CHANGE_TABLES, DOCUMENT_KEYS, declared_schema
 from tillwork.sources.tables import Tables, read_paths
 
 Paths = Mapping[str, list[str]]
 
+# Gives, on demand, the only rows of a table that a job may have altered: before and after.
+EditedRows = Callable[[], tuple[DataFrame, DataFrame]]
+
 HEADER_CHANGES = CHANGE_TABLES["doc_headers"]
 
 # Once this job has run on some tables, all later ones publish their changes.
@@ -95,11 +99,14 @@ def as_change_set(
     return {CHANGE_TABLES[table]: diffs[table].select(*stamp, "*") for table in CHANGE_TABLES}
 
 
-def diffs_between(spark: SparkSession, before: Paths, after: Paths) -> dict[str, DataFrame] | None:
+def diffs_between(
+    spark: SparkSession, before: Paths, after: Paths, edited: Mapping[str, EditedRows] | None = None
+) -> dict[str, DataFrame] | None:
     """How the documents of two releases differ, or ``None`` if they lie in the very same files.
 
     Parts that both have are not opened, so an import costs only its own rows and a repair of landed
-    documents only the months that it rewrote.
+    documents only the months that it rewrote. Where those are large and the job knows which rows it
+    has ``edited``, only these rows are compared.
     """
 
     def only_in(one: Paths, other: Paths, table: str) -> DataFrame:
@@ -107,12 +114,16 @@ def diffs_between(spark: SparkSession, before: Paths, after: Paths) -> dict[str,
         parts = [part for part in one[table] if part not in shared]
         return read_paths(spark, parts, schema).select(*schema.names)
 
+    def diff(table: str, keys: Sequence[str]) -> DataFrame:
+        old, new = only_in(before, after, table), only_in(after, before, table)
+        is_narrowed = table in (edited or {}) and not (is_small(old) or is_small(new))
+        if is_narrowed:
+            old, new = (rows.select(*declared_schema(table).names) for rows in edited[table]())
+        return diff_rows(old, new, keys, is_narrowed)
+
     if all(before[table] == after[table] for table in DOCUMENT_KEYS):
         return None
-    return {
-        table: diff_rows(only_in(before, after, table), only_in(after, before, table), keys)
-        for table, keys in DOCUMENT_KEYS.items()
-    }
+    return {table: diff(table, keys) for table, keys in DOCUMENT_KEYS.items()}
 
 
 def _name_of(part: str) -> str:

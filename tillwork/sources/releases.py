@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.diffs import row_digest
-from tillwork.sources.change_sets import HEADER_CHANGES, RECORDING, as_change_set, diffs_between
+from tillwork.sources.change_sets import (
+    HEADER_CHANGES,
+    RECORDING,
+    EditedRows,
+    as_change_set,
+    diffs_between,
+)
 from tillwork.sources.layout import LAYOUT, SECTION, is_landed, month_folders, section_folders
 from tillwork.sources.locations import Location, OwnFolder, output_folder
 from tillwork.sources.manifests import Manifest, read_manifest, write_manifest
@@ -45,6 +51,7 @@ class Release:
         self.inherited = dict(previous.tables)
         self.jobs = previous.jobs
         self.replaced: dict[str, list[str]] = {}
+        self.edited: dict[str, EditedRows] = {}
         self._outdated: dict[str, set[str]] = {}
         self._appended: dict[str, list[str]] = {}
         self._sections: dict[str, str] = {}
@@ -193,7 +200,7 @@ def next_snapshot(
         )
         # A job that is made of other jobs has taken over their change sets already.
         if RECORDING in tables.jobs and paths[HEADER_CHANGES] == release.paths()[HEADER_CHANGES]:
-            if diffs := diffs_between(tables.spark, paths, release.paths()):
+            if diffs := diffs_between(tables.spark, paths, release.paths(), release.edited):
                 release.write_all({}, as_change_set(diffs, release.name, job, paths))
 
 

@@ -7,12 +7,12 @@ import pytest
 from tests.large_tables import BROADCAST_THRESHOLD
 from tests.plan_guard import guarded_writes
 from tests.scans import counted_scans
-from tests.shops import line, order, same_rows, values
+from tests.shops import CANCELLED, line, order, same_rows, values
 from tillwork import Tables, ops
 from tillwork.maintenance.change_capture import record_document_changes
 from tillwork.maintenance.datasets import load_document_tables
 from tillwork.maintenance.invoices import repair_invoices_without_freight
-from tillwork.maintenance.partners import merge_duplicate_partners
+from tillwork.maintenance.partners import merge_duplicate_partners, order_customer_candidates
 from tillwork.maintenance.reservations import reopen_orders
 from tillwork.sources.change_sets import ChangeSets, diffs_between
 from tillwork.sources.schemas import DOCUMENT_KEYS
@@ -92,3 +92,31 @@ def test_small_tables_record_repeated_and_missing_keys_as_a_whole_comparison_doe
     tables = Tables(spark, out)
     for table, diff in diffs_between(spark, before, tables.paths()).items():
         assert same_rows(ChangeSets(tables).net(table), diff), table
+
+
+@pytest.mark.usefixtures("large_documents")
+def test_the_customers_of_orphaned_orders_take_one_pass_over_the_events(spark, shop):
+    orphans = [(1, None), (1, None), (2, None), (3, None), (4, 7), (None, None)]
+    placed = [(2, 12), (2, 12), (2, 13), (2, None), (3, 14), (4, 12), (None, 12)]
+    source = shop(
+        partners=[{"partner_id": n} for n in (7, 8, 8)],
+        order_control=[
+            {"order_ref": str(n), "order_number": number, "partner_id": partner_id}
+            for n, (number, partner_id) in enumerate(orphans)
+        ],
+        doc_headers=[
+            *(order(10, order_number=1, partner_id=n) for n in (7, 7, None, 9)),
+            order(11, order_number=None, partner_id=7),
+            order(12, partner_id=8, **CANCELLED),
+            order(13, partner_id=7, **CANCELLED),
+            order(14, partner_id=7),
+            order(15, order_number=2, partner_id=7),
+        ],
+        order_events=[{"order_number": n, "doc_id": doc_id, "code": "p "} for n, doc_id in placed],
+    )
+    with counted_scans() as scans:
+        found = values(order_customer_candidates(spark, source))
+    assert found == [(1, 7, "live"), (2, 7, "live"), (2, 8, "cancelled"), (2, 8, "cancelled")]
+    tables = Tables(spark, source)
+    assert scans.of(tables, "order_events") == scans.of(tables, "order_control") == 1
+    assert scans.of(tables, "doc_headers") <= 3

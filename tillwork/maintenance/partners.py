@@ -15,7 +15,7 @@ from tillwork.model.documents import documents, is_live, live_documents
 from tillwork.model.order_flow import PLACED, main_flow
 from tillwork.operators.checkpoints import materialize
 from tillwork.operators.graphs import connected_components, trace_to_roots
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import join_selection, lookup
 from tillwork.operators.updates import update_rows
 from tillwork.sources.locations import output_folder
 from tillwork.sources.releases import OutDir, next_snapshot
@@ -136,31 +136,27 @@ def order_customer_candidates(spark: SparkSession, source: Source) -> DataFrame:
     which the order was placed.
     """
     tables = open_tables(spark, source)
-    orphaned = _orphans(tables).select("order_number").distinct()
-    live = lookup(live_documents(tables), orphaned, "order_number", "inner", spread="doc_id")
+    orphaned = materialize(_orphans(tables).select("order_number").distinct())
+
+    def of_orphans(rows: DataFrame) -> DataFrame:
+        return join_selection(rows, orphaned, "order_number", "left_semi", spread="doc_id")
+
+    # The few rows that are left are kept, so that hot keys are sought in them, not in the tables.
+    live = of_orphans(live_documents(tables))
     events = main_flow(tables, PLACED).select("order_number", "doc_id")
-    placed = lookup(
-        events.distinct(), orphaned, "order_number", "inner", spread="doc_id", profile=events
-    )
+    placed = materialize(of_orphans(events).distinct())
     archived = documents(tables).where(~is_live()).select("doc_id", "partner_id", "cancelled_at")
-    cancelled = lookup(placed, archived, "doc_id", "inner", spread="order_number", profile=events)
+    cancelled = lookup(placed, archived, "doc_id", "inner", spread="order_number", measure=True)
 
     evidence = ("order_number", "partner_id", "cancelled_at")
-    candidates = (
+    candidates = materialize(
         live.select(*evidence)
         .unionByName(cancelled.select(*evidence))
         .groupBy("order_number", "partner_id")
         .agg(first_label({"live": F.bool_or(is_live())}, "cancelled").alias("found_in"))
     )
     existing = tables["partners"].select("partner_id")
-    found = lookup(
-        candidates,
-        existing,
-        "partner_id",
-        "inner",
-        spread="order_number",
-        profile=documents(tables),
-    )
+    found = lookup(candidates, existing, "partner_id", "inner", spread="order_number", measure=True)
     return found.select(*candidates.columns)
 
 

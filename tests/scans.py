@@ -27,8 +27,11 @@ class Scans:
 
     def of(self, tables: Tables, name: str) -> int:
         """How often the most read file of a table was scanned."""
+        return self.of_frame(tables.stored(name))
+
+    def of_frame(self, frame: DataFrame) -> int:
         scans = Counter(self._files)
-        return max(scans[file] for file in tables.stored(name).inputFiles())
+        return max(scans[file] for file in frame.inputFiles())
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.large_tables import BROADCAST_THRESHOLD
 from tests.plan_guard import guarded_writes
@@ -14,6 +15,9 @@ from tillwork.maintenance.datasets import load_document_tables
 from tillwork.maintenance.invoices import repair_invoices_without_freight
 from tillwork.maintenance.partners import merge_duplicate_partners, order_customer_candidates
 from tillwork.maintenance.reservations import reopen_orders
+from tillwork.operators import diffs
+from tillwork.operators.bitmaps import filter_by_bitmaps
+from tillwork.operators.checkpoints import materialize
 from tillwork.sources.change_sets import ChangeSets, diffs_between
 from tillwork.sources.schemas import DOCUMENT_KEYS
 
@@ -120,3 +124,40 @@ def test_the_customers_of_orphaned_orders_take_one_pass_over_the_events(spark, s
     tables = Tables(spark, source)
     assert scans.of(tables, "order_events") == scans.of(tables, "order_control") == 1
     assert scans.of(tables, "doc_headers") <= 3
+
+
+@pytest.mark.parametrize("limit", [-1, 1000, 20_000], ids=["shuffle", "bitmaps", "broadcast"])
+def test_a_diff_sizes_its_changed_ids_once_for_both_states(spark, configure, monkeypatch, limit):
+    def state(edit, odd_rows):
+        rows = spark.range(10, 20_000).selectExpr("id", "1 AS no", f"IF(id < 110, {edit}, 0) AS v")
+        return materialize(rows.union(spark.sql(f"VALUES {odd_rows}")))
+
+    def keep(frame):
+        kept.append(materialize(frame))
+        return kept[-1]
+
+    old = state(1, "(NULL, 1, 1), (1, 1, 1), (1, 1, 1), (2, NULL, 1), (3, 1, NULL), (4, 1, NULL)")
+    new = state(2, "(NULL, 1, 2), (1, 1, 2), (2, NULL, 2), (3, 1, NULL), (4, 1, 4)")
+    kept = []
+    monkeypatch.setattr(diffs, "materialize", keep)
+    configure(BROADCAST_THRESHOLD, limit)
+    with counted_scans() as scans:
+        found = materialize(diffs.diff_rows(old, new, ["id", "no"]))
+    odd = [(1, "update"), (1, "update"), (2, "delete"), (2, "insert"), (4, "update")]
+    assert values(found, "id", "action") == [*odd, *((n, "update") for n in range(10, 110))]
+    assert scans.of_frame(kept[0]) <= 5
+    # Digests and rows; before a shuffle, the keys are also searched for hot ones.
+    assert scans.of_frame(old) == scans.of_frame(new) == (3 if limit < 0 else 2)
+    assert diffs.diff_rows(old, old, ["id", "no"]).isEmpty()
+
+
+def test_bitmaps_filter_facts_below_their_joins_and_computed_columns(spark):
+    lines = materialize(spark.sql("VALUES (1), (1), (2), (-70), (NULL) AS lines(id)"))
+    headers = materialize(spark.sql("VALUES (1, 5), (2, 6), (-70, NULL) AS headers(id, rate)"))
+    facts = lines.join(headers.hint("merge"), "id", "left").withColumn("rate", F.col("rate") * 2)
+    ids = spark.sql("VALUES (1L), (1L), (-70L), (NULL) AS ids(id)")
+    chosen = filter_by_bitmaps(facts, ids, "id", "left_semi")
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Join LeftSemi")
+    assert all("strategy=broadcast" in step for step in plan.splitlines() if "LeftSemi" in step)
+    assert values(chosen) == [(-70, None), (1, 10), (1, 10)]

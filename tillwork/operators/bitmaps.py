@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -32,9 +32,7 @@ def filter_by_bitmaps(
     if not all(isinstance(side.schema[key].dataType, IntegralType) for side in (facts, ids)):
         return None
     number = F.col(key).cast("bigint")
-    stretch = F.shiftright(number, _STRETCH_BITS)
-    word = F.pmod(F.shiftright(number, _WORD_BITS), _WORDS).cast("int")
-    place = F.pmod(number, 1 << _WORD_BITS).cast("int")
+    stretch, word, place = _position(number)
 
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     words = F.array(*(F.bit_or(F.when(word == at, bit).otherwise(0)) for at in range(_WORDS)))
@@ -42,5 +40,20 @@ def filter_by_bitmaps(
     stretches = bitmaps.count()
     if not fits_broadcast(facts.sparkSession, stretches, stretches * _BITMAP_BYTES):
         return None
-    is_set = F.bit_get(F.get("_words", word), place) == 1
-    return facts.join(F.broadcast(bitmaps), (stretch == F.col("_stretch")) & is_set, how)
+    if how == "left_anti":
+        return facts.join(F.broadcast(bitmaps), _is_set(number), how)
+    # Spark moves a filter below computed columns and on to the scans; a semi join stops at them.
+    is_chosen = F.broadcast(bitmaps).where(_is_set(F.col("_number").outer())).exists()
+    return facts.withColumn("_number", number).where(is_chosen).drop("_number")
+
+
+def _position(number: Column) -> tuple[Column, Column, Column]:
+    """The stretch of an id, its word in that stretch, and its place in that word."""
+    word = F.pmod(F.shiftright(number, _WORD_BITS), _WORDS).cast("int")
+    place = F.pmod(number, 1 << _WORD_BITS).cast("int")
+    return F.shiftright(number, _STRETCH_BITS), word, place
+
+
+def _is_set(number: Column) -> Column:
+    stretch, word, place = _position(number)
+    return (stretch == F.col("_stretch")) & (F.bit_get(F.get("_words", word), place) == 1)

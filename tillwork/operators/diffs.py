@@ -37,9 +37,7 @@ def diff_rows(
     layout = old.limit(0).unionByName(new.limit(0), allowMissingColumns=True)
     states = [layout.unionByName(state, allowMissingColumns=True) for state in (old, new)]
     if not is_narrowed and not any(map(is_small, states)):
-        changed = materialize(_changed_ids(*states, keys[0]))
-        near = [join_scattered(rows, changed, keys[0], "left_semi", spread=keys) for rows in states]
-        states = [layout.unionByName(rows) for rows in near]
+        states = [layout.unionByName(rows) for rows in _near_changes(*states, keys)]
     old, new = (
         rows.select(*keys, F.struct("*").alias(side)) for rows, side in zip(states, ("old", "new"))
     )
@@ -71,6 +69,14 @@ def _as_diff(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
     return paired.where(~old.eqNullSafe(new)).select(*keys, action.alias("action"), old, new)
 
 
+def _near_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Each state's rows under a changed first key. One filter serves both, so it is sized once."""
+    changed = materialize(_changed_ids(old, new, keys[0]))
+    both = old.withColumn("_is_new", F.lit(False)).union(new.withColumn("_is_new", F.lit(True)))
+    near = join_scattered(both, changed, keys[0], "left_semi", spread=keys)
+    return [near.where(F.col("_is_new") == is_new).drop("_is_new") for is_new in (False, True)]
+
+
 def _changed_ids(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The digests of rows that both states hold cancel out, mostly before they are shuffled."""
     both = old.union(new)
